@@ -9,10 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.core import choose
 from macroloom.functions.parsing import to_number
 from macroloom.operators.winners import latest_per_key
 
+# The kinds of region for which maps exist.
+REGION_TYPES = (
+    "bea", "msa", "frb", "necta", "state", "country", "county", "censusregion", "censusdivision"
+)
+
 GROUP = ["series_group", "region_type"]
 CROSS_SECTION = [*GROUP, "obs_date"]
 ENTRY = [*CROSS_SECTION, "region_name"]
@@ -60,34 +64,3 @@ def with_geometry(map_rows: DataFrame, shapes: DataFrame) -> DataFrame:
     """Add outline and properties last, so that no earlier shuffle has to carry them."""
     drawn = shapes.select("shape_id", "geometry_json", "properties_json")
     return map_rows.join(drawn, "shape_id").select(*map_rows.columns, *drawn.columns[1:])
-
-
-def outlined(shapes: DataFrame) -> DataFrame:
-    """The shapes with a readable Polygon or MultiPolygon, with all its ``vertices``."""
-    geometry = F.from_json("geometry_json", "type string, coordinates string")
-    coordinates = F.col("geometry.coordinates")
-    ring_list = "array<array<array<double>>>"
-    rings = choose(
-        F.col("geometry.type"),
-        {
-            "Polygon": F.from_json(coordinates, ring_list),
-            "MultiPolygon": F.flatten(F.from_json(coordinates, f"array<{ring_list}>")),
-        },
-    )
-    return (
-        shapes.withColumn("geometry", geometry)
-        .select("shape_id", "region_type", "name", F.flatten(rings).alias("vertices"))
-        .where(F.col("vertices").isNotNull())
-    )
-
-
-def neighbours(outlines: DataFrame) -> DataFrame:
-    """``shape_id`` and ``neighbour_id``, both ways, of shapes of one type that share a vertex.
-
-    Shapes are matched through their vertices, so only shapes that really touch ever meet.
-    """
-    corners = outlines.select("region_type", "shape_id", F.explode("vertices").alias("vertex"))
-    corners = corners.distinct()
-    others = corners.withColumnRenamed("shape_id", "neighbour_id")
-    touching = corners.join(others, ["region_type", "vertex"]).select("shape_id", "neighbour_id")
-    return touching.where(F.col("shape_id") != F.col("neighbour_id")).distinct()

@@ -9,6 +9,8 @@ from macroloom.sources.scratch import materialize
 
 Order = Sequence[str | Column]
 
+SORT_ORDERS = ("asc", "desc")
+
 # Up to this rank Spark drops a group's losers in every map task, before the shuffle.
 MAP_SIDE_RANK_LIMIT = 1000
 
@@ -45,6 +47,17 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     )
 
 
+def rank_rows(rows: DataFrame, group: Sequence[str], score: Column, tie_break: str) -> DataFrame:
+    """Add ``rank``, 1 plus the group's rows with a smaller non-null score, and ``group_size``.
+
+    ``tie_break`` must tell the rows of a group apart; it lets a long run of ties be sliced too.
+    """
+    numbered = number_rows(rows.withColumn("_score", score), group, ["_score", tie_break])
+    ranks = numbered.groupBy(*group, "_score").agg(F.min("position").alias("rank"))
+    ranked = numbered.join(materialize(ranks), [*group, "_score"])
+    return ranked.select(*rows.columns, "rank", "group_size")
+
+
 def top_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of every group, or of all rows, with an integer ``position``."""
     if count > MAP_SIDE_RANK_LIMIT:
