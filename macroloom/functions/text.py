@@ -39,6 +39,7 @@ def mentions_all(terms: Column, *texts: Column) -> Column:
     return F.forall(terms, lambda term: F.exists(lowered, lambda text: F.contains(text, term)))
 
 
-def like_pattern(wildcard: Column) -> Column:
-    """The LIKE pattern for text in which only ``*`` is special."""
-    return F.translate(F.regexp_replace(wildcard, r"([\\%_])", r"\\$1"), "*", "%")
+def matches_wildcard(text: Column, pattern: Column) -> Column:
+    """Whether the whole text, in any case, matches a pattern in which only ``*`` is special."""
+    escaped = F.regexp_replace(F.lower(pattern), r"([\\%_])", r"\\$1")
+    return F.like(F.lower(text), F.regexp_replace(escaped, r"\*+", "%"))

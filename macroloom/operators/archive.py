@@ -14,6 +14,9 @@ NAME_ROLES = ("creator", "contributor", "editor", "repository", "uncertain", "su
 SUBJECT_KINDS = ("topic", "theme", "geographic")
 SUBJECT = ["subject_kind", "subject_id"]
 
+# Entries in a page when a request gives no limit.
+PAGE_SIZE = 10
+
 
 def main_title() -> Column:
     """The record's first title, null without one."""
@@ -32,15 +35,20 @@ def _by_seq() -> list[Column]:
 
 
 def _parents(records: DataFrame, *record_types: str) -> DataFrame:
-    return records_of_type(records, *record_types).select(
-        F.col("record_id").alias("parent_id"), F.col("title").alias("parent_title")
+    parents = records_of_type(records, *record_types, parent_type=F.col("record_type"))
+    return parents.select(
+        F.col("record_id").alias("parent_id"), "parent_type", F.col("title").alias("parent_title")
     )
 
 
+def items_of_titles(records: DataFrame) -> DataFrame:
+    """The items whose parent is a title, with the ``parent_title``."""
+    return records_of_type(records, "item").join(_parents(records, "title"), "parent_id")
+
+
 def title_items(records: DataFrame) -> DataFrame:
-    """The items of every title, numbered in their order, with the ``parent_title``."""
-    items = records_of_type(records, "item").join(_parents(records, "title"), "parent_id")
-    return number_rows(items, ["parent_id"], _by_seq())
+    """The items of every title, numbered in their order."""
+    return number_rows(items_of_titles(records), ["parent_id"], _by_seq())
 
 
 def timeline_events(records: DataFrame) -> DataFrame:
@@ -52,7 +60,7 @@ def timeline_events(records: DataFrame) -> DataFrame:
 
 
 def contents(records: DataFrame) -> DataFrame:
-    """The contents entries that lead up to a title or item, which is their ``owner_id``.
+    """The contents entries that lead up to a title or item: their ``owner_id`` and ``owner_type``.
 
     ``path_ids`` are the entries from the top level down to the entry, and ``numbers`` the place
     of each among its siblings.
@@ -66,9 +74,9 @@ def contents(records: DataFrame) -> DataFrame:
         F.col("path.label").alias("numbers"),
         "title",
     )
-    owners = _parents(records, "title", "item").select(F.col("parent_id").alias("owner_id"))
+    owners = _parents(records, "title", "item").drop("parent_title").toDF("owner_id", "owner_type")
     outline = F.array_join(F.col("numbers").cast("array<string>"), ".")
-    return entries.join(owners, "owner_id", "semi").withColumn("outline", outline)
+    return entries.join(owners, "owner_id").withColumn("outline", outline)
 
 
 def credit_entries(records: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.text import like_pattern, words
+from macroloom.functions.text import matches_wildcard, words
 from macroloom.operators.catalog import by_popularity
 from macroloom.operators.joins import salted_join
 from macroloom.operators.ranking import number_rows
@@ -11,9 +11,9 @@ from macroloom.sources.scratch import materialize
 
 SEARCH_TYPES = ("full_text", "series_id")
 
-# Ids are indexed by their fragments of these lengths, with a mark at either end of the id.
+# Names are indexed by their fragments of these lengths, with a mark at either end of the name.
 _FRAGMENT_LENGTHS = (1, 2, 4, 8)
-_ID_EDGE = "\u0002"
+_NAME_EDGE = "\u0002"
 
 
 def by_search_rank() -> list[Column]:
@@ -27,11 +27,6 @@ def text_hits(catalog: DataFrame, text: str) -> DataFrame:
     return catalog.withColumn("matched_words", matched).where(F.col("matched_words") > 0)
 
 
-def id_matches(pattern: Column) -> Column:
-    """Whether ``series_id`` matches a pattern in which ``*`` is any text, in any case."""
-    return F.like(F.lower("series_id"), like_pattern(F.lower(pattern)))
-
-
 def leading_text_hits(searches: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
     """For many searches, a set of hits that holds the first ``reach`` of each in search rank.
 
@@ -71,29 +66,27 @@ def leading_text_hits(searches: DataFrame, catalog: DataFrame, key: str) -> Data
     )
 
 
-def id_hits(searches: DataFrame, series: DataFrame, key: str) -> DataFrame:
-    """``key`` and ``series_id`` for all matches of many lower-case wildcard ``pattern`` rows.
+def wildcard_hits(patterns: DataFrame, names: DataFrame, name: str) -> DataFrame:
+    """Pair many distinct wildcard ``pattern`` rows with the distinct names that they match.
 
     Every match contains all literal fragments of its pattern. So a pattern is equi-joined to the
-    ids that hold its rarest fragment, and only those are tested.
+    names that hold its rarest fragment, and only those are tested.
     """
-    edge = F.lit(_ID_EDGE)
-    pieces = F.array_remove(F.split(F.concat(edge, "pattern", edge), r"\*"), "")
-    longest_fit = F.array_max(
-        F.filter(F.lit(list(_FRAGMENT_LENGTHS)), lambda length: length <= F.length("text"))
-    )
-    literal = searches.select(key, "pattern", F.explode(pieces).alias("text"))
-    needed = _fragments(literal.withColumn("length", longest_fit))
-    marked = series.select("series_id", F.concat(edge, F.lower("series_id"), edge).alias("text"))
-    held = _fragments(marked.withColumn("length", F.explode(F.lit(list(_FRAGMENT_LENGTHS)))))
+    edge, lengths = F.lit(_NAME_EDGE), F.lit(list(_FRAGMENT_LENGTHS))
+    pieces = F.array_remove(F.split(F.concat(edge, F.lower("pattern"), edge), r"\*"), "")
+    longest_fit = F.array_max(F.filter(lengths, lambda length: length <= F.length("text")))
+    literal = patterns.select("pattern", F.explode(pieces).alias("text"))
+    needed = materialize(_fragments(literal.withColumn("length", longest_fit)))
+    marked = names.select(name, F.concat(edge, F.lower(name), edge).alias("text"))
+    held = _fragments(marked.withColumn("length", F.explode(lengths)))
     index = materialize(held.join(needed.select("fragment").distinct(), "fragment", "semi"))
     probes = (
         needed.join(index.groupBy("fragment").count(), "fragment", "left")
-        .groupBy(key, "pattern")
+        .groupBy("pattern")
         .agg(F.min_by("fragment", F.struct("count", "fragment")).alias("fragment"))
     )
-    candidates = salted_join(index, probes, ["fragment"], spread_by="series_id")
-    return candidates.where(id_matches(F.col("pattern"))).select(key, "series_id")
+    candidates = salted_join(index, probes, ["fragment"], spread_by=name)
+    return candidates.where(matches_wildcard(F.col(name), F.col("pattern"))).select("pattern", name)
 
 
 def _fragments(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,11 @@ from macroloom.operators.joins import salted_join
 from macroloom.operators.winners import most_common
 from macroloom.sources.scratch import materialize
 
+# The lists of wanted and of excluded tags that make a selection.
+SELECTION = ("tag_names", "exclude_tag_names")
+
+TAG_ORDERS = ("series_count", "popularity", "created", "name", "group_id")
+
 
 def tag_pairs(series_tags: DataFrame) -> DataFrame:
     """The distinct ``series_id`` and ``tag_name`` pairs."""
@@ -81,7 +86,7 @@ def passes_tags(tags: Column, wanted: Column, excluded: Column) -> Column:
 
 def asked_tags(series_tags: DataFrame, selections: DataFrame) -> DataFrame:
     """Per series, as ``tags``, those of its tags that some selection wants or excludes."""
-    terms = selections.select(F.explode(F.concat("wanted", "excluded")).alias("tag_name"))
+    terms = selections.select(F.explode(F.concat(*SELECTION)).alias("tag_name"))
     asked = series_tags.join(terms.distinct(), "tag_name", "semi")
     return asked.groupBy("series_id").agg(F.collect_set("tag_name").alias("tags"))
 
@@ -89,21 +94,21 @@ def asked_tags(series_tags: DataFrame, selections: DataFrame) -> DataFrame:
 def match_selections(selections: DataFrame, series_tags: DataFrame, key: str) -> DataFrame:
     """``key`` and ``series_id`` for every series that passes each of many tag selections.
 
-    A selection has the lists ``wanted`` (not empty) and ``excluded``. It only meets the series of
-    its rarest wanted tag, whose other tags are then checked in place; a tag that half of all
-    series carry is thus read only by selections that want nothing rarer.
+    A selection wants at least one tag. It only meets the series of its rarest wanted tag, whose
+    other tags are then checked in place. A tag that half of all series carry is thus read only
+    by selections that want nothing rarer.
     """
     carried = materialize(asked_tags(series_tags, selections))
     postings = carried.select("series_id", "tags", F.explode("tags").alias("tag_name"))
     rarest = (
-        selections.select(key, F.explode("wanted").alias("tag_name"))
+        selections.select(key, F.explode("tag_names").alias("tag_name"))
         .join(postings.groupBy("tag_name").count(), "tag_name", "left")
         .groupBy(key)
         .agg(F.min_by("tag_name", F.struct("count", "tag_name")).alias("tag_name"))
     )
-    probes = selections.select(key, "wanted", "excluded").join(rarest, key)
+    probes = selections.select(key, *SELECTION).join(rarest, key)
     return (
         salted_join(postings, probes, ["tag_name"], spread_by="series_id")
-        .where(passes_tags(F.col("tags"), F.col("wanted"), F.col("excluded")))
+        .where(passes_tags(F.col("tags"), *map(F.col, SELECTION)))
         .select(key, "series_id")
     )
