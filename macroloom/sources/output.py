@@ -164,3 +164,8 @@ class Output:
     def quarantine(self, name: str) -> MergingTable:
         """The table for input that was kept out of table ``name``; it holds no row twice."""
         return self.merging_table(f"quarantine/{name}", lambda rows: rows.distinct())
+
+    def new_version(self, name: str) -> str:
+        """The next numbered folder for something that is no table, such as a trained model."""
+        taken = Folder(self.spark, f"{self.path}/{name}").find("[0-9]*")
+        return f"{self.path}/{name}/{max(map(_write_number, taken), default=0) + 1:06d}"
