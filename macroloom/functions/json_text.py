@@ -22,6 +22,13 @@ _JSON_TYPES = {
 }
 _LONG_INTEGER = r"\ADECIMAL\((19|[23]\d),0\)"
 
+# Spark's defaults accept more than JSON, and less nesting than a release table may have.
+_STRICT_AND_DEEP = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": "1000000",
+}
+
 
 def as_fields(value: Column) -> Column:
     """The fields of a variant as ``map<string,variant>``, null unless it is an object."""
@@ -39,16 +46,31 @@ def field(value: Column, path: str) -> Column:
     return F.when(~F.is_variant_null(found), found)
 
 
+def parse_json(text: Column, schema: str) -> Column:
+    """JSON text as a value of a declared schema. A field of another type than declared is null."""
+    return F.from_json(text, schema, _STRICT_AND_DEEP)
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one complete JSON object."""
+    entries = parse_json(_as_first_of_two(text), "array<string>")
+    return F.array_size(entries).eqNullSafe(2)
+
+
 def to_json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one complete JSON object, else null.
+    """The text as a variant if it is exactly one complete JSON object, else null."""
+    entries = as_items(F.try_parse_json(_as_first_of_two(text)))
+    # Passing the list through transform binds it to a name, so the text is parsed only once.
+    return F.transform(F.array(entries), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+
 
-    Spark's parsers stop after the first value and ignore what follows. Parsing the text as the
-    first of two list entries makes anything after the object an error or a third entry.
+def _as_first_of_two(text: Column) -> Column:
+    """Text that starts like an object, as the first of two list entries.
+
+    Spark's parsers stop after the first value and ignore what follows. Inside a list, anything
+    after the object is an error or a third entry.
     """
-    entries = as_items(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
-    # Passing the list through transform binds it to a name, so the text is parsed only once.
-    sole = F.transform(F.array(entries), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
-    return F.when(text.rlike(r"\A\s*\{"), sole[0])
+    return F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit(",0]")))
 
 
 def json_type(value: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroloom.sources.scratch import materialize
+from macroloom.sources.scratch import materialize, materialize_and_measure
 
 Order = Sequence[str | Column]
 
@@ -23,11 +23,20 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     slices meet in one place, and give each slice its starting position. ``order`` must be total
     within a group. The sorted rows are materialized, which fixes the sampled range bounds.
     """
-    sliced = materialize(
+    sliced, last_slice = materialize_and_measure(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
+        F.max("_slice"),
     )
+    if not last_slice:
+        # Spark found the rows few enough for one slice, so there are no slices to line up.
+        in_group = Window.partitionBy(*group)
+        return sliced.coalesce(1).select(
+            *rows.columns,
+            F.row_number().over(in_group.orderBy("_row")).cast("bigint").alias("position"),
+            F.count("*").over(in_group).alias("group_size"),
+        )
     # Inside a struct, null group values compare equal, and no group at all is still a key.
     sliced = sliced.withColumn("_group", F.struct(*group) if group else F.lit(0))
     in_group = Window.partitionBy("_group")

@@ -34,7 +34,7 @@ def flatten_archive_records(
             .select("record_id", "facet", F.posexplode("entries").alias("place", "entry"))
             .select("record_id", "facet", (F.col("place") + 1).alias("position"), "entry.*")
         )
-        return output.table("archive_facets", ["facet"]).replace(entries)
+        return output.table("archive_facets", ["facet"]).replace(entries).read()
 
 
 def _facet(name: str, *field_lists: str) -> Column:

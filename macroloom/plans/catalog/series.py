@@ -48,7 +48,7 @@ def series_profiles(spark: SparkSession, data_dir: str, output_dir: str | None =
             "series_group",
         )
     )
-    return Output(spark, output_dir).table("series_profiles").replace(profiles)
+    return Output(spark, output_dir).table("series_profiles").replace(profiles).read()
 
 
 def catalog_in_period(

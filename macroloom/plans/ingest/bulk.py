@@ -111,5 +111,5 @@ def export_release_pages(
     paged = numbered.select(
         "release_id", page_number(F.col("position"), page_size).alias("page_no"), *OBSERVATION, "value"
     )
-    exported = output.table("release_observations", ["release_id"]).replace(paged)
-    return output.table("release_pages").replace(cursor_pages(exported, "release_id"))
+    output.table("release_observations", ["release_id"]).replace(paged)
+    return output.table("release_pages").replace(cursor_pages(paged, "release_id")).read()

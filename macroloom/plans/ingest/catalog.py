@@ -154,7 +154,7 @@ def load_release_dates(
                 F.count_distinct("response_id").alias("response_count"),
             )
         )
-        return output.table("release_dates").replace(calendar)
+        return output.table("release_dates").replace(calendar).read()
 
 
 def load_release_tables(

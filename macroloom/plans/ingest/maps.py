@@ -73,5 +73,5 @@ def build_regional_maps(
         attached = attach_to_shapes(maps, values, shapes, ["response_id"]).select(
             "response_id", "shape_id", "region_type", "name", "date_key", "value", "series_id"
         )
-        stored = output.table("regional_maps").replace(with_geometry(attached, shapes))
+        stored = output.table("regional_maps").replace(with_geometry(attached, shapes)).read()
     return stored.drop("properties_json")

@@ -19,6 +19,6 @@ def triage_responses(spark: SparkSession, data_dir: str, output_dir: str | None
     output = Output(spark, output_dir)
     is_usable = F.col("outcome") == OK
     with cached(triage(Landed(spark, data_dir)["api_responses"].distinct())) as triaged:
-        usable = output.table("usable_responses", ["kind"]).replace(triaged.where(is_usable))
-        failed = output.quarantine("responses").replace(triaged.where(~is_usable))
+        usable = output.table("usable_responses", ["kind"]).replace(triaged.where(is_usable)).read()
+        failed = output.quarantine("responses").replace(triaged.where(~is_usable)).read()
     return usable.unionByName(failed).select("response_id", "kind", "outcome", "entry_count")

@@ -51,7 +51,7 @@ def latest_regional_map(
         "value",
         F.try_divide(F.col("value") - low, high - low).alias("shade"),
     )
-    stored = Output(spark, output_dir).table("latest_maps").replace(with_geometry(maps, shapes))
+    stored = Output(spark, output_dir).table("latest_maps").replace(with_geometry(maps, shapes)).read()
     return stored.select(maps.columns)
 
 

@@ -54,7 +54,7 @@ def spatial_lag_model(spark: SparkSession, data_dir: str, output_dir: str | None
     fits = spatial.fit_spatial_lag(
         spatial.as_units(growth, outlines), materialize(spatial.contacts(outlines))
     )
-    return Output(spark, output_dir).table("spatial_lag_fits").replace(fits)
+    return Output(spark, output_dir).table("spatial_lag_fits").replace(fits).read()
 
 
 def _numbers_with_previous_date(landed: Landed) -> DataFrame:

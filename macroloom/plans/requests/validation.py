@@ -55,9 +55,9 @@ def gate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
     clean = F.size("violations") == 0
     with cached(requests.withColumn("violations", found).drop("parameters")) as checked:
-        accepted = output.table("accepted_requests").replace(checked.where(clean).drop("violations"))
+        accepted = output.table("accepted_requests").replace(checked.where(clean).drop("violations")).read()
         offences = checked.select("*", F.inline("violations")).drop("violations")
-        refused = output.quarantine("requests").replace(offences)
+        refused = output.quarantine("requests").replace(offences).read()
     counts = refused.groupBy("service", "parameter", "violation").agg(
         F.count("*").alias("request_count")
     )

@@ -95,7 +95,7 @@ def serve_regional_requests(
     answers = salted_join(askers, drawn, ["question"], spread_by="request_id").select(
         "request_id", F.col("obs_date").alias("period_date"), "shape_id", "value"
     )
-    stored = output.table("regional_answers").replace(maps.with_geometry(answers, shapes))
+    stored = output.table("regional_answers").replace(maps.with_geometry(answers, shapes)).read()
     return stored.select(answers.columns)
 
 

@@ -16,7 +16,7 @@ from macroloom.sources.tables import Landed
 def tag_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild ``tag_directory``: each tag's group, number of series, popularity and age."""
     directory = tag_directory(Landed(spark, data_dir)["series_tags"])
-    return Output(spark, output_dir).table("tag_directory").replace(directory)
+    return Output(spark, output_dir).table("tag_directory").replace(directory).read()
 
 
 def tag_search(

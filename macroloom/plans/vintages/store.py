@@ -34,7 +34,7 @@ def build_observation_store(
             (F.col("realtime_end") < F.col("landed_end")).alias("was_cut"),
             "landings",
         )
-        return output.table("observation_store").replace(store)
+        return output.table("observation_store").replace(store).read()
 
 
 def merge_snapshots_into_history(

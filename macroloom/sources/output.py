@@ -9,6 +9,7 @@ after it, and an upsert costs as much as its own rows. A table has one writer at
 import json
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +58,20 @@ class Table:
             parts = [narrow(part) for part in parts]
         return parts[0] if len(parts) == 1 else self._combine(parts).select(parts[0].columns)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
+    def last_written(self) -> DataFrame:
+        """The rows that the latest write brought."""
+        return self._read_folder(self._current_folders()[-1])
+
+    def replace(self, rows: DataFrame) -> Self:
+        """Make ``rows`` the whole table."""
         return self._write(rows, _FULL)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` and return them as stored."""
-        if len(self._current_folders()) > MAX_CHANGE_FOLDERS:
+    def append(self, rows: DataFrame) -> Self:
+        """Add ``rows`` to the table."""
+        folders = self._current_folders()
+        if len(folders) > MAX_CHANGE_FOLDERS:
             self.compact()
-        return self._write(rows, _CHANGES if self.exists() else _FULL)
+        return self._write(rows, _CHANGES if folders else _FULL)
 
     def compact(self) -> None:
         """Fold all changes into one full folder, which any Parquet reader can use as it is."""
@@ -97,11 +103,11 @@ class Table:
         schema = StructType.fromJson(json.loads(self._folder.read_text(f"{name}/{_SCHEMA_FILE}")))
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").select(schema.names)
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str) -> Self:
         name = f"{max(map(_write_number, self._all_folders()), default=0) + 1:06d}-{kind}"
         rows.write.partitionBy(self._folder_by).parquet(f"{self.path}/{name}")
         self._folder.publish_text(f"{name}/{_SCHEMA_FILE}", rows.schema.json())
-        return self._read_folder(name)
+        return self
 
 
 class KeyedTable(Table):
@@ -111,7 +117,7 @@ class KeyedTable(Table):
         super().__init__(spark, path)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame) -> Self:
         """Store ``rows`` in place of the earlier rows of their keys."""
         return self.append(rows)
 
@@ -134,8 +140,8 @@ class MergingTable(Table):
         super().__init__(spark, path)
         self._merge = merge
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Merge ``rows`` into the table without reading it, and return what was added."""
+    def upsert(self, rows: DataFrame) -> Self:
+        """Merge ``rows`` into the table without reading it."""
         return self.append(self._merge(rows))
 
     def _combine(self, parts: list[DataFrame]) -> DataFrame:

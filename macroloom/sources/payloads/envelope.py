@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.core import choose, first_match
-from macroloom.functions.json_text import as_fields, as_items, field, to_json_object
+from macroloom.functions.json_text import (
+    as_fields,
+    as_items,
+    field,
+    is_json_object,
+    parse_json,
+    to_json_object,
+)
 
 OK = "ok"
 
@@ -65,10 +72,10 @@ def parse(
 
     ``entries`` and the further ``header`` columns are expressions on the parsed payload, ``body``.
     """
-    readable = to_json_object(F.col("payload")).isNotNull()
+    readable = is_json_object(F.col("payload"))
     return (
         responses.where(F.col("kind") == kind)
-        .withColumn("body", F.from_json("payload", schema))
+        .withColumn("body", parse_json(F.col("payload"), schema))
         .withColumns({"entries": entries, **header})
         .withColumn("reason", failure(readable, F.array_size("entries")))
         .drop("body")

@@ -31,7 +31,7 @@ def stream_quota_windows(
 
     def watch(batch: DataFrame) -> None:
         is_first = not calls.exists()
-        new = calls.upsert(batch)
+        new = calls.upsert(batch).last_written()
         alerts.upsert(full_windows(new if is_first else _calls_around(new, calls)))
 
     log = Landed(spark, data_dir).stream("request_log", files_per_batch)

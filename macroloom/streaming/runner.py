@@ -55,7 +55,7 @@ def refresh(
     Stored facts are narrowed to those keys in the scan, so only they are shuffled and rewritten.
     """
     is_first = not facts.exists()
-    relevant = facts.upsert(rows)
+    relevant = facts.upsert(rows).last_written()
     if not is_first:
         touched = relevant.select(derived.key).distinct()
         nearby = within_span_of(relevant, derived.key[-1])
