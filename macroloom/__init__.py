@@ -1,5 +1,6 @@
 """Economic time series, their vintages, catalogue and maps as Apache Spark jobs."""
 
+from macroloom.explorer import Database
 from macroloom.session import build_session
 
-__all__ = ["build_session"]
+__all__ = ["Database", "build_session"]

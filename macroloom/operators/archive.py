@@ -51,12 +51,17 @@ def title_items(records: DataFrame) -> DataFrame:
     return number_rows(items_of_titles(records), ["parent_id"], _by_seq())
 
 
-def timeline_events(records: DataFrame) -> DataFrame:
-    """The events of every timeline, numbered by ``event_date``; undated events come last."""
+def events_of_timelines(records: DataFrame) -> DataFrame:
+    """The events whose parent is a timeline, with their first issue date as ``event_date``."""
     event_date = to_first_day(first_entry(F.col("origin_info.date_issued")))
     events = records_of_type(records, "event", event_date=event_date)
-    placed = events.join(_parents(records, "timeline"), "parent_id", "semi")
-    return number_rows(placed, ["parent_id"], [F.col("event_date").asc_nulls_last(), "record_id"])
+    return events.join(_parents(records, "timeline"), "parent_id", "semi")
+
+
+def timeline_events(records: DataFrame) -> DataFrame:
+    """The events of every timeline, numbered by date; undated events come last."""
+    by_date = [F.col("event_date").asc_nulls_last(), "record_id"]
+    return number_rows(events_of_timelines(records), ["parent_id"], by_date)
 
 
 def contents(records: DataFrame) -> DataFrame:

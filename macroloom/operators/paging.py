@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.clock import day_text
-from macroloom.options import as_date
+from macroloom.options import OptionError, as_date
 
 
 def cursor_text(series_id: Column, obs_date: Column) -> Column:
@@ -18,7 +18,7 @@ def from_cursor(rows: DataFrame, cursor: str | None) -> DataFrame:
         return rows
     series_id, comma, day = cursor.rpartition(",")
     if not comma:
-        raise ValueError(f"a cursor has the form series_id,YYYY-MM-DD, not {cursor!r}")
+        raise OptionError(f"a cursor has the form series_id,YYYY-MM-DD, not {cursor!r}")
     first_day = as_date(day, "the cursor's date")
     in_first_series = (F.col("series_id") == series_id) & (F.col("obs_date") >= first_day)
     return rows.where(in_first_series | (F.col("series_id") > series_id))

@@ -1,4 +1,4 @@
-"""Checks of job options. They raise ``ValueError`` before any table is read."""
+"""Checks of job options. They raise ``OptionError`` before any table is read."""
 
 from collections.abc import Collection, Iterable
 from datetime import date, datetime, time
@@ -7,6 +7,10 @@ DateLike = date | str
 Terms = str | Iterable[str]
 
 
+class OptionError(ValueError):
+    """An option has a value that the job cannot take."""
+
+
 def as_date(value: DateLike, name: str) -> date:
     """A calendar day given as a date, a date-time or ``YYYY-MM-DD`` text."""
     if isinstance(value, datetime):
@@ -16,7 +20,7 @@ def as_date(value: DateLike, name: str) -> date:
     try:
         return datetime.strptime(value, "%Y-%m-%d").date()
     except (TypeError, ValueError):
-        raise ValueError(f"{name} must be a real date as YYYY-MM-DD, not {value!r}") from None
+        raise OptionError(f"{name} must be a real date as YYYY-MM-DD, not {value!r}") from None
 
 
 def as_dates(values: DateLike | Iterable[DateLike | None], name: str) -> list[date]:
@@ -27,7 +31,7 @@ def as_dates(values: DateLike | Iterable[DateLike | None], name: str) -> list[da
         values = [values]
     days = sorted({as_date(value, name) for value in values if value is not None})
     if not days:
-        raise ValueError(f"{name} must hold at least one date")
+        raise OptionError(f"{name} must hold at least one date")
     return days
 
 
@@ -35,7 +39,7 @@ def as_period(start: DateLike, end: DateLike, name: str) -> tuple[date, date]:
     """The first and last day of a period that holds at least one day."""
     first, last = as_date(start, f"start of the {name}"), as_date(end, f"end of the {name}")
     if last < first:
-        raise ValueError(f"the {name} ends on {last}, before it starts on {first}")
+        raise OptionError(f"the {name} ends on {last}, before it starts on {first}")
     return first, last
 
 
@@ -45,7 +49,7 @@ def as_clock(value: datetime | time | str, name: str) -> str:
         try:
             value = datetime.strptime(value, "%H:%M")
         except (TypeError, ValueError):
-            raise ValueError(f"{name} must be a time as HH:MM, not {value!r}") from None
+            raise OptionError(f"{name} must be a time as HH:MM, not {value!r}") from None
     return value.strftime("%H:%M")
 
 
@@ -59,12 +63,12 @@ def as_terms(values: Terms) -> list[str]:
 def as_choice(value: str, choices: Collection[str], name: str) -> str:
     """One of a fixed set of codes."""
     if value not in choices:
-        raise ValueError(f"{name} must be one of {', '.join(choices)}, not {value!r}")
+        raise OptionError(f"{name} must be one of {', '.join(choices)}, not {value!r}")
     return value
 
 
 def as_count(value: int, name: str, least: int = 1) -> int:
     """A whole number of at least ``least``."""
     if isinstance(value, bool) or not isinstance(value, int) or value < least:
-        raise ValueError(f"{name} must be a whole number from {least}, not {value!r}")
+        raise OptionError(f"{name} must be a whole number from {least}, not {value!r}")
     return value

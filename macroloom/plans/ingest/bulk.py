@@ -8,7 +8,7 @@ from macroloom.operators.paging import cursor_pages, from_cursor
 from macroloom.operators.ranking import number_rows, page_number
 from macroloom.operators.vintages import OBSERVATION, current_rows
 from macroloom.operators.winners import latest_by
-from macroloom.options import as_count
+from macroloom.options import OptionError, as_count
 from macroloom.sources.loading import not_yet_in, screened
 from macroloom.sources.output import Output
 from macroloom.sources.payloads import observations as payloads
@@ -101,7 +101,7 @@ def export_release_pages(
     """
     as_count(page_size, "page_size")
     if cursor is not None and release_id is None:
-        raise ValueError("a cursor belongs to one release, so release_id is needed too")
+        raise OptionError("a cursor belongs to one release, so release_id is needed too")
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     members = landed["series_catalog"].select("series_id", "release_id").dropna()
     if release_id is not None:

@@ -5,14 +5,18 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from macroloom.functions.core import first_entry
 from macroloom.functions.periods import OPEN_END
 from macroloom.functions.units import percent_change
 from macroloom.operators import vintages
 from macroloom.operators.vintages import OBSERVATION, VERSION
 from macroloom.options import DateLike, as_dates, as_period
-from macroloom.sources.scratch import materialize
+from macroloom.sources.scratch import materialize, materialize_for_join
 from macroloom.sources.tables import Landed
 
+# How many of an observation's first versions travel with it as likely bases of the next date.
+_EARLY_VERSIONS = 4
+
 
 def latest_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value now in force for every observation; withdrawn observations have no row."""
@@ -73,62 +77,65 @@ def vintage_matrix(
 def realtime_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percent change that each first release showed on its day, beside the change now.
 
-    The base is the nearest earlier date known on that day. Nearly always this is the series'
-    preceding date, which one equi-join settles. Only where that date was withdrawn or not yet
-    published is the series rebuilt as of the release day, to look further back.
+    The base is the nearest earlier date known on that day. Nearly always that is the series'
+    preceding date in one of its first few versions, which a lag settles. Only otherwise, as when
+    that date was withdrawn or came later, is the series rebuilt as of the release day.
     """
     observations = Landed(spark, data_dir)["observations"]
-    periods = materialize(vintages.periods_in_force(vintages.versions(observations)))
-    probed = materialize(_with_preceding_value(_first_and_latest(periods), periods))
-    must_search = F.col("base").isNull() & F.col("may_have_base")
-    hard = probed.where(must_search).drop("base")
-    searched = hard.join(_bases_on_release_days(hard, periods), [*OBSERVATION, "released_on"], "left")
-    based = probed.where(~must_search).unionByName(searched)
-    first_pch = percent_change(F.col("first_value"), F.col("base.value"))
+    releases = materialize(_first_and_latest(vintages.versions(observations)))
+    unsettled = releases.where("must_search").drop("base")
+    bases = _bases_on_release_days(unsettled, observations)
+    searched = unsettled.join(bases, [*OBSERVATION, "released_on"], "left")
+    based = releases.where("NOT must_search").unionByName(searched)
+    first_pch = percent_change(F.col("first_value"), F.col("base"))
     return based.select(*OBSERVATION, "released_on", first_pch.alias("first_pch"), "latest_pch")
 
 
-def _first_and_latest(periods: DataFrame) -> DataFrame:
-    """Per observation its first release, its change as it looks now and the preceding date."""
-    ever_known = F.when(F.col("realtime_end") >= F.col("realtime_start"), F.col("value"))
-    summary = periods.groupBy(OBSERVATION).agg(
-        F.min("realtime_start").alias("released_on"),
-        F.min_by(ever_known, "realtime_start").alias("first_value"),
-        F.max_by("value", "realtime_start").alias("last_value"),
-        (F.max("realtime_end") == OPEN_END).alias("is_current"),
+def _first_and_latest(versions: DataFrame) -> DataFrame:
+    """Per observation its first release with its likely ``base``, and its change as it looks now."""
+    start, end, released_on = F.col("realtime_start"), F.col("realtime_end"), F.col("released_on")
+    numbered = versions.withColumn("number", F.row_number().over(vintages.by_vintage()))
+    early = F.when(F.col("number") <= _EARLY_VERSIONS, F.struct(start, end, "value"))
+    summary = (
+        vintages.periods_in_force(numbered)
+        .groupBy(OBSERVATION)
+        .agg(
+            F.min(start).alias("released_on"),
+            F.min_by(F.when(start <= end, F.col("value")), start).alias("first_value"),
+            # The struct tells a current date with a missing value from a withdrawn date.
+            F.max(F.when(end == OPEN_END, F.struct("value"))).alias("now"),
+            F.collect_list(early).alias("early"),
+        )
     )
     by_date = Window.partitionBy("series_id").orderBy("obs_date")
     earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    # The struct tells a known date with a missing value from a date that is not known.
-    now = F.when(F.col("is_current"), F.struct("last_value"))
-    base_now = F.last(now, ignorenulls=True).over(earlier)
-    something_earlier = F.min("released_on").over(earlier) <= F.col("released_on")
-    may_have_base = F.col("first_value").isNotNull() & something_earlier.eqNullSafe(True)
-    return summary.select(
+    compared = summary.withColumns(
+        {
+            "base_now": F.last("now", ignorenulls=True).over(earlier)["value"],
+            "first_out": F.min(released_on).over(earlier),
+            "early": F.lag("early").over(by_date),
+        }
+    )
+    known = F.filter("early", lambda it: released_on.between(it["realtime_start"], it["realtime_end"]))
+    open_case = (F.col("first_out") <= released_on) & (F.array_size(known) == 0)
+    return compared.select(
         *OBSERVATION,
-        "released_on",
+        released_on,
         "first_value",
-        percent_change(now["last_value"], base_now["last_value"]).alias("latest_pch"),
-        F.lag("obs_date").over(by_date).alias("preceding_date"),
-        may_have_base.alias("may_have_base"),
+        first_entry(known)["value"].alias("base"),
+        (F.col("first_value").isNotNull() & open_case.eqNullSafe(True)).alias("must_search"),
+        percent_change(F.col("now.value"), F.col("base_now")).alias("latest_pch"),
     )
 
 
-def _with_preceding_value(releases: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add ``base``, a struct of the preceding date's value, if it was known on the release day."""
-    bases = periods.withColumn("base", F.struct("value")).alias("earlier")
-    known_then = F.expr("""
-        earlier.series_id = own.series_id AND earlier.obs_date = own.preceding_date
-        AND own.released_on BETWEEN earlier.realtime_start AND earlier.realtime_end""")
-    return releases.alias("own").join(bases, known_then, "left").select("own.*", "base")
-
-
-def _bases_on_release_days(releases: DataFrame, periods: DataFrame) -> DataFrame:
+def _bases_on_release_days(releases: DataFrame, observations: DataFrame) -> DataFrame:
     """The ``base`` of every date in the series as it stood on the given release days."""
     days = releases.select("series_id", F.col("released_on").alias("vintage_date")).distinct()
+    days = materialize_for_join(days)
+    versions = vintages.versions(observations.join(days, "series_id", "semi"))
     as_it_stood = Window.partitionBy("series_id", "vintage_date").orderBy("obs_date")
-    return vintages.snapshots(periods, days).select(
+    return vintages.snapshots(vintages.periods_in_force(versions), days).select(
         *OBSERVATION,
         F.col("vintage_date").alias("released_on"),
-        F.lag(F.struct("value")).over(as_it_stood).alias("base"),
+        F.lag("value").over(as_it_stood).alias("base"),
     )

@@ -7,6 +7,10 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+# The most that the rows of a broadcast side may measure when written out as text.
+BROADCAST_TEXT_BYTES = 8 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +47,16 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
     return stored, observation.get.get("measure")
 
 
+def materialize_for_join(rows: DataFrame) -> DataFrame:
+    """Materialize one side of a join, and have it broadcast if it measures small enough.
+
+    Spark's estimate for a filtered or aggregated side is usually far too high, and by the time
+    adaptive execution knows better, the large side has been shuffled.
+    """
+    stored, size = materialize_and_measure(rows, F.sum(F.octet_length(F.struct("*").cast("string"))))
+    return F.broadcast(stored) if (size or 0) <= BROADCAST_TEXT_BYTES else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the writes inside the block. Lost partitions are simply recomputed."""
