@@ -22,12 +22,8 @@ _JSON_TYPES = {
 }
 _LONG_INTEGER = r"\ADECIMAL\((19|[23]\d),0\)"
 
-# Spark's defaults accept more than JSON, and less nesting than a release table may have.
-_STRICT_AND_DEEP = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxNestingDepth": "1000000",
-}
+# Spark's defaults accept more than JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def as_fields(value: Column) -> Column:
@@ -48,7 +44,7 @@ def field(value: Column, path: str) -> Column:
 
 def parse_json(text: Column, schema: str) -> Column:
     """JSON text as a value of a declared schema. A field of another type than declared is null."""
-    return F.from_json(text, schema, _STRICT_AND_DEEP)
+    return F.from_json(text, schema, _STRICT)
 
 
 def is_json_object(text: Column) -> Column:

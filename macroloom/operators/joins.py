@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.core import first_match
 
+# A key is hot if it has more rows than one salt should take.
+ROWS_PER_SALT = 1000
+# The list of hot keys is broadcast, at two numbers per key. A key beyond the list is joined
+# unsalted, which is safe because that many keys hold at least as many rows.
+MOST_HOT_KEYS = 100_000
+# Salts land in partitions by chance, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 4
+
 # Days are grouped into aligned blocks of 2**4, 2**8 and 2**12 days, and one that holds them all.
 _BLOCK_BITS = (4, 8, 12)
 
@@ -14,17 +22,33 @@ _BLOCK_BITS = (4, 8, 12)
 def salted_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which one key of ``rows`` may be hot.
+    """An inner or left join in which some keys of ``rows`` may be hot.
 
-    The rows of a key are dealt to as many salts as there are shuffle partitions, by the hash of
-    column ``spread_by``. ``other`` is copied only to the salts that a key really uses, so a cold
-    key costs nothing extra. Adaptive execution cannot do this when ``other`` comes straight
-    from an aggregate on the same key, nor when few bytes fan out into many rows.
+    The rows of a hot key are dealt to several salts by the hash of column ``spread_by``, and its
+    rows in ``other`` are copied to each; other keys join as usual. Adaptive execution cannot do
+    this when ``other`` comes straight from an aggregate on the same key, nor when few bytes fan
+    out into many rows.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    copies = other.join(salted.select(*on, "_salt").distinct(), list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(_SALTS_PER_PARTITION * partitions))
+    hot_keys = (
+        rows.groupBy(key_hash.alias("_key"))
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "_key")
+        .limit(MOST_HOT_KEYS)
+        .select("_key", needed.alias("_salts"))
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
+        return counted.select(*side.columns, salt.alias("_salt"))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    copied = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def join_days(periods: DataFrame, days: DataFrame, on: Sequence[str], day: str) -> DataFrame:

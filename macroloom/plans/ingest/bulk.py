@@ -10,41 +10,46 @@ from macroloom.operators.vintages import OBSERVATION, current_rows
 from macroloom.operators.winners import latest_by
 from macroloom.options import OptionError, as_count
 from macroloom.sources.loading import not_yet_in, screened
-from macroloom.sources.output import Output
+from macroloom.sources.output import MergingTable, Output
 from macroloom.sources.payloads import observations as payloads
 from macroloom.sources.payloads.envelope import FETCH_ORDER
 from macroloom.sources.scratch import materialize
 from macroloom.sources.tables import Landed
 
 
+class BulkTables:
+    """The tables that bulk pages are loaded into. In each, the last fetch of a key wins."""
+
+    def __init__(self, output: Output):
+        def table(name: str, key: list[str], order: list[str]) -> MergingTable:
+            return output.merging_table(name, latest_by(["release_id", *key], order))
+
+        self.releases = table("bulk_releases", [], ["response_id"])
+        self.sources = table("bulk_sources", ["name"], ["response_id", "url"])
+        self.series = table("bulk_series", ["series_id"], FETCH_ORDER)
+        self.observations = table("bulk_observations", OBSERVATION, [*FETCH_ORDER, "place"])
+        self.ledger = output.table("bulk_pages")
+
+
 def load_bulk_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble paged downloads into release, source, series and observation tables.
 
-    The last fetch of a key wins, so it does not matter where pages were cut or whether a run
-    finished. Pages enter the ledger ``bulk_pages`` only after all four tables hold them. A
-    stopped job thus goes on with the pages not yet loaded, and rereading one changes nothing.
-    Returns the observations.
+    It does not matter where pages were cut or whether a run finished. Pages enter the ledger
+    ``bulk_pages`` only after all four ``BulkTables`` hold them. A stopped job thus goes on with
+    the pages not yet loaded, and rereading one changes nothing. Returns the observations.
     """
     responses, output = Landed(spark, data_dir)["api_responses"], Output(spark, output_dir)
-    ledger = output.table("bulk_pages")
-    releases = output.merging_table("bulk_releases", latest_by(["release_id"], ["response_id"]))
-    sources = output.merging_table(
-        "bulk_sources", latest_by(["release_id", "name"], ["response_id", "url"])
-    )
-    series = output.merging_table("bulk_series", latest_by(["release_id", "series_id"], FETCH_ORDER))
-    observations = output.merging_table(
-        "bulk_observations", latest_by(["release_id", *OBSERVATION], [*FETCH_ORDER, "place"])
-    )
-    new_pages = payloads.parse_bulk_pages(not_yet_in(responses.distinct(), ledger))
+    tables = BulkTables(output)
+    new_pages = payloads.parse_bulk_pages(not_yet_in(responses.distinct(), tables.ledger))
     with screened(new_pages, output, "bulk_pages") as parsed:
         headers = payloads.bulk_release_rows(parsed)
-        releases.upsert(headers.drop("sources"))
-        named = headers.select("release_id", F.inline("sources"), "response_id")
-        sources.upsert(named.dropna(subset="name"))
-        series.upsert(payloads.bulk_series_rows(parsed).drop("observations"))
-        observations.upsert(payloads.bulk_observation_rows(parsed))
-        ledger.append(parsed.select("response_id", "run_id", "page_cursor", "reason"))
-    return observations.read().drop("position", "place")
+        sources = headers.select("release_id", F.inline("sources"), "response_id")
+        tables.releases.upsert(headers.drop("sources"))
+        tables.sources.upsert(sources.dropna(subset="name"))
+        tables.series.upsert(payloads.bulk_series_rows(parsed).drop("observations"))
+        tables.observations.upsert(payloads.bulk_observation_rows(parsed))
+        tables.ledger.append(parsed.select("response_id", "run_id", "page_cursor", "reason"))
+    return tables.observations.read().drop("position", "place")
 
 
 def bulk_resume_points(

@@ -1,87 +1,68 @@
 """Release tables, whose lines are nested to any depth.
 
-No schema can describe a recursive document. So a node's children are kept as JSON text, and a
-fold inside the row opens one level after another until none is left.
+No schema can describe a recursive document, and Spark's JSON functions give up at a few hundred
+levels. So this is the one reader with a Python step. It only lists the nodes of each payload;
+typing and checking stay in Spark.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from macroloom.functions.json_text import parse_json
-from macroloom.sources.payloads.envelope import accepted_entries, parse, require
-
-ELEMENTS = "elements map<string, string>"
-NODE = """
-    element_id bigint, release_id bigint, series_id string, parent_id bigint, line string,
-    type string, name string, level string, children array<string>"""
-
-
-def _opened(texts: Column, path_above: Column, id_above: Column) -> Column:
-    """Sibling nodes, each with the ``path`` of list places that leads to it from the top."""
-    return F.transform(
-        F.coalesce(texts, F.array()),
-        lambda text, place: F.struct(
-            F.array_append(path_above, place).alias("path"),
-            id_above.alias("nested_under"),
-            parse_json(text, NODE).alias("node"),
-        ),
-    )
-
-
-def _without_children(opened: Column) -> Column:
-    facts = (
-        opened["node"]
-        .dropFields("children")
-        .withField("nested_under", opened["nested_under"])
-        .withField("depth", F.size(opened["path"]))
-        .withField("child_count", F.coalesce(F.array_size(opened["node"]["children"]), F.lit(0)))
-    )
-    return F.struct(opened["path"].alias("path"), facts.alias("node"))
+import json
 
-
-def _in_document_order(tops: Column) -> Column:
-    """All nodes at and below the top ones, each before its children."""
-
-    def walk(level: Column, *found: Column) -> Column:
-        so_far = F.concat(*found, F.transform(level, _without_children))
-        return F.struct(level.alias("level"), so_far.alias("found"))
-
-    def children(parent: Column) -> Column:
-        return _opened(parent["node"]["children"], parent["path"], parent["node"]["element_id"])
-
-    def descend(state: Column, _: Column) -> Column:
-        deeper = walk(F.flatten(F.transform(state["level"], children)), state["found"])
-        return F.when(F.size(state["level"]) > 0, deeper).otherwise(state)
-
-    first_level = _opened(tops, F.array().cast("array<int>"), F.lit(None).cast("bigint"))
-    # Every further level needs a list of its own, so the brackets bound the depth.
-    steps = F.array_repeat(F.lit(0), F.regexp_count("payload", F.lit(r"\[")))
-    found = F.aggregate(steps, walk(first_level), descend)["found"]
-    return F.when(tops.isNotNull(), F.sort_array(found)["node"])
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from macroloom.sources.payloads.envelope import accepted_entries, failure, require
+
+NODES = """array<struct<
+    element_id bigint, release_id bigint, series_id string, parent_id bigint, nested_under bigint,
+    depth int, child_count int, line string, type string, name string, level string>>"""
+
+
+@F.arrow_udf(StringType())
+def _flat_nodes(payloads: pa.Array) -> pa.Array:
+    """Each payload's nodes as a JSON list in document order, parents before their children.
+
+    Gives the text ``null`` for a payload without an ``elements`` object, and null if the payload
+    is no JSON object at all.
+    """
+
+    def flatten(payload: str | None) -> str | None:
+        try:
+            # `int` refuses NaN and Infinity, which are not JSON.
+            elements = json.loads(payload, parse_constant=int).get("elements")
+        except (TypeError, ValueError, AttributeError, RecursionError):
+            return None
+        if not isinstance(elements, dict):
+            return "null"
+        nodes = []
+        pending = [(node, None, 1) for node in reversed(elements.values())]
+        while pending:
+            node, above, depth = pending.pop()
+            node = node if isinstance(node, dict) else {}
+            children = node.pop("children", None)
+            children = children if isinstance(children, list) else []
+            place = {"nested_under": above, "depth": depth, "child_count": len(children)}
+            nodes.append(node | place)
+            pending.extend((child, node.get("element_id"), depth + 1) for child in children[::-1])
+        return json.dumps(nodes)
+
+    return pa.array(map(flatten, payloads.to_pylist()), pa.string())
 
 
 def parse_release_tables(responses: DataFrame) -> DataFrame:
     """Release-table responses. Every node, however deep, needs its ids, type and name."""
-    nodes = _in_document_order(F.map_values("body.elements"))
-    parsed = parse(responses, "elements", ELEMENTS, nodes)
+    parsed = (
+        responses.where(F.col("kind") == "elements")
+        .withColumn("nodes", _flat_nodes("payload"))
+        .withColumn("entries", F.from_json("nodes", NODES))
+        .withColumn("reason", failure(F.col("nodes").isNotNull(), F.array_size("entries")))
+        .drop("nodes")
+    )
     return require(parsed, "element_id", "release_id", "type", "name")
 
 
 def element_rows(parsed: DataFrame) -> DataFrame:
     """One row per node; ``nested_under`` is the node that encloses it in the payload."""
     nodes = accepted_entries(parsed).select("response_id", "position", "entry.*")
-    return nodes.select(
-        "response_id",
-        "position",
-        "element_id",
-        "release_id",
-        "series_id",
-        "parent_id",
-        "nested_under",
-        "depth",
-        "child_count",
-        "line",
-        F.col("type").alias("element_type"),
-        "name",
-        F.col("level").alias("indent_level"),
-    )
+    return nodes.withColumnsRenamed({"type": "element_type", "level": "indent_level"})

@@ -15,12 +15,14 @@ _SNIPPET = re.compile(r"\{\{(\w+)(?:: ([^{}]+))?\}\}")
 def statement_for(job: Callable) -> str | None:
     """The SQL that gives the job's result under its default options; None if it has none."""
     path = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    return _with_snippets(path.read_text("utf-8")) if path.is_file() else None
+    return with_snippets(path.read_text("utf-8")) if path.is_file() else None
 
 
-def _with_snippets(sql: str) -> str:
+def with_snippets(sql: str) -> str:
+    """The SQL with every snippet name replaced by its text."""
+
     def snippet(match: re.Match) -> str:
         text = (files(__name__) / f"{match[1]}.sql").read_text("utf-8").strip()
-        return _with_snippets(text.replace("$1", match[2] or ""))
+        return with_snippets(text.replace("$1", match[2] or ""))
 
     return _SNIPPET.sub(snippet, sql)
