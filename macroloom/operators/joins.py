@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.core import first_match
+from macroloom.sources.scratch import materialize_and_weigh
 
 # A key is hot if it has more rows than one salt should take.
 ROWS_PER_SALT = 1000
@@ -22,12 +23,12 @@ _BLOCK_BITS = (4, 8, 12)
 def salted_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which some keys of ``rows`` may be hot.
+    """An inner or left join that fans out, and in which some keys of ``rows`` may be hot.
 
     The rows of a hot key are dealt to several salts by the hash of column ``spread_by``, and its
-    rows in ``other`` are copied to each; other keys join as usual. Adaptive execution cannot do
-    this when ``other`` comes straight from an aggregate on the same key, nor when few bytes fan
-    out into many rows.
+    rows in ``other`` are copied to each; other keys join as usual. Adaptive execution judges by
+    input bytes, so it would neither split such a key nor keep small inputs in many tasks. The
+    number of partitions is fixed for that reason.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
@@ -43,12 +44,23 @@ def salted_join(
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         counted = side.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
-        return counted.select(*side.columns, salt.alias("_salt"))
+        with_salt = counted.select(*side.columns, salt.alias("_salt"))
+        return with_salt.repartition(partitions, *on, "_salt")
 
     salts = F.coalesce("_salts", F.lit(1))
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
     copied = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    return dealt.hint("merge").join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Add a key's facts to each of its rows: by broadcast if they measure small, else salted."""
+    stored, is_small = materialize_and_weigh(facts)
+    if is_small:
+        return rows.join(F.broadcast(stored), list(on), how)
+    return salted_join(rows, stored, on, spread_by, how)
 
 
 def join_days(periods: DataFrame, days: DataFrame, on: Sequence[str], day: str) -> DataFrame:

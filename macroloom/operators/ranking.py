@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroloom.sources.scratch import materialize, materialize_and_measure
+from macroloom.operators.joins import lookup_join
+from macroloom.sources.scratch import materialize_and_measure, materialize_for_join
 
 Order = Sequence[str | Column]
 
@@ -51,7 +52,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
             F.sum("_rows").over(in_group).alias("group_size"),
         )
     )
-    return sliced.join(shifts, ["_group", "_slice"]).select(
+    return sliced.join(materialize_for_join(shifts), ["_group", "_slice"]).select(
         *rows.columns, (F.col("_row") + F.col("_shift")).alias("position"), "group_size"
     )
 
@@ -63,7 +64,7 @@ def rank_rows(rows: DataFrame, group: Sequence[str], score: Column, tie_break: s
     """
     numbered = number_rows(rows.withColumn("_score", score), group, ["_score", tie_break])
     ranks = numbered.groupBy(*group, "_score").agg(F.min("position").alias("rank"))
-    ranked = numbered.join(materialize(ranks), [*group, "_score"])
+    ranked = lookup_join(numbered, ranks, [*group, "_score"], spread_by=tie_break)
     return ranked.select(*rows.columns, "rank", "group_size")
 
 
@@ -78,6 +79,20 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int) ->
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def leading_rows(rows: DataFrame, group: Sequence[str], order: Order, reach: Column) -> DataFrame:
+    """Thin out large groups, keeping at least the first ``reach`` rows, which may differ by group.
+
+    Spark drops losers in the map tasks only for a constant rank. So groups are cut at the first
+    of a few such ranks that covers their reach. The rows of a group that reaches further each
+    count as a group of their own, and all stay.
+    """
+    for rank in (MAP_SIDE_RANK_LIMIT // 10, MAP_SIDE_RANK_LIMIT):
+        apart = F.when(reach > rank, F.struct(*rows.columns))
+        place = F.row_number().over(Window.partitionBy(*group, apart).orderBy(*order))
+        rows = rows.withColumn("_place", place).where(F.col("_place") <= rank).drop("_place")
+    return rows
+
+
 def page_number(position: Column, page_size: int) -> Column:
     """The page, from 1, that holds a position."""
     return F.floor((position - 1) / page_size) + 1

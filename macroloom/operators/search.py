@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.text import matches_wildcard, words
 from macroloom.operators.catalog import by_popularity
-from macroloom.operators.joins import salted_join
+from macroloom.operators.joins import lookup_join, salted_join
 from macroloom.operators.ranking import number_rows
 from macroloom.sources.scratch import materialize
 
@@ -30,8 +30,8 @@ def text_hits(catalog: DataFrame, text: str) -> DataFrame:
 def leading_text_hits(searches: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
     """For many searches, a set of hits that holds the first ``reach`` of each in search rank.
 
-    A search is a ``key``, its ``words`` and its ``reach``. The result has ``key``, ``series_id``,
-    ``popularity`` and ``matched_words``.
+    A search is a ``key``, its ``words`` and its ``reach``. In the result, ``series_id``,
+    ``popularity`` and ``matched_words`` take the place of the words.
 
     A hit is found through the rarest word that it matches; all its other matches are among the
     title's more common words. Titles that agree in those rank alike in every such search, so
@@ -41,10 +41,11 @@ def leading_text_hits(searches: DataFrame, catalog: DataFrame, key: str) -> Data
     probes = searches.select(key, "words", "reach", F.explode("words").alias("word"))
     reaches = probes.groupBy("word").agg(F.max("reach").alias("deepest"))
     title_words = F.explode(words(F.col("title"))).alias("word")
-    asked = materialize(catalog.select("series_id", "popularity", title_words).join(reaches, "word"))
+    titles = catalog.select("series_id", "popularity", title_words)
+    asked = materialize(lookup_join(titles, reaches, ["word"], spread_by="series_id"))
     common_first = F.sort_array(F.collect_list(F.struct("count", "word", "deepest")), asc=False)
     postings = (
-        asked.join(materialize(asked.groupBy("word").count()), "word")
+        lookup_join(asked, asked.groupBy("word").count(), ["word"], spread_by="series_id")
         .groupBy("series_id", "popularity")
         .agg(common_first.alias("title"))
         .select("*", F.posexplode("title").alias("place", "entry"))
@@ -62,7 +63,7 @@ def leading_text_hits(searches: DataFrame, catalog: DataFrame, key: str) -> Data
     return (
         salted_join(probes, ranked.where("position <= deepest"), ["word"], spread_by=key)
         .where((F.col("position") <= F.col("reach")) & ~F.arrays_overlap("rarer", "words"))
-        .select(key, "series_id", "popularity", matched.alias("matched_words"))
+        .select(key, "reach", "series_id", "popularity", matched.alias("matched_words"))
     )
 
 

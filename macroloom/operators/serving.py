@@ -11,10 +11,18 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.functions.core import choose
 from macroloom.functions.parameters import WHOLE_NUMBER, Rule, one_of
-from macroloom.operators.ranking import SORT_ORDERS, page_number
+from macroloom.operators.ranking import (
+    SORT_ORDERS,
+    Order,
+    in_direction,
+    leading_rows,
+    number_rows,
+    page_number,
+)
 from macroloom.operators.validation import logged_requests, violation_entry
-from macroloom.sources.scratch import materialize
+from macroloom.sources.scratch import materialize, materialize_for_join
 
 PAGING = {"limit": WHOLE_NUMBER, "offset": WHOLE_NUMBER}
 SORTED_PAGING = {**PAGING, "sort_order": one_of(SORT_ORDERS)}
@@ -87,6 +95,25 @@ def descending() -> Column:
     return F.col("sort_order").eqNullSafe("desc")
 
 
+def sort_columns(texts: Mapping[str, Column], numbers: Mapping[str, Column]) -> list[Column]:
+    """The columns that ``as_requested`` sorts by, given the text and number that each order names."""
+    order_by = F.col("order_by")
+    return [
+        F.col("sort_order"),
+        choose(order_by, texts).alias("sort_text"),
+        choose(order_by, numbers).alias("sort_number"),
+    ]
+
+
+def as_requested(tie_break: str) -> Order:
+    """Sort terms for each question's own ``order_by`` and ``sort_order``; nulls come last."""
+    return [
+        *in_direction(F.col("sort_text"), descending()),
+        *in_direction(F.col("sort_number"), descending()),
+        tie_break,
+    ]
+
+
 def with_page(requests: DataFrame, default_limit: int = LIST_LIMIT) -> DataFrame:
     """Turn ``offset`` and ``limit`` into the page's ``first_position`` and ``last_position``."""
     far = F.lit(_BEYOND_ANY_TABLE)
@@ -112,6 +139,19 @@ def pose(requests: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
     return keyed, keyed.select("question", *columns).distinct()
 
 
+def pose_paged(requests: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Like ``pose``; a question also has its ``reach``, the last position that anyone asks for."""
+    keyed = requests.withColumn("question", digest(*columns))
+    reach = F.max("last_position").alias("reach")
+    return keyed, materialize(keyed.groupBy("question", *columns).agg(reach))
+
+
+def answer_in_pages(requests: DataFrame, matches: DataFrame, order: Order) -> DataFrame:
+    """Each request's page of the ``matches`` of its question, which carry its ``reach``."""
+    leaders = leading_rows(matches, ["question"], order, F.col("reach"))
+    return hand_out_pages(requests, number_rows(leaders, ["question"], order)).drop("group_size")
+
+
 def hand_out_pages(requests: DataFrame, ranked: DataFrame, reverse: Column | None = None) -> DataFrame:
     """``request_id`` with the rows of its page, out of its question's numbered answer.
 
@@ -137,7 +177,8 @@ def hand_out_pages(requests: DataFrame, ranked: DataFrame, reverse: Column | Non
         .drop("group_size")
     )
     return (
-        wanted.join(ranked.withColumn("_block", block(F.col("position"))), ["question", "_block"])
+        ranked.withColumn("_block", block(F.col("position")))
+        .join(materialize_for_join(wanted), ["question", "_block"])
         .withColumn("position", mirrored(F.col("position")))
         .where(on_page())
         .select("request_id", *ranked.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from macroloom.operators import archive
 from macroloom.operators.archive import SUBJECT
-from macroloom.operators.joins import salted_join
+from macroloom.operators.joins import lookup_join
 from macroloom.operators.ranking import number_rows, page_number
 from macroloom.operators.winners import most_common
 from macroloom.options import as_count
@@ -43,7 +43,7 @@ def archive_author_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = credits.select(*role, "record_id", "title").distinct()
     names = most_common(credits, ["author_id"], "name_part", "record_id")
     roles = records.groupBy(role).count().join(names, "author_id", "left")
-    return salted_join(records, roles, role, spread_by="record_id").select(
+    return lookup_join(records, roles, role, spread_by="record_id").select(
         *role,
         "record_id",
         F.col("name_part").alias("author_name"),
@@ -57,7 +57,7 @@ def archive_subject_index(spark: SparkSession, data_dir: str, *, page_size: int
     as_count(page_size, "page_size")
     entries = materialize(archive.subject_entries(Landed(spark, data_dir)["archive_records"]))
     labels = most_common(entries, SUBJECT, "label", "record_id")
-    labelled = salted_join(entries.drop("label"), labels, SUBJECT, spread_by="record_id", how="left")
+    labelled = lookup_join(entries.drop("label"), labels, SUBJECT, spread_by="record_id", how="left")
     return number_rows(labelled.distinct(), SUBJECT, ["record_id"]).select(
         *SUBJECT,
         "record_id",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.units import percent_change
+from macroloom.operators.joins import lookup_join
 from macroloom.operators.maps import (
     CROSS_SECTION,
     GROUP,
@@ -23,8 +24,9 @@ from macroloom.sources.tables import Landed
 def series_group_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every regional series with its group, the group's latest description and its dates."""
     listings = Landed(spark, data_dir)["regional_values"]
-    groups = materialize(group_descriptions(listings))
-    return groups_of_series(listings).join(groups, GROUP).select("series_id", *groups.columns)
+    groups = group_descriptions(listings)
+    described = lookup_join(groups_of_series(listings), groups, GROUP, spread_by="series_id")
+    return described.select("series_id", *groups.columns)
 
 
 def latest_regional_map(

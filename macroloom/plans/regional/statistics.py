@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.units import log_change
 from macroloom.operators import spatial
+from macroloom.operators.joins import lookup_join
 from macroloom.operators.maps import CROSS_SECTION, ENTRY, GROUP, regional_entries
 from macroloom.operators.ranking import rank_rows
 from macroloom.sources.output import Output
@@ -62,7 +63,7 @@ def _numbers_with_previous_date(landed: Landed) -> DataFrame:
     entries = materialize(regional_entries(landed["regional_values"]).dropna(subset="value"))
     previous = F.lag("obs_date").over(Window.partitionBy(GROUP).orderBy("obs_date"))
     dates = entries.select(CROSS_SECTION).distinct().withColumn("previous_date", previous)
-    return entries.join(dates, CROSS_SECTION)
+    return lookup_join(entries, dates, CROSS_SECTION, spread_by="region_name")
 
 
 def _on_previous_date(column: str) -> Column:

@@ -8,11 +8,11 @@ from macroloom.functions.core import choose
 from macroloom.functions.parameters import CLOCK, TAG_LIST, TEXT, WHOLE_NUMBER, one_of
 from macroloom.operators import catalog, serving
 from macroloom.operators.joins import salted_join
-from macroloom.operators.ranking import in_direction, number_rows
+from macroloom.operators.ranking import top_rows
 from macroloom.operators.serving import PAGING, SORTED_PAGING, Signature
 from macroloom.operators.tags import asked_tags, passes_tags
 from macroloom.sources.output import Output
-from macroloom.sources.scratch import materialize, materialize_and_measure
+from macroloom.sources.scratch import materialize
 from macroloom.sources.tables import Landed
 
 _LISTING_OPTIONS = {
@@ -61,7 +61,7 @@ def serve_release_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def _series_pages(accepted: DataFrame, members: DataFrame, owner: str, tags: DataFrame) -> DataFrame:
     """Each request's page of the catalogue rows ``members`` that belong to its ``owner`` id."""
     options = [name for name in _LISTING_OPTIONS if name not in PAGING]
-    requests, questions = serving.pose(serving.with_page(accepted), owner, *options)
+    requests, questions = serving.pose_paged(serving.with_page(accepted), owner, *options)
     series = materialize(
         catalog.typed_catalog(members)
         .select(owner, *catalog.SERIES_ORDERS)
@@ -72,27 +72,19 @@ def _series_pages(accepted: DataFrame, members: DataFrame, owner: str, tags: Dat
         salted_join(series, questions, [owner], spread_by="series_id")
         .where(F.coalesce(attribute == F.col("filter_value"), F.lit(True)))
         .where(passes_tags(F.col("tags"), F.col("tag_names"), F.col("exclude_tag_names")))
-        .select("question", "series_id", serving.descending().alias("descending"), *_sort_values())
+        .select("question", "reach", "series_id", *_sort_columns())
     )
-    order = [
-        *in_direction(F.col("sort_text"), F.col("descending")),
-        *in_direction(F.col("sort_number"), F.col("descending")),
-        "series_id",
-    ]
-    pages = serving.hand_out_pages(requests, number_rows(matches, ["question"], order))
+    pages = serving.answer_in_pages(requests, matches, serving.as_requested("series_id"))
     return pages.select("request_id", "series_id", "position")
 
 
-def _sort_values() -> list[Column]:
-    """The value that a question orders by, as text or as a number; the other one is null."""
+def _sort_columns() -> list[Column]:
     numbers = {
         **{name: F.col(name) for name in catalog.NUMBER_ORDERS},
         **{name: F.unix_date(name) for name in catalog.DATE_ORDERS},
         "last_updated": epoch_micros(F.col("last_updated")),
     }
-    texts = {name: F.col(name) for name in catalog.TEXT_ORDERS}
-    order_by = F.col("order_by")
-    return [choose(order_by, texts).alias("sort_text"), choose(order_by, numbers).alias("sort_number")]
+    return serving.sort_columns({name: F.col(name) for name in catalog.TEXT_ORDERS}, numbers)
 
 
 def serve_series_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,23 +95,19 @@ def serve_series_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landed = Landed(spark, data_dir)
     batch = UPDATES_REQUEST.read(serving.calls_to(landed["request_log"], "/series/updates"))
-    requests, _ = serving.pose(serving.with_page(batch.accepted), "start_time", "end_time")
-    windows, deepest = materialize_and_measure(
-        requests.groupBy("question", "start_time", "end_time").agg(F.max("last_position").alias("reach")),
-        F.max("reach"),
-    )
+    requests, windows = serving.pose_paged(serving.with_page(batch.accepted), "start_time", "end_time")
+    deepest = windows.agg(F.max("reach")).first()[0] or 1
     updated, newest_first = F.col("last_updated"), [F.desc("last_updated"), "series_id"]
     updates = catalog.typed_catalog(landed["series_catalog"]).where(updated.isNotNull())
     timed = updates.select("series_id", updated, clock_text(updated).alias("minute"))
-    leaders = number_rows(timed, ["minute"], newest_first).where(F.col("position") <= (deepest or 0))
-    hours = F.sequence(_hour("start_time"), _hour("end_time"))
+    leaders = top_rows(timed, ["minute"], newest_first, deepest).withColumn("hour", _hour("minute"))
+    hours = windows.withColumn("hour", F.explode(F.sequence(_hour("start_time"), _hour("end_time"))))
     candidates = (
-        windows.withColumn("hour", F.explode(hours))
-        .join(leaders.withColumn("hour", _hour("minute")), "hour")
+        salted_join(leaders, hours, ["hour"], spread_by="series_id")
         .where("minute BETWEEN start_time AND end_time AND position <= reach")
-        .select("question", "series_id", updated)
+        .select("question", "reach", "series_id", updated)
     )
-    pages = serving.hand_out_pages(requests, number_rows(candidates, ["question"], newest_first))
+    pages = serving.answer_in_pages(requests, candidates, newest_first)
     return pages.select("request_id", "position", "series_id", "last_updated")
 
 

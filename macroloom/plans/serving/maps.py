@@ -7,7 +7,7 @@ from macroloom.functions.parameters import DATE, TEXT, one_of, one_of_in_any_cas
 from macroloom.functions.periods import AGGREGATION_METHODS, MONTH_PERIODS
 from macroloom.functions.units import UNIT_CODES
 from macroloom.operators import maps, serving
-from macroloom.operators.joins import salted_join
+from macroloom.operators.joins import lookup_join, salted_join
 from macroloom.operators.maps import CROSS_SECTION, GROUP
 from macroloom.operators.serving import Signature
 from macroloom.operators.timeseries import convert
@@ -42,11 +42,9 @@ def serve_map_series(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = landed["regional_values"]
     batch = MAP_SERIES_REQUEST.read(serving.calls_to(landed["request_log"], "/series/data"))
     dates = listings.select(CROSS_SECTION).distinct()
-    requests = materialize(
-        batch.accepted.join(maps.groups_of_series(listings), "series_id")
-        .join(dates.groupBy(GROUP).agg(F.max("obs_date").alias("newest")), GROUP)
-        .select("request_id", *GROUP, F.coalesce("date", "newest").alias("obs_date"))
-    )
+    newest = dates.groupBy(GROUP).agg(F.max("obs_date").alias("newest"))
+    requests = lookup_join(_with_group(batch.accepted, listings), newest, GROUP, spread_by="request_id")
+    requests = requests.select("request_id", *GROUP, F.coalesce("date", "newest").alias("obs_date"))
     asked = dates.join(requests.select(CROSS_SECTION).distinct(), CROSS_SECTION, "semi")
     entries = maps.regional_entries(listings, "series_id")
     drawn = maps.attach_to_shapes(asked, entries, landed["region_shapes"], CROSS_SECTION)
@@ -60,6 +58,12 @@ def serve_map_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_group(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """The requests for known regional series, with the series' group."""
+    asked = maps.groups_of_series(listings).join(requests, "series_id", "semi")
+    return lookup_join(requests, asked, ["series_id"], spread_by="request_id")
+
+
 def serve_regional_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -105,10 +109,8 @@ def serve_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = landed["regional_values"]
     batch = SERIES_GROUP_REQUEST.read(serving.calls_to(landed["request_log"], "/series/group"))
     described = maps.group_descriptions(listings)
-    groups = maps.groups_of_series(listings).join(batch.accepted, "series_id", "semi")
-    answers = salted_join(
-        batch.accepted, groups.join(described, GROUP), ["series_id"], spread_by="request_id"
-    )
+    requests = _with_group(batch.accepted, listings)
+    answers = lookup_join(requests, described, GROUP, spread_by="request_id")
     return answers.select("request_id", "series_id", *described.columns)
 
 

@@ -9,7 +9,6 @@ from macroloom.operators import serving
 from macroloom.operators.ranking import number_rows
 from macroloom.operators.search import SEARCH_TYPES, by_search_rank, leading_text_hits, wildcard_hits
 from macroloom.operators.serving import PAGING, Signature
-from macroloom.sources.scratch import materialize
 from macroloom.sources.tables import Landed
 
 SEARCH_REQUEST = Signature(
@@ -31,10 +30,9 @@ def serve_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landed = Landed(spark, data_dir)
     searches = _searches(landed, "full_text").withColumn("words", words(F.col("search_text")))
-    requests, _ = serving.pose(searches, "words")
-    questions = requests.groupBy("question", "words").agg(F.max("last_position").alias("reach"))
-    hits = leading_text_hits(materialize(questions), landed["series_catalog"], "question")
-    pages = serving.hand_out_pages(requests, number_rows(hits, ["question"], by_search_rank()))
+    requests, questions = serving.pose_paged(searches, "words")
+    hits = leading_text_hits(questions, landed["series_catalog"], "question")
+    pages = serving.answer_in_pages(requests, hits, by_search_rank())
     return pages.select("request_id", "series_id", "matched_words", "position")
 
 

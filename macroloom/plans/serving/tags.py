@@ -45,7 +45,7 @@ def serve_tag_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landed = Landed(spark, data_dir)
     batch = TAG_SERIES_REQUEST.read(serving.calls_to(landed["request_log"], "/tags/series"))
-    requests, questions = serving.pose(serving.with_page(batch.accepted), *SELECTION)
+    requests, questions = serving.pose_paged(serving.with_page(batch.accepted), *SELECTION)
     titles = landed["series_catalog"].select("series_id", "title")
     listed_tags = landed["series_tags"].join(titles, "series_id", "semi")
     ranked = number_rows(match_selections(questions, listed_tags, "question"), ["question"], ["series_id"])
@@ -61,19 +61,23 @@ def serve_related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = landed["series_tags"]
     batch = RELATED_TAGS_REQUEST.read(serving.calls_to(landed["request_log"], "/related_tags"))
     paged = serving.with_page(batch.accepted).withColumn("selection", serving.digest(*SELECTION))
-    requests, questions = serving.pose(paged, "selection", "tag_names", "tag_group_id", "sort_order")
-    matches = match_selections(paged.select("selection", *SELECTION).distinct(), tags, "selection")
-    # Counting by the set of groups serves every group filter, and none, from one pass.
-    carried = tags.groupBy("series_id", "tag_name").agg(
-        F.sort_array(F.collect_set("group_id")).alias("groups")
+    requests, questions = serving.pose_paged(paged, "selection", *SELECTION, "tag_group_id", "sort_order")
+    selections = questions.select("selection", *SELECTION).distinct()
+    # A tag row counts under its own group and under the null group, which stands for any.
+    scope = F.struct("tag_group_id").alias("scope")
+    carried = (
+        tags.withColumn("tag_group_id", F.explode(F.array("group_id", F.lit(None))))
+        .select("series_id", "tag_name", scope)
+        .join(questions.select(scope).distinct(), "scope", "semi")
+        .distinct()
     )
-    counts = matches.join(carried, "series_id").groupBy("selection", "tag_name", "groups").count()
-    in_group = F.coalesce(F.array_contains("groups", F.col("tag_group_id")), F.lit(True))
+    matches = match_selections(selections, tags, "selection")
     related = (
-        counts.join(questions, "selection")
-        .where(in_group & ~F.array_contains("tag_names", F.col("tag_name")))
-        .groupBy("question", "sort_order", "tag_name")
-        .agg(F.sum("count").alias("series_count"))
+        salted_join(carried, matches, ["series_id"], spread_by="tag_name")
+        .groupBy("selection", "scope", "tag_name")
+        .agg(F.count("*").alias("series_count"))
+        .join(questions.select("*", scope), ["selection", "scope"])
+        .where(~F.array_contains("tag_names", F.col("tag_name")))
     )
     return _pages_by_count(requests, related)
 
@@ -89,8 +93,8 @@ def serve_search_tags(spark: SparkSession, data_dir: str) -> DataFrame:
         {"words": words(F.col("series_search_text")), "terms": words(F.col("tag_search_text"))}
     )
     paged = paged.withColumn("search", serving.digest("words"))
-    requests, questions = serving.pose(paged, "search", "terms", "sort_order")
-    probes = paged.select("search", F.explode("words").alias("word")).distinct()
+    requests, questions = serving.pose_paged(paged, "search", "words", "terms", "sort_order")
+    probes = questions.select("search", F.explode("words").alias("word")).distinct()
     title_words = F.explode(words(F.col("title"))).alias("word")
     postings = materialize(
         landed["series_catalog"].select("series_id", title_words).join(probes, "word", "semi")
@@ -102,12 +106,13 @@ def serve_search_tags(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("series_count"))
     )
     named = counts.join(questions, "search").where(mentions_all(F.col("terms"), F.col("tag_name")))
-    return _pages_by_count(requests, named.select("question", "sort_order", "tag_name", "series_count"))
+    return _pages_by_count(requests, named)
 
 
 def _pages_by_count(requests: DataFrame, counted: DataFrame) -> DataFrame:
     order = [*in_direction(F.col("series_count"), serving.descending()), "tag_name"]
-    pages = serving.hand_out_pages(requests, number_rows(counted, ["question"], order))
+    matches = counted.select("question", "reach", "sort_order", "tag_name", "series_count")
+    pages = serving.answer_in_pages(requests, matches, order)
     return pages.select("request_id", "tag_name", "series_count", "position")
 
 
@@ -120,31 +125,29 @@ def serve_tag_search(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = landed["series_tags"]
     batch = TAG_SEARCH_REQUEST.read(serving.calls_to(landed["request_log"], "/tags"))
     paged = serving.with_page(batch.accepted).withColumn("terms", words(F.col("search_text")))
-    requests, questions = serving.pose(paged, "terms", "tag_group_id", "order_by", "sort_order")
-    probes = questions.select("question", F.explode("terms").alias("term")).select(
-        "question", F.concat(F.lit("*"), "term", F.lit("*")).alias("pattern")
-    )
-    described = tags.select("tag_name", F.concat_ws(" ", "tag_name", "notes").alias("text")).distinct()
-    usage = materialize(described.select("tag_name", F.explode(words(F.col("text"))).alias("word")))
-    containing = wildcard_hits(probes.select("pattern").distinct(), usage.select("word").distinct(), "word")
-    mentions = usage.join(containing, "word").select("pattern", "tag_name").distinct()
+    requests, questions = serving.pose_paged(paged, "terms", "tag_group_id", "order_by", "sort_order")
     directory = tag_directory(tags)
-    found = (
-        mentions.join(probes, "pattern")
-        .groupBy("question", "tag_name")
-        .count()
-        .join(questions, "question")
-        .where(F.col("count") == F.size("terms"))
-        .join(directory, "tag_name")
-        .where(F.coalesce(F.col("group_id") == F.col("tag_group_id"), F.lit(True)))
-    )
     texts = {"name": F.col("tag_name"), "group_id": F.col("group_id")}
     numbers = {name: F.col(name) for name in ("series_count", "popularity")}
     numbers["created"] = epoch_micros(F.col("created"))
-    order = [
-        *in_direction(choose(F.col("order_by"), texts), serving.descending()),
-        *in_direction(choose(F.col("order_by"), numbers), serving.descending()),
-        "tag_name",
-    ]
-    pages = serving.hand_out_pages(requests, number_rows(found, ["question"], order))
+    matches = (
+        _tags_mentioning_all(questions, tags)
+        .join(directory, "tag_name")
+        .where(F.coalesce(F.col("group_id") == F.col("tag_group_id"), F.lit(True)))
+        .select("question", "reach", *directory.columns, *serving.sort_columns(texts, numbers))
+    )
+    pages = serving.answer_in_pages(requests, matches, serving.as_requested("tag_name"))
     return pages.select("request_id", "position", *directory.columns)
+
+
+def _tags_mentioning_all(questions: DataFrame, tags: DataFrame) -> DataFrame:
+    """Pair each question with every ``tag_name`` whose words contain all of its ``terms``."""
+    terms = questions.select("question", F.explode("terms").alias("term"))
+    probes = terms.select("question", F.format_string("*%s*", "term").alias("pattern"))
+    texts = tags.select("tag_name", F.concat_ws(" ", "tag_name", "notes").alias("text")).distinct()
+    usage = materialize(texts.select("tag_name", F.explode(words(F.col("text"))).alias("word")))
+    vocabulary = usage.select("word").distinct()
+    containing = wildcard_hits(probes.select("pattern").distinct(), vocabulary, "word")
+    mentions = usage.join(containing, "word").select("pattern", "tag_name").distinct()
+    found = mentions.join(probes, "pattern").groupBy("question", "tag_name").count()
+    return found.join(questions, "question").where(F.col("count") == F.size("terms"))

@@ -47,14 +47,21 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
     return stored, observation.get.get("measure")
 
 
+def materialize_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize the rows and tell whether they measure small enough to be broadcast."""
+    as_text = F.struct("*").cast("string")
+    stored, size = materialize_and_measure(rows, F.sum(F.octet_length(as_text)))
+    return stored, (size or 0) <= BROADCAST_TEXT_BYTES
+
+
 def materialize_for_join(rows: DataFrame) -> DataFrame:
-    """Materialize one side of a join, and have it broadcast if it measures small enough.
+    """Materialize one side of a join, to be broadcast if it measures small and shuffled if not.
 
     Spark's estimate for a filtered or aggregated side is usually far too high, and by the time
     adaptive execution knows better, the large side has been shuffled.
     """
-    stored, size = materialize_and_measure(rows, F.sum(F.octet_length(F.struct("*").cast("string"))))
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_TEXT_BYTES else stored
+    stored, is_small = materialize_and_weigh(rows)
+    return F.broadcast(stored) if is_small else stored
 
 
 @contextmanager
