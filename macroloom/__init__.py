@@ -2,5 +2,6 @@
 
 from macroloom.explorer import Database
 from macroloom.session import build_session
+from macroloom.sources.output import Table
 
-__all__ = ["Database", "build_session"]
+__all__ = ["Database", "Table", "build_session"]

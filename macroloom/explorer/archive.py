@@ -39,7 +39,7 @@ class Records(ArchiveSelection):
         return Events(self.landed, events).among(self._keys().toDF("parent_id"))
 
     def contents(self) -> Contents:
-        """The contents of those that are titles or items, and those at or under a contents entry."""
+        """The contents entries of those that are titles or items, or at and under an entry."""
         entries = archive.contents(self.landed["archive_records"])
         above = F.explode(F.array_append("path_ids", F.col("owner_id"))).alias("record_id")
         chosen = entries.select("toc_id", above).join(self._keys(), "record_id")
@@ -71,9 +71,13 @@ class Authors(ArchiveSelection):
 
     def records(self, role: str | None = None) -> Records:
         """The records that name them, in one role or any."""
-        credits = archive.credit_entries(self.landed["archive_records"]).join(self._keys(), "author_id")
+        credits = archive.credit_entries(self.landed["archive_records"]).join(
+            self._keys(), "author_id"
+        )
         if role is not None:
-            credits = credits.where(F.col("name_role") == as_choice(role, archive.NAME_ROLES, "role"))
+            credits = credits.where(
+                F.col("name_role") == as_choice(role, archive.NAME_ROLES, "role")
+            )
         return Archive(self.landed).records().among(credits.select("record_id"))
 
 

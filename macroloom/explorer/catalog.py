@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 from typing import Any, Self
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.explorer.observations import Observations, select_observations
@@ -40,11 +39,15 @@ class Series(DatedSelection):
     def tagged(self, wanted: Terms = (), excluded: Terms = ()) -> Self:
         """Those with all wanted tags and no excluded one."""
         tags = self.landed["series_tags"]
-        return replace(self, rows=having_tags(self.rows, tags, as_terms(wanted), as_terms(excluded)))
+        return replace(
+            self, rows=having_tags(self.rows, tags, as_terms(wanted), as_terms(excluded))
+        )
 
     def search(self, text: str) -> Self:
-        """Those with a word of the text in their title. Order by ``search_rank`` for the best first."""
-        rank = F.struct((-F.col("matched_words")).alias("words"), catalog.popularity_key().alias("place"))
+        """Those with a word of the text in their title; ``search_rank`` orders the best first."""
+        rank = F.struct(
+            (-F.col("matched_words")).alias("words"), catalog.popularity_key().alias("place")
+        )
         return replace(self, rows=text_hits(self.rows, text).withColumn("search_rank", rank))
 
     def matching(self, pattern: str) -> Self:

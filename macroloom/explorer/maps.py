@@ -33,7 +33,7 @@ class Maps:
     def of_series(
         self, series_id: str, date: DateLike | None = None, start_date: DateLike | None = None
     ) -> DataFrame:
-        """The maps of a series' group from ``start_date`` to ``date``; by default the newest one."""
+        """The maps of a series' group from ``start_date`` to ``date``; by default the newest."""
         last = F.col("max_date") if date is None else F.lit(as_date(date, "date"))
         first = last if start_date is None else F.lit(as_date(start_date, "start_date"))
         group = self.group_of(series_id).select(*GROUP, "max_date")
@@ -62,10 +62,14 @@ class Maps:
         for name, value in measure:
             listings = listings.where(F.col(name) == value)
         entries = maps.regional_entries(listings).withColumns(options)
-        converted = convert(entries.withColumn("own_frequency", F.col("frequency")), [*GROUP, "region_name"])
+        converted = convert(
+            entries.withColumn("own_frequency", F.col("frequency")), [*GROUP, "region_name"]
+        )
         return self._drawn(converted.where(F.col("obs_date").between(first, last)))
 
     def _drawn(self, entries: DataFrame) -> DataFrame:
         shapes = self.landed["region_shapes"]
         dates = entries.select(CROSS_SECTION).distinct()
-        return maps.with_geometry(maps.attach_to_shapes(dates, entries, shapes, CROSS_SECTION), shapes)
+        return maps.with_geometry(
+            maps.attach_to_shapes(dates, entries, shapes, CROSS_SECTION), shapes
+        )

@@ -25,7 +25,7 @@ class Observations(Selection):
     DEFAULT_LIMIT = OBSERVATION_LIMIT
 
     def wide(self, by: str, columns: Sequence[object]) -> DataFrame:
-        """One column of values for each given series (``series_id``) or vintage (``realtime_start``)."""
+        """One column of values for each given ``series_id``, or each given ``realtime_start``."""
         labelled = self.rows.withColumn(by, F.col(by).cast("string"))
         names = [str(column) for column in columns]
         axis = [name for name in self.KEY if name != by]
@@ -54,10 +54,14 @@ class Versions(Observations):
     KEY = ("obs_date", "realtime_start", "series_id")
 
     def _latest(self) -> DataFrame:
-        return self.rows.groupBy(OBSERVATION).agg(F.max_by("value", "realtime_start").alias("value"))
+        return self.rows.groupBy(OBSERVATION).agg(
+            F.max_by("value", "realtime_start").alias("value")
+        )
 
 
-def conversion_columns(frequency: str | None, aggregation_method: str, units: str) -> dict[str, Column]:
+def conversion_columns(
+    frequency: str | None, aggregation_method: str, units: str
+) -> dict[str, Column]:
     """Checked options as the constant columns that ``convert`` reads."""
     if frequency is not None:
         as_choice(frequency, FREQUENCY_CODES, "frequency")
@@ -106,11 +110,16 @@ def select_observations(
     if output_type not in range(BY_PERIOD, FIRST_ONLY + 1):
         raise OptionError(f"output_type must be 1, 2, 3 or 4, not {output_type!r}")
     if vintage_dates is None:
-        spans = [as_period(realtime_start or OPEN_START, realtime_end or OPEN_END, "real-time period")]
+        spans = [
+            as_period(realtime_start or OPEN_START, realtime_end or OPEN_END, "real-time period")
+        ]
     else:
         spans = [(day, day) for day in as_dates(vintage_dates, "vintage_dates")]
     span_rows = F.array(
-        *(F.struct(F.lit(first).alias("first_day"), F.lit(last).alias("last_day")) for first, last in spans)
+        *(
+            F.struct(F.lit(first).alias("first_day"), F.lit(last).alias("last_day"))
+            for first, last in spans
+        )
     )
     views = wanted.select("*", F.inline(span_rows)).withColumns(
         {"view": F.struct("series_id", "first_day"), "output_type": F.lit(output_type)}

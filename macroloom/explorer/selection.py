@@ -66,4 +66,6 @@ class DatedSelection(Selection):
 
     def during(self, start: DateLike = OPEN_START, end: DateLike = OPEN_END) -> Self:
         """Those valid on some day of a period, with their own period cut to it."""
-        return replace(self, rows=clip_to_period(self.rows, *as_period(start, end, "real-time period")))
+        return replace(
+            self, rows=clip_to_period(self.rows, *as_period(start, end, "real-time period"))
+        )

@@ -87,7 +87,9 @@ def _not_negative(text: Column) -> Column:
 
 
 def _whole_number(text: Column) -> Column:
-    return F.when(~text.startswith("-"), F.coalesce(text.try_cast("bigint"), F.lit(_LARGEST_INTEGER)))
+    return F.when(
+        ~text.startswith("-"), F.coalesce(text.try_cast("bigint"), F.lit(_LARGEST_INTEGER))
+    )
 
 
 def _date_list(text: Column) -> Column:

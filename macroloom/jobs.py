@@ -19,7 +19,17 @@ from macroloom.plans import (
 )
 
 SUBJECTS = (
-    ingest, vintages, series, catalog, tags, regional, archive, requests, serving, research, streaming
+    ingest,
+    vintages,
+    series,
+    catalog,
+    tags,
+    regional,
+    archive,
+    requests,
+    serving,
+    research,
+    streaming,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -13,7 +13,9 @@ WIDE_SERIES_TAGS = 128
 _PAIR = ["tag_name", "related_tag"]
 
 
-def most_related_tags(pairs: DataFrame, count: int, wide_above: int = WIDE_SERIES_TAGS) -> DataFrame:
+def most_related_tags(
+    pairs: DataFrame, count: int, wide_above: int = WIDE_SERIES_TAGS
+) -> DataFrame:
     """Per ``tag_name`` the ``count`` tags with the most ``shared_series``, ties by name.
 
     ``pairs`` are distinct series and tags. An ordinary series adds to the counters of its few
@@ -21,7 +23,9 @@ def most_related_tags(pairs: DataFrame, count: int, wide_above: int = WIDE_SERIE
     ``_wide_contributions``, so no series costs the square of its size and none is left out.
     """
     sizes = pairs.groupBy("series_id").count()
-    wide, wide_count = materialize_and_measure(sizes.where(F.col("count") > wide_above), F.count("*"))
+    wide, wide_count = materialize_and_measure(
+        sizes.where(F.col("count") > wide_above), F.count("*")
+    )
     shared = (
         pairs.join(wide, "series_id", "anti")
         .groupBy("series_id")
@@ -33,7 +37,9 @@ def most_related_tags(pairs: DataFrame, count: int, wide_above: int = WIDE_SERIE
     )
     if wide_count:
         shared = materialize(shared)
-        more = _wide_contributions(materialize(pairs.join(wide, "series_id", "semi")), shared, count)
+        more = _wide_contributions(
+            materialize(pairs.join(wide, "series_id", "semi")), shared, count
+        )
         both = shared.unionByName(more.withColumn("shared_series", F.lit(1)))
         shared = both.groupBy(_PAIR).agg(F.sum("shared_series").alias("shared_series"))
     others = shared.where(F.col("tag_name") != F.col("related_tag"))
@@ -56,7 +62,10 @@ def _wide_contributions(wide_pairs: DataFrame, known_pairs: DataFrame, count: in
     leaders = leaders.select(F.col("tag_name").alias("related_tag"))
     related = wide_pairs.withColumnRenamed("tag_name", "related_tag")
     with_leaders = salted_join(
-        wide_pairs, related.join(leaders, "related_tag", "semi"), ["series_id"], spread_by="tag_name"
+        wide_pairs,
+        related.join(leaders, "related_tag", "semi"),
+        ["series_id"],
+        spread_by="tag_name",
     )
     with_others = (
         known_pairs.join(leaders, "related_tag", "anti")

@@ -71,7 +71,7 @@ def _jump(walks: DataFrame, known: DataFrame, node: str, scope: Sequence[str]) -
 
 
 def chain_steps(links: DataFrame, chain: str, node: str, successor: str) -> DataFrame:
-    """Follow each chain from its link with a null ``node``, until it breaks off or closes on itself.
+    """Follow each chain from its link with a null ``node``, until it breaks off or loops.
 
     ``links`` hold one row per chain and node, and gain ``step``: the link's distance from the
     start, null if the chain never reaches it. No row holds a path, so chains may be of any length.

@@ -36,7 +36,11 @@ def sighting_runs(seen: DataFrame) -> DataFrame:
             F.count("*").alias("sighting_count"),
         )
         .select(
-            *VERSION, day_before_next().alias("realtime_end"), "value", "last_seen", "sighting_count"
+            *VERSION,
+            day_before_next().alias("realtime_end"),
+            "value",
+            "last_seen",
+            "sighting_count",
         )
     )
 

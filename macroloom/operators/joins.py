@@ -32,7 +32,9 @@ def salted_join(
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(_SALTS_PER_PARTITION * partitions))
+    needed = F.least(
+        F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(_SALTS_PER_PARTITION * partitions)
+    )
     hot_keys = (
         rows.groupBy(key_hash.alias("_key"))
         .count()

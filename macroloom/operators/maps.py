@@ -22,7 +22,9 @@ CROSS_SECTION = [*GROUP, "obs_date"]
 ENTRY = [*CROSS_SECTION, "region_name"]
 
 
-def regional_entries(regional_values: DataFrame, *kept: str, key: Sequence[str] = ENTRY) -> DataFrame:
+def regional_entries(
+    regional_values: DataFrame, *kept: str, key: Sequence[str] = ENTRY
+) -> DataFrame:
     """The last listing of every entry, with its numeric ``value`` and the ``kept`` columns."""
     listings = regional_values.withColumn("value", to_number(F.col("value")))
     last_listed = (F.max_by(name, "row_id").alias(name) for name in ("value", *kept))

@@ -22,7 +22,7 @@ def by_search_rank() -> list[Column]:
 
 
 def text_hits(catalog: DataFrame, text: str) -> DataFrame:
-    """The series whose title has a word of one search text, with the number of ``matched_words``."""
+    """The series whose title has a word of one search text, with its ``matched_words``."""
     matched = F.size(F.array_intersect(words(F.col("title")), words(F.lit(text))))
     return catalog.withColumn("matched_words", matched).where(F.col("matched_words") > 0)
 

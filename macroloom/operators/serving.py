@@ -96,7 +96,7 @@ def descending() -> Column:
 
 
 def sort_columns(texts: Mapping[str, Column], numbers: Mapping[str, Column]) -> list[Column]:
-    """The columns that ``as_requested`` sorts by, given the text and number that each order names."""
+    """The columns that ``as_requested`` sorts by, from the text or number each order names."""
     order_by = F.col("order_by")
     return [
         F.col("sort_order"),
@@ -152,7 +152,9 @@ def answer_in_pages(requests: DataFrame, matches: DataFrame, order: Order) -> Da
     return hand_out_pages(requests, number_rows(leaders, ["question"], order)).drop("group_size")
 
 
-def hand_out_pages(requests: DataFrame, ranked: DataFrame, reverse: Column | None = None) -> DataFrame:
+def hand_out_pages(
+    requests: DataFrame, ranked: DataFrame, reverse: Column | None = None
+) -> DataFrame:
     """``request_id`` with the rows of its page, out of its question's numbered answer.
 
     The join key includes a block of positions, so a request meets only the rows near its page,

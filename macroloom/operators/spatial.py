@@ -106,7 +106,9 @@ def fit_spatial_lag(units: DataFrame, touching: DataFrame) -> DataFrame:
         }
     )
     y, x, n, degree = F.col("y"), F.col("x"), F.col("n"), F.col("degree")
-    lagged = with_neighbour_means(centred, touching, wy=y, wx=x, back=F.try_divide(F.lit(1), degree))
+    lagged = with_neighbour_means(
+        centred, touching, wy=y, wx=x, back=F.try_divide(F.lit(1), degree)
+    )
     py, px, back = F.col("wy") + y / (n - 1), F.col("wx") + x / (n - 1), F.col("back")
     # A unit's share of trace(PP + PP'), which times the squared noise variance is the moment's.
     information = back + 1 / degree - ((degree * back) ** 2 + 1 + 2 / (n - 1)) / n
@@ -129,7 +131,9 @@ def _solve_spatial_lag(sums: DataFrame) -> DataFrame:
     discriminant = linear * linear - 4 * constant * quadratic
     slope = F.when(discriminant > 0, F.sqrt(discriminant))
     # Without a root, the vertex of the parabola comes closest to the moment condition.
-    root = F.coalesce(F.try_divide(2 * constant, linear + slope), F.try_divide(linear, 2 * quadratic))
+    root = F.coalesce(
+        F.try_divide(2 * constant, linear + slope), F.try_divide(linear, 2 * quadratic)
+    )
     identified = (F.col("information") > _NO_INFORMATION) & (F.col("yy") > _NO_INFORMATION**2)
     rho = F.col("rho")
     residual = F.abs(F.col("yy") - 2 * rho * F.col("xy") + rho * rho * F.col("xx"))

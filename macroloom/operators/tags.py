@@ -72,7 +72,9 @@ def tag_facets(
         .groupBy(*group, *facet)
         .agg(
             F.count("*").alias("series_count"),
-            F.when(~F.array_contains(wanted_tags, tag), F.count_if("selected")).alias("related_count"),
+            F.when(
+                ~F.array_contains(wanted_tags, tag), F.count_if("selected")
+            ).alias("related_count"),
             F.max("popularity").alias("popularity"),
         )
     )

@@ -130,11 +130,13 @@ def value_runs(version_rows: DataFrame) -> DataFrame:
 
 def vintage_days(observations: DataFrame) -> DataFrame:
     """The distinct ``series_id`` and ``vintage_date`` on which something was published."""
-    return observations.select("series_id", F.col("realtime_start").alias("vintage_date")).distinct()
+    return observations.select(
+        "series_id", F.col("realtime_start").alias("vintage_date")
+    ).distinct()
 
 
 def snapshots(periods: DataFrame, days: DataFrame) -> DataFrame:
-    """The whole history of a series as it stood on each of its ``vintage_date`` rows in ``days``."""
+    """A series' whole history as it stood on each of its ``vintage_date`` rows in ``days``."""
     return join_days(periods, days, ["series_id"], "vintage_date").select(
         "series_id", "vintage_date", "obs_date", "value"
     )

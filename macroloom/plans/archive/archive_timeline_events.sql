@@ -6,6 +6,7 @@ WITH events AS (
     FROM {{records: event}}
     WHERE parent_id IN (SELECT record_id FROM {{records: timeline}}))
 SELECT record_id AS event_id, parent_id AS timeline_id, event_date,
-       row_number() OVER (PARTITION BY parent_id ORDER BY event_date NULLS LAST, record_id) AS position,
+       row_number() OVER (PARTITION BY parent_id ORDER BY event_date NULLS LAST, record_id)
+           AS position,
        (position + 9) // 10 AS page_no, title
 FROM events

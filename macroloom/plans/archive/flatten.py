@@ -22,7 +22,10 @@ def flatten_archive_records(
     facets = [
         _facet("title", "title_info.title"),
         _facet("name", "name_info.name_part", "name_info.author_id", "name_info.role"),
-        *(_facet(kind, f"subject.{kind}.label", f"subject.{kind}.subject_id") for kind in SUBJECT_KINDS),
+        *(
+            _facet(kind, f"subject.{kind}.label", f"subject.{kind}.subject_id")
+            for kind in SUBJECT_KINDS
+        ),
         _facet("language", "languages"),
         _facet("genre", "genres"),
         _facet("date_issued", "origin_info.date_issued"),
@@ -34,7 +37,7 @@ def flatten_archive_records(
             .select("record_id", "facet", F.posexplode("entries").alias("place", "entry"))
             .select("record_id", "facet", (F.col("place") + 1).alias("position"), "entry.*")
         )
-        return output.table("archive_facets", ["facet"]).replace(entries).read()
+        return output.table("archive_facets", folder_by=["facet"]).replace(entries).read()
 
 
 def _facet(name: str, *field_lists: str) -> Column:

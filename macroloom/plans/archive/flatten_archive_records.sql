@@ -8,7 +8,8 @@ texts AS (
     UNION ALL SELECT record_id, 'language', languages FROM records
     UNION ALL SELECT record_id, 'genre', genres FROM records
     UNION ALL SELECT record_id, 'date_issued', origin_info.date_issued FROM records)
-SELECT record_id, 'name' AS facet, CAST(place AS INTEGER) AS position, entry.name_part AS entry_text,
+SELECT record_id, 'name' AS facet, CAST(place AS INTEGER) AS position,
+       entry.name_part AS entry_text,
        entry.author_id AS ref_id, entry.role AS name_role
 FROM records, unnest(name_info) WITH ORDINALITY AS listed(entry, place)
 UNION ALL

@@ -33,7 +33,19 @@ def archive_contents_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     Entries that lead to a missing parent, another kind of record or a cycle are left out.
     """
     entries = archive.contents(Landed(spark, data_dir)["archive_records"])
-    return entries.select("toc_id", "owner_id", F.size("numbers").alias("depth"), "outline", "title")
+    return entries.select(
+        "toc_id", "owner_id", F.size("numbers").alias("depth"), "outline", "title"
+    )
+
+
+def archive_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author once, with the most used spelling of the name and the number of records."""
+    return archive.authors(archive.credit_entries(Landed(spark, data_dir)["archive_records"]))
+
+
+def archive_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every topic, theme and place once, with its most used label and its number of records."""
+    return archive.subjects(archive.subject_entries(Landed(spark, data_dir)["archive_records"]))
 
 
 def archive_author_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +69,9 @@ def archive_subject_index(spark: SparkSession, data_dir: str, *, page_size: int
     as_count(page_size, "page_size")
     entries = materialize(archive.subject_entries(Landed(spark, data_dir)["archive_records"]))
     labels = most_common(entries, SUBJECT, "label", "record_id")
-    labelled = lookup_join(entries.drop("label"), labels, SUBJECT, spread_by="record_id", how="left")
+    labelled = lookup_join(
+        entries.drop("label"), labels, SUBJECT, spread_by="record_id", how="left"
+    )
     return number_rows(labelled.distinct(), SUBJECT, ["record_id"]).select(
         *SUBJECT,
         "record_id",
@@ -67,7 +81,9 @@ def archive_subject_index(spark: SparkSession, data_dir: str, *, page_size: int
     )
 
 
-def archive_timeline_events(spark: SparkSession, data_dir: str, *, page_size: int = 10) -> DataFrame:
+def archive_timeline_events(
+    spark: SparkSession, data_dir: str, *, page_size: int = 10
+) -> DataFrame:
     """The events of every timeline by date, in pages. A bare year or month means its first day."""
     as_count(page_size, "page_size")
     return archive.timeline_events(Landed(spark, data_dir)["archive_records"]).select(

@@ -1,4 +1,4 @@
-"""The catalogue as whole tables: what a user would otherwise piece together one request at a time."""
+"""The catalogue as whole tables, instead of pieced together one request at a time."""
 
 from macroloom.plans.catalog.categories import (
     category_links,

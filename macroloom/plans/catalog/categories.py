@@ -37,7 +37,7 @@ def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many categories and different series lie in and below each category, and the top series."""
+    """The categories and different series in and below each category, and its top series."""
     landed = Landed(spark, data_dir)
     subtrees = category_ancestry(landed["categories"]).select(
         F.explode("path.id").alias("top_id"), "category_id"

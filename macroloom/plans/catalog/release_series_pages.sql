@@ -3,4 +3,5 @@ SELECT series_id, release_id, name AS release_name, title,
        (position + 999) // 1000 AS page_no
 FROM series_catalog JOIN releases USING (release_id)
 WHERE seasonal_adjustment = 'Not Seasonally Adjusted'
-  AND series_id NOT IN (SELECT series_id FROM series_tags WHERE tag_name IN ('retired', 'provisional'))
+  AND series_id NOT IN (SELECT series_id FROM series_tags
+      WHERE tag_name IN ('retired', 'provisional'))

@@ -11,7 +11,8 @@ sizes AS (
     SELECT element_id, count(*) - 1 AS descendant_count
     FROM (SELECT unnest(path_ids) AS element_id FROM tree)
     GROUP BY element_id)
-SELECT element_id, release_id, path_ids[1] AS top_id, path_ids, descendant_count, name, series_id, value
+SELECT element_id, release_id, path_ids[1] AS top_id, path_ids, descendant_count, name, series_id,
+       value
 FROM tree
 JOIN sizes USING (element_id)
 LEFT JOIN (SELECT * FROM {{current_rows}} WHERE obs_date = DATE '2024-01-01') USING (series_id)

@@ -16,7 +16,7 @@ from macroloom.sources.tables import Landed
 
 
 def series_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``series_profiles``: each series with its release, sources, categories, tags and map group.
+    """Write ``series_profiles``: each series with release, sources, categories, tags and map group.
 
     Lists are sorted and distinct, and empty rather than null.
     """
@@ -32,7 +32,9 @@ def series_profiles(spark: SparkSession, data_dir: str, output_dir: str | None =
         .groupBy("series_id")
         .agg(F.collect_set("category_id").alias("category_ids"))
     )
-    tags = landed["series_tags"].groupBy("series_id").agg(F.collect_set("tag_name").alias("tag_names"))
+    tags = landed["series_tags"].groupBy("series_id").agg(
+        F.collect_set("tag_name").alias("tag_names")
+    )
     lists = ("source_names", "category_ids", "tag_names")
     profiles = (
         landed["series_catalog"]

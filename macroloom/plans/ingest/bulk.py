@@ -7,10 +7,10 @@ from macroloom.operators.hierarchy import chain_steps
 from macroloom.operators.paging import cursor_pages, from_cursor
 from macroloom.operators.ranking import number_rows, page_number
 from macroloom.operators.vintages import OBSERVATION, current_rows
-from macroloom.operators.winners import latest_by
 from macroloom.options import OptionError, as_count
 from macroloom.sources.loading import not_yet_in, screened
-from macroloom.sources.output import MergingTable, Output
+from macroloom.sources.merging import KeepLatest
+from macroloom.sources.output import Output, Table
 from macroloom.sources.payloads import observations as payloads
 from macroloom.sources.payloads.envelope import FETCH_ORDER
 from macroloom.sources.scratch import materialize
@@ -21,8 +21,8 @@ class BulkTables:
     """The tables that bulk pages are loaded into. In each, the last fetch of a key wins."""
 
     def __init__(self, output: Output):
-        def table(name: str, key: list[str], order: list[str]) -> MergingTable:
-            return output.merging_table(name, latest_by(["release_id", *key], order))
+        def table(name: str, key: list[str], order: list[str]) -> Table:
+            return output.table(name, KeepLatest(["release_id", *key], order))
 
         self.releases = table("bulk_releases", [], ["response_id"])
         self.sources = table("bulk_sources", ["name"], ["response_id", "url"])
@@ -31,7 +31,9 @@ class BulkTables:
         self.ledger = output.table("bulk_pages")
 
 
-def load_bulk_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_bulk_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Assemble paged downloads into release, source, series and observation tables.
 
     It does not matter where pages were cut or whether a run finished. Pages enter the ledger
@@ -48,7 +50,7 @@ def load_bulk_release(spark: SparkSession, data_dir: str, output_dir: str | None
         tables.sources.upsert(sources.dropna(subset="name"))
         tables.series.upsert(payloads.bulk_series_rows(parsed).drop("observations"))
         tables.observations.upsert(payloads.bulk_observation_rows(parsed))
-        tables.ledger.append(parsed.select("response_id", "run_id", "page_cursor", "reason"))
+        tables.ledger.upsert(parsed.select("response_id", "run_id", "page_cursor", "reason"))
     return tables.observations.read().drop("position", "place")
 
 
@@ -114,7 +116,10 @@ def export_release_pages(
     rows = current_rows(from_cursor(landed["observations"], cursor)).join(members, "series_id")
     numbered = number_rows(rows.drop("realtime_start"), ["release_id"], OBSERVATION)
     paged = numbered.select(
-        "release_id", page_number(F.col("position"), page_size).alias("page_no"), *OBSERVATION, "value"
+        "release_id",
+        page_number(F.col("position"), page_size).alias("page_no"),
+        *OBSERVATION,
+        "value",
     )
-    output.table("release_observations", ["release_id"]).replace(paged)
+    output.table("release_observations", folder_by=["release_id"]).replace(paged)
     return output.table("release_pages").replace(cursor_pages(paged, "release_id")).read()

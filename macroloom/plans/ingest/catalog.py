@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.operators.catalog import typed_catalog
-from macroloom.operators.winners import latest_by, latest_per_key
 from macroloom.sources.loading import load_new_entries, screened
+from macroloom.sources.merging import KeepLatest
 from macroloom.sources.output import Output
 from macroloom.sources.payloads import catalog as payloads
 from macroloom.sources.payloads.envelope import FETCH_ORDER
 from macroloom.sources.payloads.release_tables import element_rows, parse_release_tables
 from macroloom.sources.tables import Landed
 
+# Responses name neither a series' release nor a category's related ones, so those are kept.
+_NEWEST_SERIES_RECORD = KeepLatest(
+    ["series_id"], ["last_updated", *FETCH_ORDER], greatest=["release_id", "was_listed"]
+)
+_LAST_FETCHED_CATEGORY = KeepLatest(["category_id"], FETCH_ORDER, greatest=["related_ids"])
+
 
 def load_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the series records of lookups, searches and update polls into ``fetched_series``.
@@ -36,8 +42,10 @@ def upsert_series_catalog(
     runs does not matter. ``merge_action`` says how a series relates to the landed catalogue.
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
-    table = output.merging_table("series_catalog", _newest_series_records)
-    with screened(payloads.parse_series(landed["api_responses"]), output, "series_catalog") as parsed:
+    table = output.table("series_catalog", _NEWEST_SERIES_RECORD)
+    with screened(
+        payloads.parse_series(landed["api_responses"]), output, "series_catalog"
+    ) as parsed:
         fetched = payloads.series_rows(parsed).withColumns(
             {"release_id": F.lit(None).cast("bigint"), "was_listed": F.lit(False)}
         )
@@ -62,21 +70,12 @@ def upsert_series_catalog(
     )
 
 
-def _newest_series_records(records: DataFrame) -> DataFrame:
-    """The newest record of each series. Responses name no release, so the catalogue's is kept."""
-    lasting = ("release_id", "was_listed")
-    facts = F.struct(*(name for name in records.columns if name not in ("series_id", *lasting)))
-    merged = records.groupBy("series_id").agg(
-        F.max_by(facts, F.struct("last_updated", *FETCH_ORDER)).alias("facts"),
-        *(F.max(name).alias(name) for name in lasting),
-    )
-    return merged.select("series_id", "facts.*", *lasting)
-
-
 def _never_fetched(rows: DataFrame) -> DataFrame:
     """Give stored rows a null place in the fetch order, which every fetched entry beats."""
     nothing = F.lit(None)
-    return rows.withColumns({"response_id": nothing.cast("bigint"), "position": nothing.cast("int")})
+    return rows.withColumns(
+        {"response_id": nothing.cast("bigint"), "position": nothing.cast("int")}
+    )
 
 
 def load_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,27 +84,30 @@ def load_categories(spark: SparkSession, data_dir: str, output_dir: str | None =
     The last entry fetched gives a category its name and its parent, also if it names no parent.
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
-    table = output.merging_table("categories", latest_by(["category_id"], FETCH_ORDER))
+    table = output.table("categories", _LAST_FETCHED_CATEGORY)
     if not table.exists():
-        table.replace(_never_fetched(landed["categories"].drop("related_ids")))
-    with screened(payloads.parse_categories(landed["api_responses"]), output, "categories") as parsed:
-        table.upsert(payloads.category_rows(parsed))
-    return table.read().drop("position")
+        table.replace(_never_fetched(landed["categories"]))
+    with screened(
+        payloads.parse_categories(landed["api_responses"]), output, "categories"
+    ) as parsed:
+        no_links = F.lit(None).cast("array<bigint>")
+        table.upsert(payloads.category_rows(parsed).withColumn("related_ids", no_links))
+    return table.read().drop("related_ids", "position")
 
 
 def load_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the last fetched facts on every tag in the table ``tags``."""
     responses, output = Landed(spark, data_dir)["api_responses"], Output(spark, output_dir)
-    table = output.merging_table("tags", latest_by(["tag_name"], FETCH_ORDER))
+    table = output.table("tags", KeepLatest(["tag_name"], FETCH_ORDER))
     with screened(payloads.parse_tags(responses), output, "tags") as parsed:
         table.upsert(payloads.tag_rows(parsed))
     return table.read().drop("position")
 
 
 def load_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the last fetched facts on every publisher in ``sources``, by name as ids are optional."""
+    """Keep the last fetched facts on every publisher in ``sources``; names, not ids, are keys."""
     responses, output = Landed(spark, data_dir)["api_responses"], Output(spark, output_dir)
-    table = output.merging_table("sources", latest_by(["name"], FETCH_ORDER))
+    table = output.table("sources", KeepLatest(["name"], FETCH_ORDER))
     with screened(payloads.parse_sources(responses), output, "sources") as parsed:
         table.upsert(payloads.source_rows(parsed))
     return table.read().drop("position")
@@ -117,7 +119,7 @@ def load_releases(spark: SparkSession, data_dir: str, output_dir: str | None = N
     A header holds fewer fields than a list entry, so it counts only for releases in no list.
     """
     responses, output = Landed(spark, data_dir)["api_responses"], Output(spark, output_dir)
-    table = output.merging_table("releases", latest_by(["release_id"], ["from_list", *FETCH_ORDER]))
+    table = output.table("releases", KeepLatest(["release_id"], ["from_list", *FETCH_ORDER]))
     with screened(payloads.parse_releases(responses), output, "releases") as parsed:
         table.upsert(payloads.release_rows(parsed))
     releases = table.read()
@@ -162,4 +164,6 @@ def load_release_tables(
 ) -> DataFrame:
     """Flatten release tables of any depth into the parent-and-child rows ``release_elements``."""
     responses, output = Landed(spark, data_dir)["api_responses"], Output(spark, output_dir)
-    return load_new_entries(responses, parse_release_tables, element_rows, output, "release_elements")
+    return load_new_entries(
+        responses, parse_release_tables, element_rows, output, "release_elements"
+    )

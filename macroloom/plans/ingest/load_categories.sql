@@ -4,6 +4,7 @@ WITH fetched AS (
     FROM {{entries: categories}}
     QUALIFY bool_and(category_id IS NOT NULL AND name IS NOT NULL) OVER (PARTITION BY response_id))
 SELECT * EXCLUDE (position)
-FROM (SELECT * FROM fetched UNION ALL SELECT category_id, name, parent_id, NULL, NULL FROM categories)
+FROM (SELECT * FROM fetched UNION ALL SELECT category_id, name, parent_id, NULL, NULL
+    FROM categories)
 QUALIFY row_number() OVER (
     PARTITION BY category_id ORDER BY response_id DESC NULLS LAST, position DESC) = 1

@@ -1,5 +1,6 @@
 WITH fetched AS (
-    SELECT {{integer: entry -> 'release_id'}} AS listed_id, {{day: entry ->> 'date'}} AS release_date,
+    SELECT {{integer: entry -> 'release_id'}} AS listed_id,
+           {{day: entry ->> 'date'}} AS release_date,
            entry ->> 'release_name' AS name, response_id, position
     FROM {{entries: release_dates}}
     QUALIFY bool_and(listed_id IS NOT NULL AND release_date IS NOT NULL)

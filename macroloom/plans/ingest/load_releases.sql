@@ -9,7 +9,8 @@ fetched AS (
            entry ->> 'notes' AS notes,
            {{day: entry ->> 'realtime_start'}} AS realtime_start,
            {{day: entry ->> 'realtime_end'}} AS realtime_end,
-           nullif([n FOR n IN (entry ->> '$.sources[*].name') IF n IS NOT NULL], []) AS source_names,
+           nullif([n FOR n IN (entry ->> '$.sources[*].name') IF n IS NOT NULL], [])
+               AS source_names,
            response_id, position, from_list
     FROM listed
     QUALIFY bool_and(release_id IS NOT NULL AND name IS NOT NULL) OVER (PARTITION BY response_id))

@@ -1,5 +1,6 @@
 WITH fetched AS (
-    SELECT entry ->> 'name' AS tag_name, entry ->> 'group_id' AS group_id, entry ->> 'notes' AS notes,
+    SELECT entry ->> 'name' AS tag_name, entry ->> 'group_id' AS group_id,
+           entry ->> 'notes' AS notes,
            {{instant: entry ->> 'created'}} AS created,
            CAST({{integer: entry -> 'popularity'}} AS INTEGER) AS popularity,
            {{integer: entry -> 'series_count'}} AS series_count, response_id, position

@@ -1,9 +1,9 @@
 """Loaders of single-series responses."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from macroloom.sources.loading import load_new_entries, screened
+from macroloom.sources.merging import KeepLatest
 from macroloom.sources.output import Output
 from macroloom.sources.payloads.observations import (
     observation_rows,
@@ -14,7 +14,9 @@ from macroloom.sources.payloads.observations import (
 from macroloom.sources.tables import Landed
 
 
-def load_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_observations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Type the entries of all observation responses into the table ``fetched_observations``.
 
     Every entry keeps its row and place, also with a repeated date or a missing value. A response
@@ -34,12 +36,10 @@ def load_vintage_dates(
     Responses add up and none removes a date; each date names the first response that listed it.
     """
     responses, output = Landed(spark, data_dir)["api_responses"], Output(spark, output_dir)
-    table = output.merging_table("vintage_dates", _first_listings)
+    first_listings = KeepLatest(["series_id", "vintage_date"], least=["first_response_id"])
+    table = output.table("vintage_dates", first_listings)
     with screened(parse_vintage_dates(responses), output, "vintage_dates") as parsed:
-        table.upsert(vintage_date_rows(parsed).withColumnRenamed("response_id", "first_response_id"))
+        table.upsert(
+            vintage_date_rows(parsed).withColumnRenamed("response_id", "first_response_id")
+        )
     return table.read()
-
-
-def _first_listings(rows: DataFrame) -> DataFrame:
-    first = F.min("first_response_id").alias("first_response_id")
-    return rows.groupBy("series_id", "vintage_date").agg(first)

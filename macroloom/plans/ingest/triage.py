@@ -9,7 +9,9 @@ from macroloom.sources.scratch import cached
 from macroloom.sources.tables import Landed
 
 
-def triage_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def triage_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Sort every response into usable or failed, so that failures are seen before a reader runs.
 
     The outcome is the first of ``http_error``, ``malformed``, ``missing``, ``empty`` and
@@ -19,6 +21,8 @@ def triage_responses(spark: SparkSession, data_dir: str, output_dir: str | None
     output = Output(spark, output_dir)
     is_usable = F.col("outcome") == OK
     with cached(triage(Landed(spark, data_dir)["api_responses"].distinct())) as triaged:
-        usable = output.table("usable_responses", ["kind"]).replace(triaged.where(is_usable)).read()
+        usable = output.table("usable_responses", folder_by=["kind"]).replace(
+            triaged.where(is_usable)
+        ).read()
         failed = output.quarantine("responses").replace(triaged.where(~is_usable)).read()
     return usable.unionByName(failed).select("response_id", "kind", "outcome", "entry_count")

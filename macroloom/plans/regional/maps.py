@@ -53,7 +53,9 @@ def latest_regional_map(
         "value",
         F.try_divide(F.col("value") - low, high - low).alias("shade"),
     )
-    stored = Output(spark, output_dir).table("latest_maps").replace(with_geometry(maps, shapes)).read()
+    stored = Output(spark, output_dir).table("latest_maps").replace(
+        with_geometry(maps, shapes)
+    ).read()
     return stored.select(maps.columns)
 
 
@@ -92,7 +94,9 @@ def regional_growth_map(spark: SparkSession, data_dir: str) -> DataFrame:
         *region,
         F.col("period_date").alias("year_start"),
         F.col("avg_value").alias("annual_value"),
-        percent_change(F.col("avg_value"), F.max("avg_value").over(year_before)).alias("pct_change"),
+        percent_change(
+            F.col("avg_value"), F.max("avg_value").over(year_before)
+        ).alias("pct_change"),
     )
     maps = listings.select(*GROUP, F.trunc("obs_date", "year").alias("year_start")).distinct()
     attached = attach_to_shapes(maps, annual, landed["region_shapes"], maps.columns)

@@ -22,7 +22,9 @@ pairs AS (
     JOIN (SELECT series_group, region_type, obs_date, shape_id AS other_id, z AS other_z FROM units)
          USING (series_group, region_type, obs_date, other_id)
     GROUP BY ALL)
-SELECT series_group, region_type, obs_date, count(*) AS unit_count, coalesce(pairs, 0) AS pair_count,
-       CASE WHEN min(value) < max(value) THEN count(*) / pairs * products / sum(z * z) END AS morans_i
+SELECT series_group, region_type, obs_date, count(*) AS unit_count,
+       coalesce(pairs, 0) AS pair_count,
+       CASE WHEN min(value) < max(value) THEN count(*) / pairs * products / sum(z * z) END
+           AS morans_i
 FROM units LEFT JOIN pairs USING (series_group, region_type, obs_date)
 GROUP BY series_group, region_type, obs_date, pairs, products

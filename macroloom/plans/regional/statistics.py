@@ -14,7 +14,7 @@ from macroloom.sources.tables import Landed
 
 
 def regional_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the regions of every cross-section, highest first, with the places gained since the last.
+    """Rank the regions of every cross-section, highest first, with the places that each gained.
 
     Tied regions share a rank. Regions need no shape, but they need a number.
     """
@@ -40,7 +40,9 @@ def spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.morans_i(units, spatial.contacts(outlines))
 
 
-def spatial_lag_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def spatial_lag_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimate per series group how much of its neighbours' growth passes on to a region.
 
     Growth is the log change from one cross-section to the next. ``rho`` is the share that passes
@@ -69,4 +71,6 @@ def _numbers_with_previous_date(landed: Landed) -> DataFrame:
 def _on_previous_date(column: str) -> Column:
     """The region's ``column`` on its group's previous date, null if it had no entry then."""
     region = Window.partitionBy(*GROUP, "region_name").orderBy("obs_date")
-    return F.when(F.lag("obs_date").over(region) == F.col("previous_date"), F.lag(column).over(region))
+    return F.when(
+        F.lag("obs_date").over(region) == F.col("previous_date"), F.lag(column).over(region)
+    )

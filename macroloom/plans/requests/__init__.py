@@ -1,12 +1,13 @@
 """The call log itself: which requests are valid, how to repair them, and who calls how much."""
 
 from macroloom.plans.requests.conversion import frequency_aliases, normalize_requests
-from macroloom.plans.requests.usage import quota_audit, series_demand_approx
+from macroloom.plans.requests.usage import quota_audit, repeated_calls, series_demand_approx
 from macroloom.plans.requests.validation import (
     gate_requests,
     validate_maps_archive_requests,
     validate_request_codes,
     validate_request_formats,
+    violation_summary,
 )
 
 __all__ = [
@@ -14,8 +15,10 @@ __all__ = [
     "validate_request_formats",
     "validate_request_codes",
     "validate_maps_archive_requests",
+    "violation_summary",
     "normalize_requests",
     "frequency_aliases",
     "quota_audit",
+    "repeated_calls",
     "series_demand_approx",
 ]

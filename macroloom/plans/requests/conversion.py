@@ -75,7 +75,9 @@ def frequency_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each frequency code is asked for, with its pandas alias; null if it has none."""
     requests = logged_requests(Landed(spark, data_dir)["request_log"])
     code = F.lower(TEXT.value(F.col("parameters")["frequency"]))
-    counted = requests.select(code.alias("code")).groupBy("code").agg(F.count("code").alias("asked"))
+    counted = requests.select(code.alias("code")).groupBy("code").agg(
+        F.count("code").alias("asked")
+    )
     return counted.where(F.col("asked") > 0).select(
         "code",
         calendar_alias(F.col("code")).alias("calendar_alias"),

@@ -2,7 +2,8 @@ WITH given AS (
     SELECT *, json_type(value) = 'ARRAY' AS is_list, json_type(value, '$[*]') AS types,
            value ->> '$[*]' AS entries
     FROM {{parameters}}
-    WHERE parameter IN ('tag_names', 'exclude_tag_names', 'start_time', 'end_time', 'realtime_start',
+    WHERE parameter IN ('tag_names', 'exclude_tag_names', 'start_time', 'end_time',
+        'realtime_start',
                         'realtime_end', 'observation_start', 'observation_end', 'observation_date',
                         'date', 'start_date', 'vintage_dates')),
 tried AS (

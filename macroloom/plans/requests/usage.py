@@ -29,8 +29,32 @@ def quota_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and service, how many calls a cache would have saved.
+
+    Two calls ask the same if their endpoint and non-null parameters are equal, in any order and
+    spacing. ``saved_per_client`` assumes a day's cache in each client and ``saved_shared`` one for
+    all. Calls without a client or with unreadable params are left out.
+    """
+    log = Landed(spark, data_dir)["request_log"].where(F.col("client_id").isNotNull())
+    dated = log.withColumn("request_day", F.col("requested_at").cast("date"))
+    group = ["request_day", "service"]
+    asked = F.sort_array(F.map_entries("parameters")).alias("asked")
+    questions = (
+        logged_requests(dated, *group, "endpoint", "client_id")
+        .groupBy(*group, "endpoint", asked)
+        .agg(F.count("parameters").alias("calls"), F.count_distinct("client_id").alias("clients"))
+        .where(F.col("calls") > 0)
+    )
+    return questions.groupBy(group).agg(
+        F.sum("calls").alias("call_count"),
+        F.sum(F.col("calls") - F.col("clients")).alias("saved_per_client"),
+        F.sum(F.col("calls") - 1).alias("saved_shared"),
+    )
+
+
 def series_demand_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests per day and service, with estimates of how many series and clients are behind them."""
+    """Requests per day and service, with estimates of the series and clients behind them."""
     log = Landed(spark, data_dir)["request_log"]
     dated = log.withColumn("request_day", F.col("requested_at").cast("date"))
     return (

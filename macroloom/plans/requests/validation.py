@@ -45,30 +45,44 @@ def gate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = N
     and ``violation_counts`` by service, parameter and kind. Returns the verdict on every request.
     """
     output = Output(spark, output_dir)
-    requests = logged_requests(
-        Landed(spark, data_dir)["request_log"], "requested_at", "client_id", "service", "endpoint"
-    )
-    found = (
-        F.when(~F.col("service").isin(*rules.SERVICES), _sole("service", "is not a known service"))
-        .when(F.col("parameters").isNull(), _sole("params", "must be one JSON object"))
-        .otherwise(violations(rules.SERVICES))
-    )
+    log = Landed(spark, data_dir)["request_log"]
+    requests = logged_requests(log, "requested_at", "client_id", "service", "endpoint")
     clean = F.size("violations") == 0
-    with cached(requests.withColumn("violations", found).drop("parameters")) as checked:
-        accepted = output.table("accepted_requests").replace(checked.where(clean).drop("violations")).read()
+    with cached(requests.withColumn("violations", _all_violations()).drop("parameters")) as checked:
+        accepted = output.table("accepted_requests").replace(
+            checked.where(clean).drop("violations")
+        ).read()
         offences = checked.select("*", F.inline("violations")).drop("violations")
         refused = output.quarantine("requests").replace(offences).read()
-    counts = refused.groupBy("service", "parameter", "violation").agg(
-        F.count("*").alias("request_count")
-    )
-    output.table("violation_counts").replace(counts)
+    output.table("violation_counts").replace(_counted(refused))
 
     request = ["request_id", "service", "endpoint"]
     refusals = refused.groupBy(request).agg(
-        F.lit(False).alias("accepted"), F.sort_array(F.collect_list("parameter")).alias("bad_parameters")
+        F.lit(False).alias("accepted"),
+        F.sort_array(F.collect_list("parameter")).alias("bad_parameters"),
     )
     return refusals.union(accepted.select(*request, F.lit(True), F.array()))
 
 
+def violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests break each rule, by service, parameter and kind. Nothing is written."""
+    requests = logged_requests(Landed(spark, data_dir)["request_log"], "service")
+    return _counted(requests.select("service", F.inline(_all_violations())))
+
+
+def _counted(offences: DataFrame) -> DataFrame:
+    by_rule = offences.groupBy("service", "parameter", "violation")
+    return by_rule.agg(F.count("*").alias("request_count"))
+
+
+def _all_violations() -> Column:
+    """A request's violations. An unknown service or unreadable params are the only one."""
+    return (
+        F.when(~F.col("service").isin(*rules.SERVICES), _sole("service", "is not a known service"))
+        .when(F.col("parameters").isNull(), _sole("params", "must be one JSON object"))
+        .otherwise(violations(rules.SERVICES))
+    )
+
+
 def _sole(parameter: str, reason: str) -> Column:
     return F.array(violation_entry(F.lit(parameter), F.lit("value"), reason))

@@ -37,7 +37,9 @@ def realtime_forecast_backtest(
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     observations, catalog = landed["observations"], landed["series_catalog"]
     known = known_on(observations, days).dropna(subset="value").withColumnRenamed("as_of", "origin")
-    fits = output.table("backtest_fits").replace(_fit_changes(monthly_points(known, catalog))).read()
+    fits = output.table("backtest_fits").replace(
+        _fit_changes(monthly_points(known, catalog))
+    ).read()
     outcomes = monthly_points(first_releases(observations), catalog).select(
         "series_id", F.col("obs_date").alias("target_date"), F.col("value").alias("actual")
     )

@@ -95,7 +95,9 @@ def common_factor_index(
         loadings.replace(profiles.select("series_id", F.lit(0.0).alias("loading")))
         return spark.createDataFrame([], _FACTOR_SCHEMA)
     factor, explained_share = comovement.leading_factor(profiles, months)
-    loadings.replace(profiles.select("series_id", comovement.correlation_with(factor).alias("loading")))
+    loadings.replace(
+        profiles.select("series_id", comovement.correlation_with(factor).alias("loading"))
+    )
     month = F.col("id").cast("int")
     return spark.range(months, numPartitions=1).select(
         F.add_months(F.lit(start), month).alias("month_start"),
@@ -125,5 +127,7 @@ def correlated_series_approx(
 
 def _monthly_profiles(landed: Landed, first_month: date, months: int) -> DataFrame:
     as_count(months, "months", least=2)
-    readings = of_frequency(current_readings(landed["observations"]), landed["series_catalog"], ["m"])
+    readings = of_frequency(
+        current_readings(landed["observations"]), landed["series_catalog"], ["m"]
+    )
     return comovement.profiles(readings, first_month, months)

@@ -118,7 +118,9 @@ def _early_revisions(landed: Landed) -> DataFrame:
     """Every preliminary monthly figure, with its revision within the horizon as ``actual``."""
     monthly = of_frequency(versions(landed["observations"]), landed["series_catalog"], ["m"])
     return (
-        monthly.withColumn("released_on", F.min("realtime_start").over(Window.partitionBy(OBSERVATION)))
+        monthly.withColumn(
+            "released_on", F.min("realtime_start").over(Window.partitionBy(OBSERVATION))
+        )
         .where(F.datediff("realtime_start", "released_on") <= REVISION_HORIZON_DAYS)
         .where(F.datediff("released_on", "obs_date") <= PRELIMINARY_WITHIN_DAYS)
         .groupBy(*OBSERVATION, "released_on")

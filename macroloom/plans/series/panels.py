@@ -71,5 +71,7 @@ def rate_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         readings.join(benchmark_readings, ["frequency", "obs_date"])
         .where(F.col("series_id") != F.col("benchmark_id"))
-        .select(*OBSERVATION, "benchmark_id", spread.alias("spread"), (spread < 0).alias("inverted"))
+        .select(
+            *OBSERVATION, "benchmark_id", spread.alias("spread"), (spread < 0).alias("inverted")
+        )
     )

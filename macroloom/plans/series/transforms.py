@@ -25,7 +25,9 @@ def units_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = _current_series(Landed(spark, data_dir))
     based = rows.withColumn("previous", F.lag("value").over(by_date(["series_id"])))
-    units = period_units(F.col("value"), F.col("previous"), periods_per_year(F.col("own_frequency")))
+    units = period_units(
+        F.col("value"), F.col("previous"), periods_per_year(F.col("own_frequency"))
+    )
     return based.withColumns(units).select(*OBSERVATION, *units)
 
 
@@ -44,7 +46,7 @@ def resample_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resample_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, sum and closing value of daily and weekly series by every kind of week and fortnight."""
+    """Mean, sum and closing value of daily and weekly series by all weeks and fortnights."""
     landed = Landed(spark, data_dir)
     rows = of_frequency(current_rows(landed["observations"]), landed["series_catalog"], ["d", "w"])
     return resample(rows, ["series_id"], WEEK_CODES)

@@ -1,7 +1,5 @@
 """Requests to the document archive."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from macroloom.functions.parameters import WHOLE_NUMBER, one_of
 from macroloom.operators import archive, serving
 from macroloom.operators.ranking import number_rows
 from macroloom.operators.serving import Signature
+from macroloom.operators.unions import union_all
 from macroloom.sources.tables import Landed
 
 ARCHIVE_REQUEST = Signature(
@@ -52,7 +51,9 @@ def _list_entries(records: DataFrame) -> DataFrame:
 
     by_id = F.lit(None)
     roles = F.explode(F.array("name_role", F.lit(_ANY_ROLE)))
-    credits = archive.credit_entries(records).select("author_id", roles.alias("role"), "record_id", "title")
+    credits = archive.credit_entries(records).select(
+        "author_id", roles.alias("role"), "record_id", "title"
+    )
     subjects = archive.subjects(archive.subject_entries(records))
     subject_path = F.when(F.col("subject_kind") == "topic", "/subject").when(
         F.col("subject_kind") == "theme", "/theme"
@@ -81,7 +82,11 @@ def _list_entries(records: DataFrame) -> DataFrame:
         ),
         entries(subjects, subject_path, "subject_id", "subject_label", by_id),
         entries(
-            archive.records_of_type(records, "timeline"), F.lit("/timeline"), "record_id", "title", by_id
+            archive.records_of_type(records, "timeline"),
+            F.lit("/timeline"),
+            "record_id",
+            "title",
+            by_id,
         ),
     ]
-    return reduce(lambda rows, more: rows.unionByName(more), lists)
+    return union_all(lists)

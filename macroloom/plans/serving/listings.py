@@ -27,8 +27,12 @@ _LISTING_DEFAULTS = {
     "tag_names": [], "exclude_tag_names": [], "order_by": "series_id", "sort_order": "asc"
 }
 
-CATEGORY_SERIES_REQUEST = Signature({"category_id": WHOLE_NUMBER}, _LISTING_OPTIONS, _LISTING_DEFAULTS)
-RELEASE_SERIES_REQUEST = Signature({"release_id": WHOLE_NUMBER}, _LISTING_OPTIONS, _LISTING_DEFAULTS)
+CATEGORY_SERIES_REQUEST = Signature(
+    {"category_id": WHOLE_NUMBER}, _LISTING_OPTIONS, _LISTING_DEFAULTS
+)
+RELEASE_SERIES_REQUEST = Signature(
+    {"release_id": WHOLE_NUMBER}, _LISTING_OPTIONS, _LISTING_DEFAULTS
+)
 UPDATES_REQUEST = Signature(
     required={},
     optional={"start_time": CLOCK, "end_time": CLOCK, **PAGING},
@@ -39,13 +43,15 @@ UPDATES_REQUEST = Signature(
 def serve_category_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Answer requests for the series directly in a category, each with its own filter, tags and order.
+    """Answer requests for a category's own series, each with its filter, tags, order and page.
 
     Null and unreadable sort values come last in both directions, and ties go by id. Refused
     requests are written to ``quarantine/category_series``.
     """
     landed = Landed(spark, data_dir)
-    batch = CATEGORY_SERIES_REQUEST.read(serving.calls_to(landed["request_log"], "/category/series"))
+    batch = CATEGORY_SERIES_REQUEST.read(
+        serving.calls_to(landed["request_log"], "/category/series")
+    )
     Output(spark, output_dir).quarantine("category_series").replace(batch.refused)
     members = landed["series_categories"].distinct().join(landed["series_catalog"], "series_id")
     return _series_pages(batch.accepted, members, "category_id", landed["series_tags"])
@@ -55,10 +61,14 @@ def serve_release_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for the series of a release, with the same options as for a category."""
     landed = Landed(spark, data_dir)
     batch = RELEASE_SERIES_REQUEST.read(serving.calls_to(landed["request_log"], "/release/series"))
-    return _series_pages(batch.accepted, landed["series_catalog"], "release_id", landed["series_tags"])
+    return _series_pages(
+        batch.accepted, landed["series_catalog"], "release_id", landed["series_tags"]
+    )
 
 
-def _series_pages(accepted: DataFrame, members: DataFrame, owner: str, tags: DataFrame) -> DataFrame:
+def _series_pages(
+    accepted: DataFrame, members: DataFrame, owner: str, tags: DataFrame
+) -> DataFrame:
     """Each request's page of the catalogue rows ``members`` that belong to its ``owner`` id."""
     options = [name for name in _LISTING_OPTIONS if name not in PAGING]
     requests, questions = serving.pose_paged(serving.with_page(accepted), owner, *options)
@@ -67,7 +77,9 @@ def _series_pages(accepted: DataFrame, members: DataFrame, owner: str, tags: Dat
         .select(owner, *catalog.SERIES_ORDERS)
         .join(asked_tags(tags, questions), "series_id", "left")
     )
-    attribute = choose(F.col("filter_variable"), {name: F.col(name) for name in catalog.FILTER_VARIABLES})
+    attribute = choose(
+        F.col("filter_variable"), {name: F.col(name) for name in catalog.FILTER_VARIABLES}
+    )
     matches = (
         salted_join(series, questions, [owner], spread_by="series_id")
         .where(F.coalesce(attribute == F.col("filter_value"), F.lit(True)))
@@ -95,13 +107,17 @@ def serve_series_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landed = Landed(spark, data_dir)
     batch = UPDATES_REQUEST.read(serving.calls_to(landed["request_log"], "/series/updates"))
-    requests, windows = serving.pose_paged(serving.with_page(batch.accepted), "start_time", "end_time")
+    requests, windows = serving.pose_paged(
+        serving.with_page(batch.accepted), "start_time", "end_time"
+    )
     deepest = windows.agg(F.max("reach")).first()[0] or 1
     updated, newest_first = F.col("last_updated"), [F.desc("last_updated"), "series_id"]
     updates = catalog.typed_catalog(landed["series_catalog"]).where(updated.isNotNull())
     timed = updates.select("series_id", updated, clock_text(updated).alias("minute"))
     leaders = top_rows(timed, ["minute"], newest_first, deepest).withColumn("hour", _hour("minute"))
-    hours = windows.withColumn("hour", F.explode(F.sequence(_hour("start_time"), _hour("end_time"))))
+    hours = windows.withColumn(
+        "hour", F.explode(F.sequence(_hour("start_time"), _hour("end_time")))
+    )
     candidates = (
         salted_join(leaders, hours, ["hour"], spread_by="series_id")
         .where("minute BETWEEN start_time AND end_time AND position <= reach")

@@ -1,7 +1,5 @@
 """Requests for single catalogue entries and their direct links."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from macroloom.functions.parameters import TEXT, WHOLE_NUMBER
 from macroloom.operators.catalog import release_sources
 from macroloom.operators.categories import category_relations
 from macroloom.operators.serving import Signature, calls_to
+from macroloom.operators.unions import union_all
 from macroloom.operators.validation import logged_requests
 from macroloom.sources.tables import Landed
 
@@ -31,20 +30,21 @@ def serve_entity_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
         "release": landed["releases"].select("release_id", "name"),
         "source": source_names,
     }
-    directory = reduce(
-        lambda entries, more: entries.union(more),
-        (
-            table.select(F.lit(entity), table[0].cast("string"), table[1], F.lit("found"))
-            for entity, table in names.items()
-        ),
-    ).toDF("entity", "entity_id", "name", "outcome")
+    directory = union_all(
+        table.toDF("entity_id", "name").select(
+            F.lit(entity).alias("entity"), F.col("entity_id").cast("string"), "name"
+        )
+        for entity, table in names.items()
+    ).withColumn("outcome", F.lit("found"))
 
     entity = F.substr("endpoint", F.lit(2))
     given = F.col("parameters")[F.concat(entity, F.lit("_id"))]
     well_formed = F.when(entity == "series", TEXT.value(given).isNotNull()).otherwise(
         WHOLE_NUMBER.value(given).isNotNull()
     )
-    requests = logged_requests(calls_to(landed["request_log"], *(f"/{e}" for e in names)), "endpoint")
+    requests = logged_requests(
+        calls_to(landed["request_log"], *(f"/{e}" for e in names)), "endpoint"
+    )
     asked = requests.select(
         "request_id", entity.alias("entity"), F.when(well_formed, given["text"]).alias("entity_id")
     )

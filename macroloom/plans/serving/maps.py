@@ -43,7 +43,9 @@ def serve_map_series(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = MAP_SERIES_REQUEST.read(serving.calls_to(landed["request_log"], "/series/data"))
     dates = listings.select(CROSS_SECTION).distinct()
     newest = dates.groupBy(GROUP).agg(F.max("obs_date").alias("newest"))
-    requests = lookup_join(_with_group(batch.accepted, listings), newest, GROUP, spread_by="request_id")
+    requests = lookup_join(
+        _with_group(batch.accepted, listings), newest, GROUP, spread_by="request_id"
+    )
     requests = requests.select("request_id", *GROUP, F.coalesce("date", "newest").alias("obs_date"))
     asked = dates.join(requests.select(CROSS_SECTION).distinct(), CROSS_SECTION, "semi")
     entries = maps.regional_entries(listings, "series_id")
@@ -67,7 +69,7 @@ def _with_group(requests: DataFrame, listings: DataFrame) -> DataFrame:
 def serve_regional_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Answer requests for a group's maps over a range, each at its own frequency and transformation.
+    """Answer requests for a group's maps, each with its own range, frequency and transformation.
 
     Every region is converted before the range is cut, so the first map has a base too. The maps
     are written with their geometry to ``regional_answers``, and refused requests to its quarantine.
@@ -118,6 +120,8 @@ def serve_shape_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for all outlines of a region type, as GeoJSON geometry and properties."""
     landed = Landed(spark, data_dir)
     batch = SHAPES_REQUEST.read(serving.calls_to(landed["request_log"], "/shapes/file"))
-    requests, shapes = batch.accepted.withColumnRenamed("shape", "region_type"), landed["region_shapes"]
+    requests, shapes = batch.accepted.withColumnRenamed(
+        "shape", "region_type"
+    ), landed["region_shapes"]
     answers = salted_join(requests, shapes, ["region_type"], spread_by="request_id")
     return answers.select("request_id", *shapes.columns)

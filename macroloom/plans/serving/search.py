@@ -7,7 +7,12 @@ from macroloom.functions.parameters import TEXT, one_of
 from macroloom.functions.text import words
 from macroloom.operators import serving
 from macroloom.operators.ranking import number_rows
-from macroloom.operators.search import SEARCH_TYPES, by_search_rank, leading_text_hits, wildcard_hits
+from macroloom.operators.search import (
+    SEARCH_TYPES,
+    by_search_rank,
+    leading_text_hits,
+    wildcard_hits,
+)
 from macroloom.operators.serving import PAGING, Signature
 from macroloom.sources.tables import Landed
 

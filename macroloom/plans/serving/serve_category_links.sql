@@ -1,4 +1,5 @@
-SELECT request_id, c.category_id, if(endpoint = '/category/children', 'child', 'related') AS relation,
+SELECT request_id, c.category_id,
+       if(endpoint = '/category/children', 'child', 'related') AS relation,
        linked.category_id AS linked_id, linked.name AS linked_name
 FROM {{requests: /category/(children|related)}}
 JOIN categories c ON c.category_id = {{integer: p -> 'category_id'}}

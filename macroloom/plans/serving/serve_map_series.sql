@@ -1,5 +1,6 @@
 WITH asked AS (
-    SELECT request_id, series_group, region_type, coalesce({{day: p ->> 'date'}}, max_date) AS obs_date
+    SELECT request_id, series_group, region_type,
+           coalesce({{day: p ->> 'date'}}, max_date) AS obs_date
     FROM {{requests: /series/data}} JOIN {{group_directory}} ON series_id = (p ->> 'series_id')
     WHERE {{text_or_absent: series_id}} AND {{day_or_absent: date}})
 SELECT request_id, shape_id, series_group, obs_date, value, series_id AS region_series_id

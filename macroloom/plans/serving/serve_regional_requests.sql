@@ -13,7 +13,8 @@ inputs AS (
     SELECT request_id, region_name, obs_date, {{number: value}} AS value, a.frequency,
            a.frequency AS own_frequency, method, transformation AS units
     FROM asked a JOIN regional_values USING (series_group, region_type, season, units)
-    QUALIFY row_number() OVER (PARTITION BY request_id, region_name, obs_date ORDER BY row_id DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY request_id, region_name, obs_date
+        ORDER BY row_id DESC) = 1),
 kept AS (
     SELECT request_id, region_type, period_date, region_name, value
     FROM {{converted: request_id, region_name}} JOIN asked USING (request_id)

@@ -2,7 +2,8 @@ WITH matches AS (
     SELECT request_id, skipped, page_size, descending, series_id,
            split(p ->> 'tag_names', ';') AS wanted, p ->> 'tag_group_id' AS wanted_group
     FROM {{requests: /related_tags}}
-    JOIN (SELECT *, unnest(tags) AS tag FROM {{tag_lists}}) ON tag = split(p ->> 'tag_names', ';')[1]
+    JOIN (SELECT *, unnest(tags) AS tag FROM {{tag_lists}})
+        ON tag = split(p ->> 'tag_names', ';')[1]
     WHERE {{sound_sorted_page}} AND {{text_or_absent: tag_group_id}} AND {{passes_tags}}),
 counted AS (
     SELECT request_id, skipped, page_size, descending, tag_name,

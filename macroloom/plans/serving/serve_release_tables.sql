@@ -1,7 +1,8 @@
 WITH RECURSIVE elements AS (SELECT DISTINCT * FROM release_elements),
 asked AS (
     SELECT request_id, {{integer: p -> 'release_id'}} AS release_id,
-           {{integer: p -> 'element_id'}} AS asked_id, {{day: p ->> 'observation_date'}} AS asked_date,
+           {{integer: p -> 'element_id'}} AS asked_id,
+               {{day: p ->> 'observation_date'}} AS asked_date,
            {{boolean: p -> 'include_observation_values'}} AS with_values
     FROM {{requests: /release/tables}}
     WHERE release_id >= 0 AND asked_id >= 0 AND {{day_or_absent: observation_date}}
@@ -19,7 +20,8 @@ lines AS (
     FROM below
     JOIN asked USING (request_id)
     JOIN elements USING (element_id)
-    LEFT JOIN (SELECT series_id, max(obs_date) AS newest FROM in_force GROUP BY ALL) USING (series_id)
+    LEFT JOIN (SELECT series_id, max(obs_date) AS newest FROM in_force GROUP BY ALL)
+        USING (series_id)
     WHERE depth > 0)
 SELECT request_id, element_id, depth, name, series_id, value
 FROM lines LEFT JOIN in_force USING (series_id, obs_date)

@@ -5,7 +5,8 @@ WITH asked AS (
     WHERE {{sound_page}}),
 updates AS (SELECT series_id, {{instant: last_updated}} AS last_updated FROM series_catalog)
 SELECT request_id,
-       row_number() OVER (PARTITION BY request_id ORDER BY last_updated DESC, series_id) AS position,
+       row_number() OVER (PARTITION BY request_id ORDER BY last_updated DESC, series_id)
+           AS position,
        series_id, last_updated
 FROM asked JOIN updates ON CAST(date_trunc('minute', last_updated) AS TIME) BETWEEN opens AND closes
 QUALIFY {{on_page: 1000}}

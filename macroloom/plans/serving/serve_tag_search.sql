@@ -2,8 +2,10 @@ WITH asked AS (
     SELECT *, {{words: p ->> 'search_text'}} AS terms,
            coalesce(p ->> 'order_by', 'series_count') AS order_by
     FROM {{requests: /tags}}
-    WHERE {{sound_sorted_page}} AND {{text_or_absent: search_text}} AND {{text_or_absent: tag_group_id}}
-      AND order_by IN ('series_count', 'popularity', 'created', 'name', 'group_id') AND len(terms) > 0),
+    WHERE {{sound_sorted_page}} AND {{text_or_absent: search_text}}
+        AND {{text_or_absent: tag_group_id}}
+      AND order_by IN ('series_count', 'popularity', 'created', 'name', 'group_id')
+          AND len(terms) > 0),
 described AS (
     SELECT tag_name, lower(concat_ws(' ', tag_name, string_agg(DISTINCT notes, ' '))) AS text
     FROM series_tags

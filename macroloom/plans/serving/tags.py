@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.clock import epoch_micros
-from macroloom.functions.core import choose
 from macroloom.functions.parameters import TAG_LIST, TEXT, one_of
 from macroloom.functions.text import mentions_all, words
 from macroloom.operators import serving
@@ -12,7 +11,13 @@ from macroloom.operators.joins import salted_join
 from macroloom.operators.ranking import in_direction, number_rows
 from macroloom.operators.search import wildcard_hits
 from macroloom.operators.serving import SORTED_PAGING, Signature
-from macroloom.operators.tags import SELECTION, TAG_ORDERS, match_selections, tag_directory, tag_pairs
+from macroloom.operators.tags import (
+    SELECTION,
+    TAG_ORDERS,
+    match_selections,
+    tag_directory,
+    tag_pairs,
+)
 from macroloom.sources.scratch import materialize
 from macroloom.sources.tables import Landed
 
@@ -48,7 +53,9 @@ def serve_tag_series(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, questions = serving.pose_paged(serving.with_page(batch.accepted), *SELECTION)
     titles = landed["series_catalog"].select("series_id", "title")
     listed_tags = landed["series_tags"].join(titles, "series_id", "semi")
-    ranked = number_rows(match_selections(questions, listed_tags, "question"), ["question"], ["series_id"])
+    ranked = number_rows(
+        match_selections(questions, listed_tags, "question"), ["question"], ["series_id"]
+    )
     pages = serving.hand_out_pages(requests, ranked, reverse=serving.descending())
     return pages.join(titles, "series_id").select(
         "request_id", "series_id", "title", "position", F.col("group_size").alias("match_count")
@@ -56,12 +63,14 @@ def serve_tag_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer requests for the other tags of the series that pass a tag selection, by their count."""
+    """Answer requests for the other tags of the series that pass a tag selection, by count."""
     landed = Landed(spark, data_dir)
     tags = landed["series_tags"]
     batch = RELATED_TAGS_REQUEST.read(serving.calls_to(landed["request_log"], "/related_tags"))
     paged = serving.with_page(batch.accepted).withColumn("selection", serving.digest(*SELECTION))
-    requests, questions = serving.pose_paged(paged, "selection", *SELECTION, "tag_group_id", "sort_order")
+    requests, questions = serving.pose_paged(
+        paged, "selection", *SELECTION, "tag_group_id", "sort_order"
+    )
     selections = questions.select("selection", *SELECTION).distinct()
     # A tag row counts under its own group and under the null group, which stands for any.
     scope = F.struct("tag_group_id").alias("scope")
@@ -125,7 +134,9 @@ def serve_tag_search(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = landed["series_tags"]
     batch = TAG_SEARCH_REQUEST.read(serving.calls_to(landed["request_log"], "/tags"))
     paged = serving.with_page(batch.accepted).withColumn("terms", words(F.col("search_text")))
-    requests, questions = serving.pose_paged(paged, "terms", "tag_group_id", "order_by", "sort_order")
+    requests, questions = serving.pose_paged(
+        paged, "terms", "tag_group_id", "order_by", "sort_order"
+    )
     directory = tag_directory(tags)
     texts = {"name": F.col("tag_name"), "group_id": F.col("group_id")}
     numbers = {name: F.col(name) for name in ("series_count", "popularity")}

@@ -37,9 +37,11 @@ def tag_search(
 
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
-    """Each tag's most related tags by shared series, and their ``share`` of the tag's own series."""
+    """Each tag's most related tags by shared series, and that ``share`` of its own series."""
     as_count(count, "count")
     pairs = materialize(tag_pairs(Landed(spark, data_dir)["series_tags"]))
     related = most_related_tags(pairs, count).join(pairs.groupBy("tag_name").count(), "tag_name")
     share = F.col("shared_series") / F.col("count")
-    return related.select("tag_name", "related_tag", "shared_series", share.alias("share"), "position")
+    return related.select(
+        "tag_name", "related_tag", "shared_series", share.alias("share"), "position"
+    )

@@ -9,7 +9,8 @@ queue AS (
 -- The newest version of an observation after each of its sightings.
 replay AS (
     SELECT series_id, obs_date, CAST(0 AS BIGINT) AS turn, realtime_start, realtime_end, value
-    FROM (SELECT DISTINCT series_id, obs_date FROM queue) LEFT JOIN newest USING (series_id, obs_date)
+    FROM (SELECT DISTINCT series_id, obs_date FROM queue) LEFT JOIN newest
+        USING (series_id, obs_date)
     UNION ALL
     SELECT series_id, obs_date, turn, if(confirms, realtime_start, day),
            if(confirms, realtime_end, DATE '9999-12-31'), value

@@ -38,7 +38,9 @@ def as_of_dates(
     """The whole database as it was known on each of the dates, which need not be vintages."""
     days = as_dates(dates, "dates")
     known = vintages.known_on(Landed(spark, data_dir)["observations"], days)
-    return known.select("as_of", *OBSERVATION, "value", F.col("realtime_start").alias("vintage_date"))
+    return known.select(
+        "as_of", *OBSERVATION, "value", F.col("realtime_start").alias("vintage_date")
+    )
 
 
 def realtime_period_rows(
@@ -92,7 +94,7 @@ def realtime_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_and_latest(versions: DataFrame) -> DataFrame:
-    """Per observation its first release with its likely ``base``, and its change as it looks now."""
+    """Per observation its first release with its likely ``base``, and its change as of now."""
     start, end, released_on = F.col("realtime_start"), F.col("realtime_end"), F.col("released_on")
     numbered = versions.withColumn("number", F.row_number().over(vintages.by_vintage()))
     early = F.when(F.col("number") <= _EARLY_VERSIONS, F.struct(start, end, "value"))
@@ -116,7 +118,9 @@ def _first_and_latest(versions: DataFrame) -> DataFrame:
             "early": F.lag("early").over(by_date),
         }
     )
-    known = F.filter("early", lambda it: released_on.between(it["realtime_start"], it["realtime_end"]))
+    known = F.filter(
+        "early", lambda it: released_on.between(it["realtime_start"], it["realtime_end"])
+    )
     open_case = (F.col("first_out") <= released_on) & (F.array_size(known) == 0)
     return compared.select(
         *OBSERVATION,

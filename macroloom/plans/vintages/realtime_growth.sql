@@ -1,5 +1,6 @@
 WITH periods AS {{periods}},
-released AS (SELECT series_id, obs_date, min(realtime_start) AS released_on FROM periods GROUP BY ALL),
+released AS (SELECT series_id, obs_date, min(realtime_start) AS released_on FROM periods
+    GROUP BY ALL),
 days AS (
     SELECT series_id, released_on AS day FROM released
     UNION SELECT series_id, DATE '9999-12-31' FROM released),
@@ -15,4 +16,5 @@ LEFT JOIN changes at_first
        ON (at_first.series_id, at_first.obs_date, at_first.day)
         = (r.series_id, r.obs_date, r.released_on)
 LEFT JOIN changes today
-       ON (today.series_id, today.obs_date, today.day) = (r.series_id, r.obs_date, DATE '9999-12-31')
+       ON (today.series_id, today.obs_date, today.day) = (r.series_id, r.obs_date,
+           DATE '9999-12-31')

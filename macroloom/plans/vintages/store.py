@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.operators.history import history_changes, sighting_runs, sightings
 from macroloom.operators.vintages import VERSION, periods_in_force, versions
 from macroloom.sources.loading import screened
+from macroloom.sources.merging import KeepLastWrite
 from macroloom.sources.output import Output
 from macroloom.sources.payloads.observations import observation_rows, parse_observations
 from macroloom.sources.scratch import cached, materialize
@@ -47,7 +48,7 @@ def merge_snapshots_into_history(
     snapshot does not list closes nothing, because a response may cover only part of a series.
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
-    history = output.keyed_table("history", VERSION)
+    history = output.table("history", KeepLastWrite(VERSION))
     if not history.exists():
         history.replace(versions(landed["observations"]).withColumn("merge_action", F.lit("kept")))
     with screened(parse_observations(landed["api_responses"]), output, "history") as parsed:

@@ -42,8 +42,8 @@ def load_new_entries(
     A write counts whole or not at all, so every response is loaded exactly once however often
     the job is stopped or repeated.
     """
-    table = output.table(name, folder_by)
+    table = output.table(name, folder_by=folder_by)
     new = not_yet_in(responses.distinct(), table, output.quarantine(name))
     with screened(parse(new), output, name) as parsed:
-        table.append(rows(parsed))
+        table.upsert(rows(parsed))
     return table.read()

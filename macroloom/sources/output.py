@@ -1,49 +1,60 @@
 """Output tables: plain Parquet folders that a stopped job cannot damage.
 
 Every write goes to a new numbered folder, ``<table>/000007-full`` or ``<table>/000008-changes``,
-and counts only once its schema file is in place. A table is its newest full folder plus the
-changes after it. Nothing is overwritten or deleted, so readers see the state before a write or
-after it, and an upsert costs as much as its own rows. A table has one writer at a time.
+and counts only once its ``_table.json``, with schema and merge rule, is in place. A table is its
+newest full folder plus the changes after it. Nothing is overwritten or deleted, so readers see the
+state before a write or after it, and an upsert costs as much as its own rows. A table has one
+writer at a time.
 """
 
 import json
 from collections.abc import Callable, Sequence
-from functools import reduce
+from dataclasses import asdict
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macroloom.sources.files import Folder
+from macroloom.sources.merging import RULES, KeepDistinct, MergeRule
 from macroloom.sources.scratch import new_folder
 
-Merge = Callable[[DataFrame], DataFrame]
-
 # A table with this many folders of changes is folded into one full folder again.
 MAX_CHANGE_FOLDERS = 32
 
 _FULL = "full"
 _CHANGES = "changes"
-_SCHEMA_FILE = "_schema.json"
+_DESCRIPTION = "_table.json"
 
 
 def _write_number(name: str) -> int:
     return int(name.partition("-")[0])
 
 
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.unionByName(more), parts)
+def _next_number(names: Sequence[str]) -> str:
+    return f"{max(map(_write_number, names), default=0) + 1:06d}"
 
 
 class Table:
-    """A table that is replaced whole or appended to."""
+    """The table at ``path``. Reading needs nothing else; the other arguments say how to write.
+
+    There is one subfolder per value of ``folder_by``. Files are sorted by ``sort_by``, which lets
+    a filter on those columns skip most of each file.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, folder_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rule: MergeRule | None = None,
+        folder_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
+        self._rule = rule or MergeRule()
+        self._layout = {"folder_by": list(folder_by), "sort_by": list(sort_by)}
         self._folder = Folder(spark, path)
-        self._folder_by = list(folder_by)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -51,12 +62,11 @@ class Table:
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table's rows. ``narrow`` picks keys in each folder before folders are combined."""
-        parts = [self._read_folder(name) for name in self._current_folders()]
-        if not parts:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
+        rule = self._as_stored()._rule
+        writes = [self._read_folder(name) for name in self._current_folders()]
         if narrow is not None:
-            parts = [narrow(part) for part in parts]
-        return parts[0] if len(parts) == 1 else self._combine(parts).select(parts[0].columns)
+            writes = [narrow(rows) for rows in writes]
+        return writes[0] if len(writes) == 1 else rule.combine(writes).select(writes[0].columns)
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write brought."""
@@ -66,88 +76,68 @@ class Table:
         """Make ``rows`` the whole table."""
         return self._write(rows, _FULL)
 
-    def append(self, rows: DataFrame) -> Self:
-        """Add ``rows`` to the table."""
+    def upsert(self, rows: DataFrame) -> Self:
+        """Add ``rows`` under the table's merge rule, without reading what it holds."""
         folders = self._current_folders()
         if len(folders) > MAX_CHANGE_FOLDERS:
             self.compact()
-        return self._write(rows, _CHANGES if folders else _FULL)
+        return self._write(self._rule.reduce(rows), _CHANGES if folders else _FULL)
 
-    def compact(self) -> None:
-        """Fold all changes into one full folder, which any Parquet reader can use as it is."""
-        self.replace(self.read())
+    def compact(self) -> str:
+        """Fold all changes into one full folder, fit for any Parquet reader, and give its path."""
+        if len(self._current_folders()) != 1:
+            self._as_stored().replace(self.read())
+        return f"{self.path}/{self._current_folders()[0]}"
 
     def superseded(self) -> list[str]:
         """Folders older than the current state, for whoever manages retention."""
-        current = self._current_folders()
-        oldest_needed = _write_number(current[0]) if current else 0
+        oldest_needed = min(map(_write_number, self._current_folders()), default=0)
         names = (name for name in self._all_folders() if _write_number(name) < oldest_needed)
         return [f"{self.path}/{name}" for name in names]
 
-    def _combine(self, parts: list[DataFrame]) -> DataFrame:
-        return _union(parts)
-
     def _all_folders(self) -> list[str]:
         return sorted(self._folder.find(f"[0-9]*-{{{_FULL},{_CHANGES}}}"), key=_write_number)
 
     def _current_folders(self) -> list[str]:
         current: list[str] = []
         for name in reversed(self._all_folders()):
-            if self._folder.has(f"{name}/{_SCHEMA_FILE}"):
+            if self._folder.has(f"{name}/{_DESCRIPTION}"):
                 current.insert(0, name)
                 if name.endswith(_FULL):
                     break
         return current
 
+    def _description(self, name: str) -> dict:
+        return json.loads(self._folder.read_text(f"{name}/{_DESCRIPTION}"))
+
+    def _as_stored(self) -> "Table":
+        """This table with the rule and layout of its latest write."""
+        folders = self._current_folders()
+        if not folders:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        stored = self._description(folders[-1])
+        rule = RULES[stored["rule"]](**stored["rule_columns"])
+        return Table(self.spark, self.path, rule, **stored["layout"])
+
     def _read_folder(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._folder.read_text(f"{name}/{_SCHEMA_FILE}")))
+        schema = StructType.fromJson(self._description(name)["schema"])
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").select(schema.names)
 
     def _write(self, rows: DataFrame, kind: str) -> Self:
-        name = f"{max(map(_write_number, self._all_folders()), default=0) + 1:06d}-{kind}"
-        rows.write.partitionBy(self._folder_by).parquet(f"{self.path}/{name}")
-        self._folder.publish_text(f"{name}/{_SCHEMA_FILE}", rows.schema.json())
+        name = f"{_next_number(self._all_folders())}-{kind}"
+        if self._layout["sort_by"]:
+            rows = rows.sortWithinPartitions(self._layout["sort_by"])
+        rows.write.partitionBy(self._layout["folder_by"]).parquet(f"{self.path}/{name}")
+        description = {
+            "schema": rows.schema.jsonValue(),
+            "rule": type(self._rule).__name__,
+            "rule_columns": asdict(self._rule),
+            "layout": self._layout,
+        }
+        self._folder.publish_text(f"{name}/{_DESCRIPTION}", json.dumps(description))
         return self
 
 
-class KeyedTable(Table):
-    """A table in which an upsert replaces all stored rows of the keys that it brings."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
-        self.key = list(key)
-
-    def upsert(self, rows: DataFrame) -> Self:
-        """Store ``rows`` in place of the earlier rows of their keys."""
-        return self.append(rows)
-
-    def _combine(self, parts: list[DataFrame]) -> DataFrame:
-        full, *later = parts
-        changes = _union([part.withColumn("_write", F.lit(n)) for n, part in enumerate(later)])
-        newest = changes.groupBy(self.key).agg(F.max("_write").alias("_write"))
-        winners = changes.join(newest, [*self.key, "_write"], "semi").drop("_write")
-        return full.join(newest, self.key, "anti").unionByName(winners)
-
-
-class MergingTable(Table):
-    """A table in which the rows themselves, not the order of the writes, decide what is kept.
-
-    ``merge`` reduces rows to one per key, and must give the same result however its input is
-    ordered, split or repeated. Late and replayed writes are then harmless.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, merge: Merge):
-        super().__init__(spark, path)
-        self._merge = merge
-
-    def upsert(self, rows: DataFrame) -> Self:
-        """Merge ``rows`` into the table without reading it."""
-        return self.append(self._merge(rows))
-
-    def _combine(self, parts: list[DataFrame]) -> DataFrame:
-        return self._merge(_union(parts))
-
-
 class Output:
     """The folder that holds a job's tables. Without a path, a new one in the shared folder."""
 
@@ -155,23 +145,15 @@ class Output:
         self.spark = spark
         self.path = new_folder(spark) if path is None else str(path).rstrip("/")
 
-    def table(self, name: str, folder_by: Sequence[str] = ()) -> Table:
-        """A plain table, with one subfolder per value of ``folder_by``."""
-        return Table(self.spark, f"{self.path}/{name}", folder_by)
-
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
-        """A table in which the last write of a key wins."""
-        return KeyedTable(self.spark, f"{self.path}/{name}", key)
-
-    def merging_table(self, name: str, merge: Merge) -> MergingTable:
-        """A table in which ``merge`` picks the winner of a key."""
-        return MergingTable(self.spark, f"{self.path}/{name}", merge)
+    def table(self, name: str, rule: MergeRule | None = None, **layout: Sequence[str]) -> Table:
+        """The table of that name; see ``Table`` for the arguments."""
+        return Table(self.spark, f"{self.path}/{name}", rule, **layout)
 
-    def quarantine(self, name: str) -> MergingTable:
-        """The table for input that was kept out of table ``name``; it holds no row twice."""
-        return self.merging_table(f"quarantine/{name}", lambda rows: rows.distinct())
+    def quarantine(self, name: str) -> Table:
+        """The table for input that was kept out of table ``name``."""
+        return self.table(f"quarantine/{name}", KeepDistinct())
 
     def new_version(self, name: str) -> str:
         """The next numbered folder for something that is no table, such as a trained model."""
-        taken = Folder(self.spark, f"{self.path}/{name}").find("[0-9]*")
-        return f"{self.path}/{name}/{max(map(_write_number, taken), default=0) + 1:06d}"
+        path = f"{self.path}/{name}"
+        return f"{path}/{_next_number(Folder(self.spark, path).find('[0-9]*'))}"

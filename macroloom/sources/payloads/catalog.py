@@ -39,7 +39,7 @@ def _link() -> Column:
 
 
 def parse_series(responses: DataFrame) -> DataFrame:
-    """Series responses in both layouts: ``seriess`` with ``id``, or ``series`` with ``series_id``."""
+    """Series responses in both layouts: ``seriess`` with ``id``, ``series`` with ``series_id``."""
     entries = F.transform(
         F.coalesce("body.seriess", "body.series"),
         lambda entry: entry.withField("series_id", filled_or(entry["id"], entry["series_id"])),
@@ -113,7 +113,9 @@ def parse_releases(responses: DataFrame) -> DataFrame:
     def identified(releases: Column) -> Column:
         return F.transform(
             releases,
-            lambda entry: entry.withField("release_id", F.coalesce(entry["id"], entry["release_id"])),
+            lambda entry: entry.withField(
+                "release_id", F.coalesce(entry["id"], entry["release_id"])
+            ),
         )
 
     header = F.when(F.col("body.release").isNotNull(), F.array("body.release"))

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from macroloom.functions.parsing import to_day, to_instant, to_number
 from macroloom.sources.payloads.envelope import accepted_entries, any_entry, parse, reject, require
 
-OBSERVATIONS = """
-    observations array<struct<realtime_start string, realtime_end string, date string, value string>>
-"""
+OBSERVATIONS = """observations array<struct<
+    realtime_start string, realtime_end string, date string, value string>>"""
 VINTAGE_DATES = "vintage_dates array<string>"
 BULK_PAGE = """
     release struct<release_id bigint, name string, url string,
@@ -56,13 +55,15 @@ def parse_vintage_dates(responses: DataFrame) -> DataFrame:
 def vintage_date_rows(parsed: DataFrame) -> DataFrame:
     """One row per listed date."""
     return accepted_entries(parsed, "series_id").select(
-        "response_id", "series_id", to_day(F.col("entry")).alias("vintage_date")
+        "series_id", to_day(F.col("entry")).alias("vintage_date"), "response_id"
     )
 
 
 def parse_bulk_pages(responses: DataFrame) -> DataFrame:
     """Pages of bulk downloads, whose entries are series with their observations."""
-    parsed = parse(responses, "bulk", BULK_PAGE, F.col("body.series"), release=F.col("body.release"))
+    parsed = parse(
+        responses, "bulk", BULK_PAGE, F.col("body.series"), release=F.col("body.release")
+    )
     return reject(
         require(parsed, "series_id"),
         no_release_id=F.col("release.release_id").isNull(),

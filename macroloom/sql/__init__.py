@@ -12,17 +12,20 @@ from importlib.resources import files
 _SNIPPET = re.compile(r"\{\{(\w+)(?:: ([^{}]+))?\}\}")
 
 
-def statement_for(job: Callable) -> str | None:
-    """The SQL that gives the job's result under its default options; None if it has none."""
-    path = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    return with_snippets(path.read_text("utf-8")) if path.is_file() else None
+def statement_for(job: Callable, name: str | None = None) -> str | None:
+    """The SQL for the job's result under its default options; None if it has none.
 
+    A job whose result is an estimate has statements of the exact facts behind it, by ``name``.
+    """
+    path = files(job.__module__.rpartition(".")[0]) / f"{name or job.__name__}.sql"
+    return _with_snippets(path.read_text("utf-8")) if path.is_file() else None
 
-def with_snippets(sql: str) -> str:
+
+def _with_snippets(sql: str) -> str:
     """The SQL with every snippet name replaced by its text."""
 
     def snippet(match: re.Match) -> str:
         text = (files(__name__) / f"{match[1]}.sql").read_text("utf-8").strip()
-        return with_snippets(text.replace("$1", match[2] or ""))
+        return _with_snippets(text.replace("$1", match[2] or ""))
 
     return _SNIPPET.sub(snippet, sql)

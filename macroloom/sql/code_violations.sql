@@ -1,6 +1,7 @@
 /* unknown option codes of the main service */
 (SELECT request_id, parameter, if(right_type, 'value', 'type') AS violation
- FROM (SELECT *, if(parameter = 'output_type', is_integer, is_string) AS right_type FROM {{parameters}})
+ FROM (SELECT *, if(parameter = 'output_type', is_integer, is_string) AS right_type
+     FROM {{parameters}})
  JOIN (VALUES ('output_type', '1 2 3 4'),
               ('format', 'json'),
               ('file_type', 'json'),

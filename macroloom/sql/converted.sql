@@ -7,14 +7,16 @@
      FROM (SELECT *, {{period_label: frequency}} AS period_date FROM inputs)
      GROUP BY $1, units, period_date, plain, method),
  numbered AS (
-     SELECT *, CASE method WHEN 'avg' THEN avg_value WHEN 'sum' THEN sum_value ELSE eop_value END AS v,
+     SELECT *, CASE method WHEN 'avg' THEN avg_value WHEN 'sum' THEN sum_value
+            ELSE eop_value END AS v,
             row_number() OVER (PARTITION BY $1 ORDER BY period_date) AS row_no,
             {{per_year: plain}} AS n
      FROM periods),
  based AS (
      SELECT *, lag(v) OVER (PARTITION BY $1 ORDER BY period_date) AS before,
             if(plain IN ('m', 'q', 'sa', 'a'), dated, counted) AS year_ago
-     FROM (SELECT *, period_date - INTERVAL 12 MONTH AS base_date, row_no - n AS base_no FROM numbered)
+     FROM (SELECT *, period_date - INTERVAL 12 MONTH AS base_date, row_no - n AS base_no
+         FROM numbered)
      LEFT JOIN (SELECT $1, period_date AS base_date, v AS dated FROM numbered) USING ($1, base_date)
      LEFT JOIN (SELECT $1, row_no AS base_no, v AS counted FROM numbered) USING ($1, base_no))
  SELECT $1, period_date, {{finite: result}} AS value

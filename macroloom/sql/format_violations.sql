@@ -14,7 +14,8 @@
                    WHEN parameter IN ('realtime_start', 'realtime_end')
                    THEN [is_string, {{day: text}} IS NOT NULL]
                    WHEN parameter = 'vintage_dates'
-                   THEN [is_string, list_bool_and([{{day: d}} IS NOT NULL FOR d IN split(text, ',')])]
+                   THEN [is_string, list_bool_and([{{day: d}} IS NOT NULL FOR d IN split(text,
+                       ',')])]
                    WHEN parameter IN ('start_time', 'end_time')
                    THEN [is_string, regexp_full_match(text, '([01]?\d|2[0-3]):[0-5]?\d')]
                    WHEN parameter = 'series_id'

@@ -1,0 +1,55 @@
+"""Tables that are derived from growing facts, and kept current key by key."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from macroloom.sources.merging import KeepLastWrite, MergeRule
+from macroloom.sources.output import Output
+from macroloom.sources.scratch import materialize_for_join
+
+
+def within_span_of(rows: DataFrame, column: str, margin: Column | None = None) -> Column:
+    """A filter on the range that ``column`` has in ``rows``; Parquet skips what lies outside it."""
+    low, high = F.min(column), F.max(column)
+    if margin is not None:
+        low, high = low - margin, high + margin
+    # As text, the bounds pass through Python untouched by its local time zone.
+    bounds = rows.agg(low.cast("string"), high.cast("string")).first()
+    column_type = rows.schema[column].dataType
+    return F.col(column).between(*(F.lit(bound).cast(column_type) for bound in bounds))
+
+
+class DerivedTable:
+    """The table ``name``, whose rows for a ``key`` are what ``derive`` makes of that key's facts.
+
+    The facts are kept in a table of their own, sorted by the key's last column.
+    """
+
+    def __init__(
+        self,
+        output: Output,
+        name: str,
+        key: Sequence[str],
+        derive: Callable[[DataFrame], DataFrame],
+        facts_name: str,
+        facts_rule: MergeRule,
+    ):
+        self.table = output.table(name, KeepLastWrite(key))
+        self._facts = output.table(facts_name, facts_rule, sort_by=key[-1:])
+        self._key = list(key)
+        self._derive = derive
+
+    def add_facts(self, rows: DataFrame) -> None:
+        """Merge a batch into the facts, and derive anew only the keys that it touches.
+
+        Stored facts are narrowed to those keys in the scan, so only they are shuffled.
+        """
+        is_first = not self._facts.exists()
+        facts = self._facts.upsert(rows).last_written()
+        if not is_first:
+            key, nearby = self._key, within_span_of(facts, self._key[-1])
+            touched = materialize_for_join(facts.select(key).distinct())
+            facts = self._facts.read(lambda stored: stored.where(nearby).join(touched, key, "semi"))
+        self.table.upsert(self._derive(facts))

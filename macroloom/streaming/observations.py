@@ -8,10 +8,11 @@ from macroloom.functions.periods import OPEN_END, period_label
 from macroloom.operators.catalog import of_frequency
 from macroloom.operators.timeseries import period_summary
 from macroloom.operators.vintages import OBSERVATION, VERSION, value_runs
-from macroloom.operators.winners import latest_by
+from macroloom.sources.merging import KeepLatest
 from macroloom.sources.output import Output
 from macroloom.sources.tables import Landed
-from macroloom.streaming.runner import FILES_PER_BATCH, refresh, run_into
+from macroloom.streaming.derived import DerivedTable
+from macroloom.streaming.runner import FILES_PER_BATCH, run_into
 
 _WEEK = ["series_id", "week_end"]
 
@@ -30,24 +31,17 @@ def stream_vintage_history(
     version or correction may split or join earlier runs, so all versions are kept in
     ``streamed_versions`` and a touched observation's periods are replaced together.
     """
-    output = Output(spark, output_dir)
-    versions = output.merging_table("streamed_versions", _latest_word)
-    history = output.keyed_table("vintage_history", OBSERVATION)
-
-    def periods(rows: DataFrame) -> DataFrame:
-        return value_runs(rows).select(*VERSION, "realtime_end", "value")
-
+    output, latest_word = Output(spark, output_dir), KeepLatest(VERSION, ["row_id"])
+    history = DerivedTable(
+        output, "vintage_history", OBSERVATION, _periods, "streamed_versions", latest_word
+    )
     rows = Landed(spark, data_dir).stream("observations", files_per_batch)
     changes = rows.select(*VERSION, "row_id", to_number(F.col("value")).alias("value"))
-    return run_into(
-        history, changes, lambda batch: refresh(versions, history, batch, periods), poll_seconds
-    )
+    return run_into(history.table, changes, history.add_facts, poll_seconds)
 
 
-def _latest_word(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(VERSION).agg(
-        F.max("row_id").alias("row_id"), F.max_by("value", "row_id").alias("value")
-    )
+def _periods(versions: DataFrame) -> DataFrame:
+    return value_runs(versions).select(*VERSION, "realtime_end", "value")
 
 
 def stream_period_aggregates(
@@ -65,16 +59,19 @@ def stream_period_aggregates(
     ``weekly_aggregates`` with a count of 0, and is not returned.
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
-    newest = latest_by([*_WEEK, "obs_date"], ["realtime_start", "row_id"])
-    days = output.merging_table("daily_values", newest)
-    weeks = output.keyed_table("weekly_aggregates", _WEEK)
+    newest = KeepLatest([*_WEEK, "obs_date"], ["realtime_start", "row_id"])
+    weeks = DerivedTable(output, "weekly_aggregates", _WEEK, _weeks, "daily_values", newest)
 
     def update(batch: DataFrame) -> None:
         daily = of_frequency(batch, landed["series_catalog"], ["d"])
         in_force = F.when(F.col("realtime_end") == OPEN_END, to_number(F.col("value")))
         week_end = period_label(F.col("obs_date"), F.lit("w"))
         rows = daily.select(*VERSION, "row_id", week_end.alias("week_end"), in_force.alias("value"))
-        refresh(days, weeks, rows, lambda known: known.groupBy(_WEEK).agg(*period_summary()))
+        weeks.add_facts(rows)
 
     arrivals = landed.stream("observations", files_per_batch).drop("fetched_at")
-    return run_into(weeks, arrivals, update, poll_seconds).where(F.col("value_count") > 0)
+    return run_into(weeks.table, arrivals, update, poll_seconds).where(F.col("value_count") > 0)
+
+
+def _weeks(days: DataFrame) -> DataFrame:
+    return days.groupBy(_WEEK).agg(*period_summary())

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.clock import MICROS_PER_SECOND, epoch_micros
 from macroloom.operators.quota import ACCOUNT, QUOTA_SECONDS, charged_calls, full_windows
-from macroloom.operators.winners import latest_by
-from macroloom.sources.output import MergingTable, Output
+from macroloom.sources.merging import KeepDistinct, KeepLatest
+from macroloom.sources.output import Output, Table
 from macroloom.sources.tables import Landed
-from macroloom.streaming.runner import FILES_PER_BATCH, run_into, within_span_of
+from macroloom.streaming.derived import within_span_of
+from macroloom.streaming.runner import FILES_PER_BATCH, run_into
 
 
 def stream_quota_windows(
@@ -26,8 +27,8 @@ def stream_quota_windows(
     only ever grow, which lets the alert table keep the greatest.
     """
     output = Output(spark, output_dir)
-    calls = output.merging_table("charged_calls", lambda rows: rows.distinct())
-    alerts = output.merging_table("quota_alerts", latest_by([*ACCOUNT, "window_start"], ["calls"]))
+    calls = output.table("charged_calls", KeepDistinct(), sort_by=["requested_at"])
+    alerts = output.table("quota_alerts", KeepLatest([*ACCOUNT, "window_start"], ["calls"]))
 
     def watch(batch: DataFrame) -> None:
         is_first = not calls.exists()
@@ -38,8 +39,8 @@ def stream_quota_windows(
     return run_into(alerts, charged_calls(log), watch, poll_seconds)
 
 
-def _calls_around(new: DataFrame, calls: MergingTable) -> DataFrame:
-    """The stored calls that can share a window with a new one: same account, neighbouring minute."""
+def _calls_around(new: DataFrame, calls: Table) -> DataFrame:
+    """The stored calls that can share a window with a new one: same account, nearby minute."""
     minute = F.floor(epoch_micros(F.col("requested_at")) / (QUOTA_SECONDS * MICROS_PER_SECOND))
     touched = new.select(*ACCOUNT, F.explode(F.sequence(minute - 1, minute + 1)).alias("minute"))
     nearby = within_span_of(new, "requested_at", F.make_dt_interval(secs=F.lit(QUOTA_SECONDS)))
@@ -58,5 +59,9 @@ def live_quota_alerts(log: DataFrame, max_delay: str) -> DataFrame:
     more than ``max_delay`` late are missed. The session's time zone must be UTC.
     """
     calls = charged_calls(log).withColumn("requested_at", F.col("requested_at").cast("timestamp"))
-    once = calls.withWatermark("requested_at", max_delay).dropDuplicatesWithinWatermark(["request_id"])
-    return full_windows(once).withColumn("window_start", F.col("window_start").cast("timestamp_ntz"))
+    once = calls.withWatermark(
+        "requested_at", max_delay
+    ).dropDuplicatesWithinWatermark(["request_id"])
+    return full_windows(once).withColumn(
+        "window_start", F.col("window_start").cast("timestamp_ntz")
+    )

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.operators.vintages import OBSERVATION
-from macroloom.operators.winners import latest_by
 from macroloom.sources.loading import screened
+from macroloom.sources.merging import KeepLatest
 from macroloom.sources.output import Output
 from macroloom.sources.payloads.catalog import parse_series, series_rows
 from macroloom.sources.payloads.envelope import FETCH_ORDER
 from macroloom.sources.payloads.observations import observation_rows, parse_observations
 from macroloom.sources.tables import Landed
-from macroloom.streaming.runner import FILES_PER_BATCH, refresh, run_into
+from macroloom.streaming.derived import DerivedTable
+from macroloom.streaming.runner import FILES_PER_BATCH, run_into
 
 
 def stream_collect_observations(
@@ -28,27 +29,22 @@ def stream_collect_observations(
     be read are quarantined with their reason.
     """
     output = Output(spark, output_dir)
-    table = output.merging_table("collected_observations", _last_fetched)
+    last_fetched = KeepLatest(OBSERVATION, FETCH_ORDER, least=["first_fetched_at"])
+    table = output.table("collected_observations", last_fetched)
 
     def collect(batch: DataFrame) -> None:
-        with screened(parse_observations(batch.distinct()), output, "collected_observations") as parsed:
+        with screened(
+            parse_observations(batch.distinct()), output, "collected_observations"
+        ) as parsed:
             entries = observation_rows(parsed, "fetched_at")
-            table.upsert(entries.withColumn("first_fetched_at", F.col("fetched_at")))
+            facts = entries.select(*OBSERVATION, "value", *FETCH_ORDER, "fetched_at")
+            table.upsert(facts.withColumn("first_fetched_at", F.col("fetched_at")))
 
     responses = Landed(spark, data_dir).stream("api_responses", files_per_batch)
     arrivals = responses.where(F.col("kind") == "observations")
     return run_into(table, arrivals, collect, poll_seconds).drop("position")
 
 
-def _last_fetched(entries: DataFrame) -> DataFrame:
-    merged = entries.groupBy(OBSERVATION).agg(
-        F.max(F.struct(*FETCH_ORDER, "value", "fetched_at")).alias("last"),
-        F.min("first_fetched_at").alias("first_fetched_at"),
-    )
-    last = (f"last.{name}" for name in ("value", *FETCH_ORDER, "fetched_at"))
-    return merged.select(*OBSERVATION, *last, "first_fetched_at")
-
-
 def stream_series_updates(
     spark: SparkSession,
     data_dir: str,
@@ -62,19 +58,22 @@ def stream_series_updates(
     ``series_updates`` holds every distinct update, so one seen in many polls counts once.
     """
     output = Output(spark, output_dir)
-    updates = output.merging_table(
-        "series_updates", latest_by(["series_id", "last_updated"], FETCH_ORDER)
+    last_polled = KeepLatest(["series_id", "last_updated"], FETCH_ORDER)
+    latest = DerivedTable(
+        output, "latest_updates", ["series_id"], _newest_update, "series_updates", last_polled
     )
-    latest = output.keyed_table("latest_updates", ["series_id"])
 
     def follow(batch: DataFrame) -> None:
         with screened(parse_series(batch), output, "series_updates") as parsed:
             entries = series_rows(parsed).dropna(subset="last_updated")
-            facts = entries.select("series_id", "title", "observation_end", "last_updated", *FETCH_ORDER)
-            refresh(updates, latest, facts, _newest_update)
+            facts = entries.select(
+                "series_id", "title", "observation_end", "last_updated", *FETCH_ORDER
+            )
+            latest.add_facts(facts)
 
     responses = Landed(spark, data_dir).stream("api_responses", files_per_batch)
-    return run_into(latest, responses.where(F.col("endpoint") == "/series/updates"), follow, poll_seconds)
+    polls = responses.where(F.col("endpoint") == "/series/updates")
+    return run_into(latest.table, polls, follow, poll_seconds)
 
 
 def _newest_update(updates: DataFrame) -> DataFrame:

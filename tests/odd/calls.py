@@ -13,10 +13,15 @@ from tests.tables import call
 
 JUNK = [
     None, "", " ", "2", 2, 2.0, -1, True, [], ["a", "b"], ["a", None], [1], {}, "ASC", "2020-02-30",
-    "2020-01-01\n", "2024-01-05T09:30:00", "2024-01-05T24:00:00", ["2024-01-05T09:30:00", None, "x"],
+    "2020-01-01\n",
+    "2024-01-05T09:30:00",
+    "2024-01-05T24:00:00",
+    ["2024-01-05T09:30:00", None, "x"],
 ]
 DATES = ["2020-1-1", "2023-01-01", "2023-07-15", "2024-01-01", "2024-02-29", "2024-11-15"]
-TAG_LISTS = ["monthly", "nsa;monthly", "monthly;nsa;nsa", "retired", "trade term", "", "nsa;", "none"]
+TAG_LISTS = [
+    "monthly", "nsa;monthly", "monthly;nsa;nsa", "retired", "trade term", "", "nsa;", "none"
+]
 METHODS = ["avg", "sum", "eop"]
 
 PAGE = {"limit": [0, 1, 3, 10**12], "offset": [0, 0, 1, 2, 300], "sort_order": ["asc", "desc"]}
@@ -38,8 +43,12 @@ CONVERSION = {
 }
 PERIOD = {"realtime_start": DATES[1:4], "realtime_end": DATES[2:5]}
 TEXTS = ["timber price", "PRICE;index price", "café", "cafe 2", "?", "freight rates index"]
-PATTERNS = ["*", "m1", "M*", "*1", "x_1", "X%*", "x\\1", "é*", "*dle1*", "i*l*2", "**e**", "CLEAN", "X.1"]
-ARCHIVE = {"limit": [0, 3], "page": [0, 1, 2], "role": ["creator", "editor"], "format": ["json", "xml"]}
+PATTERNS = [
+    "*", "m1", "M*", "*1", "x_1", "X%*", "x\\1", "é*", "*dle1*", "i*l*2", "**e**", "CLEAN", "X.1"
+]
+ARCHIVE = {
+    "limit": [0, 3], "page": [0, 1, 2], "role": ["creator", "editor"], "format": ["json", "xml"]
+}
 
 # Service, endpoint, the parameters that a call usually has and those that it sometimes has.
 SHAPES = [
@@ -52,21 +61,63 @@ SHAPES = [
     *[("main", "/category/series", {"category_id": range(13)}, LISTING)] * 4,
     ("main", "/release/series", {"release_id": [0, 1, 99]}, LISTING),
     *[("main", "/series/observations", {"series_id": SERIES}, CONVERSION)] * 10,
-    *[("main", "/series/observations", {"series_id": SERIES, **PERIOD}, {"output_type": [1, 2, 3, 4]})] * 4,
-    ("main", "/series/observations", {"series_id": SERIES, "vintage_dates": ["2024-1-1,2023-01-01", "2024-01-01,"]}, {}),
+    *[
+        (
+            "main",
+            "/series/observations",
+            {"series_id": SERIES, **PERIOD},
+            {"output_type": [1, 2, 3, 4]},
+        )
+    ] * 4,
+    (
+        "main",
+        "/series/observations",
+        {"series_id": SERIES, "vintage_dates": ["2024-1-1,2023-01-01", "2024-01-01,"]},
+        {},
+    ),
     ("main", "/series/vintagedates", {"series_id": SERIES}, {**PERIOD, **PAGE}),
-    ("main", "/series/updates", {}, {"start_time": ["2:30", "13:00", "24:00"], "end_time": ["14:30", "4:0"], **PAGE}),
-    *[("main", "/series/search", {"search_text": TEXTS}, {"search_type": ["full_text"], **PAGE})] * 2,
-    *[("main", "/series/search", {"search_text": PATTERNS, "search_type": ["series_id"]}, PAGE)] * 2,
-    ("main", "/series/search/tags", {"series_search_text": TEXTS}, {"tag_search_text": ["RE", "a s"], **PAGE}),
-    ("main", "/tags", {"search_text": ["TRADE term", "rare", "É", "-"]}, {"order_by": TAG_ORDERS, "tag_group_id": ["gen"], **PAGE}),
+    (
+        "main",
+        "/series/updates",
+        {},
+        {"start_time": ["2:30", "13:00", "24:00"], "end_time": ["14:30", "4:0"], **PAGE},
+    ),
+    *[
+        ("main", "/series/search", {"search_text": TEXTS}, {"search_type": ["full_text"], **PAGE})
+    ] * 2,
+    *[
+        ("main", "/series/search", {"search_text": PATTERNS, "search_type": ["series_id"]}, PAGE)
+    ] * 2,
+    (
+        "main",
+        "/series/search/tags",
+        {"series_search_text": TEXTS},
+        {"tag_search_text": ["RE", "a s"], **PAGE},
+    ),
+    (
+        "main",
+        "/tags",
+        {"search_text": ["TRADE term", "rare", "É", "-"]},
+        {"order_by": TAG_ORDERS, "tag_group_id": ["gen"], **PAGE},
+    ),
     *[("main", "/tags/series", {"tag_names": TAG_LISTS}, TAGGED)] * 2,
-    *[("main", "/related_tags", {"tag_names": TAG_LISTS}, {"tag_group_id": ["gen", "geo", 3], **TAGGED})] * 2,
+    *[
+        (
+            "main",
+            "/related_tags",
+            {"tag_names": TAG_LISTS},
+            {"tag_group_id": ["gen", "geo", 3], **TAGGED},
+        )
+    ] * 2,
     ("main", "/releases/dates", {"include_releases_dates_with_no_data": [True, False, "true"]}, {}),
     *[(
         "main",
         "/release/tables",
-        {"release_id": [1, 1, 2], "element_id": range(14), "include_observation_values": [True, True, False]},
+        {
+            "release_id": [1, 1, 2],
+            "element_id": range(14),
+            "include_observation_values": [True, True, False],
+        },
         {"observation_date": DATES},
     )] * 2,
     ("maps", "/series/data", {"series_id": ["R1", "R2", "R3", "M1", "none"]}, {"date": DATES}),
@@ -83,7 +134,15 @@ SHAPES = [
     )] * 4,
     *[
         ("archive", endpoint, {}, ARCHIVE)
-        for endpoint in ("/author/1/records", "/title/0/items", "/title/0/toc", "/item/1/toc", "/subject", "/theme", "/timeline")
+        for endpoint in (
+            "/author/1/records",
+            "/title/0/items",
+            "/title/0/toc",
+            "/item/1/toc",
+            "/subject",
+            "/theme",
+            "/timeline",
+        )
     ],
     ("Main", "/series", {"series_id": SERIES}, {}),
 ]
@@ -92,7 +151,9 @@ SHAPES = [
 def _params(dice: Random, usual: dict, occasional: dict) -> str | None:
     chosen = {name: values for name, values in usual.items() if dice.random() < 0.97}
     chosen |= {name: values for name, values in occasional.items() if dice.random() < 0.45}
-    values = {name: dice.choice(JUNK if dice.random() < 0.07 else pool) for name, pool in chosen.items()}
+    values = {
+        name: dice.choice(JUNK if dice.random() < 0.07 else pool) for name, pool in chosen.items()
+    }
     text = json.dumps(values, ensure_ascii=dice.random() < 0.5)
     broken = [None, "", "null", "[]", text[:-1], f"{text} x", f" {text} ", text.replace('"', "'")]
     return dice.choice(broken) if dice.random() < 0.05 else text
@@ -108,7 +169,11 @@ def request_log(dice: Random) -> list[dict]:
             _params(dice, usual, occasional),
             service=service,
             client_id=dice.choice([None, 1, 1, 1, 2]),
-            requested_at=start + timedelta(seconds=dice.randrange(0, 200, 2), microseconds=dice.randint(0, 2)),
+            requested_at=start + timedelta(
+                seconds=dice.randrange(0, 200, 2), microseconds=dice.randint(0, 2)
+            ),
+        )
+        for request_id, (service, endpoint, usual, occasional) in enumerate(
+            dice.choices(SHAPES, k=2500)
         )
-        for request_id, (service, endpoint, usual, occasional) in enumerate(dice.choices(SHAPES, k=2500))
     ]

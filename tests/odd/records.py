@@ -18,17 +18,33 @@ VALUES = [
     ".", "NA", "NaN", "", None, "1,234.5", "12.5p", "1d", "1e999", "Infinity", "5\n", "0x10",
 ]
 INSTANTS = [
-    "2024-03-05 08:30:00-06", "2024-03-05T14:30:00Z", "2024-03-10T02:30:00Z", "2023-12-31 20:30:59+00",
+    "2024-03-05 08:30:00-06",
+    "2024-03-05T14:30:00Z",
+    "2024-03-10T02:30:00Z",
+    "2023-12-31 20:30:59+00",
     "2024-07-01 23:00:00-05", "2024-07-01T13:00:00Z", "2024-02-30T10:00:00Z", "2024-03-05", "",
 ]
-TAGS = ["monthly", "nsa", "retired", "prices", "provisional", "Monthly", " nsa", "trade term", "café", ""]
+TAGS = [
+    "monthly",
+    "nsa",
+    "retired",
+    "prices",
+    "provisional",
+    "Monthly",
+    " nsa",
+    "trade term",
+    "café",
+    "",
+]
 TITLES = [
     "Timber Price Index", "TIMBER price", "Café freight: 2 ways", "cafe index", "Price, price!",
     "???", "Freight  Rates",
 ]
 REGIONS = ["North", "South", "East", "West", "Isle", "Blank", "north", "Nowhere "]
 DAYS = [None, *map(day, ("2019-05-01", "2021-01-01", "2022-12-31", "2023-01-01", "9999-12-31"))]
-VINTAGES = [*map(day, ("2020-04-15", "2023-01-01", "2023-07-01", "2024-11-01", "2024-11-15", "2024-12-31"))]
+VINTAGES = [
+    *map(day, ("2020-04-15", "2023-01-01", "2023-07-01", "2024-11-01", "2024-11-15", "2024-12-31"))
+]
 
 
 def maybe_list(dice: Random, make, most: int = 3) -> list | None:
@@ -48,7 +64,7 @@ def _dates(series_id: str) -> list[date]:
 
 
 def observations(dice: Random) -> list[dict]:
-    """Versions that overlap, end before they start, come out of order, land twice or are withdrawn."""
+    """Versions that overlap, end before they start, come late, land twice or are withdrawn."""
     rows = []
     for series_id in SERIES:
         trouble = 0.02 if series_id.startswith("CLEAN") else 0.3
@@ -56,14 +72,20 @@ def observations(dice: Random) -> list[dict]:
             if dice.random() < trouble / 4:
                 continue
             late = dice.randint(0, 400) if dice.random() < trouble / 2 else 0
-            gaps = [35 + late] + [dice.choice([1, 2, 30, 200]) for _ in range(dice.choice([0, 1, 2, 6]))]
+            gaps = [35 + late] + [
+                dice.choice([1, 2, 30, 200]) for _ in range(dice.choice([0, 1, 2, 6]))
+            ]
             starts = [obs_date + timedelta(n) for n in itertools.accumulate(gaps)]
             if dice.random() < trouble / 3:
                 starts = sorted({*starts, dice.choice(VINTAGES)})
             for start, end in zip(starts, [s - timedelta(1) for s in starts[1:]] + [OPEN_END]):
                 for _ in range(dice.choice([1, 1, 1, 3])):
-                    odd_end = dice.choice([OPEN_END, start, start - timedelta(1), start + timedelta(45)])
-                    value = dice.choice(VALUES) if dice.random() < trouble else f"{dice.gauss(50, 5):.2f}"
+                    odd_end = dice.choice(
+                        [OPEN_END, start, start - timedelta(1), start + timedelta(45)]
+                    )
+                    value = dice.choice(
+                        VALUES
+                    ) if dice.random() < trouble else f"{dice.gauss(50, 5):.2f}"
                     rows.append(
                         {
                             "series_id": series_id,
@@ -93,7 +115,9 @@ def series_catalog(dice: Random) -> list[dict]:
             "release_id": dice.choice([None, 0, 1, 1, 1, 2, 99]),
             **{
                 name: dice.choice(DAYS)
-                for name in ("observation_start", "observation_end", "realtime_start", "realtime_end")
+                for name in (
+                    "observation_start", "observation_end", "realtime_start", "realtime_end"
+                )
             },
         }
         for series_id in [*FREQUENCIES, *(f"IDLE{n}" for n in range(25))]
@@ -119,7 +143,10 @@ def series_tags(dice: Random) -> list[dict]:
 
 
 def series_categories(dice: Random) -> list[dict]:
-    return [{"series_id": _any_series(dice), "category_id": dice.randint(0, 24) // 2} for _ in range(120)]
+    return [
+        {"series_id": _any_series(dice), "category_id": dice.randint(0, 24) // 2}
+        for _ in range(120)
+    ]
 
 
 def categories(dice: Random) -> list[dict]:
@@ -233,12 +260,18 @@ def archive_records(dice: Random) -> list[dict]:
         {
             "record_id": record_id,
             "record_type": types[record_id % len(types)],
-            "parent_id": {11: 12, 12: 11}.get(record_id, dice.choice([None, 999, 0, 0, 2, 2, *range(14)])),
+            "parent_id": {11: 12, 12: 11}.get(
+                record_id, dice.choice([None, 999, 0, 0, 2, 2, *range(14)])
+            ),
             "seq": dice.choice([None, 1, 2, 2, 10]),
             "title_info": maybe_list(dice, lambda: {"title": dice.choice([None, *TITLES])}),
             "name_info": maybe_list(dice, name),
-            "subject": dice.choice([None, {kind: subjects() for kind in ("topic", "theme", "geographic")}]),
-            "origin_info": dice.choice([None, *[{"date_issued": maybe_list(dice, lambda: dice.choice(issued))}] * 5]),
+            "subject": dice.choice(
+                [None, {kind: subjects() for kind in ("topic", "theme", "geographic")}]
+            ),
+            "origin_info": dice.choice(
+                [None, *[{"date_issued": maybe_list(dice, lambda: dice.choice(issued))}] * 5]
+            ),
             "languages": maybe_list(dice, lambda: "eng"),
             "genres": maybe_list(dice, lambda: "letter"),
         }

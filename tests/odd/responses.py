@@ -11,7 +11,9 @@ LINKS = [None, "", "https://one.example/"]
 
 
 def _date(dice: Random, good=("2024-01-01", "2024-1-1", "2024-02-01", "2025-03-01")) -> str:
-    return dice.choice(["2024-02-30", "2024-01-01 ", "24-1-1", "2024"] if dice.random() < 0.03 else good)
+    return dice.choice(
+        ["2024-02-30", "2024-01-01 ", "24-1-1", "2024"] if dice.random() < 0.03 else good
+    )
 
 
 def _some(dice: Random, make, most: int = 4) -> list:
@@ -48,15 +50,21 @@ def _release(dice: Random) -> dict:
         "press_release": dice.random() < 0.5,
         "link": dice.choice(LINKS),
         "url": dice.choice(LINKS),
-        "sources": _some(dice, lambda: {"name": dice.choice([None, "Office", "Board"]), "url": None}),
+        "sources": _some(
+            dice, lambda: {"name": dice.choice([None, "Office", "Board"]), "url": None}
+        ),
         **_period(dice),
     }
 
 
 def _element(dice: Random, depth: int = 0) -> dict:
     children = [_element(dice, depth + 1) for _ in range(dice.randint(0, 3 - depth))]
-    ids = {"element_id": dice.choice([1, 2, 2**40]), "release_id": 1, "parent_id": dice.randint(0, 3)}
-    return ids | {"type": "header", "name": "A [b]", "line": "01", "level": "0", "children": children}
+    ids = {
+        "element_id": dice.choice([1, 2, 2**40]), "release_id": 1, "parent_id": dice.randint(0, 3)
+    }
+    return ids | {
+        "type": "header", "name": "A [b]", "line": "01", "level": "0", "children": children
+    }
 
 
 def _group(dice: Random) -> dict:
@@ -72,7 +80,12 @@ def _feature(dice: Random) -> dict:
         {"type": "Polygon", "coordinates": []},
     ]
     properties = {"name": dice.choice(REGIONS), "seat": None, "rank": 2}
-    return {"type": "Feature", "id": "S.01", "properties": properties, "geometry": dice.choice(geometries)}
+    return {
+        "type": "Feature",
+        "id": "S.01",
+        "properties": properties,
+        "geometry": dice.choice(geometries),
+    }
 
 
 def _regional(dice: Random) -> dict:
@@ -98,10 +111,14 @@ def _body(dice: Random, kind: str) -> dict:
         "observations": point,
         "vintage_dates": lambda: _date(dice),
         "releases": lambda: _release(dice),
-        "categories": lambda: {"id": whole_or_not(), "name": dice.choice(TAGS), "parent_id": number()},
+        "categories": lambda: {
+            "id": whole_or_not(), "name": dice.choice(TAGS), "parent_id": number()
+        },
         "sources": lambda: _release(dice) | {"notes": ""},
         "release_dates": lambda: {
-            "release_id": whole_or_not(), "release_name": dice.choice([None, "A", "B"]), "date": _date(dice)
+            "release_id": whole_or_not(),
+            "release_name": dice.choice([None, "A", "B"]),
+            "date": _date(dice),
         },
         "tags": lambda: {
             "name": dice.choice(TAGS), "group_id": "gen", "notes": dice.choice([None, ""]),
@@ -118,7 +135,10 @@ def _body(dice: Random, kind: str) -> dict:
             "series": _some(dice, lambda: _series(dice) | {"observations": _some(dice, point)}, 2),
         }
     if kind == "series":
-        return {key: _some(dice, lambda: _series(dice)) for key in dice.choices(["seriess", "series"], k=2)}
+        return {
+            key: _some(dice, lambda: _series(dice))
+            for key in dice.choices(["seriess", "series"], k=2)
+        }
     if kind == "elements":
         return {"elements": {key: _element(dice) for key in dice.sample(["9", "10", "1"], 2)}}
     if kind == "series_group":
@@ -148,7 +168,15 @@ def _payload(dice: Random, kind: str) -> str | None:
         _damage(dice, body)
     text = json.dumps(body, ensure_ascii=dice.random() < 0.5, indent=dice.choice([None, 1]))
     broken = [
-        None, "", "null", "{}", "<html>", text[:-1], text[: len(text) // 2], f"{text} x", f"{text}}}",
+        None,
+        "",
+        "null",
+        "{}",
+        "<html>",
+        text[:-1],
+        text[: len(text) // 2],
+        f"{text} x",
+        f"{text}}}",
         text * 2, f"{text},{text}", f"[{text}]", f"\n {text}\n", text.replace('"', "'"),
     ]
     return dice.choice(broken) if dice.random() < 0.15 else text
@@ -157,7 +185,8 @@ def _payload(dice: Random, kind: str) -> str | None:
 def api_responses(dice: Random) -> list[dict]:
     kinds = (
         "observations observations observations bulk bulk bulk bulk series series categories tags "
-        "releases sources release_dates vintage_dates elements series_group shapes regional regional"
+        "releases sources release_dates vintage_dates elements series_group shapes "
+        "regional regional"
     ).split()
     return [
         response(

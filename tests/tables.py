@@ -28,7 +28,9 @@ def arrow_table(schema: str, rows: Iterable[Mapping]) -> pa.Table:
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of tuples that needs no Python worker to be read."""
     names = StructType.fromDDL(schema).names
-    return spark.createDataFrame(arrow_table(schema, (dict(zip(names, row)) for row in rows)), schema)
+    return spark.createDataFrame(
+        arrow_table(schema, (dict(zip(names, row)) for row in rows)), schema
+    )
 
 
 def land(folder: Path, **tables: Iterable[Mapping]) -> str:

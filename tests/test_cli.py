@@ -15,7 +15,10 @@ def in_the_test_session(spark, monkeypatch):
 
 @pytest.fixture
 def folders(tmp_path) -> list[str]:
-    rows = [version(year, "S", f"{year}-03-01", year - 2017, "2024-01-01") for year in (2018, 2019, 2020)]
+    rows = [
+        version(year, "S", f"{year}-03-01", year - 2017, "2024-01-01")
+        for year in (2018, 2019, 2020)
+    ]
     data_dir = land(tmp_path, observations=rows, series_catalog=[listed("S")])
     return ["--input", data_dir, "--output", str(tmp_path / "out")]
 
@@ -34,7 +37,16 @@ def test_a_job_without_tables_of_its_own_has_its_result_stored(spark, folders):
 @pytest.mark.parametrize("option", [("--start", "2021-02-30"), ("--end", "2019-01-01")])
 def test_bad_options_are_refused_before_anything_is_read(tmp_path, capsys, option):
     with pytest.raises(SystemExit):
-        main(["monthly_growth_report", "--input", "/no/such/folder", "--output", str(tmp_path), *option])
+        main(
+            [
+                "monthly_growth_report",
+                "--input",
+                "/no/such/folder",
+                "--output",
+                str(tmp_path),
+                *option,
+            ]
+        )
     assert "report period" in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
 

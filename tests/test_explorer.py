@@ -10,37 +10,85 @@ from tests.tables import day, land, listed, rows_of, version
 @pytest.fixture(scope="module")
 def db(spark, tmp_path_factory) -> Database:
     def tag(series_id: str, name: str, group_id: str = "gen", notes: str | None = None) -> dict:
-        return {"series_id": series_id, "tag_name": name, "group_id": group_id, "created": "", "popularity": 1, "notes": notes}
+        return {
+            "series_id": series_id,
+            "tag_name": name,
+            "group_id": group_id,
+            "created": "",
+            "popularity": 1,
+            "notes": notes,
+        }
 
     def record(record_id: int, record_type: str, parent_id: int | None = None, **fields) -> dict:
         return {"record_id": record_id, "record_type": record_type, "parent_id": parent_id} | fields
 
     def entry(row_id: int, region: str, year: int, value: int) -> dict:
-        group = {"series_group": "7", "region_type": "state", "season": "NSA", "units": "t", "series_id": f"R{region}"}
-        return group | {"row_id": row_id, "region_name": region, "obs_date": day(f"{year}-01-01"), "value": str(value)}
+        group = {
+            "series_group": "7",
+            "region_type": "state",
+            "season": "NSA",
+            "units": "t",
+            "series_id": f"R{region}",
+        }
+        return group | {
+            "row_id": row_id,
+            "region_name": region,
+            "obs_date": day(f"{year}-01-01"),
+            "value": str(value),
+        }
 
     return Database(
         spark,
         land(
             tmp_path_factory.mktemp("explorer"),
             series_catalog=[
-                listed("M2SL", title="Timber Price Index", popularity=5, release_id=1, units="Index"),
-                listed("RATE", title="Timber Lending Rate", popularity=9, release_id=1, last_updated="2024-01-01 08:00:00-06"),
+                listed(
+                    "M2SL", title="Timber Price Index", popularity=5, release_id=1, units="Index"
+                ),
+                listed(
+                    "RATE",
+                    title="Timber Lending Rate",
+                    popularity=9,
+                    release_id=1,
+                    last_updated="2024-01-01 08:00:00-06",
+                ),
                 listed("OLD", title="Wool", release_id=2, realtime_end=day("2019-12-31")),
             ],
-            series_tags=[tag("M2SL", "nsa", "seas"), tag("RATE", "nsa", "seas"), tag("RATE", "commercial paper", notes="Short Term"), tag("OLD", "retired")],
-            series_categories=[{"series_id": s, "category_id": c} for s, c in [("M2SL", 1), ("RATE", 2), ("OLD", 3)]],
+            series_tags=[
+                tag("M2SL", "nsa", "seas"),
+                tag("RATE", "nsa", "seas"),
+                tag("RATE", "commercial paper", notes="Short Term"),
+                tag("OLD", "retired"),
+            ],
+            series_categories=[
+                {"series_id": s, "category_id": c}
+                for s, c in [("M2SL", 1), ("RATE", 2), ("OLD", 3)]
+            ],
             categories=[
                 {"category_id": n, "name": f"C{n}", "parent_id": parent, "related_ids": [3]}
                 for n, parent in [(0, 0), (1, 0), (2, 1), (3, 0)]
             ],
             releases=[
-                {"release_id": 1, "name": "A", "sources": [{"source_id": 8, "name": "Board"}], "release_dates": [day("2020-02-10"), day("2030-01-01")]},
+                {
+                    "release_id": 1,
+                    "name": "A",
+                    "sources": [{"source_id": 8, "name": "Board"}],
+                    "release_dates": [day("2020-02-10"), day("2030-01-01")],
+                },
                 {"release_id": 2, "name": "B", "sources": [{"source_id": 9, "name": "Guild"}]},
             ],
             release_elements=[
-                {"element_id": n, "release_id": 1, "parent_id": parent, "series_id": s, "element_type": "x", "name": "x"}
-                for n, parent, s in [(5, None, None), (4, 5, None), (3, 4, "RATE"), (6, None, "M2SL")]
+                {
+                    "element_id": n,
+                    "release_id": 1,
+                    "parent_id": parent,
+                    "series_id": s,
+                    "element_type": "x",
+                    "name": "x",
+                }
+                for n, parent, s in [
+                    (5, None, None), (4, 5, None), (3, 4, "RATE"), (6, None, "M2SL")
+                ]
             ],
             observations=[
                 version(1, "M2SL", "2020-01-01", 100, "2020-02-10"),
@@ -49,11 +97,22 @@ def db(spark, tmp_path_factory) -> Database:
                 version(4, "RATE", "2020-01-01", 3, "2020-02-10"),
                 version(5, "RATE", "2020-02-01", 1, "2020-03-10"),
             ],
-            region_shapes=[{"shape_id": n, "region_type": "state", "name": name} for n, name in enumerate("NSW")],
-            regional_values=[entry(1, "N", 2020, 10), entry(2, "N", 2021, 15), entry(3, "S", 2021, 4)],
+            region_shapes=[
+                {"shape_id": n, "region_type": "state", "name": name}
+                for n, name in enumerate("NSW")
+            ],
+            regional_values=[
+                entry(1, "N", 2020, 10), entry(2, "N", 2021, 15), entry(3, "S", 2021, 4)
+            ],
             archive_records=[
-                record(1, "title", name_info=[{"author_id": 5, "name_part": "Board", "role": "creator"}]),
-                record(2, "item", 1, seq=2, subject={"theme": [{"subject_id": 4, "label": "Tolls"}]}),
+                record(
+                    1,
+                    "title",
+                    name_info=[{"author_id": 5, "name_part": "Board", "role": "creator"}],
+                ),
+                record(
+                    2, "item", 1, seq=2, subject={"theme": [{"subject_id": 4, "label": "Tolls"}]}
+                ),
                 record(3, "item", 1, seq=1, name_info=[{"author_id": 5, "role": "editor"}]),
                 record(4, "toc", 2),
                 record(5, "toc", 4),
@@ -84,7 +143,9 @@ def test_walking_the_category_tree(db):
 
 def test_narrowing_series(db):
     assert ids(db.series().tagged("nsa", excluded=["commercial paper"])) == ["M2SL"]
-    assert ids(db.series().having("units", "Index")) == ids(db.series().matching("m*sl")) == ["M2SL"]
+    assert ids(
+        db.series().having("units", "Index")
+    ) == ids(db.series().matching("m*sl")) == ["M2SL"]
     assert ids(db.series().during("2020-01-01")) == ["M2SL", "RATE"]
     assert ids(db.series().updated_between("13:00", "14:00")) == ["RATE"]
     assert ids(db.series().search("timber"), "search_rank") == ["RATE", "M2SL"]
@@ -118,7 +179,9 @@ def test_releases_and_sources(db):
 def test_current_observations(db):
     growth = db.observations("M2SL", units="pch", observation_start="2020-02-01")
     assert column(growth.page(), "value") == [pytest.approx(10)]
-    assert column(db.series("RATE").observations(frequency="q", aggregation_method="sum").page(), "value") == [4]
+    assert column(
+        db.series("RATE").observations(frequency="q", aggregation_method="sum").page(), "value"
+    ) == [4]
     both = db.observations(["M2SL", "RATE"])
     assert rows_of(both.wide("series_id", ["RATE", "M2SL"]))[0] == (day("2020-01-01"), 3, 200)
     assert rows_of(both.spread_over("RATE"), "spread") == [(197,), (219,)]
@@ -126,10 +189,14 @@ def test_current_observations(db):
 
 
 def test_past_observations(db):
-    assert column(db.series("M2SL").vintage_dates().page(), "vintage_date") == [day("2020-02-10"), day("2020-03-10")]
+    assert column(db.series("M2SL").vintage_dates().page(), "vintage_date") == [
+        day("2020-02-10"), day("2020-03-10")
+    ]
     assert column(db.first_releases("M2SL").page(), "value") == [100, 220]
     assert column(db.as_of("M2SL", "2020-03-09").page(), "value") == [100]
-    vintages = db.observations("M2SL", output_type=2).wide("realtime_start", ["2020-02-10", "2020-03-10"])
+    vintages = db.observations("M2SL", output_type=2).wide(
+        "realtime_start", ["2020-02-10", "2020-03-10"]
+    )
     assert [row[2:] for row in rows_of(vintages)] == [(100, 200), (None, 220)]
 
 

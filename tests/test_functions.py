@@ -17,18 +17,24 @@ def check(spark, function, expected: dict, input_type: str = "string") -> None:
 
 def test_numbers_are_finite_decimals(spark):
     numbers = {"1065.9": 1065.9, " +3.10 ": 3.1, "1.2E+03": 1200.0, "-.5": -0.5, "7.": 7.0}
-    missing = [".", "NA", "NaN", "", None, "1,234.5", "12.5p", "1d", "0x10", "1e999", "Infinity", "5\n"]
+    missing = [
+        ".", "NA", "NaN", "", None, "1,234.5", "12.5p", "1d", "0x10", "1e999", "Infinity", "5\n"
+    ]
     check(spark, parsing.to_number, numbers | dict.fromkeys(missing))
 
 
 def test_days_must_exist_and_stand_alone(spark):
     days = {"2024-02-29": date(2024, 2, 29), "2020-1-5": date(2020, 1, 5), "9999-12-31": date.max}
-    others = ["2023-02-29", "2023-13-01", "2023-01", " 2023-01-01", "2023-01-01T00:00:00", "0000-01-01"]
+    others = [
+        "2023-02-29", "2023-13-01", "2023-01", " 2023-01-01", "2023-01-01T00:00:00", "0000-01-01"
+    ]
     check(spark, parsing.to_day, days | dict.fromkeys(others))
 
 
 def test_years_and_months_stand_for_their_first_day(spark):
-    expected = {"1931": date(1931, 1, 1), "1931-04": date(1931, 4, 1), "1931-4": None, "undated": None}
+    expected = {
+        "1931": date(1931, 1, 1), "1931-04": date(1931, 4, 1), "1931-4": None, "undated": None
+    }
     check(spark, parsing.to_first_day, expected)
 
 
@@ -58,8 +64,12 @@ def test_timestamps_keep_their_microseconds_and_their_wall_time(spark):
 
 
 def test_only_one_complete_object_is_json(spark):
-    broken = ['{"a":1} x', '{"a":1}}', '{"a":1}]', "{},{}", "{}{}", '{"a":1', "{'a':1}", '{"a":NaN}']
-    expected = {' {"a": [1, {}]}\n': True, "{}": True} | dict.fromkeys([*broken, "[{}]", "", None], False)
+    broken = [
+        '{"a":1} x', '{"a":1}}', '{"a":1}]', "{},{}", "{}{}", '{"a":1', "{'a':1}", '{"a":NaN}'
+    ]
+    expected = {' {"a": [1, {}]}\n': True, "{}": True} | dict.fromkeys(
+        [*broken, "[{}]", "", None], False
+    )
     check(spark, json_text.is_json_object, expected)
     check(spark, lambda given: json_text.to_json_object(given).isNotNull(), expected)
 
@@ -91,7 +101,12 @@ def test_calendar_aliases_ignore_case(spark):
         (110.0, 100.0, 4, [110, 10, 10, 10, 10, 46.41, 9.531018, 38.124072, math.log(110)]),
         (5.0, 0.0, 4, [5, 5, 5, None, None, None, None, None, math.log(5)]),
         (-2.0, 1.0, 1, [-2, -3, -3, -300, -300, -300, None, None, None]),
-        (1e3, 1.0, 260, [1e3, 999, 999, 99_900, 99_900, None, 690.775528, 179_601.637, math.log(1e3)]),
+        (
+            1e3,
+            1.0,
+            260,
+            [1e3, 999, 999, 99_900, 99_900, None, 690.775528, 179_601.637, math.log(1e3)],
+        ),
         (1.0, None, 12, [1, None, None, None, None, None, None, None, 0]),
     ],
 )
@@ -112,6 +127,6 @@ def test_only_the_star_is_special_in_a_wildcard(spark):
     check(spark, lambda pattern: text.matches_wildcard(F.lit("M_2SL"), pattern), expected)
 
 
-def test_tag_lists_survive_a_round_trip(spark):
+def test_tag_lists_are_split_and_joined_in_one_order(spark):
     expected = {"b;a c;b": "a c;b", "": ""}
     check(spark, lambda given: text.join_terms(text.split_terms(given)), expected)

@@ -7,8 +7,8 @@ import pytest
 
 from macroloom.options import OptionError
 from macroloom.plans import ingest
-from macroloom.sources.output import MergingTable, Output
-from tests.tables import day, land, listed, response, rows_of, version
+from macroloom.sources.output import Output, Table
+from tests.tables import land, listed, response, rows_of, version
 
 
 def stored(spark, folder, name: str):
@@ -30,7 +30,13 @@ def page(response_id: int, cursor: str | None, following: str | None, **series:
 
 
 PAGES = [
-    page(1, None, "B,2", A=points(("1945-10-01", "."), ("1946-01-01", "2")), B=points(("1994-01-01", "3"))),
+    page(
+        1,
+        None,
+        "B,2",
+        A=points(("1945-10-01", "."), ("1946-01-01", "2")),
+        B=points(("1994-01-01", "3")),
+    ),
     page(2, "B,2", "C,1", B=points(("1994-01-01", "4"), ("1995-01-01", "5"))),
     page(3, "C,1", None, C=points(("2000-01-01", "6"))),
 ]
@@ -46,19 +52,25 @@ def test_triage_names_the_first_thing_that_is_wrong(spark, tmp_path):
         response(6, "series_group", {"series_group": {"title": "x", "units": "y"}}),
         response(7, "series", {"seriess": None, "series": [1, None]}),
     ]
-    result = ingest.triage_responses(spark, land(tmp_path, api_responses=responses * 2), tmp_path / "out")
+    result = ingest.triage_responses(
+        spark, land(tmp_path, api_responses=responses * 2), tmp_path / "out"
+    )
     assert [row[2:] for row in rows_of(result)] == [
         ("http_error", None), ("malformed", None), ("missing", None), ("empty", None),
         ("no_region", None), ("ok", 1), ("ok", 2),
     ]
     kinds = {path.name for path in tmp_path.glob("out/usable_responses/*/kind=*")}
     assert kinds == {"kind=series", "kind=series_group"}
-    assert rows_of(stored(spark, tmp_path / "out", "quarantine/responses"), "payload")[0] == ("<html>",)
+    assert rows_of(
+        stored(spark, tmp_path / "out", "quarantine/responses"), "payload"
+    )[0] == ("<html>",)
 
 
 def test_each_response_is_loaded_once_however_often_the_job_runs(spark, tmp_path):
     def fetched(response_id: int, *values, series_id="S") -> dict:
-        return response(response_id, "observations", {"observations": points(*values)}, series_id=series_id)
+        return response(
+            response_id, "observations", {"observations": points(*values)}, series_id=series_id
+        )
 
     first = [
         fetched(1, ("1929-01-01", "1065.9"), ("1930-01-01", ".")),
@@ -69,7 +81,9 @@ def test_each_response_is_loaded_once_however_often_the_job_runs(spark, tmp_path
     data_dir = land(tmp_path, api_responses=[*first, fetched(4, ("1929-01-01", "7"))])
     for _ in range(2):
         result = ingest.load_observations(spark, data_dir, tmp_path / "out")
-        assert rows_of(result, "response_id", "position", "value") == [(1, 1, 1065.9), (1, 2, None), (4, 1, 7)]
+        assert rows_of(result, "response_id", "position", "value") == [
+            (1, 1, 1065.9), (1, 2, None), (4, 1, 7)
+        ]
     quarantined = stored(spark, tmp_path / "out", "quarantine/fetched_observations")
     assert rows_of(quarantined, "response_id", "reason") == [(2, "bad_date"), (3, "no_series_id")]
 
@@ -78,7 +92,7 @@ def test_a_stopped_bulk_load_goes_on_and_doubles_nothing(spark, tmp_path, monkey
     out = tmp_path / "out"
     ingest.load_bulk_release(spark, land(tmp_path, api_responses=PAGES[1:2]), out)
     data_dir = land(tmp_path, api_responses=PAGES)
-    upsert = MergingTable.upsert
+    upsert = Table.upsert
 
     def stop_at_observations(table, rows):
         if table.path.endswith("bulk_observations"):
@@ -86,32 +100,39 @@ def test_a_stopped_bulk_load_goes_on_and_doubles_nothing(spark, tmp_path, monkey
         return upsert(table, rows)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(MergingTable, "upsert", stop_at_observations)
+        patch.setattr(Table, "upsert", stop_at_observations)
         ingest.load_bulk_release(spark, data_dir, out)
     assert rows_of(stored(spark, out, "bulk_pages"), "response_id") == [(2,)]
 
     result = ingest.load_bulk_release(spark, data_dir, out)
-    assert rows_of(result, "series_id", "value") == [("A", 2), ("A", None), ("B", 4), ("B", 5), ("C", 6)]
+    assert rows_of(result, "series_id", "value") == [
+        ("A", 2), ("A", None), ("B", 4), ("B", 5), ("C", 6)
+    ]
     assert rows_of(stored(spark, out, "bulk_pages"), "response_id") == [(1,), (2,), (3,)]
-    tables = ingest.bulk.BulkTables(Output(spark, str(out)))
-    assert rows_of(tables.series.read(), "series_id") == [("A",), ("B",), ("C",)]
-    assert rows_of(tables.sources.read(), "release_id", "name") == [(52, "Board")]
-    assert rows_of(tables.releases.read(), "name") == [("Accounts",)]
+    assert rows_of(stored(spark, out, "bulk_series"), "series_id") == [("A",), ("B",), ("C",)]
+    assert rows_of(stored(spark, out, "bulk_sources"), "release_id", "name") == [(52, "Board")]
+    assert rows_of(stored(spark, out, "bulk_releases"), "name") == [("Accounts",)]
 
 
 def test_a_lost_page_gives_the_cursor_to_resume_from(spark, tmp_path):
     data_dir = land(tmp_path, api_responses=[PAGES[0], PAGES[1] | {"http_status": 429}, PAGES[2]])
-    assert rows_of(ingest.bulk_resume_points(spark, data_dir, tmp_path / "out")) == [(1, 1, False, "B,2", 1)]
+    assert rows_of(
+        ingest.bulk_resume_points(spark, data_dir, tmp_path / "out")
+    ) == [(1, 1, False, "B,2", 1)]
     assert rows_of(stored(spark, tmp_path / "out", "restart_list")) == [(1, 52, "B,2")]
     land(tmp_path, api_responses=[PAGES[1] | {"response_id": 9}])
-    assert rows_of(ingest.bulk_resume_points(spark, data_dir, tmp_path / "out")) == [(1, 3, True, None, 0)]
+    assert rows_of(
+        ingest.bulk_resume_points(spark, data_dir, tmp_path / "out")
+    ) == [(1, 3, True, None, 0)]
     assert rows_of(stored(spark, tmp_path / "out", "restart_list")) == []
 
 
 def test_an_export_restarted_at_a_cursor_begins_with_that_key(spark, tmp_path):
     data_dir = land(
         tmp_path,
-        series_catalog=[listed("A,1", release_id=1), listed("B", release_id=1), listed("C", release_id=2)],
+        series_catalog=[
+            listed("A,1", release_id=1), listed("B", release_id=1), listed("C", release_id=2)
+        ],
         observations=[
             version(n * 10 + month, series, f"2020-0{month}-01", month, "2021-01-01")
             for n, series in enumerate(["A,1", "B", "C"])
@@ -119,13 +140,19 @@ def test_an_export_restarted_at_a_cursor_begins_with_that_key(spark, tmp_path):
         ],
     )
     links = ("release_id", "first_cursor", "next_cursor")
-    pages = rows_of(ingest.export_release_pages(spark, data_dir, tmp_path / "out", page_size=2), *links)
+    pages = rows_of(
+        ingest.export_release_pages(spark, data_dir, tmp_path / "out", page_size=2), *links
+    )
     assert pages[:3] == [
-        (1, "A,1,2020-01-01", "A,1,2020-03-01"), (1, "A,1,2020-03-01", "B,2020-02-01"), (1, "B,2020-02-01", None)
+        (1, "A,1,2020-01-01", "A,1,2020-03-01"),
+        (1, "A,1,2020-03-01", "B,2020-02-01"),
+        (1, "B,2020-02-01", None),
     ]
     assert stored(spark, tmp_path / "out", "release_observations").count() == 9
     assert len(list(tmp_path.glob("out/release_observations/*/release_id=*"))) == 2
-    resumed = ingest.export_release_pages(spark, data_dir, page_size=2, release_id=1, cursor=pages[0][2])
+    resumed = ingest.export_release_pages(
+        spark, data_dir, page_size=2, release_id=1, cursor=pages[0][2]
+    )
     assert rows_of(resumed, *links) == pages[1:3]
     with pytest.raises(OptionError, match="release_id"):
         ingest.export_release_pages(spark, data_dir, cursor=pages[0][2])
@@ -142,12 +169,18 @@ def test_a_stale_response_never_overwrites_newer_facts(spark, tmp_path):
         api_responses=[record(1, "A", "newer", "2024-06-01 00:00:00-05")],
     )
     ingest.upsert_series_catalog(spark, data_dir, tmp_path / "out")
-    later = [record(2, "A", "stale", "2024-06-01T04:00:00Z"), record(3, "B", "x", "?"), record(4, "C", "new", "?")]
+    later = [
+        record(2, "A", "stale", "2024-06-01T04:00:00Z"),
+        record(3, "B", "x", "?"),
+        record(4, "C", "new", "?"),
+    ]
     land(tmp_path, api_responses=later)
     for _ in range(2):
         merged = ingest.upsert_series_catalog(spark, data_dir, tmp_path / "out")
         assert rows_of(merged, "series_id", "title", "release_id", "merge_action") == [
-            ("A", "newer", 5, "updated"), ("B", "listed", None, "kept"), ("C", "new", None, "inserted")
+            ("A", "newer", 5, "updated"),
+            ("B", "listed", None, "kept"),
+            ("C", "new", None, "inserted"),
         ]
 
 
@@ -156,7 +189,9 @@ def test_release_tables_may_be_nested_hundreds_of_levels_deep(spark, tmp_path):
     node = '{"element_id":%d,"release_id":1,"type":"header","name":"n","children":['
     nested = "".join(node % level for level in range(1, depth + 1)) + "]}" * depth
     payload = '{"elements":{"9":%s,"1":%s}}' % (nested, node % 0 + "]}")
-    result = ingest.load_release_tables(spark, land(tmp_path, api_responses=[response(1, "elements", payload)]))
+    result = ingest.load_release_tables(
+        spark, land(tmp_path, api_responses=[response(1, "elements", payload)])
+    )
     assert rows_of(result, "position", "element_id", "nested_under", "depth", "child_count") == [
         *((n, n, n - 1 or None, n, int(n < depth)) for n in range(1, depth + 1)),
         (depth + 1, 0, None, 1, 0),
@@ -164,11 +199,21 @@ def test_release_tables_may_be_nested_hundreds_of_levels_deep(spark, tmp_path):
 
 
 def test_a_map_shows_the_first_date_and_the_last_entry_on_all_shapes(spark, tmp_path):
-    entries = [{"region": "North", "value": "1"}, {"region": "north", "value": 2}, {"region": "North", "value": 3}]
-    meta = {"region": "state", "data": {"2021-01-01": entries, "2020-01-01": [{"region": "South", "value": 9}]}}
+    entries = [
+        {"region": "North", "value": "1"},
+        {"region": "north", "value": 2},
+        {"region": "North", "value": 3},
+    ]
+    meta = {
+        "region": "state",
+        "data": {"2021-01-01": entries, "2020-01-01": [{"region": "South", "value": 9}]},
+    }
     data_dir = land(
         tmp_path,
-        api_responses=[response(1, "regional", {"meta": meta}), response(2, "regional", {"meta": meta | {"region": None}})],
+        api_responses=[
+            response(1, "regional", {"meta": meta}),
+            response(2, "regional", {"meta": meta | {"region": None}}),
+        ],
         region_shapes=[
             {"shape_id": n, "region_type": "state", "name": name, "properties_json": "{}"}
             for n, name in enumerate(["North", "South", None])
@@ -176,13 +221,22 @@ def test_a_map_shows_the_first_date_and_the_last_entry_on_all_shapes(spark, tmp_
     )
     result = ingest.build_regional_maps(spark, data_dir, tmp_path / "out")
     assert rows_of(result, "shape_id", "value") == [(0, 3.0), (1, None), (2, None)]
-    assert rows_of(stored(spark, tmp_path / "out", "regional_maps"), "properties_json") == [("{}",)] * 3
-    assert rows_of(stored(spark, tmp_path / "out", "quarantine/regional_maps"), "reason") == [("no_region",)]
+    assert rows_of(
+        stored(spark, tmp_path / "out", "regional_maps"), "properties_json"
+    ) == [("{}",)] * 3
+    assert rows_of(
+        stored(spark, tmp_path / "out", "quarantine/regional_maps"), "reason"
+    ) == [("no_region",)]
 
 
 @pytest.mark.parametrize(
     "job",
-    [ingest.load_categories, ingest.load_releases, ingest.load_vintage_dates, ingest.load_regional_values],
+    [
+        ingest.load_categories,
+        ingest.load_releases,
+        ingest.load_vintage_dates,
+        ingest.load_regional_values,
+    ],
 )
 def test_a_rerun_changes_nothing(spark, odd_dir, tmp_path, job):
     first = job(spark, odd_dir, tmp_path)

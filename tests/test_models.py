@@ -13,43 +13,26 @@ from pyspark.ml import PipelineModel
 from macroloom.operators.comovement import nearest_profiles
 from macroloom.plans import regional, research, vintages
 from macroloom.sources.output import Output
-from macroloom.sql import with_snippets
+from macroloom.sql import statement_for
 from tests.comparison import assert_matches_sql, connect
 from tests.tables import frame, land, listed, rows_of, version
 
-GROWTH_TO_PREDICT = """
-    WITH releases AS (
-        SELECT * FROM {{first_releases}}
-        WHERE series_id IN {{monthly_series}} AND day(obs_date) = 1 AND value > 0)
-    SELECT r.series_id, r.obs_date, greatest(-10, least(10, 100 * ln(r.value / p.value))) AS actual
-    FROM releases r
-    JOIN releases p ON p.series_id = r.series_id AND p.obs_date = r.obs_date - INTERVAL 1 MONTH
-    QUALIFY year(r.obs_date) = 2024 AND 4 = count(*) OVER (
-        PARTITION BY r.series_id ORDER BY r.obs_date RANGE INTERVAL 3 MONTH PRECEDING)"""
-
-REVISIONS_TO_PREDICT = """
-    SELECT f.series_id, f.obs_date, released_on,
-           greatest(-5, least(5, 100 * (v.value - f.value) / abs(f.value))) AS actual
-    FROM {{first_releases}} f
-    ASOF JOIN {{versions}} v
-      ON v.series_id = f.series_id AND v.obs_date = f.obs_date AND v.realtime_start <= released_on + 90
-    WHERE f.series_id IN {{monthly_series}} AND f.value <> 0 AND v.value IS NOT NULL
-      AND released_on - f.obs_date <= 120 AND released_on BETWEEN '2024-01-01' AND '2024-09-30'"""
-
 
 def standardized_changes(data_dir: str) -> tuple[list[str], np.ndarray]:
-    rows = connect(data_dir).execute(with_snippets("""
-        SELECT series_id, list(value ORDER BY obs_date) FROM {{current_rows}}
-        WHERE series_id IN {{monthly_series}} AND day(obs_date) = 1
-          AND obs_date BETWEEN '2021-12-01' AND '2023-12-01'
-        GROUP BY series_id HAVING count(value) = 25 ORDER BY series_id""")).fetchall()
-    changes = {series: np.diff(values) for series, values in rows if np.diff(values).std(ddof=1) > 1e-6}
+    statement = statement_for(research.common_factor_index, "complete_monthly_values")
+    rows = connect(data_dir).execute(statement).fetchall()
+    changes = {
+        series: np.diff(values) for series, values in rows if np.diff(values).std(ddof=1) > 1e-6
+    }
     return list(changes), np.array([(c - c.mean()) / c.std(ddof=1) for c in changes.values()])
 
 
 def with_another_future(sample_dir: str, folder, from_day: date) -> str:
     """The sample tables with every value published from a day on replaced by nonsense."""
-    tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in ("observations", "series_catalog", "series_tags")}
+    tables = {
+        name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()
+        for name in ("observations", "series_catalog", "series_tags")
+    }
     for row in tables["observations"]:
         if row["realtime_start"] >= from_day:
             row["value"] = str(1 + row["row_id"] % 977)
@@ -73,79 +56,97 @@ def test_few_series_get_their_exact_neighbours(spark, sample_dir):
     matrix = np.corrcoef(changes) - 3 * np.eye(len(ids))
     found = rows_of(research.correlated_series_approx(spark, sample_dir))
     assert [row[3] for row in found] == pytest.approx(-np.sort(-matrix)[:, :5].ravel())
-    assert [row[3] for row in found] == pytest.approx([matrix[ids.index(r[0]), ids.index(r[2])] for r in found])
+    assert [row[3] for row in found] == pytest.approx(
+        [matrix[ids.index(r[0]), ids.index(r[2])] for r in found]
+    )
 
 
 def test_neighbours_from_small_blocks_are_nearly_the_best(spark):
     vectors = np.random.default_rng(2).standard_normal((6000, 24))
     vectors[4000:] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    profiles = frame(spark, "series_id string, profile array<double>", [(f"{n:04}", v) for n, v in enumerate(vectors)])
-    found = rows_of(nearest_profiles(profiles, 5, block_size=128), "series_id", "neighbour_id", "correlation")
+    profiles = frame(
+        spark,
+        "series_id string, profile array<double>",
+        [(f"{n:04}", v) for n, v in enumerate(vectors)],
+    )
+    found = rows_of(
+        nearest_profiles(profiles, 5, block_size=128), "series_id", "neighbour_id", "correlation"
+    )
     best = np.sort(vectors[:4000] @ vectors.T - 3 * np.eye(4000, 6000))[:, -5:]
     assert len({row[:2] for row in found if row[0] != row[1]}) == len(found) == 5 * 6000
     assert np.mean([row[2] for row in found[: 5 * 4000]]) > best.mean() - 0.05
 
 
 def test_revision_quantiles_lie_within_half_a_percent_of_their_rank(spark, sample_dir):
-    exact = connect(sample_dir).execute(with_snippets("""
-        SELECT release_id, list_sort(list(100 * abs(value - previous) / abs(previous)))
-        FROM (SELECT *, lag(value) OVER (PARTITION BY series_id, obs_date ORDER BY realtime_start) AS previous
-              FROM {{versions}})
-        JOIN series_catalog USING (series_id)
-        WHERE value <> previous AND previous <> 0 AND release_id IS NOT NULL
-        GROUP BY release_id ORDER BY release_id""")).fetchall()
+    statement = statement_for(vintages.revision_quantiles_approx, "revision_sizes")
+    exact = connect(sample_dir).execute(statement).fetchall()
     estimates = rows_of(vintages.revision_quantiles_approx(spark, sample_dir))
     for (release_id, sizes), row in zip(exact, estimates, strict=True):
         assert row[:2] == (release_id, len(sizes))
         for q, estimate in zip((0.5, 0.9, 0.99), row[2:]):
-            near = sizes[max(math.floor((q - 0.005) * len(sizes)) - 1, 0) : math.ceil((q + 0.005) * len(sizes)) + 1]
+            low, high = math.floor((q - 0.005) * len(sizes)), math.ceil((q + 0.005) * len(sizes))
+            near = sizes[max(low - 1, 0) : high + 1]
             assert near[0] <= estimate <= near[-1]
 
 
 @pytest.mark.parametrize(
     ("job", "targets", "name", "share_of_baseline"),
     [
-        (research.pooled_growth_forecast, GROWTH_TO_PREDICT, "growth_model", 1.0),
-        (research.revision_forecast, REVISIONS_TO_PREDICT, "revision_model", 0.9),
+        (research.pooled_growth_forecast, "growth_to_predict", "growth_model", 1.0),
+        (research.revision_forecast, "revisions_to_predict", "revision_model", 0.9),
     ],
     ids=["growth", "revisions"],
 )
-def test_pooled_models_beat_zero_without_hindsight(spark, sample_dir, odd_dir, tmp_path, job, targets, name, share_of_baseline):
+def test_pooled_models_beat_zero_without_hindsight(
+    spark, sample_dir, odd_dir, tmp_path, job, targets, name, share_of_baseline
+):
     result = job(spark, sample_dir, tmp_path / "out")
-    assert assert_matches_sql(result.drop("predicted"), with_snippets(targets), sample_dir) > 500
-    assert assert_matches_sql(job(spark, odd_dir).drop("predicted"), with_snippets(targets), odd_dir) > 0
+    assert assert_matches_sql(
+        result.drop("predicted"), statement_for(job, targets), sample_dir
+    ) > 500
+    assert assert_matches_sql(
+        job(spark, odd_dir).drop("predicted"), statement_for(job, targets), odd_dir
+    ) > 0
 
     actual, predicted = np.array(rows_of(result, "actual", "predicted")).T
     errors = np.sqrt(np.mean((actual - predicted) ** 2)), np.sqrt(np.mean(actual**2))
     assert errors[0] < share_of_baseline * errors[1]
-    assert rows_of(Output(spark, tmp_path / "out").table(f"{name}_errors").read()) == [pytest.approx((len(actual), *errors))]
+    assert rows_of(Output(spark, tmp_path / "out").table(f"{name}_errors").read()) == [
+        pytest.approx((len(actual), *errors))
+    ]
     assert PipelineModel.load(f"{tmp_path}/out/{name}/000001").stages[-1].coefficients.norm(1) > 0
 
     cut = date(2024, 7, 1)
     early = {row[:2] for row in rows_of(vintages.first_release(spark, sample_dir)) if row[3] < cut}
     changed = job(spark, with_another_future(sample_dir, tmp_path / "changed", cut))
-    before, after = ({row[:2]: row[-1] for row in rows_of(run) if row[:2] in early} for run in (result, changed))
+    before, after = (
+        {row[:2]: row[-1] for row in rows_of(run) if row[:2] in early} for run in (result, changed)
+    )
     assert len(before) > 200
     assert {key: after[key] for key in before} == pytest.approx(before)
 
 
 def test_nowcasts_beat_the_past_mean_without_hindsight(spark, sample_dir, tmp_path):
     nowcasts = research.mixed_frequency_nowcast(spark, sample_dir, tmp_path / "out")
-    rows = rows_of(nowcasts, "series_id", "quarter_start", "vintage_date", "nowcast", "naive_nowcast", "actual")
+    rows = rows_of(
+        nowcasts, "series_id", "quarter_start", "vintage_date", "nowcast", "naive_nowcast", "actual"
+    )
     last = np.array(list({row[:2]: row[3:] for row in rows if row[5] is not None}.values()))
-    quarterly = """
-        SELECT series_id FROM series_catalog SEMI JOIN observations USING (series_id)
-        WHERE lower(frequency_short) = 'q'"""
+    quarterly = statement_for(research.mixed_frequency_nowcast, "series_to_nowcast")
     assert {row[:1] for row in rows} == set(connect(sample_dir).execute(quarterly).fetchall())
     assert np.mean((last[:, 0] - last[:, 2]) ** 2) < np.mean((last[:, 1] - last[:, 2]) ** 2)
     released_on = {row[:2]: row[3] for row in rows_of(vintages.first_release(spark, sample_dir))}
     assert all(row[2] < released_on.get(row[:2], date.max) for row in rows)
 
     cut = date(2024, 5, 20)
-    changed = research.mixed_frequency_nowcast(spark, with_another_future(sample_dir, tmp_path / "changed", cut))
+    changed = research.mixed_frequency_nowcast(
+        spark, with_another_future(sample_dir, tmp_path / "changed", cut)
+    )
     after = rows_of(changed, "series_id", "quarter_start", "vintage_date", "nowcast")
-    assert {r[:3]: r[3] for r in after if r[2] < cut} == pytest.approx({r[:3]: r[3] for r in rows if r[2] < cut})
+    assert {r[:3]: r[3] for r in after if r[2] < cut} == pytest.approx(
+        {r[:3]: r[3] for r in rows if r[2] < cut}
+    )
 
 
 def test_the_backtest_recovers_an_exact_autoregression(spark, tmp_path):
@@ -156,43 +157,85 @@ def test_the_backtest_recovers_an_exact_autoregression(spark, tmp_path):
         obs_date = date(2020 + month // 12, month % 12 + 1, 1)
         rows.append(version(month, "S", str(obs_date), level, str(obs_date.replace(day=28))))
     data_dir = land(tmp_path, observations=rows, series_catalog=[listed("S")])
-    [row] = research.realtime_forecast_backtest(spark, data_dir, tmp_path / "out", origins="2021-06-30,2022-12-31").collect()
-    assert (row.target_date, row.train_count, row.forecast) == (date(2023, 1, 1), 34, pytest.approx(row.actual))
+    [row] = research.realtime_forecast_backtest(
+        spark, data_dir, tmp_path / "out", origins="2021-06-30,2022-12-31"
+    ).collect()
+    assert (row.target_date, row.train_count, row.forecast) == (
+        date(2023, 1, 1), 34, pytest.approx(row.actual)
+    )
     output = Output(spark, tmp_path / "out")
-    assert rows_of(output.table("backtest_fits").read(), "intercept", "slope") == [pytest.approx((1, -0.9))]
-    assert rows_of(output.table("backtest_errors").read(), "model_rmse") == [pytest.approx((0,), abs=1e-9)]
+    assert rows_of(output.table("backtest_fits").read(), "intercept", "slope") == [
+        pytest.approx((1, -0.9))
+    ]
+    assert rows_of(output.table("backtest_errors").read(), "model_rmse") == [
+        pytest.approx((0,), abs=1e-9)
+    ]
 
 
 @pytest.mark.parametrize(
     "job",
-    [research.common_factor_index, research.correlated_series_approx, research.pooled_growth_forecast, research.mixed_frequency_nowcast],
+    [
+        research.common_factor_index,
+        research.correlated_series_approx,
+        research.pooled_growth_forecast,
+        research.mixed_frequency_nowcast,
+    ],
 )
 def test_too_little_data_gives_no_rows(spark, tmp_path, job):
-    tables = {"observations": [version(1, "S", "2020-01-01", 1, "2020-02-01")], "series_catalog": [listed("S")]}
+    tables = {
+        "observations": [version(1, "S", "2020-01-01", 1, "2020-02-01")],
+        "series_catalog": [listed("S")],
+    }
     assert rows_of(job(spark, land(tmp_path, series_tags=[], **tables))) == []
 
 
 def test_the_spatial_lag_model_recovers_known_spillovers(spark, tmp_path):
     dice = np.random.default_rng(4)
-    maps = {"state": (6, {"none": 0.0, "strong": 0.6, "rivals": -0.4}), "bea": (2, {"all_touch": 0.5})}
+    maps = {
+        "state": (6, {"none": 0.0, "strong": 0.6, "rivals": -0.4}), "bea": (2, {"all_touch": 0.5})
+    }
     shapes, values = [], []
     for region_type, (side, spillovers) in maps.items():
         cells = [(x, y) for x in range(side) for y in range(side)]
         for x, y in [*cells, (50, 50)]:
             ring = [[x, y], [x + 1, y], [x + 1, y + 1], [x, y + 1], [x, y]]
             geometry = json.dumps({"type": "Polygon", "coordinates": [ring]})
-            shapes.append({"shape_id": len(shapes), "region_type": region_type, "name": f"{x},{y}", "geometry_json": geometry})
-        touch = np.array([[0 < max(abs(x - u), abs(y - v)) <= 1 for u, v in cells] for x, y in cells])
+            shapes.append(
+                {
+                    "shape_id": len(shapes),
+                    "region_type": region_type,
+                    "name": f"{x},{y}",
+                    "geometry_json": geometry,
+                }
+            )
+        touch = np.array(
+            [[0 < max(abs(x - u), abs(y - v)) <= 1 for u, v in cells] for x, y in cells]
+        )
         for group, rho in spillovers.items():
-            passed_on = np.linalg.inv(np.eye(len(cells)) - rho * touch / touch.sum(axis=1, keepdims=True))
+            passed_on = np.linalg.inv(
+                np.eye(len(cells)) - rho * touch / touch.sum(axis=1, keepdims=True)
+            )
             levels = defaultdict(lambda: 100.0)
             for year in range(1900, 2021):
                 growth = [*passed_on @ dice.normal(dice.normal(0, 5), 2, len(cells)), 1]
                 for (x, y), rate in zip([*cells, (50, 50)], growth):
                     levels[x, y] *= math.exp(rate / 100)
-                    entry = {"series_group": group, "region_type": region_type, "region_name": f"{x},{y}"}
-                    values.append(entry | {"row_id": len(values), "obs_date": date(year, 1, 1), "value": str(levels[x, y])})
-    fits = {row.series_group: row for row in regional.spatial_lag_model(spark, land(tmp_path, region_shapes=shapes, regional_values=values)).collect()}
+                    entry = {
+                        "series_group": group, "region_type": region_type, "region_name": f"{x},{y}"
+                    }
+                    values.append(
+                        entry | {
+                            "row_id": len(values),
+                            "obs_date": date(year, 1, 1),
+                            "value": str(levels[x, y]),
+                        }
+                    )
+    fits = {
+        row.series_group: row
+        for row in regional.spatial_lag_model(
+            spark, land(tmp_path, region_shapes=shapes, regional_values=values)
+        ).collect()
+    }
     for group, rho in maps["state"][1].items():
         fit = fits[group]
         assert (fit.period_count, fit.observation_count) == (120, 120 * 36)

@@ -28,14 +28,19 @@ def dice() -> random.Random:
 
 
 def test_numbering_spans_the_slices_of_a_hot_group(spark, dice):
-    rows = [(dice.choice(["hot"] * 8 + ["cold", None]), dice.choice([None, 1, 2]), n) for n in range(3000)]
+    rows = [
+        (dice.choice(["hot"] * 8 + ["cold", None]), dice.choice([None, 1, 2]), n)
+        for n in range(3000)
+    ]
     order = [F.col("score").desc_nulls_last(), "id"]
     table = frame(spark, "name string, score int, id int", rows)
     expected = []
     for name in ("hot", "cold", None):
         group = sorted((row for row in rows if row[0] == name), key=lambda r: (-(r[1] or 0), r[2]))
         expected += [(row[2], position, len(group)) for position, row in enumerate(group, 1)]
-    assert rows_of(number_rows(table, ["name"], order), "id", "position", "group_size") == sorted(expected)
+    assert rows_of(
+        number_rows(table, ["name"], order), "id", "position", "group_size"
+    ) == sorted(expected)
     for count in (3, 1500):
         top = rows_of(top_rows(table, ["name"], order, count), "id", "position")
         assert top == sorted(row[:2] for row in expected if row[1] <= count)
@@ -49,7 +54,9 @@ def test_numbering_takes_no_group_and_no_rows(spark):
 
 def test_ties_share_a_rank_across_slices(spark, dice):
     rows = [(n % 2, dice.choice([5.0] * 9 + [0.0, -0.0, 7.0]), n) for n in range(800)]
-    ranked = rank_rows(frame(spark, "g int, score double, id int", rows), ["g"], F.col("score"), "id")
+    ranked = rank_rows(
+        frame(spark, "g int, score double, id int", rows), ["g"], F.col("score"), "id"
+    )
     expected = [(n, 1 + sum(h == g and t < s for h, t, _ in rows)) for g, s, n in rows]
     assert rows_of(ranked, "id", "rank") == expected
 
@@ -72,14 +79,18 @@ def test_periods_of_every_length_meet_exactly_their_days(spark, dice):
     starts = [some_day() for _ in range(300)]
     ends = [s + timedelta(dice.choice([-1, 0, 3, 40, 900, 2_000_000])) for s in starts]
     periods = [(n % 2, n, start, end) for n, (start, end) in enumerate(zip(starts, ends))]
-    days = {(n % 2, d) for n, d in enumerate([*starts, *ends[:50], *(some_day() for _ in range(200))])}
+    days = {
+        (n % 2, d) for n, d in enumerate([*starts, *ends[:50], *(some_day() for _ in range(200))])
+    }
     joined = join_days(
         frame(spark, "key int, id int, realtime_start date, realtime_end date", periods),
         frame(spark, "key int, day date", days),
         ["key"],
         "day",
     )
-    expected = [(n, d) for key, n, start, end in periods for k, d in days if k == key and start <= d <= end]
+    expected = [
+        (n, d) for key, n, start, end in periods for k, d in days if k == key and start <= d <= end
+    ]
     assert rows_of(joined, "id", "day") == sorted(expected)
 
 
@@ -94,7 +105,9 @@ def test_ancestry_of_deep_chains_orphans_and_cycles(spark, dice):
             path, above = [above, *path], parents[above]
         end = "root" if above is None else "cycle" if above in path else "missing_parent"
         expected.append((node, path, end, above if end == "missing_parent" else None))
-    walked = hierarchy.ancestry(frame(spark, "node int, up int", parents.items()), "node", F.col("up"))
+    walked = hierarchy.ancestry(
+        frame(spark, "node int, up int", parents.items()), "node", F.col("up")
+    )
     assert rows_of(walked, "node", "path.id", "walk_end", "missing_id") == sorted(expected)
 
 
@@ -117,16 +130,24 @@ def test_related_tags_are_exact_with_and_without_wide_series(spark, dice, wide_a
     for (tag, other), count in sorted(shared.items(), key=lambda item: (-item[1], item[0])):
         best[tag].append((tag, other, count, len(best[tag]) + 1))
     pairs = [(f"S{n}", tag) for n, tags in enumerate(carried) for tag in tags]
-    related = most_related_tags(frame(spark, "series_id string, tag_name string", pairs), 3, wide_above)
+    related = most_related_tags(
+        frame(spark, "series_id string, tag_name string", pairs), 3, wide_above
+    )
     assert rows_of(related) == sorted(row for rows in best.values() for row in rows[:3])
 
 
 def test_tiled_correlations_cover_every_cell_once(spark, dice):
     dates = [date(2024, 1, n) for n in range(1, 13)]
-    values = {f"S{n:02}": {d: 1e6 + dice.random() for d in dice.sample(dates, 9)} for n in range(11)}
-    readings = [(series, d, value) for series, history in values.items() for d, value in history.items()]
+    values = {
+        f"S{n:02}": {d: 1e6 + dice.random() for d in dice.sample(dates, 9)} for n in range(11)
+    }
+    readings = [
+        (series, d, value) for series, history in values.items() for d, value in history.items()
+    ]
     matrix = correlations(
-        frame(spark, "section int, series_id string", [(1, series) for series in [*values, "S05x"]]),
+        frame(
+            spark, "section int, series_id string", [(1, series) for series in [*values, "S05x"]]
+        ),
         frame(spark, "series_id string, obs_date date, value double", readings),
         ["section"],
         tile_side=3,
@@ -134,7 +155,9 @@ def test_tiled_correlations_cover_every_cell_once(spark, dice):
     expected = []
     for a, b in itertools.combinations(values, 2):
         common = [(values[a][d], values[b][d]) for d in values[a] if d in values[b]]
-        expected.append((1, a, b, len(common), pytest.approx(np.corrcoef(*zip(*common))[0, 1], abs=1e-8)))
+        expected.append(
+            (1, a, b, len(common), pytest.approx(np.corrcoef(*zip(*common))[0, 1], abs=1e-8))
+        )
     assert rows_of(matrix) == expected
 
 
@@ -142,7 +165,9 @@ def test_pruned_text_hits_hold_the_true_leaders(spark, dice):
     vocabulary, weights = list("abcdefg"), [30, 20, 10, 5, 3, 1, 1]
     titles = {f"S{n:03}": set(dice.choices(vocabulary, weights, k=3)) for n in range(600)}
     popularity = {series: dice.randint(0, 5) for series in titles}
-    searches = [(n, dice.sample(vocabulary, dice.randint(1, 4)), dice.randint(1, 6)) for n in range(30)]
+    searches = [
+        (n, dice.sample(vocabulary, dice.randint(1, 4)), dice.randint(1, 6)) for n in range(30)
+    ]
     hits = leading_text_hits(
         frame(spark, "search int, words array<string>, reach int", searches),
         frame(
@@ -152,12 +177,16 @@ def test_pruned_text_hits_hold_the_true_leaders(spark, dice):
         ),
         "search",
     )
-    found = rows_of(top_rows(hits, ["search"], by_search_rank(), 6), "search", "position", "series_id")
+    found = rows_of(
+        top_rows(hits, ["search"], by_search_rank(), 6), "search", "position", "series_id"
+    )
     hit_count = 0
     for search, words, reach in searches:
         matched = {s: len(title & set(words)) for s, title in titles.items() if title & set(words)}
         ranking = sorted(matched, key=lambda s: (-matched[s], -popularity[s], s))
-        assert [s for n, position, s in found if n == search and position <= reach] == ranking[:reach]
+        assert [
+            s for n, position, s in found if n == search and position <= reach
+        ] == ranking[:reach]
         hit_count += len(matched)
     assert hits.count() < hit_count / 3
 
@@ -165,10 +194,16 @@ def test_pruned_text_hits_hold_the_true_leaders(spark, dice):
 def test_pages_may_be_deep_reversed_or_beyond_the_end(spark):
     ranked = number_rows(spark.range(1000).withColumn("question", F.lit("q")), ["question"], ["id"])
     pages = [(1, 250, 260, False), (2, 999, 2**52, False), (3, 1001, 1002, False), (4, 2, 3, True)]
-    requests = frame(spark, "request_id int, first_position long, last_position long, back boolean", pages)
+    requests = frame(
+        spark, "request_id int, first_position long, last_position long, back boolean", pages
+    )
     answers = hand_out_pages(requests.withColumn("question", F.lit("q")), ranked, F.col("back"))
     assert rows_of(answers, "request_id", "position", "id") == [
-        *((1, n, n - 1) for n in range(250, 261)), (2, 999, 998), (2, 1000, 999), (4, 2, 998), (4, 3, 997)
+        *((1, n, n - 1) for n in range(250, 261)),
+        (2, 999, 998),
+        (2, 1000, 999),
+        (4, 2, 998),
+        (4, 3, 997),
     ]
 
 
@@ -183,8 +218,12 @@ def test_pages_may_be_deep_reversed_or_beyond_the_end(spark):
     ],
 )
 def test_cleaning_finds_its_columns_and_keeps_the_last_row(spark, columns, rows, expected):
-    raw = frame(spark, f"seq int, name string, {columns}", [(n, "S", *row) for n, row in enumerate(rows)])
-    assert rows_of(clean_series(raw, "name", "seq"), "obs_date", "value") == [(day("2022-01-01"), expected)]
+    raw = frame(
+        spark, f"seq int, name string, {columns}", [(n, "S", *row) for n, row in enumerate(rows)]
+    )
+    assert rows_of(clean_series(raw, "name", "seq"), "obs_date", "value") == [
+        (day("2022-01-01"), expected)
+    ]
 
 
 def test_cleaning_refuses_a_table_without_dates(spark):

@@ -5,10 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from macroloom.operators.winners import latest_by
 from macroloom.sources import output as output_module
 from macroloom.sources import scratch
-from macroloom.sources.output import Output
+from macroloom.sources.merging import KeepLastWrite, KeepLatest
+from macroloom.sources.output import Output, Table
 from tests.tables import frame, rows_of
 
 
@@ -20,9 +20,15 @@ def output(spark, tmp_path) -> Output:
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, output):
     table = output.table("numbers").replace(spark.range(3))
     with pytest.raises(Exception, match="stopped on purpose"):
-        table.replace(spark.range(9).select(F.when(F.col("id") > 6, F.raise_error("stopped on purpose")).otherwise(F.col("id")).alias("id")))
+        table.replace(
+            spark.range(9).select(
+                F.when(
+                    F.col("id") > 6, F.raise_error("stopped on purpose")
+                ).otherwise(F.col("id")).alias("id")
+            )
+        )
     assert rows_of(table.read()) == [(0,), (1,), (2,)]
-    assert rows_of(table.append(spark.range(3, 4)).read()) == [(0,), (1,), (2,), (3,)]
+    assert rows_of(table.upsert(spark.range(3, 4)).read()) == [(0,), (1,), (2,), (3,)]
 
 
 def test_replacing_deletes_nothing(spark, output, tmp_path):
@@ -41,26 +47,40 @@ def test_a_table_that_was_never_written_cannot_be_read(output):
 
 @pytest.mark.parametrize("rows", [[], [("007", 1), ("a/b", 2), (None, 3)]])
 def test_folders_keep_column_order_and_types(spark, output, rows):
-    stored = output.table("coded", ["code"]).replace(frame(spark, "code string, n int", rows)).read()
+    stored = output.table("coded", folder_by=["code"]).replace(
+        frame(spark, "code string, n int", rows)
+    ).read()
     assert (stored.dtypes, rows_of(stored)) == ([("code", "string"), ("n", "int")], rows)
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys(spark, output):
-    table = output.keyed_table("lines", ["key"])
-    for rows in ([("x", 1), ("y", 1), ("x", 2), ("x", 3)], [("p", 1), ("q", 2), ("r", 2)], [("z", 2)]):
+    table = output.table("lines", KeepLastWrite(["key"]))
+    for rows in (
+        [("x", 1), ("y", 1), ("x", 2), ("x", 3)], [("p", 1), ("q", 2), ("r", 2)], [("z", 2)]
+    ):
         table.upsert(frame(spark, "note string, key int", rows))
     assert rows_of(table.read()) == [("p", 1), ("x", 3), ("z", 2)]
 
 
 def test_a_merge_rule_outlives_compaction(spark, output, monkeypatch):
     monkeypatch.setattr(output_module, "MAX_CHANGE_FOLDERS", 2)
-    table = output.merging_table("best", latest_by(["key"], ["score"]))
+    table = output.table("best", KeepLatest(["key"], ["score"]))
     for score in (3, 9, 1, 9, 4):
         table.upsert(frame(spark, "key int, score int", [(1, score), (score, 0)]))
     assert rows_of(table.read()) == [(1, 9), (3, 0), (4, 0), (9, 0)]
     assert table.superseded()
 
 
+def test_a_reader_needs_only_the_path(spark, output):
+    rule = KeepLatest(["key"], ["score"], least=["low"], greatest=["high"])
+    for row in ((1, 2, "best", 5, 5), (1, None, "unscored", 4, None), (1, 1, "worse", 6, 6)):
+        table = output.table("best", rule, folder_by=["key"])
+        table.upsert(frame(spark, "key int, score int, note string, low int, high int", [row]))
+    stranger = Table(spark, table.path)
+    assert rows_of(stranger.read()) == [(1, 2, "best", 4, 6)]
+    assert rows_of(spark.read.parquet(f"{stranger.compact()}/key=1")) == [(2, "best", 4, 6)]
+
+
 def test_default_output_lies_in_the_shared_folder(spark):
     assert Output(spark).path.startswith(scratch.shared_folder(spark))
     assert Output(spark).path != Output(spark).path
@@ -74,7 +94,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (1000, False)])
-def test_a_join_side_is_broadcast_only_if_it_measures_small(spark, monkeypatch, capsys, size, is_broadcast):
+def test_a_join_side_is_broadcast_only_if_it_measures_small(
+    spark, monkeypatch, capsys, size, is_broadcast
+):
     monkeypatch.setattr(scratch, "BROADCAST_TEXT_BYTES", 500)
     spark.range(5000).join(scratch.materialize_for_join(spark.range(size)), "id").explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast

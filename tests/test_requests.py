@@ -6,15 +6,26 @@ import pytest
 
 from macroloom.plans import requests, serving
 from macroloom.sources.output import Output
+from macroloom.sql import statement_for
 from tests.comparison import connect
 from tests.tables import NOON, call, day, land, listed, rows_of, version
 
 
 def test_the_gate_reports_every_violation_with_its_kind(spark, tmp_path):
     log = [
-        call(1, "/x", {"category_id": 10**25, "tag_names": "tag1;täg2", "start_time": "8:5", "other": []}),
-        call(2, "/x", {"category_id": "one", "limit": 2.0, "offset": -1, "sort_order": "ascending"}),
-        call(3, "/x", {"tag_names": "a;;b", "vintage_dates": "2023-01-01;2023-02-01", "end_time": "25:00"}),
+        call(
+            1,
+            "/x",
+            {"category_id": 10**25, "tag_names": "tag1;täg2", "start_time": "8:5", "other": []},
+        ),
+        call(
+            2, "/x", {"category_id": "one", "limit": 2.0, "offset": -1, "sort_order": "ascending"}
+        ),
+        call(
+            3,
+            "/x",
+            {"tag_names": "a;;b", "vintage_dates": "2023-01-01;2023-02-01", "end_time": "25:00"},
+        ),
         call(4, "/x", {"season": "NSA", "limit": "any"}, service="maps"),
         call(5, "/x", {"season": "NSA", "limit": None}),
         call(6, "/x", '{"limit":', service="Main"),
@@ -23,7 +34,9 @@ def test_the_gate_reports_every_violation_with_its_kind(spark, tmp_path):
     ]
     verdicts = requests.gate_requests(spark, land(tmp_path, request_log=log * 2), tmp_path / "out")
     assert [row[4] for row in rows_of(verdicts)] == [
-        [], ["category_id", "limit", "offset", "sort_order"], ["end_time", "tag_names", "vintage_dates"],
+        [],
+        ["category_id", "limit", "offset", "sort_order"],
+        ["end_time", "tag_names", "vintage_dates"],
         [], ["season"], ["service"], ["params"], [],
     ]
     output = Output(spark, tmp_path / "out")
@@ -53,7 +66,9 @@ def test_converting_twice_changes_nothing_more(spark, tmp_path):
         "start_time": "02:30",
         "date": "2024-02-30T00:00:00",
     }
-    result = requests.normalize_requests(spark, land(tmp_path, request_log=[call(1, "/x", params), call(2, "/x", texts)]))
+    result = requests.normalize_requests(
+        spark, land(tmp_path, request_log=[call(1, "/x", params), call(2, "/x", texts)])
+    )
     assert rows_of(result, "request_id", "parameter", "wire_text") == [
         (request_id, *item) for request_id in (1, 2) for item in sorted(texts.items())
     ]
@@ -62,7 +77,10 @@ def test_converting_twice_changes_nothing_more(spark, tmp_path):
 
 def test_the_quota_minute_includes_both_of_its_ends(spark, tmp_path):
     seconds = [-0.000001, 0, *[30] * 27, 60, 60, 60.000001]
-    log = [call(n, "/x", None, service="archive", requested_at=NOON + timedelta(seconds=s)) for n, s in enumerate(seconds)]
+    log = [
+        call(n, "/x", None, service="archive", requested_at=NOON + timedelta(seconds=s))
+        for n, s in enumerate(seconds)
+    ]
     audit = rows_of(requests.quota_audit(spark, land(tmp_path, request_log=log * 2)))
     assert [row[3:] for row in audit[-4:]] == [
         (29, False, 0), (30, True, 0), (30, True, 0), (30, True, pytest.approx(29.999999, abs=1e-9))
@@ -72,12 +90,8 @@ def test_the_quota_minute_includes_both_of_its_ends(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_demand_estimates_are_close_to_exact_counts(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = connect(data_dir).execute("""
-        SELECT CAST(requested_at AS DATE), service, count(DISTINCT request_id),
-               count(DISTINCT p ->> 'series_id') FILTER (json_type(p, 'series_id') = 'VARCHAR'),
-               count(DISTINCT client_id)
-        FROM (SELECT *, TRY_CAST(params AS JSON) AS p FROM request_log)
-        GROUP BY ALL ORDER BY ALL""").fetchall()
+    statement = statement_for(requests.series_demand_approx, "exact_demand")
+    exact = connect(data_dir).execute(statement).fetchall()
     close = [(*row[:3], *(pytest.approx(n, rel=0.02) for n in row[3:])) for row in exact]
     assert rows_of(requests.series_demand_approx(spark, data_dir)) == close
 
@@ -85,11 +99,19 @@ def test_demand_estimates_are_close_to_exact_counts(spark, request, tables):
 def test_a_transform_sees_periods_before_the_range_and_refusals_are_kept(spark, tmp_path):
     asked = {"series_id": "S", "frequency": "q", "aggregation_method": "sum", "units": "chg"}
     log = [
-        call(1, "/series/observations", asked | {"observation_start": "2020-04-01", "observation_end": "2020-07-31"}),
-        call(2, "/series/observations", asked | {"sort_order": "desc", "offset": 1, "limit": 10**20}),
+        call(
+            1,
+            "/series/observations",
+            asked | {"observation_start": "2020-04-01", "observation_end": "2020-07-31"},
+        ),
+        call(
+            2, "/series/observations", asked | {"sort_order": "desc", "offset": 1, "limit": 10**20}
+        ),
         call(3, "/series/observations", asked | {"units": "CHG", "series_id": None}),
     ]
-    months = [version(month, "S", f"2020-0{month}-01", month, "2021-01-01") for month in range(1, 10)]
+    months = [
+        version(month, "S", f"2020-0{month}-01", month, "2021-01-01") for month in range(1, 10)
+    ]
     data_dir = land(tmp_path, request_log=log, observations=months, series_catalog=[listed("S")])
     answers = serving.serve_observation_requests(spark, data_dir, tmp_path / "out")
     assert rows_of(answers, "request_id", "position", "obs_date", "value") == [
@@ -97,4 +119,6 @@ def test_a_transform_sees_periods_before_the_range_and_refusals_are_kept(spark,
         (2, 2, day("2020-04-01"), 9.0), (2, 3, day("2020-01-01"), None),
     ]
     refused = Output(spark, tmp_path / "out").quarantine("observation_answers").read()
-    assert rows_of(refused, "request_id", "parameter", "violation") == [(3, "series_id", "missing"), (3, "units", "value")]
+    assert rows_of(refused, "request_id", "parameter", "violation") == [
+        (3, "series_id", "missing"), (3, "units", "value")
+    ]

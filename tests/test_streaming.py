@@ -26,20 +26,24 @@ from tests.tables import NOON, call, day, land, listed, rows_of, version
         (streaming.stream_quota_windows, "request_log", "quota_alerts"),
     ],
 )
-def test_shuffled_files_and_a_crash_change_nothing(spark, odd_dir, tmp_path, monkeypatch, job, source, last_table):
+def test_shuffled_files_and_a_crash_change_nothing(
+    spark, odd_dir, tmp_path, monkeypatch, job, source, last_table
+):
     rows = pq.read_table(f"{odd_dir}/{source}.parquet").to_pylist()
     random.Random(3).shuffle(rows)
-    data_dir = land(tmp_path, series_catalog=pq.read_table(f"{odd_dir}/series_catalog.parquet").to_pylist())
+    data_dir = land(
+        tmp_path, series_catalog=pq.read_table(f"{odd_dir}/series_catalog.parquet").to_pylist()
+    )
     land(tmp_path, **{source: rows[0::3]})
-    append = Table.append
+    upsert = Table.upsert
 
     def crash_before_last_write(table, new_rows):
         if table.path.endswith(last_table):
             raise RuntimeError("stopped on purpose")
-        return append(table, new_rows)
+        return upsert(table, new_rows)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
-        patch.setattr(Table, "append", crash_before_last_write)
+        patch.setattr(Table, "upsert", crash_before_last_write)
         job(spark, data_dir, tmp_path / "out")
 
     land(tmp_path, **{source: rows[1::3] + rows[:50]})
@@ -50,8 +54,12 @@ def test_shuffled_files_and_a_crash_change_nothing(spark, odd_dir, tmp_path, mon
 
 def test_a_late_version_splits_a_run_and_a_correction_joins_it_again(spark, tmp_path):
     def history_after(*rows: dict) -> list[tuple]:
-        history = streaming.stream_vintage_history(spark, land(tmp_path, observations=rows), tmp_path / "out")
-        return [(start.month, value) for start, value in rows_of(history, "realtime_start", "value")]
+        history = streaming.stream_vintage_history(
+            spark, land(tmp_path, observations=rows), tmp_path / "out"
+        )
+        return [
+            (start.month, value) for start, value in rows_of(history, "realtime_start", "value")
+        ]
 
     def published(row_id: int, month: int, value: int) -> dict:
         return version(row_id, "S", "2020-01-01", value, f"2020-0{month}-01")
@@ -62,7 +70,10 @@ def test_a_late_version_splits_a_run_and_a_correction_joins_it_again(spark, tmp_
 
 
 def test_a_withdrawal_removes_its_week(spark, tmp_path):
-    rows = [version(1, "D", "2024-01-07", 1, "2024-02-01"), version(2, "D", "2024-01-08", 2, "2024-02-01")]
+    rows = [
+        version(1, "D", "2024-01-07", 1, "2024-02-01"),
+        version(2, "D", "2024-01-08", 2, "2024-02-01"),
+    ]
     data_dir = land(tmp_path, series_catalog=[listed("D", "d")], observations=rows)
     assert streaming.stream_period_aggregates(spark, data_dir, tmp_path / "out").count() == 2
     land(tmp_path, observations=[version(3, "D", "2024-01-08", 2, "2024-02-01", "2024-03-01")])
@@ -76,12 +87,19 @@ def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
 
 
 def test_live_alerts_count_a_repeated_call_once(spark, tmp_path):
-    burst = [call(n, "/x", None, service="archive", requested_at=NOON + timedelta(seconds=n)) for n in range(31)]
+    burst = [
+        call(n, "/x", None, service="archive", requested_at=NOON + timedelta(seconds=n))
+        for n in range(31)
+    ]
     land(tmp_path, request_log=burst[:20])
     data_dir = land(tmp_path, request_log=burst[10:])
     utc = spark.newSession()
     utc.conf.set("spark.sql.session.timeZone", "UTC")
     alerts = live_quota_alerts(Landed(utc, data_dir).stream("request_log", 1), "1 hour")
     writer = alerts.writeStream.format("memory").queryName("alerts").outputMode("update")
-    writer.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start().awaitTermination()
-    assert rows_of(utc.table("alerts")) == rows_of(streaming.stream_quota_windows(spark, data_dir)) != []
+    writer.option(
+        "checkpointLocation", str(tmp_path / "progress")
+    ).trigger(availableNow=True).start().awaitTermination()
+    assert rows_of(utc.table("alerts")) == rows_of(
+        streaming.stream_quota_windows(spark, data_dir)
+    ) != []

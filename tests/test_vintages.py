@@ -11,7 +11,9 @@ OPEN = day("9999-12-31")
 
 
 def snapshot(response_id: int, seen_on: str, values: dict[str, str]) -> dict:
-    entries = [{"date": d, "value": value, "realtime_start": seen_on} for d, value in values.items()]
+    entries = [
+        {"date": d, "value": value, "realtime_start": seen_on} for d, value in values.items()
+    ]
     return response(response_id, "observations", {"observations": entries}, series_id="S")
 
 
@@ -22,7 +24,9 @@ def test_the_store_cuts_overlaps_and_quarantines_inverted_versions(spark, tmp_pa
         version(3, "S", "2020-01-01", 2, "2020-03-01", "2020-02-15"),
         version(4, "S", "2020-01-01", ".", "2020-04-01", "2020-04-30"),
     ]
-    store = vintages.build_observation_store(spark, land(tmp_path, observations=rows * 2), tmp_path / "out")
+    store = vintages.build_observation_store(
+        spark, land(tmp_path, observations=rows * 2), tmp_path / "out"
+    )
     assert [row[2:] for row in rows_of(store)] == [
         (day("2020-02-01"), day("2020-03-31"), 1.5, True, 2),
         (day("2020-04-01"), day("2020-04-30"), None, False, 1),
@@ -32,12 +36,19 @@ def test_the_store_cuts_overlaps_and_quarantines_inverted_versions(spark, tmp_pa
 
 
 def test_a_withdrawal_hides_an_older_row_that_looks_open(spark, tmp_path):
-    rows = [version(2, "S", "2020-01-01", 1, "2020-02-01"), version(1, "S", "2020-01-01", 2, "2020-03-01", "2020-03-31")]
+    rows = [
+        version(2, "S", "2020-01-01", 1, "2020-02-01"),
+        version(1, "S", "2020-01-01", 2, "2020-03-01", "2020-03-31"),
+    ]
     data_dir = land(tmp_path, observations=rows)
     assert rows_of(vintages.latest_release(spark, data_dir)) == []
-    known = vintages.as_of_dates(spark, data_dir, dates="2020-01-31, 2020-2-29,2020-03-31,2020-04-01")
+    known = vintages.as_of_dates(
+        spark, data_dir, dates="2020-01-31, 2020-2-29,2020-03-31,2020-04-01"
+    )
     assert rows_of(known, "as_of", "value") == [(day("2020-02-29"), 1.0), (day("2020-03-31"), 2.0)]
-    assert rows_of(vintages.as_of_dates(spark, data_dir, dates=[day("2020-02-01"), None]), "value") == [(1.0,)]
+    assert rows_of(
+        vintages.as_of_dates(spark, data_dir, dates=[day("2020-02-01"), None]), "value"
+    ) == [(1.0,)]
 
 
 @pytest.mark.parametrize("dates", ["2023-02-29", "2023-01-01;2023-02-01", "", []])
