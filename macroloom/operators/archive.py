@@ -27,9 +27,8 @@ def records_of_type(records: DataFrame, *record_types: str, **columns: Column) -
     """``record_id``, ``parent_id``, ``seq``, ``title`` and further columns of some record types."""
     chosen = records.where(F.col("record_type").isin(*record_types))
     more = (column.alias(name) for name, column in columns.items())
-    return chosen.select(
-        "record_id", "parent_id", "seq", main_title().alias("title"), *more
-    ).distinct()
+    flat = chosen.select("record_id", "parent_id", "seq", main_title().alias("title"), *more)
+    return flat.distinct()
 
 
 def _by_seq() -> list[Column]:

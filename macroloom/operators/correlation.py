@@ -25,9 +25,8 @@ def correlations(
     calendar day. The dates of a cell are therefore reduced where the cell is formed, and only
     finished cells are shuffled.
     """
-    histories = readings.join(members, "series_id", "semi").groupBy("series_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("obs_date", "value"))).alias("history")
-    )
+    history = F.map_from_entries(F.collect_list(F.struct("obs_date", "value"))).alias("history")
+    histories = readings.join(members, "series_id", "semi").groupBy("series_id").agg(history)
     banded = materialize(
         number_rows(members, group, ["series_id"])
         .join(histories, "series_id")

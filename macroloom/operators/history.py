@@ -11,9 +11,9 @@ from macroloom.operators.vintages import (
     VERSION,
     by_vintage,
     day_before_next,
+    of_series,
     value_runs,
 )
-from macroloom.operators.winners import latest_per_key
 
 
 def sightings(entries: DataFrame) -> DataFrame:
@@ -51,11 +51,15 @@ def history_changes(stored: DataFrame, seen: DataFrame) -> DataFrame:
     Only sightings after an observation's newest stored version count. Those that merely confirm
     that version change nothing, so applying the same sightings again gives no rows.
     """
-    newest = latest_per_key(
-        stored.select(*VERSION, "realtime_end", "value").join(seen, OBSERVATION, "semi"),
-        OBSERVATION,
-        ["realtime_start"],
-    ).toDF(*OBSERVATION, "stored_start", "stored_end", "stored_value")
+    newest = (
+        of_series(stored, seen)
+        .groupBy(OBSERVATION)
+        .agg(
+            F.max("realtime_start").alias("stored_start"),
+            F.max_by("realtime_end", "realtime_start").alias("stored_end"),
+            F.max_by("value", "realtime_start").alias("stored_value"),
+        )
+    )
     day = F.col("realtime_start")
     covered = F.coalesce(day <= F.col("stored_end"), F.lit(False))
     confirms = covered & F.col("value").eqNullSafe(F.col("stored_value"))

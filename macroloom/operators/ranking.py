@@ -32,8 +32,8 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     )
     if not last_slice:
         # Spark found the rows few enough for one slice, so there are no slices to line up.
-        in_group = Window.partitionBy(*group)
-        return sliced.coalesce(1).select(
+        in_group = Window.partitionBy("_slice", *group)
+        return sliced.select(
             *rows.columns,
             F.row_number().over(in_group.orderBy("_row")).cast("bigint").alias("position"),
             F.count("*").over(in_group).alias("group_size"),

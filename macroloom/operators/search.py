@@ -80,7 +80,8 @@ def wildcard_hits(patterns: DataFrame, names: DataFrame, name: str) -> DataFrame
     needed = materialize(_fragments(literal.withColumn("length", longest_fit)))
     marked = names.select(name, F.concat(edge, F.lower(name), edge).alias("text"))
     held = _fragments(marked.withColumn("length", F.explode(lengths)))
-    index = materialize(held.join(needed.select("fragment").distinct(), "fragment", "semi"))
+    asked = needed.select("fragment").distinct()
+    index = materialize(lookup_join(held, asked, ["fragment"], spread_by=name))
     probes = (
         needed.join(index.groupBy("fragment").count(), "fragment", "left")
         .groupBy("pattern")

@@ -4,29 +4,15 @@ A few questions make most calls. So requests are first reduced to their distinct
 question is answered once, and only the finished pages are handed back to the requests.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Any
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.core import choose
-from macroloom.functions.parameters import WHOLE_NUMBER, Rule, one_of
-from macroloom.operators.ranking import (
-    SORT_ORDERS,
-    Order,
-    in_direction,
-    leading_rows,
-    number_rows,
-    page_number,
-)
-from macroloom.operators.validation import logged_requests, violation_entry
+from macroloom.operators.ranking import Order, in_direction, leading_rows, number_rows, page_number
 from macroloom.sources.scratch import materialize, materialize_for_join
 
-PAGING = {"limit": WHOLE_NUMBER, "offset": WHOLE_NUMBER}
-SORTED_PAGING = {**PAGING, "sort_order": one_of(SORT_ORDERS)}
-
 # Rows in a page when a request gives no limit, or 0.
 LIST_LIMIT = 1_000
 OBSERVATION_LIMIT = 100_000
@@ -36,60 +22,6 @@ _BEYOND_ANY_TABLE = 2**52
 _POSITIONS_PER_BLOCK = 256
 
 
-@dataclass(frozen=True)
-class Batch:
-    """Requests split by their parameters."""
-
-    accepted: DataFrame
-    """``request_id`` and one typed column per parameter."""
-
-    refused: DataFrame
-    """One row per request and offending ``parameter``, with ``violation`` and ``reason``."""
-
-
-@dataclass(frozen=True)
-class Signature:
-    """The parameters that a kind of request takes. Null and other parameters are ignored."""
-
-    required: Mapping[str, Rule]
-    optional: Mapping[str, Rule] = field(default_factory=dict)
-    defaults: Mapping[str, Any] = field(default_factory=dict)
-
-    def read(self, log: DataFrame, only: Column | None = None, kept: Sequence[str] = ()) -> Batch:
-        """Check and type the requests; ``only`` picks some by their ``parameters`` map."""
-        rules = {**self.required, **self.optional}
-        given = {name: F.col("parameters")[name] for name in rules}
-        problems = [self._problem(name, rules[name], given[name]) for name in rules]
-        unreadable = violation_entry(F.lit("params"), F.lit("value"), "must be one JSON object")
-        found = F.when(F.col("parameters").isNull(), F.array(unreadable))
-        checked = (
-            logged_requests(log, *kept)
-            .withColumns({name: rule.value(given[name]) for name, rule in rules.items()})
-            .withColumn("problems", found.otherwise(F.array_compact(F.array(*problems))))
-            .withColumn("picked", F.lit(True) if only is None else F.coalesce(only, F.lit(True)))
-        )
-        # Materializing parses the JSON once, however often the batch is used and filtered.
-        checked = materialize(checked.drop("parameters")).where("picked")
-        accepted = checked.where(F.size("problems") == 0).select("request_id", *kept, *rules)
-        defaults = {name: F.coalesce(name, F.lit(value)) for name, value in self.defaults.items()}
-        refused = checked.select("request_id", "params", F.inline("problems"))
-        return Batch(accepted.withColumns(defaults), refused)
-
-    def _problem(self, name: str, rule: Rule, given: Column) -> Column:
-        kind = (
-            F.when(given.isNull(), "missing" if name in self.required else None)
-            .when(given["type"].isin(*rule.readers), "value")
-            .otherwise("type")
-        )
-        entry = violation_entry(F.lit(name), kind, f"must be {rule.expected}")
-        return F.when(F.col(name).isNull() & kind.isNotNull(), entry)
-
-
-def calls_to(log: DataFrame, *endpoints: str) -> DataFrame:
-    """The logged calls to some endpoints."""
-    return log.where(F.col("endpoint").isin(*endpoints))
-
-
 def descending() -> Column:
     """Whether a request's ``sort_order`` is descending; the default is ascending."""
     return F.col("sort_order").eqNullSafe("desc")
@@ -139,9 +71,15 @@ def pose(requests: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
     return keyed, keyed.select("question", *columns).distinct()
 
 
-def pose_paged(requests: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """Like ``pose``; a question also has its ``reach``, the last position that anyone asks for."""
-    keyed = requests.withColumn("question", digest(*columns))
+def pose_paged(
+    requests: DataFrame, *columns: str, default_limit: int = LIST_LIMIT
+) -> tuple[DataFrame, DataFrame]:
+    """``pose`` for requests that share a question whatever their page.
+
+    The requests get the bounds of their page, and a question its ``reach``: the last position
+    that anyone asks for.
+    """
+    keyed = with_page(requests, default_limit).withColumn("question", digest(*columns))
     reach = F.max("last_position").alias("reach")
     return keyed, materialize(keyed.groupBy("question", *columns).agg(reach))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.core import text_array
 from macroloom.functions.parsing import to_instant
-from macroloom.operators.joins import salted_join
+from macroloom.operators.joins import lookup_join, salted_join
 from macroloom.operators.winners import most_common
 from macroloom.sources.scratch import materialize
 
@@ -64,6 +64,7 @@ def tag_facets(
     tag, wanted_tags = F.col("tag_name"), text_array(wanted)
     deciding = series_tags.where(F.array_contains(text_array([*wanted, *excluded]), tag))
     carried = deciding.groupBy("series_id").agg(F.collect_set(tag).alias("tags"))
+    is_wanted = F.array_contains(wanted_tags, tag)
     selected = passes_tags(F.col("tags"), wanted_tags, text_array(excluded))
     return (
         members.join(carried, "series_id", "left")
@@ -72,9 +73,7 @@ def tag_facets(
         .groupBy(*group, *facet)
         .agg(
             F.count("*").alias("series_count"),
-            F.when(
-                ~F.array_contains(wanted_tags, tag), F.count_if("selected")
-            ).alias("related_count"),
+            F.when(~is_wanted, F.count_if("selected")).alias("related_count"),
             F.max("popularity").alias("popularity"),
         )
     )
@@ -87,9 +86,12 @@ def passes_tags(tags: Column, wanted: Column, excluded: Column) -> Column:
 
 
 def asked_tags(series_tags: DataFrame, selections: DataFrame) -> DataFrame:
-    """Per series, as ``tags``, those of its tags that some selection wants or excludes."""
+    """Per series, as ``tags``, those of its tags that some selection wants or excludes.
+
+    A list is no longer than the selections' vocabulary, however many tag rows a series has.
+    """
     terms = selections.select(F.explode(F.concat(*SELECTION)).alias("tag_name"))
-    asked = series_tags.join(terms.distinct(), "tag_name", "semi")
+    asked = lookup_join(series_tags, terms.distinct(), ["tag_name"], spread_by="series_id")
     return asked.groupBy("series_id").agg(F.collect_set("tag_name").alias("tags"))
 
 

@@ -26,6 +26,16 @@ def violation_entry(parameter: Column, kind: Column, reason: str) -> Column:
     )
 
 
+def sole_violation(condition: Column, parameter: str, reason: str) -> Column:
+    """A list of one violation for the requests that meet a condition, null for the others."""
+    return F.when(condition, F.array(violation_entry(F.lit(parameter), F.lit("value"), reason)))
+
+
+def unreadable_params() -> Column:
+    """The violation of requests whose params could not be read at all."""
+    return sole_violation(F.col("parameters").isNull(), "params", "must be one JSON object")
+
+
 def violations(rules: ServiceRules) -> Column:
     """All violations among a request's ``parameters``, sorted by parameter, not just the first."""
     names_by_rule: dict[tuple[str, Rule], list[str]] = defaultdict(list)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.parsing import to_number
 from macroloom.functions.periods import OPEN_END, OPEN_START
 from macroloom.operators.joins import join_days
+from macroloom.sources.scratch import materialize_and_weigh
 
 OBSERVATION = ["series_id", "obs_date"]
 VERSION = [*OBSERVATION, "realtime_start"]
@@ -27,6 +28,16 @@ def by_vintage(key: Sequence[str] = OBSERVATION) -> WindowSpec:
     return Window.partitionBy(*key).orderBy("realtime_start")
 
 
+def of_series(observations: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of at least the series in ``wanted``, to spare an aggregate needless work.
+
+    If those series measure few enough to broadcast, the others are dropped in the scan. If not,
+    all rows stay, since joining the raw rows of a hot series would cost more than it saves.
+    """
+    ids, is_small = materialize_and_weigh(wanted.select("series_id").distinct())
+    return observations.join(F.broadcast(ids), "series_id", "semi") if is_small else observations
+
+
 def versions(observations: DataFrame, *extra: Column) -> DataFrame:
     """One row per version with its ``realtime_end``, numeric ``value`` and ``extra`` aggregates."""
     numeric = observations.withColumn("value", to_number(F.col("value")))
@@ -130,9 +141,8 @@ def value_runs(version_rows: DataFrame) -> DataFrame:
 
 def vintage_days(observations: DataFrame) -> DataFrame:
     """The distinct ``series_id`` and ``vintage_date`` on which something was published."""
-    return observations.select(
-        "series_id", F.col("realtime_start").alias("vintage_date")
-    ).distinct()
+    days = observations.select("series_id", F.col("realtime_start").alias("vintage_date"))
+    return days.distinct()
 
 
 def snapshots(periods: DataFrame, days: DataFrame) -> DataFrame:

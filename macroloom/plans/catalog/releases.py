@@ -52,9 +52,8 @@ def release_table_values(
     day = as_date(observation_date, "observation_date")
     landed = Landed(spark, data_dir)
     placed = element_ancestry(landed["release_elements"]).where(F.col("walk_end") != CYCLE)
-    subtree_sizes = placed.select(
-        F.explode("path.id").alias("element_id")
-    ).groupBy("element_id").count()
+    passed_through = placed.select(F.explode("path.id").alias("element_id"))
+    subtree_sizes = passed_through.groupBy("element_id").count()
     values = current_rows(landed["observations"].where(F.col("obs_date") == day))
     return (
         placed.join(values.select("series_id", "value"), "series_id", "left")

@@ -43,15 +43,14 @@ def upsert_series_catalog(
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     table = output.table("series_catalog", _NEWEST_SERIES_RECORD)
-    with screened(
-        payloads.parse_series(landed["api_responses"]), output, "series_catalog"
-    ) as parsed:
+    if not table.exists():
+        listed = _never_fetched(typed_catalog(landed["series_catalog"]))
+        table.replace(listed.withColumn("was_listed", F.lit(True)))
+    responses = landed["api_responses"]
+    with screened(payloads.parse_series(responses), output, "series_catalog") as parsed:
         fetched = payloads.series_rows(parsed).withColumns(
             {"release_id": F.lit(None).cast("bigint"), "was_listed": F.lit(False)}
         )
-        if not table.exists():
-            listed = _never_fetched(typed_catalog(landed["series_catalog"]))
-            table.replace(listed.withColumn("was_listed", F.lit(True)))
         table.upsert(fetched)
     action = (
         F.when(~F.col("was_listed"), "inserted")
@@ -87,9 +86,8 @@ def load_categories(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = output.table("categories", _LAST_FETCHED_CATEGORY)
     if not table.exists():
         table.replace(_never_fetched(landed["categories"]))
-    with screened(
-        payloads.parse_categories(landed["api_responses"]), output, "categories"
-    ) as parsed:
+    responses = landed["api_responses"]
+    with screened(payloads.parse_categories(responses), output, "categories") as parsed:
         no_links = F.lit(None).cast("array<bigint>")
         table.upsert(payloads.category_rows(parsed).withColumn("related_ids", no_links))
     return table.read().drop("related_ids", "position")

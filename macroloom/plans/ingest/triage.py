@@ -19,10 +19,10 @@ def triage_responses(
     folder per kind, and the others to ``quarantine/responses`` with their payload.
     """
     output = Output(spark, output_dir)
-    is_usable = F.col("outcome") == OK
+    usable = output.table("usable_responses", folder_by=["kind"])
+    failed = output.quarantine("responses")
     with cached(triage(Landed(spark, data_dir)["api_responses"].distinct())) as triaged:
-        usable = output.table("usable_responses", folder_by=["kind"]).replace(
-            triaged.where(is_usable)
-        ).read()
-        failed = output.quarantine("responses").replace(triaged.where(~is_usable)).read()
-    return usable.unionByName(failed).select("response_id", "kind", "outcome", "entry_count")
+        usable.replace(triaged.where(F.col("outcome") == OK))
+        failed.replace(triaged.where(F.col("outcome") != OK))
+    verdicts = usable.read().unionByName(failed.read())
+    return verdicts.select("response_id", "kind", "outcome", "entry_count")

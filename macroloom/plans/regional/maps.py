@@ -53,10 +53,8 @@ def latest_regional_map(
         "value",
         F.try_divide(F.col("value") - low, high - low).alias("shade"),
     )
-    stored = Output(spark, output_dir).table("latest_maps").replace(
-        with_geometry(maps, shapes)
-    ).read()
-    return stored.select(maps.columns)
+    table = Output(spark, output_dir).table("latest_maps")
+    return table.replace(with_geometry(maps, shapes)).read().select(maps.columns)
 
 
 def regional_range_panel(
@@ -90,13 +88,12 @@ def regional_growth_map(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)
     listings, region = landed["regional_values"], [*GROUP, "region_name"]
     year_before = Window.partitionBy(region).orderBy(F.year("period_date")).rangeBetween(-1, -1)
+    base = F.max("avg_value").over(year_before)
     annual = resample(regional_entries(listings), region, ["a"]).select(
         *region,
         F.col("period_date").alias("year_start"),
         F.col("avg_value").alias("annual_value"),
-        percent_change(
-            F.col("avg_value"), F.max("avg_value").over(year_before)
-        ).alias("pct_change"),
+        percent_change(F.col("avg_value"), base).alias("pct_change"),
     )
     maps = listings.select(*GROUP, F.trunc("obs_date", "year").alias("year_start")).distinct()
     attached = attach_to_shapes(maps, annual, landed["region_shapes"], maps.columns)

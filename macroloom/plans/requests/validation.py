@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from macroloom.operators.validation import (
     logged_requests,
-    violation_entry,
+    sole_violation,
+    unreadable_params,
     violation_rows,
     violations,
 )
@@ -47,21 +48,19 @@ def gate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = N
     output = Output(spark, output_dir)
     log = Landed(spark, data_dir)["request_log"]
     requests = logged_requests(log, "requested_at", "client_id", "service", "endpoint")
-    clean = F.size("violations") == 0
+    accepted, refused = output.table("accepted_requests"), output.quarantine("requests")
     with cached(requests.withColumn("violations", _all_violations()).drop("parameters")) as checked:
-        accepted = output.table("accepted_requests").replace(
-            checked.where(clean).drop("violations")
-        ).read()
-        offences = checked.select("*", F.inline("violations")).drop("violations")
-        refused = output.quarantine("requests").replace(offences).read()
-    output.table("violation_counts").replace(_counted(refused))
+        accepted.replace(checked.where(F.size("violations") == 0).drop("violations"))
+        refused.replace(checked.select("*", F.inline("violations")).drop("violations"))
+    offences = refused.read()
+    output.table("violation_counts").replace(_counted(offences))
 
     request = ["request_id", "service", "endpoint"]
-    refusals = refused.groupBy(request).agg(
+    refusals = offences.groupBy(request).agg(
         F.lit(False).alias("accepted"),
         F.sort_array(F.collect_list("parameter")).alias("bad_parameters"),
     )
-    return refusals.union(accepted.select(*request, F.lit(True), F.array()))
+    return refusals.union(accepted.read().select(*request, F.lit(True), F.array()))
 
 
 def violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +76,9 @@ def _counted(offences: DataFrame) -> DataFrame:
 
 def _all_violations() -> Column:
     """A request's violations. An unknown service or unreadable params are the only one."""
-    return (
-        F.when(~F.col("service").isin(*rules.SERVICES), _sole("service", "is not a known service"))
-        .when(F.col("parameters").isNull(), _sole("params", "must be one JSON object"))
-        .otherwise(violations(rules.SERVICES))
+    unknown = ~F.col("service").isin(*rules.SERVICES)
+    return F.coalesce(
+        sole_violation(unknown, "service", "is not a known service"),
+        unreadable_params(),
+        violations(rules.SERVICES),
     )
-
-
-def _sole(parameter: str, reason: str) -> Column:
-    return F.array(violation_entry(F.lit(parameter), F.lit("value"), reason))

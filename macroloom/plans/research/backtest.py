@@ -37,23 +37,21 @@ def realtime_forecast_backtest(
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     observations, catalog = landed["observations"], landed["series_catalog"]
     known = known_on(observations, days).dropna(subset="value").withColumnRenamed("as_of", "origin")
-    fits = output.table("backtest_fits").replace(
-        _fit_changes(monthly_points(known, catalog))
-    ).read()
+    fits = _fit_changes(monthly_points(known, catalog))
+    fits = output.table("backtest_fits").replace(fits).read()
     outcomes = monthly_points(first_releases(observations), catalog).select(
         "series_id", F.col("obs_date").alias("target_date"), F.col("value").alias("actual")
     )
     level = F.col("last_value")
-    forecasts = output.table("backtest_forecasts").replace(
-        fits.join(outcomes, ["series_id", "target_date"], "left").select(
-            *_FIT,
-            "target_date",
-            "train_count",
-            (level + F.col("intercept") + F.col("slope") * F.col("last_change")).alias("forecast"),
-            level.alias("naive_forecast"),
-            "actual",
-        )
-    ).read()
+    forecasts = fits.join(outcomes, ["series_id", "target_date"], "left").select(
+        *_FIT,
+        "target_date",
+        "train_count",
+        (level + F.col("intercept") + F.col("slope") * F.col("last_change")).alias("forecast"),
+        level.alias("naive_forecast"),
+        "actual",
+    )
+    forecasts = output.table("backtest_forecasts").replace(forecasts).read()
     errors = forecast_errors(F.col("forecast"), F.col("naive_forecast"))
     output.table("backtest_errors").replace(forecasts.groupBy("series_id").agg(*errors))
     return forecasts

@@ -1,6 +1,6 @@
 """Several series on one date axis."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.operators.catalog import by_popularity, popularity_key
@@ -23,7 +23,7 @@ def aligned_panel(spark: SparkSession, data_dir: str, *, width: int = 3) -> Data
     with_data = landed["series_catalog"].join(rows.select("series_id").distinct(), "series_id")
     candidates = landed["series_categories"].distinct().join(with_data, "series_id")
 
-    def by_place(column: str, prefix: str) -> list:
+    def by_place(column: str, prefix: str) -> list[Column]:
         return [
             F.max(F.when(F.col("position") == place, F.col(column))).alias(f"{prefix}_{place}")
             for place in places

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.parameters import WHOLE_NUMBER, one_of
 from macroloom.operators import archive, serving
+from macroloom.operators.endpoints import Endpoint
+from macroloom.operators.joins import lookup_join
 from macroloom.operators.ranking import number_rows
-from macroloom.operators.serving import Signature
 from macroloom.operators.unions import union_all
 from macroloom.sources.tables import Landed
 
-ARCHIVE_REQUEST = Signature(
-    required={},
+ARCHIVE_REQUEST = Endpoint(
+    None,
     optional={"limit": WHOLE_NUMBER, "page": WHOLE_NUMBER, "role": one_of(archive.NAME_ROLES)},
+    kept=["endpoint"],
 )
 
 _ANY_ROLE = "any"
@@ -26,7 +28,7 @@ def serve_archive_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landed = Landed(spark, data_dir)
     calls = landed["request_log"].where(F.col("service") == "archive")
-    accepted = ARCHIVE_REQUEST.read(calls, kept=["endpoint"]).accepted
+    accepted = ARCHIVE_REQUEST.read(calls).accepted
     size = F.coalesce(F.nullifzero("limit"), F.lit(archive.PAGE_SIZE))
     role = F.when(F.col("endpoint").startswith("/author/"), F.coalesce("role", F.lit(_ANY_ROLE)))
     # A page too far out to be counted in 64 bits holds nothing.
@@ -35,8 +37,9 @@ def serve_archive_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         "question", F.concat_ws("?", "endpoint", role)
     )
     asked = requests.select("question").distinct()
-    entries = _list_entries(landed["archive_records"]).join(asked, "question", "semi")
-    ranked = number_rows(entries, ["question"], [F.col("place").asc_nulls_last(), "entry_id"])
+    entries = _list_entries(landed["archive_records"])
+    matches = lookup_join(entries, asked, ["question"], spread_by="entry_id")
+    ranked = number_rows(matches, ["question"], [F.col("place").asc_nulls_last(), "entry_id"])
     return serving.hand_out_pages(requests, ranked).select(
         "request_id", "position", "entry_id", "name", F.col("group_size").alias("entry_count")
     )

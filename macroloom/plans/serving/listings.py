@@ -1,5 +1,7 @@
 """Requests for filtered, ordered pages of series."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from macroloom.functions.clock import clock_text, epoch_micros
 from macroloom.functions.core import choose
 from macroloom.functions.parameters import CLOCK, TAG_LIST, TEXT, WHOLE_NUMBER, one_of
 from macroloom.operators import catalog, serving
+from macroloom.operators.endpoints import PAGING, SORTED_PAGING, Endpoint
 from macroloom.operators.joins import salted_join
 from macroloom.operators.ranking import top_rows
-from macroloom.operators.serving import PAGING, SORTED_PAGING, Signature
 from macroloom.operators.tags import asked_tags, passes_tags
 from macroloom.sources.output import Output
 from macroloom.sources.scratch import materialize
@@ -23,18 +25,23 @@ _LISTING_OPTIONS = {
     "order_by": one_of(catalog.SERIES_ORDERS),
     **SORTED_PAGING,
 }
-_LISTING_DEFAULTS = {
-    "tag_names": [], "exclude_tag_names": [], "order_by": "series_id", "sort_order": "asc"
-}
 
-CATEGORY_SERIES_REQUEST = Signature(
-    {"category_id": WHOLE_NUMBER}, _LISTING_OPTIONS, _LISTING_DEFAULTS
+CATEGORY_SERIES_REQUEST = Endpoint(
+    "/category/series",
+    required={"category_id": WHOLE_NUMBER},
+    optional=_LISTING_OPTIONS,
+    defaults={
+        "tag_names": [],
+        "exclude_tag_names": [],
+        "order_by": "series_id",
+        "sort_order": "asc",
+    },
 )
-RELEASE_SERIES_REQUEST = Signature(
-    {"release_id": WHOLE_NUMBER}, _LISTING_OPTIONS, _LISTING_DEFAULTS
+RELEASE_SERIES_REQUEST = replace(
+    CATEGORY_SERIES_REQUEST, path="/release/series", required={"release_id": WHOLE_NUMBER}
 )
-UPDATES_REQUEST = Signature(
-    required={},
+UPDATES_REQUEST = Endpoint(
+    "/series/updates",
     optional={"start_time": CLOCK, "end_time": CLOCK, **PAGING},
     defaults={"start_time": "00:00", "end_time": "23:59"},
 )
@@ -49,21 +56,17 @@ def serve_category_series(
     requests are written to ``quarantine/category_series``.
     """
     landed = Landed(spark, data_dir)
-    batch = CATEGORY_SERIES_REQUEST.read(
-        serving.calls_to(landed["request_log"], "/category/series")
-    )
-    Output(spark, output_dir).quarantine("category_series").replace(batch.refused)
+    accepted, refused = CATEGORY_SERIES_REQUEST.read(landed["request_log"])
+    Output(spark, output_dir).quarantine("category_series").replace(refused)
     members = landed["series_categories"].distinct().join(landed["series_catalog"], "series_id")
-    return _series_pages(batch.accepted, members, "category_id", landed["series_tags"])
+    return _series_pages(accepted, members, "category_id", landed["series_tags"])
 
 
 def serve_release_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for the series of a release, with the same options as for a category."""
     landed = Landed(spark, data_dir)
-    batch = RELEASE_SERIES_REQUEST.read(serving.calls_to(landed["request_log"], "/release/series"))
-    return _series_pages(
-        batch.accepted, landed["series_catalog"], "release_id", landed["series_tags"]
-    )
+    accepted = RELEASE_SERIES_REQUEST.read(landed["request_log"]).accepted
+    return _series_pages(accepted, landed["series_catalog"], "release_id", landed["series_tags"])
 
 
 def _series_pages(
@@ -71,7 +74,7 @@ def _series_pages(
 ) -> DataFrame:
     """Each request's page of the catalogue rows ``members`` that belong to its ``owner`` id."""
     options = [name for name in _LISTING_OPTIONS if name not in PAGING]
-    requests, questions = serving.pose_paged(serving.with_page(accepted), owner, *options)
+    requests, questions = serving.pose_paged(accepted, owner, *options)
     series = materialize(
         catalog.typed_catalog(members)
         .select(owner, *catalog.SERIES_ORDERS)
@@ -106,10 +109,8 @@ def serve_series_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     Only those are joined to the windows, however large the catalogue is.
     """
     landed = Landed(spark, data_dir)
-    batch = UPDATES_REQUEST.read(serving.calls_to(landed["request_log"], "/series/updates"))
-    requests, windows = serving.pose_paged(
-        serving.with_page(batch.accepted), "start_time", "end_time"
-    )
+    accepted = UPDATES_REQUEST.read(landed["request_log"]).accepted
+    requests, windows = serving.pose_paged(accepted, "start_time", "end_time")
     deepest = windows.agg(F.max("reach")).first()[0] or 1
     updated, newest_first = F.col("last_updated"), [F.desc("last_updated"), "series_id"]
     updates = catalog.typed_catalog(landed["series_catalog"]).where(updated.isNotNull())

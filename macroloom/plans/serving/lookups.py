@@ -7,12 +7,12 @@ from macroloom.functions.core import lookup
 from macroloom.functions.parameters import TEXT, WHOLE_NUMBER
 from macroloom.operators.catalog import release_sources
 from macroloom.operators.categories import category_relations
-from macroloom.operators.serving import Signature, calls_to
+from macroloom.operators.endpoints import Endpoint
 from macroloom.operators.unions import union_all
 from macroloom.operators.validation import logged_requests
 from macroloom.sources.tables import Landed
 
-CATEGORY_REQUEST = Signature(required={"category_id": WHOLE_NUMBER})
+CATEGORY_REQUEST = Endpoint(None, required={"category_id": WHOLE_NUMBER}, kept=["endpoint"])
 
 _RELATIONS = {"/category/children": "child", "/category/related": "related"}
 
@@ -42,10 +42,8 @@ def serve_entity_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     well_formed = F.when(entity == "series", TEXT.value(given).isNotNull()).otherwise(
         WHOLE_NUMBER.value(given).isNotNull()
     )
-    requests = logged_requests(
-        calls_to(landed["request_log"], *(f"/{e}" for e in names)), "endpoint"
-    )
-    asked = requests.select(
+    calls = landed["request_log"].where(F.col("endpoint").isin([f"/{name}" for name in names]))
+    asked = logged_requests(calls, "endpoint").select(
         "request_id", entity.alias("entity"), F.when(well_formed, given["text"]).alias("entity_id")
     )
     failure = F.when(F.col("entity_id").isNull(), "refused").otherwise("not_found")
@@ -57,8 +55,8 @@ def serve_entity_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for a category's children or for its related categories."""
     landed = Landed(spark, data_dir)
-    calls = calls_to(landed["request_log"], *_RELATIONS)
-    requests = CATEGORY_REQUEST.read(calls, kept=["endpoint"]).accepted
+    calls = landed["request_log"].where(F.col("endpoint").isin(*_RELATIONS))
+    requests = CATEGORY_REQUEST.read(calls).accepted
     links = category_relations(landed["categories"])
     asked = requests.withColumn("relation", lookup(_RELATIONS, F.col("endpoint")))
     return asked.join(links, ["category_id", "relation"]).select("request_id", *links.columns)

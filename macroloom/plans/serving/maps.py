@@ -7,9 +7,9 @@ from macroloom.functions.parameters import DATE, TEXT, one_of, one_of_in_any_cas
 from macroloom.functions.periods import AGGREGATION_METHODS, MONTH_PERIODS
 from macroloom.functions.units import UNIT_CODES
 from macroloom.operators import maps, serving
+from macroloom.operators.endpoints import Endpoint
 from macroloom.operators.joins import lookup_join, salted_join
 from macroloom.operators.maps import CROSS_SECTION, GROUP
-from macroloom.operators.serving import Signature
 from macroloom.operators.timeseries import convert
 from macroloom.sources.output import Output
 from macroloom.sources.scratch import materialize
@@ -18,10 +18,11 @@ from macroloom.sources.tables import Landed
 # What a regional request must match in the listings.
 _MEASURE = [*GROUP, "season", "units"]
 
-MAP_SERIES_REQUEST = Signature(required={"series_id": TEXT}, optional={"date": DATE})
-SERIES_GROUP_REQUEST = Signature(required={"series_id": TEXT})
-SHAPES_REQUEST = Signature(required={"shape": one_of(maps.REGION_TYPES)})
-REGIONAL_REQUEST = Signature(
+MAP_SERIES_REQUEST = Endpoint("/series/data", required={"series_id": TEXT}, optional={"date": DATE})
+SERIES_GROUP_REQUEST = Endpoint("/series/group", required={"series_id": TEXT})
+SHAPES_REQUEST = Endpoint("/shapes/file", required={"shape": one_of(maps.REGION_TYPES)})
+REGIONAL_REQUEST = Endpoint(
+    "/regional/data",
     required={
         **dict.fromkeys(_MEASURE, TEXT),
         "date": DATE,
@@ -40,12 +41,10 @@ def serve_map_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for the map of a series' group, on a date or else on its newest date."""
     landed = Landed(spark, data_dir)
     listings = landed["regional_values"]
-    batch = MAP_SERIES_REQUEST.read(serving.calls_to(landed["request_log"], "/series/data"))
+    accepted = MAP_SERIES_REQUEST.read(landed["request_log"]).accepted
     dates = listings.select(CROSS_SECTION).distinct()
     newest = dates.groupBy(GROUP).agg(F.max("obs_date").alias("newest"))
-    requests = lookup_join(
-        _with_group(batch.accepted, listings), newest, GROUP, spread_by="request_id"
-    )
+    requests = lookup_join(_with_group(accepted, listings), newest, GROUP, spread_by="request_id")
     requests = requests.select("request_id", *GROUP, F.coalesce("date", "newest").alias("obs_date"))
     asked = dates.join(requests.select(CROSS_SECTION).distinct(), CROSS_SECTION, "semi")
     entries = maps.regional_entries(listings, "series_id")
@@ -76,10 +75,10 @@ def serve_regional_requests(
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     shapes = landed["region_shapes"]
-    batch = REGIONAL_REQUEST.read(serving.calls_to(landed["request_log"], "/regional/data"))
-    output.quarantine("regional_answers").replace(batch.refused)
+    accepted, refused = REGIONAL_REQUEST.read(landed["request_log"])
+    output.quarantine("regional_answers").replace(refused)
 
-    requests, questions = serving.pose(batch.accepted, *batch.accepted.drop("request_id").columns)
+    requests, questions = serving.pose(accepted, *accepted.drop("request_id").columns)
     entries = maps.regional_entries(
         landed["regional_values"], key=[*_MEASURE, "obs_date", "region_name"]
     )
@@ -109,9 +108,9 @@ def serve_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for the map group of a series, with its description and range of dates."""
     landed = Landed(spark, data_dir)
     listings = landed["regional_values"]
-    batch = SERIES_GROUP_REQUEST.read(serving.calls_to(landed["request_log"], "/series/group"))
+    accepted = SERIES_GROUP_REQUEST.read(landed["request_log"]).accepted
     described = maps.group_descriptions(listings)
-    requests = _with_group(batch.accepted, listings)
+    requests = _with_group(accepted, listings)
     answers = lookup_join(requests, described, GROUP, spread_by="request_id")
     return answers.select("request_id", "series_id", *described.columns)
 
@@ -119,9 +118,7 @@ def serve_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_shape_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for all outlines of a region type, as GeoJSON geometry and properties."""
     landed = Landed(spark, data_dir)
-    batch = SHAPES_REQUEST.read(serving.calls_to(landed["request_log"], "/shapes/file"))
-    requests, shapes = batch.accepted.withColumnRenamed(
-        "shape", "region_type"
-    ), landed["region_shapes"]
+    accepted = SHAPES_REQUEST.read(landed["request_log"]).accepted
+    requests, shapes = accepted.withColumnRenamed("shape", "region_type"), landed["region_shapes"]
     answers = salted_join(requests, shapes, ["region_type"], spread_by="request_id")
     return answers.select("request_id", *shapes.columns)

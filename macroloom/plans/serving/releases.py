@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.parameters import DATE, FLAG, WHOLE_NUMBER
-from macroloom.operators import serving
+from macroloom.operators.endpoints import Endpoint
+from macroloom.operators.joins import lookup_join
 from macroloom.operators.release_tables import element_ancestry, elements_below
-from macroloom.operators.serving import Signature
 from macroloom.operators.vintages import current_rows
 from macroloom.sources.tables import Landed
 
-RELEASE_TABLE_REQUEST = Signature(
+RELEASE_TABLE_REQUEST = Endpoint(
+    "/release/tables",
     required={"release_id": WHOLE_NUMBER, "element_id": WHOLE_NUMBER},
     optional={"include_observation_values": FLAG, "observation_date": DATE},
 )
@@ -22,8 +23,7 @@ def serve_release_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     On request the lines carry their series' current value on a date, or else on its latest date.
     """
     landed = Landed(spark, data_dir)
-    calls = serving.calls_to(landed["request_log"], "/release/tables")
-    requests = RELEASE_TABLE_REQUEST.read(calls).accepted.select(
+    requests = RELEASE_TABLE_REQUEST.read(landed["request_log"]).accepted.select(
         "request_id",
         "release_id",
         F.col("element_id").alias("above_id"),
@@ -31,17 +31,20 @@ def serve_release_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("include_observation_values"), F.struct("observation_date")).alias("asked"),
     )
     lines = elements_below(element_ancestry(landed["release_elements"]))
-    answers_to = F.array(F.col("obs_date"), F.lit(None))
-    values = (
-        current_rows(landed["observations"])
-        .withColumn("observation_date", F.explode(answers_to))
-        .withColumn("asked", F.struct("observation_date"))
-        .join(requests.select("asked").distinct(), "asked", "semi")
-        .groupBy("series_id", "asked")
-        .agg(F.max_by("value", "obs_date").alias("value"))
-    )
+    values = _values_as_asked(landed["observations"], requests.select("asked").distinct())
     return (
         requests.join(lines, ["release_id", "above_id"])
         .join(values, ["series_id", "asked"], "left")
         .select("request_id", "element_id", "depth", "name", "series_id", "value")
     )
+
+
+def _values_as_asked(observations: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each series' current value on every asked date; any row may also be its series' latest."""
+    candidates = (
+        current_rows(observations)
+        .withColumn("observation_date", F.explode(F.array("obs_date", F.lit(None))))
+        .withColumn("asked", F.struct("observation_date"))
+    )
+    wanted = lookup_join(candidates, asked, ["asked"], spread_by="series_id")
+    return wanted.groupBy("series_id", "asked").agg(F.max_by("value", "obs_date").alias("value"))

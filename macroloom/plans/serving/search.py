@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.parameters import TEXT, one_of
 from macroloom.functions.text import words
 from macroloom.operators import serving
+from macroloom.operators.endpoints import PAGING, Endpoint
 from macroloom.operators.ranking import number_rows
 from macroloom.operators.search import (
     SEARCH_TYPES,
@@ -13,10 +14,10 @@ from macroloom.operators.search import (
     leading_text_hits,
     wildcard_hits,
 )
-from macroloom.operators.serving import PAGING, Signature
 from macroloom.sources.tables import Landed
 
-SEARCH_REQUEST = Signature(
+SEARCH_REQUEST = Endpoint(
+    "/series/search",
     required={"search_text": TEXT},
     optional={"search_type": one_of(SEARCH_TYPES), **PAGING},
     defaults={"search_type": "full_text"},
@@ -24,8 +25,8 @@ SEARCH_REQUEST = Signature(
 
 
 def _searches(landed: Landed, search_type: str) -> DataFrame:
-    batch = SEARCH_REQUEST.read(serving.calls_to(landed["request_log"], "/series/search"))
-    return serving.with_page(batch.accepted.where(F.col("search_type") == search_type))
+    accepted = SEARCH_REQUEST.read(landed["request_log"]).accepted
+    return accepted.where(F.col("search_type") == search_type)
 
 
 def serve_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def serve_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_id_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer searches for series ids by a pattern in which ``*`` is any text, in any case."""
     landed = Landed(spark, data_dir)
-    requests = _searches(landed, "series_id").withColumn("question", F.lower("search_text"))
+    searches = serving.with_page(_searches(landed, "series_id"))
+    requests = searches.withColumn("question", F.lower("search_text"))
     titles = landed["series_catalog"].select("series_id", "title")
     patterns = requests.select(F.col("question").alias("pattern")).distinct()
     hits = wildcard_hits(patterns, titles, "series_id").withColumnRenamed("pattern", "question")

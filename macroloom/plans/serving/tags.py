@@ -7,10 +7,10 @@ from macroloom.functions.clock import epoch_micros
 from macroloom.functions.parameters import TAG_LIST, TEXT, one_of
 from macroloom.functions.text import mentions_all, words
 from macroloom.operators import serving
+from macroloom.operators.endpoints import SORTED_PAGING, Endpoint
 from macroloom.operators.joins import salted_join
 from macroloom.operators.ranking import in_direction, number_rows
 from macroloom.operators.search import wildcard_hits
-from macroloom.operators.serving import SORTED_PAGING, Signature
 from macroloom.operators.tags import (
     SELECTION,
     TAG_ORDERS,
@@ -21,22 +21,26 @@ from macroloom.operators.tags import (
 from macroloom.sources.scratch import materialize
 from macroloom.sources.tables import Landed
 
-TAG_SERIES_REQUEST = Signature(
+TAG_SERIES_REQUEST = Endpoint(
+    "/tags/series",
     required={"tag_names": TAG_LIST},
     optional={"exclude_tag_names": TAG_LIST, **SORTED_PAGING},
     defaults={"exclude_tag_names": []},
 )
-RELATED_TAGS_REQUEST = Signature(
+RELATED_TAGS_REQUEST = Endpoint(
+    "/related_tags",
     required=TAG_SERIES_REQUEST.required,
     optional={**TAG_SERIES_REQUEST.optional, "tag_group_id": TEXT},
     defaults={**TAG_SERIES_REQUEST.defaults, "sort_order": "asc"},
 )
-TAG_SEARCH_REQUEST = Signature(
+TAG_SEARCH_REQUEST = Endpoint(
+    "/tags",
     required={"search_text": TEXT},
     optional={"tag_group_id": TEXT, "order_by": one_of(TAG_ORDERS), **SORTED_PAGING},
     defaults={"order_by": "series_count", "sort_order": "asc"},
 )
-SEARCH_TAGS_REQUEST = Signature(
+SEARCH_TAGS_REQUEST = Endpoint(
+    "/series/search/tags",
     required={"series_search_text": TEXT},
     optional={"tag_search_text": TEXT, **SORTED_PAGING},
     defaults={"tag_search_text": "", "sort_order": "asc"},
@@ -49,8 +53,8 @@ def serve_tag_series(spark: SparkSession, data_dir: str) -> DataFrame:
     ``match_count`` is the number of matches before paging.
     """
     landed = Landed(spark, data_dir)
-    batch = TAG_SERIES_REQUEST.read(serving.calls_to(landed["request_log"], "/tags/series"))
-    requests, questions = serving.pose_paged(serving.with_page(batch.accepted), *SELECTION)
+    accepted = TAG_SERIES_REQUEST.read(landed["request_log"]).accepted
+    requests, questions = serving.pose_paged(accepted, *SELECTION)
     titles = landed["series_catalog"].select("series_id", "title")
     listed_tags = landed["series_tags"].join(titles, "series_id", "semi")
     ranked = number_rows(
@@ -66,8 +70,8 @@ def serve_related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for the other tags of the series that pass a tag selection, by count."""
     landed = Landed(spark, data_dir)
     tags = landed["series_tags"]
-    batch = RELATED_TAGS_REQUEST.read(serving.calls_to(landed["request_log"], "/related_tags"))
-    paged = serving.with_page(batch.accepted).withColumn("selection", serving.digest(*SELECTION))
+    accepted = RELATED_TAGS_REQUEST.read(landed["request_log"]).accepted
+    paged = accepted.withColumn("selection", serving.digest(*SELECTION))
     requests, questions = serving.pose_paged(
         paged, "selection", *SELECTION, "tag_group_id", "sort_order"
     )
@@ -97,8 +101,8 @@ def serve_search_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     With ``tag_search_text``, only tags whose name contains all its words are given.
     """
     landed = Landed(spark, data_dir)
-    batch = SEARCH_TAGS_REQUEST.read(serving.calls_to(landed["request_log"], "/series/search/tags"))
-    paged = serving.with_page(batch.accepted).withColumns(
+    accepted = SEARCH_TAGS_REQUEST.read(landed["request_log"]).accepted
+    paged = accepted.withColumns(
         {"words": words(F.col("series_search_text")), "terms": words(F.col("tag_search_text"))}
     )
     paged = paged.withColumn("search", serving.digest("words"))
@@ -132,8 +136,8 @@ def serve_tag_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landed = Landed(spark, data_dir)
     tags = landed["series_tags"]
-    batch = TAG_SEARCH_REQUEST.read(serving.calls_to(landed["request_log"], "/tags"))
-    paged = serving.with_page(batch.accepted).withColumn("terms", words(F.col("search_text")))
+    accepted = TAG_SEARCH_REQUEST.read(landed["request_log"]).accepted
+    paged = accepted.withColumn("terms", words(F.col("search_text")))
     requests, questions = serving.pose_paged(
         paged, "terms", "tag_group_id", "order_by", "sort_order"
     )

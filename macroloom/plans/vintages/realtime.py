@@ -11,7 +11,7 @@ from macroloom.functions.units import percent_change
 from macroloom.operators import vintages
 from macroloom.operators.vintages import OBSERVATION, VERSION
 from macroloom.options import DateLike, as_dates, as_period
-from macroloom.sources.scratch import materialize, materialize_for_join
+from macroloom.sources.scratch import materialize
 from macroloom.sources.tables import Landed
 
 # How many of an observation's first versions travel with it as likely bases of the next date.
@@ -135,8 +135,8 @@ def _first_and_latest(versions: DataFrame) -> DataFrame:
 def _bases_on_release_days(releases: DataFrame, observations: DataFrame) -> DataFrame:
     """The ``base`` of every date in the series as it stood on the given release days."""
     days = releases.select("series_id", F.col("released_on").alias("vintage_date")).distinct()
-    days = materialize_for_join(days)
-    versions = vintages.versions(observations.join(days, "series_id", "semi"))
+    days = materialize(days)
+    versions = vintages.versions(vintages.of_series(observations, days))
     as_it_stood = Window.partitionBy("series_id", "vintage_date").orderBy("obs_date")
     return vintages.snapshots(vintages.periods_in_force(versions), days).select(
         *OBSERVATION,

@@ -1,5 +1,7 @@
 """The few file operations that output tables need, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -11,10 +13,10 @@ class Folder:
         self._root = self._path_type(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def find(self, pattern: str) -> list[str]:
-        """Names of the entries that match a glob pattern."""
+    def last_to_first(self, pattern: str) -> Iterator[str]:
+        """Names that match a glob pattern, from the greatest down, fetched as they are needed."""
         matches = self._files.globStatus(self._entry(pattern)) or []
-        return [status.getPath().getName() for status in matches]
+        return (matches[place].getPath().getName() for place in reversed(range(len(matches))))
 
     def has(self, name: str) -> bool:
         """Whether the entry exists."""

@@ -1,6 +1,6 @@
 """Output tables: plain Parquet folders that a stopped job cannot damage.
 
-Every write goes to a new numbered folder, ``<table>/000007-full`` or ``<table>/000008-changes``,
+Every write goes to a new numbered folder, ``<table>/<n>-full`` or ``<table>/<n>-changes``,
 and counts only once its ``_table.json``, with schema and merge rule, is in place. A table is its
 newest full folder plus the changes after it. Nothing is overwritten or deleted, so readers see the
 state before a write or after it, and an upsert costs as much as its own rows. A table has one
@@ -8,7 +8,7 @@ writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict
 from typing import Self
 
@@ -27,12 +27,9 @@ _CHANGES = "changes"
 _DESCRIPTION = "_table.json"
 
 
-def _write_number(name: str) -> int:
-    return int(name.partition("-")[0])
-
-
-def _next_number(names: Sequence[str]) -> str:
-    return f"{max(map(_write_number, names), default=0) + 1:06d}"
+def _next_number(newest_first: Iterator[str]) -> str:
+    """The number after the newest folder's, padded so that names sort like numbers."""
+    return f"{int(next(newest_first, '0').partition('-')[0]) + 1:09d}"
 
 
 class Table:
@@ -91,16 +88,15 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders older than the current state, for whoever manages retention."""
-        oldest_needed = min(map(_write_number, self._current_folders()), default=0)
-        names = (name for name in self._all_folders() if _write_number(name) < oldest_needed)
-        return [f"{self.path}/{name}" for name in names]
+        oldest_needed = min(self._current_folders(), default="")
+        return [f"{self.path}/{name}" for name in self._newest_first() if name < oldest_needed]
 
-    def _all_folders(self) -> list[str]:
-        return sorted(self._folder.find(f"[0-9]*-{{{_FULL},{_CHANGES}}}"), key=_write_number)
+    def _newest_first(self) -> Iterator[str]:
+        return self._folder.last_to_first("[0-9]*-*")
 
     def _current_folders(self) -> list[str]:
         current: list[str] = []
-        for name in reversed(self._all_folders()):
+        for name in self._newest_first():
             if self._folder.has(f"{name}/{_DESCRIPTION}"):
                 current.insert(0, name)
                 if name.endswith(_FULL):
@@ -124,7 +120,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").select(schema.names)
 
     def _write(self, rows: DataFrame, kind: str) -> Self:
-        name = f"{_next_number(self._all_folders())}-{kind}"
+        name = f"{_next_number(self._newest_first())}-{kind}"
         if self._layout["sort_by"]:
             rows = rows.sortWithinPartitions(self._layout["sort_by"])
         rows.write.partitionBy(self._layout["folder_by"]).parquet(f"{self.path}/{name}")
@@ -156,4 +152,4 @@ class Output:
     def new_version(self, name: str) -> str:
         """The next numbered folder for something that is no table, such as a trained model."""
         path = f"{self.path}/{name}"
-        return f"{path}/{_next_number(Folder(self.spark, path).find('[0-9]*'))}"
+        return f"{path}/{_next_number(Folder(self.spark, path).last_to_first('[0-9]*'))}"

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # The most that the rows of a broadcast side may measure when written out as text.
 BROADCAST_TEXT_BYTES = 8 * 1024 * 1024
 
+# Without this, a cached shuffle keeps all its partitions, and each becomes a file however small.
+_ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every node can reach, which a cluster names in ``spark.checkpoint.dir``.
@@ -67,7 +70,13 @@ def materialize_for_join(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the writes inside the block. Lost partitions are simply recomputed."""
-    rows.persist()
+    settings = rows.sparkSession.conf
+    before = settings.get(_ADAPT_CACHED_PARTITIONS)
+    settings.set(_ADAPT_CACHED_PARTITIONS, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(_ADAPT_CACHED_PARTITIONS, before)
     try:
         yield rows
     finally:

@@ -59,9 +59,6 @@ def live_quota_alerts(log: DataFrame, max_delay: str) -> DataFrame:
     more than ``max_delay`` late are missed. The session's time zone must be UTC.
     """
     calls = charged_calls(log).withColumn("requested_at", F.col("requested_at").cast("timestamp"))
-    once = calls.withWatermark(
-        "requested_at", max_delay
-    ).dropDuplicatesWithinWatermark(["request_id"])
-    return full_windows(once).withColumn(
-        "window_start", F.col("window_start").cast("timestamp_ntz")
-    )
+    timely = calls.withWatermark("requested_at", max_delay)
+    alerts = full_windows(timely.dropDuplicatesWithinWatermark(["request_id"]))
+    return alerts.withColumn("window_start", F.col("window_start").cast("timestamp_ntz"))

@@ -33,9 +33,8 @@ def stream_collect_observations(
     table = output.table("collected_observations", last_fetched)
 
     def collect(batch: DataFrame) -> None:
-        with screened(
-            parse_observations(batch.distinct()), output, "collected_observations"
-        ) as parsed:
+        once = batch.distinct()
+        with screened(parse_observations(once), output, "collected_observations") as parsed:
             entries = observation_rows(parsed, "fetched_at")
             facts = entries.select(*OBSERVATION, "value", *FETCH_ORDER, "fetched_at")
             table.upsert(facts.withColumn("first_fetched_at", F.col("fetched_at")))

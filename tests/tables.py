@@ -39,7 +39,10 @@ def land(folder: Path, **tables: Iterable[Mapping]) -> str:
         table_folder = folder / f"{name}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
         number = len(list(table_folder.iterdir()))
-        pq.write_table(arrow_table(SCHEMAS[name], rows), table_folder / f"part-{number}.parquet")
+        # Spark ignores names with an underscore, so a running stream never sees half a file.
+        draft = table_folder / "_draft"
+        pq.write_table(arrow_table(SCHEMAS[name], rows), draft)
+        draft.rename(table_folder / f"part-{number}.parquet")
     return str(folder)
 
 

@@ -115,7 +115,9 @@ def test_pooled_models_beat_zero_without_hindsight(
     assert rows_of(Output(spark, tmp_path / "out").table(f"{name}_errors").read()) == [
         pytest.approx((len(actual), *errors))
     ]
-    assert PipelineModel.load(f"{tmp_path}/out/{name}/000001").stages[-1].coefficients.norm(1) > 0
+    assert PipelineModel.load(
+        f"{tmp_path}/out/{name}/000000001"
+    ).stages[-1].coefficients.norm(1) > 0
 
     cut = date(2024, 7, 1)
     early = {row[:2] for row in rows_of(vintages.first_release(spark, sample_dir)) if row[3] < cut}

@@ -36,7 +36,7 @@ def test_replacing_deletes_nothing(spark, output, tmp_path):
     earlier = table.read()
     assert rows_of(table.replace(spark.range(5, 6)).read()) == [(5,)]
     assert rows_of(earlier) == [(0,), (1,)]
-    assert table.superseded() == [f"{tmp_path}/numbers/000001-full"]
+    assert table.superseded() == [f"{tmp_path}/numbers/000000001-full"]
 
 
 def test_a_table_that_was_never_written_cannot_be_read(output):

@@ -1,6 +1,8 @@
 """Streams give the batch result for any arrival order, batch size and restart."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -81,6 +83,28 @@ def test_a_withdrawal_removes_its_week(spark, tmp_path):
     assert rows_of(weeks) == [("D", day("2024-01-07"), 1, 1.0, 1.0, 1.0)]
 
 
+def test_a_polling_stream_picks_up_files_as_they_arrive(spark, tmp_path):
+    history = Table(spark, f"{tmp_path}/out/vintage_history")
+
+    def wait_for_periods(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (history.exists() and history.read().count() == count):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    data_dir = land(tmp_path, observations=[version(1, "S", "2020-01-01", 5, "2020-02-01")])
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = streaming.stream_vintage_history
+        running = pool.submit(job, spark, data_dir, tmp_path / "out", poll_seconds=1)
+        try:
+            wait_for_periods(1)
+            land(tmp_path, observations=[version(2, "S", "2020-01-01", 6, "2020-03-01")])
+            wait_for_periods(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "request_log.parquet").mkdir()
     assert rows_of(streaming.stream_quota_windows(spark, str(tmp_path))) == []
