@@ -13,7 +13,7 @@ from macroloom.functions.clock import clock_text
 from macroloom.functions.text import matches_wildcard, mentions_all, words
 from macroloom.operators import catalog
 from macroloom.operators.categories import category_ancestry, category_relations
-from macroloom.operators.paging import from_cursor
+from macroloom.operators.paging import cursor_text, from_cursor
 from macroloom.operators.release_tables import element_ancestry
 from macroloom.operators.search import text_hits
 from macroloom.operators.tags import having_tags, tag_directory
@@ -223,6 +223,12 @@ class ReleaseObservations(Observations):
 
     KEY = ("series_id", "obs_date")
 
+    def next_cursor(self, limit: int | None = None) -> str | None:
+        """The cursor of the page after the first ``limit`` rows; None if there is no more."""
+        following = self.page(limit=1, offset=limit or self.DEFAULT_LIMIT)
+        row = following.select(cursor_text(F.col("series_id"), F.col("obs_date"))).first()
+        return None if row is None else row[0]
+
 
 class Sources(DatedSelection):
     """Bodies that publish releases."""

@@ -28,7 +28,7 @@ class Maps:
         """The description and range of dates of a regional series' group."""
         listings = self.landed["regional_values"]
         group = maps.groups_of_series(listings.where(F.col("series_id") == series_id))
-        return maps.group_descriptions(listings).join(group, GROUP, "semi")
+        return maps.group_descriptions(maps.memberships(listings)).join(group, GROUP, "semi")
 
     def of_series(
         self, series_id: str, date: DateLike | None = None, start_date: DateLike | None = None

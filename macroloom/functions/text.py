@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # A run of Unicode letters and digits.
 WORD = r"[\p{L}\p{N}]+"
 
+# What joins the entries of tag lists and of date lists in a request.
 TERM_SEPARATOR = ";"
 DATE_SEPARATOR = ","
 

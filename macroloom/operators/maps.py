@@ -20,6 +20,7 @@ REGION_TYPES = (
 GROUP = ["series_group", "region_type"]
 CROSS_SECTION = [*GROUP, "obs_date"]
 ENTRY = [*CROSS_SECTION, "region_name"]
+_DESCRIPTION = ("title", "season", "units", "frequency")
 
 
 def regional_entries(
@@ -31,20 +32,32 @@ def regional_entries(
     return listings.groupBy(*key).agg(*last_listed)
 
 
-def groups_of_series(regional_values: DataFrame) -> DataFrame:
-    """The group in which each regional series was listed last."""
-    listed = regional_values.where(F.col("series_id").isNotNull())
-    last = latest_per_key(listed.select("series_id", *GROUP, "row_id"), ["series_id"], ["row_id"])
-    return last.drop("row_id")
+def memberships(regional_values: DataFrame) -> DataFrame:
+    """Per series, group and description, its last ``row_id`` and its range of dates.
 
-
-def group_descriptions(regional_values: DataFrame) -> DataFrame:
-    """Each group's latest description, its range of dates and its number of series."""
-    description = F.struct("title", "season", "units", "frequency")
-    described = regional_values.groupBy(GROUP).agg(
-        F.max_by(description, "row_id").alias("description"),
+    This folds a series' many dates by hash aggregation, so that picking the last description,
+    which takes a sort, has few rows left to look at.
+    """
+    return regional_values.groupBy("series_id", *GROUP, *_DESCRIPTION).agg(
+        F.max("row_id").alias("row_id"),
         F.min("obs_date").alias("min_date"),
         F.max("obs_date").alias("max_date"),
+    )
+
+
+def groups_of_series(listings: DataFrame) -> DataFrame:
+    """The group in which each regional series was listed last; takes listings or memberships."""
+    listed = listings.where(F.col("series_id").isNotNull())
+    last_in_group = listed.groupBy("series_id", *GROUP).agg(F.max("row_id").alias("row_id"))
+    return latest_per_key(last_in_group, ["series_id"], ["row_id"]).drop("row_id")
+
+
+def group_descriptions(members: DataFrame) -> DataFrame:
+    """From memberships, each group's latest description, range of dates and number of series."""
+    described = members.groupBy(GROUP).agg(
+        F.max_by(F.struct(*_DESCRIPTION), "row_id").alias("description"),
+        F.min("min_date").alias("min_date"),
+        F.max("max_date").alias("max_date"),
         F.count_distinct("series_id").alias("member_count"),
     )
     return described.select(*GROUP, "description.*", "min_date", "max_date", "member_count")

@@ -14,6 +14,8 @@ SORT_ORDERS = ("asc", "desc")
 
 # Up to this rank Spark drops a group's losers in every map task, before the shuffle.
 MAP_SIDE_RANK_LIMIT = 1000
+# The most rows that a group may have to be sorted by one task.
+LARGEST_WINDOW = 50_000
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -60,8 +62,14 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
 def rank_rows(rows: DataFrame, group: Sequence[str], score: Column, tie_break: str) -> DataFrame:
     """Add ``rank``, 1 plus the group's rows with a smaller non-null score, and ``group_size``.
 
-    ``tie_break`` must tell the rows of a group apart; it lets a long run of ties be sliced too.
+    The groups are counted first, so ``rows`` should be cheap to read twice. If all fit a task,
+    a window ranks them. Otherwise they are sliced, for which ``tie_break`` must tell the rows of
+    a group apart; it lets a long run of ties be sliced too.
     """
+    if rows.groupBy(*group).count().where(F.col("count") > LARGEST_WINDOW).isEmpty():
+        in_group = Window.partitionBy(*group)
+        rank = F.rank().over(in_group.orderBy(score)).cast("bigint")
+        return rows.withColumns({"rank": rank, "group_size": F.count("*").over(in_group)})
     numbered = number_rows(rows.withColumn("_score", score), group, ["_score", tie_break])
     ranks = numbered.groupBy(*group, "_score").agg(F.min("position").alias("rank"))
     ranked = lookup_join(numbered, ranks, [*group, "_score"], spread_by=tie_break)

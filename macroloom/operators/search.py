@@ -9,6 +9,7 @@ from macroloom.operators.joins import lookup_join, salted_join
 from macroloom.operators.ranking import number_rows
 from macroloom.sources.scratch import materialize
 
+# A search looks for words in titles or for a pattern in ids.
 SEARCH_TYPES = ("full_text", "series_id")
 
 # Names are indexed by their fragments of these lengths, with a mark at either end of the name.

@@ -14,6 +14,7 @@ from macroloom.sources.scratch import materialize
 # The lists of wanted and of excluded tags that make a selection.
 SELECTION = ("tag_names", "exclude_tag_names")
 
+# What lists of tags can be ordered by.
 TAG_ORDERS = ("series_count", "popularity", "created", "name", "group_id")
 
 

@@ -11,6 +11,7 @@ from macroloom.operators.maps import (
     attach_to_shapes,
     group_descriptions,
     groups_of_series,
+    memberships,
     regional_entries,
     with_geometry,
 )
@@ -23,9 +24,9 @@ from macroloom.sources.tables import Landed
 
 def series_group_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every regional series with its group, the group's latest description and its dates."""
-    listings = Landed(spark, data_dir)["regional_values"]
-    groups = group_descriptions(listings)
-    described = lookup_join(groups_of_series(listings), groups, GROUP, spread_by="series_id")
+    members = materialize(memberships(Landed(spark, data_dir)["regional_values"]))
+    groups = group_descriptions(members)
+    described = lookup_join(groups_of_series(members), groups, GROUP, spread_by="series_id")
     return described.select("series_id", *groups.columns)
 
 

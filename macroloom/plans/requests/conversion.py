@@ -13,6 +13,7 @@ from macroloom.functions.text import join_dates, join_terms
 from macroloom.operators.validation import logged_requests
 from macroloom.sources.tables import Landed
 
+# The parameters that callers may pass as lists or date-times.
 TAG_LISTS = ("tag_names", "exclude_tag_names")
 TIMES = ("start_time", "end_time")
 DATES = (

@@ -27,6 +27,7 @@ _OTHER_ORDERS = (
     "series_count", "created", "name", "release_id", "press_release", "group_id", "search_rank"
 )
 
+# The main service: parameters that must have a form, and those that must be one of some codes.
 MAIN_FORMATS = {
     **dict.fromkeys(("category_id", "release_id", "limit", "offset", "page"), WHOLE_NUMBER),
     **dict.fromkeys(("search_text", "tag_search_text", "api_key"), TEXT),
@@ -53,6 +54,7 @@ MAIN_CODES = {
     "order_by": one_of([*SERIES_ORDERS, *_OTHER_ORDERS]),
 }
 
+# The maps service.
 MAPS = {
     **dict.fromkeys(("api_key", "series_group", "units"), TEXT),
     **dict.fromkeys(("date", "start_date"), DATE),
@@ -64,6 +66,7 @@ MAPS = {
     "transformation": one_of(UNIT_CODES),
 }
 
+# The document archive.
 ARCHIVE = {
     **dict.fromkeys(("limit", "page"), WHOLE_NUMBER),
     "format": one_of(["json"]),

@@ -42,12 +42,13 @@ def serve_map_series(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)
     listings = landed["regional_values"]
     accepted = MAP_SERIES_REQUEST.read(landed["request_log"]).accepted
-    dates = listings.select(CROSS_SECTION).distinct()
-    newest = dates.groupBy(GROUP).agg(F.max("obs_date").alias("newest"))
+    newest = listings.groupBy(GROUP).agg(F.max("obs_date").alias("newest"))
     requests = lookup_join(_with_group(accepted, listings), newest, GROUP, spread_by="request_id")
     requests = requests.select("request_id", *GROUP, F.coalesce("date", "newest").alias("obs_date"))
-    asked = dates.join(requests.select(CROSS_SECTION).distinct(), CROSS_SECTION, "semi")
-    entries = maps.regional_entries(listings, "series_id")
+    wanted = requests.select(CROSS_SECTION).distinct()
+    needed = lookup_join(listings, wanted, CROSS_SECTION, spread_by="row_id")
+    entries = materialize(maps.regional_entries(needed, "series_id"))
+    asked = entries.select(CROSS_SECTION).distinct()
     drawn = maps.attach_to_shapes(asked, entries, landed["region_shapes"], CROSS_SECTION)
     return salted_join(requests, drawn, CROSS_SECTION, spread_by="request_id").select(
         "request_id",
@@ -107,10 +108,10 @@ def serve_regional_requests(
 def serve_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for the map group of a series, with its description and range of dates."""
     landed = Landed(spark, data_dir)
-    listings = landed["regional_values"]
     accepted = SERIES_GROUP_REQUEST.read(landed["request_log"]).accepted
-    described = maps.group_descriptions(listings)
-    requests = _with_group(accepted, listings)
+    members = materialize(maps.memberships(landed["regional_values"]))
+    described = maps.group_descriptions(members)
+    requests = _with_group(accepted, members)
     answers = lookup_join(requests, described, GROUP, spread_by="request_id")
     return answers.select("request_id", "series_id", *described.columns)
 

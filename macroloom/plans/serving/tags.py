@@ -8,7 +8,7 @@ from macroloom.functions.parameters import TAG_LIST, TEXT, one_of
 from macroloom.functions.text import mentions_all, words
 from macroloom.operators import serving
 from macroloom.operators.endpoints import SORTED_PAGING, Endpoint
-from macroloom.operators.joins import salted_join
+from macroloom.operators.joins import lookup_join, salted_join
 from macroloom.operators.ranking import in_direction, number_rows
 from macroloom.operators.search import wildcard_hits
 from macroloom.operators.tags import (
@@ -78,12 +78,10 @@ def serve_related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     selections = questions.select("selection", *SELECTION).distinct()
     # A tag row counts under its own group and under the null group, which stands for any.
     scope = F.struct("tag_group_id").alias("scope")
-    carried = (
-        tags.withColumn("tag_group_id", F.explode(F.array("group_id", F.lit(None))))
-        .select("series_id", "tag_name", scope)
-        .join(questions.select(scope).distinct(), "scope", "semi")
-        .distinct()
-    )
+    scoped = tags.withColumn("tag_group_id", F.explode(F.array("group_id", F.lit(None))))
+    scoped = scoped.select("series_id", "tag_name", scope)
+    asked = questions.select(scope).distinct()
+    carried = materialize(lookup_join(scoped, asked, ["scope"], spread_by="series_id").distinct())
     matches = match_selections(selections, tags, "selection")
     related = (
         salted_join(carried, matches, ["series_id"], spread_by="tag_name")

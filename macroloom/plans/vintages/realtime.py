@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macroloom.functions.core import first_entry
+from macroloom.functions.core import first_match
 from macroloom.functions.periods import OPEN_END
 from macroloom.functions.units import percent_change
 from macroloom.operators import vintages
@@ -95,43 +95,54 @@ def realtime_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _first_and_latest(versions: DataFrame) -> DataFrame:
     """Per observation its first release with its likely ``base``, and its change as of now."""
-    start, end, released_on = F.col("realtime_start"), F.col("realtime_end"), F.col("released_on")
-    numbered = versions.withColumn("number", F.row_number().over(vintages.by_vintage()))
-    early = F.when(F.col("number") <= _EARLY_VERSIONS, F.struct(start, end, "value"))
-    summary = (
-        vintages.periods_in_force(numbered)
-        .groupBy(OBSERVATION)
-        .agg(
-            F.min(start).alias("released_on"),
-            F.min_by(F.when(start <= end, F.col("value")), start).alias("first_value"),
-            # The struct tells a current date with a missing value from a withdrawn date.
-            F.max(F.when(end == OPEN_END, F.struct("value"))).alias("now"),
-            F.collect_list(early).alias("early"),
-        )
-    )
     by_date = Window.partitionBy("series_id").orderBy("obs_date")
     earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    compared = summary.withColumns(
+    released_on = F.col("released_on")
+    compared = _ends_of_histories(versions).withColumns(
         {
             "base_now": F.last("now", ignorenulls=True).over(earlier)["value"],
             "first_out": F.min(released_on).over(earlier),
             "early": F.lag("early").over(by_date),
         }
     )
-    known = F.filter(
-        "early", lambda it: released_on.between(it["realtime_start"], it["realtime_end"])
-    )
-    open_case = (F.col("first_out") <= released_on) & (F.array_size(known) == 0)
-    return compared.select(
+    early = [F.col("early")[place] for place in range(_EARLY_VERSIONS)]
+    is_out = [(version["realtime_start"] <= released_on).eqNullSafe(True) for version in early]
+    # The last version out by the release day, unless an even later one might be out too.
+    last_out = first_match((is_out[n] & ~is_out[n + 1], early[n]) for n in range(len(early) - 1))
+    is_settled = (F.col("last_out.realtime_end") >= released_on).eqNullSafe(True)
+    may_have_base = F.col("first_value").isNotNull() & (F.col("first_out") <= released_on)
+    return compared.withColumn("last_out", last_out).select(
         *OBSERVATION,
         released_on,
         "first_value",
-        first_entry(known)["value"].alias("base"),
-        (F.col("first_value").isNotNull() & open_case.eqNullSafe(True)).alias("must_search"),
+        F.when(is_settled, F.col("last_out.value")).alias("base"),
+        (may_have_base.eqNullSafe(True) & ~is_settled).alias("must_search"),
         percent_change(F.col("now.value"), F.col("base_now")).alias("latest_pch"),
     )
 
 
+def _ends_of_histories(versions: DataFrame) -> DataFrame:
+    """Per observation its first value, its ``early`` versions and the version in force ``now``."""
+    start, end = F.col("realtime_start"), F.col("realtime_end")
+    history = vintages.by_vintage()
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    following = (F.lead("version", ahead).over(history) for ahead in range(1, _EARLY_VERSIONS))
+    marked = versions.withColumn("version", F.struct(start, end, "value")).withColumns(
+        {
+            "is_first": F.row_number().over(history) == 1,
+            "early": F.array("version", *following),
+            "last": F.last("version").over(whole),
+        }
+    )
+    return marked.where("is_first").select(
+        *OBSERVATION,
+        start.alias("released_on"),
+        F.when(start <= end, F.col("value")).alias("first_value"),
+        "early",
+        F.when(F.col("last.realtime_end") == OPEN_END, F.col("last")).alias("now"),
+    )
+
+
 def _bases_on_release_days(releases: DataFrame, observations: DataFrame) -> DataFrame:
     """The ``base`` of every date in the series as it stood on the given release days."""
     days = releases.select("series_id", F.col("released_on").alias("vintage_date")).distinct()

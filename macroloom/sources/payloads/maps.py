@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.parsing import to_day, to_number
 from macroloom.sources.payloads.envelope import accepted_entries, parse, reject, require
 
+# The fields that describe a series group; all are required.
 _GROUP_FIELDS = (
     "series_group", "title", "region_type", "season", "units", "frequency", "min_date", "max_date"
 )

@@ -19,11 +19,12 @@ class Landed:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        # A file stream accepts a single file only as a glob, which the braces make of the name.
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-            f"{self.data_dir}/{{{name}.parquet}}"
+        # By default Spark would skip a late file that is a week older than the newest one.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
         )
+        # A file stream accepts a single file only as a glob, which the braces make of the name.
+        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its own name."""

@@ -176,6 +176,15 @@ def test_releases_and_sources(db):
     assert column(db.releases(1).observations("M2SL,2020-02-01").page(limit=2), "value") == [220, 3]
 
 
+def test_following_cursors_reads_a_whole_release(db):
+    values, cursor = [], None
+    for _ in range(2):
+        rest = db.releases(1).observations(cursor)
+        values += column(rest.page(limit=3), "value")
+        cursor = rest.next_cursor(3)
+    assert (values, cursor) == ([200, 220, 3, 1], None)
+
+
 def test_current_observations(db):
     growth = db.observations("M2SL", units="pch", observation_start="2020-02-01")
     assert column(growth.page(), "value") == [pytest.approx(10)]

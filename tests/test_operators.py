@@ -13,7 +13,7 @@ from macroloom.operators import hierarchy
 from macroloom.operators.cleaning import clean_series
 from macroloom.operators.cooccurrence import most_related_tags
 from macroloom.operators.correlation import correlations
-from macroloom.operators.joins import ROWS_PER_SALT, join_days, salted_join
+from macroloom.operators.joins import ROWS_PER_SALT, join_days, lookup_join, salted_join
 from macroloom.operators.ranking import number_rows, rank_rows, top_rows
 from macroloom.operators.search import by_search_rank, leading_text_hits
 from macroloom.operators.serving import hand_out_pages
@@ -52,7 +52,9 @@ def test_numbering_takes_no_group_and_no_rows(spark):
     assert rows_of(number_rows(spark.range(0), [], ["id"])) == []
 
 
-def test_ties_share_a_rank_across_slices(spark, dice):
+@pytest.mark.parametrize("largest_window", [100, 1000], ids=["sliced", "whole"])
+def test_ties_share_a_rank(spark, dice, monkeypatch, largest_window):
+    monkeypatch.setattr("macroloom.operators.ranking.LARGEST_WINDOW", largest_window)
     rows = [(n % 2, dice.choice([5.0] * 9 + [0.0, -0.0, 7.0]), n) for n in range(800)]
     ranked = rank_rows(
         frame(spark, "g int, score double, id int", rows), ["g"], F.col("score"), "id"
@@ -72,6 +74,15 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, dice, ho
     assert max(sizes) < sum(sizes) / 2
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000], ids=["salted", "broadcast"])
+def test_a_lookup_gives_the_same_rows_either_way(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("macroloom.sources.scratch.BROADCAST_TEXT_BYTES", broadcast_bytes)
+    rows = spark.range(5 * ROWS_PER_SALT).withColumn("key", F.least("id", F.lit(3)))
+    facts = frame(spark, "key bigint, note string", [(1, "cold"), (3, "hot"), (9, "unused")])
+    joined = lookup_join(rows, facts, ["key"], "id", "left")
+    assert rows_of(joined) == rows_of(rows.join(facts, "key", "left"))
+
+
 def test_periods_of_every_length_meet_exactly_their_days(spark, dice):
     def some_day() -> date:
         return date(1965, 1, 1) + timedelta(dice.randrange(9000))

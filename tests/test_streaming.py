@@ -1,5 +1,6 @@
 """Streams give the batch result for any arrival order, batch size and restart."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -71,6 +72,15 @@ def test_a_late_version_splits_a_run_and_a_correction_joins_it_again(spark, tmp_
     assert history_after(published(4, 3, 5)) == [(2, 5.0)]
 
 
+def test_no_file_is_too_old(spark, tmp_path):
+    data_dir = land(tmp_path, observations=[version(1, "S", "2020-01-01", 5, "2020-02-01")])
+    streaming.stream_vintage_history(spark, data_dir, tmp_path / "out")
+    land(tmp_path, observations=[version(2, "S", "2020-01-01", 6, "2020-03-01")])
+    last_year = time.time() - timedelta(days=365).total_seconds()
+    os.utime(tmp_path / "observations.parquet/part-1.parquet", (last_year, last_year))
+    assert streaming.stream_vintage_history(spark, data_dir, tmp_path / "out").count() == 2
+
+
 def test_a_withdrawal_removes_its_week(spark, tmp_path):
     rows = [
         version(1, "D", "2024-01-07", 1, "2024-02-01"),
