@@ -1,6 +1,7 @@
 """Observations of any number of series, in any units, frequency and vintage."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,13 @@ from macroloom.operators.correlation import correlations
 from macroloom.operators.output_types import BY_PERIOD, FIRST_ONLY, report_views
 from macroloom.operators.serving import OBSERVATION_LIMIT
 from macroloom.operators.timeseries import can_affect_range, convert, in_range
-from macroloom.operators.vintages import OBSERVATION, current_rows, periods_in_force, versions
+from macroloom.operators.vintages import (
+    OBSERVATION,
+    current_rows,
+    of_series,
+    periods_in_force,
+    versions,
+)
 from macroloom.options import DateLike, OptionError, as_choice, as_date, as_dates, as_period
 from macroloom.sources.tables import Landed
 
@@ -94,35 +101,34 @@ def select_observations(
     reports a real-time period, whose missing ends are open, or each of ``vintage_dates``: 1 by
     period, 2 as whole vintages, 3 new and revised values only, 4 first releases only.
     """
-    bounds = {"observation_start": observation_start, "observation_end": observation_end}
+    dates = {"observation_start": observation_start, "observation_end": observation_end}
     options = conversion_columns(frequency, aggregation_method, units) | {
-        name: F.lit(day and as_date(day, name)).cast("date") for name, day in bounds.items()
+        name: F.lit(day and as_date(day, name)).cast("date") for name, day in dates.items()
     }
     ids = series.select("series_id").distinct()
     wanted = with_own_frequency(ids, landed["series_catalog"]).withColumns(options)
     if (realtime_start, realtime_end, vintage_dates, output_type) == (None,) * 4:
-        rows = current_rows(landed["observations"]).join(ids, "series_id", "semi")
+        rows = current_rows(of_series(landed["observations"], ids))
         converted = convert(rows.join(wanted, "series_id").where(can_affect_range()), ["series_id"])
         kept = converted.withColumns(options).where(in_range())
         return Observations(landed, kept.select(converted.columns))
 
-    output_type = BY_PERIOD if output_type is None else output_type
-    if output_type not in range(BY_PERIOD, FIRST_ONLY + 1):
-        raise OptionError(f"output_type must be 1, 2, 3 or 4, not {output_type!r}")
     if vintage_dates is None:
-        spans = [
-            as_period(realtime_start or OPEN_START, realtime_end or OPEN_END, "real-time period")
-        ]
+        bounds = realtime_start or OPEN_START, realtime_end or OPEN_END
+        spans = [as_period(*bounds, "real-time period")]
     else:
         spans = [(day, day) for day in as_dates(vintage_dates, "vintage_dates")]
-    span_rows = F.array(
-        *(
-            F.struct(F.lit(first).alias("first_day"), F.lit(last).alias("last_day"))
-            for first, last in spans
-        )
-    )
-    views = wanted.select("*", F.inline(span_rows)).withColumns(
+    return _versions(landed, wanted, spans, BY_PERIOD if output_type is None else output_type)
+
+
+def _versions(
+    landed: Landed, wanted: DataFrame, spans: Sequence[tuple[date, date]], output_type: int
+) -> Versions:
+    if output_type not in range(BY_PERIOD, FIRST_ONLY + 1):
+        raise OptionError(f"output_type must be 1, 2, 3 or 4, not {output_type!r}")
+    span_rows = F.array(*(F.struct(F.lit(first), F.lit(last)) for first, last in spans))
+    views = wanted.select("*", F.inline(span_rows).alias("first_day", "last_day")).withColumns(
         {"view": F.struct("series_id", "first_day"), "output_type": F.lit(output_type)}
     )
-    periods = periods_in_force(versions(landed["observations"]).join(ids, "series_id", "semi"))
+    periods = periods_in_force(versions(of_series(landed["observations"], wanted)))
     return Versions(landed, report_views(views, periods).select("view.series_id", "*").drop("view"))

@@ -33,10 +33,18 @@ def with_own_frequency(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.join(frequencies, "series_id", "left")
 
 
+def ids_of_frequency(catalog: DataFrame, frequencies: Sequence[str]) -> DataFrame:
+    """The ids of the series that the catalogue lists with one of the plain frequencies."""
+    return catalog.where(F.lower("frequency_short").isin(*frequencies)).select("series_id")
+
+
 def of_frequency(rows: DataFrame, catalog: DataFrame, frequencies: Sequence[str]) -> DataFrame:
-    """The rows of the series that the catalogue lists with one of the plain frequencies."""
-    listed = catalog.where(F.lower("frequency_short").isin(*frequencies))
-    return rows.join(listed, "series_id", "semi")
+    """The rows of the series with one of the plain frequencies.
+
+    Apply this after an aggregate has cut hot series down. Spark moves it ahead of the aggregate
+    by itself if, and only if, the catalogue can be broadcast.
+    """
+    return rows.join(ids_of_frequency(catalog, frequencies), "series_id", "semi")
 
 
 def typed_catalog(catalog: DataFrame) -> DataFrame:

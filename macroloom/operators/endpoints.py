@@ -31,8 +31,9 @@ class Batch(NamedTuple):
 class Endpoint:
     """A kind of request: its path, None for any, and its parameters. Others are ignored.
 
-    ``only`` picks among the path's requests by their ``parameters`` map, and ``kept`` names
-    further columns of the log that the answer needs.
+    ``only`` picks among the path's requests by their ``parameters`` map. ``conflicts`` lists the
+    violations among parameters that are each well-formed, and ``kept`` names further columns of
+    the log that the answer needs.
     """
 
     path: str | None
@@ -40,6 +41,7 @@ class Endpoint:
     optional: Mapping[str, Rule] = field(default_factory=dict)
     defaults: Mapping[str, Any] = field(default_factory=dict)
     only: Callable[[], Column] = lambda: F.lit(True)
+    conflicts: Callable[[], Sequence[Column]] = tuple
     kept: Sequence[str] = ()
 
     def read(self, log: DataFrame) -> Batch:
@@ -48,7 +50,8 @@ class Endpoint:
             log = log.where(F.col("endpoint") == self.path)
         rules = {**self.required, **self.optional}
         given = {name: F.col("parameters")[name] for name in rules}
-        problems = F.array(*(self._problem(name, rules[name], given[name]) for name in rules))
+        each_alone = (self._problem(name, rules[name], given[name]) for name in rules)
+        problems = F.array(*each_alone, *self.conflicts())
         checked = (
             logged_requests(log, *self.kept)
             .withColumns({name: rule.value(given[name]) for name, rule in rules.items()})

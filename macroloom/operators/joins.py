@@ -12,7 +12,7 @@ from macroloom.sources.scratch import materialize_and_weigh
 ROWS_PER_SALT = 1000
 # The list of hot keys is broadcast, at two numbers per key. A key beyond the list is joined
 # unsalted, which is safe because that many keys hold at least as many rows.
-MOST_HOT_KEYS = 100_000
+MOST_HOT_KEYS = 10_000
 # Salts land in partitions by chance, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 4
 

@@ -41,7 +41,8 @@ def latest_regional_map(
     landed = Landed(spark, data_dir)
     listings, shapes = landed["regional_values"], landed["region_shapes"]
     newest = materialize(listings.groupBy(GROUP).agg(F.max("obs_date").alias("obs_date")))
-    entries = regional_entries(listings.join(newest, CROSS_SECTION, "semi"), "series_id")
+    on_newest = lookup_join(listings, newest, CROSS_SECTION, spread_by="row_id")
+    entries = regional_entries(on_newest, "series_id")
     # A map has one row per shape, however many entries were listed.
     one_map = Window.partitionBy(GROUP)
     low, high = F.min("value").over(one_map), F.max("value").over(one_map)

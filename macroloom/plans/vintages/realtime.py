@@ -9,6 +9,7 @@ from macroloom.functions.core import first_match
 from macroloom.functions.periods import OPEN_END
 from macroloom.functions.units import percent_change
 from macroloom.operators import vintages
+from macroloom.operators.joins import join_days
 from macroloom.operators.vintages import OBSERVATION, VERSION
 from macroloom.options import DateLike, as_dates, as_period
 from macroloom.sources.scratch import materialize
@@ -81,13 +82,12 @@ def realtime_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The base is the nearest earlier date known on that day. Nearly always that is the series'
     preceding date in one of its first few versions, which a lag settles. Only otherwise, as when
-    that date was withdrawn or came later, is the series rebuilt as of the release day.
+    that date was withdrawn or came later, are all earlier dates searched.
     """
     observations = Landed(spark, data_dir)["observations"]
     releases = materialize(_first_and_latest(vintages.versions(observations)))
     unsettled = releases.where("must_search").drop("base")
-    bases = _bases_on_release_days(unsettled, observations)
-    searched = unsettled.join(bases, [*OBSERVATION, "released_on"], "left")
+    searched = unsettled.join(_nearest_known_bases(unsettled, observations), OBSERVATION, "left")
     based = releases.where("NOT must_search").unionByName(searched)
     first_pch = percent_change(F.col("first_value"), F.col("base"))
     return based.select(*OBSERVATION, "released_on", first_pch.alias("first_pch"), "latest_pch")
@@ -143,14 +143,15 @@ def _ends_of_histories(versions: DataFrame) -> DataFrame:
     )
 
 
-def _bases_on_release_days(releases: DataFrame, observations: DataFrame) -> DataFrame:
-    """The ``base`` of every date in the series as it stood on the given release days."""
-    days = releases.select("series_id", F.col("released_on").alias("vintage_date")).distinct()
-    days = materialize(days)
-    versions = vintages.versions(vintages.of_series(observations, days))
-    as_it_stood = Window.partitionBy("series_id", "vintage_date").orderBy("obs_date")
-    return vintages.snapshots(vintages.periods_in_force(versions), days).select(
-        *OBSERVATION,
-        F.col("vintage_date").alias("released_on"),
-        F.lag("value").over(as_it_stood).alias("base"),
+def _nearest_known_bases(releases: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per release the ``base``: the value of the nearest earlier date known on its day."""
+    periods = vintages.periods_in_force(
+        vintages.versions(vintages.of_series(observations, releases))
+    )
+    candidates = periods.withColumnRenamed("obs_date", "base_date")
+    return (
+        join_days(candidates, releases, ["series_id"], "released_on")
+        .where(F.col("base_date") < F.col("obs_date"))
+        .groupBy(OBSERVATION)
+        .agg(F.max_by("value", "base_date").alias("base"))
     )

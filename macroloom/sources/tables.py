@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macroloom.sources.files import Folder
 from macroloom.sources.schemas import SCHEMAS
 
 
@@ -27,6 +28,8 @@ class Landed:
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
     def create_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its own name."""
+        """Make every table that the folder holds available to ``spark.sql`` under its name."""
+        folder = Folder(self.spark, str(self.data_dir))
         for name in SCHEMAS:
-            self[name].createOrReplaceTempView(name)
+            if folder.has(f"{name}.parquet"):
+                self[name].createOrReplaceTempView(name)

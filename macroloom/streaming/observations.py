@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.parsing import to_number
 from macroloom.functions.periods import OPEN_END, period_label
-from macroloom.operators.catalog import of_frequency
+from macroloom.operators.catalog import ids_of_frequency
+from macroloom.operators.joins import lookup_join
 from macroloom.operators.timeseries import period_summary
 from macroloom.operators.vintages import OBSERVATION, VERSION, value_runs
 from macroloom.sources.merging import KeepLatest
@@ -63,7 +64,8 @@ def stream_period_aggregates(
     weeks = DerivedTable(output, "weekly_aggregates", _WEEK, _weeks, "daily_values", newest)
 
     def update(batch: DataFrame) -> None:
-        daily = of_frequency(batch, landed["series_catalog"], ["d"])
+        daily_ids = ids_of_frequency(landed["series_catalog"], ["d"])
+        daily = lookup_join(batch, daily_ids, ["series_id"], spread_by="row_id")
         in_force = F.when(F.col("realtime_end") == OPEN_END, to_number(F.col("value")))
         week_end = period_label(F.col("obs_date"), F.lit("w"))
         rows = daily.select(*VERSION, "row_id", week_end.alias("week_end"), in_force.alias("value"))

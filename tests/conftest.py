@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 from macroloom import build_session
 from tests.odd import land_odd_tables
 
+# These keep small inputs in many partitions and unbroadcast, so the paths for large ones run.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> SparkSession:
@@ -37,13 +43,18 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Keep small inputs in many partitions and unbroadcast, so the paths for large ones run."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
+    """Apply ``CLUSTER_SETTINGS`` to the shared session for one test."""
+    for name, value in CLUSTER_SETTINGS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in CLUSTER_SETTINGS:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def cluster_like_spark(spark: SparkSession) -> SparkSession:
+    """A second session that always has ``CLUSTER_SETTINGS``."""
+    session = spark.newSession()
+    for name, value in {**CLUSTER_SETTINGS, "spark.sql.shuffle.partitions": "3"}.items():
+        session.conf.set(name, value)
+    return session

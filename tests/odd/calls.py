@@ -3,6 +3,7 @@
 import json
 from datetime import datetime, timedelta
 from random import Random
+from typing import NamedTuple
 
 from macroloom.functions.periods import FREQUENCY_CODES
 from macroloom.functions.units import UNIT_CODES
@@ -50,101 +51,77 @@ ARCHIVE = {
     "limit": [0, 3], "page": [0, 1, 2], "role": ["creator", "editor"], "format": ["json", "xml"]
 }
 
-# Service, endpoint, the parameters that a call usually has and those that it sometimes has.
+
+class Shape(NamedTuple):
+    """An endpoint, the parameters that its calls usually and sometimes have, and their share."""
+
+    endpoint: str
+    usual: dict
+    occasional: dict = {}
+    weight: int = 1
+    service: str = "main"
+
+
+SOME_SERIES = {"series_id": SERIES}
+VINTAGE_LISTS = {"vintage_dates": ["2024-1-1,2023-01-01", "2024-01-01,"]}
+TIMES = {"start_time": ["2:30", "13:00", "24:00"], "end_time": ["14:30", "4:0"]}
+TAG_SEARCH = {"order_by": TAG_ORDERS, "tag_group_id": ["gen"], "tag_search_text": ["RE", "a s"]}
+TABLE = {
+    "release_id": [1, 1, 2],
+    "element_id": range(14),
+    "include_observation_values": [True, True, False],
+}
+MEASURE = {
+    "series_group": ["1", "2"],
+    "region_type": ["state", "county"],
+    "season": ["NSA", "SA"],
+    "units": ["Tonnes"],
+    "date": DATES,
+    "frequency": ["m", "Q", "sa", "A", "w"],
+}
+MAP_OPTIONS = {"start_date": DATES[:2], "transformation": UNIT_CODES, "aggregation_method": METHODS}
+ARCHIVE_PATHS = [
+    "/author/1/records",
+    "/title/0/items",
+    "/title/0/toc",
+    "/item/1/toc",
+    "/subject",
+    "/theme",
+    "/timeline",
+]
+
 SHAPES = [
-    ("main", "/series", {"series_id": SERIES}, {"api_key": ["made-up"], "file_type": ["json"]}),
-    ("main", "/category", {"category_id": [0, 1, 777]}, {}),
-    ("main", "/release", {"release_id": [0, 1, 777]}, {}),
-    ("main", "/source", {"source_id": [0, 1, 2, 777]}, {}),
-    ("main", "/category/children", {"category_id": [0, 1, 4, 8, 999]}, {}),
-    ("main", "/category/related", {"category_id": range(9)}, {}),
-    *[("main", "/category/series", {"category_id": range(13)}, LISTING)] * 4,
-    ("main", "/release/series", {"release_id": [0, 1, 99]}, LISTING),
-    *[("main", "/series/observations", {"series_id": SERIES}, CONVERSION)] * 10,
-    *[
-        (
-            "main",
-            "/series/observations",
-            {"series_id": SERIES, **PERIOD},
-            {"output_type": [1, 2, 3, 4]},
-        )
-    ] * 4,
-    (
-        "main",
-        "/series/observations",
-        {"series_id": SERIES, "vintage_dates": ["2024-1-1,2023-01-01", "2024-01-01,"]},
-        {},
-    ),
-    ("main", "/series/vintagedates", {"series_id": SERIES}, {**PERIOD, **PAGE}),
-    (
-        "main",
-        "/series/updates",
-        {},
-        {"start_time": ["2:30", "13:00", "24:00"], "end_time": ["14:30", "4:0"], **PAGE},
+    Shape("/series", SOME_SERIES, {"api_key": ["made-up"], "file_type": ["json"]}),
+    Shape("/series", SOME_SERIES, service="Main"),
+    Shape("/category", {"category_id": [0, 1, 777]}),
+    Shape("/release", {"release_id": [0, 1, 777]}),
+    Shape("/source", {"source_id": [0, 1, 2, 777]}),
+    Shape("/category/children", {"category_id": [0, 1, 4, 8, 999]}),
+    Shape("/category/related", {"category_id": range(9)}),
+    Shape("/category/series", {"category_id": range(13)}, LISTING, 4),
+    Shape("/release/series", {"release_id": [0, 1, 99]}, LISTING),
+    Shape("/series/observations", SOME_SERIES, CONVERSION, 10),
+    Shape("/series/observations", SOME_SERIES | PERIOD, {"output_type": [1, 2, 3, 4]}, 4),
+    Shape("/series/observations", SOME_SERIES | VINTAGE_LISTS),
+    Shape("/series/vintagedates", SOME_SERIES, PERIOD | PAGE),
+    Shape("/series/updates", {}, TIMES | PAGE),
+    Shape("/series/search", {"search_text": TEXTS}, {"search_type": ["full_text"]} | PAGE, 2),
+    Shape("/series/search", {"search_text": PATTERNS, "search_type": ["series_id"]}, PAGE, 2),
+    Shape("/series/search/tags", {"series_search_text": TEXTS}, TAG_SEARCH | PAGE),
+    Shape("/tags", {"search_text": ["TRADE term", "rare", "É", "-"]}, TAG_SEARCH | PAGE),
+    Shape("/tags/series", {"tag_names": TAG_LISTS}, TAGGED, 2),
+    Shape(
+        "/related_tags", {"tag_names": TAG_LISTS}, {"tag_group_id": ["gen", "geo", 3]} | TAGGED, 2
     ),
-    *[
-        ("main", "/series/search", {"search_text": TEXTS}, {"search_type": ["full_text"], **PAGE})
-    ] * 2,
-    *[
-        ("main", "/series/search", {"search_text": PATTERNS, "search_type": ["series_id"]}, PAGE)
-    ] * 2,
-    (
-        "main",
-        "/series/search/tags",
-        {"series_search_text": TEXTS},
-        {"tag_search_text": ["RE", "a s"], **PAGE},
+    Shape("/releases/dates", {"include_releases_dates_with_no_data": [True, False, "true"]}),
+    Shape("/release/tables", TABLE, {"observation_date": DATES}, 2),
+    Shape(
+        "/series/data", {"series_id": ["R1", "R2", "R3", "M1", "no"]}, {"date": DATES}, 1, "maps"
     ),
-    (
-        "main",
-        "/tags",
-        {"search_text": ["TRADE term", "rare", "É", "-"]},
-        {"order_by": TAG_ORDERS, "tag_group_id": ["gen"], **PAGE},
-    ),
-    *[("main", "/tags/series", {"tag_names": TAG_LISTS}, TAGGED)] * 2,
-    *[
-        (
-            "main",
-            "/related_tags",
-            {"tag_names": TAG_LISTS},
-            {"tag_group_id": ["gen", "geo", 3], **TAGGED},
-        )
-    ] * 2,
-    ("main", "/releases/dates", {"include_releases_dates_with_no_data": [True, False, "true"]}, {}),
-    *[(
-        "main",
-        "/release/tables",
-        {
-            "release_id": [1, 1, 2],
-            "element_id": range(14),
-            "include_observation_values": [True, True, False],
-        },
-        {"observation_date": DATES},
-    )] * 2,
-    ("maps", "/series/data", {"series_id": ["R1", "R2", "R3", "M1", "none"]}, {"date": DATES}),
-    ("maps", "/series/group", {"series_id": ["R1", "R2", "R 3"]}, {}),
-    ("maps", "/shapes/file", {"shape": ["state", "msa", "city"]}, {}),
-    *[(
-        "maps",
-        "/regional/data",
-        {
-            "series_group": ["1", "2"], "region_type": ["state", "county"], "season": ["NSA", "SA"],
-            "units": ["Tonnes"], "date": DATES, "frequency": ["m", "Q", "sa", "A", "w"],
-        },
-        {"start_date": DATES[:2], "transformation": UNIT_CODES, "aggregation_method": METHODS},
-    )] * 4,
-    *[
-        ("archive", endpoint, {}, ARCHIVE)
-        for endpoint in (
-            "/author/1/records",
-            "/title/0/items",
-            "/title/0/toc",
-            "/item/1/toc",
-            "/subject",
-            "/theme",
-            "/timeline",
-        )
-    ],
-    ("Main", "/series", {"series_id": SERIES}, {}),
+    Shape("/series/group", {"series_id": ["R1", "R2", "R 3"]}, service="maps"),
+    Shape("/shapes/file", {"shape": ["state", "msa", "city"]}, service="maps"),
+    Shape("/regional/data", MEASURE, MAP_OPTIONS, 4, "maps"),
+    *(Shape(path, {}, ARCHIVE, service="archive") for path in ARCHIVE_PATHS),
 ]
 
 
@@ -161,19 +138,19 @@ def _params(dice: Random, usual: dict, occasional: dict) -> str | None:
 
 def request_log(dice: Random) -> list[dict]:
     """Calls within a few minutes, many of them tied or exactly a minute apart."""
-    start = datetime(2025, 3, 9, 1, 59)
+
+    def moment() -> datetime:
+        later = timedelta(seconds=dice.randrange(0, 200, 2), microseconds=dice.randint(0, 2))
+        return datetime(2025, 3, 9, 1, 59) + later
+
     return [
         call(
             request_id,
-            endpoint,
-            _params(dice, usual, occasional),
-            service=service,
+            shape.endpoint,
+            _params(dice, shape.usual, shape.occasional),
+            service=shape.service,
             client_id=dice.choice([None, 1, 1, 1, 2]),
-            requested_at=start + timedelta(
-                seconds=dice.randrange(0, 200, 2), microseconds=dice.randint(0, 2)
-            ),
-        )
-        for request_id, (service, endpoint, usual, occasional) in enumerate(
-            dice.choices(SHAPES, k=2500)
+            requested_at=moment(),
         )
+        for request_id, shape in enumerate(dice.choices(SHAPES, [s.weight for s in SHAPES], k=2500))
     ]

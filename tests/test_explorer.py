@@ -209,6 +209,11 @@ def test_past_observations(db):
     assert [row[2:] for row in rows_of(vintages)] == [(100, 200), (None, 220)]
 
 
+def test_tables_can_be_queried_in_sql(spark, db):
+    db.landed.create_views()
+    assert rows_of(spark.sql("SELECT count(DISTINCT series_id) FROM observations")) == [(2,)]
+
+
 def test_maps(db):
     assert db.maps.shapes("state").count() == 3
     assert rows_of(db.maps.group_of("RS"), "series_group", "member_count") == [("7", 2)]

@@ -101,13 +101,9 @@ def test_revision_quantiles_lie_within_half_a_percent_of_their_rank(spark, sampl
 def test_pooled_models_beat_zero_without_hindsight(
     spark, sample_dir, odd_dir, tmp_path, job, targets, name, share_of_baseline
 ):
-    result = job(spark, sample_dir, tmp_path / "out")
-    assert assert_matches_sql(
-        result.drop("predicted"), statement_for(job, targets), sample_dir
-    ) > 500
-    assert assert_matches_sql(
-        job(spark, odd_dir).drop("predicted"), statement_for(job, targets), odd_dir
-    ) > 0
+    result, statement = job(spark, sample_dir, tmp_path / "out"), statement_for(job, targets)
+    assert assert_matches_sql(result.drop("predicted"), statement, sample_dir) > 500
+    assert assert_matches_sql(job(spark, odd_dir).drop("predicted"), statement, odd_dir) > 0
 
     actual, predicted = np.array(rows_of(result, "actual", "predicted")).T
     errors = np.sqrt(np.mean((actual - predicted) ** 2)), np.sqrt(np.mean(actual**2))
@@ -115,9 +111,8 @@ def test_pooled_models_beat_zero_without_hindsight(
     assert rows_of(Output(spark, tmp_path / "out").table(f"{name}_errors").read()) == [
         pytest.approx((len(actual), *errors))
     ]
-    assert PipelineModel.load(
-        f"{tmp_path}/out/{name}/000000001"
-    ).stages[-1].coefficients.norm(1) > 0
+    model = PipelineModel.load(f"{tmp_path}/out/{name}/000000001")
+    assert model.stages[-1].coefficients.norm(1) > 0
 
     cut = date(2024, 7, 1)
     early = {row[:2] for row in rows_of(vintages.first_release(spark, sample_dir)) if row[3] < cut}

@@ -3,7 +3,6 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from macroloom.sources import output as output_module
 from macroloom.sources import scratch
@@ -19,14 +18,9 @@ def output(spark, tmp_path) -> Output:
 
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, output):
     table = output.table("numbers").replace(spark.range(3))
+    failing = spark.range(9).selectExpr("IF(id > 6, raise_error('stopped on purpose'), id) AS id")
     with pytest.raises(Exception, match="stopped on purpose"):
-        table.replace(
-            spark.range(9).select(
-                F.when(
-                    F.col("id") > 6, F.raise_error("stopped on purpose")
-                ).otherwise(F.col("id")).alias("id")
-            )
-        )
+        table.replace(failing)
     assert rows_of(table.read()) == [(0,), (1,), (2,)]
     assert rows_of(table.upsert(spark.range(3, 4)).read()) == [(0,), (1,), (2,), (3,)]
 
@@ -47,17 +41,15 @@ def test_a_table_that_was_never_written_cannot_be_read(output):
 
 @pytest.mark.parametrize("rows", [[], [("007", 1), ("a/b", 2), (None, 3)]])
 def test_folders_keep_column_order_and_types(spark, output, rows):
-    stored = output.table("coded", folder_by=["code"]).replace(
-        frame(spark, "code string, n int", rows)
-    ).read()
+    table = output.table("coded", folder_by=["code"])
+    stored = table.replace(frame(spark, "code string, n int", rows)).read()
     assert (stored.dtypes, rows_of(stored)) == ([("code", "string"), ("n", "int")], rows)
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys(spark, output):
     table = output.table("lines", KeepLastWrite(["key"]))
-    for rows in (
-        [("x", 1), ("y", 1), ("x", 2), ("x", 3)], [("p", 1), ("q", 2), ("r", 2)], [("z", 2)]
-    ):
+    first = [("x", 1), ("y", 1), ("x", 2), ("x", 3)]
+    for rows in (first, [("p", 1), ("q", 2), ("r", 2)], [("z", 2)]):
         table.upsert(frame(spark, "note string, key int", rows))
     assert rows_of(table.read()) == [("p", 1), ("x", 3), ("z", 2)]
 
