@@ -57,13 +57,15 @@ def _jump(walks: DataFrame, known: DataFrame, node: str, scope: Sequence[str]) -
     # A finished walk looks itself up and ignores the answer, rather than piling up on a null key.
     target = F.expr(f"IF(walk_end IS NULL, _next, `{node}`)")
     moves = "walk_end IS NULL AND _up IS NOT NULL"
+    loops = "arrays_overlap(path.id, _up.path.id)"
+    not_yet_met = f"IF({loops}, array_except(_up.path, path), _up.path)"
     progress = {
-        "path": F.expr(f"IF({moves}, concat(array_except(_up.path, path), path), path)"),
+        "path": F.expr(f"IF({moves}, concat({not_yet_met}, path), path)"),
         "_next": F.expr(f"IF({moves}, _up._next, _next)"),
         "walk_end": F.expr(f"""
             CASE WHEN walk_end IS NOT NULL THEN walk_end
                  WHEN _up IS NULL THEN '{MISSING_PARENT}'
-                 WHEN arrays_overlap(path.id, _up.path.id) THEN '{CYCLE}'
+                 WHEN {loops} THEN '{CYCLE}'
                  ELSE _up.walk_end END"""),
     }
     joined = walks.withColumn("_target", target).join(known, [*scope, "_target"], "left")
@@ -76,26 +78,35 @@ def chain_steps(links: DataFrame, chain: str, node: str, successor: str) -> Data
     ``links`` hold one row per chain and node, and gain ``step``: the link's distance from the
     start, null if the chain never reaches it. No row holds a path, so chains may be of any length.
     """
-    state, farthest = materialize_and_measure(
-        links.withColumns(
-            {"_ahead": F.col(successor), "step": F.when(F.col(node).isNull(), 0).cast("bigint")}
-        ),
-        F.max("step"),
-    )
+    first_step = F.when(F.col(node).isNull(), 0).cast("bigint")
+    started = links.withColumns({"_ahead": F.col(successor), "step": first_step})
+    state, farthest = materialize_and_measure(started, F.max("step"))
     # Invariant: `_ahead` lies `stride` links on, and every step below `stride` is known.
     stride = 1
     while farthest == stride - 1:
-        reached = (
-            state.where(F.col("step").isNotNull())
-            .groupBy(chain, F.col("_ahead").alias(node))
-            .agg((F.min("step") + stride).alias("_reached"))
-        )
-        onward = state.select(chain, F.col(node).alias("_ahead"), F.col("_ahead").alias("_further"))
-        advanced = (
-            state.join(reached, [chain, node], "left")
-            .join(onward, [chain, "_ahead"], "left")
-            .withColumns({"_ahead": F.col("_further"), "step": F.coalesce("step", "_reached")})
-        )
-        state, farthest = materialize_and_measure(advanced.select(state.columns), F.max("step"))
+        state, farthest = materialize_and_measure(_leap(state, chain, node, stride), F.max("step"))
         stride *= 2
     return state.drop("_ahead")
+
+
+def _leap(state: DataFrame, chain: str, node: str, stride: int) -> DataFrame:
+    """Reach the links that lie one stride beyond the known ones, and double every link's stride."""
+    ahead = F.col("_ahead")
+    reached = (
+        state.where(F.col("step").isNotNull())
+        .groupBy(chain, ahead.alias(node))
+        .agg((F.min("step") + stride).alias("_reached"))
+    )
+    onward = state.select(chain, F.col(node).alias("_target"), ahead.alias("_further"))
+    progress = {
+        "_ahead": F.when(ahead.isNotNull(), F.col("_further")),
+        "step": F.coalesce("step", "_reached"),
+    }
+    return (
+        state.join(reached, [chain, node], "left")
+        # A link with nothing ahead looks itself up, rather than piling up on a null key.
+        .withColumn("_target", F.coalesce(ahead, node))
+        .join(onward, [chain, "_target"], "left")
+        .withColumns(progress)
+        .select(state.columns)
+    )

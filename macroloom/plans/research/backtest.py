@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from macroloom.operators.comovement import FLAT
 from macroloom.operators.forecasting import forecast_errors, monthly_points, months_back
-from macroloom.operators.vintages import first_releases, known_on
+from macroloom.operators.joins import lookup_join
+from macroloom.operators.vintages import OBSERVATION, first_releases, known_on
 from macroloom.options import DateLike, as_dates
 from macroloom.sources.output import Output
 from macroloom.sources.tables import Landed
@@ -39,7 +40,8 @@ def realtime_forecast_backtest(
     known = known_on(observations, days).dropna(subset="value").withColumnRenamed("as_of", "origin")
     fits = _fit_changes(monthly_points(known, catalog))
     fits = output.table("backtest_fits").replace(fits).read()
-    outcomes = monthly_points(first_releases(observations), catalog).select(
+    targets = fits.select("series_id", F.col("target_date").alias("obs_date")).distinct()
+    outcomes = first_releases(lookup_join(observations, targets, OBSERVATION, "row_id")).select(
         "series_id", F.col("obs_date").alias("target_date"), F.col("value").alias("actual")
     )
     level = F.col("last_value")

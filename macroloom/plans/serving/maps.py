@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.parameters import DATE, TEXT, one_of, one_of_in_any_case
-from macroloom.functions.periods import AGGREGATION_METHODS, MONTH_PERIODS
+from macroloom.functions.periods import AGGREGATION_METHODS, MONTH_PERIODS, OPEN_END
 from macroloom.functions.units import UNIT_CODES
 from macroloom.operators import maps, serving
 from macroloom.operators.endpoints import Endpoint
 from macroloom.operators.joins import lookup_join, salted_join
 from macroloom.operators.maps import CROSS_SECTION, GROUP
-from macroloom.operators.timeseries import convert
+from macroloom.operators.timeseries import can_affect_range, convert, converted_date, in_range
 from macroloom.sources.output import Output
 from macroloom.sources.scratch import materialize
 from macroloom.sources.tables import Landed
@@ -80,21 +80,7 @@ def serve_regional_requests(
     output.quarantine("regional_answers").replace(refused)
 
     requests, questions = serving.pose(accepted, *accepted.drop("request_id").columns)
-    entries = maps.regional_entries(
-        landed["regional_values"], key=[*_MEASURE, "obs_date", "region_name"]
-    )
-    # No period that starts by the last date reaches beyond that date's year.
-    inputs = (
-        salted_join(questions, entries, _MEASURE, spread_by="question")
-        .where(F.year("obs_date") <= F.year("date"))
-        .withColumns({"units": F.col("transformation"), "own_frequency": F.col("frequency")})
-    )
-    values = materialize(
-        convert(inputs, ["question", "region_name"])
-        .join(questions, "question")
-        .where(F.col("obs_date").between(F.coalesce("start_date", "date"), F.col("date")))
-        .select("question", "region_type", "obs_date", "region_name", "value")
-    )
+    values = materialize(_regional_values(materialize(questions), landed["regional_values"]))
     periods = values.select("question", "region_type", "obs_date").distinct()
     drawn = maps.attach_to_shapes(periods, values, shapes, periods.columns)
     askers = requests.select("request_id", "question")
@@ -105,6 +91,30 @@ def serve_regional_requests(
     return stored.select(answers.columns)
 
 
+def _regional_values(questions: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each question's converted ``value`` per region and period of its range."""
+    entries = maps.regional_entries(listings, key=[*_MEASURE, "obs_date", "region_name"])
+    # `date` cuts the labels of periods, not the entries: the last period is aggregated whole.
+    ranged = questions.withColumns(
+        {
+            "observation_start": F.coalesce("start_date", "date"),
+            "observation_end": F.lit(OPEN_END),
+            "own_frequency": F.col("frequency"),
+        }
+    )
+    inputs = (
+        salted_join(ranged, entries, _MEASURE, spread_by="question")
+        .withColumn("units", F.col("transformation"))
+        .where((converted_date() <= F.col("date")) & can_affect_range())
+    )
+    converted = convert(inputs, ["question", "region_name"])
+    return (
+        lookup_join(converted, ranged, ["question"], spread_by="region_name")
+        .where(in_range())
+        .select("question", "region_type", "obs_date", "region_name", "value")
+    )
+
+
 def serve_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for the map group of a series, with its description and range of dates."""
     landed = Landed(spark, data_dir)

@@ -111,9 +111,9 @@ def accepted_entries(parsed: DataFrame, *kept: str) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The rejected responses, each once, with what is needed to inspect or refetch them."""
+    """The rejected responses, with what is needed to inspect or refetch them."""
     columns = ("response_id", "fetched_at", "kind", "endpoint", "http_status", "reason", "payload")
-    return parsed.where(F.col("reason").isNotNull()).select(*columns).distinct()
+    return parsed.where(F.col("reason").isNotNull()).select(*columns)
 
 
 def without_accepted_payloads(parsed: DataFrame) -> DataFrame:
