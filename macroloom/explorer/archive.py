@@ -71,14 +71,12 @@ class Authors(ArchiveSelection):
 
     def records(self, role: str | None = None) -> Records:
         """The records that name them, in one role or any."""
-        credits = archive.credit_entries(self.landed["archive_records"]).join(
-            self._keys(), "author_id"
-        )
+        entries = archive.credit_entries(self.landed["archive_records"])
         if role is not None:
-            credits = credits.where(
-                F.col("name_role") == as_choice(role, archive.NAME_ROLES, "role")
-            )
-        return Archive(self.landed).records().among(credits.select("record_id"))
+            as_choice(role, archive.NAME_ROLES, "role")
+            entries = entries.where(F.col("name_role") == role)
+        named = entries.join(self._keys(), "author_id")
+        return Archive(self.landed).records().among(named.select("record_id"))
 
 
 class Subjects(ArchiveSelection):

@@ -101,7 +101,7 @@ def leading_rows(rows: DataFrame, group: Sequence[str], order: Order, reach: Col
     return rows
 
 
-def page_number(position: Column, page_size: int) -> Column:
+def page_number(position: Column, page_size: int | Column) -> Column:
     """The page, from 1, that holds a position."""
     return F.floor((position - 1) / page_size) + 1
 

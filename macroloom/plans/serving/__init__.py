@@ -18,7 +18,7 @@ from macroloom.plans.serving.maps import (
     serve_shape_files,
 )
 from macroloom.plans.serving.observations import serve_observation_requests
-from macroloom.plans.serving.releases import serve_release_tables
+from macroloom.plans.serving.releases import serve_bulk_requests, serve_release_tables
 from macroloom.plans.serving.search import serve_id_search, serve_text_search
 from macroloom.plans.serving.tags import (
     serve_related_tags,
@@ -43,6 +43,7 @@ __all__ = [
     "serve_release_series",
     "serve_series_updates",
     "serve_release_tables",
+    "serve_bulk_requests",
     "serve_tag_series",
     "serve_related_tags",
     "serve_tag_search",

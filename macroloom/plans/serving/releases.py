@@ -1,13 +1,17 @@
-"""Requests for the printed tables of a release."""
+"""Requests for the printed tables and the observations of a release."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.parameters import DATE, FLAG, WHOLE_NUMBER
+from macroloom.operators import serving
 from macroloom.operators.endpoints import Endpoint
-from macroloom.operators.joins import lookup_join
+from macroloom.operators.joins import lookup_join, salted_join
+from macroloom.operators.paging import cursor_pages
+from macroloom.operators.ranking import number_rows, page_number
 from macroloom.operators.release_tables import element_ancestry, elements_below
-from macroloom.operators.vintages import current_rows
+from macroloom.operators.serving import OBSERVATION_LIMIT
+from macroloom.operators.vintages import OBSERVATION, current_rows, of_series
 from macroloom.sources.tables import Landed
 
 RELEASE_TABLE_REQUEST = Endpoint(
@@ -15,6 +19,11 @@ RELEASE_TABLE_REQUEST = Endpoint(
     required={"release_id": WHOLE_NUMBER, "element_id": WHOLE_NUMBER},
     optional={"include_observation_values": FLAG, "observation_date": DATE},
 )
+BULK_REQUEST = Endpoint(
+    "/v2/release/observations",
+    required={"release_id": WHOLE_NUMBER},
+    optional={"limit": WHOLE_NUMBER},
+)
 
 
 def serve_release_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +57,26 @@ def _values_as_asked(observations: DataFrame, asked: DataFrame) -> DataFrame:
     )
     wanted = lookup_join(candidates, asked, ["asked"], spread_by="series_id")
     return wanted.groupBy("series_id", "asked").agg(F.max_by("value", "obs_date").alias("value"))
+
+
+def serve_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer requests for a whole release with the list of its pages, at each one's page size.
+
+    A consumer that knows all cursors beforehand can fetch the pages side by side, instead of
+    waiting for each page to name the next.
+    """
+    landed = Landed(spark, data_dir)
+    accepted = BULK_REQUEST.read(landed["request_log"]).accepted
+    size = F.coalesce(F.nullifzero("limit"), F.lit(OBSERVATION_LIMIT))
+    requests, questions = serving.pose(accepted.withColumn("size", size), "release_id", "size")
+    members = landed["series_catalog"].join(questions, "release_id", "semi")
+    rows = current_rows(of_series(landed["observations"], members)).join(members, "series_id")
+    numbered = number_rows(
+        rows.select("release_id", *OBSERVATION, "value"), ["release_id"], OBSERVATION
+    )
+    paged = lookup_join(numbered, questions, ["release_id"], spread_by="series_id").withColumn(
+        "page_no", page_number(F.col("position"), F.col("size"))
+    )
+    askers = requests.select("request_id", "release_id", "question")
+    pages = cursor_pages(paged, "question")
+    return salted_join(askers, pages, ["question"], spread_by="request_id").drop("question")

@@ -23,9 +23,8 @@ def category_tag_facets(
 ) -> DataFrame:
     """The tags of the series directly in each category, most used first."""
     landed = Landed(spark, data_dir)
-    members = landed["series_categories"].distinct().join(
-        landed["categories"], "category_id", "semi"
-    )
+    placed = landed["series_categories"].distinct()
+    members = placed.join(landed["categories"], "category_id", "semi")
     facets = tag_facets(
         members, landed["series_tags"], as_terms(wanted_tags), as_terms(excluded_tags)
     ).drop("popularity")

@@ -114,6 +114,7 @@ SHAPES = [
         "/related_tags", {"tag_names": TAG_LISTS}, {"tag_group_id": ["gen", "geo", 3]} | TAGGED, 2
     ),
     Shape("/releases/dates", {"include_releases_dates_with_no_data": [True, False, "true"]}),
+    Shape("/v2/release/observations", {"release_id": [0, 1, 7]}, {"limit": [0, 40, 10**12]}),
     Shape("/release/tables", TABLE, {"observation_date": DATES}, 2),
     Shape(
         "/series/data", {"series_id": ["R1", "R2", "R3", "M1", "no"]}, {"date": DATES}, 1, "maps"
