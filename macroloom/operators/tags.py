@@ -99,19 +99,18 @@ def asked_tags(series_tags: DataFrame, selections: DataFrame) -> DataFrame:
 def match_selections(selections: DataFrame, series_tags: DataFrame, key: str) -> DataFrame:
     """``key`` and ``series_id`` for every series that passes each of many tag selections.
 
-    A selection wants at least one tag. It only meets the series of its rarest wanted tag, whose
-    other tags are then checked in place. A tag that half of all series carry is thus read only
-    by selections that want nothing rarer.
+    A selection wants at least one tag, and may be listed more than once. It only meets the series
+    of its rarest wanted tag, whose other tags are then checked in place. A tag that half of all
+    series carry is thus read only by selections that want nothing rarer.
     """
     carried = materialize(asked_tags(series_tags, selections))
     postings = carried.select("series_id", "tags", F.explode("tags").alias("tag_name"))
-    rarest = (
-        selections.select(key, F.explode("tag_names").alias("tag_name"))
+    probes = (
+        selections.select(key, *SELECTION, F.explode("tag_names").alias("tag_name"))
         .join(postings.groupBy("tag_name").count(), "tag_name", "left")
-        .groupBy(key)
+        .groupBy(key, *SELECTION)
         .agg(F.min_by("tag_name", F.struct("count", "tag_name")).alias("tag_name"))
     )
-    probes = selections.select(key, *SELECTION).join(rarest, key)
     return (
         salted_join(postings, probes, ["tag_name"], spread_by="series_id")
         .where(passes_tags(F.col("tags"), *map(F.col, SELECTION)))

@@ -75,14 +75,13 @@ def serve_related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, questions = serving.pose_paged(
         paged, "selection", *SELECTION, "tag_group_id", "sort_order"
     )
-    selections = questions.select("selection", *SELECTION).distinct()
     # A tag row counts under its own group and under the null group, which stands for any.
     scope = F.struct("tag_group_id").alias("scope")
     scoped = tags.withColumn("tag_group_id", F.explode(F.array("group_id", F.lit(None))))
     scoped = scoped.select("series_id", "tag_name", scope)
     asked = questions.select(scope).distinct()
     carried = materialize(lookup_join(scoped, asked, ["scope"], spread_by="series_id").distinct())
-    matches = match_selections(selections, tags, "selection")
+    matches = match_selections(questions, tags, "selection")
     related = (
         salted_join(carried, matches, ["series_id"], spread_by="tag_name")
         .groupBy("selection", "scope", "tag_name")
