@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from macroloom.jobs import JOBS
 from macroloom.options import OptionError
@@ -11,13 +11,13 @@ from macroloom.session import build_session
 from macroloom.sources.output import Output
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job. A job that keeps no table of its own has its result stored in ``results``."""
-    parser = _parser()
+    parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
     name, data_dir, output_dir = (options.pop(key) for key in ("job", "input", "output"))
     store_result = options.pop("store_result")
-    job, spark = JOBS[name], build_session()
+    job, spark = jobs[name], build_session()
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
     else:
@@ -30,10 +30,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         Output(spark, output_dir).table(f"results/{name}").replace(result)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="macroloom", description="Run one job on landed tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -53,10 +53,10 @@ def _parser() -> argparse.ArgumentParser:
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for option in inspect.signature(job).parameters.values():
         if option.kind is option.KEYWORD_ONLY:
-            is_number = int in (option.annotation, *typing.get_args(option.annotation))
+            accepted = (option.annotation, *typing.get_args(option.annotation))
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=int if is_number else str,
+                type=next((kind for kind in (int, float) if kind in accepted), str),
                 default=option.default,
                 help="default: %(default)r",
             )

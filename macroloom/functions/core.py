@@ -1,7 +1,7 @@
 """Small expressions that the other modules share."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from itertools import chain
 from typing import Any
 
@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 ZERO_TOLERANCE = 1e-9
 
 
+def named(name: str) -> Column:
+    """The column of exactly that name, even if it has dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body's lambdas use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def finite(number: Column) -> Column:
     """The number, or null if it is infinite or NaN."""
     return F.when(F.abs(number) < math.inf, number)
@@ -27,6 +37,11 @@ def clip(number: Column, bound: float) -> Column:
     return F.when(number > bound, bound).when(number < -bound, -bound).otherwise(number)
 
 
+def quotient(number: Column, divisor: Column | int) -> Column:
+    """Whole-number division toward zero, exact for all 64-bit numbers."""
+    return F.call_function("div", number, F.lit(divisor))
+
+
 def lookup(table: Mapping[Any, Any], key: Column) -> Column:
     """The entry of a small constant table, null for an unknown key."""
     return F.create_map(*map(F.lit, chain.from_iterable(table.items())))[key]

@@ -26,12 +26,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     slices meet in one place, and give each slice its starting position. ``order`` must be total
     within a group. The sorted rows are materialized, which fixes the sampled range bounds.
     """
-    sliced, last_slice = materialize_and_measure(
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
-        F.max("_slice"),
-    )
+    sliced, last_slice = _slice(rows, group, order)
     if not last_slice:
         # Spark found the rows few enough for one slice, so there are no slices to line up.
         in_group = Window.partitionBy("_slice", *group)
@@ -59,6 +54,55 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     )
 
 
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: Order, amounts: Sequence[str]
+) -> DataFrame:
+    """Add each amount's sum over the earlier rows of the group and over the whole group.
+
+    They are named ``<amount>_before`` and ``<amount>_total``. Groups may be of any size: they are
+    sliced as in ``number_rows``, and only the sums of their slices meet.
+    """
+
+    def sums(keys: Sequence[str], by: str, before: str) -> dict[str, Column]:
+        whole = Window.partitionBy(*keys)
+        earlier = whole.orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        totals = {f"{name}_total": F.sum(name).over(whole) for name in amounts}
+        return totals | {
+            f"{name}_{before}": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in amounts
+        }
+
+    sliced, last_slice = _slice(rows, group, order)
+    sliced = sliced.withColumn("_group", F.struct(*group) if group else F.lit(0))
+    place = ["_group", "_slice"]
+    summed = sliced.withColumns(sums(place, "_row", "before"))
+    if last_slice:
+        shifts = (
+            sliced.groupBy(place)
+            .agg(*(F.sum(name).alias(name) for name in amounts))
+            .withColumns(sums(["_group"], "_slice", "shift"))
+            .drop(*amounts)
+        )
+        shifted = {f"{n}_before": F.col(f"{n}_before") + F.col(f"{n}_shift") for n in amounts}
+        summed = (
+            summed.drop(*(f"{name}_total" for name in amounts))
+            .join(materialize_for_join(shifts), place)
+            .withColumns(shifted)
+        )
+    return summed.select(
+        *rows.columns, *(f"{name}_{sum_of}" for name in amounts for sum_of in ("before", "total"))
+    )
+
+
+def _slice(rows: DataFrame, group: Sequence[str], order: Order) -> tuple[DataFrame, int | None]:
+    """The sorted rows with their ``_slice`` and a rising ``_row``, and the last slice."""
+    return materialize_and_measure(
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
+        F.max("_slice"),
+    )
+
+
 def rank_rows(rows: DataFrame, group: Sequence[str], score: Column, tie_break: str) -> DataFrame:
     """Add ``rank``, 1 plus the group's rows with a smaller non-null score, and ``group_size``.
 

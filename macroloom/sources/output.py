@@ -15,6 +15,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from macroloom.functions.core import named
 from macroloom.sources.files import Folder
 from macroloom.sources.merging import RULES, KeepDistinct, MergeRule
 from macroloom.sources.scratch import new_folder
@@ -117,7 +118,8 @@ class Table:
 
     def _read_folder(self, name: str) -> DataFrame:
         schema = StructType.fromJson(self._description(name)["schema"])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").select(schema.names)
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        return rows.select(*map(named, schema.names))
 
     def _write(self, rows: DataFrame, kind: str) -> Self:
         name = f"{_next_number(self._newest_first())}-{kind}"
