@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from macroloom.functions.core import lookup
+from macroloom.functions.core import let, lookup
 
 STRING = "string"
 INTEGER = "integer"
@@ -50,23 +50,32 @@ def parse_json(text: Column, schema: str) -> Column:
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one complete JSON object."""
     entries = parse_json(_as_first_of_two(text), "array<string>")
-    return F.array_size(entries).eqNullSafe(2)
+    return F.slice(entries, 2, 2).eqNullSafe(F.array(_end_marker(text)))
 
 
 def to_json_object(text: Column) -> Column:
     """The text as a variant if it is exactly one complete JSON object, else null."""
-    entries = as_items(F.try_parse_json(_as_first_of_two(text)))
-    # Passing the list through transform binds it to a name, so the text is parsed only once.
-    return F.transform(F.array(entries), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+
+    def if_alone(entries: Column) -> Column:
+        rest = F.transform(F.slice(entries, 2, 2), lambda entry: entry.try_cast("string"))
+        return F.when(rest.eqNullSafe(F.array(_end_marker(text))), entries[0])
+
+    return let(as_items(F.try_parse_json(_as_first_of_two(text))), if_alone)
 
 
 def _as_first_of_two(text: Column) -> Column:
     """Text that starts like an object, as the first of two list entries.
 
     Spark's parsers stop after the first value and ignore what follows. Inside a list, anything
-    after the object is an error or a third entry.
+    after the object is an error, a third entry, or an early end that lacks the marker.
     """
-    return F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit(",0]")))
+    listed = F.concat(F.lit("["), text, F.lit(","), _end_marker(text), F.lit("]"))
+    return F.when(text.rlike(r"\A\s*\{"), listed)
+
+
+def _end_marker(text: Column) -> Column:
+    """A number that the text cannot supply itself: its own hash."""
+    return F.xxhash64(text).cast("string")
 
 
 def json_type(value: Column) -> Column:

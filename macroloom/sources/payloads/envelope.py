@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.core import choose, first_match
+from macroloom.functions.deep_json import may_be_too_deep, shallow_json
 from macroloom.functions.json_text import (
     as_fields,
     as_items,
@@ -20,6 +21,9 @@ OK = "ok"
 # Where an entry stands among all that were fetched. Later entries beat earlier ones.
 FETCH_ORDER = ["response_id", "position"]
 
+# How deep into a payload the entries of any container lie.
+_CONTAINER_LEVELS = 3
+
 
 def failure(readable: Column, entry_count: Column) -> Column:
     """The first thing that is wrong with a response as a whole, null if nothing is."""
@@ -34,7 +38,10 @@ def failure(readable: Column, entry_count: Column) -> Column:
 
 
 def triage(responses: DataFrame) -> DataFrame:
-    """Add the ``outcome`` of responses of any kind and, if it is ``OK``, their ``entry_count``."""
+    """Add the ``outcome`` of responses of any kind and, if it is ``OK``, their ``entry_count``.
+
+    A payload that Spark may have refused only for its depth gets a second, unlimited reading.
+    """
     body, kind, container = F.col("_body"), F.col("kind"), F.col("_container")
     # Other kinds keep their entries in a field named like the kind.
     named_otherwise = {
@@ -55,13 +62,17 @@ def triage(responses: DataFrame) -> DataFrame:
         failure(body.isNotNull(), F.col("entry_count")),
         F.when((kind == "regional") & (region == ""), "no_region").otherwise(OK),
     )
+    payload = F.col("payload")
+    too_deep = F.when(body.isNull() & may_be_too_deep(payload), payload)
     return (
-        responses.withColumn("_body", to_json_object(F.col("payload")))
+        responses.withColumn("_body", to_json_object(payload))
+        .withColumn("_top", shallow_json(too_deep, _CONTAINER_LEVELS))
+        .withColumn("_body", F.coalesce(body, to_json_object(F.col("_top"))))
         .withColumn("_container", located.otherwise(as_fields(body)[kind]))
         .withColumn("entry_count", entry_count)
         .withColumn("outcome", outcome)
         .withColumn("entry_count", F.when(F.col("outcome") == OK, F.col("entry_count")))
-        .drop("_body", "_container")
+        .drop("_body", "_top", "_container")
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from macroloom.functions.deep_json import loads, top_levels
 from macroloom.sources.payloads.envelope import accepted_entries, failure, require
 
 NODES = """array<struct<
@@ -29,9 +30,8 @@ def _flat_nodes(payloads: pa.Array) -> pa.Array:
 
     def flatten(payload: str | None) -> str | None:
         try:
-            # `int` refuses NaN and Infinity, which are not JSON.
-            elements = json.loads(payload, parse_constant=int).get("elements")
-        except (TypeError, ValueError, AttributeError, RecursionError):
+            elements = loads(payload).get("elements")
+        except (TypeError, ValueError, AttributeError):
             return None
         if not isinstance(elements, dict):
             return "null"
@@ -43,7 +43,7 @@ def _flat_nodes(payloads: pa.Array) -> pa.Array:
             children = node.pop("children", None)
             children = children if isinstance(children, list) else []
             place = {"nested_under": above, "depth": depth, "child_count": len(children)}
-            nodes.append(node | place)
+            nodes.append(top_levels(node, 2) | place)
             pending.extend((child, node.get("element_id"), depth + 1) for child in children[::-1])
         return json.dumps(nodes)
 
