@@ -1,31 +1,37 @@
 """Output tables: plain Parquet folders that a stopped job cannot damage.
 
-Every write goes to a new numbered folder, ``<table>/<n>-full`` or ``<table>/<n>-changes``,
-and counts only once its ``_table.json``, with schema and merge rule, is in place. A table is its
-newest full folder plus the changes after it. Nothing is overwritten or deleted, so readers see the
-state before a write or after it, and an upsert costs as much as its own rows. A table has one
-writer at a time.
+Every write goes to a new numbered folder, ``<table>/<n>-full`` or ``<table>/<n>-changes``, and
+counts only once its ``_table.json`` is in place. That file holds the schema, the merge rule and
+the folders that now make up the table. Nothing is overwritten or deleted, so readers see the state
+before a write or after it, and an upsert costs as much as its own rows. A table has one writer at
+a time.
 """
 
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macroloom.functions.core import named
+from macroloom.options import as_count
 from macroloom.sources.files import Folder
 from macroloom.sources.merging import RULES, KeepDistinct, MergeRule
 from macroloom.sources.scratch import new_folder
 
-# A table with this many folders of changes is folded into one full folder again.
+# A table, or a bucket of one, that lies in more folders than this is folded into one again.
 MAX_CHANGE_FOLDERS = 32
+BUCKETS = 16
 
-_FULL = "full"
-_CHANGES = "changes"
 _DESCRIPTION = "_table.json"
+_BUCKET = "key_bucket"
+
+# For each bucket's subfolder, or for "" if there are no buckets, its folders from the oldest on.
+Parts = dict[str, list[str]]
+Narrow = Callable[[DataFrame], DataFrame]
 
 
 def _next_number(newest_first: Iterator[str]) -> str:
@@ -37,7 +43,8 @@ class Table:
     """The table at ``path``. Reading needs nothing else; the other arguments say how to write.
 
     There is one subfolder per value of ``folder_by``. Files are sorted by ``sort_by``, which lets
-    a filter on those columns skip most of each file.
+    a filter on those columns skip most of each file. With ``bucket_by``, rows are filed in so many
+    ``buckets`` by a hash of those columns, and each bucket is read and compacted on its own.
     """
 
     def __init__(
@@ -47,93 +54,133 @@ class Table:
         rule: MergeRule | None = None,
         folder_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        buckets: int = BUCKETS,
     ):
         self.spark = spark
         self.path = path
         self._rule = rule or MergeRule()
-        self._layout = {"folder_by": list(folder_by), "sort_by": list(sort_by)}
+        self._layout = {
+            "folder_by": list(folder_by),
+            "sort_by": list(sort_by),
+            "bucket_by": list(bucket_by),
+            "buckets": as_count(buckets, "buckets"),
+        }
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._current_folders())
+        return self._newest() is not None
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Narrow | None = None) -> DataFrame:
         """The table's rows. ``narrow`` picks keys in each folder before folders are combined."""
-        rule = self._as_stored()._rule
-        writes = [self._read_folder(name) for name in self._current_folders()]
-        if narrow is not None:
-            writes = [narrow(rows) for rows in writes]
-        return writes[0] if len(writes) == 1 else rule.combine(writes).select(writes[0].columns)
+        state = self._state()
+        return self._read(state, state["parts"], narrow)
+
+    def read_touched(self, narrow: Narrow | None = None) -> DataFrame:
+        """``read`` for only the buckets to which the latest write brought rows."""
+        state = self._state()
+        return self._read(state, {part: state["parts"][part] for part in state["brought"]}, narrow)
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write brought."""
-        return self._read_folder(self._current_folders()[-1])
+        state = self._state()
+        return self._read(state, state["brought"])
 
     def replace(self, rows: DataFrame) -> Self:
         """Make ``rows`` the whole table."""
-        return self._write(rows, _FULL)
+        self._write(rows, {})
+        return self
 
     def upsert(self, rows: DataFrame) -> Self:
-        """Add ``rows`` under the table's merge rule, without reading what it holds."""
-        folders = self._current_folders()
-        if len(folders) > MAX_CHANGE_FOLDERS:
-            self.compact()
-        return self._write(self._rule.reduce(rows), _CHANGES if folders else _FULL)
+        """Add ``rows`` under the table's merge rule, in the layout that the table already has."""
+        before = self._state() if self.exists() else {"parts": {}, "layout": self._layout}
+        self._layout = before["layout"]
+        state = self._write(self._rule.reduce(rows), before["parts"])
+        parts = state["parts"]
+        crowded = {part: names for part, names in parts.items() if len(names) > MAX_CHANGE_FOLDERS}
+        if crowded:
+            self._fold(state, crowded)
+        return self
 
     def compact(self) -> str:
         """Fold all changes into one full folder, fit for any Parquet reader, and give its path."""
-        if len(self._current_folders()) != 1:
-            self._as_stored().replace(self.read())
-        return f"{self.path}/{self._current_folders()[0]}"
+        state = self._state()
+        if _folders(state["parts"]) - {self._newest()}:
+            self._fold(state, state["parts"])
+        return f"{self.path}/{self._newest()}"
 
     def superseded(self) -> list[str]:
-        """Folders older than the current state, for whoever manages retention."""
-        oldest_needed = min(self._current_folders(), default="")
-        return [f"{self.path}/{name}" for name in self._newest_first() if name < oldest_needed]
+        """Folders that the table no longer needs, for whoever manages retention."""
+        if (newest := self._newest()) is None:
+            return []
+        state = self._state()
+        needed = _folders(state["parts"]) | _folders(state["brought"])
+        older = (name for name in self._newest_first() if name < newest)
+        return [f"{self.path}/{name}" for name in older if name not in needed]
 
     def _newest_first(self) -> Iterator[str]:
         return self._folder.last_to_first("[0-9]*-*")
 
-    def _current_folders(self) -> list[str]:
-        current: list[str] = []
-        for name in self._newest_first():
-            if self._folder.has(f"{name}/{_DESCRIPTION}"):
-                current.insert(0, name)
-                if name.endswith(_FULL):
-                    break
-        return current
-
-    def _description(self, name: str) -> dict:
-        return json.loads(self._folder.read_text(f"{name}/{_DESCRIPTION}"))
-
-    def _as_stored(self) -> "Table":
-        """This table with the rule and layout of its latest write."""
-        folders = self._current_folders()
-        if not folders:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        stored = self._description(folders[-1])
-        rule = RULES[stored["rule"]](**stored["rule_columns"])
-        return Table(self.spark, self.path, rule, **stored["layout"])
-
-    def _read_folder(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self._description(name)["schema"])
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-        return rows.select(*map(named, schema.names))
+    def _newest(self) -> str | None:
+        names = self._newest_first()
+        return next((name for name in names if self._folder.has(f"{name}/{_DESCRIPTION}")), None)
 
-    def _write(self, rows: DataFrame, kind: str) -> Self:
-        name = f"{_next_number(self._newest_first())}-{kind}"
+    def _state(self) -> dict:
+        if (newest := self._newest()) is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return json.loads(self._folder.read_text(f"{newest}/{_DESCRIPTION}"))
+
+    def _read(self, state: dict, parts: Parts, narrow: Narrow | None = None) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        columns = [named(name) for name in schema.names]
+
+        def one_write(name: str | None) -> DataFrame:
+            paths = (f"{self.path}/{name}/{part}" for part in parts if name in parts[part])
+            rows = self.spark.read.schema(schema).parquet(*paths).select(columns)
+            return rows if narrow is None else narrow(rows)
+
+        writes = [one_write(name) for name in sorted(_folders(parts)) or [None]]
+        if len(writes) == 1:
+            return writes[0]
+        return _stored_rule(state).combine(writes).select(writes[0].columns)
+
+    def _fold(self, state: dict, parts: Parts) -> None:
+        """Write some parts anew, as one folder, and leave the others where they are."""
+        others = {part: names for part, names in state["parts"].items() if part not in parts}
+        as_stored = Table(self.spark, self.path, _stored_rule(state), **state["layout"])
+        as_stored._write(self._read(state, parts), others, state["brought"])
+
+    def _write(self, rows: DataFrame, kept: Parts, brought: Parts | None = None) -> dict:
+        """Add a folder to the ``kept`` parts, and give the table's new state."""
+        name = f"{_next_number(self._newest_first())}-{'changes' if kept else 'full'}"
+        filed, folder_by, bucket_by = rows, self._layout["folder_by"], self._layout["bucket_by"]
+        if bucket_by:
+            bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(self._layout["buckets"]))
+            filed = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+            folder_by = [_BUCKET, *folder_by]
         if self._layout["sort_by"]:
-            rows = rows.sortWithinPartitions(self._layout["sort_by"])
-        rows.write.partitionBy(self._layout["folder_by"]).parquet(f"{self.path}/{name}")
-        description = {
+            filed = filed.sortWithinPartitions(*folder_by, *self._layout["sort_by"])
+        filed.write.partitionBy(folder_by).parquet(f"{self.path}/{name}")
+        filled = list(self._folder.last_to_first(f"{name}/{_BUCKET}=*")) if bucket_by else [""]
+        state = {
             "schema": rows.schema.jsonValue(),
             "rule": type(self._rule).__name__,
             "rule_columns": asdict(self._rule),
             "layout": self._layout,
+            "parts": kept | {part: [*kept.get(part, []), name] for part in filled},
+            "brought": dict.fromkeys(filled, [name]) if brought is None else brought,
         }
-        self._folder.publish_text(f"{name}/{_DESCRIPTION}", json.dumps(description))
-        return self
+        self._folder.publish_text(f"{name}/{_DESCRIPTION}", json.dumps(state))
+        return state
+
+
+def _folders(parts: Parts) -> set[str]:
+    return set().union(*parts.values())
+
+
+def _stored_rule(state: dict) -> MergeRule:
+    return RULES[state["rule"]](**state["rule_columns"])
 
 
 class Output:
@@ -143,7 +190,7 @@ class Output:
         self.spark = spark
         self.path = new_folder(spark) if path is None else str(path).rstrip("/")
 
-    def table(self, name: str, rule: MergeRule | None = None, **layout: Sequence[str]) -> Table:
+    def table(self, name: str, rule: MergeRule | None = None, **layout: Any) -> Table:
         """The table of that name; see ``Table`` for the arguments."""
         return Table(self.spark, f"{self.path}/{name}", rule, **layout)
 

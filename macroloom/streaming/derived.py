@@ -24,7 +24,8 @@ def within_span_of(rows: DataFrame, column: str, margin: Column | None = None) -
 class DerivedTable:
     """The table ``name``, whose rows for a ``key`` are what ``derive`` makes of that key's facts.
 
-    The facts are kept in a table of their own, sorted by the key's last column.
+    The facts are kept in a table of their own. Both tables are filed in ``buckets`` by the key's
+    first column, and the facts are sorted by its last.
     """
 
     def __init__(
@@ -35,21 +36,26 @@ class DerivedTable:
         derive: Callable[[DataFrame], DataFrame],
         facts_name: str,
         facts_rule: MergeRule,
+        buckets: int,
     ):
-        self.table = output.table(name, KeepLastWrite(key))
-        self._facts = output.table(facts_name, facts_rule, sort_by=key[-1:])
+        layout = {"bucket_by": key[:1], "buckets": buckets}
+        self.table = output.table(name, KeepLastWrite(key), **layout)
+        self._facts = output.table(facts_name, facts_rule, sort_by=key[-1:], **layout)
         self._key = list(key)
         self._derive = derive
 
     def add_facts(self, rows: DataFrame) -> None:
         """Merge a batch into the facts, and derive anew only the keys that it touches.
 
-        Stored facts are narrowed to those keys in the scan, so only they are shuffled.
+        Only the buckets of those keys are read, or ever compacted. Their facts are narrowed to the
+        keys in the scan, so nothing else is shuffled.
         """
         is_first = not self._facts.exists()
         facts = self._facts.upsert(rows).last_written()
         if not is_first:
             key, nearby = self._key, within_span_of(facts, self._key[-1])
             touched = materialize_for_join(facts.select(key).distinct())
-            facts = self._facts.read(lambda stored: stored.where(nearby).join(touched, key, "semi"))
+            facts = self._facts.read_touched(
+                lambda stored: stored.where(nearby).join(touched, key, "semi")
+            )
         self.table.upsert(self._derive(facts))

@@ -10,7 +10,7 @@ from macroloom.operators.joins import lookup_join
 from macroloom.operators.timeseries import period_summary
 from macroloom.operators.vintages import OBSERVATION, VERSION, value_runs
 from macroloom.sources.merging import KeepLatest
-from macroloom.sources.output import Output
+from macroloom.sources.output import BUCKETS, Output
 from macroloom.sources.tables import Landed
 from macroloom.streaming.derived import DerivedTable
 from macroloom.streaming.runner import FILES_PER_BATCH, run_into
@@ -25,6 +25,7 @@ def stream_vintage_history(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep ``vintage_history`` current: one real-time period per run of equal values.
 
@@ -34,7 +35,7 @@ def stream_vintage_history(
     """
     output, latest_word = Output(spark, output_dir), KeepLatest(VERSION, ["row_id"])
     history = DerivedTable(
-        output, "vintage_history", OBSERVATION, _periods, "streamed_versions", latest_word
+        output, "vintage_history", OBSERVATION, _periods, "streamed_versions", latest_word, buckets
     )
     rows = Landed(spark, data_dir).stream("observations", files_per_batch)
     changes = rows.select(*VERSION, "row_id", to_number(F.col("value")).alias("value"))
@@ -52,6 +53,7 @@ def stream_period_aggregates(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep the Monday-to-Sunday means, sums and closing values of daily series current.
 
@@ -61,7 +63,9 @@ def stream_period_aggregates(
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     newest = KeepLatest([*_WEEK, "obs_date"], ["realtime_start", "row_id"])
-    weeks = DerivedTable(output, "weekly_aggregates", _WEEK, _weeks, "daily_values", newest)
+    weeks = DerivedTable(
+        output, "weekly_aggregates", _WEEK, _weeks, "daily_values", newest, buckets
+    )
 
     def update(batch: DataFrame) -> None:
         daily_ids = ids_of_frequency(landed["series_catalog"], ["d"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.operators.vintages import OBSERVATION
 from macroloom.sources.loading import screened
 from macroloom.sources.merging import KeepLatest
-from macroloom.sources.output import Output
+from macroloom.sources.output import BUCKETS, Output
 from macroloom.sources.payloads.catalog import parse_series, series_rows
 from macroloom.sources.payloads.envelope import FETCH_ORDER
 from macroloom.sources.payloads.observations import observation_rows, parse_observations
@@ -33,8 +33,7 @@ def stream_collect_observations(
     table = output.table("collected_observations", last_fetched)
 
     def collect(batch: DataFrame) -> None:
-        once = batch.distinct()
-        with screened(parse_observations(once), output, "collected_observations") as parsed:
+        with screened(parse_observations(batch), output, "collected_observations") as parsed:
             entries = observation_rows(parsed, "fetched_at")
             facts = entries.select(*OBSERVATION, "value", *FETCH_ORDER, "fetched_at")
             table.upsert(facts.withColumn("first_fetched_at", F.col("fetched_at")))
@@ -51,6 +50,7 @@ def stream_series_updates(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Follow the polled update feed and keep each series' newest update in ``latest_updates``.
 
@@ -58,8 +58,9 @@ def stream_series_updates(
     """
     output = Output(spark, output_dir)
     last_polled = KeepLatest(["series_id", "last_updated"], FETCH_ORDER)
+    key = ["series_id"]
     latest = DerivedTable(
-        output, "latest_updates", ["series_id"], _newest_update, "series_updates", last_polled
+        output, "latest_updates", key, _newest_update, "series_updates", last_polled, buckets
     )
 
     def follow(batch: DataFrame) -> None:

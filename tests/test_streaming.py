@@ -137,3 +137,25 @@ def test_live_alerts_count_a_repeated_call_once(spark, tmp_path):
     assert rows_of(utc.table("alerts")) == rows_of(
         streaming.stream_quota_windows(spark, data_dir)
     ) != []
+
+
+def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("macroloom.sources.output.MAX_CHANGE_FOLDERS", 1)
+    rows = [version(n, f"S{n}", "2020-01-01", n, "2020-02-01") for n in range(40)]
+    streaming.stream_vintage_history(spark, land(tmp_path, observations=rows), tmp_path / "out")
+    scanned, read = set(), Table._read
+
+    def recording(*arguments):
+        stored = read(*arguments)
+        scanned.update(path.split("/")[-2] for path in stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(Table, "_read", recording)
+    monkeypatch.setattr(Table, "read", lambda table: None)
+    data_dir = land(tmp_path, observations=[version(99, "S7", "2020-01-01", 70, "2020-03-01")])
+    streaming.stream_vintage_history(spark, data_dir, tmp_path / "out")
+    monkeypatch.undo()
+    assert len(list(tmp_path.glob("out/streamed_versions/*1-full/key_bucket=*"))) > 10
+    assert len(scanned) == 1
+    assert {path.name for path in tmp_path.glob("out/*/*3-changes/key_bucket=*")} == scanned
+    assert Table(spark, f"{tmp_path}/out/vintage_history").read().count() == 41
