@@ -7,13 +7,16 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.parameters import WHOLE_NUMBER, Rule, one_of
+from macroloom.functions.parameters import DATE, WHOLE_NUMBER, Rule, one_of
 from macroloom.operators.ranking import SORT_ORDERS
 from macroloom.operators.validation import logged_requests, unreadable_params, violation_entry
+from macroloom.operators.vintages import PERIOD
+from macroloom.sources.output import Output
 from macroloom.sources.scratch import materialize
 
 PAGING = {"limit": WHOLE_NUMBER, "offset": WHOLE_NUMBER}
 SORTED_PAGING = {**PAGING, "sort_order": one_of(SORT_ORDERS)}
+REAL_TIME = dict.fromkeys(PERIOD, DATE)
 
 
 class Batch(NamedTuple):
@@ -31,12 +34,15 @@ class Batch(NamedTuple):
 class Endpoint:
     """A kind of request: its path, None for any, and its parameters. Others are ignored.
 
+    A family of paths is given as a mapping from each to the one optional parameter that it
+    requires after all, if any; ``endpoint`` must then be kept.
+
     ``only`` picks among the path's requests by their ``parameters`` map. ``conflicts`` lists the
     violations among parameters that are each well-formed, and ``kept`` names further columns of
     the log that the answer needs.
     """
 
-    path: str | None
+    path: str | Mapping[str, str | None] | None
     required: Mapping[str, Rule] = field(default_factory=dict)
     optional: Mapping[str, Rule] = field(default_factory=dict)
     defaults: Mapping[str, Any] = field(default_factory=dict)
@@ -47,7 +53,7 @@ class Endpoint:
     def read(self, log: DataFrame) -> Batch:
         """Each of these requests once, accepted or refused."""
         if self.path is not None:
-            log = log.where(F.col("endpoint") == self.path)
+            log = log.where(F.col("endpoint").isin(*self._paths()))
         rules = {**self.required, **self.optional}
         given = {name: F.col("parameters")[name] for name in rules}
         each_alone = (self._problem(name, rules[name], given[name]) for name in rules)
@@ -62,14 +68,31 @@ class Endpoint:
         checked = materialize(checked.drop("parameters")).where("picked")
         accepted = checked.where(F.size("problems") == 0).select("request_id", *self.kept, *rules)
         defaults = {name: F.coalesce(name, F.lit(value)) for name, value in self.defaults.items()}
-        refused = checked.select("request_id", "params", F.inline("problems"))
+        refused = checked.select("request_id", *self.kept, "params", F.inline("problems"))
         return Batch(accepted.withColumns(defaults), refused)
 
+    def admit(self, log: DataFrame, output: Output, name: str) -> DataFrame:
+        """The accepted requests. The refused ones are written to the quarantine of ``name``."""
+        accepted, refused = self.read(log)
+        output.quarantine(name).replace(refused)
+        return accepted
+
+    def _paths(self) -> Mapping[str, str | None]:
+        return self.path if isinstance(self.path, Mapping) else {self.path: None}
+
     def _problem(self, name: str, rule: Rule, given: Column) -> Column:
+        needing = [path for path, needed in self._paths().items() if needed == name]
+        is_needed = F.col("endpoint").isin(needing) if needing else F.lit(name in self.required)
         kind = (
-            F.when(given.isNull(), "missing" if name in self.required else None)
+            F.when(given.isNull(), F.when(is_needed, "missing"))
             .when(given["type"].isin(*rule.readers), "value")
             .otherwise("type")
         )
         entry = violation_entry(F.lit(name), kind, f"must be {rule.expected}")
         return F.when(F.col(name).isNull() & kind.isNotNull(), entry)
+
+
+def period_or_today(requests: DataFrame) -> DataFrame:
+    """Let each absent bound of the real-time period be the day of ``requested_at``."""
+    today = F.col("requested_at").cast("date")
+    return requests.withColumns({name: F.coalesce(name, today) for name in PERIOD})

@@ -10,6 +10,8 @@ from macroloom.sources.scratch import materialize_and_weigh
 
 # A key is hot if it has more rows than one salt should take.
 ROWS_PER_SALT = 1000
+# The same for rows that each bring a whole page or history with them.
+FAN_OUT_ROWS = 32
 # The list of hot keys is broadcast, at two numbers per key. A key beyond the list is joined
 # unsalted, which is safe because that many keys hold at least as many rows.
 MOST_HOT_KEYS = 10_000
@@ -21,7 +23,12 @@ _BLOCK_BITS = (4, 8, 12)
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    per_salt: int | None = None,
 ) -> DataFrame:
     """An inner or left join that fans out, and in which some keys of ``rows`` may be hot.
 
@@ -32,13 +39,12 @@ def salted_join(
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    needed = F.least(
-        F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(_SALTS_PER_PARTITION * partitions)
-    )
+    per_salt = per_salt or ROWS_PER_SALT
+    needed = F.least(F.ceil(F.col("count") / per_salt), F.lit(_SALTS_PER_PARTITION * partitions))
     hot_keys = (
         rows.groupBy(key_hash.alias("_key"))
         .count()
-        .where(F.col("count") > ROWS_PER_SALT)
+        .where(F.col("count") > per_salt)
         .orderBy(F.desc("count"), "_key")
         .limit(MOST_HOT_KEYS)
         .select("_key", needed.alias("_salts"))
@@ -65,13 +71,16 @@ def lookup_join(
     return salted_join(rows, stored, on, spread_by, how)
 
 
-def join_days(periods: DataFrame, days: DataFrame, on: Sequence[str], day: str) -> DataFrame:
+def join_days(
+    periods: DataFrame, days: DataFrame, on: Sequence[str], day: str, spread_by: str | None = None
+) -> DataFrame:
     """Pair every real-time period with those days of its key that fall inside it.
 
     A period is filed under the smallest aligned block of days that holds it whole, and a day
     looks into its one block of each size. This makes the range condition part of the join key:
     a series with many vintages is spread over many tasks, and its short periods are not compared
-    with all of its days.
+    with all of its days. All its open periods still share one block, though. Where each day takes
+    a whole history from there, ``spread_by`` names the column by which many days are salted.
     """
     start, end = F.col("realtime_start"), F.col("realtime_end")
     all_time = F.lit(-1).cast("bigint")
@@ -81,7 +90,12 @@ def join_days(periods: DataFrame, days: DataFrame, on: Sequence[str], day: str)
     filed = periods.withColumn("_block", F.coalesce(smallest, all_time))
     blocks = F.array(*(_block(F.col(day), bits) for bits in _BLOCK_BITS), all_time)
     probes = days.withColumn("_block", F.explode(blocks))
-    return filed.join(probes, [*on, "_block"]).where(F.col(day).between(start, end)).drop("_block")
+    key = [*on, "_block"]
+    if spread_by is None:
+        met = filed.join(probes, key)
+    else:
+        met = salted_join(probes, filed, key, spread_by, per_salt=FAN_OUT_ROWS)
+    return met.where(F.col(day).between(start, end)).drop("_block")
 
 
 def _block(day: Column, bits: int) -> Column:

@@ -21,6 +21,7 @@ from macroloom.sources.scratch import materialize_and_weigh
 
 OBSERVATION = ["series_id", "obs_date"]
 VERSION = [*OBSERVATION, "realtime_start"]
+PERIOD = ("realtime_start", "realtime_end")
 
 
 def by_vintage(key: Sequence[str] = OBSERVATION) -> WindowSpec:
@@ -48,22 +49,26 @@ def versions(observations: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def current_rows(observations: DataFrame) -> DataFrame:
-    """The ``value`` now in force of every observation, with its ``realtime_start``.
-
-    An observation whose newest version is closed was withdrawn, even if an older row looks open.
-    """
+def newest_versions(observations: DataFrame) -> DataFrame:
+    """The ``value`` and real-time period of every observation's newest version."""
     newest = F.max(F.struct("realtime_start", "row_id", "realtime_end", "value"))
+    value = to_number(F.col("newest.value")).alias("value")
     return (
         observations.groupBy(OBSERVATION)
         .agg(newest.alias("newest"))
-        .where(F.col("newest.realtime_end") == OPEN_END)
-        .select(
-            *OBSERVATION, to_number(F.col("newest.value")).alias("value"), "newest.realtime_start"
-        )
+        .select(*OBSERVATION, value, "newest.realtime_start", "newest.realtime_end")
     )
 
 
+def current_rows(observations: DataFrame) -> DataFrame:
+    """The ``value`` now in force of every observation, with its ``realtime_start``.
+
+    An observation whose newest version is closed was withdrawn, even if an older row looks open.
+    """
+    in_force = newest_versions(observations).where(F.col("realtime_end") == OPEN_END)
+    return in_force.drop("realtime_end")
+
+
 def current_readings(observations: DataFrame) -> DataFrame:
     """The current rows that hold a number."""
     return current_rows(observations).where(F.col("value").isNotNull())
@@ -108,6 +113,22 @@ def clip_to_period(rows: DataFrame, start: date | Column, end: date | Column) ->
     return rows.withColumns(shared).where(F.col("realtime_start") <= F.col("realtime_end"))
 
 
+def validity() -> Column:
+    """A catalogue entry's own real-time period, as one column that a request's cannot clash with."""
+    return F.struct(*PERIOD).alias("validity")
+
+
+def valid_in_period() -> Column:
+    """Whether an entry's ``validity`` shares a day with a request's period; null bounds are open.
+
+    Entries without any validity always pass, and so do all entries if neither bound is asked for.
+    """
+    first = F.greatest("validity.realtime_start", "realtime_start")
+    last = F.least("validity.realtime_end", "realtime_end")
+    is_exempt = F.col("validity").isNull() | F.coalesce(*PERIOD).isNull()
+    return is_exempt | ~(first > last).eqNullSafe(True)
+
+
 def periods_until(observations: DataFrame, last_day: date) -> DataFrame:
     """The periods in force as far as ``last_day``; later rows are skipped in the scan."""
     return periods_in_force(versions(observations.where(F.col("realtime_start") <= last_day)))
@@ -147,7 +168,7 @@ def vintage_days(observations: DataFrame) -> DataFrame:
 
 def snapshots(periods: DataFrame, days: DataFrame) -> DataFrame:
     """A series' whole history as it stood on each of its ``vintage_date`` rows in ``days``."""
-    return join_days(periods, days, ["series_id"], "vintage_date").select(
+    return join_days(periods, days, ["series_id"], "vintage_date", spread_by="vintage_date").select(
         "series_id", "vintage_date", "obs_date", "value"
     )
 

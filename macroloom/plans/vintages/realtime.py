@@ -150,7 +150,7 @@ def _nearest_known_bases(releases: DataFrame, observations: DataFrame) -> DataFr
     )
     candidates = periods.withColumnRenamed("obs_date", "base_date")
     return (
-        join_days(candidates, releases, ["series_id"], "released_on")
+        join_days(candidates, releases, ["series_id"], "released_on", spread_by="released_on")
         .where(F.col("base_date") < F.col("obs_date"))
         .groupBy(OBSERVATION)
         .agg(F.max_by("value", "base_date").alias("base"))
