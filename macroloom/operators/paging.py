@@ -1,10 +1,18 @@
 """Paging through observations by cursor: the key ``series_id,YYYY-MM-DD`` of a page's first row."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.clock import day_text
+from macroloom.operators.joins import FAN_OUT_ROWS, lookup_join, salted_join
+from macroloom.operators.ranking import page_number, running_totals
+from macroloom.operators.vintages import current_rows, of_series
 from macroloom.options import OptionError, as_date
+from macroloom.sources.scratch import materialize, materialize_for_join
+
+_SERIES = ["release_id", "series_id"]
+_ROWS_PER_BLOCK = 256
+_PAGES_PER_RUN = 65_536
 
 
 def cursor_text(series_id: Column, obs_date: Column) -> Column:
@@ -12,16 +20,139 @@ def cursor_text(series_id: Column, obs_date: Column) -> Column:
     return F.concat(series_id, F.lit(","), day_text(obs_date))
 
 
-def from_cursor(rows: DataFrame, cursor: str | None) -> DataFrame:
-    """The rows from the cursor's key on. Unlike an offset, this filter reaches the scan."""
+def reaches_cursor(cursor: str | None) -> Column:
+    """Whether a row lies at the cursor's key or after it; without a cursor, all do."""
     if cursor is None:
-        return rows
+        return F.lit(True)
     series_id, comma, day = cursor.rpartition(",")
     if not comma:
         raise OptionError(f"a cursor has the form series_id,YYYY-MM-DD, not {cursor!r}")
     first_day = as_date(day, "the cursor's date")
     in_first_series = (F.col("series_id") == series_id) & (F.col("obs_date") >= first_day)
-    return rows.where(in_first_series | (F.col("series_id") > series_id))
+    return in_first_series | (F.col("series_id") > series_id)
+
+
+def from_cursor(rows: DataFrame, cursor: str | None) -> DataFrame:
+    """The rows from the cursor's key on. Unlike an offset, this filter reaches the scan."""
+    return rows.where(reaches_cursor(cursor))
+
+
+def release_histories(observations: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per series of ``members``, with its current ``points`` in order and their ``rows``.
+
+    The list is bounded by the calendar. From here on only series are sorted, never their rows.
+    """
+    points = F.sort_array(F.collect_list(F.struct("obs_date", "value")))
+    return materialize(
+        current_rows(of_series(observations, members))
+        .groupBy("series_id")
+        .agg(points.alias("points"), F.count("*").alias("rows"), F.count("value").alias("numbers"))
+        .join(members.select(_SERIES), "series_id")
+    )
+
+
+def numbered_rows(histories: DataFrame) -> DataFrame:
+    """Every observation with its ``position`` among the ``group_size`` rows of its release.
+
+    ``series_before`` and ``numbers_through`` count the release's earlier series, and its rows with
+    a value up to this one.
+    """
+    counts = histories.select(*_SERIES, "rows", "numbers", F.lit(1).alias("series"))
+    offsets = running_totals(counts, ["release_id"], ["series_id"], ["rows", "numbers", "series"])
+    own_numbers = F.count("point.value").over(Window.partitionBy(_SERIES).orderBy("place"))
+    return (
+        histories.select(*_SERIES, "points")
+        .join(materialize_for_join(offsets), _SERIES)
+        .select("*", F.posexplode("points").alias("place", "point"))
+        .select(
+            *_SERIES,
+            "point.*",
+            (F.col("rows_before") + F.col("place") + 1).alias("position"),
+            F.col("rows_total").alias("group_size"),
+            "series_before",
+            (F.col("numbers_before") + own_numbers).alias("numbers_through"),
+        )
+    )
+
+
+def locate_cursors(questions: DataFrame, histories: DataFrame) -> DataFrame:
+    """Add the ``first_position`` at or after each ``next_cursor``, and the release's row total.
+
+    The cursors are sorted in among the series, as series without rows.
+    """
+    cursors = questions.withColumns({"series_id": F.col("next_cursor.series_id"), "rows": F.lit(0)})
+    both = cursors.unionByName(histories.select(*_SERIES, "rows"), allowMissingColumns=True)
+    order = ["series_id", F.asc_nulls_last("question")]
+    placed = running_totals(both, ["release_id"], order, ["rows"]).dropna(subset="question")
+    earlier = F.filter("points", lambda point: point.obs_date < F.col("next_cursor.obs_date"))
+    first = F.col("rows_before") + F.zeroifnull(F.array_size(earlier)) + 1
+    met = salted_join(placed, histories.select(*_SERIES, "points"), _SERIES, "question", "left")
+    kept = questions.drop("next_cursor").columns
+    return materialize(met.select(*kept, first.alias("first_position"), "rows_total"))
+
+
+def page_rows(pages: DataFrame, rows: DataFrame) -> DataFrame:
+    """Up to ``size`` numbered rows from each located ``question`` on, and the cursor after them."""
+    first, position = F.col("first_position"), F.col("position")
+    # The row after the page is fetched with it, to name the next cursor.
+    beyond = first + F.col("size")
+    last_block = page_number(F.least(beyond, "rows_total"), _ROWS_PER_BLOCK)
+    blocks = F.explode(F.sequence(page_number(first, _ROWS_PER_BLOCK), last_block))
+    wanted = pages.where(first <= F.col("rows_total")).withColumn("block", blocks)
+    filed = rows.withColumn("block", page_number(position, _ROWS_PER_BLOCK))
+    fetched = materialize(
+        salted_join(wanted, filed, ["release_id", "block"], "question", per_salt=FAN_OUT_ROWS)
+        .where(position.between(first, beyond))
+        .withColumn("is_next", position == beyond)
+        .withColumn("position", position - first + 1)
+        .select("question", *_SERIES, "obs_date", "value", position, "is_next")
+    )
+    cursor = cursor_text(F.col("series_id"), F.col("obs_date")).alias("next_cursor")
+    cursors = fetched.where("is_next").select("question", cursor)
+    linked = lookup_join(fetched.where("NOT is_next"), cursors, ["question"], "position", "left")
+    return linked.withColumn("has_more", F.col("next_cursor").isNotNull())
+
+
+def following_pages(first_pages: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every page from each located ``question`` on, with the columns of ``cursor_pages``.
+
+    A page is described by the running counts on its first and last row, so only the rows at the
+    edges of pages are met, however many page sizes are asked for.
+    """
+    size, total, page_no, run = map(F.col, ("size", "rows_total", "page_no", "run"))
+    page_count = page_number(total - F.col("first_position") + 1, size)
+    start = F.col("first_position") + (page_no - 1) * size
+    edges = F.array(start, F.least(start + size - 1, total), start + size)
+    wanted = (
+        first_pages.where(page_count > 0)
+        # Counting in two steps keeps each list of numbers short.
+        .withColumn("run", F.explode(F.sequence(F.lit(1), page_count, F.lit(_PAGES_PER_RUN))))
+        .withColumn("run_end", F.least(run + _PAGES_PER_RUN - 1, page_count))
+        .withColumn("page_no", F.explode(F.sequence(run, "run_end")))
+        .select("question", "release_id", page_no, F.posexplode(edges).alias("edge", "position"))
+    )
+    facts = F.struct(
+        "position",
+        "series_before",
+        "numbers_through",
+        F.col("value").isNotNull().cast("int").alias("number"),
+        cursor_text(F.col("series_id"), F.col("obs_date")).alias("cursor"),
+    )
+    first, last, following = (F.max(F.when(F.col("edge") == edge, facts)) for edge in range(3))
+    row_count = last.position - first.position + 1
+    numbers = last.numbers_through - first.numbers_through + first.number
+    return (
+        salted_join(wanted, rows, ["release_id", "position"], spread_by="question")
+        .groupBy("question", "release_id", page_no)
+        .agg(
+            row_count.alias("row_count"),
+            (last.series_before - first.series_before + 1).alias("series_count"),
+            (row_count - numbers).alias("missing_count"),
+            first.cursor.alias("first_cursor"),
+            following.cursor.alias("next_cursor"),
+            following.isNotNull().alias("has_more"),
+        )
+    )
 
 
 def cursor_pages(rows: DataFrame, group: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroloom.operators import paging
 from macroloom.operators.hierarchy import chain_steps
-from macroloom.operators.paging import cursor_pages, from_cursor
-from macroloom.operators.ranking import number_rows, page_number
-from macroloom.operators.vintages import OBSERVATION, current_rows
+from macroloom.operators.ranking import page_number
+from macroloom.operators.unions import union_all
+from macroloom.operators.vintages import OBSERVATION
 from macroloom.options import OptionError, as_count
-from macroloom.sources.loading import not_yet_in, screened
-from macroloom.sources.merging import KeepLatest
+from macroloom.sources.loading import not_yet_in, once_each, screened
+from macroloom.sources.merging import KeepLastWrite, KeepLatest
 from macroloom.sources.output import Output, Table
 from macroloom.sources.payloads import observations as payloads
 from macroloom.sources.payloads.envelope import FETCH_ORDER
@@ -42,7 +43,7 @@ def load_bulk_release(
     """
     responses, output = Landed(spark, data_dir)["api_responses"], Output(spark, output_dir)
     tables = BulkTables(output)
-    new_pages = payloads.parse_bulk_pages(not_yet_in(responses.distinct(), tables.ledger))
+    new_pages = payloads.parse_bulk_pages(once_each(not_yet_in(responses, tables.ledger)))
     with screened(new_pages, output, "bulk_pages") as parsed:
         headers = payloads.bulk_release_rows(parsed)
         sources = headers.select("release_id", F.inline("sources"), "response_id")
@@ -103,23 +104,32 @@ def export_release_pages(
     """Export the current observations of every release as pages that link up by cursor.
 
     The rows go to ``release_observations``, one folder per release, and the returned page list
-    to ``release_pages``. A cursor is the key ``series_id,date`` of a page's first row. Given a
-    ``release_id`` and a ``cursor``, the export starts again with exactly that key.
+    to ``release_pages``. A cursor is the key ``series_id,date`` of a page's first row.
+
+    Given a ``release_id``, only that release is exported anew. With a ``cursor`` too, its stored
+    rows before the cursor stay, and the next page begins with exactly that key. Only the pages
+    from there on are returned. Other releases are never touched.
     """
     as_count(page_size, "page_size")
     if cursor is not None and release_id is None:
         raise OptionError("a cursor belongs to one release, so release_id is needed too")
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
-    members = landed["series_catalog"].select("series_id", "release_id").dropna()
-    if release_id is not None:
-        members = members.where(F.col("release_id") == release_id)
-    rows = current_rows(from_cursor(landed["observations"], cursor)).join(members, "series_id")
-    numbered = number_rows(rows.drop("realtime_start"), ["release_id"], OBSERVATION)
-    paged = numbered.select(
-        "release_id",
-        page_number(F.col("position"), page_size).alias("page_no"),
-        *OBSERVATION,
-        "value",
-    )
-    output.table("release_observations", folder_by=["release_id"]).replace(paged)
-    return output.table("release_pages").replace(cursor_pages(paged, "release_id")).read()
+    by_release = KeepLastWrite(["release_id"])
+    rows_table = output.table("release_observations", by_release, folder_by=["release_id"])
+    release, is_due = F.col("release_id"), paging.reaches_cursor(cursor)
+    chosen = release.isNotNull() if release_id is None else release == release_id
+    kept, pages_kept = [], 0
+    if cursor is not None and rows_table.exists():
+        kept = [rows_table.read(lambda part: part.where(chosen)).where(~is_due)]
+        pages_kept = kept[0].agg(F.max("page_no")).first()[0] or 0
+
+    members = landed["series_catalog"].where(chosen)
+    histories = paging.release_histories(landed["observations"].where(is_due), members)
+    page_no = (pages_kept + page_number(F.col("position"), page_size)).alias("page_no")
+    paged = paging.numbered_rows(histories).select(release, page_no, *OBSERVATION, "value")
+    write = Table.replace if release_id is None else Table.upsert
+    rows = union_all([paged, *kept])
+    write(rows_table, rows.hint("rebalance", "release_id"))
+    page_list = paging.cursor_pages(rows, "release_id")
+    pages = write(output.table("release_pages", by_release), page_list).last_written()
+    return pages.where(F.col("page_no") > pages_kept)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.operators.catalog import typed_catalog
-from macroloom.sources.loading import load_new_entries, screened
+from macroloom.sources.loading import load_new_entries, merge_new_entries, screened
 from macroloom.sources.merging import KeepLatest
 from macroloom.sources.output import Output
 from macroloom.sources.payloads import catalog as payloads
@@ -46,18 +46,21 @@ def upsert_series_catalog(
     if not table.exists():
         listed = _never_fetched(typed_catalog(landed["series_catalog"]))
         table.replace(listed.withColumn("was_listed", F.lit(True)))
+
+    def records(parsed: DataFrame) -> DataFrame:
+        unknown = {"release_id": F.lit(None).cast("bigint"), "was_listed": F.lit(False)}
+        return payloads.series_rows(parsed).withColumns(unknown)
+
     responses = landed["api_responses"]
-    with screened(payloads.parse_series(responses), output, "series_catalog") as parsed:
-        fetched = payloads.series_rows(parsed).withColumns(
-            {"release_id": F.lit(None).cast("bigint"), "was_listed": F.lit(False)}
-        )
-        table.upsert(fetched)
+    merged = merge_new_entries(
+        responses, payloads.parse_series, records, output, "series_catalog", _NEWEST_SERIES_RECORD
+    )
     action = (
         F.when(~F.col("was_listed"), "inserted")
         .when(F.col("response_id").isNull(), "kept")
         .otherwise("updated")
     )
-    return table.read().select(
+    return merged.select(
         "series_id",
         "title",
         "frequency_short",
@@ -86,29 +89,33 @@ def load_categories(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = output.table("categories", _LAST_FETCHED_CATEGORY)
     if not table.exists():
         table.replace(_never_fetched(landed["categories"]))
-    responses = landed["api_responses"]
-    with screened(payloads.parse_categories(responses), output, "categories") as parsed:
+
+    def entries(parsed: DataFrame) -> DataFrame:
         no_links = F.lit(None).cast("array<bigint>")
-        table.upsert(payloads.category_rows(parsed).withColumn("related_ids", no_links))
-    return table.read().drop("related_ids", "position")
+        return payloads.category_rows(parsed).withColumn("related_ids", no_links)
+
+    responses = landed["api_responses"]
+    return merge_new_entries(
+        responses, payloads.parse_categories, entries, output, "categories", _LAST_FETCHED_CATEGORY
+    ).drop("related_ids", "position")
 
 
 def load_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the last fetched facts on every tag in the table ``tags``."""
     responses, output = Landed(spark, data_dir)["api_responses"], Output(spark, output_dir)
-    table = output.table("tags", KeepLatest(["tag_name"], FETCH_ORDER))
-    with screened(payloads.parse_tags(responses), output, "tags") as parsed:
-        table.upsert(payloads.tag_rows(parsed))
-    return table.read().drop("position")
+    last_fetched = KeepLatest(["tag_name"], FETCH_ORDER)
+    return merge_new_entries(
+        responses, payloads.parse_tags, payloads.tag_rows, output, "tags", last_fetched
+    ).drop("position")
 
 
 def load_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the last fetched facts on every publisher in ``sources``; names, not ids, are keys."""
     responses, output = Landed(spark, data_dir)["api_responses"], Output(spark, output_dir)
-    table = output.table("sources", KeepLatest(["name"], FETCH_ORDER))
-    with screened(payloads.parse_sources(responses), output, "sources") as parsed:
-        table.upsert(payloads.source_rows(parsed))
-    return table.read().drop("position")
+    last_fetched = KeepLatest(["name"], FETCH_ORDER)
+    return merge_new_entries(
+        responses, payloads.parse_sources, payloads.source_rows, output, "sources", last_fetched
+    ).drop("position")
 
 
 def load_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,10 +124,10 @@ def load_releases(spark: SparkSession, data_dir: str, output_dir: str | None = N
     A header holds fewer fields than a list entry, so it counts only for releases in no list.
     """
     responses, output = Landed(spark, data_dir)["api_responses"], Output(spark, output_dir)
-    table = output.table("releases", KeepLatest(["release_id"], ["from_list", *FETCH_ORDER]))
-    with screened(payloads.parse_releases(responses), output, "releases") as parsed:
-        table.upsert(payloads.release_rows(parsed))
-    releases = table.read()
+    fullest = KeepLatest(["release_id"], ["from_list", *FETCH_ORDER])
+    releases = merge_new_entries(
+        responses, payloads.parse_releases, payloads.release_rows, output, "releases", fullest
+    )
     links = releases.select("release_id", F.inline(F.array_distinct("sources")))
     output.table("release_sources").replace(links.toDF("release_id", "source_name", "source_url"))
     return releases.select(

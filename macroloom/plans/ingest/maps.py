@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from macroloom.operators.maps import attach_to_shapes, with_geometry
 from macroloom.operators.winners import latest_per_key
-from macroloom.sources.loading import load_new_entries, screened
+from macroloom.sources.loading import load_new_entries, once_each, screened
 from macroloom.sources.output import Output
 from macroloom.sources.payloads import maps as payloads
 from macroloom.sources.payloads.envelope import accepted_entries
@@ -59,7 +59,7 @@ def build_regional_maps(
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     shapes = landed["region_shapes"]
-    first_dates = payloads.parse_regional(landed["api_responses"].distinct()).withColumn(
+    first_dates = payloads.parse_regional(once_each(landed["api_responses"])).withColumn(
         "entries", F.slice("entries", 1, 1)
     )
     with screened(first_dates, output, "regional_maps") as parsed:

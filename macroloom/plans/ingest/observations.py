@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.sources.loading import load_new_entries, screened
+from macroloom.sources.loading import load_new_entries, merge_new_entries
 from macroloom.sources.merging import KeepLatest
 from macroloom.sources.output import Output
 from macroloom.sources.payloads.observations import (
@@ -37,9 +37,10 @@ def load_vintage_dates(
     """
     responses, output = Landed(spark, data_dir)["api_responses"], Output(spark, output_dir)
     first_listings = KeepLatest(["series_id", "vintage_date"], least=["first_response_id"])
-    table = output.table("vintage_dates", first_listings)
-    with screened(parse_vintage_dates(responses), output, "vintage_dates") as parsed:
-        table.upsert(
-            vintage_date_rows(parsed).withColumnRenamed("response_id", "first_response_id")
-        )
-    return table.read()
+
+    def listings(parsed: DataFrame) -> DataFrame:
+        return vintage_date_rows(parsed).withColumnRenamed("response_id", "first_response_id")
+
+    return merge_new_entries(
+        responses, parse_vintage_dates, listings, output, "vintage_dates", first_listings
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroloom.sources.loading import once_each
 from macroloom.sources.output import Output
 from macroloom.sources.payloads.envelope import OK, triage
 from macroloom.sources.scratch import cached
@@ -21,7 +22,7 @@ def triage_responses(
     output = Output(spark, output_dir)
     usable = output.table("usable_responses", folder_by=["kind"])
     failed = output.quarantine("responses")
-    with cached(triage(Landed(spark, data_dir)["api_responses"].distinct())) as triaged:
+    with cached(triage(once_each(Landed(spark, data_dir)["api_responses"]))) as triaged:
         usable.replace(triaged.where(F.col("outcome") == OK))
         failed.replace(triaged.where(F.col("outcome") != OK))
     verdicts = usable.read().unionByName(failed.read())

@@ -4,14 +4,28 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from macroloom.sources.merging import MergeRule
 from macroloom.sources.output import Output, Table
 from macroloom.sources.payloads.envelope import rejected, without_accepted_payloads
-from macroloom.sources.scratch import cached
+from macroloom.sources.scratch import cached, materialize_and_weigh
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+def once_each(responses: DataFrame) -> DataFrame:
+    """Every response once. Only the payloads of repeated ids are shuffled, if those are few."""
+    counts = responses.groupBy("response_id").count()
+    repeated, is_small = materialize_and_weigh(counts.where("count > 1").select("response_id"))
+    if not is_small:
+        return responses.distinct()
+    single, copies = (
+        responses.join(F.broadcast(repeated), "response_id", how) for how in ("anti", "semi")
+    )
+    return single.unionByName(copies.distinct())
+
+
 def not_yet_in(responses: DataFrame, *tables: Table) -> DataFrame:
     """The responses of which none of the tables holds a row."""
     for table in tables:
@@ -43,7 +57,22 @@ def load_new_entries(
     the job is stopped or repeated.
     """
     table = output.table(name, folder_by=folder_by)
-    new = not_yet_in(responses.distinct(), table, output.quarantine(name))
+    new = once_each(not_yet_in(responses, table, output.quarantine(name)))
     with screened(parse(new), output, name) as parsed:
         table.upsert(rows(parsed))
     return table.read()
+
+
+def merge_new_entries(
+    responses: DataFrame, parse: Step, rows: Step, output: Output, name: str, rule: MergeRule
+) -> DataFrame:
+    """Upsert the entries of the responses not seen before into table ``name``, and return it.
+
+    A response enters the ledger ``loaded/<name>`` once the table holds it, and is never parsed
+    again. If the job stops in between, the rule makes the second upsert harmless.
+    """
+    table, ledger = output.table(name, rule), output.table(f"loaded/{name}")
+    with screened(parse(not_yet_in(responses, ledger)), output, name) as parsed:
+        table.upsert(rows(parsed))
+        ledger.upsert(parsed.select("response_id"))
+    return table.read()

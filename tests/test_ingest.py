@@ -51,13 +51,14 @@ def test_triage_names_the_first_thing_that_is_wrong(spark, tmp_path):
         response(5, "regional", {"meta": {"region": "", "data": {"2020": []}}}),
         response(6, "series_group", {"series_group": {"title": "x", "units": "y"}}),
         response(7, "series", {"seriess": None, "series": [1, None]}),
+        response(8, "tags", '{"tags": [{}]},0] junk'),
     ]
     result = ingest.triage_responses(
         spark, land(tmp_path, api_responses=responses * 2), tmp_path / "out"
     )
     assert [row[2:] for row in rows_of(result)] == [
         ("http_error", None), ("malformed", None), ("missing", None), ("empty", None),
-        ("no_region", None), ("ok", 1), ("ok", 2),
+        ("no_region", None), ("ok", 1), ("ok", 2), ("malformed", None),
     ]
     kinds = {path.name for path in tmp_path.glob("out/usable_responses/*/kind=*")}
     assert kinds == {"kind=series", "kind=series_group"}
@@ -150,10 +151,18 @@ def test_an_export_restarted_at_a_cursor_begins_with_that_key(spark, tmp_path):
     ]
     assert stored(spark, tmp_path / "out", "release_observations").count() == 9
     assert len(list(tmp_path.glob("out/release_observations/*/release_id=*"))) == 2
-    resumed = ingest.export_release_pages(
-        spark, data_dir, page_size=2, release_id=1, cursor=pages[0][2]
-    )
-    assert rows_of(resumed, *links) == pages[1:3]
+
+    def exported() -> list[list[tuple]]:
+        tables = ("release_observations", "release_pages")
+        return [rows_of(stored(spark, tmp_path / "out", name)) for name in tables]
+
+    unbroken = exported()
+    for folder in ("elsewhere", "out"):
+        resumed = ingest.export_release_pages(
+            spark, data_dir, tmp_path / folder, page_size=2, release_id=1, cursor=pages[0][2]
+        )
+        assert rows_of(resumed, *links) == pages[1:3]
+    assert exported() == unbroken
     with pytest.raises(OptionError, match="release_id"):
         ingest.export_release_pages(spark, data_dir, cursor=pages[0][2])
 
@@ -184,14 +193,17 @@ def test_a_stale_response_never_overwrites_newer_facts(spark, tmp_path):
         ]
 
 
-def test_release_tables_may_be_nested_hundreds_of_levels_deep(spark, tmp_path):
-    depth = 600
-    node = '{"element_id":%d,"release_id":1,"type":"header","name":"n","children":['
+@pytest.mark.parametrize("depth", [600, 6000, 30_000])
+def test_release_tables_may_be_nested_to_any_depth(spark, tmp_path, depth):
+    node = '{"element_id":%d,"release_id":1,"type":"header","name":"\\"}[","children":['
     nested = "".join(node % level for level in range(1, depth + 1)) + "]}" * depth
     payload = '{"elements":{"9":%s,"1":%s}}' % (nested, node % 0 + "]}")
-    result = ingest.load_release_tables(
-        spark, land(tmp_path, api_responses=[response(1, "elements", payload)])
-    )
+    damaged = [payload[:-1], payload + "]", payload.replace("[]}]}", "[,]}]}")]
+    responses = [response(n, "elements", text) for n, text in enumerate([payload, *damaged])]
+    data_dir = land(tmp_path, api_responses=responses)
+    outcomes = rows_of(ingest.triage_responses(spark, data_dir), "outcome", "entry_count")
+    assert outcomes == [("malformed", None)] * 3 + [("ok", 2)]
+    result = ingest.load_release_tables(spark, data_dir)
     assert rows_of(result, "position", "element_id", "nested_under", "depth", "child_count") == [
         *((n, n, n - 1 or None, n, int(n < depth)) for n in range(1, depth + 1)),
         (depth + 1, 0, None, 1, 0),
@@ -243,3 +255,18 @@ def test_a_rerun_changes_nothing(spark, odd_dir, tmp_path, job):
     second = job(spark, odd_dir, tmp_path)
     assert first.count() == second.count() > 0
     assert first.exceptAll(second).isEmpty()
+
+
+def test_a_rerun_parses_only_new_responses(spark, tmp_path):
+    def fetched(response_id: int, name: str) -> dict:
+        return response(response_id, "categories", {"categories": [{"id": 1, "name": name}]})
+
+    data_dir = land(tmp_path, categories=[], api_responses=[fetched(2, "second")])
+    ingest.load_categories(spark, data_dir, tmp_path / "out")
+    land(tmp_path, api_responses=[fetched(1, "first, but late")])
+    assert rows_of(ingest.load_categories(spark, data_dir, tmp_path / "out"), "name") == [
+        ("second",)
+    ]
+    assert rows_of(Table(spark, f"{tmp_path}/out/categories").last_written(), "name") == [
+        ("first, but late",)
+    ]
