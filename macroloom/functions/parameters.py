@@ -98,6 +98,13 @@ def _date_list(text: Column) -> Column:
     return F.when(days[0].isNotNull(), days)
 
 
+def _cursor(text: Column) -> Column:
+    day_text = F.substring_index(text, ",", -1)
+    series_id = F.left(text, F.length(text) - F.length(day_text) - 1)
+    key = F.struct(series_id.alias("series_id"), to_day(day_text).alias("obs_date"))
+    return F.when(text.contains(",") & to_day(day_text).isNotNull(), key)
+
+
 def _is_word_list(text: Column) -> Column:
     return F.forall(F.split(text, TERM_SEPARATOR), lambda term: has_form(term, WORD))
 
@@ -113,3 +120,4 @@ FLAG = Rule("true or false", {BOOLEAN: lambda text: text == "true"})
 DATE = Rule("a real date as YYYY-MM-DD", {STRING: to_day})
 DATE_LIST = Rule("real dates as YYYY-MM-DD joined by ','", {STRING: _date_list})
 CLOCK = Rule("a time of day as HH:MM", {STRING: to_clock})
+CURSOR = Rule("a series id, a comma and a real date", {STRING: _cursor})

@@ -15,8 +15,12 @@ def words(text: Column) -> Column:
     """The distinct lower-cased words of a text, sorted. Accents are kept and nothing is stemmed."""
     found = F.regexp_extract_all(text, F.lit(WORD), 0)
     # Lower-casing comes second because it can turn one letter into a letter and a mark.
-    lowered = F.split(F.lower(F.array_join(found, " ")), " ")
-    return F.sort_array(F.array_distinct(F.array_remove(lowered, "")))
+    return blank_separated(F.array_join(found, " "))
+
+
+def blank_separated(text: Column) -> Column:
+    """The distinct lower-cased runs between the blanks of a text, sorted."""
+    return F.sort_array(F.array_distinct(F.array_remove(F.split(F.lower(text), " "), "")))
 
 
 def split_terms(text: Column) -> Column:

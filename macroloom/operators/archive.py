@@ -85,11 +85,15 @@ def contents(records: DataFrame) -> DataFrame:
     return entries.join(owners, "owner_id").withColumn("outline", outline)
 
 
+def name_entries(records: DataFrame) -> DataFrame:
+    """The name entries that have an author id, in any ``name_role``."""
+    names = records.select("record_id", main_title().alias("title"), F.inline("name_info"))
+    return names.where(F.col("author_id").isNotNull()).withColumnRenamed("role", "name_role")
+
+
 def credit_entries(records: DataFrame) -> DataFrame:
     """The distinct name entries that have an author id and a known role."""
-    names = records.select("record_id", main_title().alias("title"), F.inline("name_info"))
-    known = names.where(F.col("author_id").isNotNull() & F.col("role").isin(*NAME_ROLES))
-    return known.withColumnRenamed("role", "name_role").distinct()
+    return name_entries(records).where(F.col("name_role").isin(*NAME_ROLES)).distinct()
 
 
 def authors(credit_rows: DataFrame) -> DataFrame:
@@ -97,13 +101,13 @@ def authors(credit_rows: DataFrame) -> DataFrame:
     return _directory(credit_rows, ["author_id"], "name_part", "author_name")
 
 
-def subject_entries(records: DataFrame) -> DataFrame:
+def subject_entries(records: DataFrame, *kept: str) -> DataFrame:
     """The distinct subject entries that have an id, from all three kinds of list."""
     lists = F.create_map(
         *(part for kind in SUBJECT_KINDS for part in (F.lit(kind), F.col("subject")[kind]))
     )
-    by_kind = records.select("record_id", F.explode(lists).alias("subject_kind", "entries"))
-    entries = by_kind.select("subject_kind", F.inline("entries"), "record_id")
+    by_kind = records.select("record_id", *kept, F.explode(lists).alias("subject_kind", "entries"))
+    entries = by_kind.select("subject_kind", F.inline("entries"), "record_id", *kept)
     return entries.where(F.col("subject_id").isNotNull()).distinct()
 
 

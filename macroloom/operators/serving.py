@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.core import choose
+from macroloom.operators.joins import FAN_OUT_ROWS, salted_join
 from macroloom.operators.ranking import Order, in_direction, leading_rows, number_rows, page_number
-from macroloom.sources.scratch import materialize, materialize_for_join
+from macroloom.sources.scratch import materialize
 
 # Rows in a page when a request gives no limit, or 0.
 LIST_LIMIT = 1_000
@@ -46,12 +47,16 @@ def as_requested(tie_break: str) -> Order:
     ]
 
 
+def page_size(default_limit: int) -> Column:
+    """The most rows that a request's ``limit`` allows."""
+    limit = F.coalesce(F.nullifzero("limit"), F.lit(default_limit))
+    return F.least(limit, F.lit(_BEYOND_ANY_TABLE))
+
+
 def with_page(requests: DataFrame, default_limit: int = LIST_LIMIT) -> DataFrame:
     """Turn ``offset`` and ``limit`` into the page's ``first_position`` and ``last_position``."""
-    far = F.lit(_BEYOND_ANY_TABLE)
-    skipped = F.least(F.zeroifnull("offset"), far)
-    size = F.least(F.coalesce(F.nullifzero("limit"), F.lit(default_limit)), far)
-    page = {"first_position": skipped + 1, "last_position": skipped + size}
+    skipped = F.least(F.zeroifnull("offset"), F.lit(_BEYOND_ANY_TABLE))
+    page = {"first_position": skipped + 1, "last_position": skipped + page_size(default_limit)}
     return requests.withColumns(page).drop("offset", "limit")
 
 
@@ -90,13 +95,21 @@ def answer_in_pages(requests: DataFrame, matches: DataFrame, order: Order) -> Da
     return hand_out_pages(requests, number_rows(leaders, ["question"], order)).drop("group_size")
 
 
+def hand_out(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """``request_id`` with all rows of its question's answer, a hot question's in many tasks."""
+    askers = requests.select("request_id", "question")
+    handed = salted_join(askers, answers, ["question"], "request_id", per_salt=FAN_OUT_ROWS)
+    return handed.drop("question")
+
+
 def hand_out_pages(
     requests: DataFrame, ranked: DataFrame, reverse: Column | None = None
 ) -> DataFrame:
     """``request_id`` with the rows of its page, out of its question's numbered answer.
 
     The join key includes a block of positions, so a request meets only the rows near its page,
-    however deep that lies. Requests that meet ``reverse`` read the answer from its end.
+    however deep that lies, and the requests for a hot page are dealt to many tasks. Requests that
+    meet ``reverse`` read the answer from its end.
     """
     size = F.col("group_size")
 
@@ -116,9 +129,9 @@ def hand_out_pages(
         .withColumn("_block", F.explode(F.sequence(block(mirrored(first)), block(mirrored(last)))))
         .drop("group_size")
     )
+    blocks, key = ranked.withColumn("_block", block(F.col("position"))), ["question", "_block"]
     return (
-        ranked.withColumn("_block", block(F.col("position")))
-        .join(materialize_for_join(wanted), ["question", "_block"])
+        salted_join(materialize(wanted), blocks, key, "request_id", per_salt=FAN_OUT_ROWS)
         .withColumn("position", mirrored(F.col("position")))
         .where(on_page())
         .select("request_id", *ranked.columns)

@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.core import text_array
 from macroloom.functions.parsing import to_instant
-from macroloom.operators.joins import lookup_join, salted_join
 from macroloom.operators.winners import most_common
-from macroloom.sources.scratch import materialize
-
-# The lists of wanted and of excluded tags that make a selection.
-SELECTION = ("tag_names", "exclude_tag_names")
 
 # What lists of tags can be ordered by.
 TAG_ORDERS = ("series_count", "popularity", "created", "name", "group_id")
@@ -84,35 +79,3 @@ def passes_tags(tags: Column, wanted: Column, excluded: Column) -> Column:
     """Whether a list of tags, null for none, has all that are wanted and none that is excluded."""
     tags = F.coalesce(tags, text_array([]))
     return (F.size(F.array_except(wanted, tags)) == 0) & ~F.arrays_overlap(excluded, tags)
-
-
-def asked_tags(series_tags: DataFrame, selections: DataFrame) -> DataFrame:
-    """Per series, as ``tags``, those of its tags that some selection wants or excludes.
-
-    A list is no longer than the selections' vocabulary, however many tag rows a series has.
-    """
-    terms = selections.select(F.explode(F.concat(*SELECTION)).alias("tag_name"))
-    asked = lookup_join(series_tags, terms.distinct(), ["tag_name"], spread_by="series_id")
-    return asked.groupBy("series_id").agg(F.collect_set("tag_name").alias("tags"))
-
-
-def match_selections(selections: DataFrame, series_tags: DataFrame, key: str) -> DataFrame:
-    """``key`` and ``series_id`` for every series that passes each of many tag selections.
-
-    A selection wants at least one tag, and may be listed more than once. It only meets the series
-    of its rarest wanted tag, whose other tags are then checked in place. A tag that half of all
-    series carry is thus read only by selections that want nothing rarer.
-    """
-    carried = materialize(asked_tags(series_tags, selections))
-    postings = carried.select("series_id", "tags", F.explode("tags").alias("tag_name"))
-    probes = (
-        selections.select(key, *SELECTION, F.explode("tag_names").alias("tag_name"))
-        .join(postings.groupBy("tag_name").count(), "tag_name", "left")
-        .groupBy(key, *SELECTION)
-        .agg(F.min_by("tag_name", F.struct("count", "tag_name")).alias("tag_name"))
-    )
-    return (
-        salted_join(postings, probes, ["tag_name"], spread_by="series_id")
-        .where(passes_tags(F.col("tags"), *map(F.col, SELECTION)))
-        .select(key, "series_id")
-    )

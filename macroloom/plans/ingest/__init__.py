@@ -18,6 +18,7 @@ from macroloom.plans.ingest.maps import (
     load_shapes,
 )
 from macroloom.plans.ingest.observations import load_observations, load_vintage_dates
+from macroloom.plans.ingest.planning import audit_series_coverage, plan_series_refresh
 from macroloom.plans.ingest.triage import triage_responses
 
 __all__ = [
@@ -39,4 +40,6 @@ __all__ = [
     "load_shapes",
     "load_regional_values",
     "build_regional_maps",
+    "plan_series_refresh",
+    "audit_series_coverage",
 ]

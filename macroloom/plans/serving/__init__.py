@@ -4,7 +4,8 @@ A request whose params are unreadable, or in which a parameter of its kind is mi
 ill-formed, gets no answer. ``position`` counts an answer's rows from 1 before any are skipped.
 """
 
-from macroloom.plans.serving.archive import serve_archive_requests
+from macroloom.plans.serving.archive import serve_archive_listings, serve_archive_requests
+from macroloom.plans.serving.directories import serve_catalog_lists
 from macroloom.plans.serving.listings import (
     serve_category_series,
     serve_release_series,
@@ -18,11 +19,18 @@ from macroloom.plans.serving.maps import (
     serve_shape_files,
 )
 from macroloom.plans.serving.observations import serve_observation_requests
-from macroloom.plans.serving.releases import serve_bulk_requests, serve_release_tables
+from macroloom.plans.serving.releases import (
+    serve_bulk_requests,
+    serve_release_dates,
+    serve_release_observations,
+    serve_release_tables,
+)
 from macroloom.plans.serving.search import serve_id_search, serve_text_search
 from macroloom.plans.serving.tags import (
     serve_related_tags,
     serve_search_tags,
+    serve_tag_drilldowns,
+    serve_tag_listings,
     serve_tag_search,
     serve_tag_series,
 )
@@ -38,16 +46,21 @@ __all__ = [
     "serve_point_in_time_requests",
     "serve_vintage_dates",
     "serve_entity_lookups",
+    "serve_catalog_lists",
     "serve_category_links",
     "serve_category_series",
     "serve_release_series",
     "serve_series_updates",
     "serve_release_tables",
+    "serve_release_dates",
+    "serve_release_observations",
     "serve_bulk_requests",
     "serve_tag_series",
     "serve_related_tags",
     "serve_tag_search",
     "serve_search_tags",
+    "serve_tag_listings",
+    "serve_tag_drilldowns",
     "serve_text_search",
     "serve_id_search",
     "serve_map_series",
@@ -55,4 +68,5 @@ __all__ = [
     "serve_series_groups",
     "serve_shape_files",
     "serve_archive_requests",
+    "serve_archive_listings",
 ]

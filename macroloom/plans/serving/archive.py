@@ -3,93 +3,132 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroloom.functions.core import lookup
 from macroloom.functions.parameters import WHOLE_NUMBER, one_of
+from macroloom.functions.parsing import has_form
 from macroloom.operators import archive, serving
 from macroloom.operators.endpoints import Endpoint
 from macroloom.operators.joins import lookup_join
 from macroloom.operators.ranking import number_rows
 from macroloom.operators.unions import union_all
+from macroloom.operators.validation import violation_entry
+from macroloom.sources.output import Output
 from macroloom.sources.tables import Landed
 
+_BROWSING_PATHS = (
+    r"/title/\d+/items|/(title|item)/\d+/toc|/author/\d+/records|/subject|/theme|/timeline"
+)
+_LISTING_PATHS = r"/author|/toc/\d+|/(subject|theme)/\d+/records|/timeline/\d+/events"
+_SUBJECT_PATHS = {"topic": "/subject", "theme": "/theme"}
+_ANY_ROLE = "any"
+
+
+def _unknown_path() -> list[Column]:
+    entry = violation_entry(F.lit("endpoint"), F.lit("value"), "must be a list of the archive")
+    return [F.when(~has_form(F.col("endpoint"), f"{_BROWSING_PATHS}|{_LISTING_PATHS}"), entry)]
+
+
+LISTING_REQUEST = Endpoint(
+    None, optional={"limit": WHOLE_NUMBER, "page": WHOLE_NUMBER}, kept=["endpoint"]
+)
 ARCHIVE_REQUEST = Endpoint(
     None,
-    optional={"limit": WHOLE_NUMBER, "page": WHOLE_NUMBER, "role": one_of(archive.NAME_ROLES)},
+    optional={**LISTING_REQUEST.optional, "role": one_of(archive.NAME_ROLES)},
+    conflicts=_unknown_path,
     kept=["endpoint"],
 )
 
-_ANY_ROLE = "any"
-
 
-def serve_archive_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_archive_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer the archive's list requests, each with one page of ids and names.
 
     The lists are a title's items, a title's or item's contents, an author's records (in one role
-    or any), and all subjects, themes and timelines. Pages count from 1.
+    or any), all subjects, themes and timelines, and those of ``serve_archive_listings``. Pages
+    count from 1. Refused requests and other paths are written to ``quarantine/archive_requests``.
     """
-    landed = Landed(spark, data_dir)
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     calls = landed["request_log"].where(F.col("service") == "archive")
-    accepted = ARCHIVE_REQUEST.read(calls).accepted
-    size = F.coalesce(F.nullifzero("limit"), F.lit(archive.PAGE_SIZE))
-    role = F.when(F.col("endpoint").startswith("/author/"), F.coalesce("role", F.lit(_ANY_ROLE)))
-    # A page too far out to be counted in 64 bits holds nothing.
-    paged = accepted.withColumn("offset", F.try_multiply(F.greatest("page", F.lit(1)) - 1, size))
-    requests = serving.with_page(paged.dropna(subset="offset"), archive.PAGE_SIZE).withColumn(
-        "question", F.concat_ws("?", "endpoint", role)
+    accepted = ARCHIVE_REQUEST.admit(calls, output, "archive_requests")
+    records = landed["archive_records"]
+    contents = archive.contents(records)
+    lists = _browsing_lists(records, contents) + _listings(records, contents)
+    return _pages(accepted, lists, archive.PAGE_SIZE).select(
+        "request_id", "position", "entry_id", "name", F.col("group_size").alias("entry_count")
     )
+
+
+def serve_archive_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer requests for all authors, a subject's records, a timeline's events or a section.
+
+    Authors and records go by id, events by date, and a section of contents by outline, itself
+    first. ``match_count`` counts the entries before paging. Refused requests are written to
+    ``quarantine/archive_listings``.
+    """
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    calls = landed["listing_log"].where(has_form(F.col("endpoint"), _LISTING_PATHS))
+    accepted = LISTING_REQUEST.admit(calls, output, "archive_listings")
+    records = landed["archive_records"]
+    lists = _listings(records, archive.contents(records))
+    pages = _pages(accepted.withColumn("role", F.lit(_ANY_ROLE)), lists, serving.LIST_LIMIT)
+    named = pages.withColumnsRenamed({"group_size": "match_count", "name": "label"})
+    return named.select("request_id", "entry_id", "position", "match_count", "label")
+
+
+def _pages(accepted: DataFrame, lists: list[DataFrame], default_limit: int) -> DataFrame:
+    path = F.regexp_replace("endpoint", r"/0+(?=\d)", "/")
+    role = F.when(path.startswith("/author/"), F.coalesce("role", F.lit(_ANY_ROLE)))
+    # A page too far out to be counted in 64 bits holds nothing.
+    offset = F.try_multiply(F.greatest("page", F.lit(1)) - 1, serving.page_size(default_limit))
+    paged = accepted.withColumns({"offset": offset, "question": F.concat_ws("?", path, role)})
+    requests = serving.with_page(paged.dropna(subset="offset"), default_limit)
     asked = requests.select("question").distinct()
-    entries = _list_entries(landed["archive_records"])
-    matches = lookup_join(entries, asked, ["question"], spread_by="entry_id")
+    matches = lookup_join(union_all(lists), asked, ["question"], spread_by="entry_id").distinct()
     ranked = number_rows(matches, ["question"], [F.col("place").asc_nulls_last(), "entry_id"])
-    return serving.hand_out_pages(requests, ranked).select(
-        "request_id", "position", "entry_id", "name", F.col("group_size").alias("entry_count")
-    )
+    return serving.hand_out_pages(requests, ranked)
+
 
+def _entries(
+    rows: DataFrame, path: Column, entry: str, name: str, place: Column | None = None
+) -> DataFrame:
+    """The entries of lists under their paths; they are ordered by ``place``, then by id."""
+    listed = rows.select(path, entry, name, F.lit(place).cast("array<bigint>"))
+    return listed.toDF("question", "entry_id", "name", "place")
 
-def _list_entries(records: DataFrame) -> DataFrame:
-    """The entries of every list under its path; they are ordered by ``place``, then by id."""
 
-    def entries(rows: DataFrame, path: Column, entry: str, name: str, place: Column) -> DataFrame:
-        listed = rows.select(path, entry, name, place.cast("array<bigint>"))
-        return listed.toDF("question", "entry_id", "name", "place")
+def _record_entries(rows: DataFrame, path: Column, number: Column | None = None) -> DataFrame:
+    place = None if number is None else F.when(number.isNotNull(), F.array(number))
+    return _entries(rows, path, "record_id", "title", place)
 
-    by_id = F.lit(None)
+
+def _browsing_lists(records: DataFrame, contents: DataFrame) -> list[DataFrame]:
+    items = archive.items_of_titles(records)
     roles = F.explode(F.array("name_role", F.lit(_ANY_ROLE)))
-    credits = archive.credit_entries(records).select(
-        "author_id", roles.alias("role"), "record_id", "title"
-    )
+    credits = archive.credit_entries(records).withColumn("role", roles)
     subjects = archive.subjects(archive.subject_entries(records))
-    subject_path = F.when(F.col("subject_kind") == "topic", "/subject").when(
-        F.col("subject_kind") == "theme", "/theme"
-    )
-    lists = [
-        entries(
-            archive.items_of_titles(records),
-            F.format_string("/title/%d/items", "parent_id"),
-            "record_id",
-            "title",
-            F.when(F.col("seq").isNotNull(), F.array("seq")),
-        ),
-        entries(
-            archive.contents(records),
-            F.format_string("/%s/%d/toc", "owner_type", "owner_id"),
-            "toc_id",
-            "title",
-            F.col("numbers"),
-        ),
-        entries(
-            credits.distinct(),
-            F.format_string("/author/%d/records?%s", "author_id", "role"),
-            "record_id",
-            "title",
-            by_id,
-        ),
-        entries(subjects, subject_path, "subject_id", "subject_label", by_id),
-        entries(
-            archive.records_of_type(records, "timeline"),
-            F.lit("/timeline"),
-            "record_id",
-            "title",
-            by_id,
-        ),
+    subject_path = lookup(_SUBJECT_PATHS, F.col("subject_kind"))
+    contents_path = F.format_string("/%s/%d/toc", "owner_type", "owner_id")
+    return [
+        _record_entries(items, F.format_string("/title/%d/items", "parent_id"), F.col("seq")),
+        _record_entries(credits, F.format_string("/author/%d/records?%s", "author_id", "role")),
+        _record_entries(archive.records_of_type(records, "timeline"), F.lit("/timeline")),
+        _entries(contents, contents_path, "toc_id", "title", F.col("numbers")),
+        _entries(subjects, subject_path, "subject_id", "subject_label"),
+    ]
+
+
+def _listings(records: DataFrame, contents: DataFrame) -> list[DataFrame]:
+    authors = archive.authors(archive.name_entries(records))
+    indexed = archive.subject_entries(records.withColumn("title", archive.main_title()), "title")
+    subject_path = lookup(_SUBJECT_PATHS, F.col("subject_kind"))
+    events, day = archive.events_of_timelines(records), F.unix_date("event_date")
+    sections = contents.withColumn("top", F.explode("path_ids"))
+    return [
+        _entries(authors, F.lit("/author"), "author_id", "author_name"),
+        _record_entries(indexed, F.format_string("%s/%d/records", subject_path, "subject_id")),
+        _record_entries(events, F.format_string("/timeline/%d/events", "parent_id"), day),
+        _entries(sections, F.format_string("/toc/%d", "top"), "toc_id", "title", F.col("numbers")),
     ]
-    return union_all(lists)

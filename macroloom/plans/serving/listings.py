@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.clock import clock_text, epoch_micros
-from macroloom.functions.core import choose
 from macroloom.functions.parameters import CLOCK, TAG_LIST, TEXT, WHOLE_NUMBER, one_of
 from macroloom.operators import catalog, serving
-from macroloom.operators.endpoints import PAGING, SORTED_PAGING, Endpoint
+from macroloom.operators.endpoints import PAGING, REAL_TIME, SORTED_PAGING, Endpoint
 from macroloom.operators.joins import salted_join
 from macroloom.operators.ranking import top_rows
-from macroloom.operators.tags import asked_tags, passes_tags
+from macroloom.operators.selections import SELECTION, Matches, trait, traits_in, with_selection
+from macroloom.operators.unions import union_all
+from macroloom.operators.vintages import PERIOD, valid_in_period, validity
+from macroloom.plans.serving.tags import by_tags
 from macroloom.sources.output import Output
-from macroloom.sources.scratch import materialize
 from macroloom.sources.tables import Landed
 
 _LISTING_OPTIONS = {
@@ -38,11 +39,14 @@ CATEGORY_SERIES_REQUEST = Endpoint(
     },
 )
 RELEASE_SERIES_REQUEST = replace(
-    CATEGORY_SERIES_REQUEST, path="/release/series", required={"release_id": WHOLE_NUMBER}
+    CATEGORY_SERIES_REQUEST,
+    path="/release/series",
+    required={"release_id": WHOLE_NUMBER},
+    optional=_LISTING_OPTIONS | REAL_TIME,
 )
 UPDATES_REQUEST = Endpoint(
     "/series/updates",
-    optional={"start_time": CLOCK, "end_time": CLOCK, **PAGING},
+    optional={"start_time": CLOCK, "end_time": CLOCK, **REAL_TIME, **PAGING},
     defaults={"start_time": "00:00", "end_time": "23:59"},
 )
 
@@ -55,38 +59,43 @@ def serve_category_series(
     Null and unreadable sort values come last in both directions, and ties go by id. Refused
     requests are written to ``quarantine/category_series``.
     """
-    landed = Landed(spark, data_dir)
-    accepted, refused = CATEGORY_SERIES_REQUEST.read(landed["request_log"])
-    Output(spark, output_dir).quarantine("category_series").replace(refused)
-    members = landed["series_categories"].distinct().join(landed["series_catalog"], "series_id")
-    return _series_pages(accepted, members, "category_id", landed["series_tags"])
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    accepted = CATEGORY_SERIES_REQUEST.admit(landed["request_log"], output, "category_series")
+    return _series_pages(landed, accepted, landed["series_categories"], "category_id")
 
 
-def serve_release_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer requests for the series of a release, with the same options as for a category."""
-    landed = Landed(spark, data_dir)
-    accepted = RELEASE_SERIES_REQUEST.read(landed["request_log"]).accepted
-    return _series_pages(accepted, landed["series_catalog"], "release_id", landed["series_tags"])
+def serve_release_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer requests for the series of a release, with the same options as for a category.
 
+    A real-time period keeps the series that were valid on one of its days. Refused requests are
+    written to ``quarantine/release_series``.
+    """
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    accepted = RELEASE_SERIES_REQUEST.admit(landed["request_log"], output, "release_series")
+    return _series_pages(landed, accepted, landed["series_catalog"], "release_id")
 
-def _series_pages(
-    accepted: DataFrame, members: DataFrame, owner: str, tags: DataFrame
-) -> DataFrame:
-    """Each request's page of the catalogue rows ``members`` that belong to its ``owner`` id."""
-    options = [name for name in _LISTING_OPTIONS if name not in PAGING]
-    requests, questions = serving.pose_paged(accepted, owner, *options)
-    series = materialize(
-        catalog.typed_catalog(members)
-        .select(owner, *catalog.SERIES_ORDERS)
-        .join(asked_tags(tags, questions), "series_id", "left")
-    )
-    attribute = choose(
-        F.col("filter_variable"), {name: F.col(name) for name in catalog.FILTER_VARIABLES}
-    )
+
+def _series_pages(landed: Landed, accepted: DataFrame, members: DataFrame, owner: str) -> DataFrame:
+    """Each request's page of the listed series that ``members`` puts under its ``owner`` id.
+
+    Owner, filter and tags make one selection, which starts from whichever of them is rarest and
+    is matched once for all the orders in which it is asked.
+    """
+    listed = landed["series_catalog"]
+    attribute = trait(F.col("filter_variable"), F.col("filter_value"))
+    selected = with_selection(accepted, **by_tags(trait(owner, F.col(owner)), attribute))
+    requests, questions = serving.pose_paged(selected, *SELECTION, "order_by", "sort_order")
+    series_traits = [
+        traits_in(members, owner),
+        traits_in(listed, *catalog.FILTER_VARIABLES),
+        traits_in(landed["series_tags"], "tag_name"),
+    ]
+    dated = listed if "realtime_start" in accepted.columns else None
     matches = (
-        salted_join(series, questions, [owner], spread_by="series_id")
-        .where(F.coalesce(attribute == F.col("filter_value"), F.lit(True)))
-        .where(passes_tags(F.col("tags"), F.col("tag_names"), F.col("exclude_tag_names")))
+        Matches(questions, union_all(series_traits), dated)
+        .series(catalog.typed_catalog(listed).select(*catalog.SERIES_ORDERS))
         .select("question", "reach", "series_id", *_sort_columns())
     )
     pages = serving.answer_in_pages(requests, matches, serving.as_requested("series_id"))
@@ -102,26 +111,30 @@ def _sort_columns() -> list[Column]:
     return serving.sort_columns({name: F.col(name) for name in catalog.TEXT_ORDERS}, numbers)
 
 
-def serve_series_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_series_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer polls for the most recently updated series within a window of the UTC day.
 
-    A window is a run of whole minutes, so its newest series are among the newest of each minute.
-    Only those are joined to the windows, however large the catalogue is.
+    A window is a run of whole minutes, so its newest series are among the newest of each minute
+    and validity. Only those are joined to the windows. A real-time period keeps the series that
+    were valid in it. Refused requests are written to ``quarantine/update_polls``.
     """
-    landed = Landed(spark, data_dir)
-    accepted = UPDATES_REQUEST.read(landed["request_log"]).accepted
-    requests, windows = serving.pose_paged(accepted, "start_time", "end_time")
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    accepted = UPDATES_REQUEST.admit(landed["request_log"], output, "update_polls")
+    requests, windows = serving.pose_paged(accepted, "start_time", "end_time", *PERIOD)
     deepest = windows.agg(F.max("reach")).first()[0] or 1
     updated, newest_first = F.col("last_updated"), [F.desc("last_updated"), "series_id"]
     updates = catalog.typed_catalog(landed["series_catalog"]).where(updated.isNotNull())
-    timed = updates.select("series_id", updated, clock_text(updated).alias("minute"))
-    leaders = top_rows(timed, ["minute"], newest_first, deepest).withColumn("hour", _hour("minute"))
+    timed = updates.select("series_id", updated, clock_text(updated).alias("minute"), validity())
+    leaders = top_rows(timed, ["minute", "validity"], newest_first, deepest)
     hours = windows.withColumn(
         "hour", F.explode(F.sequence(_hour("start_time"), _hour("end_time")))
     )
     candidates = (
-        salted_join(leaders, hours, ["hour"], spread_by="series_id")
+        salted_join(leaders.withColumn("hour", _hour("minute")), hours, ["hour"], "series_id")
         .where("minute BETWEEN start_time AND end_time AND position <= reach")
+        .where(valid_in_period())
         .select("question", "reach", "series_id", updated)
     )
     pages = serving.answer_in_pages(requests, candidates, newest_first)

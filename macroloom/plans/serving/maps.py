@@ -12,7 +12,7 @@ from macroloom.operators.joins import lookup_join, salted_join
 from macroloom.operators.maps import CROSS_SECTION, GROUP
 from macroloom.operators.timeseries import can_affect_range, convert, converted_date, in_range
 from macroloom.sources.output import Output
-from macroloom.sources.scratch import materialize
+from macroloom.sources.scratch import materialize, materialize_for_join
 from macroloom.sources.tables import Landed
 
 # What a regional request must match in the listings.
@@ -93,7 +93,9 @@ def serve_regional_requests(
 
 def _regional_values(questions: DataFrame, listings: DataFrame) -> DataFrame:
     """Each question's converted ``value`` per region and period of its range."""
-    entries = maps.regional_entries(listings, key=[*_MEASURE, "obs_date", "region_name"])
+    groups = materialize_for_join(questions.select(GROUP).distinct())
+    asked = listings.join(groups, GROUP, "semi")
+    entries = maps.regional_entries(asked, key=[*_MEASURE, "obs_date", "region_name"])
     # `date` cuts the labels of periods, not the entries: the last period is aggregated whole.
     ranged = questions.withColumns(
         {

@@ -1,17 +1,22 @@
-"""Requests for the printed tables and the observations of a release."""
+"""Requests for the printed tables, the observations and the dates of releases."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.parameters import DATE, FLAG, WHOLE_NUMBER
-from macroloom.operators import serving
-from macroloom.operators.endpoints import Endpoint
-from macroloom.operators.joins import lookup_join, salted_join
-from macroloom.operators.paging import cursor_pages
-from macroloom.operators.ranking import number_rows, page_number
+from macroloom.functions.parameters import CURSOR, DATE, FLAG, WHOLE_NUMBER, one_of
+from macroloom.functions.periods import OPEN_END, OPEN_START
+from macroloom.operators import paging, serving
+from macroloom.operators.catalog import schedule_with_data
+from macroloom.operators.endpoints import REAL_TIME, SORTED_PAGING, Endpoint
+from macroloom.operators.joins import FAN_OUT_ROWS, lookup_join, salted_join
 from macroloom.operators.release_tables import element_ancestry, elements_below
-from macroloom.operators.serving import OBSERVATION_LIMIT
-from macroloom.operators.vintages import OBSERVATION, current_rows, of_series
+from macroloom.operators.serving import LIST_LIMIT, OBSERVATION_LIMIT
+from macroloom.operators.unions import union_all
+from macroloom.operators.vintages import OBSERVATION, PERIOD, current_rows, of_series, validity
+from macroloom.sources.output import Output
+from macroloom.sources.scratch import materialize, materialize_for_join
 from macroloom.sources.tables import Landed
 
 RELEASE_TABLE_REQUEST = Endpoint(
@@ -22,61 +27,192 @@ RELEASE_TABLE_REQUEST = Endpoint(
 BULK_REQUEST = Endpoint(
     "/v2/release/observations",
     required={"release_id": WHOLE_NUMBER},
-    optional={"limit": WHOLE_NUMBER},
+    optional={"limit": WHOLE_NUMBER, "next_cursor": CURSOR},
+)
+BULK_PAGE_REQUEST = replace(BULK_REQUEST, kept=["source_table"])
+RELEASE_DATES_REQUEST = Endpoint(
+    {"/releases/dates": None, "/release/dates": "release_id"},
+    optional={
+        "release_id": WHOLE_NUMBER,
+        "include_releases_dates_with_no_data": FLAG,
+        "order_by": one_of(["release_date", "release_id", "release_name", *PERIOD]),
+        **REAL_TIME,
+        **SORTED_PAGING,
+    },
+    defaults={
+        "include_releases_dates_with_no_data": False,
+        "order_by": "release_date",
+        "realtime_end": OPEN_END,
+    },
+    kept=["source_table", "endpoint", "requested_at"],
 )
 
+# Dates in a page when a request for one release gives no limit.
+RELEASE_DATE_LIMIT = 10_000
+
+_DESCRIPTION = ("title", "frequency", "units", "seasonal_adjustment", "last_updated", "notes")
+
 
 def serve_release_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for all lines of a release table below an element, to any depth.
 
     On request the lines carry their series' current value on a date, or else on its latest date.
+    Only the asked releases are walked, and only the series on such lines are read.
     """
     landed = Landed(spark, data_dir)
-    requests = RELEASE_TABLE_REQUEST.read(landed["request_log"]).accepted.select(
+    accepted = RELEASE_TABLE_REQUEST.read(landed["request_log"]).accepted.select(
         "request_id",
         "release_id",
         F.col("element_id").alias("above_id"),
         # A struct with a null date asks for the latest value; a null struct asks for none.
         F.when(F.col("include_observation_values"), F.struct("observation_date")).alias("asked"),
     )
-    lines = elements_below(element_ancestry(landed["release_elements"]))
-    values = _values_as_asked(landed["observations"], requests.select("asked").distinct())
-    return (
-        requests.join(lines, ["release_id", "above_id"])
-        .join(values, ["series_id", "asked"], "left")
-        .select("request_id", "element_id", "depth", "name", "series_id", "value")
+    requests, questions = serving.pose(accepted, "release_id", "above_id", "asked")
+    below = elements_below(element_ancestry(_of_releases(landed["release_elements"], questions)))
+    lines = materialize(salted_join(below, questions, ["release_id", "above_id"], "element_id"))
+    key = ["series_id", "asked"]
+    valued = lines.dropna(subset=key)
+    values = _values_as_asked(landed["observations"], valued)
+    answers = lookup_join(valued, values, key, spread_by="question", how="left").unionByName(
+        lines.where("series_id IS NULL OR asked IS NULL"), allowMissingColumns=True
     )
+    return serving.hand_out(requests, answers).select(
+        "request_id", "element_id", "depth", "name", "series_id", "value"
+    )
+
+
+def _of_releases(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    ids = materialize_for_join(asked.select("release_id").distinct())
+    return rows.join(ids, "release_id", "semi")
 
 
-def _values_as_asked(observations: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each series' current value on every asked date; any row may also be its series' latest."""
+def _values_as_asked(observations: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines' series' current value on every asked date; any row may also be the latest."""
     candidates = (
-        current_rows(observations)
+        current_rows(of_series(observations, lines))
         .withColumn("observation_date", F.explode(F.array("obs_date", F.lit(None))))
         .withColumn("asked", F.struct("observation_date"))
     )
-    wanted = lookup_join(candidates, asked, ["asked"], spread_by="series_id")
-    return wanted.groupBy("series_id", "asked").agg(F.max_by("value", "obs_date").alias("value"))
+    key = ["series_id", "asked"]
+    wanted = candidates.join(materialize_for_join(lines.select(key).distinct()), key, "semi")
+    return wanted.groupBy(key).agg(F.max_by("value", "obs_date").alias("value"))
 
 
-def serve_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer requests for a whole release with the list of its pages, at each one's page size.
+def serve_bulk_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer requests for a release with the list of its pages, from each one's cursor on.
 
     A consumer that knows all cursors beforehand can fetch the pages side by side, instead of
-    waiting for each page to name the next.
+    waiting for each page to name the next. Refused requests go to ``quarantine/bulk_requests``.
     """
-    landed = Landed(spark, data_dir)
-    accepted = BULK_REQUEST.read(landed["request_log"]).accepted
-    size = F.coalesce(F.nullifzero("limit"), F.lit(OBSERVATION_LIMIT))
-    requests, questions = serving.pose(accepted.withColumn("size", size), "release_id", "size")
-    members = landed["series_catalog"].join(questions, "release_id", "semi")
-    rows = current_rows(of_series(landed["observations"], members)).join(members, "series_id")
-    numbered = number_rows(
-        rows.select("release_id", *OBSERVATION, "value"), ["release_id"], OBSERVATION
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    accepted = BULK_REQUEST.admit(landed["request_log"], output, "bulk_requests")
+    requests, first_pages, rows = _first_pages(landed, accepted, OBSERVATION_LIMIT)
+    return serving.hand_out(requests, paging.following_pages(first_pages, rows))
+
+
+def serve_release_observations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer the bulk requests of both logs, each with one page of observations from its cursor.
+
+    A cursor need not name a row: the page starts at the first row at or after it, and
+    ``next_cursor`` names the first row after the page. The pages are written with their series'
+    descriptions to ``release_observation_pages``, and refused requests to its quarantine.
+    """
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    accepted = _admit_from_both_logs(BULK_PAGE_REQUEST, landed, output, "release_observation_pages")
+    requests, pages, rows = _first_pages(landed, accepted, LIST_LIMIT)
+    descriptions = landed["series_catalog"].select("series_id", *_DESCRIPTION, "copyright_id")
+    described = paging.page_rows(pages, rows).join(descriptions, "series_id")
+    answers = serving.hand_out(requests, described).select(
+        "request_id.*",
+        *OBSERVATION,
+        *("release_id", "position", "value", "has_more", "next_cursor"),
+        *descriptions.columns[1:],
+    )
+    stored = output.table("release_observation_pages").replace(answers).read()
+    return stored.drop(*descriptions.columns[1:])
+
+
+def _admit_from_both_logs(
+    endpoint: Endpoint, landed: Landed, output: Output, name: str
+) -> DataFrame:
+    """The accepted requests. Each log counts its own ids, so ``request_id`` also names the log."""
+    logs = union_all(
+        landed[log].withColumn("source_table", F.lit(log)) for log in ("request_log", "listing_log")
+    )
+    accepted = endpoint.admit(logs, output, name)
+    return accepted.withColumn("request_id", F.struct("source_table", "request_id"))
+
+
+def _first_pages(
+    landed: Landed, accepted: DataFrame, default_limit: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The posed bulk requests, each question's first page, and the asked releases' rows."""
+    sized = accepted.withColumn("size", serving.page_size(default_limit))
+    requests, questions = serving.pose(sized, "release_id", "next_cursor", "size")
+    members = _of_releases(landed["series_catalog"], questions)
+    histories = paging.release_histories(landed["observations"], members)
+    return requests, paging.locate_cursors(questions, histories), paging.numbered_rows(histories)
+
+
+def serve_release_dates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer both logs' requests for the dates of all releases or of one, in order and in pages.
+
+    Dates on which nothing was published are given only on request. By default the list of all
+    releases starts with the year of the request and runs newest first, and that of one release
+    covers all time, oldest first. ``match_count`` counts the dates before paging. Refused
+    requests are written to ``quarantine/release_date_requests``.
+    """
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    accepted = _admit_from_both_logs(RELEASE_DATES_REQUEST, landed, output, "release_date_requests")
+    of_one = F.col("endpoint") == "/release/dates"
+    new_year = F.trunc(F.col("requested_at").cast("date"), "year")
+    options = {
+        # A struct with a null id stands for all releases.
+        "scope": F.struct(F.when(of_one, F.col("release_id")).alias("id")),
+        "without_data": F.col("include_releases_dates_with_no_data"),
+        "realtime_start": F.coalesce("realtime_start", F.when(of_one, OPEN_START), new_year),
+        "sort_order": F.coalesce("sort_order", F.when(of_one, "asc"), F.lit("desc")),
+    }
+    limit = F.coalesce(F.nullifzero("limit"), F.when(of_one, RELEASE_DATE_LIMIT))
+    requests, questions = serving.pose_paged(
+        accepted.withColumns(options | {"limit": limit}), *options, "realtime_end", "order_by"
+    )
+    texts = {"release_name": F.col("release_name")}
+    numbers = {
+        "release_id": F.col("release_id"),
+        "release_date": F.unix_date("release_date"),
+        **{name: F.unix_date(f"validity.{name}") for name in PERIOD},
+    }
+    facts = ("release_id", "release_date", "release_name", "has_data")
+    matches = _dates_for(questions, landed).select(
+        "question", "reach", *facts, *serving.sort_columns(texts, numbers)
+    )
+    counts = matches.groupBy("question").agg(F.count("*").alias("match_count"))
+    order = [*serving.as_requested("release_id"), "release_date"]
+    pages = serving.answer_in_pages(requests, matches, order)
+    counted = lookup_join(pages, counts, ["question"], spread_by="request_id")
+    return counted.select("request_id.*", *facts, "position", "match_count")
+
+
+def _dates_for(questions: DataFrame, landed: Landed) -> DataFrame:
+    """Each question with its release dates. It meets only the years that its period touches."""
+    releases, day, year = landed["releases"], F.col("release_date"), F.col("year")
+    scopes = F.array(*(F.struct(id_.alias("id")) for id_ in (F.col("release_id"), F.lit(None))))
+    calendar = materialize(
+        schedule_with_data(releases, landed["series_catalog"], landed["observations"])
+        .join(releases.select("release_id", validity()), "release_id")
+        .select("*", F.year(day).alias("year"), F.explode(scopes).alias("scope"))
+    )
+    years = calendar.select("scope", year).distinct()
+    probes = lookup_join(questions, years, ["scope"], spread_by="question").where(
+        year.between(*map(F.year, PERIOD))
     )
-    paged = lookup_join(numbered, questions, ["release_id"], spread_by="series_id").withColumn(
-        "page_no", page_number(F.col("position"), F.col("size"))
+    return salted_join(probes, calendar, years.columns, "question", per_salt=FAN_OUT_ROWS).where(
+        day.between(*map(F.col, PERIOD)) & (F.col("has_data") | F.col("without_data"))
     )
-    askers = requests.select("request_id", "release_id", "question")
-    pages = cursor_pages(paged, "question")
-    return salted_join(askers, pages, ["question"], spread_by="request_id").drop("question")

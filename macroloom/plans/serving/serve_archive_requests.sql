@@ -12,7 +12,9 @@ WITH entries(endpoint, role, entry_id, name, place) AS (
     FROM {{subject_index}}
     WHERE subject_kind <> 'geographic'
     UNION
-    SELECT '/timeline', NULL, record_id, title, NULL FROM {{records: timeline}}),
+    SELECT '/timeline', NULL, record_id, title, NULL FROM {{records: timeline}}
+    UNION
+    SELECT path, NULL, entry_id, label, place FROM {{archive_listings}}),
 listed AS (
     SELECT DISTINCT request_id, entry_id, name, place, page_size,
            (greatest({{integer: p -> 'page'}}, 1) - 1) * coalesce(page_size, 10) AS skipped

@@ -1,11 +1,7 @@
-WITH paged AS (
-    SELECT request_id, release_id, series_id, obs_date, value,
-           1 + (row_number() OVER (PARTITION BY request_id ORDER BY series_id, obs_date) - 1)
-               // coalesce(page_size, 100000) AS page_no
-    FROM {{requests: /v2/release/observations}}
-    JOIN series_catalog ON release_id = {{integer: p -> 'release_id'}}
-    JOIN {{current_rows}} USING (series_id)
-    WHERE release_id >= 0 AND {{count_or_absent: limit}}),
+WITH asked AS {{requests: /v2/release/observations}},
+paged AS (
+    SELECT *, 1 + (position - 1) // coalesce(page_size, 100000) AS page_no
+    FROM {{bulk_rows: request_id}}),
 summed AS (
     SELECT request_id, release_id, page_no, count(*) AS row_count,
            count(DISTINCT series_id) AS series_count, count(*) - count(value) AS missing_count,

@@ -1,20 +1,8 @@
 WITH asked AS (
-    SELECT request_id, skipped, page_size, descending,
-           {{words: coalesce(p ->> 'tag_search_text', '')}} AS terms,
-           unnest({{words: p ->> 'series_search_text'}}) AS word
+    SELECT *, {{asked_period: NULL}}, descending AS downward,
+           split(p ->> 'tag_names', ';') AS names, {{words: p ->> 'tag_search_text'}} AS terms
     FROM {{requests: /series/search/tags}}
-    WHERE {{sound_sorted_page}} AND {{text_or_absent: series_search_text}}
-      AND {{text_or_absent: tag_search_text}}),
-counted AS (
-    SELECT request_id, skipped, page_size, descending, terms, tag_name,
-           count(DISTINCT series_id) AS series_count
-    FROM asked
-    JOIN (SELECT series_id, unnest({{words: title}}) AS word FROM series_catalog) USING (word)
-    JOIN series_tags USING (series_id)
-    GROUP BY ALL)
-SELECT request_id, tag_name, series_count,
-       row_number() OVER (PARTITION BY request_id
-                          ORDER BY if(descending, -1, 1) * series_count, tag_name) AS position
-FROM counted
-WHERE len([term FOR term IN terms IF NOT contains(lower(tag_name), term)]) = 0
-QUALIFY {{on_page: 1000}}
+    WHERE {{text_or_absent: series_search_text}} AND {{text_or_absent: tag_search_text}}),
+scope AS {{title_hits}}
+SELECT request_id, tag_name, series_count, position
+FROM {{tag_pages: coalesce(list_contains(names, tag_name), true)}}

@@ -1,32 +1,8 @@
 WITH asked AS (
-    SELECT *, {{words: p ->> 'search_text'}} AS terms,
-           coalesce(p ->> 'order_by', 'series_count') AS order_by
+    SELECT *, {{asked_period: NULL}}, descending AS downward,
+           split(p ->> 'tag_names', ';') AS names, {{words: p ->> 'search_text'}} AS terms
     FROM {{requests: /tags}}
-    WHERE {{sound_sorted_page}} AND {{text_or_absent: search_text}}
-        AND {{text_or_absent: tag_group_id}}
-      AND order_by IN ('series_count', 'popularity', 'created', 'name', 'group_id')
-          AND len(terms) > 0),
-described AS (
-    SELECT tag_name, lower(concat_ws(' ', tag_name, string_agg(DISTINCT notes, ' '))) AS text
-    FROM series_tags
-    GROUP BY tag_name),
-found AS (
-    SELECT *, CASE order_by
-                  WHEN 'name' THEN tag_name
-                  WHEN 'group_id' THEN group_id
-                  WHEN 'created' THEN CAST(created AS VARCHAR)
-                  WHEN 'popularity' THEN CAST(popularity + 5000000000 AS VARCHAR)
-                  ELSE CAST(series_count + 5000000000 AS VARCHAR)
-              END AS sort_value
-    FROM asked
-    JOIN described ON len([term FOR term IN terms IF NOT contains(text, term)]) = 0
-    JOIN {{tag_directory}} USING (tag_name)
-    WHERE group_id = coalesce(p ->> 'tag_group_id', group_id))
-SELECT request_id,
-       row_number() OVER (
-           PARTITION BY request_id
-           ORDER BY if(descending, NULL, sort_value) NULLS LAST,
-                    if(descending, sort_value, NULL) DESC NULLS LAST, tag_name) AS position,
-       tag_name, group_id, series_count, popularity, created
-FROM found
-QUALIFY {{on_page: 1000}}
+    WHERE {{text_or_absent: search_text}}),
+scope AS (SELECT request_id, series_id FROM asked, (SELECT DISTINCT series_id FROM series_tags))
+SELECT request_id, position, tag_name, group_id, series_count, popularity, created
+FROM {{tag_pages: coalesce(list_contains(names, tag_name), true)}}

@@ -1,23 +1,30 @@
 """Requests for series by tags, and for tags."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.clock import epoch_micros
-from macroloom.functions.parameters import TAG_LIST, TEXT, one_of
-from macroloom.functions.text import mentions_all, words
+from macroloom.functions.core import choose, text_array
+from macroloom.functions.parameters import TAG_LIST, TEXT, WHOLE_NUMBER, one_of
+from macroloom.functions.text import blank_separated, words
 from macroloom.operators import serving
-from macroloom.operators.endpoints import SORTED_PAGING, Endpoint
+from macroloom.operators.endpoints import REAL_TIME, SORTED_PAGING, Endpoint, period_or_today
 from macroloom.operators.joins import lookup_join, salted_join
 from macroloom.operators.ranking import in_direction, number_rows
 from macroloom.operators.search import wildcard_hits
-from macroloom.operators.tags import (
+from macroloom.operators.selections import (
     SELECTION,
-    TAG_ORDERS,
-    match_selections,
-    tag_directory,
-    tag_pairs,
+    Matches,
+    trait,
+    traits,
+    traits_in,
+    with_selection,
 )
+from macroloom.operators.tags import TAG_ORDERS, tag_directory
+from macroloom.operators.unions import union_all
+from macroloom.sources.output import Output
 from macroloom.sources.scratch import materialize
 from macroloom.sources.tables import Landed
 
@@ -33,19 +40,52 @@ RELATED_TAGS_REQUEST = Endpoint(
     optional={**TAG_SERIES_REQUEST.optional, "tag_group_id": TEXT},
     defaults={**TAG_SERIES_REQUEST.defaults, "sort_order": "asc"},
 )
+
+_LIST_OPTIONS = {"tag_group_id": TEXT, "order_by": one_of(TAG_ORDERS), **REAL_TIME, **SORTED_PAGING}
+_OWNERS = {"category_id": WHOLE_NUMBER, "release_id": WHOLE_NUMBER}
+
 TAG_SEARCH_REQUEST = Endpoint(
     "/tags",
-    required={"search_text": TEXT},
-    optional={"tag_group_id": TEXT, "order_by": one_of(TAG_ORDERS), **SORTED_PAGING},
+    optional={"search_text": TEXT, "tag_names": TAG_LIST, **_LIST_OPTIONS},
     defaults={"order_by": "series_count", "sort_order": "asc"},
 )
 SEARCH_TAGS_REQUEST = Endpoint(
     "/series/search/tags",
     required={"series_search_text": TEXT},
-    optional={"tag_search_text": TEXT, **SORTED_PAGING},
-    defaults={"tag_search_text": "", "sort_order": "asc"},
+    optional={"tag_search_text": TEXT, "tag_names": TAG_LIST, **_LIST_OPTIONS},
+    defaults=TAG_SEARCH_REQUEST.defaults,
+)
+TAG_LISTING_REQUEST = Endpoint(
+    {
+        "/tags": None,
+        "/category/tags": "category_id",
+        "/release/tags": "release_id",
+        "/series/tags": "series_id",
+    },
+    optional={**TAG_SEARCH_REQUEST.optional, **_OWNERS, "series_id": TEXT},
+    defaults={"order_by": "series_count", "sort_order": "desc"},
+    kept=["endpoint", "requested_at"],
+)
+DRILLDOWN_REQUEST = replace(
+    TAG_LISTING_REQUEST,
+    path={
+        "/category/related_tags": "category_id",
+        "/release/related_tags": "release_id",
+        "/series/search/related_tags": "series_search_text",
+    },
+    required=TAG_SERIES_REQUEST.required,
+    optional={
+        **dict.fromkeys(("series_search_text", "search_text", "tag_search_text"), TEXT),
+        "exclude_tag_names": TAG_LIST,
+        **_OWNERS,
+        **_LIST_OPTIONS,
+    },
+    defaults={**TAG_LISTING_REQUEST.defaults, **TAG_SERIES_REQUEST.defaults},
 )
 
+# The trait that every tagged series has.
+_TAGGED = "tagged"
+
 
 def serve_tag_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for the listed series that carry all wanted tags and no excluded one.
@@ -54,112 +94,205 @@ def serve_tag_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landed = Landed(spark, data_dir)
     accepted = TAG_SERIES_REQUEST.read(landed["request_log"]).accepted
-    requests, questions = serving.pose_paged(accepted, *SELECTION)
+    requests, questions = serving.pose_paged(with_selection(accepted, **by_tags()), *SELECTION)
     titles = landed["series_catalog"].select("series_id", "title")
-    listed_tags = landed["series_tags"].join(titles, "series_id", "semi")
-    ranked = number_rows(
-        match_selections(questions, listed_tags, "question"), ["question"], ["series_id"]
-    )
+    matches = Matches(questions, traits_in(landed["series_tags"], "tag_name"))
+    listed = matches.series(titles.select("series_id")).select("question", "series_id")
+    ranked = number_rows(listed, ["question"], ["series_id"])
     pages = serving.hand_out_pages(requests, ranked, reverse=serving.descending())
     return pages.join(titles, "series_id").select(
         "request_id", "series_id", "title", "position", F.col("group_size").alias("match_count")
     )
 
 
+def by_tags(*also: Column) -> dict[str, Column]:
+    """The traits that ``tag_names`` and ``exclude_tag_names`` ask for, and further wanted ones."""
+    wanted = F.concat(traits("tag_name", "tag_names"), F.array(*also).cast("array<string>"))
+    return {"all_of": wanted, "none_of": traits("tag_name", "exclude_tag_names")}
+
+
 def serve_related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for the other tags of the series that pass a tag selection, by count."""
     landed = Landed(spark, data_dir)
     tags = landed["series_tags"]
-    accepted = RELATED_TAGS_REQUEST.read(landed["request_log"]).accepted
-    paged = accepted.withColumn("selection", serving.digest(*SELECTION))
-    requests, questions = serving.pose_paged(
-        paged, "selection", *SELECTION, "tag_group_id", "sort_order"
-    )
     # A tag row counts under its own group and under the null group, which stands for any.
-    scope = F.struct("tag_group_id").alias("scope")
+    scope = F.struct("tag_group_id")
     scoped = tags.withColumn("tag_group_id", F.explode(F.array("group_id", F.lit(None))))
-    scoped = scoped.select("series_id", "tag_name", scope)
-    asked = questions.select(scope).distinct()
-    carried = materialize(lookup_join(scoped, asked, ["scope"], spread_by="series_id").distinct())
-    matches = match_selections(questions, tags, "selection")
+    accepted = RELATED_TAGS_REQUEST.read(landed["request_log"]).accepted.withColumn("scope", scope)
+    requests, questions = serving.pose_paged(
+        with_selection(accepted, "scope", **by_tags()), *SELECTION, "scope", "sort_order"
+    )
     related = (
-        salted_join(carried, matches, ["series_id"], spread_by="tag_name")
-        .groupBy("selection", "scope", "tag_name")
-        .agg(F.count("*").alias("series_count"))
-        .join(questions.select("*", scope), ["selection", "scope"])
-        .where(~F.array_contains("tag_names", F.col("tag_name")))
+        Matches(questions, traits_in(tags, "tag_name"))
+        .tag_counts(scoped.withColumn("scope", scope), on=["scope"])
+        .join(questions, "selection")
+        .where(~_is_wanted())
+        .select("question", "reach", "sort_order", "tag_name", "series_count")
     )
-    return _pages_by_count(requests, related)
+    order = [*in_direction(F.col("series_count"), serving.descending()), "tag_name"]
+    pages = serving.answer_in_pages(requests, related, order)
+    return pages.select("request_id", "tag_name", "series_count", "position")
 
 
-def serve_search_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer requests for the tags of a text search's hits, by the number of hits with each.
+def serve_search_tags(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer requests for the tags of a text search's hits, with the number of hits with each.
 
-    With ``tag_search_text``, only tags whose name contains all its words are given.
+    The options are those of ``serve_tag_search``, whose text is ``tag_search_text`` here. Refused
+    requests are written to ``quarantine/search_tags``.
     """
-    landed = Landed(spark, data_dir)
-    accepted = SEARCH_TAGS_REQUEST.read(landed["request_log"]).accepted
-    paged = accepted.withColumns(
-        {"words": words(F.col("series_search_text")), "terms": words(F.col("tag_search_text"))}
-    )
-    paged = paged.withColumn("search", serving.digest("words"))
-    requests, questions = serving.pose_paged(paged, "search", "words", "terms", "sort_order")
-    probes = questions.select("search", F.explode("words").alias("word")).distinct()
-    title_words = F.explode(words(F.col("title"))).alias("word")
-    postings = materialize(
-        landed["series_catalog"].select("series_id", title_words).join(probes, "word", "semi")
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    accepted = SEARCH_TAGS_REQUEST.admit(landed["request_log"], output, "search_tags")
+    requests = with_selection(accepted, any_of=_search_words())
+    terms = words(F.col("tag_search_text"))
+    pages = _tag_pages(landed, requests, _title_words(landed), F.col("tag_names"), terms)
+    return pages.select("request_id", "tag_name", "series_count", "position")
+
+
+def serve_tag_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer requests for all tags, or those of some names, of a group or with some words.
+
+    Every word of ``search_text`` must occur in the tag's name or notes. A real-time period leaves
+    out the listed series that were not valid in it. Refused requests are written to
+    ``quarantine/tag_search``.
+    """
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    accepted = TAG_SEARCH_REQUEST.admit(landed["request_log"], output, "tag_search")
+    requests = with_selection(accepted, all_of=text_array([_TAGGED]))
+    terms = words(F.col("search_text"))
+    pages = _tag_pages(landed, requests, _tagged(landed), F.col("tag_names"), terms)
+    return pages.select(
+        "request_id", "position", "tag_name", "group_id", "series_count", "popularity", "created"
     )
-    hits = salted_join(postings, probes, ["word"], spread_by="series_id").drop("word").distinct()
-    counts = (
-        hits.join(tag_pairs(landed["series_tags"]), "series_id")
-        .groupBy("search", "tag_name")
-        .agg(F.count("*").alias("series_count"))
+
+
+def serve_tag_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer the listing log's requests for the tags of everything, a category, release or series.
+
+    Listed series count only if valid in the real-time period, by default the day of the request.
+    A single series' tags show their count in the whole catalogue. Tags can be picked by name, by
+    group, and by blank-separated terms that must all occur in their name or notes. Refused
+    requests are written to ``quarantine/tag_listings``.
+    """
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    accepted = TAG_LISTING_REQUEST.admit(landed["listing_log"], output, "tag_listings")
+    scope = F.coalesce(_owner(TAG_LISTING_REQUEST), F.lit(_TAGGED))
+    requests = with_selection(period_or_today(accepted), all_of=F.array(scope))
+    scopes = [_tagged(landed), _owners(landed), traits_in(landed["series_tags"], "series_id")]
+    terms = blank_separated(F.col("search_text"))
+    return _tag_pages(landed, requests, union_all(scopes), F.col("tag_names"), terms)
+
+
+def serve_tag_drilldowns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer requests for the tags left in a category, release or search once narrowed by tags.
+
+    Period, filters and order are those of ``serve_tag_listings``; the filters drop tags, never
+    series. Refused requests are written to ``quarantine/tag_drilldowns``.
+    """
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    accepted = DRILLDOWN_REQUEST.admit(landed["listing_log"], output, "tag_drilldowns")
+    is_search = F.col("endpoint").startswith("/series/search/")
+    requests = with_selection(
+        period_or_today(accepted),
+        any_of=F.when(is_search, _search_words()),
+        **by_tags(F.when(~is_search, _owner(DRILLDOWN_REQUEST))),
     )
-    named = counts.join(questions, "search").where(mentions_all(F.col("terms"), F.col("tag_name")))
-    return _pages_by_count(requests, named)
+    scopes = [_owners(landed), _title_words(landed), traits_in(landed["series_tags"], "tag_name")]
+    text = F.when(is_search, F.col("tag_search_text")).otherwise(F.col("search_text"))
+    any_name = F.lit(None).cast("array<string>")
+    return _tag_pages(landed, requests, union_all(scopes), any_name, blank_separated(text))
 
 
-def _pages_by_count(requests: DataFrame, counted: DataFrame) -> DataFrame:
-    order = [*in_direction(F.col("series_count"), serving.descending()), "tag_name"]
-    matches = counted.select("question", "reach", "sort_order", "tag_name", "series_count")
-    pages = serving.answer_in_pages(requests, matches, order)
-    return pages.select("request_id", "tag_name", "series_count", "position")
+def _owner(endpoint: Endpoint) -> Column:
+    """The trait that the parameter required by a request's path names."""
+    by_path = {path: trait(name, F.col(name)) for path, name in endpoint.path.items() if name}
+    return choose(F.col("endpoint"), by_path)
+
+
+def _search_words() -> Column:
+    return traits("word", words(F.col("series_search_text")))
+
 
+def _is_wanted() -> Column:
+    return F.array_contains("all_of", trait("tag_name", F.col("tag_name")))
 
-def serve_tag_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer searches for the tags whose name or notes contain every word of a text.
 
-    A search word is matched against the vocabulary of the tags, not against each of their notes.
+def _tagged(landed: Landed) -> DataFrame:
+    return landed["series_tags"].select("series_id", F.lit(_TAGGED).alias("trait"))
+
+
+def _owners(landed: Landed) -> DataFrame:
+    categories = traits_in(landed["series_categories"], "category_id")
+    return categories.unionByName(traits_in(landed["series_catalog"], "release_id"))
+
+
+def _title_words(landed: Landed) -> DataFrame:
+    worded = landed["series_catalog"].withColumn("word", F.explode(words(F.col("title"))))
+    return traits_in(worded, "word")
+
+
+def _tag_pages(
+    landed: Landed, selected: DataFrame, series_traits: DataFrame, names: Column, terms: Column
+) -> DataFrame:
+    """Each request's page of the tags of its selection, other than the tags that it requires.
+
+    Unless they are null, a tag must be one of ``names`` and mention all ``terms``.
     """
-    landed = Landed(spark, data_dir)
     tags = landed["series_tags"]
-    accepted = TAG_SEARCH_REQUEST.read(landed["request_log"]).accepted
-    paged = accepted.withColumn("terms", words(F.col("search_text")))
     requests, questions = serving.pose_paged(
-        paged, "terms", "tag_group_id", "order_by", "sort_order"
+        selected.withColumns({"names": names, "terms": F.coalesce(terms, text_array([]))}),
+        *SELECTION,
+        *("names", "terms", "tag_group_id", "order_by", "sort_order"),
     )
-    directory = tag_directory(tags)
+    counts = Matches(questions, series_traits, landed["series_catalog"]).tag_counts(tags)
+    directory = tag_directory(tags).withColumnRenamed("series_count", "overall_count")
+    described = materialize(lookup_join(counts, directory, ["tag_name"], spread_by="selection"))
+    browsing = questions.where(F.size("terms") == 0)
+    found = _tags_mentioning_all(questions, tags).join(described, ["selection", "tag_name"])
+    of_one_series = F.exists("all_of", lambda wanted: wanted.startswith("series_id="))
+    count = F.when(of_one_series, F.col("overall_count")).otherwise(F.col("series_count"))
+    facts = ("series_count", "group_id", "popularity", "created")
     texts = {"name": F.col("tag_name"), "group_id": F.col("group_id")}
     numbers = {name: F.col(name) for name in ("series_count", "popularity")}
     numbers["created"] = epoch_micros(F.col("created"))
     matches = (
-        _tags_mentioning_all(questions, tags)
-        .join(directory, "tag_name")
-        .where(F.coalesce(F.col("group_id") == F.col("tag_group_id"), F.lit(True)))
-        .select("question", "reach", *directory.columns, *serving.sort_columns(texts, numbers))
+        salted_join(described, browsing, ["selection"], spread_by="tag_name")
+        .unionByName(found)
+        .where(~_is_wanted())
+        .where(F.col("names").isNull() | F.array_contains("names", F.col("tag_name")))
+        .where(F.col("tag_group_id").isNull() | (F.col("group_id") == F.col("tag_group_id")))
+        .withColumn("series_count", count)
+        .select("question", "reach", "tag_name", *facts, *serving.sort_columns(texts, numbers))
     )
     pages = serving.answer_in_pages(requests, matches, serving.as_requested("tag_name"))
-    return pages.select("request_id", "position", *directory.columns)
+    return pages.select("request_id", "tag_name", "position", *facts)
 
 
 def _tags_mentioning_all(questions: DataFrame, tags: DataFrame) -> DataFrame:
-    """Pair each question with every ``tag_name`` whose words contain all of its ``terms``."""
+    """Pair each question with every ``tag_name`` whose name or notes contain all its ``terms``.
+
+    A term has no blank, so it is matched against the vocabulary of the tags, not against each of
+    their notes.
+    """
     terms = questions.select("question", F.explode("terms").alias("term"))
     probes = terms.select("question", F.format_string("*%s*", "term").alias("pattern"))
     texts = tags.select("tag_name", F.concat_ws(" ", "tag_name", "notes").alias("text")).distinct()
-    usage = materialize(texts.select("tag_name", F.explode(words(F.col("text"))).alias("word")))
+    word = F.explode(blank_separated(F.col("text"))).alias("word")
+    usage = materialize(texts.select("tag_name", word))
     vocabulary = usage.select("word").distinct()
-    containing = wildcard_hits(probes.select("pattern").distinct(), vocabulary, "word")
-    mentions = usage.join(containing, "word").select("pattern", "tag_name").distinct()
-    found = mentions.join(probes, "pattern").groupBy("question", "tag_name").count()
-    return found.join(questions, "question").where(F.col("count") == F.size("terms"))
+    # The second test keeps a star inside a term from acting as a wildcard.
+    containing = wildcard_hits(probes.select("pattern").distinct(), vocabulary, "word").where(
+        "contains(word, substr(pattern, 2, length(pattern) - 2))"
+    )
+    mentions = salted_join(usage, containing, ["word"], spread_by="tag_name")
+    once_each = materialize(mentions.select("pattern", "tag_name").distinct())
+    found = salted_join(once_each, probes, ["pattern"], spread_by="tag_name")
+    counted = found.groupBy("question", "tag_name").count().join(questions, "question")
+    return counted.where(F.col("count") == F.size("terms")).drop("count")

@@ -3,6 +3,8 @@
 _SOURCE = """struct<source_id bigint, name string, realtime_start date, realtime_end date,
     link string, notes string>"""
 _SUBJECTS = "array<struct<subject_id bigint, label string>>"
+_CALL = """request_id bigint, requested_at timestamp_ntz, client_id bigint, service string,
+    endpoint string, params string"""
 
 SCHEMAS = {
     # Versions of observations, appended at every fetch; row_id rises in fetch order.
@@ -48,9 +50,9 @@ SCHEMAS = {
         series_id string, release_id bigint, shape string, run_id bigint, page_cursor string,
         http_status int, payload string""",
     # Calls as users made them, with their parameters as a JSON object.
-    "request_log": """
-        request_id bigint, requested_at timestamp_ntz, client_id bigint, service string,
-        endpoint string, params string""",
+    "request_log": _CALL,
+    # A second log, of the calls for lists and pages.
+    "listing_log": _CALL,
     # Titles, items, tables of contents, timelines and events of the document archive.
     "archive_records": f"""
         record_id bigint, record_type string, parent_id bigint, seq int,

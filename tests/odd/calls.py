@@ -65,7 +65,14 @@ class Shape(NamedTuple):
 SOME_SERIES = {"series_id": SERIES}
 VINTAGE_LISTS = {"vintage_dates": ["2024-1-1,2023-01-01", "2024-01-01,"]}
 TIMES = {"start_time": ["2:30", "13:00", "24:00"], "end_time": ["14:30", "4:0"]}
-TAG_SEARCH = {"order_by": TAG_ORDERS, "tag_group_id": ["gen"], "tag_search_text": ["RE", "a s"]}
+TAG_SEARCH = {
+    "order_by": TAG_ORDERS,
+    "tag_group_id": ["gen"],
+    "tag_search_text": ["RE", "a s"],
+    "search_text": ["TRADE term", "rare", "É", "-", "t*e", " "],
+    "tag_names": TAG_LISTS,
+    **PERIOD,
+}
 TABLE = {
     "release_id": [1, 1, 2],
     "element_id": range(14),
@@ -89,6 +96,11 @@ ARCHIVE_PATHS = [
     "/theme",
     "/timeline",
 ]
+ARCHIVE_LISTING_PATHS = [
+    "/author",
+    "/subject/-1/records",
+    *(f"/{kind}/0{number}/records" for kind in ("subject", "theme") for number in (1, 2)),
+]
 
 SHAPES = [
     Shape("/series", SOME_SERIES, {"api_key": ["made-up"], "file_type": ["json"]}),
@@ -99,16 +111,16 @@ SHAPES = [
     Shape("/category/children", {"category_id": [0, 1, 4, 8, 999]}),
     Shape("/category/related", {"category_id": range(9)}),
     Shape("/category/series", {"category_id": range(13)}, LISTING, 4),
-    Shape("/release/series", {"release_id": [0, 1, 99]}, LISTING),
+    Shape("/release/series", {"release_id": [0, 1, 99]}, LISTING | PERIOD),
     Shape("/series/observations", SOME_SERIES, CONVERSION, 10),
     Shape("/series/observations", SOME_SERIES | PERIOD, {"output_type": [1, 2, 3, 4]}, 4),
     Shape("/series/observations", SOME_SERIES | VINTAGE_LISTS),
     Shape("/series/vintagedates", SOME_SERIES, PERIOD | PAGE),
-    Shape("/series/updates", {}, TIMES | PAGE),
+    Shape("/series/updates", {}, TIMES | PERIOD | PAGE),
     Shape("/series/search", {"search_text": TEXTS}, {"search_type": ["full_text"]} | PAGE, 2),
     Shape("/series/search", {"search_text": PATTERNS, "search_type": ["series_id"]}, PAGE, 2),
     Shape("/series/search/tags", {"series_search_text": TEXTS}, TAG_SEARCH | PAGE),
-    Shape("/tags", {"search_text": ["TRADE term", "rare", "É", "-"]}, TAG_SEARCH | PAGE),
+    Shape("/tags", {}, TAG_SEARCH | PAGE),
     Shape("/tags/series", {"tag_names": TAG_LISTS}, TAGGED, 2),
     Shape(
         "/related_tags", {"tag_names": TAG_LISTS}, {"tag_group_id": ["gen", "geo", 3]} | TAGGED, 2
@@ -123,6 +135,35 @@ SHAPES = [
     Shape("/shapes/file", {"shape": ["state", "msa", "city"]}, service="maps"),
     Shape("/regional/data", MEASURE, MAP_OPTIONS, 4, "maps"),
     *(Shape(path, {}, ARCHIVE, service="archive") for path in ARCHIVE_PATHS),
+    Shape("/author", {}, ARCHIVE, service="archive"),
+]
+
+OWNERS = {"category_id": range(13), "release_id": [0, 1, 2], "source_id": [0, 1, 2], **SOME_SERIES}
+CURSORS = [f"{series},{obs_date}" for series in [*SERIES, "", "zz"] for obs_date in DATES[::2]]
+LIST_ORDERS = {"order_by": ["name", "press_release", "realtime_start", "realtime_end", "source_id"]}
+DATE_OPTIONS = {
+    "order_by": ["release_date", "release_id", "release_name", "realtime_start", "realtime_end"],
+    "include_releases_dates_with_no_data": [True, True, False],
+}
+LIST_PATHS = (
+    "/releases /sources /source/releases /release/sources /series/release /series/categories"
+)
+NARROWED = {**OWNERS, "series_search_text": TEXTS, "tag_names": TAG_LISTS}
+
+LISTING_SHAPES = [
+    Shape("/v2/release/observations", OWNERS, {"next_cursor": CURSORS, **PAGE}, 3),
+    Shape("/release/dates", OWNERS, DATE_OPTIONS | PERIOD | PAGE, 3),
+    Shape("/releases/dates", OWNERS, DATE_OPTIONS | PERIOD | PAGE, 3),
+    *(Shape(path, OWNERS, LIST_ORDERS | PERIOD | PAGE) for path in LIST_PATHS.split()),
+    *(
+        Shape(f"{owner}/tags", OWNERS, TAG_SEARCH | PAGE, 2)
+        for owner in ("", "/category", "/release", "/series")
+    ),
+    *(
+        Shape(f"/{owner}/related_tags", NARROWED, TAG_SEARCH | TAGGED, 4)
+        for owner in ("category", "release", "series/search")
+    ),
+    *(Shape(path, {}, ARCHIVE, service="archive") for path in ARCHIVE_LISTING_PATHS),
 ]
 
 
@@ -137,7 +178,7 @@ def _params(dice: Random, usual: dict, occasional: dict) -> str | None:
     return dice.choice(broken) if dice.random() < 0.05 else text
 
 
-def request_log(dice: Random) -> list[dict]:
+def call_log(dice: Random, shapes: list[Shape]) -> list[dict]:
     """Calls within a few minutes, many of them tied or exactly a minute apart."""
 
     def moment() -> datetime:
@@ -153,5 +194,5 @@ def request_log(dice: Random) -> list[dict]:
             client_id=dice.choice([None, 1, 1, 1, 2]),
             requested_at=moment(),
         )
-        for request_id, shape in enumerate(dice.choices(SHAPES, [s.weight for s in SHAPES], k=2500))
+        for request_id, shape in enumerate(dice.choices(shapes, [s.weight for s in shapes], k=2500))
     ]
