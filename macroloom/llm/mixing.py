@@ -24,7 +24,7 @@ from macroloom.llm.columns import SPACE, WORD, find_all, word_count
 from macroloom.llm.permutation import permute
 from macroloom.operators.ranking import running_totals
 from macroloom.options import OptionError, as_count
-from macroloom.sources.scratch import materialize, materialize_and_measure
+from macroloom.sources.scratch import materialize, materialize_and_measure, materialize_and_weigh
 
 BLOCK_WORDS = 2048
 BLOCKS_PER_SHARD = 4096
@@ -109,13 +109,16 @@ def mix_sources(
         )
     )
     targets = _source_targets(sizes, weights, share, max_epochs)
-    draws = _draw_blocks(targets, block_words, blocks_per_shard, seed)
+    # Spark takes the draws for as few as the sources they come from, so their size is measured.
+    draws, is_small = materialize_and_weigh(
+        _draw_blocks(targets, block_words, blocks_per_shard, seed)
+    )
     packed = _pack_blocks(docs.drop(*_PIECE_COLUMNS), sizes, block_words)
     wanted = F.least("n_words", F.col("block_words") - F.col("offset"))
     trimmed = _stretch(_spaced_words(F.col("text")), F.lit(0), wanted)
     text = F.when(wanted < F.col("n_words"), trimmed).otherwise(F.col("text"))
     pieces = (
-        packed.join(draws, ["origin", "block"])
+        packed.join(draws.hint("broadcast" if is_small else "merge"), ["origin", "block"])
         .where(wanted > 0)
         .withColumns({"text": text, "n_words": wanted})
         .select("doc.*", "text", *_PIECE_COLUMNS)
@@ -222,7 +225,9 @@ def _shard_counts(quotas: DataFrame, blocks_per_shard: int, seed: int) -> DataFr
     def draw(run: pa.Table) -> pa.Table:
         return _draw_run(run.sort_by("quota_before"), shards, seed)
 
-    return dealt.groupBy("run").applyInArrow(draw, schema)
+    # A run's few rows become many draws, so adaptive execution must not merge their partitions.
+    partitions = min(runs, int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return dealt.repartition(partitions, "run").groupBy("run").applyInArrow(draw, schema)
 
 
 def _draw_run(sources: pa.Table, shards: int, seed: int) -> pa.Table:

@@ -53,13 +53,15 @@ def test_the_standard_mix_meets_every_target_to_the_word(spark, tmp_path):
         assert all(epochs * row.size <= row.taken <= min(2, epochs + 1) * row.size for row in own)
 
 
-def test_blocks_are_whole_shuffled_and_reproducible(spark, as_on_a_cluster):
+def test_blocks_are_whole_shuffled_and_reproducible(spark, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr("macroloom.sources.scratch.BROADCAST_TEXT_BYTES", 0)
     sources = ("hot", "hot", "hot", "rare")
     texts = [" ".join(f"{doc}.{n}" for n in range(doc % 23)) for doc in range(400)]
-    docs, weights = documents(spark, texts, sources), frame(spark, [("hot", 2), ("rare", 1)], WEIGHTS)
+    docs = documents(spark, texts, sources)
+    weights = frame(spark, [("hot", 2), ("rare", 1)], WEIGHTS)
 
-    def blocks_of(rows, seed=0):
-        mix = mix_sources(rows, weights, 1, 2, block_words=5, blocks_per_shard=20, seed=seed)
+    def blocks_of(rows):
+        mix = mix_sources(rows, weights, 1, 2, block_words=5, blocks_per_shard=20)
         return sorted(mix.blocks(" ").collect())
 
     blocks = blocks_of(docs)
@@ -98,4 +100,4 @@ def test_whole_epochs_give_back_the_documents(spark):
     drawn = mix.documents().collect()
     expected = [row[:2] for row in rows[:10] if words_of(row[1])] + [(None, "no id")]
     assert Counter((row.doc_id, row.text) for row in drawn) == dict.fromkeys(expected, 2)
-    assert {(row.size, row.key, row.doc, row.block, row.origin) for row in drawn} == {("extra",) * 5}
+    assert {row[n] for row in drawn for n in ("size", "key", "doc", "block", "origin")} == {"extra"}
