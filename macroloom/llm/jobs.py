@@ -176,7 +176,7 @@ def source_mix_report(
     max_epochs: int = MIX_EPOCHS,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw the standard mix, and count the words that its blocks have ``taken`` of each document."""
+    """Draw the standard mix, and count the words of each document that its blocks have taken."""
     mix = standard_mix(read_table(spark, data_dir, "documents"), share, max_epochs, seed)
     drawn = mix.pieces.select("source", "doc_id", word_count("text").alias("taken"))
     origin = F.struct("source").alias("origin")
