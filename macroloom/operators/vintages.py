@@ -114,7 +114,7 @@ def clip_to_period(rows: DataFrame, start: date | Column, end: date | Column) ->
 
 
 def validity() -> Column:
-    """A catalogue entry's own real-time period, as one column that a request's cannot clash with."""
+    """A catalogue entry's own real-time period, in one column so that a request's cannot clash."""
     return F.struct(*PERIOD).alias("validity")
 
 

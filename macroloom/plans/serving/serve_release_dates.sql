@@ -2,7 +2,8 @@ WITH asked AS (
     SELECT source_table, request_id, skipped, page_size, endpoint = '/release/dates' AS of_one,
            {{integer: p -> 'release_id'}} AS asked_id,
            coalesce({{day: p ->> 'realtime_start'}},
-                    if(of_one, DATE '1776-07-04', make_date(year(requested_at), 1, 1))) AS first_day,
+                    if(of_one, DATE '1776-07-04', make_date(year(requested_at), 1, 1)))
+               AS first_day,
            coalesce({{day: p ->> 'realtime_end'}}, DATE '9999-12-31') AS last_day,
            coalesce((p ->> 'sort_order') = 'desc', NOT of_one) AS downward,
            coalesce(p ->> 'order_by', 'release_date') AS order_by,

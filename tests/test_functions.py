@@ -65,7 +65,8 @@ def test_timestamps_keep_their_microseconds_and_their_wall_time(spark):
 
 def test_only_one_complete_object_is_json(spark):
     broken = [
-        '{"a":1} x', '{"a":1}}', '{"a":1}]', "{},{}", "{}{}", '{"a":1', "{'a':1}", '{"a":NaN}'
+        '{"a":1} x', '{"a":1}}', '{"a":1}]', "{},{}", "{}{}", '{"a":1', "{'a':1}", '{"a":NaN}',
+        '{"a":1},1] junk', '{"a":1},0]',
     ]
     expected = {' {"a": [1, {}]}\n': True, "{}": True} | dict.fromkeys(
         [*broken, "[{}]", "", None], False

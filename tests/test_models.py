@@ -239,3 +239,13 @@ def test_the_spatial_lag_model_recovers_known_spillovers(spark, tmp_path):
         assert abs(fit.rho - rho) < 3 * fit.std_error < 0.12
         assert fit.residual_sd == pytest.approx(2, rel=0.05)
     assert fits["all_touch"].rho is None
+
+
+def test_the_nowcast_reports_a_large_jump_in_full(spark, tmp_path):
+    rows = [
+        version(1, "Q", "2023-10-01", 100, "2024-01-20"),
+        version(2, "Q", "2024-01-01", 200, "2024-04-20"),
+    ]
+    data_dir = land(tmp_path, observations=rows, series_catalog=[listed("Q", "Q")], series_tags=[])
+    nowcasts = research.mixed_frequency_nowcast(spark, data_dir, end="2024-03-31")
+    assert rows_of(nowcasts, "actual") == [(pytest.approx(100 * math.log(2)),)]

@@ -14,7 +14,7 @@ from macroloom.operators.cleaning import clean_series
 from macroloom.operators.cooccurrence import most_related_tags
 from macroloom.operators.correlation import correlations
 from macroloom.operators.joins import ROWS_PER_SALT, join_days, lookup_join, salted_join
-from macroloom.operators.ranking import number_rows, rank_rows, top_rows
+from macroloom.operators.ranking import number_rows, rank_rows, running_totals, top_rows
 from macroloom.operators.search import by_search_rank, leading_text_hits
 from macroloom.operators.serving import hand_out_pages
 from tests.tables import day, frame, rows_of
@@ -240,3 +240,30 @@ def test_cleaning_finds_its_columns_and_keeps_the_last_row(spark, columns, rows,
 def test_cleaning_refuses_a_table_without_dates(spark):
     with pytest.raises(ValueError, match="no date column"):
         clean_series(frame(spark, "seq int, name string, value int", []), "name", "seq")
+
+
+def test_running_totals_cross_the_slices_of_a_hot_group(spark):
+    rows = [(None if n % 10 else "rare", n, n % 7) for n in range(500)]
+    summed = running_totals(frame(spark, "key string, n int, x int", rows), ["key"], ["n"], ["x"])
+    for key, n, _, before, total in summed.collect():
+        assert before == sum(x for other, m, x in rows if other == key and m < n)
+        assert total == sum(x for other, _, x in rows if other == key)
+
+
+def largest_share(rows) -> float:
+    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_the_requests_for_one_page_are_answered_by_many_tasks(spark):
+    page = {"question": F.lit("q"), "first_position": F.lit(1), "last_position": F.lit(10)}
+    requests = spark.range(900).toDF("request_id").withColumns(page)
+    ranked = spark.range(1, 11).selectExpr("'q' AS question", "id AS position", "10 AS group_size")
+    assert largest_share(hand_out_pages(requests, ranked)) < 0.4
+
+
+def test_the_views_of_one_open_history_are_answered_by_many_tasks(spark):
+    period = {"realtime_start": F.lit(date(2020, 1, 1)), "realtime_end": F.lit(date.max)}
+    periods = spark.range(10).selectExpr("id DIV 10 AS key").withColumns(period)
+    views = spark.range(900).selectExpr("id DIV 900 AS key", "id", "DATE '2021-01-01' AS day")
+    assert largest_share(join_days(periods, views, ["key"], "day", spread_by="id")) < 0.4
