@@ -29,7 +29,8 @@ WINDOW_WORDS = 5
 MAX_REPEAT_PERCENT = 20
 
 _SYMBOL = r"[#*$%&|<>]"
-_TOKEN = r"[\p{L}\p{N}\p{M}]+|[^\s\p{L}\p{N}\p{M}]+"
+# A run of letters and digits, or of anything else but white space.
+_TOKEN = r"\p{LD}+|[^\s\p{LD}]+"
 
 
 def fit_log_ratios(
@@ -145,15 +146,21 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
         return total(F.transform(starts, up_to_next))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(
-            windows, lambda window, at: F.struct(window.alias("window"), at.alias("start"))
-        )
-        # Sorting brings equal windows together. Most texts have none and are spared it.
-        return F.when(
-            _surplus(windows) > 0, let(let(F.sort_array(placed), repeated_starts), covered)
-        )
-
-    firsts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(firsts, lambda at: F.concat_ws(" ", F.slice(words, at, WINDOW_WORDS)))
-    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, let(windows, count)), F.lit(0))
+    def window_at(start: Column) -> Column:
+        window = F.array_join(F.slice(words, start, WINDOW_WORDS), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    # Sorting brings equal windows together. Most texts have none and are spared it.
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1), window_at)
+    count = let(let(F.sort_array(windows), repeated_starts), covered)
+    return F.when((F.size(words) > WINDOW_WORDS) & _may_repeat(words), count).otherwise(0)
+
+
+def _may_repeat(words: Column) -> Column:
+    """Whether two runs of four words hash alike, as those of any two equal windows do."""
+
+    def with_next(runs: Column, length: int) -> Column:
+        later = F.slice(runs, length + 1, F.size(runs))
+        return F.zip_with(runs, later, lambda run, following: F.xxhash64(run, following))
+
+    return let(let(with_next(words, 1), lambda pairs: with_next(pairs, 2)), _surplus) > 0
