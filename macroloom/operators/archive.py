@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.core import first_entry
 from macroloom.functions.parsing import to_first_day
 from macroloom.operators.hierarchy import ancestry
+from macroloom.operators.joins import lookup_join
 from macroloom.operators.ranking import number_rows
 from macroloom.operators.winners import most_common
 
@@ -44,7 +45,8 @@ def _parents(records: DataFrame, *record_types: str) -> DataFrame:
 
 def items_of_titles(records: DataFrame) -> DataFrame:
     """The items whose parent is a title, with the ``parent_title``."""
-    return records_of_type(records, "item").join(_parents(records, "title"), "parent_id")
+    items, titles = records_of_type(records, "item"), _parents(records, "title")
+    return lookup_join(items, titles, ["parent_id"], "record_id")
 
 
 def title_items(records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macroloom.operators.catalog import release_sources, schedule_with_data
 from macroloom.operators.hierarchy import CYCLE
+from macroloom.operators.joins import lookup_join
 from macroloom.operators.ranking import number_rows, page_number
 from macroloom.operators.release_tables import element_ancestry
 from macroloom.operators.tags import having_tags
@@ -54,9 +55,10 @@ def release_table_values(
     placed = element_ancestry(landed["release_elements"]).where(F.col("walk_end") != CYCLE)
     passed_through = placed.select(F.explode("path.id").alias("element_id"))
     subtree_sizes = passed_through.groupBy("element_id").count()
-    values = current_rows(landed["observations"].where(F.col("obs_date") == day))
+    on_the_day = landed["observations"].where(F.col("obs_date") == day)
+    values = current_rows(on_the_day).select("series_id", "value")
     return (
-        placed.join(values.select("series_id", "value"), "series_id", "left")
+        lookup_join(placed, values, ["series_id"], "element_id", "left")
         .join(subtree_sizes, "element_id")
         .select(
             "element_id",

@@ -8,6 +8,7 @@ from macroloom.functions.parameters import TEXT, WHOLE_NUMBER
 from macroloom.operators.catalog import release_sources
 from macroloom.operators.categories import category_relations
 from macroloom.operators.endpoints import Endpoint
+from macroloom.operators.joins import lookup_join
 from macroloom.operators.unions import union_all
 from macroloom.operators.validation import logged_requests
 from macroloom.sources.tables import Landed
@@ -47,7 +48,7 @@ def serve_entity_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", entity.alias("entity"), F.when(well_formed, given["text"]).alias("entity_id")
     )
     failure = F.when(F.col("entity_id").isNull(), "refused").otherwise("not_found")
-    return asked.join(directory, ["entity", "entity_id"], "left").select(
+    return lookup_join(asked, directory, ["entity", "entity_id"], "request_id", "left").select(
         *asked.columns, F.coalesce("outcome", failure).alias("outcome"), "name"
     )
 
@@ -59,4 +60,5 @@ def serve_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = CATEGORY_REQUEST.read(calls).accepted
     links = category_relations(landed["categories"])
     asked = requests.withColumn("relation", lookup(_RELATIONS, F.col("endpoint")))
-    return asked.join(links, ["category_id", "relation"]).select("request_id", *links.columns)
+    answers = lookup_join(asked, links, ["category_id", "relation"], "request_id")
+    return answers.select("request_id", *links.columns)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from macroloom.operators.joins import lookup_join
 from macroloom.operators.vintages import OBSERVATION, by_vintage, value_changes, versions
 from macroloom.sources.tables import Landed
 
@@ -79,11 +80,12 @@ def revision_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = (
         value_changes(versions(landed["observations"]))
         .where(value.isNotNull() & (previous != 0))
-        .select("series_id", (100 * F.abs(value - previous) / F.abs(previous)).alias("size"))
+        .select(*OBSERVATION, (100 * F.abs(value - previous) / F.abs(previous)).alias("size"))
     )
+    releases = landed["series_catalog"].select("series_id", "release_id").dropna()
     quantiles = F.percentile_approx("size", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        sizes.join(landed["series_catalog"].select("series_id", "release_id").dropna(), "series_id")
+        lookup_join(sizes, releases, ["series_id"], "obs_date")
         .groupBy("release_id")
         .agg(
             F.count("*").alias("revision_count"),
