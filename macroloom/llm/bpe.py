@@ -10,50 +10,41 @@ This module is the part that runs inside a task; ``macroloom.llm.tokenizer`` app
 
 import json
 from array import array
-from collections.abc import Callable
+from collections.abc import Iterable
 from functools import lru_cache, partial
+from itertools import pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-# Letters and digits newer than Unicode 16, which the tokenizers library still takes for symbols.
-_TOO_NEW = (
-    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
-    r"\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
-    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
-    r"\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
-    r"\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
-    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
-    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
-    r"\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2"
-    r"\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF"
-    r"\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
-    r"\U0003D000-\U0003FC3F"
-)
-_LETTER = rf"[a-zA-Z\xDF-\xF6[\p{{L}}--[{_TOO_NEW}]]]"
-_DIGIT = rf"[\p{{N}}--[{_TOO_NEW}]]"
-_SYMBOL = rf"[[^\s\p{{L}}\p{{N}}]{_TOO_NEW}]"
-# The pieces into which byte-level tokenizers cut a text. No token spans two of them.
-_PIECE = regex.compile(
-    rf" ?{_LETTER}+|'(?:s|t|re|ve|m|ll|d)| ?{_DIGIT}+| ?{_SYMBOL}+|\s+(?!\S)|\s+", regex.V1
-)
+from macroloom.llm.pieces import character_kinds, cut_into_pieces
 
 _BYTES = 256
-# A task remembers at most this many pieces and token pairs, and only pieces up to this length.
-_REMEMBERED = 2**19
-_LONGEST_REMEMBERED = 64
+# A task forgets its encoded pieces once they and their ids take this many bytes.
+_REMEMBERED_BYTES = 2**24
+_REMEMBERED_PAIRS = 2**16
+# Pieces up to this length advance side by side. Longer ones are too few to share their steps.
+_LONGEST_IN_STEP = 64
+_ID_LISTS = pa.list_(pa.int32())
 
 
 class Vocabulary(NamedTuple):
     """A tokenizer's tables. A token's *rank* is its byte, or 256 plus its place in merge order."""
 
-    suffixes: ahocorasick.Automaton  # a token's bytes, as Latin-1 text, to its rank and length
+    suffixes: ahocorasick.Automaton  # a token's bytes, as Latin-1 text, to its rank
     halves: list[tuple[int, int]]  # by rank, the two ranks that it was merged from
     merges: dict[tuple[int, int], int]  # the reverse
     ids: list[int]  # by rank
+    lengths: list[int]  # by rank
     spellings: list[bytes]  # by id
     special_ids: dict[str, int]
+    kinds: np.ndarray  # by code point
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -78,13 +69,14 @@ def read_vocabulary(path: str) -> Vocabulary:
             halves.append(pair)
     suffixes = ahocorasick.Automaton()
     for token, rank in ranks.items():
-        suffixes.add_word(token, (rank, len(token)))
+        suffixes.add_word(token, rank)
     suffixes.make_automaton()
     special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
     spelled = {id_: token.encode("latin-1") for token, id_ in ids.items()}
     spelled |= {id_: token.encode() for token, id_ in special_ids.items()}
     spellings = [spelled.get(id_, b"") for id_ in range(max(spelled) + 1)]
-    return Vocabulary(suffixes, halves, merges, [ids[t] for t in ranks], spellings, special_ids)
+    by_rank = [ids[token] for token in ranks], [len(token) for token in ranks]
+    return Vocabulary(suffixes, halves, merges, *by_rank, spellings, special_ids, character_kinds())
 
 
 def _check_supported(settings: dict, path: str) -> None:
@@ -127,48 +119,113 @@ def _compatible(
     return False
 
 
-class _PieceIds(dict):
-    """The packed ids of pieces, computed when they are first looked up."""
+class Encoder:
+    """Encodes the batches of one task, and each distinct piece in them only once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._suffixes, self._ids = vocabulary.suffixes, vocabulary.ids
+        self._vocabulary = vocabulary
+        self._ids = np.array(vocabulary.ids, np.int32)
+        self._lengths = np.array(vocabulary.lengths)
+        self._lefts, self._rights = np.array(vocabulary.halves).T.copy()
+        self._merges = pd.Index((self._lefts << 32 | self._rights)[_BYTES:])
         test = partial(_compatible, vocabulary.halves, vocabulary.merges)
-        self._compatible = lru_cache(_REMEMBERED // 2)(test)
-
-    def __missing__(self, piece: str) -> bytes:
-        compatible, last, settled = self._compatible, [], 0
-        for end, token in self._suffixes.iter(piece.encode().decode("latin-1")):
-            if end == settled:
-                rank, length = token
-                if length > end or compatible(last[end - length][0], rank):
-                    last.append(token)
-                    settled += 1
-        ids = array("i")
-        while settled:
-            rank, length = last[settled - 1]
-            ids.append(self._ids[rank])
-            settled -= length
-        ids.reverse()
-        packed = ids.tobytes()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            if len(self) == _REMEMBERED:
-                self.clear()
-            self[piece] = packed
-        return packed
-
-
-def encoder(vocabulary: Vocabulary) -> Callable[[str, bool], bytes]:
-    """A function from a text, and whether special tokens count in it, to packed 32-bit ids."""
-    piece_ids = _PieceIds(vocabulary).__getitem__
-    special = {text: array("i", [id_]).tobytes() for text, id_ in vocabulary.special_ids.items()}
-    longest_first = map(regex.escape, sorted(special, key=len, reverse=True))
-    around_special = regex.compile(f"({'|'.join(longest_first)})")
-
-    def encode(text: str, with_special: bool) -> bytes:
-        parts = around_special.split(text) if with_special and special else [text]
-        return b"".join(
-            special[part] if place % 2 else b"".join(map(piece_ids, _PIECE.findall(part)))
-            for place, part in enumerate(parts)
-        )
-
-    return encode
+        self._is_compatible = lru_cache(_REMEMBERED_PAIRS)(test)
+        self._special = {text: array("i", [id_]) for text, id_ in vocabulary.special_ids.items()}
+        longest_first = map(regex.escape, sorted(self._special, key=len, reverse=True))
+        self._around_special = regex.compile(f"({'|'.join(longest_first)})")
+        self._forget()
+
+    def encode(self, texts: Iterable[str], with_special: Iterable[bool]) -> list[bytes]:
+        """Each text's packed 32-bit ids, given for each whether special tokens count in it."""
+        parted = [
+            self._around_special.split(text) if counts and self._special else [text]
+            for text, counts in zip(texts, with_special, strict=False)
+        ]
+        ordinary = iter(self._encode_ordinary([part for parts in parted for part in parts[::2]]))
+        return [
+            b"".join(self._special[p] if n % 2 else next(ordinary) for n, p in enumerate(parts))
+            for parts in parted
+        ]
+
+    def _forget(self) -> None:
+        self._pieces, self._piece_ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
+
+    def _encode_ordinary(self, texts: list[str]) -> list[np.ndarray]:
+        if self._pieces.nbytes + self._piece_ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        pieces, first_pieces = cut_into_pieces(texts, self._vocabulary.kinds)
+        # A dictionary lists values as they first come, so the known pieces keep their places.
+        known = len(self._pieces)
+        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
+        self._pieces = coded.dictionary
+        new_ids = self._encode_pieces(self._pieces[known:])
+        self._piece_ids = pa.concat_arrays([self._piece_ids, new_ids])
+        id_lists = self._piece_ids.take(coded.indices[known:])
+        ids, offsets = id_lists.values.to_numpy(), id_lists.offsets.to_numpy()
+        return [ids[start:end] for start, end in pairwise(offsets[first_pieces])]
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        is_long = pc.binary_length(pieces).to_numpy() > _LONGEST_IN_STEP
+        short = self._encode_in_step(pieces.filter(~is_long).to_pylist())
+        long = pa.array(map(self._encode_alone, pieces.filter(is_long).to_pylist()), _ID_LISTS)
+        return pa.concat_arrays([short, long]).take(is_long.argsort(kind="stable").argsort())
+
+    def _encode_alone(self, piece: bytes) -> list[int]:
+        """Find the last token of each prefix, then follow them back from the end."""
+        lengths, last = self._vocabulary.lengths, array("i")
+        for end, rank in self._vocabulary.suffixes.iter(piece.decode("latin-1")):
+            if end == len(last):
+                before = end - lengths[rank]
+                if before < 0 or self._is_compatible(last[before], rank):
+                    last.append(rank)
+        ids, end = [], len(piece) - 1
+        while end >= 0:
+            ids.append(self._vocabulary.ids[last[end]])
+            end -= lengths[last[end]]
+        return ids[::-1]
+
+    def _encode_in_step(self, pieces: list[bytes]) -> pa.ListArray:
+        """The same for pieces laid end to end: a step settles all their prefixes of one length."""
+        sizes = np.fromiter(map(len, pieces), int, len(pieces))
+        offsets = np.append(0, sizes.cumsum())
+        found = self._vocabulary.suffixes.iter(b"".join(pieces).decode("latin-1"))
+        matches = np.fromiter(map(itemgetter(1), found), int)
+        # The matches that end at a byte come longest first, so the byte's own token closes them.
+        first_match = np.append(0, np.flatnonzero(matches < _BYTES) + 1)
+        last = np.zeros(offsets[-1], int)
+        for prefix in range(1, sizes.max(initial=0) + 1):
+            ends = offsets[:-1][sizes >= prefix] + prefix - 1
+            tried = first_match[ends]
+            while len(ends):
+                last[ends] = ranks = matches[tried]
+                lengths = self._lengths[ranks]
+                fits, follows = lengths == prefix, lengths < prefix
+                before = last[ends[follows] - lengths[follows]]
+                fits[follows] = self._are_compatible(before, ranks[follows])
+                ends, tried = ends[~fits], tried[~fits] + 1
+
+        ends_token = np.zeros(len(last), bool)
+        starts, ends = offsets[:-1], offsets[1:] - 1
+        while len(ends):
+            ends_token[ends] = True
+            ends = ends - self._lengths[last[ends]]
+            starts, ends = starts[ends >= starts], ends[ends >= starts]
+        token_ends = np.flatnonzero(ends_token)
+        first_tokens = np.searchsorted(token_ends, offsets).astype(np.int32)
+        return pa.ListArray.from_arrays(first_tokens, self._ids[last[token_ends]])
+
+    def _are_compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_compatible`` for many pairs, of which the distinct ones are tested."""
+        codes, pairs = pd.factorize(left << 32 | right)
+        left, right = np.divmod(pairs, 1 << 32)
+        verdicts, undecided, undone = np.ones(len(pairs), bool), np.arange(len(pairs)), np.inf
+        while len(undecided):
+            merge = self._merges.get_indexer(left << 32 | right)
+            clashes = (merge >= 0) & (merge + _BYTES < undone)
+            verdicts[undecided[clashes]] = False
+            goes_on = ~clashes & (np.maximum(left, right) >= _BYTES)
+            undecided, left, right = undecided[goes_on], left[goes_on], right[goes_on]
+            undo_left = left, self._rights[left], right
+            undo_right = right + 1, left, self._lefts[right]
+            undone, left, right = np.where(left > right, undo_left, undo_right)
+        return verdicts[codes]

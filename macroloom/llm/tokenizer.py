@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -9,14 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.llm.bpe import Vocabulary, encoder, read_vocabulary
+from macroloom.llm.bpe import Encoder, Vocabulary, read_vocabulary
 from macroloom.llm.columns import or_empty
 from macroloom.options import OptionError
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# Results go back to Spark in slices of this many rows, so a task holds few ids at a time.
-_ROWS_PER_SLICE = 256
+# A batch is worked through in slices of about this size, so a task holds few ids at a time.
+_SLICE_BYTES = 2**21
 
 Batches = Iterator[pa.Array]
 
@@ -43,9 +44,9 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Batches) -> Batches:
-            encode = encoder(Vocabulary(*tables.value))
+            encode = Encoder(Vocabulary(*tables.value)).encode
             for texts in _slices(batches):
-                yield _id_lists([encode(one, with_special) for one in texts.to_pylist()])
+                yield _id_lists(encode(texts.to_pylist(), repeat(with_special)))
 
         return encode_texts(_readable(text))
 
@@ -55,9 +56,9 @@ class Tokenizer:
 
         @F.arrow_udf("bigint")
         def count_tokens(batches: Batches) -> Batches:
-            encode = encoder(Vocabulary(*tables.value))
+            encode = Encoder(Vocabulary(*tables.value)).encode
             for texts in _slices(batches):
-                ids = _id_lists([encode(one, True) for one in texts.to_pylist()])
+                ids = _id_lists(encode(texts.to_pylist(), repeat(True)))
                 yield ids.value_lengths().cast(pa.int64())
 
         return count_tokens(_readable(text))
@@ -85,9 +86,9 @@ class Tokenizer:
         @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
         def encode_and_decode(batches: Batches) -> Batches:
             vocabulary = Vocabulary(*tables.value)
-            encode, spellings = encoder(vocabulary), pa.array(vocabulary.spellings)
+            encode, spellings = Encoder(vocabulary).encode, pa.array(vocabulary.spellings)
             for texts in _slices(batches):
-                ids = _id_lists([encode(one, True) for one in texts.to_pylist()])
+                ids = _id_lists(encode(texts.to_pylist(), repeat(True)))
                 both = [ids, _texts(ids, spellings)]
                 yield pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
 
@@ -99,11 +100,11 @@ class Tokenizer:
 
         @F.arrow_udf("array<array<int>>")
         def encode_each(batches: Batches) -> Batches:
-            encode = encoder(Vocabulary(*tables.value))
+            encode = Encoder(Vocabulary(*tables.value)).encode
             for lists in _slices(batches):
                 texts, flags = (field.to_pylist() for field in lists.flatten().flatten())
                 offsets = pc.subtract(lists.offsets, lists.offsets[0])
-                yield pa.ListArray.from_arrays(offsets, _id_lists(list(map(encode, texts, flags))))
+                yield pa.ListArray.from_arrays(offsets, _id_lists(encode(texts, flags)))
 
         return encode_each(
             F.transform(segments, lambda one: F.struct(_readable(one.text), one.with_special))
@@ -116,8 +117,9 @@ def _readable(text: Column | str) -> Column:
 
 def _slices(batches: Batches) -> Batches:
     for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_SLICE):
-            yield batch.slice(start, _ROWS_PER_SLICE)
+        rows = 1 + len(batch) * _SLICE_BYTES // max(batch.nbytes, _SLICE_BYTES)
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
 
 
 def _id_lists(packed: list[bytes]) -> pa.ListArray:

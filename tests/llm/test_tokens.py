@@ -15,8 +15,9 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from macroloom.llm import jobs, token_counts
-from macroloom.llm.bpe import encoder, read_vocabulary
+from macroloom.llm import bpe, jobs, token_counts
+from macroloom.llm.bpe import Encoder, read_vocabulary
+from macroloom.llm.pieces import character_kinds, cut_into_pieces
 from macroloom.options import OptionError
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -38,23 +39,43 @@ TRICKY = [
 ]
 
 
-def unpack(packed: bytes) -> list[int]:
-    return list(memoryview(packed).cast("i"))
+def ids_of(encoder: Encoder, texts: list[str]) -> list[list[int]]:
+    return [list(memoryview(ids).cast("i")) for ids in encoder.encode(texts, [True] * len(texts))]
 
 
 @pytest.fixture(scope="module")
-def encode(tokenizer_file):
-    return encoder(read_vocabulary(tokenizer_file))
+def encoder(tokenizer_file) -> Encoder:
+    return Encoder(read_vocabulary(tokenizer_file))
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.text() | st.text(" \n\t'stdrevlm.1é"))
-def test_any_text_gets_the_librarys_ids(encode, library, text):
-    assert unpack(encode(text, True)) == library.encode(text).ids
+@given(st.lists(st.text() | st.text(" \n\t\0'stdrevlm.1é")))
+def test_any_batch_gets_the_librarys_ids(encoder, library, texts):
+    assert ids_of(encoder, texts) == [library.encode(text).ids for text in texts]
 
 
+def test_all_short_texts_are_cut_as_the_library_cuts_them(library):
+    texts = [
+        "".join(one) for length in range(6) for one in itertools.product(" \n'sl1\0", repeat=length)
+    ]
+    pieces, offsets = cut_into_pieces(texts, character_kinds())
+    for text, (first, last) in zip(texts, itertools.pairwise(offsets), strict=True):
+        places = [place for _, place in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert pieces[first:last].to_pylist() == [text[a:b].encode() for a, b in places]
+
+
+def test_forgetting_the_encoded_pieces_changes_nothing(encoder, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 0)
+    for texts in (TRICKY, [], TRICKY[::-1]):
+        assert ids_of(encoder, texts) == [library.encode(text).ids for text in texts]
+
+
+@pytest.mark.parametrize("longest_in_step", [0, 5, 64])
 @pytest.mark.parametrize("seed", range(5))
-def test_overlapping_and_unreachable_merges(tokenizer_file, tmp_path, seed):
+def test_overlapping_and_unreachable_merges(
+    tokenizer_file, tmp_path, monkeypatch, seed, longest_in_step
+):
+    monkeypatch.setattr(bpe, "_LONGEST_IN_STEP", longest_in_step)
     # Random merges, made up for the test, over two letters: most of them compete.
     with open(tokenizer_file, encoding="utf-8") as file:
         content = json.load(file)
@@ -69,10 +90,10 @@ def test_overlapping_and_unreachable_merges(tokenizer_file, tmp_path, seed):
     content["model"] |= {"vocab": vocab, "merges": merges}
     path = tmp_path / "tokenizer.json"
     path.write_text(json.dumps(content | {"added_tokens": []}))
-    ours, theirs = encoder(read_vocabulary(path)), tokenizers.Tokenizer.from_file(str(path))
+    ours, theirs = Encoder(read_vocabulary(path)), tokenizers.Tokenizer.from_file(str(path))
     for length in range(1, 11):
-        for text in map("".join, itertools.product("ab", repeat=length)):
-            assert unpack(ours(text, True)) == theirs.encode(text).ids, text
+        texts = list(map("".join, itertools.product("ab", repeat=length)))
+        assert ids_of(ours, texts) == [theirs.encode(text).ids for text in texts]
 
 
 def test_other_kinds_of_tokenizer_are_refused(tokenizer_file):
