@@ -5,13 +5,14 @@ requests are made on 1 June 2025, and every row that may come twice does.
 """
 
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
 from macroloom.jobs import JOBS
 from macroloom.sources.output import Output
-from tests.tables import call, day, land, listed, rows_of, version
+from tests.tables import day, land, listed, rows_of, version
+from tests.worked import assert_rows, calls, heading, selected_answers
 
 NSA = {"seasonal_adjustment": "Not Seasonally Adjusted", "release_id": 1, "popularity": 5}
 CATALOG = [
@@ -219,10 +220,6 @@ WRITTEN = {
 }
 
 
-def calls(requests: dict, service: str = "main") -> list[dict]:
-    return [call(n, *request, service=service) for n, request in requests.items()] * 2
-
-
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     return tmp_path_factory.mktemp("worked")
@@ -230,7 +227,6 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def answers(request, spark, folder) -> Iterator[dict[str, Future]]:
-    """The selected jobs' rows, computed a few at a time since small jobs leave most cores idle."""
     line = {"release_id": 1, "element_type": "header", "name": "-"}
     data_dir = land(
         folder,
@@ -253,19 +249,7 @@ def answers(request, spark, folder) -> Iterator[dict[str, Future]]:
         output = [str(folder / name)] if name in WRITTEN else []
         return rows_of(JOBS[name](spark, data_dir, *output), *heading(EXPECTED[name]))
 
-    cases = [item for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        names = dict.fromkeys(case.callspec.params["name"] for case in cases)
-        yield {name: pool.submit(answer, name) for name in names}
-
-
-def heading(table: str) -> list[str]:
-    return table.partition("\n")[0].split()
-
-
-def assert_rows(found: list[tuple], table: str) -> None:
-    written = [["-" if value is None else str(value) for value in row] for row in found]
-    assert sorted(written) == sorted(row.split() for row in table.partition("\n")[2].split(";"))
+    yield from selected_answers(request, answer)
 
 
 @pytest.mark.parametrize("name", EXPECTED)
