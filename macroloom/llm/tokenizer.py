@@ -22,6 +22,13 @@ _SLICE_BYTES = 2**21
 Batches = Iterator[pa.Array]
 
 
+def installed_tokenizer(name: str) -> str:
+    """The path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise OptionError("name a tokenizer file, or its folder in TOKENIZER_DIR")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 class Tokenizer:
     """A byte-level BPE tokenizer whose tables, a few megabytes, are broadcast once.
 
@@ -32,11 +39,8 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        if path is None:
-            if "TOKENIZER_DIR" not in os.environ:
-                raise OptionError("name a tokenizer file, or its folder in TOKENIZER_DIR")
-            path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-        self._tables = spark.sparkContext.broadcast(tuple(read_vocabulary(path)))
+        vocabulary = read_vocabulary(path or installed_tokenizer(DEFAULT_FILE))
+        self._tables = spark.sparkContext.broadcast(tuple(vocabulary))
 
     def encode(self, text: Column | str, with_special: bool = True) -> Column:
         """The text's ids. Without ``with_special``, a special token's text is ordinary text."""
