@@ -11,10 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroloom.functions.core import quotient
 from macroloom.llm import licenses, mixing, near_duplicates, pii, quality, sharding, token_counts
 from macroloom.llm.columns import or_empty, word_count
-from macroloom.llm.tokenizer import Batches, Tokenizer
+from macroloom.llm.periodic_runs import MIN_LENGTH, find_periodic_runs
+from macroloom.llm.token_files import write_token_file
+from macroloom.llm.tokenizer import Batches, Tokenizer, installed_tokenizer
 from macroloom.llm.vector_search import top_k, usable_vectors
+from macroloom.llm.whitening import COMPONENTS, Grid, fit_whitening
 from macroloom.operators.joins import lookup_join
 from macroloom.operators.ranking import number_rows
 from macroloom.options import as_count
@@ -30,6 +34,9 @@ __all__ = [
     "source_mix_report",
     "personal_data_report",
     "license_report",
+    "repetition_report",
+    "whitened_embeddings",
+    "pack_token_ids",
 ]
 
 # The standard mix: sources in name order take these weights in turn, the mix is half as large
@@ -38,6 +45,8 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MIX_EPOCHS = 2
 
+PACKED_TOKENIZER = "word_bpe_49k.json"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` under ``data_dir``."""
@@ -231,3 +240,82 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("licenses", ",").alias("labels"),
         F.col("license_coverage").alias("score"),
     )
+
+
+def repetition_report(
+    spark: SparkSession, data_dir: str, *, min_length: int = MIN_LENGTH
+) -> DataFrame:
+    """Every document's number of periodic runs, its longest one, and digests of all results."""
+    return summarize_runs(read_table(spark, data_dir, "documents"), min_length)
+
+
+def summarize_runs(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """The rows of ``repetition_report`` for any documents.
+
+    Of equally long runs the earliest is shown, and without a run its columns are null.
+    ``exponent_milli`` is the number of its periods, in thousandths. ``runs_sha256`` hashes a line
+    ``start,length,period`` for every run, and ``collapsed_sha256`` the collapsed text.
+    """
+
+    def line(run: Column) -> Column:
+        return F.format_string("%s,%s,%s\n", run.start, run.length, run.period)
+
+    lengths, longest = F.col("runs.length"), F.col("longest")
+    place = F.array_position(lengths, F.array_max(lengths)).cast("int")
+    found = find_periodic_runs(docs.select("doc_id", "text"), min_length)
+    return found.withColumn("longest", F.get("runs", place - 1)).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        quotient(1000 * longest.length, longest.period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def whitened_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    components: int = COMPONENTS,
+    scale: int = 64,
+    zero_point: int = 1_000_000,
+) -> DataFrame:
+    """Whiten all embeddings: one row per vector and leading ``component``, numbered from 1.
+
+    The fit is over the ``n`` distinct vectors on the grid of ``scale`` and ``zero_point``.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fit = fit_whitening(vectors, components, Grid(scale, zero_point))
+    values = F.posexplode("whitened").alias("place", "whitened")
+    return fit.apply(vectors).select("vec_id", "deviation", values).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.centre.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(fit.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def pack_token_ids(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    tokenizer: str | None = None,
+    end_id: int = 2,
+) -> DataFrame:
+    """Write all documents' ids to a bit-packed file under ``tokens``, and list what it holds.
+
+    The list is read from the written file. ``start`` is a document's place among all ids, and
+    ``ids_crc32`` the checksum of its own, end id included, as little-endian 32-bit numbers.
+    """
+    docs, output = read_table(spark, data_dir, "documents"), Output(spark, output_dir)
+    tokenizer = tokenizer or installed_tokenizer(PACKED_TOKENIZER)
+    written = write_token_file(docs, output.new_version("tokens"), tokenizer, end_id)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return written.documents(as_bytes=True).select("doc_id", "start", "n_tokens", checksum)
