@@ -2,16 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.core import let, quotient
+from macroloom.functions.core import let
 from macroloom.llm.columns import or_empty, running
 from macroloom.llm.tokenizer import Tokenizer
-from macroloom.options import as_count
 
 SIDES = ("chosen", "rejected")
-TURNS_PER_PART = 1024
 
 _SECTIONS = ("prompt", *SIDES)
 
@@ -33,10 +31,7 @@ DEFAULT_TEMPLATE = ChatTemplate()
 
 
 def format_preferences(
-    turns: DataFrame,
-    template: ChatTemplate = DEFAULT_TEMPLATE,
-    tokenizer: Tokenizer | None = None,
-    turns_per_part: int = TURNS_PER_PART,
+    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, tokenizer: Tokenizer | None = None
 ) -> DataFrame:
     """Render pairs of conversations, given as rows of ``pair_id, side, turn, role, text``.
 
@@ -44,35 +39,31 @@ def format_preferences(
     longest run of leading turns that are equal in role and text is rendered once, as ``prompt``,
     and the rest of each side as its completion. The result has:
 
-    - ``pair_id``, ``part``, ``n_prompt_turns``, and ``sides_differ``, without which a pair
-      teaches nothing.
+    - ``pair_id``, ``n_prompt_turns``, and ``sides_differ``, without which a pair teaches nothing.
     - ``prompt``, ``chosen`` and ``rejected``, and in ``<side>_spans`` the ``start`` and ``end``
       of the code points that the loss covers. It covers nothing of the prompt.
     - With a tokenizer, ``prompt_ids``, ``<side>_ids`` and ``<side>_mask``, 1 where the loss
       counts. No token straddles a mask's edge, and only the template can give special tokens.
 
-    A pair is one row, part 0, unless its turn numbers pass ``turns_per_part``. Then it has one row
-    for each such stretch, to be read in order, so no task gathers an endless conversation.
+    A pair is one row, however many turns it has and however long they are. The turns are read and
+    shuffled once, and their copies are dropped before that, so a task holds only what it renders.
 
     A null role or text is empty and a null turn is 0. Repeated rows count once, and different rows
     of one turn are ordered by role and text. Rows of any other side are left out, a missing side
-    is empty, a null ``pair_id`` is an id like any other, and an empty table gives no rows.
+    is empty, a null ``pair_id`` is an id like any other, and an empty table gives no rows. Other
+    columns are ignored, whatever their names.
     """
-    parts = _parts(turns, as_count(turns_per_part, "turns_per_part"))
-    chosen, rejected, part, fork = map(F.col, (*SIDES, "part", "fork"))
-    first_differing = F.min(F.when(chosen != rejected, part)).over(Window.partitionBy("pair"))
-    forks = parts.select("pair", part, first_differing.alias("fork"))
+    chosen, rejected = map(F.col, SIDES)
     agree = F.zip_with(chosen, rejected, lambda one, other: one.eqNullSafe(other))
     leading = F.array_position(F.array_append(agree, False), False).cast("int") - 1
     shared = F.col("n_prompt_turns")
     split = (
-        parts.join(forks, ["pair", "part"])
-        .withColumn("n_prompt_turns", F.when(part > fork, 0).otherwise(leading))
+        _conversations(turns)
+        .withColumn("n_prompt_turns", leading)
         .select(
-            "pair.pair_id",
-            part,
+            "pair_id",
             shared,
-            fork.isNotNull().alias("sides_differ"),
+            (chosen != rejected).alias("sides_differ"),
             _segments(F.slice(chosen, 1, shared), template).alias("prompt"),
             *(
                 _segments(F.slice(side, shared + 1, F.size(side)), template).alias(side)
@@ -86,8 +77,8 @@ def format_preferences(
     return masked.withColumns({name: F.array_join(F.col(name)["text"], "") for name in _SECTIONS})
 
 
-def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Both sides' turns in order, for every ``pair`` and ``part``."""
+def _conversations(turns: DataFrame) -> DataFrame:
+    """Both sides' turns in order, for every ``pair_id``."""
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(0))
     message = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
     turn = F.struct(number, message.alias("message"))
@@ -97,7 +88,7 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
     return (
         turns.where(F.col("side").isin(*SIDES))
-        .groupBy(F.struct("pair_id").alias("pair"), quotient(number, turns_per_part).alias("part"))
+        .groupBy("pair_id")
         .agg(*(in_order(side).alias(side) for side in SIDES))
     )
 

@@ -1,5 +1,8 @@
 """Preference pairs worked out by hand. All turns are made up for the tests."""
 
+import os
+import random
+
 from macroloom.llm.chat import SIDES, ChatTemplate, format_preferences
 from tests.llm.corpus import frame, prose, with_extra_columns
 
@@ -30,7 +33,7 @@ def test_the_common_turns_are_rendered_once(spark):
         *pair(None, "u:hi a:", ""),
     ]
     found = {
-        row.pair_id: (*row[2:7], *(trained_text(row, side) for side in SIDES))
+        row.pair_id: (*row[1:6], *(trained_text(row, side) for side in SIDES))
         for row in format_preferences(frame(spark, rows, TURNS), TERSE).collect()
     }
     assert found == {
@@ -61,15 +64,32 @@ def test_nulls_repeats_ties_and_clashing_columns(spark, tokenizer):
     assert format_preferences(turns.limit(0), tokenizer=tokenizer).collect() == []
 
 
-def test_an_endless_conversation_comes_in_parts(spark):
-    chosen = [f"{'ua'[number % 2]}:{number}" for number in range(50)]
-    rejected = [*chosen[:21], "a:wrong", *chosen[22:45]]
-    turns = frame(spark, pair(1, " ".join(chosen), " ".join(rejected)), TURNS)
-    parts = sorted(format_preferences(turns, TERSE, turns_per_part=8).collect())
-    assert [row.n_prompt_turns for row in parts] == [8, 8, 5, 0, 0, 0, 0]
-    expected = {"prompt": chosen[:21], "chosen": chosen[21:], "rejected": rejected[21:]}
-    for name, own in expected.items():
-        assert "".join(row[name] for row in parts) == ";".join(own) + ";"
+def test_a_pair_is_one_row_whatever_its_turn_numbers(spark):
+    chosen = [f"{'ua'[number % 2]}:{number}" for number in range(5000)]
+    rejected = [*chosen[:1025], "a:wrong", *chosen[1026:4500]]
+    sparse = [(*row[:2], 1000 * (row[2] + 1), *row[3:]) for row in pair(2, "u:? a:x", "u:? a:y")]
+    turns = frame(spark, pair(1, " ".join(chosen), " ".join(rejected)) + sparse, TURNS)
+    sections = (chosen[:1025], chosen[1025:], rejected[1025:])
+    assert [row[:6] for row in sorted(format_preferences(turns, TERSE).collect())] == [
+        (1, 1025, True, *(";".join(own) + ";" for own in sections)),
+        (2, 1, True, "u:?;", "a:x;", "a:y;"),
+    ]
+
+
+def test_random_pairs_agree_with_comparing_turn_by_turn(spark):
+    chance = random.Random(0)
+    pairs = [
+        [chance.choices(["u:x", "a:x", "a:xy"], k=chance.randint(1, 5)) for _ in SIDES]
+        for _ in range(300)
+    ]
+    rows = [row for n, sides in enumerate(pairs) for row in pair(n, *map(" ".join, sides))]
+    found = sorted(format_preferences(frame(spark, rows, TURNS), TERSE).collect())
+    for row, sides in zip(found, pairs, strict=True):
+        shared = len(os.path.commonprefix(sides))
+        assert row.prompt == "".join(f"{turn};" for turn in sides[0][:shared])
+        for side, own in zip(SIDES, sides):
+            assert row[side] == "".join(f"{turn};" for turn in own[shared:])
+            assert trained_text(row, side) == [f"{t[2:]};" for t in own[shared:] if t[0] == "a"]
 
 
 def test_token_masks_cover_exactly_the_answers(spark, tokenizer, library):
