@@ -2,7 +2,10 @@
 
 - ``<<beginOptional>>...<<endOptional>>`` may be left out as a whole; regions nest.
 - ``<<var;name="...";match="one|other way">>`` stands for one of its plain alternatives.
-- With any other ``match``, or none, it stands for up to ``REPLACEABLE_WORDS`` words of any kind.
+- With ``match=".+"`` it stands for any number of words from one, and with ``.*`` or no ``match``
+  from none.
+- With a pattern of letters, digits and their classes, such as ``[0-9]+``, it stands for one word
+  that fits. Any other pattern is refused, because it could not be honoured word by word.
 
 All other wording is mandatory and must match word for word. Case, spacing and ASCII punctuation
 do not count.
@@ -13,15 +16,15 @@ from collections import defaultdict
 from collections.abc import Iterator
 from string import ascii_lowercase, digits
 
-REPLACEABLE_WORDS = 30
-
 # Lower-cases A to Z and turns all other ASCII but letters and digits into blanks.
 _FOLD = bytes(
     byte if byte > 0x7F or chr(byte) in ascii_lowercase + digits else 0x20
     for byte in bytes(range(256)).lower()
 )
 _TAG = re.compile(r"<<(beginOptional|endOptional|var)\b(.*?)>>", re.DOTALL)
-_ALTERNATIVES = re.compile(r'match="([\w |-]+)"')
+_MATCH = re.compile(r'match="([^"]*)"')
+_ALTERNATIVES = re.compile(r"[\w |-]+")
+_WORD_PATTERN = re.compile(r"(?:[A-Za-z0-9|()+*?]|\\d|\[[A-Za-z0-9-]+\]|\{[0-9,]+\})+")
 # What a state reads if it takes any word, and if it takes none. Neither can be a word.
 _ANY, _NOTHING = b"*", b""
 
@@ -32,11 +35,15 @@ def split_words(text: bytes) -> list[bytes]:
 
 
 class TokenAutomaton:
-    """States in a line: each reads one word and moves on, or skips ahead without reading."""
+    """States in a line: each reads one word and moves on, or skips ahead without reading.
+
+    A state that takes any word stays where it is, so a replaceable region has no greatest length.
+    """
 
     def __init__(self, markup: str):
         self._reads: list[bytes] = []
         self._skips: dict[int, list[int]] = defaultdict(list)
+        self._patterns: dict[int, re.Pattern[bytes]] = {}
         self.mandatory: set[bytes] = set()
         open_regions: list[int] = []
         parts = [*_TAG.split(markup), "", ""]
@@ -60,6 +67,7 @@ class TokenAutomaton:
         for state in reversed(range(len(self._reads))):
             self._reach[state] = {state}.union(*(self._reach[to] for to in self._skips[state]))
         self._openers = {self._reads[state] for state in self._reach[0]}
+        self._opens_anywhere = not self._reach[0].isdisjoint(self._patterns)
 
     def _read(self, wording: str) -> list[bytes]:
         words = split_words(wording.encode())
@@ -73,17 +81,31 @@ class TokenAutomaton:
 
     def _replaceable(self, settings: str) -> None:
         start, exits = len(self._reads), []
-        if listed := _ALTERNATIVES.search(settings):
-            for alternative in listed[1].split("|"):
+        match = given[1] if (given := _MATCH.search(settings)) else ".*"
+        if _ALTERNATIVES.fullmatch(match):
+            for alternative in match.split("|"):
                 self._skip_here([start])
                 self._read(alternative)
                 exits.append(len(self._reads))
                 self._reads.append(_NOTHING)
+        elif match in (".+", ".*"):
+            if match == ".+":
+                self._read_fitting(match)
+            exits.append(len(self._reads))
+            self._reads.append(_ANY)
+        elif _WORD_PATTERN.fullmatch(match):
+            self._read_fitting(match)
         else:
-            self._reads += [_ANY] * REPLACEABLE_WORDS
-            exits += range(start, len(self._reads))
+            raise ValueError(f"a replaceable region cannot be held to the pattern {match!r}")
         self._skip_here(exits)
 
+    def _read_fitting(self, match: str) -> None:
+        state, pattern = len(self._reads), re.compile(match.encode(), re.IGNORECASE)
+        self._patterns[state] = pattern
+        self._reads.append(_NOTHING)
+        if pattern.fullmatch(b""):
+            self._skip_here([state])
+
     def find(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
         """The first word and the number of words of every match, in one pass over the words.
 
@@ -94,7 +116,7 @@ class TokenAutomaton:
         paths: dict[int, tuple[int, int]] = {}
         best: dict[int, tuple[int, int]] = {}
         for place, word in enumerate(words):
-            if word in self._openers:
+            if word in self._openers or self._opens_anywhere:
                 paths = dict.fromkeys(self._reach[0], (0, place)) | paths
             if paths:
                 paths = self._advance(paths, word)
@@ -109,8 +131,9 @@ class TokenAutomaton:
     ) -> dict[int, tuple[int, int]]:
         reached: dict[int, tuple[int, int]] = {}
         for state, (wording, first) in paths.items():
-            if self._reads[state] in (word, _ANY):
-                path = wording + (self._reads[state] == word), first
-                for following in self._reach[state + 1]:
+            reads, pattern = self._reads[state], self._patterns.get(state)
+            if reads in (word, _ANY) or (pattern and pattern.fullmatch(word)):
+                path = wording + (reads == word), first
+                for following in self._reach[state if reads == _ANY else state + 1]:
                     reached[following] = max(path, reached.get(following, path))
         return reached

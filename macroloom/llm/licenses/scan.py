@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType
 
 from macroloom.llm.columns import or_empty, with_fields
 from macroloom.llm.licenses.automaton import TokenAutomaton, split_words
+from macroloom.llm.licenses.identifiers import DECLARING_WORDS, declared_licenses
 from macroloom.llm.licenses.templates import TEMPLATES, Template
 
 _MATCH = "struct<first_word: bigint, n_words: bigint, label: string, form: string>"
@@ -19,21 +20,25 @@ def license_matches(text: Column | str, templates: Sequence[Template] = TEMPLATE
     """A struct of the text's ``n_words`` and its ``license_matches``, in order of place.
 
     A match has its ``first_word``, from 0, its ``n_words`` and its template's ``label`` and
-    ``form``. An automaton only runs on texts that have all its mandatory words.
+    ``form``, which is ``identifier`` for a license that is declared by its SPDX name. An automaton
+    only runs on texts that have all its mandatory words.
     """
     automata = [(TokenAutomaton(markup), label, form) for label, form, markup in templates]
-    mandatory = set().union(*(automaton.mandatory for automaton, _, _ in automata))
+    mandatory = DECLARING_WORDS.union(*(automaton.mandatory for automaton, _, _ in automata))
     result = DataType.fromDDL(f"n_words bigint, license_matches array<{_MATCH}>")
 
     def scan(data: bytes) -> tuple[int, list[tuple]]:
         words = split_words(data)
         present = mandatory.intersection(words)
-        return len(words), sorted(
+        matches = [
             (*place, label, form)
             for automaton, label, form in automata
             if automaton.mandatory <= present
             for place in automaton.find(words)
-        )
+        ]
+        if DECLARING_WORDS <= present:
+            matches += [(*declared, "identifier") for declared in declared_licenses(data)]
+        return len(words), sorted(matches)
 
     @F.arrow_udf(result)
     def match_templates(texts: pa.Array) -> pa.Array:
@@ -48,7 +53,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     The coverage is the share of the words that the longest match takes: near 1 for a license
     file, near 0 for a passing notice. Null and empty texts have no words, no matches and
     coverage 0. Every row is scanned whole, on its own and without a shuffle, in time linear in
-    its length, so repeated rows give repeated results and an empty table none.
+    its length, so repeated rows give repeated results and an empty table none. Other columns are
+    carried along, except that one named like a result is replaced by it.
     """
     matches = F.col("license_matches")
     coverage = F.try_divide(F.array_max(matches["n_words"]), F.col("n_words"))

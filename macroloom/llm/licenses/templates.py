@@ -20,14 +20,14 @@ def _one_of(*wordings: str) -> str:
 
 
 def _anything(name: str) -> str:
-    return f'<<var;name="{name}";match=".+">>'
+    return f'<<var;name="{name}";match=".*">>'
 
 
 _LICENSE = _one_of("license", "licence")
 _UNDER = f"{_one_of('licensed', 'released', 'distributed', 'available', 'published')} under"
 _UNDER_THE = f"{_UNDER} {_optional('the terms of')} {_optional('the')}"
 _COPYRIGHT = _optional(f"Copyright {_anything('holder')}")
-_IDENTIFIER = "SPDX-License-Identifier:"
+_BULLET = '<<var;name="bullet";match="[0-9]*|[a-z]|[ivx]+">>'
 
 
 def _version(major: int, minor: int = 0) -> str:
@@ -79,13 +79,13 @@ _ISC_TEXT = f"""
 
 _BSD_CLAUSES = f"""
     {_COPYRIGHT} Redistribution and use in source and binary forms, with or without modification,
-    are permitted provided that the following conditions are met: {_optional("1.")} Redistributions
+    are permitted provided that the following conditions are met: {_BULLET} Redistributions
     of source code must retain the above copyright notice, this list of conditions and the
-    following disclaimer. {_optional("2.")} Redistributions in binary form must reproduce the above
+    following disclaimer. {_BULLET} Redistributions in binary form must reproduce the above
     copyright notice, this list of conditions and the following disclaimer in the documentation
     and/or other materials provided with the distribution."""
 _BSD_ENDORSEMENT = f"""
-    {_optional("3.")} {_anything("names")} be used to endorse or promote products derived from this
+    {_anything("names")} be used to endorse or promote products derived from this
     software without specific prior written permission."""
 _BSD_DISCLAIMER = f"""
     THIS SOFTWARE IS PROVIDED {_anything("holder")} "AS IS" AND ANY
@@ -96,22 +96,6 @@ _APACHE_NOTICE = f"""
     {_optional(_UNDER_THE)} Apache {_optional("Software")} {_LICENSE}, {_version(2)}
     {_optional("(the License);")} {_APACHE_USE}"""
 
-# Our labels, and the identifiers by which source files declare the same licenses.
-_IDENTIFIERS = {
-    "mit": "MIT",
-    "isc": "ISC",
-    "bsd-2-clause": "BSD-2-Clause",
-    "bsd-3-clause": "BSD-3-Clause",
-    "apache-2": "Apache-2.0",
-    "mpl-2": "MPL-2.0",
-    "gpl-2": "GPL-2.0",
-    "gpl-3": "GPL-3.0",
-    "lgpl-2.1": "LGPL-2.1",
-    "lgpl-3": "LGPL-3.0",
-    "agpl-3": "AGPL-3.0",
-    "unlicense": "Unlicense",
-}
-
 TEMPLATES = (
     Template("mit", "phrase", "under the mit license"),
     Template("apache-2", "phrase", "apache license version 2"),
@@ -141,5 +125,4 @@ TEMPLATES = (
     *_creative_commons("cc-by-nc-sa", _NON_COMMERCIAL, _SHARE_ALIKE),
     *_creative_commons("cc-by-nc-nd", _NON_COMMERCIAL, _NO_DERIVATIVES),
     Template("all-rights-reserved", "notice", f"{_COPYRIGHT} All rights reserved."),
-    *(Template(label, "notice", f"{_IDENTIFIER} {name}") for label, name in _IDENTIFIERS.items()),
 )

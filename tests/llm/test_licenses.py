@@ -61,6 +61,8 @@ def phrase_report(text: str | None) -> tuple:
         ('a <<var;match="b c|c|">> a b', "a(bc|c|)ab"),
         ('c [<<var;match="a|b b">>] <<var;match="b|c a">> c', "c(a|bb)?(b|ca)c"),
         ('a a <<var;name="holder">> b b c', "aa.*bbc"),
+        ('a <<var;match=".+">> a <<var;match="(b|c)">> a', "a.+a[bc]a"),
+        ('<<var;match="(a|b)">> c <<var;match="(a|b)?">> c', "[ab]c[ab]?c"),
     ],
 )
 def test_automata_accept_what_their_patterns_accept(markup, pattern):
@@ -78,7 +80,9 @@ def test_a_phrase_is_found_where_it_overlaps_itself():
     assert list(TokenAutomaton("a b a").find(b"a b a b a".split())) == [(0, 3), (2, 3)]
 
 
-@pytest.mark.parametrize("markup", ["a <<endOptional>>", "a <<beginOptional>> b", "<<var>>", "."])
+@pytest.mark.parametrize(
+    "markup", ["a <<endOptional>>", "a <<beginOptional>> b", "<<var>>", ".", 'a <<var;match="b.c">>']
+)
 def test_broken_templates_are_refused(markup):
     with pytest.raises(ValueError):
         TokenAutomaton(markup)
@@ -114,6 +118,11 @@ def test_only_the_marked_regions_may_differ(spark):
         "Licensed under CC BY-NC 4.0.": (["cc-by-nc"], 1),
         "Creative Commons Attribution-ShareAlike 3.0": (["cc-by-sa"], 1),
         "// SPDX-License-Identifier: MIT\nx = 1 + 2 + 3": (["mit"], 0.5),
+        "SPDX-License-Identifier: MIT-0": (["mit-0"], 1),
+        "SPDX-License-Identifier: (MIT OR GPL-3.0-only) AND ISC": (["gpl-3", "isc", "mit"], 1),
+        "SPDX-License-Identifier: GPL-2.0+ WITH Font-exception-2.0": (["gpl-2"], 1),
+        BSD.format("").replace("-", "a)", 1).replace("-", "ii."): (["bsd-2-clause"], 1),
+        BSD.format(THIRD_CLAUSE).replace("Quennell", prose(0, 500)): (["bsd-3-clause"], 1),
         "All rights reserved.": (["all-rights-reserved"], 1),
         None: ([], 0),
     }
