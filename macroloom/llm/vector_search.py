@@ -32,6 +32,7 @@ _SEGMENT_LENGTHS = (32, 8, 2)
 _QUERIES_PER_PASS = 64
 # Bounds are loosened by this share of the squared norms, far more than rounding can cost them.
 _SLACK = 1e-9
+_LARGEST_SCORE = 2**63 - 1
 
 
 def top_k(
@@ -41,7 +42,8 @@ def top_k(
 
     Both tables have an integer ``vec_id`` and an ``embedding``. The score is the inner product,
     highest first, or the squared Euclidean distance, lowest first; it is an exact 64-bit integer
-    if both tables hold integers. Ties go to the smaller id, and a query never finds its own id.
+    if both tables hold integers, and one too large for that counts as the largest of its sign. Ties
+    go to the smaller id, and a query never finds its own id.
 
     Rows with a null id, a null vector or a null or non-finite component take no part. A repeated
     id counts once, with its least vector. A shorter or empty vector is padded with zeros. With
@@ -170,7 +172,8 @@ def best_candidates(
 
 
 def _merits(query: np.ndarray, candidates: np.ndarray, by_distance: bool) -> np.ndarray:
-    return -np.square(candidates - query).sum(axis=1) if by_distance else candidates @ query
+    merits = -np.square(candidates - query).sum(axis=1) if by_distance else candidates @ query
+    return merits.clip(-_LARGEST_SCORE, _LARGEST_SCORE) if merits.dtype == object else merits
 
 
 def _passes(queries: int, candidates: int, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -83,3 +83,11 @@ def test_few_repeated_and_unnamed_candidates(spark):
     assert sorted(top_k(queries, vectors, 9).collect()) == [(0, 1, 1, 4), (0, 2, 2, -1)]
     assert top_k(queries, vectors.limit(0), 9).collect() == []
     assert top_k(queries.limit(0), vectors, 9).collect() == []
+
+
+def test_scores_beyond_64_bits_count_as_the_largest(spark):
+    rows = [(0, [2**40]), (1, [2**30]), (2, [2**50]), (3, [3]), (4, [-(2**60)])]
+    vectors = frame(spark, rows, "vec_id bigint, embedding array<bigint>")
+    found = sorted(top_k(vectors.where("vec_id = 0"), vectors, 4).collect())
+    largest = 2**63 - 1
+    assert [row[2:] for row in found] == [(1, largest), (2, largest), (3, 3 * 2**40), (4, -largest)]
