@@ -44,11 +44,14 @@ class Mix:
     - ``pieces``: one row for every stretch of a document in a drawn block. It has the document's
       columns with the stretch as ``text``; the block's ``shard``, ``slot`` and ``epoch``; and the
       stretch's ``offset`` in the block, ``first_word`` in the document and ``n_words``.
+    - ``runs``: every drawn ``doc`` with its whole ``text``, its ``size`` and the list of the
+      stretches that ``documents`` cuts from it.
     """
 
     sizes: DataFrame
     targets: DataFrame
     pieces: DataFrame
+    runs: DataFrame
 
     def blocks(self, separator: str = "\n") -> DataFrame:
         """The training sequences: ``shard, slot, source, epoch, n_words, doc_ids, text``."""
@@ -60,20 +63,28 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The documents' own columns, once for each epoch that takes any of their words.
+        """The documents' own columns, once for each unbroken stretch that an epoch takes.
 
-        A text is unchanged if all its blocks were drawn, and otherwise cut to the drawn ones.
+        A text is unchanged if all its blocks were drawn, and words that were not neighbours are
+        never joined. The struct ``drawn`` has the piece columns of the stretch's start, with all
+        its ``n_words``. It tells the rows apart, and sorts them into the order of the mix.
         """
-        others = F.struct("*").dropFields("text", *_PIECE_COLUMNS)
-        in_order = F.sort_array(F.collect_list(F.struct("first_word", "text")))
-        return (
-            self.pieces.select(
-                "source", "doc_id", "epoch", "first_word", "text", others.alias("doc")
-            )
-            .groupBy("source", "doc_id", "epoch")
-            .agg(F.first("doc").alias("doc"), F.array_join(in_order["text"], "").alias("text"))
-            .select("doc.*", "text")
-        )
+        text, stretches = F.col("text"), F.col("stretches")
+
+        def is_part(stretch: Column) -> Column:
+            return stretch.n_words < F.col("size")
+
+        def cut(words: Column) -> Column:
+            def with_text(stretch: Column) -> Column:
+                part = F.when(is_part(stretch), _stretch(words, stretch.first_word, stretch.n_words))
+                return F.struct(F.coalesce(part, text).alias("text"), stretch.alias("drawn"))
+
+            return F.transform(stretches, with_text)
+
+        words_to_cut = F.when(F.exists(stretches, is_part), _spaced_words(text))
+        doc = F.col("doc").dropFields("drawn").alias("doc")
+        rows = self.runs.select(doc, F.inline(let(words_to_cut, cut)))
+        return rows.select("doc.*", "text", "drawn")
 
 
 def mix_sources(
@@ -95,7 +106,8 @@ def mix_sources(
     A null source or id is a value like any other. A source without a positive weight supplies
     nothing, and repeated weights add up. Null and blank texts have size 0 and are never drawn; a
     long text spans many blocks. Rows that repeat a source and id count once, with the text of
-    most words. An empty table gives an empty mix.
+    most words. An empty table gives an empty mix. Other columns are carried along, except that one
+    named like a result is replaced by it.
     """
     if not 0 <= share < math.inf:
         raise OptionError(f"share must be a number from 0, not {share!r}")
@@ -113,17 +125,31 @@ def mix_sources(
     draws, is_small = materialize_and_weigh(
         _draw_blocks(targets, block_words, blocks_per_shard, seed)
     )
-    packed = _pack_blocks(docs.drop(*_PIECE_COLUMNS), sizes, block_words)
-    wanted = F.least("n_words", F.col("block_words") - F.col("offset"))
+    draws = draws.hint("broadcast" if is_small else "merge")
+    layout = running_totals(sizes.where("size > 0"), ["source"], ["doc_id"], ["size"]).select(
+        _key(), _origin(), "size", "size_before", "rows"
+    )
+    packed = _pack_blocks(_with_texts(layout, docs.drop(*_PIECE_COLUMNS)), block_words)
+    wanted = _drawn_words()
     trimmed = _stretch(_spaced_words(F.col("text")), F.lit(0), wanted)
     text = F.when(wanted < F.col("n_words"), trimmed).otherwise(F.col("text"))
     pieces = (
-        packed.join(draws.hint("broadcast" if is_small else "merge"), ["origin", "block"])
+        packed.join(draws, ["origin", "block"])
         .where(wanted > 0)
         .withColumns({"text": text, "n_words": wanted})
         .select("doc.*", "text", *_PIECE_COLUMNS)
     )
-    return Mix(sizes.drop("rows"), targets, pieces)
+    runs = _with_texts(_unbroken_runs(layout, draws, block_words), docs)
+    return Mix(sizes.drop("rows"), targets, pieces, runs.select("doc", "text", "size", "stretches"))
+
+
+def _key() -> Column:
+    return F.struct("source", "doc_id").alias("key")
+
+
+def _drawn_words() -> Column:
+    """The words that a draw takes of a piece; a source's last draw may end inside its block."""
+    return F.least("n_words", F.col("block_words") - F.col("offset"))
 
 
 def _origin() -> Column:
@@ -257,39 +283,71 @@ def _draw_run(sources: pa.Table, shards: int, seed: int) -> pa.Table:
     return pa.table([*rows.columns, *columns], [*rows.column_names, *_DRAWN_COLUMNS])
 
 
-def _pack_blocks(docs: DataFrame, sizes: DataFrame, block_words: int) -> DataFrame:
-    """Cut the documents at the edges of their source's blocks."""
-    size, start, text = F.col("size"), F.col("size_before"), F.col("text")
-    key = F.struct("source", "doc_id").alias("key")
-    layout = running_totals(sizes.where(size > 0), ["source"], ["doc_id"], ["size"])
+def _with_texts(facts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` and, as ``doc``, the other columns of each ``key``'s row with most words."""
+    text = F.col("text")
     rivalry = F.when(F.col("rows") > 1, F.struct(-word_count(text), text))
-    placed = (
-        docs.select(key, text, F.struct("*").dropFields("text").alias("doc"))
-        .join(layout.select(key, _origin(), size, start, "rows"), "key")
+    return (
+        docs.select(_key(), text, F.struct("*").dropFields("text").alias("doc"))
+        .join(facts, "key")
         .withColumn("repeat_no", F.row_number().over(Window.partitionBy("key").orderBy(rivalry)))
         .where(F.col("repeat_no") == 1)
     )
-    first, last = quotient(start, block_words), quotient(start + size - 1, block_words)
+
+
+def _cuts(block_words: int) -> Column:
+    """The pieces into which the edges of its source's blocks cut a document."""
+    size, start = F.col("size"), F.col("size_before")
+
+    def piece(block: Column) -> Column:
+        begin = F.greatest(start, block * block_words)
+        return F.struct(
+            block.alias("block"),
+            (begin % block_words).alias("offset"),
+            (begin - start).alias("first_word"),
+            (F.least(start + size, (block + 1) * block_words) - begin).alias("n_words"),
+        )
+
+    blocks = F.sequence(quotient(start, block_words), quotient(start + size - 1, block_words))
+    return F.transform(blocks, piece)
+
+
+def _pack_blocks(placed: DataFrame, block_words: int) -> DataFrame:
+    """Every piece of every document, with its text."""
+    text = F.col("text")
 
     def pieces(words: Column) -> Column:
-        def piece(block: Column) -> Column:
-            begin = F.greatest(start, block * block_words)
-            length = F.least(start + size, (block + 1) * block_words) - begin
-            return F.struct(
-                block.alias("block"),
-                (begin % block_words).alias("offset"),
-                (begin - start).alias("first_word"),
-                length.alias("n_words"),
-                F.coalesce(_stretch(words, begin - start, length), text).alias("text"),
-            )
-
-        return F.transform(F.sequence(first, last), piece)
+        def with_text(cut: Column) -> Column:
+            part = _stretch(words, cut.first_word, cut.n_words)
+            return cut.withField("text", F.coalesce(part, text))
+
+        return F.transform(_cuts(block_words), with_text)
 
     # A text that lies inside one block is not split into words.
-    words_to_cut = F.when(first < last, _spaced_words(text))
+    crosses_an_edge = F.col("size_before") % block_words + F.col("size") > block_words
+    words_to_cut = F.when(crosses_an_edge, _spaced_words(text))
     return placed.select("doc", "origin", F.inline(let(words_to_cut, pieces)))
 
 
+def _unbroken_runs(layout: DataFrame, draws: DataFrame, block_words: int) -> DataFrame:
+    """Per document, its drawn pieces as ``stretches``, with the neighbours of an epoch merged."""
+    document = ["key", "size", "rows"]
+    taken = F.sum("n_words").over(Window.partitionBy("key", "epoch").orderBy("first_word"))
+    opening = F.min_by(F.struct(*_PIECE_COLUMNS), "first_word")
+    return (
+        layout.select(*document, "origin", F.inline(_cuts(block_words)))
+        .join(draws, ["origin", "block"])
+        .withColumn("n_words", _drawn_words())
+        .where(F.col("n_words") > 0)
+        # Neighbours have the same number of undrawn words before them.
+        .withColumn("undrawn", F.col("first_word") + F.col("n_words") - taken)
+        .groupBy(*document, "epoch", "undrawn")
+        .agg(opening.withField("n_words", F.sum("n_words")).alias("stretch"))
+        .groupBy(document)
+        .agg(F.collect_list("stretch").alias("stretches"))
+    )
+
+
 def _spaced_words(text: Column) -> Column:
     """The words with the white space around them, so that joining them gives back the text."""
     return find_all(text, rf"\G[{SPACE}]*+{WORD}[{SPACE}]*+")

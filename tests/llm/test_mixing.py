@@ -2,6 +2,7 @@
 
 import statistics
 from collections import Counter, defaultdict
+from itertools import groupby, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +102,25 @@ def test_whole_epochs_give_back_the_documents(spark):
     expected = [row[:2] for row in rows[:10] if words_of(row[1])] + [(None, "no id")]
     assert Counter((row.doc_id, row.text) for row in drawn) == dict.fromkeys(expected, 2)
     assert {row[n] for row in drawn for n in ("size", "key", "doc", "block", "origin")} == {"extra"}
+
+
+def test_documents_are_the_unbroken_stretches_of_the_drawn_blocks(spark):
+    texts = [" ".join(f"{doc_id}:{place}" for place in range(900)) for doc_id in range(10)]
+    weights = frame(spark, [("web", 1)], WEIGHTS)
+    docs = with_extra_columns(documents(spark, texts), "n_words", "shard", "drawn")
+    mix = mix_sources(docs, weights, 1.5, 2, block_words=200)
+    drawn = {
+        (row.epoch, word): (row.shard, row.slot, offset)
+        for row in mix.blocks().collect()
+        for offset, word in enumerate(row.text.split())
+    }
+    expected = []
+    for epoch, text in product(range(2), texts):
+        for is_drawn, run in groupby(text.split(), lambda word: (epoch, word) in drawn):
+            if is_drawn:
+                first, *others = run
+                place = (*drawn[epoch, first], epoch, int(first[2:]), 1 + len(others))
+                expected.append((place, [first, *others], "extra", "extra"))
+    found = mix.documents().orderBy("drawn").collect()
+    assert [(r.drawn, r.text.split(), r.n_words, r.shard) for r in found] == sorted(expected)
+    assert len(drawn) == 13_500 and len(found) > 2 * len(texts)

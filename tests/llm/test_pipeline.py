@@ -5,7 +5,18 @@ import pytest
 import corpus_pipeline
 from macroloom import Table
 from macroloom.llm import jobs
-from tests.llm.corpus import DOCUMENTS, LABELS, ODD_TEXTS, land, prose, table, words_of
+from tests.llm.corpus import (
+    DOCUMENTS,
+    LABELS,
+    ODD_TEXTS,
+    by_id,
+    frame,
+    land,
+    prose,
+    table,
+    with_extra_columns,
+    words_of,
+)
 
 CLASHING = ["kept", "n_words", "fingerprint", "pii_spans", "shard", "epoch", "others", "a.b"]
 
@@ -61,3 +72,14 @@ def test_every_stage_takes_effect(spark, tmp_path, library):
     )
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in encoded)
     assert {row[name] for row in encoded for name in CLASHING} == {"extra"}
+
+
+def test_later_stages_take_the_odd_rows_that_the_first_would_remove(spark, empty_dir):
+    rows = [(1, None, None, None, None), (2, "", None, None, 0), *[(3, "hi", None, None, 2)] * 2]
+    docs = with_extra_columns(frame(spark, rows, DOCUMENTS), "drawn", "n_tokens", "token_ids")
+    unique, redacted, mixed, encoded = (
+        by_id(stage(spark, docs, empty_dir)) for _, stage in corpus_pipeline.STAGES[1:]
+    )
+    given = by_id(docs)
+    assert (unique, redacted, mixed) == ([given[0], given[2]], given, given[2:])
+    assert [(row.n_tokens, len(row.token_ids)) for row in encoded] == [(0, 0)] * 2 + [(1, 1)] * 2
