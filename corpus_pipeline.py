@@ -20,31 +20,51 @@ from macroloom.sources.output import Output
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules; null and empty texts do not."""
+    """Keep the documents that pass the quality rules.
+
+    Null and empty texts do not pass, and long ones are judged whole. Repeated rows share their
+    verdict. All columns stay, null or not and whatever their names; an empty table stays empty.
+    """
     kept = jobs.judge_against_labels(_packed(docs), sf_dir).where("kept")
     return _unpacked(kept, docs, recount=False)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, of every group of exact and near copies."""
+    """Keep one row, that of the least id, of every group of exact and near copies.
+
+    Null and empty texts are copies of each other, and long ones are fingerprinted whole. Rows
+    without an id are dropped. All columns stay, whatever their names; an empty table stays empty.
+    """
     return near_duplicates.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags. Every row stays, and a text without any is unchanged."""
+    """Replace personal data by tags, in texts of any length.
+
+    Every row stays, repeated or not, and a text without any, or a null one, is unchanged. So are
+    all other columns but ``n_chars``, whatever their names; an empty table stays empty.
+    """
     return _unpacked(pii.redact_personal_data(_packed(docs), pii.default_detector(spark)), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights: a document comes once per epoch that draws it.
+    """Bring the sources to their target weights, and the rows into the drawn order.
 
-    It keeps its id, and its text is cut to the drawn blocks. Texts without words are never drawn.
+    A document comes, under its own id, once for each unbroken stretch that an epoch draws of it,
+    so a long one may come in parts. Null and empty texts are never drawn, a null source or id is
+    one like any other, and repeated rows count once. All columns stay, whatever their names; an
+    empty table stays empty.
     """
-    return _unpacked(jobs.standard_mix(_packed(docs)).documents(), docs)
+    return _unpacked(jobs.standard_mix(_packed(docs)).documents().orderBy("drawn"), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's ``token_ids`` in place of its text, and whether they decode to it again."""
+    """Give every row's ``token_ids`` in place of its text, and whether they decode to it again.
+
+    Null and empty texts have no ids, and long ones are not truncated. Every row stays, repeated or
+    not, and an empty table stays empty. Other columns stay too, except that ``token_ids``,
+    ``n_tokens`` and ``round_trips`` replace any of those names.
+    """
     trip = F.col("token_ids")
     results = {
         "token_ids": trip.token_ids,
