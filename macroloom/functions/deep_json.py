@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Task code travels with its job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# No declared field or parameter lies anywhere near this deep.
+READ_LEVELS = 64
+
 _SPARK_LEVELS = 1000
 _STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]|\\.)*+"?|[\[\]{}])', re.DOTALL)
 
@@ -36,15 +39,19 @@ def top_levels(value: Any, levels: int) -> Any:
 
 def may_be_too_deep(text: Column) -> Column:
     """Whether the text has enough opening brackets to pass the limit of Spark's parser."""
-    return F.regexp_count(text, F.lit(r"[\[{]")) >= _SPARK_LEVELS
+    brackets = F.regexp_count(text, F.lit(r"[\[{]"))
+    return (F.octet_length(text) >= _SPARK_LEVELS) & (brackets >= _SPARK_LEVELS)
+
 
+def shallow_json(text: Column, levels: int = READ_LEVELS) -> Column:
+    """JSON text of any depth with the lists and objects below so many levels emptied.
 
-def shallow_json(text: Column, levels: int) -> Column:
-    """The top levels of JSON text of any depth; null unless the whole text is valid."""
+    Everything above stays as it was written. The result is null unless the whole text is valid.
+    """
 
     def shallow(one: str | None) -> str | None:
         try:
-            return one and json.dumps(top_levels(loads(one), levels))
+            return one and _cut_text(one, levels)
         except ValueError:
             return None
 
@@ -55,6 +62,17 @@ def shallow_json(text: Column, levels: int) -> Column:
     return cut_deep_levels(text)
 
 
+def _cut_text(text: str, levels: int) -> str:
+    loads(text)
+    kept, depth = [], 0
+    for piece in _STRING_OR_BRACKET.split(text):
+        depth -= piece in ("]", "}")
+        if depth <= levels:
+            kept.append(piece)
+        depth += piece in ("[", "{")
+    return "".join(kept)
+
+
 def _strict_loads(text: str) -> Any:
     # `int` refuses NaN and Infinity, which are not JSON.
     return json.loads(text, parse_constant=int)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.core import first_match
+from macroloom.functions.deep_json import may_be_too_deep, shallow_json
 from macroloom.functions.parameters import Rule, parameter_map
 
 # The rules of each service by parameter name. Parameters without a rule pass.
@@ -14,9 +15,12 @@ ServiceRules = Mapping[str, Mapping[str, Rule]]
 
 
 def logged_requests(log: DataFrame, *kept: str) -> DataFrame:
-    """Each request once, with the ``kept`` columns and its ``parameters`` as a map."""
+    """Each request once, with the ``kept`` columns and its ``parameters``, however deep, as a map."""
     once = log.select("request_id", *kept, "params").distinct()
-    return once.withColumn("parameters", parameter_map(F.col("params")))
+    params = F.col("params")
+    top_levels = shallow_json(F.when(may_be_too_deep(params), params))
+    readable = once.withColumn("_readable", F.coalesce(top_levels, params))
+    return readable.withColumn("parameters", parameter_map(F.col("_readable"))).drop("_readable")
 
 
 def violation_entry(parameter: Column, kind: Column, reason: str) -> Column:

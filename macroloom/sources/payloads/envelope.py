@@ -82,14 +82,18 @@ def parse(
     """Parse the responses of one kind by a declared schema, adding ``entries`` and ``reason``.
 
     ``entries`` and the further ``header`` columns are expressions on the parsed payload, ``body``.
+    As in ``triage``, only a payload that Spark may have refused for its depth is sent to Python.
     """
-    readable = is_json_object(F.col("payload"))
+    payload, is_plain, top = F.col("payload"), F.col("_is_plain"), F.col("_top")
+    readable = is_plain | top.rlike(r"\A\s*\{").eqNullSafe(True)
     return (
         responses.where(F.col("kind") == kind)
-        .withColumn("body", parse_json(F.col("payload"), schema))
+        .withColumn("_is_plain", is_json_object(payload))
+        .withColumn("_top", shallow_json(F.when(~is_plain & may_be_too_deep(payload), payload)))
+        .withColumn("body", parse_json(F.coalesce(top, payload), schema))
         .withColumns({"entries": entries, **header})
         .withColumn("reason", failure(readable, F.array_size("entries")))
-        .drop("body")
+        .drop("body", "_is_plain", "_top")
     )
 
 
