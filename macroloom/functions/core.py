@@ -71,6 +71,20 @@ def first_entry(entries: Column) -> Column:
     return F.get(entries, 0)
 
 
+def step_at(edges: Column, heights: Column, place: Column) -> Column:
+    """The height at the last of the sorted ``edges`` that is not beyond the place, else 0.
+
+    This is a binary search, so the lists may be long.
+    """
+
+    def advance(passed: Column, doublings: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), doublings)
+        return F.when(F.get(edges, further - 1) <= place, further).otherwise(passed)
+
+    strides = F.sequence(F.log2(F.size(edges) + 1).cast("int"), F.lit(0), F.lit(-1))
+    return F.coalesce(F.get(heights, F.aggregate(strides, F.lit(0), advance) - 1), F.lit(0))
+
+
 def filled_or(text: Column, fallback: Column) -> Column:
     """The text, or ``fallback`` if it is null or empty."""
     return F.when(text != "", text).otherwise(fallback)

@@ -20,6 +20,8 @@ _SALTS_PER_PARTITION = 4
 
 # Days are grouped into aligned blocks of 2**4, 2**8 and 2**12 days, and one that holds them all.
 _BLOCK_BITS = (4, 8, 12)
+# Numbered rows are grouped into aligned blocks of 2**6.
+_POSITION_BITS = 6
 
 
 def salted_join(
@@ -62,13 +64,33 @@ def salted_join(
 
 
 def lookup_join(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    per_salt: int | None = None,
 ) -> DataFrame:
     """Add a key's facts to each of its rows: by broadcast if they measure small, else salted."""
     stored, is_small = materialize_and_weigh(facts)
     if is_small:
         return rows.join(F.broadcast(stored), list(on), how)
-    return salted_join(rows, stored, on, spread_by, how)
+    return salted_join(rows, stored, on, spread_by, how, per_salt)
+
+
+def join_ranges(
+    ranges: DataFrame, numbered: DataFrame, on: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Pair every range, ``low`` to ``high``, with the rows of its key whose ``position`` is in it.
+
+    The join key includes a block of positions, so a range meets only the rows near it, a long range
+    is spread over many tasks, and the ranges that want one block are salted.
+    """
+    low, high, own = (F.shiftright(name, _POSITION_BITS) for name in ("low", "high", "position"))
+    probes = ranges.where("low <= high").withColumn("_block", F.explode(F.sequence(low, high)))
+    filed, key = numbered.withColumn("_block", own), [*on, "_block"]
+    met = salted_join(probes, filed, key, spread_by, per_salt=FAN_OUT_ROWS)
+    return met.where("position BETWEEN low AND high").drop("_block")
 
 
 def join_days(

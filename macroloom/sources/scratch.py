@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from macroloom.session import overridden
+
 # The most that the rows of a broadcast side may measure when written out as text.
 BROADCAST_TEXT_BYTES = 8 * 1024 * 1024
 
@@ -50,6 +52,18 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
     return stored, observation.get.get("measure")
 
 
+def store_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize_and_measure`` as a Parquet folder, for loops that join rows with themselves.
+
+    A checkpoint inherits Spark's estimate of its size, which every self-join raises to a power. Some
+    steps later that number has millions of digits. Files are simply as large as they are.
+    """
+    path = new_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored, stored.agg(aggregate).first()[0]
+
+
 def materialize_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Materialize the rows and tell whether they measure small enough to be broadcast."""
     as_text = F.struct("*").cast("string")
@@ -70,13 +84,8 @@ def materialize_for_join(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the writes inside the block. Lost partitions are simply recomputed."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_ADAPT_CACHED_PARTITIONS)
-    settings.set(_ADAPT_CACHED_PARTITIONS, "true")
-    try:
+    with overridden(rows.sparkSession, {_ADAPT_CACHED_PARTITIONS: "true"}):
         rows.persist()
-    finally:
-        settings.set(_ADAPT_CACHED_PARTITIONS, before)
     try:
         yield rows
     finally:
