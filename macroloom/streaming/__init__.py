@@ -1,15 +1,20 @@
 """Jobs that keep tables current as files arrive.
 
-Revisions and late rows may come after any delay, so no watermark could ever let state go. These
-jobs therefore keep what they know in tables, under merge rules that ignore order and repeats. The
-result is the same for any arrival order, batch size or restart, and executors hold no state.
+Revisions and late rows may come after any delay, and no job drops one. What a job knows is kept in
+keyed state or in tables, under merge rules that ignore order and repeats. Windows that close behind
+a watermark are corrected afterwards. The result is the same for any arrival order, batch size or
+restart.
 
 Each job works through the files that have arrived and returns its table. With ``poll_seconds`` it
 keeps running instead. Run again with the same ``output_dir``, it resumes where it stopped.
 """
 
-from macroloom.streaming.observations import stream_period_aggregates, stream_vintage_history
-from macroloom.streaming.quota import stream_quota_windows
+from macroloom.streaming.observations import (
+    stream_closed_weeks,
+    stream_period_aggregates,
+    stream_vintage_history,
+)
+from macroloom.streaming.quota import stream_closed_quota_windows, stream_quota_windows
 from macroloom.streaming.responses import stream_collect_observations, stream_series_updates
 
 __all__ = [
@@ -17,5 +22,7 @@ __all__ = [
     "stream_series_updates",
     "stream_vintage_history",
     "stream_period_aggregates",
+    "stream_closed_weeks",
     "stream_quota_windows",
+    "stream_closed_quota_windows",
 ]

@@ -1,21 +1,40 @@
 """Streams of observation versions."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroloom.functions.core import quotient
 from macroloom.functions.parsing import to_number
 from macroloom.functions.periods import OPEN_END, period_label
 from macroloom.operators.catalog import ids_of_frequency
-from macroloom.operators.joins import lookup_join
 from macroloom.operators.timeseries import period_summary
 from macroloom.operators.vintages import OBSERVATION, VERSION, value_runs
-from macroloom.sources.merging import KeepLatest
+from macroloom.options import as_count
+from macroloom.sources.merging import KeepLastWrite, KeepLatest
 from macroloom.sources.output import BUCKETS, Output
+from macroloom.sources.scratch import materialize_and_weigh
 from macroloom.sources.tables import Landed
-from macroloom.streaming.derived import DerivedTable
-from macroloom.streaming.runner import FILES_PER_BATCH, run_into
+from macroloom.streaming.runner import FILES_PER_BATCH, Flow, run_into
+from macroloom.streaming.state import revised_histories
+from macroloom.streaming.windows import SECONDS_PER_DAY, WindowLedger, Windows
 
 _WEEK = ["series_id", "week_end"]
+_NEWEST_WORD = ["realtime_start", "row_id"]
+# A catalogue too large to broadcast is copied so often, to spread the rows of a hot series.
+_CATALOG_SALTS = 16
+
+WEEKS = Windows(
+    ["series_id"],
+    length=7 * SECONDS_PER_DAY,
+    step=7 * SECONDS_PER_DAY,
+    identity=["obs_date"],
+    order=_NEWEST_WORD,
+    aggregates=period_summary,
+    # The first Monday of 1970 was its fifth day.
+    offset=4 * SECONDS_PER_DAY,
+)
 
 
 def stream_vintage_history(
@@ -30,20 +49,20 @@ def stream_vintage_history(
     """Keep ``vintage_history`` current: one real-time period per run of equal values.
 
     Only the starts of versions are used, and each observation's last period is open. A late
-    version or correction may split or join earlier runs, so all versions are kept in
-    ``streamed_versions`` and a touched observation's periods are replaced together.
+    version or correction may split or join earlier runs, so all versions are kept in keyed state
+    and a touched observation's periods are replaced together.
     """
-    output, latest_word = Output(spark, output_dir), KeepLatest(VERSION, ["row_id"])
-    history = DerivedTable(
-        output, "vintage_history", OBSERVATION, _periods, "streamed_versions", latest_word, buckets
+    history = Output(spark, output_dir).table(
+        "vintage_history", KeepLastWrite(OBSERVATION), bucket_by=["series_id"], buckets=buckets
     )
-    rows = Landed(spark, data_dir).stream("observations", files_per_batch)
-    changes = rows.select(*VERSION, "row_id", to_number(F.col("value")).alias("value"))
-    return run_into(history.table, changes, history.add_facts, poll_seconds)
 
+    def replace_periods(versions: DataFrame, _: int) -> None:
+        history.upsert(value_runs(versions).select(*VERSION, "realtime_end", "value"))
 
-def _periods(versions: DataFrame) -> DataFrame:
-    return value_runs(versions).select(*VERSION, "realtime_end", "value")
+    rows = Landed(spark, data_dir).stream("observations", files_per_batch)
+    changes = rows.select(*VERSION, "row_id", to_number(F.col("value")).alias("value"))
+    touched = revised_histories(changes, "obs_date", KeepLatest(VERSION, ["row_id"]))
+    return run_into(history, Flow(touched, replace_periods, "_state", "update"), poll_seconds)
 
 
 def stream_period_aggregates(
@@ -57,27 +76,59 @@ def stream_period_aggregates(
 ) -> DataFrame:
     """Keep the Monday-to-Sunday means, sums and closing values of daily series current.
 
-    A revision replaces a day's value in ``daily_values`` and a withdrawal removes it; the weeks
-    touched are then summed again. A week that has lost all its values stays in
-    ``weekly_aggregates`` with a count of 0, and is not returned.
+    A revision replaces a day's value in keyed state and a withdrawal removes it; the weeks touched
+    are then summed again. A week that has lost all its values stays in ``weekly_aggregates`` with
+    a count of 0, and is not returned. The catalogue is read when the job starts.
     """
-    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
-    newest = KeepLatest([*_WEEK, "obs_date"], ["realtime_start", "row_id"])
-    weeks = DerivedTable(
-        output, "weekly_aggregates", _WEEK, _weeks, "daily_values", newest, buckets
+    weeks = Output(spark, output_dir).table(
+        "weekly_aggregates", KeepLastWrite(_WEEK), bucket_by=["series_id"], buckets=buckets
     )
 
-    def update(batch: DataFrame) -> None:
-        daily_ids = ids_of_frequency(landed["series_catalog"], ["d"])
-        daily = lookup_join(batch, daily_ids, ["series_id"], spread_by="row_id")
-        in_force = F.when(F.col("realtime_end") == OPEN_END, to_number(F.col("value")))
-        week_end = period_label(F.col("obs_date"), F.lit("w"))
-        rows = daily.select(*VERSION, "row_id", week_end.alias("week_end"), in_force.alias("value"))
-        weeks.add_facts(rows)
+    def replace_weeks(days: DataFrame, _: int) -> None:
+        weeks.upsert(days.groupBy(_WEEK).agg(*period_summary()))
+
+    arrivals = _daily_values(Landed(spark, data_dir), files_per_batch)
+    dated = arrivals.withColumn("week_end", period_label(F.col("obs_date"), F.lit("w")))
+    touched = revised_histories(dated, "week_end", KeepLatest(OBSERVATION, _NEWEST_WORD))
+    stored = run_into(weeks, Flow(touched, replace_weeks, "_state", "update"), poll_seconds)
+    return stored.where(F.col("value_count") > 0)
 
-    arrivals = landed.stream("observations", files_per_batch).drop("fetched_at")
-    return run_into(weeks.table, arrivals, update, poll_seconds).where(F.col("value_count") > 0)
+
+def stream_closed_weeks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    delay_days: int = 7,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Publish each week of the daily series in ``weekly_ledger`` once it is over, then revisions.
+
+    A week closes when any daily series has a date ``delay_days`` after the following Monday. A
+    late value, a revision or a withdrawal after that adds a correction, so the ledger also tells
+    what was published when. Returns the present figures of the closed weeks that have values.
+    """
+    delay = timedelta(days=as_count(delay_days, "delay_days", least=0))
+    output = Output(spark, output_dir)
+    ledger = WindowLedger(output, "weekly_ledger", WEEKS, delay, days_per_folder=364)
+    midnight = F.timestamp_seconds(F.unix_date("obs_date").cast("bigint") * SECONDS_PER_DAY)
+    arrivals = _daily_values(Landed(spark, data_dir), files_per_batch)
+    weeks = ledger.follow(arrivals.withColumn("event_time", midnight), poll_seconds)
+    sunday = F.date_from_unix_date(quotient(F.col("start"), SECONDS_PER_DAY) + 6)
+    dated = weeks.withColumn("start", sunday).withColumnRenamed("start", "week_end")
+    return dated.where(F.col("value_count") > 0)
 
 
-def _weeks(days: DataFrame) -> DataFrame:
-    return days.groupBy(_WEEK).agg(*period_summary())
+def _daily_values(landed: Landed, files_per_batch: int) -> DataFrame:
+    """The arriving versions of daily series. A version that is not in force has no ``value``."""
+    rows = landed.stream("observations", files_per_batch)
+    daily, is_small = materialize_and_weigh(ids_of_frequency(landed["series_catalog"], ["d"]))
+    if is_small:
+        rows = rows.join(F.broadcast(daily), "series_id", "semi")
+    else:
+        copies = daily.withColumn("salt", F.explode(F.lit(list(range(_CATALOG_SALTS)))))
+        salted = rows.withColumn("salt", F.pmod(F.hash("row_id"), F.lit(_CATALOG_SALTS)))
+        rows = salted.join(copies, copies.columns, "semi")
+    in_force = F.when(F.col("realtime_end") == OPEN_END, to_number(F.col("value")))
+    return rows.select(*VERSION, "row_id", in_force.alias("value"))

@@ -1,15 +1,36 @@
 """Quota alerts from the stream of calls."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.clock import MICROS_PER_SECOND, epoch_micros
-from macroloom.operators.quota import ACCOUNT, QUOTA_SECONDS, charged_calls, full_windows
-from macroloom.sources.merging import KeepDistinct, KeepLatest
-from macroloom.sources.output import Output, Table
+from macroloom.functions.clock import epoch_micros, from_epoch_seconds
+from macroloom.operators.quota import (
+    ACCOUNT,
+    QUOTA_SECONDS,
+    WINDOW_STEP_SECONDS,
+    charged_calls,
+    full_windows,
+    quota,
+)
+from macroloom.options import as_count
+from macroloom.sources.merging import KeepLatest
+from macroloom.sources.output import Output
+from macroloom.sources.scratch import cached
 from macroloom.sources.tables import Landed
-from macroloom.streaming.derived import within_span_of
-from macroloom.streaming.runner import FILES_PER_BATCH, run_into
+from macroloom.streaming.runner import FILES_PER_BATCH, Flow, run_into
+from macroloom.streaming.windows import EventArchive, WindowLedger, Windows
+
+FULL_MINUTES = Windows(
+    ACCOUNT,
+    QUOTA_SECONDS,
+    WINDOW_STEP_SECONDS,
+    identity=["request_id"],
+    order=["requested_at"],
+    aggregates=lambda: [F.count("*").alias("calls")],
+    condition=lambda: F.col("calls") >= quota(),
+)
 
 
 def stream_quota_windows(
@@ -22,34 +43,52 @@ def stream_quota_windows(
 ) -> DataFrame:
     """Write to ``quota_alerts`` the sliding minutes in which a client reached its quota.
 
-    A window starts every ten seconds. Each batch is added to ``charged_calls`` and the windows
-    around it are counted again, so a call counts once however late or often it comes. Counts
-    only ever grow, which lets the alert table keep the greatest.
+    A window starts every ten seconds. Each batch is added to ``calls_by_day`` and its windows are
+    counted again from their own days, so a call counts once however late or often it comes.
+    Counts only ever grow, which lets the alert table keep the greatest.
     """
     output = Output(spark, output_dir)
-    calls = output.table("charged_calls", KeepDistinct(), sort_by=["requested_at"])
+    archive = EventArchive(output, "calls_by_day", FULL_MINUTES)
     alerts = output.table("quota_alerts", KeepLatest([*ACCOUNT, "window_start"], ["calls"]))
 
-    def watch(batch: DataFrame) -> None:
-        is_first = not calls.exists()
-        new = calls.upsert(batch).last_written()
-        alerts.upsert(full_windows(new if is_first else _calls_around(new, calls)))
+    def watch(batch: DataFrame, _: int) -> None:
+        with cached(batch) as calls:
+            archive.add(calls)
+            alerts.upsert(_as_alerts(archive.recount(calls, FULL_MINUTES.placed(calls))))
+
+    calls = _call_events(Landed(spark, data_dir), files_per_batch)
+    return run_into(alerts, Flow(calls, watch, "_calls_progress"), poll_seconds)
+
 
-    log = Landed(spark, data_dir).stream("request_log", files_per_batch)
-    return run_into(alerts, charged_calls(log), watch, poll_seconds)
+def stream_closed_quota_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    delay_seconds: int = 600,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Enter each minute over the quota in ``quota_ledger`` once it is over, and correct it later.
+
+    This is the form for billing or paging, which must not act on a count that is still rising. A
+    minute closes when a call comes ``delay_seconds`` after its end. Any later call of that minute
+    adds a correction. Returns the present figures of the closed minutes.
+    """
+    delay = timedelta(seconds=as_count(delay_seconds, "delay_seconds", least=0))
+    ledger = WindowLedger(Output(spark, output_dir), "quota_ledger", FULL_MINUTES, delay)
+    calls = _call_events(Landed(spark, data_dir), files_per_batch)
+    return _as_alerts(ledger.follow(calls, poll_seconds))
 
 
-def _calls_around(new: DataFrame, calls: Table) -> DataFrame:
-    """The stored calls that can share a window with a new one: same account, nearby minute."""
-    minute = F.floor(epoch_micros(F.col("requested_at")) / (QUOTA_SECONDS * MICROS_PER_SECOND))
-    touched = new.select(*ACCOUNT, F.explode(F.sequence(minute - 1, minute + 1)).alias("minute"))
-    nearby = within_span_of(new, "requested_at", F.make_dt_interval(secs=F.lit(QUOTA_SECONDS)))
+def _call_events(landed: Landed, files_per_batch: int) -> DataFrame:
+    calls = charged_calls(landed.stream("request_log", files_per_batch))
+    return calls.withColumn("event_time", F.timestamp_micros(epoch_micros(F.col("requested_at"))))
 
-    def narrow(part: DataFrame) -> DataFrame:
-        dated = part.where(nearby).withColumn("minute", minute)
-        return dated.join(touched.distinct(), touched.columns, "semi").drop("minute")
 
-    return calls.read(narrow)
+def _as_alerts(minutes: DataFrame) -> DataFrame:
+    start = from_epoch_seconds(F.col("start")).alias("window_start")
+    return minutes.select(*ACCOUNT, start, "calls", (F.col("calls") - quota()).alias("excess"))
 
 
 def live_quota_alerts(log: DataFrame, max_delay: str) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from macroloom.operators.vintages import OBSERVATION
 from macroloom.sources.loading import screened
-from macroloom.sources.merging import KeepLatest
+from macroloom.sources.merging import KeepLastWrite, KeepLatest
 from macroloom.sources.output import BUCKETS, Output
 from macroloom.sources.payloads.catalog import parse_series, series_rows
-from macroloom.sources.payloads.envelope import FETCH_ORDER
+from macroloom.sources.payloads.envelope import FETCH_ORDER, rejected
 from macroloom.sources.payloads.observations import observation_rows, parse_observations
 from macroloom.sources.tables import Landed
-from macroloom.streaming.derived import DerivedTable
-from macroloom.streaming.runner import FILES_PER_BATCH, run_into
+from macroloom.streaming.runner import FILES_PER_BATCH, Flow, run_into
+from macroloom.streaming.state import newest_facts
 
 
 def stream_collect_observations(
@@ -32,7 +32,7 @@ def stream_collect_observations(
     last_fetched = KeepLatest(OBSERVATION, FETCH_ORDER, least=["first_fetched_at"])
     table = output.table("collected_observations", last_fetched)
 
-    def collect(batch: DataFrame) -> None:
+    def collect(batch: DataFrame, _: int) -> None:
         with screened(parse_observations(batch), output, "collected_observations") as parsed:
             entries = observation_rows(parsed, "fetched_at")
             facts = entries.select(*OBSERVATION, "value", *FETCH_ORDER, "fetched_at")
@@ -40,7 +40,7 @@ def stream_collect_observations(
 
     responses = Landed(spark, data_dir).stream("api_responses", files_per_batch)
     arrivals = responses.where(F.col("kind") == "observations")
-    return run_into(table, arrivals, collect, poll_seconds).drop("position")
+    return run_into(table, Flow(arrivals, collect), poll_seconds).drop("position")
 
 
 def stream_series_updates(
@@ -54,32 +54,17 @@ def stream_series_updates(
 ) -> DataFrame:
     """Follow the polled update feed and keep each series' newest update in ``latest_updates``.
 
-    ``series_updates`` holds every distinct update, so one seen in many polls counts once.
+    Keyed state holds the instants of all updates, so one seen in many polls counts once. Responses
+    that cannot be read are quarantined with their reason.
     """
     output = Output(spark, output_dir)
-    last_polled = KeepLatest(["series_id", "last_updated"], FETCH_ORDER)
-    key = ["series_id"]
-    latest = DerivedTable(
-        output, "latest_updates", key, _newest_update, "series_updates", last_polled, buckets
-    )
-
-    def follow(batch: DataFrame) -> None:
-        with screened(parse_series(batch), output, "series_updates") as parsed:
-            entries = series_rows(parsed).dropna(subset="last_updated")
-            facts = entries.select(
-                "series_id", "title", "observation_end", "last_updated", *FETCH_ORDER
-            )
-            latest.add_facts(facts)
-
+    key, quarantine = ["series_id"], output.quarantine("series_updates")
+    latest = output.table("latest_updates", KeepLastWrite(key), bucket_by=key, buckets=buckets)
     responses = Landed(spark, data_dir).stream("api_responses", files_per_batch)
-    polls = responses.where(F.col("endpoint") == "/series/updates")
-    return run_into(latest.table, polls, follow, poll_seconds)
-
-
-def _newest_update(updates: DataFrame) -> DataFrame:
-    return updates.groupBy("series_id").agg(
-        F.max_by("title", "last_updated").alias("title"),
-        F.max_by("observation_end", "last_updated").alias("observation_end"),
-        F.max("last_updated").alias("last_updated"),
-        F.count("*").alias("update_count"),
-    )
+    polls = parse_series(responses.where(F.col("endpoint") == "/series/updates"))
+    entries = series_rows(polls).dropna(subset="last_updated")
+    facts = entries.select("series_id", "title", "observation_end", "last_updated", *FETCH_ORDER)
+    newest = newest_facts(facts, "last_updated", FETCH_ORDER, "update_count").drop(*FETCH_ORDER)
+    updates = Flow(newest, lambda rows, _: latest.upsert(rows), "_state", "update")
+    refusals = Flow(rejected(polls), lambda rows, _: quarantine.upsert(rows), "_refusals")
+    return run_into(latest, updates, poll_seconds, refusals)

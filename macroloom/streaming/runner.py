@@ -1,32 +1,60 @@
-"""Running a stream into tables."""
+"""Running streams into tables."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from macroloom.session import overridden
 from macroloom.sources.output import Table
 
 FILES_PER_BATCH = 1000
 
+# State lives on the executors' disks. A batch uploads only its changes to the checkpoint folder,
+# from which any other executor can take over.
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def run_into(
-    table: Table, stream: DataFrame, apply: Callable[[DataFrame], None], poll_seconds: int | None
-) -> DataFrame:
-    """Call ``apply`` on every batch of the stream, then return the table that it maintains.
 
-    Spark records a batch as done, beside the table, only after ``apply`` has returned. A batch
-    that was cut short is therefore applied again, which the tables' merge rules make harmless.
+class Flow(NamedTuple):
+    """A stream, what to do with each of its numbered batches, and its checkpoint's folder name."""
+
+    stream: DataFrame
+    apply: Callable[[DataFrame, int], object]
+    checkpoint: str = "_progress"
+    mode: str = "append"
+
+
+def run_into(table: Table, flow: Flow, poll_seconds: int | None, *beside: Flow) -> DataFrame:
+    """Run the flow that maintains a table, and any others beside it. Then return the table.
+
+    Spark records a batch as done, in the table's folder, only after it has been applied. A batch
+    that was cut short is therefore applied again, from the state before it, which the tables'
+    merge rules make harmless. If one flow fails, all stop.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
-    writer = writer.option("checkpointLocation", f"{table.path}/_progress")
-    if poll_seconds is None:
-        query = writer.trigger(availableNow=True).start()
-    else:
-        query = writer.trigger(processingTime=f"{poll_seconds} seconds").start()
+    running: list[StreamingQuery] = []
     try:
-        query.awaitTermination()
+        with overridden(table.spark, _ROCKSDB):
+            for each in (flow, *beside):
+                running.append(_start(each, table.path, poll_seconds))
+        while not all([query.awaitTermination(1) for query in running]):
+            pass
     finally:
-        query.stop()
+        for query in running:
+            query.stop()
     if not table.exists():
-        apply(table.spark.createDataFrame([], stream.schema))
+        flow.apply(table.spark.createDataFrame([], flow.stream.schema), -1)
     return table.read()
+
+
+def _start(flow: Flow, folder: str, poll_seconds: int | None) -> StreamingQuery:
+    writer = flow.stream.writeStream.outputMode(flow.mode).foreachBatch(flow.apply)
+    writer = writer.option("checkpointLocation", f"{folder}/{flow.checkpoint}")
+    if poll_seconds is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{poll_seconds} seconds").start()

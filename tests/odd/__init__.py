@@ -28,6 +28,6 @@ def land_odd_tables(folder: Path, seed: int = 7) -> str:
         regional_values=repeated(records.regional_values(dice)),
         archive_records=repeated(records.archive_records(dice)),
         api_responses=repeated(responses.api_responses(dice)),
-        request_log=repeated(calls.call_log(dice, calls.SHAPES)),
+        request_log=repeated(calls.call_log(dice, calls.SHAPES)) + calls.later_searches(),
         listing_log=repeated(calls.call_log(dice, calls.LISTING_SHAPES)),
     )

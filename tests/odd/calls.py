@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta
+from itertools import product
 from random import Random
 from typing import NamedTuple
 
@@ -196,3 +197,27 @@ def call_log(dice: Random, shapes: list[Shape]) -> list[dict]:
         )
         for request_id, shape in enumerate(dice.choices(shapes, [s.weight for s in shapes], k=2500))
     ]
+
+
+def later_searches() -> list[dict]:
+    """Searches in every order and with every kind of narrowing, an hour after all other calls."""
+    narrowings = [
+        {},
+        {"limit": 3, "offset": 1},
+        {"tag_names": "nsa", "exclude_tag_names": "retired"},
+        {"filter_variable": "frequency", "filter_value": "Monthly"},
+        {"filter_variable": "title", "filter_value": "Monthly"},
+        {"realtime_start": "2024-01-01"},
+    ]
+    orders = [None, "search_rank", "title", "popularity", "last_updated", "realtime_end", "rank"]
+    return [
+        call(
+            request_id,
+            "/series/search",
+            {"search_text": "Timber, prices nsa", "order_by": order, "sort_order": way} | narrowing,
+            requested_at=datetime(2025, 3, 9, 3),
+        )
+        for request_id, (order, way, narrowing) in enumerate(
+            product(orders, [None, "asc", "desc"], narrowings), 10_000
+        )
+    ]

@@ -9,14 +9,29 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from macroloom import streaming
 from macroloom.sources.output import Table
 from macroloom.sources.tables import Landed
 from macroloom.sql import statement_for
 from macroloom.streaming.quota import live_quota_alerts
+from macroloom.streaming.windows import EventArchive
 from tests.comparison import assert_matches_sql
-from tests.tables import NOON, call, day, land, listed, rows_of, version
+from tests.tables import NOON, call, day, land, listed, response, rows_of, version
+
+
+@pytest.fixture
+def state_figures(monkeypatch):
+    """A function that gives what the last run reported of each batch and stateful step."""
+    queries, start = [], DataStreamWriter.start
+
+    def recording(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", recording)
+    return lambda: [step for batch in queries[-1].recentProgress for step in batch.stateOperators]
 
 
 @pytest.mark.parametrize(
@@ -26,7 +41,9 @@ from tests.tables import NOON, call, day, land, listed, rows_of, version
         (streaming.stream_series_updates, "api_responses", "latest_updates"),
         (streaming.stream_vintage_history, "observations", "vintage_history"),
         (streaming.stream_period_aggregates, "observations", "weekly_aggregates"),
+        (streaming.stream_closed_weeks, "observations", "weekly_ledger"),
         (streaming.stream_quota_windows, "request_log", "quota_alerts"),
+        (streaming.stream_closed_quota_windows, "request_log", "quota_ledger_clock"),
     ],
 )
 def test_shuffled_files_and_a_crash_change_nothing(
@@ -139,9 +156,15 @@ def test_live_alerts_count_a_repeated_call_once(spark, tmp_path):
     ) != []
 
 
-def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path, monkeypatch):
+def test_a_small_batch_reads_only_its_own_state_and_compacts_only_its_own_bucket(
+    spark, tmp_path, monkeypatch, state_figures
+):
     monkeypatch.setattr("macroloom.sources.output.MAX_CHANGE_FOLDERS", 1)
-    rows = [version(n, f"S{n}", "2020-01-01", n, "2020-02-01") for n in range(40)]
+    rows = [
+        version(n, f"S{n}", obs_date, n, "2020-02-01")
+        for n in range(40)
+        for obs_date in ("2010-01-01", "2020-01-01", "2020-01-02")
+    ]
     streaming.stream_vintage_history(spark, land(tmp_path, observations=rows), tmp_path / "out")
     scanned, read = set(), Table._read
 
@@ -152,10 +175,81 @@ def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path, m
 
     monkeypatch.setattr(Table, "_read", recording)
     monkeypatch.setattr(Table, "read", lambda table: None)
-    data_dir = land(tmp_path, observations=[version(99, "S7", "2020-01-01", 70, "2020-03-01")])
+    revision = version(99, "S7", "2020-01-01", 70, "2020-03-01")
+    data_dir = land(tmp_path, observations=[*[revision] * 5000, rows[0]])
     streaming.stream_vintage_history(spark, data_dir, tmp_path / "out")
     monkeypatch.undo()
-    assert len(list(tmp_path.glob("out/streamed_versions/*1-full/key_bucket=*"))) > 10
+    (state,) = state_figures()
+    assert (state.numRowsTotal, state.numRowsUpdated) == (80, 1)
+    assert 2 <= state.customMetrics["rocksdbGetCount"] <= 4
+    assert len(list(tmp_path.glob("out/vintage_history/*1-full/key_bucket=*"))) > 10
     assert len(scanned) == 1
     assert {path.name for path in tmp_path.glob("out/*/*3-changes/key_bucket=*")} == scanned
-    assert Table(spark, f"{tmp_path}/out/vintage_history").read().count() == 41
+    history = Table(spark, f"{tmp_path}/out/vintage_history")
+    assert (history.read().count(), history.last_written().count()) == (121, 2)
+
+
+def test_a_late_update_is_counted_but_does_not_win(spark, tmp_path):
+    def after(response_id: int, *updates: tuple[str, str | None]) -> list[tuple]:
+        entries = [listed("S", title=title, last_updated=instant) for title, instant in updates]
+        poll = response(response_id, "series", {"series": entries}, endpoint="/series/updates")
+        data_dir = land(tmp_path, api_responses=[poll])
+        latest = streaming.stream_series_updates(spark, data_dir, tmp_path / "out")
+        return rows_of(latest, "title", "update_count")
+
+    assert after(5, ("new", "2024-03-05T14:30:00Z")) == [("new", 1)]
+    late = [("same", "2024-03-05 08:30:00-06"), ("old", "2024-03-05T01:00:00Z")]
+    assert after(2, *late, ("older", "2023-01-01T00:00:00Z")) == [("new", 3)]
+    assert after(6, ("undated", None)) == [("new", 3)]
+    refused = Table(spark, f"{tmp_path}/out/quarantine/series_updates").read()
+    assert rows_of(refused, "response_id", "reason") == [(6, "entry_without_last_updated")]
+
+
+def test_weeks_close_once_and_late_rows_correct_them(spark, tmp_path, monkeypatch, state_figures):
+    def run(*rows: tuple) -> list[tuple]:
+        versions = [version(row_id, "D", *facts) for row_id, *facts in rows]
+        data_dir = land(tmp_path, observations=versions)
+        weeks = streaming.stream_closed_weeks(spark, data_dir, tmp_path / "out")
+        return [(str(end), total) for end, total in rows_of(weeks, "week_end", "sum_value")]
+
+    land(tmp_path, series_catalog=[listed("D", "d")])
+    old, sunday = (1, "2020-01-01", 9, "2024-02-01"), (2, "2024-01-07", 1, "2024-02-01")
+    closed = [("2020-01-05", 9), ("2024-01-07", 1)]
+    mondays = (3, "2024-01-08", 2, "2024-02-01"), (4, "2024-01-15", 3, "2024-02-01")
+    assert run(old, sunday, *mondays) == closed
+    assert sum(step.numRowsTotal for step in state_figures()[-2:]) == len(mondays)
+
+    folders, around = set(), EventArchive.around
+
+    def recording(*arguments):
+        stored = around(*arguments)
+        folders.update(path.split("/")[-2] for path in stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(EventArchive, "around", recording)
+    late, timely = (5, "2024-01-02", 10, "2024-02-01"), (6, "2024-01-09", 5, "2024-02-01")
+    closed[1:] = [("2024-01-07", 11), ("2024-01-14", 7)]
+    assert run(late, timely, (7, "2024-01-22", 0, "2024-02-01")) == closed
+    assert len(folders) == 1 < len(list(tmp_path.glob("out/weekly_ledger_events/from_day=*")))
+    assert run(sunday, (8, "2020-01-01", 9, "2024-02-01", "2024-03-01")) == closed[1:]
+    ledger = Table(spark, f"{tmp_path}/out/weekly_ledger").read()
+    assert [row[2:] for row in rows_of(ledger, "start", "batch", "entry", "sum_value")] == [
+        ("closed", 9),
+        ("corrected", None),
+        ("closed", 1),
+        ("corrected", 11),
+        ("closed", 7),
+    ]
+
+
+def test_a_late_call_can_fill_a_minute_that_closed_below_the_quota(spark, tmp_path):
+    def archive_call(request_id: int, second: int) -> dict:
+        made = NOON + timedelta(seconds=second)
+        return call(request_id, "/x", None, service="archive", requested_at=made)
+
+    data_dir = land(tmp_path, request_log=[archive_call(n, 0) for n in range(29)])
+    land(tmp_path, request_log=[archive_call(50, 660)])
+    assert rows_of(streaming.stream_closed_quota_windows(spark, data_dir, tmp_path / "out")) == []
+    land(tmp_path, request_log=[archive_call(0, 0), archive_call(51, 59)])
+    alerts = streaming.stream_closed_quota_windows(spark, data_dir, tmp_path / "out")
+    assert rows_of(alerts) == [(1, "archive", NOON, 30, 0)]
