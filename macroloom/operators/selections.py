@@ -1,9 +1,8 @@
 """Picking series for many selections at once, and counting their tags.
 
 A *trait* is a fact about a series by which requests pick it: a tag, a category, a word of its
-title. Series that agree in all the traits that a batch asks about share a *profile*, and pass or
-fail every selection together. So selections are matched with profiles, and tags are counted once
-per profile, however many series have it.
+title. The series are numbered, and every trait and tag becomes a bitmap over those numbers. A
+selection is then the AND and OR of a few bitmaps, and a tag's count in it one more AND.
 """
 
 from collections.abc import Sequence
@@ -12,15 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.core import text_array
-from macroloom.operators.joins import lookup_join, salted_join
+from macroloom.operators import bitmaps
+from macroloom.operators.joins import FAN_OUT_ROWS, lookup_join, salted_join
 from macroloom.operators.serving import digest
-from macroloom.operators.tags import passes_tags
 from macroloom.operators.vintages import PERIOD, valid_in_period, validity
-from macroloom.sources.scratch import materialize
+from macroloom.sources.scratch import materialize, materialize_and_weigh
 
 # The columns that `with_selection` adds.
 SELECTION = ("selection", "all_of", "none_of", "any_of", *PERIOD)
 
+# The numbers of series in a block from which a tag may count as common there.
+_LEVELS = (1, 4, 16, 64, 256, 1024)
+
 
 def trait(kind: Column | str, value: Column) -> Column:
     """The trait of having a value of some kind; null if either is null."""
@@ -64,66 +66,143 @@ class Matches:
     def __init__(
         self, questions: DataFrame, series_traits: DataFrame, catalog: DataFrame | None = None
     ):
+        self._questions, self._catalog = questions, catalog
         mentioned = F.flatten(F.array_compact(F.array("all_of", "none_of", "any_of")))
         asked = questions.select(F.explode(mentioned).alias("trait")).distinct()
-        described = (
-            lookup_join(series_traits, asked, ["trait"], spread_by="series_id")
-            .groupBy("series_id")
-            .agg(F.sort_array(F.collect_set("trait")).alias("traits"))
-        )
-        if catalog is None:
-            unknown = F.lit(None).cast("struct<realtime_start date, realtime_end date>")
-            described = described.withColumn("validity", unknown)
-        else:
-            described = described.join(catalog.select("series_id", validity()), "series_id", "left")
-        self._questions = questions
-        self._series = materialize(described.withColumn("profile", digest("traits", "validity")))
+        self._traits = lookup_join(series_traits, asked, ["trait"], spread_by="series_id")
 
     def series(self, facts: DataFrame) -> DataFrame:
         """Every question with the row of ``facts`` of each of its series that has one."""
-        members = self._series.select("series_id", "profile").join(facts, "series_id")
-        asking = self._profiles().join(self._questions.drop(*SELECTION[1:]), "selection")
-        return salted_join(members, asking, ["profile"], spread_by="series_id")
+        numbers, index = self._index(self._traits, ["trait"])
+        members = bitmaps.to_members(self._selected(numbers, index), "selection")
+        known = numbers.select("series_id", "number").join(facts, "series_id")
+        described = lookup_join(members, known, ["number"], spread_by="selection").drop("number")
+        asking = self._questions.drop(*SELECTION[1:])
+        return lookup_join(described, asking, ["selection"], spread_by="series_id")
 
     def tag_counts(self, series_tags: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Per ``selection`` and ``tag_name``, the ``series_count`` of its series with that tag.
 
         Only the tag rows count that equal the selection in the columns ``on``.
+
+        In each block, a selection meets the bitmaps of the tags that are common enough to share
+        about one series with it, whatever number they really share. The rarer tags would mostly
+        miss it, and are looked up from its series instead. Either way a joined row nearly always
+        is a row of the result.
         """
-        key = ["profile", *on]
-        per_profile = materialize(
-            series_tags.join(self._series.select("series_id", "profile"), "series_id")
-            .groupBy(*key, "tag_name")
-            .agg(F.count_distinct("series_id").alias("series_count"))
+        tags = series_tags.select("series_id", *on, "tag_name")
+        both = self._traits.unionByName(tags, allowMissingColumns=True)
+        numbers, index = self._index(both, ["trait", *on, "tag_name"])
+        size, level, levels = F.col("size"), F.col("level"), F.lit(list(_LEVELS))
+        own_level = F.array_max(F.filter(levels, lambda least: least * size <= bitmaps.BLOCK_SIZE))
+        selected = self._selected(numbers, index, *on).withColumn("level", own_level).drop("size")
+        tagged = index.dropna(subset="tag_name").withColumn("level", F.explode(levels))
+        shared = [*on, "level"]
+        common = tagged.where(size >= level).select(
+            *shared, "block", "tag_name", F.col("bitmap").alias("tagged")
+        )
+        by_bitmap = (
+            lookup_join(selected, common, [*shared, "block"], "selection", per_salt=FAN_OUT_ROWS)
+            .groupBy("selection", "tag_name")
+            .agg(bitmaps.sum_of_shared("bitmap", "tagged").alias("series_count"))
+        )
+        by_series = lookup_join(
+            bitmaps.to_members(selected.where(level > 1), "selection", *shared),
+            bitmaps.to_members(tagged.where(size < level), "tag_name", *shared),
+            [*shared, "number"],
+            spread_by="selection",
         )
         return (
-            salted_join(per_profile, self._profiles(*on), key, spread_by="tag_name")
+            by_bitmap.where(F.col("series_count") > 0)
+            .union(by_series.select("selection", "tag_name", F.lit(1)))
             .groupBy("selection", "tag_name")
             .agg(F.sum("series_count").alias("series_count"))
         )
 
-    def _profiles(self, *kept: str) -> DataFrame:
-        """Every ``selection`` with each ``profile`` that passes it.
+    def _index(self, members: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """A ``number`` for every series of the members, and each key's bitmaps over those.
 
-        A selection only meets the profiles with its rarest required trait or, if it requires
-        none, with one of its alternatives. A trait that half of all series have is thus read only
+        The numbers have gaps only between partitions, and are fixed by being stored. Series of
+        equal validity get neighbouring numbers.
+        """
+        series = members.select("series_id").distinct()
+        if self._catalog is not None:
+            dated = self._catalog.select("series_id", validity())
+            series = series.join(dated, "series_id", "left").sortWithinPartitions("validity")
+        numbers, is_small = materialize_and_weigh(
+            series.withColumn("number", F.monotonically_increasing_id())
+        )
+        if is_small:
+            numbered = members.join(F.broadcast(numbers), "series_id")
+        else:
+            spread = members.withColumn("spread", F.xxhash64(*key))
+            numbered = salted_join(spread, numbers, ["series_id"], "spread")
+        return numbers, materialize(bitmaps.to_bitmaps(numbered, key))
+
+    def _selected(self, numbers: DataFrame, index: DataFrame, *kept: str) -> DataFrame:
+        """The ``block``, ``bitmap`` and ``size`` rows of every ``selection``.
+
+        A selection only visits the blocks with its rarest required trait or, if it requires none,
+        with one of its alternatives. A trait that half of all series have is thus read whole only
         by selections that want nothing rarer.
         """
-        own, rarest = F.col("traits"), F.col("rarest")
-        postings = self._series.drop("series_id").distinct().withColumn("trait", F.explode(own))
+        sets, name, rarest = index.dropna(subset="trait"), F.col("trait"), F.col("rarest")
         probes = (
             self._questions.withColumn("trait", F.explode_outer("all_of"))
-            .join(postings.groupBy("trait").count(), "trait", "left")
+            .join(sets.groupBy("trait").count(), "trait", "left")
             .groupBy(*SELECTION, *kept)
             .agg(F.min_by("trait", F.struct("count", "trait")).alias("rarest"))
-            .withColumn("probes", F.nvl2(rarest, F.array(rarest), F.col("any_of")))
-            .withColumn("trait", F.explode("probes"))
+            .withColumn("trait", F.explode(F.nvl2(rarest, F.array(rarest), F.col("any_of"))))
         )
-        is_first_meeting = F.array_min(F.array_intersect("probes", own)) == F.col("trait")
-        return (
-            salted_join(postings, probes, ["trait"], spread_by="profile")
-            .where(rarest.isNotNull() | is_first_meeting)
-            .where(passes_tags(own, F.col("all_of"), F.col("none_of")))
-            .where(F.coalesce(F.arrays_overlap("any_of", own), F.lit(True)) & valid_in_period())
-            .select("selection", *kept, "profile")
+        mentioned = F.flatten(F.array_compact(F.array("all_of", "none_of", "any_of")))
+        # Without a required trait, each alternative in a block brings its own bitmap.
+        needed = F.nvl2(rarest, mentioned, F.array_append("none_of", name))
+        visits = lookup_join(
+            probes, sets.select("trait", "block"), ["trait"], "selection", per_salt=FAN_OUT_ROWS
+        ).withColumn("trait", F.explode(F.array_distinct(needed)))
+
+        def of(listed: str) -> Column:
+            return F.collect_list(F.when(F.array_contains(listed, name), F.col("bitmap")))
+
+        alternatives = F.when(F.col("any_of").isNotNull(), bitmaps.union(of("any_of")))
+        others = F.array(alternatives, bitmaps.complement(bitmaps.union(of("none_of"))))
+        passing = F.when(
+            F.size(of("all_of")) == F.size(F.array_distinct("all_of")),
+            bitmaps.intersection(F.concat(of("all_of"), F.array_compact(others))),
+        )
+        # Few rows stand for much work from here on, so adaptive execution must not merge them.
+        partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        place = ["trait", "block"]
+        selected = (
+            lookup_join(visits, sets.select(*place, "bitmap"), place, spread_by="selection")
+            .repartition(partitions, "selection", "block")
+            .groupBy(*SELECTION, *kept, "block")
+            .agg(passing.alias("bitmap"))
         )
+        if self._catalog is not None:
+            selected = _valid_only(selected, numbers)
+        sized = selected.withColumn("size", bitmaps.size_of("bitmap"))
+        stored = materialize(sized.select("selection", *kept, "block", "bitmap", "size"))
+        return stored.where(F.col("size") > 0)
+
+
+def _valid_only(selected: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Clear the bits of the series that are not valid in their selection's period."""
+    validities = (
+        bitmaps.in_words(numbers, ["validity"])
+        .groupBy("block", "word")
+        .agg(F.collect_list(F.struct("validity", "bits")).alias("groups"))
+        .groupBy("block")
+        .agg(bitmaps.by_word("groups", F.lit(None)).alias("validities"))
+    )
+
+    def without_invalid(bits: Column, group: Column) -> Column:
+        cleared = bits.bitwiseAND(F.bitwise_not(group.bits))
+        return F.when((cleared == bits) | valid_in_period(group.validity), bits).otherwise(cleared)
+
+    def checked(bits: Column, groups: Column) -> Column:
+        return F.when(bits == 0, bits).otherwise(F.aggregate(groups, bits, without_invalid))
+
+    dated = lookup_join(selected, validities, ["block"], spread_by="selection")
+    in_period = F.zip_with("bitmap", "validities", checked)
+    return dated.withColumn("bitmap", F.nvl2(F.coalesce(*PERIOD), in_period, F.col("bitmap")))

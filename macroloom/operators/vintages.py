@@ -118,14 +118,16 @@ def validity() -> Column:
     return F.struct(*PERIOD).alias("validity")
 
 
-def valid_in_period() -> Column:
+def valid_in_period(own: Column | None = None) -> Column:
     """Whether an entry's ``validity`` shares a day with a request's period; null bounds are open.
 
     Entries without any validity always pass, and so do all entries if neither bound is asked for.
+    ``own`` gives the validity if it is not in the column of that name.
     """
-    first = F.greatest("validity.realtime_start", "realtime_start")
-    last = F.least("validity.realtime_end", "realtime_end")
-    is_exempt = F.col("validity").isNull() | F.coalesce(*PERIOD).isNull()
+    own = F.col("validity") if own is None else own
+    first = F.greatest(own["realtime_start"], "realtime_start")
+    last = F.least(own["realtime_end"], "realtime_end")
+    is_exempt = own.isNull() | F.coalesce(*PERIOD).isNull()
     return is_exempt | ~(first > last).eqNullSafe(True)
 
 

@@ -1,5 +1,6 @@
 """Requests for series by tags, and for tags."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from macroloom.operators.selections import (
     traits_in,
     with_selection,
 )
+from macroloom.operators.tag_periods import tag_counts_in_periods
 from macroloom.operators.tags import TAG_ORDERS, tag_directory
 from macroloom.operators.unions import union_all
 from macroloom.sources.output import Output
@@ -86,6 +88,9 @@ DRILLDOWN_REQUEST = replace(
 # The trait that every tagged series has.
 _TAGGED = "tagged"
 
+# Gives each `selection` of some questions its rows of `tag_name` and `series_count`.
+TagCounter = Callable[[DataFrame], DataFrame]
+
 
 def serve_tag_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for the listed series that carry all wanted tags and no excluded one.
@@ -146,7 +151,8 @@ def serve_search_tags(
     accepted = SEARCH_TAGS_REQUEST.admit(landed["request_log"], output, "search_tags")
     requests = with_selection(accepted, any_of=_search_words())
     terms = words(F.col("tag_search_text"))
-    pages = _tag_pages(landed, requests, _title_words(landed), F.col("tag_names"), terms)
+    counter = _by_bitmaps(landed, _title_words(landed))
+    pages = _tag_pages(landed, requests, counter, F.col("tag_names"), terms)
     return pages.select("request_id", "tag_name", "series_count", "position")
 
 
@@ -163,7 +169,8 @@ def serve_tag_search(
     accepted = TAG_SEARCH_REQUEST.admit(landed["request_log"], output, "tag_search")
     requests = with_selection(accepted, all_of=text_array([_TAGGED]))
     terms = words(F.col("search_text"))
-    pages = _tag_pages(landed, requests, _tagged(landed), F.col("tag_names"), terms)
+    counter = _by_periods(landed, _tagged(landed))
+    pages = _tag_pages(landed, requests, counter, F.col("tag_names"), terms)
     return pages.select(
         "request_id", "position", "tag_name", "group_id", "series_count", "popularity", "created"
     )
@@ -185,7 +192,7 @@ def serve_tag_listings(
     requests = with_selection(period_or_today(accepted), all_of=F.array(scope))
     scopes = [_tagged(landed), _owners(landed), traits_in(landed["series_tags"], "series_id")]
     terms = blank_separated(F.col("search_text"))
-    return _tag_pages(landed, requests, union_all(scopes), F.col("tag_names"), terms)
+    return _tag_pages(landed, requests, _by_periods(landed, *scopes), F.col("tag_names"), terms)
 
 
 def serve_tag_drilldowns(
@@ -207,7 +214,8 @@ def serve_tag_drilldowns(
     scopes = [_owners(landed), _title_words(landed), traits_in(landed["series_tags"], "tag_name")]
     text = F.when(is_search, F.col("tag_search_text")).otherwise(F.col("search_text"))
     any_name = F.lit(None).cast("array<string>")
-    return _tag_pages(landed, requests, union_all(scopes), any_name, blank_separated(text))
+    counter = _by_bitmaps(landed, *scopes)
+    return _tag_pages(landed, requests, counter, any_name, blank_separated(text))
 
 
 def _owner(endpoint: Endpoint) -> Column:
@@ -238,8 +246,20 @@ def _title_words(landed: Landed) -> DataFrame:
     return traits_in(worded, "word")
 
 
+def _by_bitmaps(landed: Landed, *series_traits: DataFrame) -> TagCounter:
+    """For selections that combine any of the traits."""
+    tags, catalog = landed["series_tags"], landed["series_catalog"]
+    return lambda questions: Matches(questions, union_all(series_traits), catalog).tag_counts(tags)
+
+
+def _by_periods(landed: Landed, *scopes: DataFrame) -> TagCounter:
+    """For selections of a single trait, which differ only in their period."""
+    tags, catalog = landed["series_tags"], landed["series_catalog"]
+    return lambda questions: tag_counts_in_periods(questions, union_all(scopes), tags, catalog)
+
+
 def _tag_pages(
-    landed: Landed, selected: DataFrame, series_traits: DataFrame, names: Column, terms: Column
+    landed: Landed, selected: DataFrame, count_tags: TagCounter, names: Column, terms: Column
 ) -> DataFrame:
     """Each request's page of the tags of its selection, other than the tags that it requires.
 
@@ -251,7 +271,7 @@ def _tag_pages(
         *SELECTION,
         *("names", "terms", "tag_group_id", "order_by", "sort_order"),
     )
-    counts = Matches(questions, series_traits, landed["series_catalog"]).tag_counts(tags)
+    counts = count_tags(questions)
     directory = tag_directory(tags).withColumnRenamed("series_count", "overall_count")
     described = materialize(lookup_join(counts, directory, ["tag_name"], spread_by="selection"))
     browsing = questions.where(F.size("terms") == 0)
