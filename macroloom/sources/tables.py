@@ -1,35 +1,62 @@
 """The landed tables, as batch scans and as file streams."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from macroloom.operators.unions import union_all
 from macroloom.sources.files import Folder
+from macroloom.sources.payload_files import read_payload_files
 from macroloom.sources.schemas import SCHEMAS
 
+PAYLOAD_FOLDER = "api_responses"
+
 
 @dataclass(frozen=True)
 class Landed:
-    """The tables under ``data_dir``. Each is a Parquet file or folder ``<name>.parquet``."""
+    """The tables under ``data_dir``. Each is a Parquet file or folder ``<name>.parquet``.
+
+    Responses may also, or instead, lie as raw files in the folder ``api_responses``, named as
+    ``macroloom.sources.payload_files`` describes.
+    """
 
     spark: SparkSession
     data_dir: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        return self._read(name, lambda: self.spark.read, f"{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, oldest first."""
         # By default Spark would skip a late file that is a week older than the newest one.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(
-            maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-        )
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         # A file stream accepts a single file only as a glob, which the braces make of the name.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        pattern = f"{{{name}.parquet}}"
+        return self._read(name, lambda: self.spark.readStream.options(**options), pattern)
+
+    def both_logs(self) -> DataFrame:
+        """The calls of both logs. Each counts its own ids, so ``source_table`` names the log."""
+        logs = ("request_log", "listing_log")
+        return union_all(self[log].withColumn("source_table", F.lit(log)) for log in logs)
 
     def create_views(self) -> None:
         """Make every table that the folder holds available to ``spark.sql`` under its name."""
-        folder = Folder(self.spark, str(self.data_dir))
         for name in SCHEMAS:
-            if folder.has(f"{name}.parquet"):
+            if self._has(f"{name}.parquet") or self._has_raw_files(name):
                 self[name].createOrReplaceTempView(name)
+
+    def _read(self, name: str, new_reader: Callable, pattern: str) -> DataFrame:
+        parts = []
+        if self._has_raw_files(name):
+            parts.append(read_payload_files(new_reader(), f"{self.data_dir}/{PAYLOAD_FOLDER}"))
+        if not parts or self._has(f"{name}.parquet"):
+            parts.append(new_reader().schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{pattern}"))
+        return union_all(parts)
+
+    def _has_raw_files(self, name: str) -> bool:
+        return name == PAYLOAD_FOLDER and self._has(PAYLOAD_FOLDER)
+
+    def _has(self, entry: str) -> bool:
+        return Folder(self.spark, str(self.data_dir)).has(entry)
