@@ -19,11 +19,14 @@ from macroloom.plans.vintages.store import (
     history_from_snapshots,
     merge_snapshots_into_history,
 )
+from macroloom.plans.vintages.warehouse import publish_warehouse, warehouse_latest_units
 
 __all__ = [
     "build_observation_store",
     "merge_snapshots_into_history",
     "history_from_snapshots",
+    "publish_warehouse",
+    "warehouse_latest_units",
     "latest_release",
     "first_release",
     "as_of_dates",

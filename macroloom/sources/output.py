@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +20,7 @@ from macroloom.functions.core import named
 from macroloom.options import as_count
 from macroloom.sources.files import Folder
 from macroloom.sources.merging import RULES, KeepDistinct, MergeRule
-from macroloom.sources.scratch import new_folder
+from macroloom.sources.scratch import materialize_for_join, new_folder
 
 # A table, or a bucket of one, that lies in more folders than this is folded into one again.
 MAX_CHANGE_FOLDERS = 32
@@ -77,10 +77,16 @@ class Table:
         state = self._state()
         return self._read(state, state["parts"], narrow)
 
-    def read_touched(self, narrow: Narrow | None = None) -> DataFrame:
-        """``read`` for only the buckets to which the latest write brought rows."""
-        state = self._state()
-        return self._read(state, {part: state["parts"][part] for part in state["brought"]}, narrow)
+    def read_keys(self, keys: DataFrame, narrow: Narrow | None = None) -> DataFrame:
+        """The rows of some values of the ``bucket_by`` columns, from only their buckets.
+
+        They are picked by a join, unless ``narrow`` says how to pick them.
+        """
+        state, wanted = self._state(), materialize_for_join(keys.distinct())
+        numbers = wanted.select(_bucket_of(state["layout"])).distinct().collect()
+        held = {f"{_BUCKET}={number}" for (number,) in numbers}
+        parts = {part: names for part, names in state["parts"].items() if part in held}
+        return self._read(state, parts, narrow or (lambda at: at.join(wanted, keys.columns, "semi")))
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write brought."""
@@ -156,8 +162,7 @@ class Table:
         name = f"{_next_number(self._newest_first())}-{'changes' if kept else 'full'}"
         filed, folder_by, bucket_by = rows, self._layout["folder_by"], self._layout["bucket_by"]
         if bucket_by:
-            bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(self._layout["buckets"]))
-            filed = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+            filed = rows.withColumn(_BUCKET, _bucket_of(self._layout)).hint("rebalance", _BUCKET)
             folder_by = [_BUCKET, *folder_by]
         if self._layout["sort_by"]:
             filed = filed.sortWithinPartitions(*folder_by, *self._layout["sort_by"])
@@ -175,6 +180,10 @@ class Table:
         return state
 
 
+def _bucket_of(layout: dict) -> Column:
+    return F.pmod(F.xxhash64(*layout["bucket_by"]), F.lit(layout["buckets"]))
+
+
 def _folders(parts: Parts) -> set[str]:
     return set().union(*parts.values())
 
@@ -202,3 +211,15 @@ class Output:
         """The next numbered folder for something that is no table, such as a trained model."""
         path = f"{self.path}/{name}"
         return f"{path}/{_next_number(Folder(self.spark, path).last_to_first('[0-9]*'))}"
+
+    def finish_version(self, path: str, file: str, description: str) -> None:
+        """Make a folder from ``new_version`` count, by putting its description in it."""
+        Folder(self.spark, path).publish_text(file, description)
+
+    def finished_version(self, name: str, file: str) -> tuple[str, str] | None:
+        """The path and description of the newest version that was finished, if any was."""
+        folder = Folder(self.spark, f"{self.path}/{name}")
+        for number in folder.last_to_first("[0-9]*"):
+            if folder.has(f"{number}/{file}"):
+                return f"{self.path}/{name}/{number}", folder.read_text(f"{number}/{file}")
+        return None
