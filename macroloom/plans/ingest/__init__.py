@@ -1,6 +1,11 @@
 """From raw responses to typed tables. Whatever cannot be read is quarantined with a reason."""
 
-from macroloom.plans.ingest.bulk import bulk_resume_points, export_release_pages, load_bulk_release
+from macroloom.plans.ingest.bulk import (
+    build_release_store,
+    bulk_resume_points,
+    export_release_pages,
+    load_bulk_release,
+)
 from macroloom.plans.ingest.catalog import (
     load_categories,
     load_release_dates,
@@ -19,6 +24,7 @@ from macroloom.plans.ingest.maps import (
 )
 from macroloom.plans.ingest.observations import load_observations, load_vintage_dates
 from macroloom.plans.ingest.planning import audit_series_coverage, plan_series_refresh
+from macroloom.plans.ingest.refresh import refresh_published_values, update_search_index
 from macroloom.plans.ingest.triage import triage_responses
 
 __all__ = [
@@ -28,6 +34,7 @@ __all__ = [
     "load_bulk_release",
     "bulk_resume_points",
     "export_release_pages",
+    "build_release_store",
     "load_series",
     "upsert_series_catalog",
     "load_categories",
@@ -42,4 +49,6 @@ __all__ = [
     "build_regional_maps",
     "plan_series_refresh",
     "audit_series_coverage",
+    "refresh_published_values",
+    "update_search_index",
 ]

@@ -14,6 +14,7 @@ from macroloom.sources.merging import KeepLastWrite, KeepLatest
 from macroloom.sources.output import Output, Table
 from macroloom.sources.payloads import observations as payloads
 from macroloom.sources.payloads.envelope import FETCH_ORDER
+from macroloom.sources.release_store import ROWS_PER_SEGMENT, ReleaseStore
 from macroloom.sources.scratch import materialize
 from macroloom.sources.tables import Landed
 
@@ -128,8 +129,25 @@ def export_release_pages(
     page_no = (pages_kept + page_number(F.col("position"), page_size)).alias("page_no")
     paged = paging.numbered_rows(histories).select(release, page_no, *OBSERVATION, "value")
     write = Table.replace if release_id is None else Table.upsert
-    rows = union_all([paged, *kept])
-    write(rows_table, rows.hint("rebalance", "release_id"))
-    page_list = paging.cursor_pages(rows, "release_id")
+    write(rows_table, union_all([paged, *kept]).hint("rebalance", "release_id"))
+    page_list = paging.cursor_pages(rows_table.last_written(), "release_id")
     pages = write(output.table("release_pages", by_release), page_list).last_written()
     return pages.where(F.col("page_no") > pages_kept)
+
+
+def build_release_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rows_per_segment: int = ROWS_PER_SEGMENT,
+) -> DataFrame:
+    """Store every release's current observations in cursor order, with an index of first keys.
+
+    ``serve_stored_pages`` and ``ReleaseStore.page`` then answer any cursor and page size from only
+    the files that hold the page. Returns the index, which has one row per file.
+    """
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    members = landed["series_catalog"].dropna(subset="release_id")
+    rows = paging.numbered_rows(paging.release_histories(landed["observations"], members))
+    return ReleaseStore.write(output, rows, rows_per_segment).index

@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.operators.catalog import typed_catalog
-from macroloom.sources.loading import load_new_entries, merge_new_entries, screened
+from macroloom.sources.loading import load_new_entries, merge_new_entries, never_fetched, screened
 from macroloom.sources.merging import KeepLatest
 from macroloom.sources.output import Output
 from macroloom.sources.payloads import catalog as payloads
 from macroloom.sources.payloads.envelope import FETCH_ORDER
 from macroloom.sources.payloads.release_tables import element_rows, parse_release_tables
+from macroloom.sources.series_records import merge_series_records
 from macroloom.sources.tables import Landed
 
-# Responses name neither a series' release nor a category's related ones, so those are kept.
-_NEWEST_SERIES_RECORD = KeepLatest(
-    ["series_id"], ["last_updated", *FETCH_ORDER], greatest=["release_id", "was_listed"]
-)
+# Responses do not name a category's related ones, so those are kept.
 _LAST_FETCHED_CATEGORY = KeepLatest(["category_id"], FETCH_ORDER, greatest=["related_ids"])
 
 
@@ -42,19 +39,7 @@ def upsert_series_catalog(
     runs does not matter. ``merge_action`` says how a series relates to the landed catalogue.
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
-    table = output.table("series_catalog", _NEWEST_SERIES_RECORD)
-    if not table.exists():
-        listed = _never_fetched(typed_catalog(landed["series_catalog"]))
-        table.replace(listed.withColumn("was_listed", F.lit(True)))
-
-    def records(parsed: DataFrame) -> DataFrame:
-        unknown = {"release_id": F.lit(None).cast("bigint"), "was_listed": F.lit(False)}
-        return payloads.series_rows(parsed).withColumns(unknown)
-
-    responses = landed["api_responses"]
-    merged = merge_new_entries(
-        responses, payloads.parse_series, records, output, "series_catalog", _NEWEST_SERIES_RECORD
-    )
+    merged = merge_series_records(landed["series_catalog"], landed["api_responses"], output)
     action = (
         F.when(~F.col("was_listed"), "inserted")
         .when(F.col("response_id").isNull(), "kept")
@@ -72,14 +57,6 @@ def upsert_series_catalog(
     )
 
 
-def _never_fetched(rows: DataFrame) -> DataFrame:
-    """Give stored rows a null place in the fetch order, which every fetched entry beats."""
-    nothing = F.lit(None)
-    return rows.withColumns(
-        {"response_id": nothing.cast("bigint"), "position": nothing.cast("int")}
-    )
-
-
 def load_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert fetched categories into ``categories``, which starts as a copy of the landed table.
 
@@ -88,7 +65,7 @@ def load_categories(spark: SparkSession, data_dir: str, output_dir: str | None =
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     table = output.table("categories", _LAST_FETCHED_CATEGORY)
     if not table.exists():
-        table.replace(_never_fetched(landed["categories"]))
+        table.replace(never_fetched(landed["categories"]))
 
     def entries(parsed: DataFrame) -> DataFrame:
         no_links = F.lit(None).cast("array<bigint>")

@@ -35,6 +35,14 @@ def not_yet_in(responses: DataFrame, *tables: Table) -> DataFrame:
     return responses
 
 
+def never_fetched(rows: DataFrame) -> DataFrame:
+    """Give stored rows a null place in the fetch order, which every fetched entry beats."""
+    nothing = F.lit(None)
+    return rows.withColumns(
+        {"response_id": nothing.cast("bigint"), "position": nothing.cast("int")}
+    )
+
+
 @contextmanager
 def screened(parsed: DataFrame, output: Output, name: str) -> Iterator[DataFrame]:
     """Quarantine the rejected responses, and keep the parse for the writes inside the block."""
