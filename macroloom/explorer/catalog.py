@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from typing import Any, Self
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.explorer.observations import Observations, select_observations
@@ -12,13 +13,14 @@ from macroloom.explorer.selection import DatedSelection, Selection
 from macroloom.functions.clock import clock_text
 from macroloom.functions.text import matches_wildcard, mentions_all, words
 from macroloom.operators import catalog
-from macroloom.operators.categories import category_ancestry, category_relations
+from macroloom.operators.categories import category_relations, category_subtrees
 from macroloom.operators.paging import cursor_text, from_cursor
 from macroloom.operators.release_tables import element_ancestry
 from macroloom.operators.search import text_hits
 from macroloom.operators.tags import having_tags, tag_directory
 from macroloom.operators.vintages import current_rows, vintage_days
 from macroloom.options import DateLike, Terms, as_choice, as_clock, as_date, as_terms
+from macroloom.sources.search_index import SearchIndex
 from macroloom.sources.tables import Landed
 
 
@@ -45,10 +47,17 @@ class Series(DatedSelection):
 
     def search(self, text: str) -> Self:
         """Those with a word of the text in their title; ``search_rank`` orders the best first."""
+        return self._ranked(text_hits(self.rows, text))
+
+    def found_in(self, index: SearchIndex, text: str) -> Self:
+        """``search`` in titles, units, notes and tags, from only the words' postings in an index."""
+        return self._ranked(self.rows.join(index.hits(text), "series_id"))
+
+    def _ranked(self, hits: DataFrame) -> Self:
         rank = F.struct(
             (-F.col("matched_words")).alias("words"), catalog.popularity_key().alias("place")
         )
-        return replace(self, rows=text_hits(self.rows, text).withColumn("search_rank", rank))
+        return replace(self, rows=hits.withColumn("search_rank", rank))
 
     def matching(self, pattern: str) -> Self:
         """Those whose id matches a pattern in which ``*`` is any text, in any case."""
@@ -139,9 +148,7 @@ class Categories(Selection):
 
     def subtree(self) -> Self:
         """They and all categories below them, to any depth."""
-        walked = category_ancestry(self.landed["categories"])
-        pairs = walked.select(F.explode("path.id").alias("top_id"), "category_id")
-        below = pairs.join(self._keys().toDF("top_id"), "top_id")
+        below = category_subtrees(self.landed["categories"], self._keys())
         return self.all(self.landed).among(below.select("category_id"))
 
     def series(self) -> Series:

@@ -13,6 +13,9 @@ from macroloom.explorer.observations import Observations, select_observations
 from macroloom.functions.core import text_array
 from macroloom.operators.output_types import FIRST_ONLY
 from macroloom.options import DateLike
+from macroloom.sources.output import Output
+from macroloom.sources.search_index import SearchIndex
+from macroloom.sources.series_records import stored_series_records
 from macroloom.sources.tables import Landed
 
 SeriesIds = str | Iterable[str] | DataFrame
@@ -30,6 +33,12 @@ class Database:
         """Series by id."""
         return Series.all(self.landed).with_ids(*ids)
 
+    def indexed_search(self, text: str, index_dir: str) -> Series:
+        """The stored series with a word of the text, by the ``update_search_index`` of that folder."""
+        output = Output(self.landed.spark, index_dir)
+        records = Series(self.landed, stored_series_records(output))
+        return records.found_in(SearchIndex(output), text)
+
     def tags(self, *names: str) -> Tags:
         """Tags by name."""
         return Tags.all(self.landed).with_ids(*names)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.core import first_entry
 from macroloom.functions.parsing import to_first_day
+from macroloom.operators.forest import label_forest
 from macroloom.operators.hierarchy import ancestry
 from macroloom.operators.joins import lookup_join
 from macroloom.operators.ranking import number_rows
@@ -82,9 +83,20 @@ def contents(records: DataFrame) -> DataFrame:
         F.col("path.label").alias("numbers"),
         "title",
     )
-    owners = _parents(records, "title", "item").drop("parent_title").toDF("owner_id", "owner_type")
     outline = F.array_join(F.col("numbers").cast("array<string>"), ".")
-    return entries.join(owners, "owner_id").withColumn("outline", outline)
+    return entries.join(_owners(records), "owner_id").withColumn("outline", outline)
+
+
+def labelled_contents(records: DataFrame) -> DataFrame:
+    """The same entries with the labels of ``label_forest``, which stay small at any depth."""
+    entries = records_of_type(records, "toc")
+    labelled = label_forest(entries, "record_id", "parent_id", order=_by_seq())
+    owned = labelled.withColumnRenamed("top_parent_id", "owner_id")
+    return lookup_join(owned, _owners(records), ["owner_id"], spread_by="record_id")
+
+
+def _owners(records: DataFrame) -> DataFrame:
+    return _parents(records, "title", "item").drop("parent_title").toDF("owner_id", "owner_type")
 
 
 def name_entries(records: DataFrame) -> DataFrame:
@@ -100,7 +112,7 @@ def credit_entries(records: DataFrame) -> DataFrame:
 
 def authors(credit_rows: DataFrame) -> DataFrame:
     """Per author the most used spelling as ``author_name``, and the ``record_count``."""
-    return _directory(credit_rows, ["author_id"], "name_part", "author_name")
+    return directory(credit_rows, ["author_id"], "name_part", "author_name")
 
 
 def subject_entries(records: DataFrame, *kept: str) -> DataFrame:
@@ -115,10 +127,11 @@ def subject_entries(records: DataFrame, *kept: str) -> DataFrame:
 
 def subjects(entries: DataFrame) -> DataFrame:
     """Per subject the most used spelling as ``subject_label``, and the ``record_count``."""
-    return _directory(entries, SUBJECT, "label", "subject_label")
+    return directory(entries, SUBJECT, "label", "subject_label")
 
 
-def _directory(entries: DataFrame, key: list[str], spelling: str, name: str) -> DataFrame:
+def directory(entries: DataFrame, key: list[str], spelling: str, name: str) -> DataFrame:
+    """Per key, the ``spelling`` on most records under a new ``name``, and the ``record_count``."""
     counts = entries.groupBy(key).agg(F.count_distinct("record_id").alias("record_count"))
     names = most_common(entries, key, spelling, "record_id").withColumnRenamed(spelling, name)
     return names.join(counts, key, "right")

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.functions.parsing import to_number
+from macroloom.operators.forest import descendants, label_forest
 from macroloom.operators.hierarchy import ancestry
 
+_TREE = ("element_id", "parent_id", ["release_id"])
+
 
 def element_ancestry(elements: DataFrame) -> DataFrame:
     """Every element once, with its ``path``. A parent counts only within the same release."""
@@ -12,17 +16,17 @@ def element_ancestry(elements: DataFrame) -> DataFrame:
     return ancestry(once, "element_id", F.col("parent_id"), scope=["release_id"])
 
 
-def elements_below(walked: DataFrame) -> DataFrame:
-    """Each element once for every ``above_id`` that it stands under, at ``depth`` levels below it.
+def labelled_elements(elements: DataFrame) -> DataFrame:
+    """Every element once, with the labels of ``label_forest``; siblings go by their line number."""
+    line = to_number(F.col("line")).alias("line")
+    once = elements.select("element_id", "release_id", "parent_id", "name", "series_id", line)
+    return label_forest(once.distinct(), *_TREE, order=[F.asc_nulls_last("line")])
+
+
+def elements_below(asked: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each asked ``release_id`` and ``above_id`` with its elements, at ``depth`` levels below it.
 
-    A parent that has no row of its own is included, so its lines can still be asked for.
+    A parent that has no row of its own can be asked for too.
     """
-    downwards = F.concat(F.array_compact(F.array("missing_id")), "path.id")
-    steps = walked.select(
-        "release_id",
-        "element_id",
-        "name",
-        "series_id",
-        F.posexplode(F.reverse(downwards)).alias("depth", "above_id"),
-    )
-    return steps.where(F.col("depth") > 0)
+    below = descendants(asked, labelled, *_TREE)
+    return below.select("release_id", "above_id", "element_id", "name", "series_id", "depth")

@@ -29,21 +29,25 @@ def text_hits(catalog: DataFrame, text: str) -> DataFrame:
 
 
 def leading_text_hits(searches: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
+    """``leading_hits`` among the words of the catalogue's titles."""
+    title_words = F.explode(words(F.col("title"))).alias("word")
+    return leading_hits(searches, catalog.select("series_id", "popularity", title_words), key)
+
+
+def leading_hits(searches: DataFrame, series_words: DataFrame, key: str) -> DataFrame:
     """For many searches, a set of hits that holds the first ``reach`` of each in search rank.
 
     A search is a ``key``, its ``words`` and its ``reach``. In the result, ``series_id``,
     ``popularity`` and ``matched_words`` take the place of the words.
 
     A hit is found through the rarest word that it matches; all its other matches are among the
-    title's more common words. Titles that agree in those rank alike in every such search, so
-    only the most popular ``reach`` of them can matter. A word in a third of all titles thus
+    series' more common words. Series that agree in those rank alike in every such search, so
+    only the most popular ``reach`` of them can matter. A word in a third of all series thus
     brings a search a few pages of candidates, not a third of the catalogue.
     """
     probes = searches.select(key, "words", "reach", F.explode("words").alias("word"))
     reaches = probes.groupBy("word").agg(F.max("reach").alias("deepest"))
-    title_words = F.explode(words(F.col("title"))).alias("word")
-    titles = catalog.select("series_id", "popularity", title_words)
-    asked = materialize(lookup_join(titles, reaches, ["word"], spread_by="series_id"))
+    asked = materialize(lookup_join(series_words, reaches, ["word"], spread_by="series_id"))
     common_first = F.sort_array(F.collect_list(F.struct("count", "word", "deepest")), asc=False)
     postings = (
         lookup_join(asked, asked.groupBy("word").count(), ["word"], spread_by="series_id")

@@ -9,6 +9,7 @@ from macroloom.plans.catalog.categories import (
 from macroloom.plans.catalog.releases import (
     release_calendar,
     release_series_pages,
+    release_table_outlines,
     release_table_values,
     source_releases,
 )
@@ -27,6 +28,7 @@ __all__ = [
     "release_calendar",
     "release_series_pages",
     "release_table_values",
+    "release_table_outlines",
     "source_releases",
     "series_profiles",
     "catalog_in_period",

@@ -7,11 +7,12 @@ from macroloom.operators.catalog import release_sources, schedule_with_data
 from macroloom.operators.hierarchy import CYCLE
 from macroloom.operators.joins import lookup_join
 from macroloom.operators.ranking import number_rows, page_number
-from macroloom.operators.release_tables import element_ancestry
+from macroloom.operators.release_tables import element_ancestry, labelled_elements
 from macroloom.operators.tags import having_tags
 from macroloom.operators.vintages import current_rows
 from macroloom.operators.winners import latest_per_key
 from macroloom.options import DateLike, Terms, as_count, as_date, as_terms
+from macroloom.sources.output import Output
 from macroloom.sources.tables import Landed
 
 
@@ -73,6 +74,26 @@ def release_table_values(
     )
 
 
+def release_table_outlines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write every whole release table, in printing order, to ``release_table_outlines``.
+
+    ``position`` counts the lines of a table from its top, and a line's subtree runs from there to
+    its ``last_position``. So any part of a table, however deep, is one range of the sorted files.
+    Tops and cycles are treated as by ``release_table_values``.
+    """
+    labelled = labelled_elements(Landed(spark, data_dir)["release_elements"])
+    tops = labelled.where("depth = 1 AND NOT on_cycle")
+    starts = tops.select("top_id", (F.col("position") - 1).alias("before"))
+    places = ((F.col(name) - F.col("before")).alias(name) for name in ("position", "last_position"))
+    lines = lookup_join(labelled, starts, ["top_id"], spread_by="element_id").select(
+        "release_id", "element_id", "top_id", *places, "depth", "name", "series_id"
+    )
+    table = Output(spark, output_dir).table("release_table_outlines")
+    return table.replace(lines.orderBy("release_id", "top_id", "position")).read()
+
+
 def source_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources publish which releases, with the number of series behind each pair."""
     landed = Landed(spark, data_dir)

@@ -19,13 +19,15 @@ from macroloom.plans.serving.maps import (
     serve_shape_files,
 )
 from macroloom.plans.serving.observations import serve_observation_requests
+from macroloom.plans.serving.records import serve_archive_records
 from macroloom.plans.serving.releases import (
     serve_bulk_requests,
     serve_release_dates,
     serve_release_observations,
     serve_release_tables,
+    serve_stored_pages,
 )
-from macroloom.plans.serving.search import serve_id_search, serve_text_search
+from macroloom.plans.serving.search import serve_id_search, serve_indexed_search, serve_text_search
 from macroloom.plans.serving.tags import (
     serve_related_tags,
     serve_search_tags,
@@ -54,6 +56,7 @@ __all__ = [
     "serve_release_tables",
     "serve_release_dates",
     "serve_release_observations",
+    "serve_stored_pages",
     "serve_bulk_requests",
     "serve_tag_series",
     "serve_related_tags",
@@ -62,6 +65,7 @@ __all__ = [
     "serve_tag_listings",
     "serve_tag_drilldowns",
     "serve_text_search",
+    "serve_indexed_search",
     "serve_id_search",
     "serve_map_series",
     "serve_regional_requests",
@@ -69,4 +73,5 @@ __all__ = [
     "serve_shape_files",
     "serve_archive_requests",
     "serve_archive_listings",
+    "serve_archive_records",
 ]

@@ -8,6 +8,7 @@ from macroloom.functions.parameters import WHOLE_NUMBER, one_of
 from macroloom.functions.parsing import has_form
 from macroloom.operators import archive, serving
 from macroloom.operators.endpoints import Endpoint
+from macroloom.operators.forest import descendants
 from macroloom.operators.joins import lookup_join
 from macroloom.operators.ranking import number_rows
 from macroloom.operators.unions import union_all
@@ -52,8 +53,8 @@ def serve_archive_requests(
     calls = landed["request_log"].where(F.col("service") == "archive")
     accepted = ARCHIVE_REQUEST.admit(calls, output, "archive_requests")
     records = landed["archive_records"]
-    contents = archive.contents(records)
-    lists = _browsing_lists(records, contents) + _listings(records, contents)
+    contents = archive.labelled_contents(records)
+    lists = _browsing_lists(records, contents) + _listings(records, contents, accepted)
     return _pages(accepted, lists, archive.PAGE_SIZE).select(
         "request_id", "position", "entry_id", "name", F.col("group_size").alias("entry_count")
     )
@@ -72,7 +73,7 @@ def serve_archive_listings(
     calls = landed["listing_log"].where(has_form(F.col("endpoint"), _LISTING_PATHS))
     accepted = LISTING_REQUEST.admit(calls, output, "archive_listings")
     records = landed["archive_records"]
-    lists = _listings(records, archive.contents(records))
+    lists = _listings(records, archive.labelled_contents(records), accepted)
     pages = _pages(accepted.withColumn("role", F.lit(_ANY_ROLE)), lists, serving.LIST_LIMIT)
     named = pages.withColumnsRenamed({"group_size": "match_count", "name": "label"})
     return named.select("request_id", "entry_id", "position", "match_count", "label")
@@ -115,20 +116,28 @@ def _browsing_lists(records: DataFrame, contents: DataFrame) -> list[DataFrame]:
         _record_entries(items, F.format_string("/title/%d/items", "parent_id"), F.col("seq")),
         _record_entries(credits, F.format_string("/author/%d/records?%s", "author_id", "role")),
         _record_entries(archive.records_of_type(records, "timeline"), F.lit("/timeline")),
-        _entries(contents, contents_path, "toc_id", "title", F.col("numbers")),
+        _record_entries(contents, contents_path, F.col("position")),
         _entries(subjects, subject_path, "subject_id", "subject_label"),
     ]
 
 
-def _listings(records: DataFrame, contents: DataFrame) -> list[DataFrame]:
+def _listings(records: DataFrame, contents: DataFrame, accepted: DataFrame) -> list[DataFrame]:
     authors = archive.authors(archive.name_entries(records))
     indexed = archive.subject_entries(records.withColumn("title", archive.main_title()), "title")
     subject_path = lookup(_SUBJECT_PATHS, F.col("subject_kind"))
     events, day = archive.events_of_timelines(records), F.unix_date("event_date")
-    sections = contents.withColumn("top", F.explode("path_ids"))
+    sections = _asked_sections(contents, accepted)
     return [
         _entries(authors, F.lit("/author"), "author_id", "author_name"),
         _record_entries(indexed, F.format_string("%s/%d/records", subject_path, "subject_id")),
         _record_entries(events, F.format_string("/timeline/%d/events", "parent_id"), day),
-        _entries(sections, F.format_string("/toc/%d", "top"), "toc_id", "title", F.col("numbers")),
+        _record_entries(sections, F.format_string("/toc/%d", "above_id"), F.col("position")),
     ]
+
+
+def _asked_sections(contents: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Every contents entry that a request names, as ``above_id``, with itself and all below it."""
+    number = F.regexp_extract("endpoint", r"\A/toc/(\d+)\z", 1).try_cast("bigint")
+    asked = accepted.select(number.alias("above_id")).distinct()
+    heads = contents.withColumn("above_id", F.col("record_id")).join(asked, "above_id", "semi")
+    return heads.unionByName(descendants(heads, contents, "record_id", "parent_id"))

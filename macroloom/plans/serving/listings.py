@@ -18,7 +18,7 @@ from macroloom.plans.serving.tags import by_tags
 from macroloom.sources.output import Output
 from macroloom.sources.tables import Landed
 
-_LISTING_OPTIONS = {
+LISTING_OPTIONS = {
     "filter_variable": one_of(catalog.FILTER_VARIABLES),
     "filter_value": TEXT,
     "tag_names": TAG_LIST,
@@ -30,7 +30,7 @@ _LISTING_OPTIONS = {
 CATEGORY_SERIES_REQUEST = Endpoint(
     "/category/series",
     required={"category_id": WHOLE_NUMBER},
-    optional=_LISTING_OPTIONS,
+    optional=LISTING_OPTIONS,
     defaults={
         "tag_names": [],
         "exclude_tag_names": [],
@@ -42,7 +42,7 @@ RELEASE_SERIES_REQUEST = replace(
     CATEGORY_SERIES_REQUEST,
     path="/release/series",
     required={"release_id": WHOLE_NUMBER},
-    optional=_LISTING_OPTIONS | REAL_TIME,
+    optional=LISTING_OPTIONS | REAL_TIME,
 )
 UPDATES_REQUEST = Endpoint(
     "/series/updates",
@@ -96,14 +96,16 @@ def _series_pages(landed: Landed, accepted: DataFrame, members: DataFrame, owner
     matches = (
         Matches(questions, union_all(series_traits), dated)
         .series(catalog.typed_catalog(listed).select(*catalog.SERIES_ORDERS))
-        .select("question", "reach", "series_id", *_sort_columns())
+        .select("question", "reach", "series_id", *series_sort_columns())
     )
     pages = serving.answer_in_pages(requests, matches, serving.as_requested("series_id"))
     return pages.select("request_id", "series_id", "position")
 
 
-def _sort_columns() -> list[Column]:
+def series_sort_columns(**further: Column) -> list[Column]:
+    """``serving.sort_columns`` for the orders of typed series records, and by further numbers."""
     numbers = {
+        **further,
         **{name: F.col(name) for name in catalog.NUMBER_ORDERS},
         **{name: F.unix_date(name) for name in catalog.DATE_ORDERS},
         "last_updated": epoch_micros(F.col("last_updated")),

@@ -10,12 +10,14 @@ from macroloom.functions.periods import OPEN_END, OPEN_START
 from macroloom.operators import paging, serving
 from macroloom.operators.catalog import schedule_with_data
 from macroloom.operators.endpoints import REAL_TIME, SORTED_PAGING, Endpoint
-from macroloom.operators.joins import FAN_OUT_ROWS, lookup_join, salted_join
-from macroloom.operators.release_tables import element_ancestry, elements_below
+from macroloom.operators.joins import lookup_join, salted_join
+from macroloom.operators.release_dates import DATE_FACTS, date_pages, release_scope
+from macroloom.operators.release_tables import elements_below, labelled_elements
 from macroloom.operators.serving import LIST_LIMIT, OBSERVATION_LIMIT
-from macroloom.operators.unions import union_all
 from macroloom.operators.vintages import OBSERVATION, PERIOD, current_rows, of_series, validity
+from macroloom.plans.ingest.bulk import build_release_store
 from macroloom.sources.output import Output
+from macroloom.sources.release_store import ReleaseStore
 from macroloom.sources.scratch import materialize, materialize_for_join
 from macroloom.sources.tables import Landed
 
@@ -50,6 +52,7 @@ RELEASE_DATES_REQUEST = Endpoint(
 # Dates in a page when a request for one release gives no limit.
 RELEASE_DATE_LIMIT = 10_000
 
+_PAGE_ROW = (*OBSERVATION, "release_id", "position", "value", "has_more", "next_cursor")
 _DESCRIPTION = ("title", "frequency", "units", "seasonal_adjustment", "last_updated", "notes")
 
 
@@ -57,7 +60,7 @@ def serve_release_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for all lines of a release table below an element, to any depth.
 
     On request the lines carry their series' current value on a date, or else on its latest date.
-    Only the asked releases are walked, and only the series on such lines are read.
+    Only the asked releases are labelled, and only the series on such lines are read.
     """
     landed = Landed(spark, data_dir)
     accepted = RELEASE_TABLE_REQUEST.read(landed["request_log"]).accepted.select(
@@ -68,7 +71,8 @@ def serve_release_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("include_observation_values"), F.struct("observation_date")).alias("asked"),
     )
     requests, questions = serving.pose(accepted, "release_id", "above_id", "asked")
-    below = elements_below(element_ancestry(_of_releases(landed["release_elements"], questions)))
+    labelled = labelled_elements(_of_releases(landed["release_elements"], questions))
+    below = elements_below(questions, labelled)
     lines = materialize(salted_join(below, questions, ["release_id", "above_id"], "element_id"))
     key = ["series_id", "asked"]
     valued = lines.dropna(subset=key)
@@ -128,22 +132,41 @@ def serve_release_observations(
     described = paging.page_rows(pages, rows).join(descriptions, "series_id")
     answers = serving.hand_out(requests, described).select(
         "request_id.*",
-        *OBSERVATION,
-        *("release_id", "position", "value", "has_more", "next_cursor"),
+        *_PAGE_ROW,
         *descriptions.columns[1:],
     )
     stored = output.table("release_observation_pages").replace(answers).read()
     return stored.drop(*descriptions.columns[1:])
 
 
+def serve_stored_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer the bulk requests of both logs from the release store, reading only their files.
+
+    The pages are those of ``serve_release_observations``, as of the last ``build_release_store``,
+    which is run first if the output folder has no store. The landed observations are not read.
+    Refused requests are written to ``quarantine/stored_pages``.
+    """
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    if not ReleaseStore.exists(output):
+        build_release_store(spark, data_dir, output.path)
+    accepted = _admit_from_both_logs(BULK_PAGE_REQUEST, landed, output, "stored_pages")
+    requests, questions = _pose_pages(accepted, LIST_LIMIT)
+    pages = serving.hand_out(requests, ReleaseStore(output).pages(questions))
+    return pages.select("request_id.*", *_PAGE_ROW)
+
+
+def _pose_pages(accepted: DataFrame, default_limit: int) -> tuple[DataFrame, DataFrame]:
+    sized = accepted.withColumn("size", serving.page_size(default_limit))
+    return serving.pose(sized, "release_id", "next_cursor", "size")
+
+
 def _admit_from_both_logs(
     endpoint: Endpoint, landed: Landed, output: Output, name: str
 ) -> DataFrame:
     """The accepted requests. Each log counts its own ids, so ``request_id`` also names the log."""
-    logs = union_all(
-        landed[log].withColumn("source_table", F.lit(log)) for log in ("request_log", "listing_log")
-    )
-    accepted = endpoint.admit(logs, output, name)
+    accepted = endpoint.admit(landed.both_logs(), output, name)
     return accepted.withColumn("request_id", F.struct("source_table", "request_id"))
 
 
@@ -151,8 +174,7 @@ def _first_pages(
     landed: Landed, accepted: DataFrame, default_limit: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The posed bulk requests, each question's first page, and the asked releases' rows."""
-    sized = accepted.withColumn("size", serving.page_size(default_limit))
-    requests, questions = serving.pose(sized, "release_id", "next_cursor", "size")
+    requests, questions = _pose_pages(accepted, default_limit)
     members = _of_releases(landed["series_catalog"], questions)
     histories = paging.release_histories(landed["observations"], members)
     return requests, paging.locate_cursors(questions, histories), paging.numbered_rows(histories)
@@ -173,46 +195,18 @@ def serve_release_dates(
     of_one = F.col("endpoint") == "/release/dates"
     new_year = F.trunc(F.col("requested_at").cast("date"), "year")
     options = {
-        # A struct with a null id stands for all releases.
-        "scope": F.struct(F.when(of_one, F.col("release_id")).alias("id")),
+        "scope": release_scope(F.when(of_one, F.col("release_id"))),
         "without_data": F.col("include_releases_dates_with_no_data"),
         "realtime_start": F.coalesce("realtime_start", F.when(of_one, OPEN_START), new_year),
         "sort_order": F.coalesce("sort_order", F.when(of_one, "asc"), F.lit("desc")),
     }
     limit = F.coalesce(F.nullifzero("limit"), F.when(of_one, RELEASE_DATE_LIMIT))
-    requests, questions = serving.pose_paged(
-        accepted.withColumns(options | {"limit": limit}), *options, "realtime_end", "order_by"
-    )
-    texts = {"release_name": F.col("release_name")}
-    numbers = {
-        "release_id": F.col("release_id"),
-        "release_date": F.unix_date("release_date"),
-        **{name: F.unix_date(f"validity.{name}") for name in PERIOD},
-    }
-    facts = ("release_id", "release_date", "release_name", "has_data")
-    matches = _dates_for(questions, landed).select(
-        "question", "reach", *facts, *serving.sort_columns(texts, numbers)
-    )
-    counts = matches.groupBy("question").agg(F.count("*").alias("match_count"))
-    order = [*serving.as_requested("release_id"), "release_date"]
-    pages = serving.answer_in_pages(requests, matches, order)
-    counted = lookup_join(pages, counts, ["question"], spread_by="request_id")
-    return counted.select("request_id.*", *facts, "position", "match_count")
-
-
-def _dates_for(questions: DataFrame, landed: Landed) -> DataFrame:
-    """Each question with its release dates. It meets only the years that its period touches."""
-    releases, day, year = landed["releases"], F.col("release_date"), F.col("year")
-    scopes = F.array(*(F.struct(id_.alias("id")) for id_ in (F.col("release_id"), F.lit(None))))
-    calendar = materialize(
-        schedule_with_data(releases, landed["series_catalog"], landed["observations"])
-        .join(releases.select("release_id", validity()), "release_id")
-        .select("*", F.year(day).alias("year"), F.explode(scopes).alias("scope"))
-    )
-    years = calendar.select("scope", year).distinct()
-    probes = lookup_join(questions, years, ["scope"], spread_by="question").where(
-        year.between(*map(F.year, PERIOD))
-    )
-    return salted_join(probes, calendar, years.columns, "question", per_salt=FAN_OUT_ROWS).where(
-        day.between(*map(F.col, PERIOD)) & (F.col("has_data") | F.col("without_data"))
+    requests, questions = serving.pose(
+        serving.with_page(accepted.withColumns(options | {"limit": limit})),
+        *(*options, "realtime_end", "order_by", "first_position", "last_position"),
     )
+    releases = landed["releases"]
+    schedule = schedule_with_data(releases, landed["series_catalog"], landed["observations"])
+    calendar = schedule.join(releases.select("release_id", validity()), "release_id")
+    pages = serving.hand_out(requests, date_pages(questions, calendar))
+    return pages.select("request_id.*", *DATE_FACTS, "position", "match_count")

@@ -1,19 +1,39 @@
 """Searches of the series catalogue."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.parameters import TEXT, one_of
 from macroloom.functions.text import words
 from macroloom.operators import serving
-from macroloom.operators.endpoints import PAGING, Endpoint
+from macroloom.operators.catalog import FILTER_VARIABLES, SERIES_ORDERS
+from macroloom.operators.endpoints import PAGING, REAL_TIME, Endpoint
 from macroloom.operators.ranking import number_rows
 from macroloom.operators.search import (
     SEARCH_TYPES,
     by_search_rank,
+    leading_hits,
     leading_text_hits,
     wildcard_hits,
 )
+from macroloom.operators.selections import (
+    SELECTION,
+    Matches,
+    trait,
+    traits,
+    traits_in,
+    with_selection,
+)
+from macroloom.operators.unions import union_all
+from macroloom.operators.vintages import PERIOD
+from macroloom.plans.serving.listings import LISTING_OPTIONS, series_sort_columns
+from macroloom.plans.serving.tags import by_tags
+from macroloom.sources.output import Output
+from macroloom.sources.scratch import materialize
+from macroloom.sources.search_index import SearchIndex
+from macroloom.sources.series_records import merge_series_records, stored_series_records
 from macroloom.sources.tables import Landed
 
 SEARCH_REQUEST = Endpoint(
@@ -22,6 +42,20 @@ SEARCH_REQUEST = Endpoint(
     optional={"search_type": one_of(SEARCH_TYPES), **PAGING},
     defaults={"search_type": "full_text"},
 )
+INDEXED_SEARCH_REQUEST = replace(
+    SEARCH_REQUEST,
+    optional={
+        **SEARCH_REQUEST.optional,
+        **LISTING_OPTIONS,
+        **REAL_TIME,
+        "order_by": one_of(["search_rank", *SERIES_ORDERS]),
+    },
+    defaults={
+        **SEARCH_REQUEST.defaults,
+        **dict.fromkeys(("tag_names", "exclude_tag_names"), []),
+        "order_by": "search_rank",
+    },
+)
 
 
 def _searches(landed: Landed, search_type: str) -> DataFrame:
@@ -52,3 +86,70 @@ def serve_id_search(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = wildcard_hits(patterns, titles, "series_id").withColumnRenamed("pattern", "question")
     pages = serving.hand_out_pages(requests, number_rows(hits, ["question"], ["series_id"]))
     return pages.join(titles, "series_id").select("request_id", "series_id", "title", "position")
+
+
+def serve_indexed_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer full-text searches of titles, units, notes and tags from the stored word index.
+
+    A search may have its own filter, tags, real-time period, order and page. ``search_rank``, the
+    default, is by matched words and then popularity and runs downwards unless asked otherwise; the
+    other orders run upwards. Only the asked words' postings are read. The index is that of
+    ``update_search_index``, and is built first if the output folder has none. Refused requests are
+    written to ``quarantine/indexed_search``.
+    """
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    index, tags = SearchIndex(output), landed["series_tags"]
+    if not index.table.exists():
+        responses = landed["api_responses"]
+        index.update(merge_series_records(landed["series_catalog"], responses, output), tags)
+    accepted = INDEXED_SEARCH_REQUEST.admit(landed["request_log"], output, "indexed_search")
+    direction = F.when(F.col("order_by") == "search_rank", "desc").otherwise("asc")
+    searches = accepted.where(F.col("search_type") == "full_text").withColumns(
+        {"words": words(F.col("search_text")), "sort_order": F.coalesce("sort_order", direction)}
+    )
+    attribute = trait(F.col("filter_variable"), F.col("filter_value"))
+    selected = with_selection(searches, any_of=traits("word", "words"), **by_tags(attribute))
+    requests, questions = serving.pose_paged(
+        selected, *SELECTION, "words", "order_by", "sort_order"
+    )
+    postings = index.postings(questions.select(F.explode("words").alias("word")))
+    hits = _indexed_hits(questions, postings, stored_series_records(output), tags)
+    pages = serving.answer_in_pages(requests, hits, serving.as_requested("series_id"))
+    return pages.select("request_id", "series_id", "matched_words", "position")
+
+
+def _indexed_hits(
+    questions: DataFrame, postings: DataFrame, records: DataFrame, tags: DataFrame
+) -> DataFrame:
+    """The hits that can reach each question's pages, with their sort columns.
+
+    Most searches want just the best hits, and meet only the leading postings of their words. Any
+    hit may come first under a filter or another order, so those searches are made selections.
+    """
+    postings = materialize(postings.select("series_id", "word"))
+    held = postings.groupBy("series_id").agg(F.collect_list("word").alias("held"))
+    facts = materialize(records.select(*SERIES_ORDERS).join(held, "series_id"))
+    is_plain = (
+        F.expr("order_by = 'search_rank' AND sort_order = 'desc'")
+        & (F.size("all_of") + F.size("none_of") == 0)
+        & F.coalesce(*PERIOD).isNull()
+    )
+    popular = postings.join(facts.select("series_id", "popularity"), "series_id")
+    series_traits = [
+        traits_in(postings, "word"),
+        traits_in(facts, *FILTER_VARIABLES),
+        traits_in(tags, "tag_name"),
+    ]
+    selected = Matches(questions.where(~is_plain), union_all(series_traits), facts).series(facts)
+    matched = F.size(F.array_intersect("held", "words"))
+    # Popularity is a 32-bit number, and an unknown one ranks lowest.
+    rank = F.col("matched_words") * 2**33 + F.coalesce("popularity", F.lit(-(2**32)))
+    sort_columns = series_sort_columns(search_rank=rank)
+    return (
+        leading_hits(questions.where(is_plain), popular, "question")
+        .withColumns({"order_by": F.lit("search_rank"), "sort_order": F.lit("desc")})
+        .unionByName(selected.withColumn("matched_words", matched), allowMissingColumns=True)
+        .select("question", "reach", "series_id", "matched_words", *sort_columns)
+    )
