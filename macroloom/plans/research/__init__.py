@@ -8,9 +8,11 @@ from macroloom.plans.research.indices import (
 )
 from macroloom.plans.research.nowcast import mixed_frequency_nowcast
 from macroloom.plans.research.pooled import pooled_growth_forecast, revision_forecast
+from macroloom.plans.research.strategy import surprise_strategy_backtest
 
 __all__ = [
     "surprise_index",
+    "surprise_strategy_backtest",
     "common_factor_index",
     "correlated_series_approx",
     "realtime_forecast_backtest",

@@ -2,6 +2,7 @@
 
 from macroloom.plans.series.panels import aligned_panel, correlation_matrix, rate_spreads
 from macroloom.plans.series.reports import indicator_dashboard, monthly_growth_report
+from macroloom.plans.series.sectors import sector_dashboard
 from macroloom.plans.series.transforms import (
     normalize_series,
     resample_calendar,
@@ -13,6 +14,7 @@ from macroloom.plans.series.transforms import (
 __all__ = [
     "monthly_growth_report",
     "indicator_dashboard",
+    "sector_dashboard",
     "units_period_changes",
     "units_year_ago",
     "resample_calendar",
