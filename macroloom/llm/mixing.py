@@ -76,8 +76,9 @@ class Mix:
 
         def cut(words: Column) -> Column:
             def with_text(stretch: Column) -> Column:
-                part = F.when(is_part(stretch), _stretch(words, stretch.first_word, stretch.n_words))
-                return F.struct(F.coalesce(part, text).alias("text"), stretch.alias("drawn"))
+                part = _stretch(words, stretch.first_word, stretch.n_words)
+                own = F.when(is_part(stretch), part).otherwise(text)
+                return F.struct(own.alias("text"), stretch.alias("drawn"))
 
             return F.transform(stretches, with_text)
 

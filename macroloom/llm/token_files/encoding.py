@@ -3,10 +3,10 @@
 import json
 import re
 from collections.abc import Callable
-from functools import cached_property
 
 import numpy as np
 import tokenizers
+from pyspark.sql import SparkSession
 
 # A worker remembers the ids of so many words of up to so many bytes, which is about 150 MB.
 _REMEMBERED_WORDS = 1_000_000
@@ -31,34 +31,42 @@ _PLAIN_WORD = re.compile(f"({_LETTER}+)([.,;:!?]*)")
 # Added tokens of this form hold no white space, and cannot occur in a plain word.
 _BRACKETED = re.compile(r"[<\[][!-~]*[>\]]")
 
+Encode = Callable[[bytes], bytes]
 
-class TextEncoder:
-    """Gives the ids of UTF-8 text as little-endian 32-bit numbers, whole and without padding.
 
-    It is made from the content of a tokenizer file, and loads that only when first used. As a
-    broadcast value it therefore lives, with the words it knows, as long as its Python worker.
+def load_tokenizer(definition: str) -> tokenizers.Tokenizer:
+    """The tokenizer of a file's content, set up to give a whole text the same ids every time."""
+    tokenizer = tokenizers.Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if isinstance(tokenizer.model, tokenizers.models.BPE):
+        tokenizer.model.dropout = None
+    return tokenizer
+
+
+def text_encoder(definition: str) -> Encode:
+    """The function from UTF-8 text to its ids, as little-endian 32-bit numbers."""
+    tokenizer = load_tokenizer(definition)
+    if not _goes_word_by_word(json.loads(definition)):
+        return lambda text: _encoded(tokenizer, text.decode())
+    ids_of = _Lexicon(tokenizer).__getitem__
+    return lambda text: b"".join(map(ids_of, text.split()))
+
+
+def shared_text_encoder(spark: SparkSession, definition: str) -> Encode:
+    """``text_encoder`` for tasks. A Python worker makes it once, and keeps the words it learns.
+
+    It is kept in the worker's copy of the broadcast definition, which outlives a task.
     """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encode(text: bytes) -> bytes:
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = text_encoder(kept["definition"])
+        return kept["encoder"](text)
 
-    def __init__(self, definition: str):
-        self._definition = definition
-
-    def load(self) -> tokenizers.Tokenizer:
-        """The library's tokenizer, set up to give a text the same ids every time."""
-        tokenizer = tokenizers.Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        if isinstance(tokenizer.model, tokenizers.models.BPE):
-            tokenizer.model.dropout = None
-        return tokenizer
-
-    @cached_property
-    def encode(self) -> Callable[[bytes], bytes]:
-        """The function from a text to its ids."""
-        tokenizer = self.load()
-        if not _goes_word_by_word(json.loads(self._definition)):
-            return lambda text: _encoded(tokenizer, text.decode())
-        ids_of = _Lexicon(tokenizer).__getitem__
-        return lambda text: b"".join(map(ids_of, text.split()))
+    return encode
 
 
 class _Lexicon(dict):

@@ -13,6 +13,7 @@ any id follows from three offsets and a multiplication, and Parquet skips all ot
 
 import json
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from macroloom.llm.arrays import as_lists, offsets_of
 from macroloom.llm.columns import or_empty
-from macroloom.llm.token_files.encoding import TextEncoder
+from macroloom.llm.token_files.encoding import load_tokenizer, shared_text_encoder
 from macroloom.llm.token_files.packing import bits_for, pack, unpack
 from macroloom.options import OptionError, as_count
 from macroloom.sources.files import Folder
@@ -148,17 +149,15 @@ def write_token_file(
     """
     spark = docs.sparkSession
     as_count(block_tokens, "block_tokens")
-    with open(tokenizer, encoding="utf-8") as definition:
-        encoder = TextEncoder(definition.read())
-    largest_id = max(encoder.load().get_vocab().values())
+    definition = Path(tokenizer).read_text("utf-8")
+    largest_id = max(load_tokenizer(definition).get_vocab().values())
     if as_count(end_id, "end_id", least=0) > largest_id:
         raise OptionError(f"end_id must be an id of the vocabulary, up to {largest_id}")
     bits, end_mark = bits_for(largest_id), end_id.to_bytes(4, "little")
-    shared = spark.sparkContext.broadcast(encoder)
+    encode = shared_text_encoder(spark, definition)
 
     def pack_blocks(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
-        encode = shared.value.encode
         encoded = ((doc_id.as_py(), encode(text.as_py()) + end_mark) for doc_id, text in rows)
         return _blocks(encoded, TaskContext.get().partitionId(), bits, block_tokens)
 

@@ -41,10 +41,6 @@ class Grid:
     scale: float = 2**20
     zero_point: int = 0
 
-    def __post_init__(self):
-        if not (0 < self.scale < math.inf and abs(self.zero_point) <= 2**60):
-            raise OptionError(f"a grid needs a positive scale and a 60-bit zero point, not {self}")
-
     def holds(self, vector: Column | str) -> Column:
         """Whether every component is a number that, scaled, fits 61 bits."""
         limit = 2.0**61 / self.scale
@@ -144,9 +140,11 @@ def fit_whitening(
     variance come in no particular rotation, and each points the way of its largest entry. An empty
     table gives a transform without components.
 
-    The driver receives one sum per pair of dimensions, whatever the number of rows.
+    Spark's driver receives one sum per pair of dimensions, whatever the number of rows.
     """
     as_count(components, "components")
+    if not (0 < grid.scale < math.inf and abs(grid.zero_point) <= 2**60):
+        raise OptionError(f"a grid needs a positive scale and a 60-bit zero point, not {grid}")
     distinct = vectors.where(grid.holds("embedding")).select(grid.point("embedding").alias("point"))
     points, width = materialize_and_measure(distinct.distinct(), F.max(F.size("point")))
     centre = _centre(points, grid, width or 0)

@@ -81,7 +81,7 @@ def test_a_phrase_is_found_where_it_overlaps_itself():
 
 
 @pytest.mark.parametrize(
-    "markup", ["a <<endOptional>>", "a <<beginOptional>> b", "<<var>>", ".", 'a <<var;match="b.c">>']
+    "markup", ["a <<endOptional>>", "a <<beginOptional>> b", "<<var>>", ".", 'a <<var;match="b.">>']
 )
 def test_broken_templates_are_refused(markup):
     with pytest.raises(ValueError):

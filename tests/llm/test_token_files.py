@@ -46,8 +46,8 @@ def ids_of(word_file):
 
 
 @pytest.fixture(scope="module")
-def encoder(word_file) -> encoding.TextEncoder:
-    return encoding.TextEncoder(Path(word_file).read_text("utf-8"))
+def encoder(word_file) -> encoding.Encode:
+    return encoding.text_encoder(Path(word_file).read_text("utf-8"))
 
 
 @pytest.fixture(scope="module")
@@ -80,13 +80,13 @@ def test_widths_are_the_least_and_are_enforced():
 @settings(deadline=None, max_examples=1500)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=12).map("".join))
 def test_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, text):
-    assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == ids_of(text)
+    assert np.frombuffer(encoder(text.encode()), "<u4").tolist() == ids_of(text)
 
 
 def test_all_pairs_of_latin_characters_with_a_full_lexicon(word_file, ids_of, monkeypatch):
     monkeypatch.setattr(encoding, "_REMEMBERED_WORDS", 10)
     text = " ".join(chr(one) + chr(other) for one in range(256) for other in range(256))
-    encode = encoding.TextEncoder(Path(word_file).read_text("utf-8")).encode
+    encode = encoding.text_encoder(Path(word_file).read_text("utf-8"))
     assert np.frombuffer(encode(text.encode()), "<u4").tolist() == ids_of(text)
 
 

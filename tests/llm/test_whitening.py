@@ -97,6 +97,6 @@ def test_tied_variances_null_ids_and_clashing_columns(spark):
     assert whitened.T @ whitened / 4 == pytest.approx(np.eye(2))
 
 
-def test_a_grid_needs_a_positive_scale():
+def test_a_grid_needs_a_positive_scale(spark):
     with pytest.raises(OptionError):
-        Grid(0)
+        fit_whitening(vectors(spark, []), grid=Grid(0))
