@@ -57,6 +57,35 @@ def with_selection(requests: DataFrame, *further: str, **lists: Column) -> DataF
     return selected.withColumn("selection", digest(*SELECTION[1:], *further))
 
 
+class _BitmapIndex:
+    """The ``numbers`` of the series of some members, and the bitmap ``sets`` of each key over them.
+
+    The numbers have gaps only between partitions, and are fixed by being stored. With a catalogue
+    they have their ``validity``, and series of equal validity get neighbouring numbers.
+    """
+
+    def __init__(self, members: DataFrame, key: Sequence[str], catalog: DataFrame | None):
+        series = members.select("series_id").distinct()
+        if catalog is not None:
+            dated = catalog.select("series_id", validity())
+            series = series.join(dated, "series_id", "left").sortWithinPartitions("validity")
+        self.numbers, are_few = materialize_and_weigh(
+            series.withColumn("number", F.monotonically_increasing_id())
+        )
+        if are_few:
+            numbered = members.join(F.broadcast(self.numbers), "series_id")
+        else:
+            spread = members.withColumn("spread", F.xxhash64(*key))
+            numbered = salted_join(spread, self.numbers, ["series_id"], "spread")
+        self.sets, self._is_small = materialize_and_weigh(bitmaps.to_bitmaps(numbered, key))
+
+    def join(self, selections: DataFrame, sets: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Pair selections with some of the sets, which are broadcast if all measured small."""
+        if self._is_small:
+            return selections.join(F.broadcast(sets), list(on))
+        return salted_join(selections, sets, on, "selection", per_salt=FAN_OUT_ROWS)
+
+
 class Matches:
     """The series of ``series_traits`` that pass the selections of some questions.
 
@@ -67,15 +96,14 @@ class Matches:
         self, questions: DataFrame, series_traits: DataFrame, catalog: DataFrame | None = None
     ):
         self._questions, self._catalog = questions, catalog
-        mentioned = F.flatten(F.array_compact(F.array("all_of", "none_of", "any_of")))
-        asked = questions.select(F.explode(mentioned).alias("trait")).distinct()
+        asked = questions.select(F.explode(_mentioned()).alias("trait")).distinct()
         self._traits = lookup_join(series_traits, asked, ["trait"], spread_by="series_id")
 
     def series(self, facts: DataFrame) -> DataFrame:
         """Every question with the row of ``facts`` of each of its series that has one."""
-        numbers, index = self._index(self._traits, ["trait"])
-        members = bitmaps.to_members(self._selected(numbers, index), "selection")
-        known = numbers.select("series_id", "number").join(facts, "series_id")
+        index = _BitmapIndex(self._traits, ["trait"], self._catalog)
+        members = bitmaps.to_members(self._selected(index), "selection")
+        known = index.numbers.select("series_id", "number").join(facts, "series_id")
         described = lookup_join(members, known, ["number"], spread_by="selection").drop("number")
         asking = self._questions.drop(*SELECTION[1:])
         return lookup_join(described, asking, ["selection"], spread_by="series_id")
@@ -92,17 +120,17 @@ class Matches:
         """
         tags = series_tags.select("series_id", *on, "tag_name")
         both = self._traits.unionByName(tags, allowMissingColumns=True)
-        numbers, index = self._index(both, ["trait", *on, "tag_name"])
+        index = _BitmapIndex(both, ["trait", *on, "tag_name"], self._catalog)
         size, level, levels = F.col("size"), F.col("level"), F.lit(list(_LEVELS))
         own_level = F.array_max(F.filter(levels, lambda least: least * size <= bitmaps.BLOCK_SIZE))
-        selected = self._selected(numbers, index, *on).withColumn("level", own_level).drop("size")
-        tagged = index.dropna(subset="tag_name").withColumn("level", F.explode(levels))
+        selected = self._selected(index, *on).withColumn("level", own_level).drop("size")
+        tagged = index.sets.dropna(subset="tag_name").withColumn("level", F.explode(levels))
         shared = [*on, "level"]
         common = tagged.where(size >= level).select(
             *shared, "block", "tag_name", F.col("bitmap").alias("tagged")
         )
         by_bitmap = (
-            lookup_join(selected, common, [*shared, "block"], "selection", per_salt=FAN_OUT_ROWS)
+            index.join(selected, common, [*shared, "block"])
             .groupBy("selection", "tag_name")
             .agg(bitmaps.sum_of_shared("bitmap", "tagged").alias("series_count"))
         )
@@ -119,34 +147,14 @@ class Matches:
             .agg(F.sum("series_count").alias("series_count"))
         )
 
-    def _index(self, members: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """A ``number`` for every series of the members, and each key's bitmaps over those.
-
-        The numbers have gaps only between partitions, and are fixed by being stored. Series of
-        equal validity get neighbouring numbers.
-        """
-        series = members.select("series_id").distinct()
-        if self._catalog is not None:
-            dated = self._catalog.select("series_id", validity())
-            series = series.join(dated, "series_id", "left").sortWithinPartitions("validity")
-        numbers, is_small = materialize_and_weigh(
-            series.withColumn("number", F.monotonically_increasing_id())
-        )
-        if is_small:
-            numbered = members.join(F.broadcast(numbers), "series_id")
-        else:
-            spread = members.withColumn("spread", F.xxhash64(*key))
-            numbered = salted_join(spread, numbers, ["series_id"], "spread")
-        return numbers, materialize(bitmaps.to_bitmaps(numbered, key))
-
-    def _selected(self, numbers: DataFrame, index: DataFrame, *kept: str) -> DataFrame:
+    def _selected(self, index: _BitmapIndex, *kept: str) -> DataFrame:
         """The ``block``, ``bitmap`` and ``size`` rows of every ``selection``.
 
         A selection only visits the blocks with its rarest required trait or, if it requires none,
         with one of its alternatives. A trait that half of all series have is thus read whole only
         by selections that want nothing rarer.
         """
-        sets, name, rarest = index.dropna(subset="trait"), F.col("trait"), F.col("rarest")
+        sets, name, rarest = index.sets.dropna(subset="trait"), F.col("trait"), F.col("rarest")
         probes = (
             self._questions.withColumn("trait", F.explode_outer("all_of"))
             .join(sets.groupBy("trait").count(), "trait", "left")
@@ -154,12 +162,11 @@ class Matches:
             .agg(F.min_by("trait", F.struct("count", "trait")).alias("rarest"))
             .withColumn("trait", F.explode(F.nvl2(rarest, F.array(rarest), F.col("any_of"))))
         )
-        mentioned = F.flatten(F.array_compact(F.array("all_of", "none_of", "any_of")))
         # Without a required trait, each alternative in a block brings its own bitmap.
-        needed = F.nvl2(rarest, mentioned, F.array_append("none_of", name))
-        visits = lookup_join(
-            probes, sets.select("trait", "block"), ["trait"], "selection", per_salt=FAN_OUT_ROWS
-        ).withColumn("trait", F.explode(F.array_distinct(needed)))
+        needed = F.nvl2(rarest, _mentioned(), F.array_append("none_of", name))
+        place = ["trait", "block"]
+        visits = index.join(probes, sets.select(place), ["trait"])
+        asking = visits.withColumn("trait", F.explode(F.array_distinct(needed)))
 
         def of(listed: str) -> Column:
             return F.collect_list(F.when(F.array_contains(listed, name), F.col("bitmap")))
@@ -171,10 +178,9 @@ class Matches:
             bitmaps.intersection(F.concat(of("all_of"), F.array_compact(others))),
         )
         # Few rows stand for much work from here on, so adaptive execution must not merge them.
-        partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        place = ["trait", "block"]
+        partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         selected = (
-            lookup_join(visits, sets.select(*place, "bitmap"), place, spread_by="selection")
+            index.join(asking, sets.select(*place, "bitmap"), place)
             .repartition(partitions, "selection", "block")
             .groupBy(*SELECTION, *kept, "block")
             .agg(passing.alias("bitmap"))
@@ -186,6 +192,10 @@ class Matches:
         return stored.where(F.col("size") > 0)
 
 
+def _mentioned() -> Column:
+    return F.flatten(F.array_compact(F.array("all_of", "none_of", "any_of")))
+
+
 def _valid_only(selected: DataFrame, numbers: DataFrame) -> DataFrame:
     """Clear the bits of the series that are not valid in their selection's period."""
     validities = (

@@ -127,11 +127,13 @@ def test_tags_are_counted_from_far_fewer_rows_than_they_count(
     spark, catalogue, monkeypatch, broadcast_bytes
 ):
     monkeypatch.setattr(scratch, "BROADCAST_TEXT_BYTES", broadcast_bytes)
-    joins = joins_of_tags(monkeypatch, selections, "lookup_join")
+    by_series = joins_of_tags(monkeypatch, selections, "lookup_join")
+    by_bitmap = joins_of_tags(monkeypatch, selections._BitmapIndex, "join")
     questions, expected = posed(spark, SELECTIONS), catalogue.tag_counts(SELECTIONS)
     counts = Matches(questions, catalogue.traits, catalogue.listed).tag_counts(catalogue.tags)
     assert per_question(counts, questions) == expected
-    assert 0 < sum(joined.count() for joined in joins) < sum(row[2] for row in expected) / 5
+    rare, common = (joined.count() for joined in by_series + by_bitmap)
+    assert rare and common and rare + common < sum(row[2] for row in expected) / 5
 
 
 def test_selections_give_their_series(spark, catalogue):
