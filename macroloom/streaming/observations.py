@@ -12,7 +12,7 @@ from macroloom.operators.catalog import ids_of_frequency
 from macroloom.operators.timeseries import period_summary
 from macroloom.operators.vintages import OBSERVATION, VERSION, value_runs
 from macroloom.options import as_count
-from macroloom.sources.merging import KeepLastWrite, KeepLatest
+from macroloom.sources.merging import KeepLastWrite
 from macroloom.sources.output import BUCKETS, Output
 from macroloom.sources.scratch import materialize_and_weigh
 from macroloom.sources.tables import Landed
@@ -61,7 +61,7 @@ def stream_vintage_history(
 
     rows = Landed(spark, data_dir).stream("observations", files_per_batch)
     changes = rows.select(*VERSION, "row_id", to_number(F.col("value")).alias("value"))
-    touched = revised_histories(changes, "obs_date", KeepLatest(VERSION, ["row_id"]))
+    touched = revised_histories(changes, "obs_date", VERSION, ["row_id"])
     return run_into(history, Flow(touched, replace_periods, "_state", "update"), poll_seconds)
 
 
@@ -89,7 +89,7 @@ def stream_period_aggregates(
 
     arrivals = _daily_values(Landed(spark, data_dir), files_per_batch)
     dated = arrivals.withColumn("week_end", period_label(F.col("obs_date"), F.lit("w")))
-    touched = revised_histories(dated, "week_end", KeepLatest(OBSERVATION, _NEWEST_WORD))
+    touched = revised_histories(dated, "week_end", OBSERVATION, _NEWEST_WORD)
     stored = run_into(weeks, Flow(touched, replace_weeks, "_state", "update"), poll_seconds)
     return stored.where(F.col("value_count") > 0)
 

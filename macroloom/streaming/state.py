@@ -24,8 +24,6 @@ from pyspark.sql.streaming.stateful_processor import (
     TimerValues,
 )
 
-from macroloom.sources.merging import KeepLatest
-
 # Task code travels with its job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -38,14 +36,16 @@ _STATE_KEY = ["series_id", "span"]
 Batches = Iterator[pa.RecordBatch]
 
 
-def revised_histories(facts: DataFrame, day: str, rule: KeepLatest) -> DataFrame:
+def revised_histories(
+    facts: DataFrame, day: str, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """For every ``series_id`` and ``day`` that a batch touches, all facts that are known so far.
 
-    The ``rule`` says which facts replace each other; its key holds no nulls. A stretch of a series
-    to which a batch brings only repeated or outdated facts gives no rows.
+    Of the facts of one ``key``, which holds no nulls, the greatest in ``order`` stays. A stretch of
+    a series to which a batch brings only repeated or outdated facts gives no rows.
     """
     spanned = facts.withColumn("span", F.floor(F.unix_date(day) / _DAYS_PER_ENTRY))
-    return _through_state(spanned, _History(to_arrow_schema(facts.schema), rule, day))
+    return _through_state(spanned, _History(to_arrow_schema(facts.schema), key, order, day))
 
 
 def newest_facts(facts: DataFrame, instant: str, order: Sequence[str], count: str) -> DataFrame:
@@ -61,9 +61,9 @@ def newest_facts(facts: DataFrame, instant: str, order: Sequence[str], count: st
 class _Facts(StatefulProcessor):
     """Takes and gives parcels of facts. Subclasses say what a key's arrivals do to its state."""
 
-    def __init__(self, schema: pa.Schema, rule: KeepLatest):
+    def __init__(self, schema: pa.Schema, key: Sequence[str], order: Sequence[str]):
         self.schema = self.result_schema = schema
-        self._key, self._order = list(rule.key), list(rule.order)
+        self._key, self._order = list(key), list(order)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._known = handle.getValueState("known", "parcel binary")
@@ -102,8 +102,8 @@ class _Facts(StatefulProcessor):
 
 
 class _History(_Facts):
-    def __init__(self, schema: pa.Schema, rule: KeepLatest, day: str):
-        super().__init__(schema, rule)
+    def __init__(self, schema: pa.Schema, key: Sequence[str], order: Sequence[str], day: str):
+        super().__init__(schema, key, order)
         self._day = day
 
     def absorb(self, known: pa.Table, arrivals: Iterator[pa.Table]) -> tuple[pa.Table, pa.Table]:
@@ -115,10 +115,10 @@ class _History(_Facts):
 
 
 class _Newest(_Facts):
-    """Keeps the winning fact and, in a map by day, the instants seen. A batch reads only its days."""
+    """Keeps the winning fact and a map of the instants seen by day; a batch reads its own days."""
 
     def __init__(self, schema: pa.Schema, instant: str, order: Sequence[str], count: str):
-        super().__init__(schema, KeepLatest(["series_id", instant], order))
+        super().__init__(schema, ["series_id", instant], order)
         self.result_schema = schema.append(pa.field(count, pa.int64()))
         self._instant, self._count = instant, count
 

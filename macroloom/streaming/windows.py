@@ -77,7 +77,8 @@ class EventArchive:
     def add(self, events: DataFrame) -> None:
         """Append the events, sorted by time inside each file."""
         filed = events.withColumn("from_day", self._folder_of(F.unix_seconds("event_time")))
-        in_order = filed.hint("rebalance", "from_day").sortWithinPartitions("from_day", "event_time")
+        dealt = filed.hint("rebalance", "from_day")
+        in_order = dealt.sortWithinPartitions("from_day", "event_time")
         # Parquet keeps no statistics of Spark's timestamps, so they are stored as numbers.
         stored = in_order.withColumn("event_time", F.unix_micros("event_time"))
         stored.write.partitionBy("from_day").mode("append").parquet(self._path)
@@ -123,11 +124,16 @@ class WindowLedger:
     """
 
     def __init__(
-        self, output: Output, name: str, windows: Windows, delay: timedelta, days_per_folder: int = 1
+        self,
+        output: Output,
+        name: str,
+        windows: Windows,
+        delay: timedelta,
+        days_per_folder: int = 1,
     ):
         self.table = output.table(name, KeepLatest([*windows.name, "batch"], ["entry"]))
         self._archive = EventArchive(output, f"{name}_events", windows, days_per_folder)
-        self._clock = output.table(f"{name}_clock", KeepLatest(["batch"], ["newest"]))
+        self._clock = output.table(f"{name}_clock", KeepLatest(["batch"], ["watermark"]))
         self._windows, self._delay = windows, int(delay.total_seconds())
 
     def follow(self, events: DataFrame, poll_seconds: int | None) -> DataFrame:
@@ -152,14 +158,18 @@ class WindowLedger:
             entries = entries.unionByName(changed.withColumn("entry", F.lit(CORRECTED)))
         number = F.lit(batch).cast("bigint").alias("batch")
         self.table.upsert(entries.select("*", number).sortWithinPartitions("start"))
-        self._clock.upsert(events.agg(number, F.unix_seconds(F.max("event_time")).alias("newest")))
+        watermark = F.unix_seconds(F.max("event_time")) - self._delay
+        self._clock.upsert(events.agg(number, watermark.alias("watermark")))
 
     def _watermark(self, batch: int) -> int:
-        """The second up to which Spark closes windows in a batch, which earlier batches decide."""
+        """The second up to which Spark closes windows in a batch, which earlier batches decide.
+
+        Like Spark's own, it never goes back, even if a later run allows a longer delay.
+        """
         if not self._clock.exists():
             return 0
         earlier = self._clock.read(lambda part: part.where(F.col("batch") < batch))
-        return max(0, (earlier.agg(F.max("newest")).first()[0] or 0) - self._delay)
+        return max(0, earlier.agg(F.max("watermark")).first()[0] or 0)
 
     def _news(self, figures: DataFrame, batch: int) -> DataFrame:
         """The figures that differ from what earlier batches have entered."""

@@ -251,5 +251,8 @@ def test_a_late_call_can_fill_a_minute_that_closed_below_the_quota(spark, tmp_pa
     land(tmp_path, request_log=[archive_call(50, 660)])
     assert rows_of(streaming.stream_closed_quota_windows(spark, data_dir, tmp_path / "out")) == []
     land(tmp_path, request_log=[archive_call(0, 0), archive_call(51, 59)])
-    alerts = streaming.stream_closed_quota_windows(spark, data_dir, tmp_path / "out")
+    # Allowing more delay from now on does not open the minute again.
+    alerts = streaming.stream_closed_quota_windows(
+        spark, data_dir, tmp_path / "out", delay_seconds=9000
+    )
     assert rows_of(alerts) == [(1, "archive", NOON, 30, 0)]
