@@ -28,11 +28,10 @@ def payload_file_name(response: Mapping) -> str:
 
     Spark does not see empty files, so a response without a body should be saved as a blank.
     """
-    asked = {
-        name: value
-        for name, value in response.items()
-        if name not in ("kind", "payload") and value is not None
-    }
+    given = {name: value for name, value in response.items() if name not in ("kind", "payload")}
+    asked = {name: value for name, value in given.items() if value is not None}
+    if given.get("http_status", 200) is None:
+        asked["http_status"] = "none"
     return f"{response['kind']}/{urlencode(asked)}.json"
 
 

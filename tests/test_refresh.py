@@ -58,8 +58,8 @@ def stopping_before(monkeypatch, name: str, run) -> None:
 @pytest.mark.parametrize("job", [ingest.load_bulk_release, streaming.stream_collect_observations])
 def test_raw_files_load_to_the_same_rows_as_the_table(spark, odd_dir, tmp_path, job):
     rows = pq.read_table(f"{odd_dir}/api_responses.parquet").to_pylist()
-    unanswered = (row | {"http_status": row["http_status"] or 0} for row in rows)
-    data_dir = save_responses(tmp_path, *unanswered)
+    unanswered = observed(10**9, "S", m01="1") | {"http_status": None}
+    data_dir = save_responses(tmp_path, *rows, unanswered)
     assert assert_matches_sql(job(spark, data_dir), statement_for(job), odd_dir)
 
 
@@ -153,8 +153,8 @@ def test_the_index_follows_changed_series_and_searches_read_little(spark, tmp_pa
         ("tons", "B", 0, 1, 0, 0, 1),
     ]
     assert update() == first
-    renamed, stale = described(1, "A", 2025, title="Élm price"), described(2, "B", 2000, title="Ash")
-    land(tmp_path, api_responses=[renamed, stale])
+    stale = described(2, "B", 2000, title="Ash")
+    land(tmp_path, api_responses=[described(1, "A", 2025, title="Élm price"), stale])
     index = SearchIndex(Output(spark, tmp_path / "out"))
     stopping_before(monkeypatch, "search_index", update)
     assert rows_of(index.postings()) == [row[:-1] for row in first]
