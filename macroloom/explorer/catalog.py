@@ -50,7 +50,7 @@ class Series(DatedSelection):
         return self._ranked(text_hits(self.rows, text))
 
     def found_in(self, index: SearchIndex, text: str) -> Self:
-        """``search`` in titles, units, notes and tags, from only the words' postings in an index."""
+        """``search`` in titles, units, notes and tags, from the words' own postings only."""
         return self._ranked(self.rows.join(index.hits(text), "series_id"))
 
     def _ranked(self, hits: DataFrame) -> Self:

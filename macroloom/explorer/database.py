@@ -34,7 +34,7 @@ class Database:
         return Series.all(self.landed).with_ids(*ids)
 
     def indexed_search(self, text: str, index_dir: str) -> Series:
-        """The stored series with a word of the text, by the ``update_search_index`` of that folder."""
+        """The stored series with a word of the text, by the word index in an output folder."""
         output = Output(self.landed.spark, index_dir)
         records = Series(self.landed, stored_series_records(output))
         return records.found_in(SearchIndex(output), text)

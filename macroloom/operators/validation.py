@@ -15,7 +15,7 @@ ServiceRules = Mapping[str, Mapping[str, Rule]]
 
 
 def logged_requests(log: DataFrame, *kept: str) -> DataFrame:
-    """Each request once, with the ``kept`` columns and its ``parameters``, however deep, as a map."""
+    """Each request once, with the ``kept`` columns and a map of its ``parameters``."""
     once = log.select("request_id", *kept, "params").distinct()
     params = F.col("params")
     top_levels = shallow_json(F.when(may_be_too_deep(params), params))

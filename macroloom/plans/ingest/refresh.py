@@ -1,4 +1,4 @@
-"""The collector's runs from raw responses to what users read: published values and the word index."""
+"""The collector's runs from raw responses to published values and to the word index."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from macroloom.sources.tables import Landed
 
 PUBLISHED = "published_values"
 
-# A stored row has no place in the fetch order, so any fetched one wins but inherits what was stored.
+# A stored row has no place in the fetch order, so any fetched one wins, and inherits these two.
 _LAST_FETCHED = KeepLatest(
     OBSERVATION, [*FETCH_ORDER, "place"], greatest=["was_stored", "stored_value"]
 )

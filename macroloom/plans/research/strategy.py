@@ -18,7 +18,7 @@ NEUTRAL_INDEX = 1e-6
 def surprise_strategy_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: int = 90
 ) -> DataFrame:
-    """Hold every daily series long or short by the sign of the surprise index, and add up the gains.
+    """Hold every daily series long or short by the sign of the surprise index, and sum the gains.
 
     Prices are first releases. The exposure between two readings follows the last index published
     before the day of the earlier one. Gains are in the series' own units, without costs. The days
@@ -61,7 +61,7 @@ def surprise_strategy_backtest(
 
 
 def _signals(index: DataFrame) -> DataFrame:
-    """The signal for each day on which a position may be ``opened``. The calendar bounds the rows."""
+    """The signal for each day on which a position may be ``opened``; the calendar bounds them."""
     day, value = F.unix_date("release_day"), F.col("index_value")
     until = F.coalesce(F.lead(day).over(Window.partitionBy(F.lit(0)).orderBy(day)), day + 1)
     exposure = F.when(F.abs(value) > NEUTRAL_INDEX, F.signum(value).cast("int"))

@@ -4,7 +4,8 @@ WITH asked AS (
     FROM (SELECT *, 'request_log' AS source_table FROM request_log
           UNION ALL
           SELECT *, 'listing_log' FROM listing_log)
-    WHERE regexp_full_match(endpoint, '(?s)/(title|item|timeline|author|subject|theme)/[0-9]+(/.*)?')
+    WHERE regexp_full_match(endpoint,
+                            '(?s)/(title|item|timeline|author|subject|theme)/[0-9]+(/.*)?')
       AND entity_id IS NOT NULL),
 mentions AS (
     SELECT 'author' AS entity, e.author_id AS entity_id, e.name_part AS label, record_id

@@ -86,7 +86,8 @@ class Table:
         numbers = wanted.select(_bucket_of(state["layout"])).distinct().collect()
         held = {f"{_BUCKET}={number}" for (number,) in numbers}
         parts = {part: names for part, names in state["parts"].items() if part in held}
-        return self._read(state, parts, narrow or (lambda at: at.join(wanted, keys.columns, "semi")))
+        narrow = narrow or (lambda rows: rows.join(wanted, keys.columns, "semi"))
+        return self._read(state, parts, narrow)
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write brought."""

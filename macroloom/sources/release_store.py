@@ -50,7 +50,7 @@ class ReleaseStore:
 
     @classmethod
     def write(cls, output: Output, rows: DataFrame, rows_per_segment: int) -> Self:
-        """Store the rows of ``paging.numbered_rows``. Until that is done, the earlier store counts."""
+        """Store the rows of ``paging.numbered_rows``. Until then, the earlier store counts."""
         as_count(rows_per_segment, "rows_per_segment")
         path = output.new_version(_NAME)
         segment = quotient(F.col("position") - 1, rows_per_segment).alias("segment")
@@ -63,7 +63,8 @@ class ReleaseStore:
             F.count("*").alias("row_count"),
         )
         materialize(index).orderBy(_SEGMENT).write.parquet(f"{path}/index")
-        output.finish_version(path, _DESCRIPTION, json.dumps({"rows_per_segment": rows_per_segment}))
+        description = json.dumps({"rows_per_segment": rows_per_segment})
+        output.finish_version(path, _DESCRIPTION, description)
         return cls(output)
 
     def page(
@@ -92,7 +93,7 @@ class ReleaseStore:
         return rows.orderBy(OBSERVATION), next_row and next_row[0]
 
     def pages(self, questions: DataFrame) -> DataFrame:
-        """``paging.page_rows`` for questions with a ``release_id``, ``next_cursor`` and ``size``."""
+        """``paging.page_rows`` for questions of ``release_id``, ``next_cursor`` and ``size``."""
         located = self._located(questions)
         first, total = F.col("first_position"), F.col("rows_total")
         held = F.sequence(*map(self._segment_of, (first, F.least(first + F.col("size"), total))))
@@ -112,8 +113,8 @@ class ReleaseStore:
             .drop("earlier")
         )
         rows = self._segments_of(in_segments.where(F.col("segment") >= 0))
-        skipped = F.greatest("segment", F.lit(0)) * self._rows_per_segment + earlier
-        placed = _with_earlier(in_segments, rows, _SEGMENT).withColumn("first_position", skipped + 1)
+        first = F.greatest("segment", F.lit(0)) * self._rows_per_segment + earlier + 1
+        placed = _with_earlier(in_segments, rows, _SEGMENT).withColumn("first_position", first)
         return materialize(placed.drop(*OBSERVATION, "segment", "earlier"))
 
     def _segment_of(self, position: Column) -> Column:

@@ -55,8 +55,8 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
 def store_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """``materialize_and_measure`` as a Parquet folder, for loops that join rows with themselves.
 
-    A checkpoint inherits Spark's estimate of its size, which every self-join raises to a power. Some
-    steps later that number has millions of digits. Files are simply as large as they are.
+    A checkpoint inherits Spark's estimate of its size, which every self-join raises to a power.
+    Some steps later that number has millions of digits. Files are simply as large as they are.
     """
     path = new_folder(rows.sparkSession)
     rows.write.parquet(path)

@@ -1,6 +1,6 @@
 """A stored inverted index of the words in every series' title, units, notes and tags.
 
-Postings are filed in buckets by word and sorted by it, so a search opens only the buckets of its own
+Postings are filed in buckets by word and sorted by it, so a search opens only the buckets of its
 words. An update writes only the postings of the series that changed, in one atomic write. A posting
 that no longer holds is overwritten by one whose counts are all 0.
 """
@@ -24,7 +24,7 @@ _POSTING = ["word", "series_id"]
 
 
 class SearchIndex:
-    """The index in an output folder. A posting is a ``word``, a ``series_id`` and the ``COUNTS``."""
+    """The index in an output folder. A posting has a ``word``, a ``series_id`` and ``COUNTS``."""
 
     def __init__(self, output: Output, buckets: int = BUCKETS):
         layout = {"bucket_by": ["word"], "sort_by": _POSTING, "buckets": buckets}
@@ -63,7 +63,7 @@ class SearchIndex:
         return stored.where(_holds())
 
     def hits(self, text: str) -> DataFrame:
-        """The ``series_id`` and number of ``matched_words`` of the series with a word of one text."""
+        """Every ``series_id`` with a word of one text, and its number of ``matched_words``."""
         single = self.table.spark.range(1)
         asked = single.select(words(F.lit(text))).first()[0]
         keys = single.select(F.explode(text_array(asked)).alias("word"))

@@ -25,7 +25,7 @@ class BucketedTable:
 
     def __init__(self, output: Output, name: str):
         if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
-            raise OptionError(f"a table's name is a letter, then letters, digits and _, not {name!r}")
+            raise OptionError(f"a table's name must be a plain identifier, not {name!r}")
         self._output, self._spark, self.name = output, output.spark, name
 
     def exists(self) -> bool:

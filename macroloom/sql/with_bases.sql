@@ -8,4 +8,5 @@
  LEFT JOIN numbered dated
         ON dated.series_id = r.series_id AND dated.obs_date = r.obs_date - INTERVAL 12 MONTH
  LEFT JOIN numbered counted
-        ON counted.series_id = r.series_id AND counted.row_no = r.row_no - {{per_year: r.frequency}})
+        ON counted.series_id = r.series_id
+       AND counted.row_no = r.row_no - {{per_year: r.frequency}})

@@ -1,8 +1,11 @@
-"""The bucketed warehouse and the release store: what they hold, and how little a reader touches."""
+"""The warehouse, the release store and the lists of dates: how little a reader touches."""
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from macroloom.operators import joins
+from macroloom.operators.release_dates import date_pages, release_scope
 from macroloom.options import OptionError
 from macroloom.plans import ingest, serving, vintages
 from macroloom.sources.output import Output
@@ -76,3 +79,35 @@ def test_requests_are_answered_across_many_small_segments(spark, odd_dir, tmp_pa
     ingest.build_release_store(spark, odd_dir, tmp_path, rows_per_segment=50)
     pages = serving.serve_stored_pages(spark, odd_dir, tmp_path)
     assert assert_matches_sql(pages, statement_for(serving.serve_stored_pages), odd_dir)
+
+
+def test_a_question_meets_only_the_dates_near_its_page(spark, monkeypatch):
+    met, salted_join = [], joins.salted_join
+
+    def recording(*arguments, **options) -> DataFrame:
+        met.append(salted_join(*arguments, **options))
+        return met[-1]
+
+    monkeypatch.setattr(joins, "salted_join", recording)
+    # Four releases on each of 5,000 days, and questions whose periods end on day 4,000 + id.
+    calendar = spark.range(20_000).selectExpr(
+        "id % 4 AS release_id",
+        "date_from_unix_date(id DIV 4) AS release_date",
+        "'-' AS release_name",
+        "true AS has_data",
+        "CAST(NULL AS struct<realtime_start date, realtime_end date>) AS validity",
+    )
+    questions = spark.range(50).withColumn("scope", release_scope(F.lit(None))).selectExpr(
+        *("id AS question", "scope", "false AS without_data", "'desc' AS sort_order"),
+        "IF(id % 2 = 0, 'release_date', 'release_id') AS order_by",
+        "date_from_unix_date(1) AS realtime_start",
+        "date_from_unix_date(4000 + id) AS realtime_end",
+        *("4 AS first_position", "5 AS last_position"),
+    )
+    pages = date_pages(questions, calendar).withColumn("day", F.unix_date("release_date"))
+    assert rows_of(pages, "question", "position", "release_id", "day", "match_count") == [
+        (n, *row, 4 * (4000 + n))
+        for n in range(50)
+        for row in ([(4, 3, 4), (5, 3, 5)] if n % 2 else [(4, 3, 4000 + n), (5, 0, 3999 + n)])
+    ]
+    assert sum(joined.count() for joined in met) <= 50 * 2 * 64
