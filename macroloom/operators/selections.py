@@ -186,7 +186,7 @@ class Matches:
             .agg(passing.alias("bitmap"))
         )
         if self._catalog is not None:
-            selected = _valid_only(selected, numbers)
+            selected = _valid_only(selected, index.numbers)
         sized = selected.withColumn("size", bitmaps.size_of("bitmap"))
         stored = materialize(sized.select("selection", *kept, "block", "bitmap", "size"))
         return stored.where(F.col("size") > 0)
