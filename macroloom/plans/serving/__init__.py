@@ -8,10 +8,15 @@ from macroloom.plans.serving.archive import serve_archive_listings, serve_archiv
 from macroloom.plans.serving.directories import serve_catalog_lists
 from macroloom.plans.serving.listings import (
     serve_category_series,
+    serve_ordered_tag_series,
     serve_release_series,
     serve_series_updates,
 )
-from macroloom.plans.serving.lookups import serve_category_links, serve_entity_lookups
+from macroloom.plans.serving.lookups import (
+    serve_category_links,
+    serve_entity_lookups,
+    serve_entity_records,
+)
 from macroloom.plans.serving.maps import (
     serve_map_series,
     serve_regional_requests,
@@ -29,6 +34,7 @@ from macroloom.plans.serving.releases import (
 )
 from macroloom.plans.serving.search import serve_id_search, serve_indexed_search, serve_text_search
 from macroloom.plans.serving.tags import (
+    serve_related_tag_search,
     serve_related_tags,
     serve_search_tags,
     serve_tag_drilldowns,
@@ -48,6 +54,7 @@ __all__ = [
     "serve_point_in_time_requests",
     "serve_vintage_dates",
     "serve_entity_lookups",
+    "serve_entity_records",
     "serve_catalog_lists",
     "serve_category_links",
     "serve_category_series",
@@ -59,7 +66,9 @@ __all__ = [
     "serve_stored_pages",
     "serve_bulk_requests",
     "serve_tag_series",
+    "serve_ordered_tag_series",
     "serve_related_tags",
+    "serve_related_tag_search",
     "serve_tag_search",
     "serve_search_tags",
     "serve_tag_listings",

@@ -55,7 +55,7 @@ def serve_catalog_lists(
         period_or_today(accepted).withColumn("list", asked),
         *("list", *PERIOD, "order_by", "sort_order"),
     )
-    entries = _entries(landed)
+    entries = directory_entries(landed)
     sort_keys = entries.select(*_ENTRY, "name", "press_release", validity())
     lists = questions.select("list").distinct()
     members = lookup_join(_members(landed), lists, ["list"], spread_by="entity_id").distinct()
@@ -80,7 +80,7 @@ def _owned_lists() -> dict[str, str]:
     return {path: name for path, name in CATALOG_LIST_REQUEST.path.items() if name}
 
 
-def _entries(landed: Landed) -> DataFrame:
+def directory_entries(landed: Landed) -> DataFrame:
     """All releases, sources and categories; the fields that a kind lacks are null."""
 
     def of_kind(rows: DataFrame, entity: str) -> DataFrame:

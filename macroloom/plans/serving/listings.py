@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from macroloom.functions.clock import clock_text, epoch_micros
 from macroloom.functions.parameters import CLOCK, TAG_LIST, TEXT, WHOLE_NUMBER, one_of
 from macroloom.operators import catalog, serving
-from macroloom.operators.endpoints import PAGING, REAL_TIME, SORTED_PAGING, Endpoint
+from macroloom.operators.endpoints import (
+    PAGING,
+    REAL_TIME,
+    SORTED_PAGING,
+    Endpoint,
+    period_or_today,
+)
 from macroloom.operators.joins import salted_join
 from macroloom.operators.ranking import top_rows
 from macroloom.operators.selections import SELECTION, Matches, trait, traits_in, with_selection
@@ -44,6 +50,12 @@ RELEASE_SERIES_REQUEST = replace(
     required={"release_id": WHOLE_NUMBER},
     optional=LISTING_OPTIONS | REAL_TIME,
 )
+TAGGED_SERIES_REQUEST = replace(
+    RELEASE_SERIES_REQUEST,
+    path="/tags/series",
+    required={"tag_names": TAG_LIST},
+    kept=["requested_at"],
+)
 UPDATES_REQUEST = Endpoint(
     "/series/updates",
     optional={"start_time": CLOCK, "end_time": CLOCK, **REAL_TIME, **PAGING},
@@ -61,7 +73,7 @@ def serve_category_series(
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     accepted = CATEGORY_SERIES_REQUEST.admit(landed["request_log"], output, "category_series")
-    return _series_pages(landed, accepted, landed["series_categories"], "category_id")
+    return _series_pages(landed, accepted, category_id=landed["series_categories"])
 
 
 def serve_release_series(
@@ -74,21 +86,35 @@ def serve_release_series(
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     accepted = RELEASE_SERIES_REQUEST.admit(landed["request_log"], output, "release_series")
-    return _series_pages(landed, accepted, landed["series_catalog"], "release_id")
+    return _series_pages(landed, accepted, release_id=landed["series_catalog"])
+
+
+def serve_ordered_tag_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer requests for series by tags, each with its own period, filter, order and page.
+
+    The options are those for a release's series, and the real-time period is by default the day
+    of the request. Refused requests are written to ``quarantine/ordered_tag_series``.
+    """
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    accepted = TAGGED_SERIES_REQUEST.admit(landed["request_log"], output, "ordered_tag_series")
+    return _series_pages(landed, period_or_today(accepted))
 
 
-def _series_pages(landed: Landed, accepted: DataFrame, members: DataFrame, owner: str) -> DataFrame:
-    """Each request's page of the listed series that ``members`` puts under its ``owner`` id.
+def _series_pages(landed: Landed, accepted: DataFrame, **owners: DataFrame) -> DataFrame:
+    """Each request's page of listed series. ``owners`` has the members of each id that it names.
 
     Owner, filter and tags make one selection, which starts from whichever of them is rarest and
     is matched once for all the orders in which it is asked.
     """
     listed = landed["series_catalog"]
     attribute = trait(F.col("filter_variable"), F.col("filter_value"))
-    selected = with_selection(accepted, **by_tags(trait(owner, F.col(owner)), attribute))
+    owned = (trait(owner, F.col(owner)) for owner in owners)
+    selected = with_selection(accepted, **by_tags(*owned, attribute))
     requests, questions = serving.pose_paged(selected, *SELECTION, "order_by", "sort_order")
     series_traits = [
-        traits_in(members, owner),
+        *(traits_in(members, owner) for owner, members in owners.items()),
         traits_in(listed, *catalog.FILTER_VARIABLES),
         traits_in(landed["series_tags"], "tag_name"),
     ]

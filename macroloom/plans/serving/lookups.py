@@ -3,16 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.core import lookup
+from macroloom.functions.core import choose, lookup
 from macroloom.functions.parameters import TEXT, WHOLE_NUMBER
-from macroloom.operators.catalog import release_sources
+from macroloom.operators.catalog import release_sources, typed_catalog
 from macroloom.operators.categories import category_relations
-from macroloom.operators.endpoints import Endpoint
+from macroloom.operators.endpoints import REAL_TIME, Endpoint, period_or_today
 from macroloom.operators.joins import lookup_join
 from macroloom.operators.unions import union_all
 from macroloom.operators.validation import logged_requests
+from macroloom.operators.vintages import PERIOD, valid_in_period
+from macroloom.plans.serving.directories import directory_entries
+from macroloom.sources.output import Output
+from macroloom.sources.scratch import materialize_for_join
 from macroloom.sources.tables import Landed
 
+_IDS = {f"/{entity}": f"{entity}_id" for entity in ("series", "category", "release", "source")}
+
+RECORD_REQUEST = Endpoint(
+    _IDS,
+    optional={**dict.fromkeys(_IDS.values(), WHOLE_NUMBER), "series_id": TEXT, **REAL_TIME},
+    kept=["endpoint", "requested_at"],
+)
 CATEGORY_REQUEST = Endpoint(None, required={"category_id": WHOLE_NUMBER}, kept=["endpoint"])
 
 _RELATIONS = {"/category/children": "child", "/category/related": "related"}
@@ -53,6 +64,51 @@ def serve_entity_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def serve_entity_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer lookups by id with the whole record that was valid in each one's real-time period.
+
+    The period is by default the day of the request. The outcome is ``found``, ``not_found``, or
+    ``outside_period`` for an entry that was valid on none of its days. Only a found entry has
+    fields, and those that its kind lacks are null; a series' ``name`` is its title. Refused
+    requests are written to ``quarantine/entity_records``.
+    """
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    accepted = RECORD_REQUEST.admit(landed["request_log"], output, "entity_records")
+    ids = {path: F.col(name).cast("string") for path, name in _IDS.items()}
+    asked = period_or_today(accepted).select(
+        "request_id",
+        F.substr("endpoint", F.lit(2)).alias("entity"),
+        choose(F.col("endpoint"), ids).alias("entity_id"),
+        *PERIOD,
+    )
+    key, record = ["entity", "entity_id"], F.col("record")
+    # Records are wide, so only those that someone asks for leave the scan.
+    wanted = _records(landed).join(materialize_for_join(asked.select(key).distinct()), key, "semi")
+    is_valid = valid_in_period(record)
+    outcome = F.when(record.isNull(), "not_found").when(is_valid, "found")
+    return (
+        lookup_join(asked, wanted, key, "request_id", "left")
+        .withColumn("outcome", outcome.otherwise("outside_period"))
+        .withColumn("record", F.when(is_valid, record))
+        .select("request_id", *key, "outcome", "record.*")
+    )
+
+
+def _records(landed: Landed) -> DataFrame:
+    """The ``record`` of every ``entity`` and ``entity_id``, with the fields of all four kinds."""
+    series = (
+        typed_catalog(landed["series_catalog"])
+        .withColumnsRenamed({"series_id": "entity_id", "title": "name"})
+        .withColumn("entity", F.lit("series"))
+    )
+    others = directory_entries(landed).withColumn("entity_id", F.col("entity_id").cast("string"))
+    record = F.struct("*").dropFields("entity", "entity_id").alias("record")
+    entries = others.unionByName(series, allowMissingColumns=True)
+    return entries.select("entity", "entity_id", record)
+
+
 def serve_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests for a category's children or for its related categories."""
     landed = Landed(spark, data_dir)

@@ -57,6 +57,12 @@ SEARCH_TAGS_REQUEST = Endpoint(
     optional={"tag_search_text": TEXT, "tag_names": TAG_LIST, **_LIST_OPTIONS},
     defaults=TAG_SEARCH_REQUEST.defaults,
 )
+RELATED_SEARCH_REQUEST = replace(
+    RELATED_TAGS_REQUEST,
+    optional={"exclude_tag_names": TAG_LIST, "search_text": TEXT, **_LIST_OPTIONS},
+    defaults={**TAG_SEARCH_REQUEST.defaults, **TAG_SERIES_REQUEST.defaults},
+    kept=["requested_at"],
+)
 TAG_LISTING_REQUEST = Endpoint(
     {
         "/tags": None,
@@ -139,6 +145,23 @@ def serve_related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("request_id", "tag_name", "series_count", "position")
 
 
+def serve_related_tag_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer requests for related tags, each with its own period, search words, order and page.
+
+    Listed series count only if valid in the real-time period, by default the day of the request.
+    Words and group pick tags as in ``serve_tag_search``, and drop no series. Refused requests are
+    written to ``quarantine/related_tag_search``.
+    """
+    landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    accepted = RELATED_SEARCH_REQUEST.admit(landed["request_log"], output, "related_tag_search")
+    requests = with_selection(period_or_today(accepted), **by_tags())
+    counter = _by_bitmaps(landed, traits_in(landed["series_tags"], "tag_name"))
+    any_name = F.lit(None).cast("array<string>")
+    return _tag_pages(landed, requests, counter, any_name, words(F.col("search_text")))
+
+
 def serve_search_tags(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
