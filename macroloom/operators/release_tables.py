@@ -7,7 +7,7 @@ from macroloom.functions.parsing import to_number
 from macroloom.operators.forest import descendants, label_forest
 from macroloom.operators.hierarchy import ancestry
 
-_TREE = ("element_id", "parent_id", ["release_id"])
+TREE = ("element_id", "parent_id", ["release_id"])
 
 
 def element_ancestry(elements: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def labelled_elements(elements: DataFrame) -> DataFrame:
     """Every element once, with the labels of ``label_forest``; siblings go by their line number."""
     line = to_number(F.col("line")).alias("line")
     once = elements.select("element_id", "release_id", "parent_id", "name", "series_id", line)
-    return label_forest(once.distinct(), *_TREE, order=[F.asc_nulls_last("line")])
+    return label_forest(once.distinct(), *TREE, order=[F.asc_nulls_last("line")])
 
 
 def elements_below(asked: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -28,5 +28,5 @@ def elements_below(asked: DataFrame, labelled: DataFrame) -> DataFrame:
 
     A parent that has no row of its own can be asked for too.
     """
-    below = descendants(asked, labelled, *_TREE)
+    below = descendants(asked, labelled, *TREE)
     return below.select("release_id", "above_id", "element_id", "name", "series_id", "depth")

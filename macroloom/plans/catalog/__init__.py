@@ -10,6 +10,7 @@ from macroloom.plans.catalog.releases import (
     release_calendar,
     release_series_pages,
     release_table_outlines,
+    release_table_totals,
     release_table_values,
     source_releases,
 )
@@ -29,6 +30,7 @@ __all__ = [
     "release_series_pages",
     "release_table_values",
     "release_table_outlines",
+    "release_table_totals",
     "source_releases",
     "series_profiles",
     "catalog_in_period",

@@ -4,12 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.operators.catalog import by_popularity, popularity_key
-from macroloom.operators.categories import category_ancestry, category_relations
+from macroloom.operators.categories import (
+    TREE,
+    category_ancestry,
+    category_relations,
+    labelled_categories,
+)
 from macroloom.operators.hierarchy import ROOT
 from macroloom.operators.ranking import top_rows
+from macroloom.operators.rollups import subtree_totals
 from macroloom.options import as_count
 from macroloom.sources.tables import Landed
 
+# Paths grow with the square of the depth. For up to so many categories they stay small whatever
+# the tree's shape, and take far fewer stages than interval labels.
+_MOST_CATEGORIES_BY_PATH = 2000
+
 
 def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category's root, depth, path of names and number of children.
@@ -39,6 +49,24 @@ def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories and different series in and below each category, and its top series."""
     landed = Landed(spark, data_dir)
+    are_few = landed["categories"].count() <= _MOST_CATEGORIES_BY_PATH
+    return _totals_by_paths(landed) if are_few else _totals_by_labels(landed)
+
+
+def _totals_by_labels(landed: Landed) -> DataFrame:
+    ranks = landed["series_catalog"].select("series_id", popularity_key().alias("top"))
+    members = landed["series_categories"].distinct().join(ranks, "series_id", "left")
+    labelled = labelled_categories(landed["categories"])
+    return subtree_totals(labelled, members, *TREE, folds={"top": F.min}).select(
+        "category_id",
+        F.col("node_count").alias("category_count"),
+        "direct_series",
+        "subtree_series",
+        F.col("top.series_id").alias("top_series_id"),
+    )
+
+
+def _totals_by_paths(landed: Landed) -> DataFrame:
     subtrees = category_ancestry(landed["categories"]).select(
         F.explode("path.id").alias("top_id"), "category_id"
     )

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.operators.catalog import release_sources, schedule_with_data
+from macroloom.operators.catalog import (
+    popularity_key,
+    release_sources,
+    schedule_with_data,
+    typed_catalog,
+)
 from macroloom.operators.hierarchy import CYCLE
 from macroloom.operators.joins import lookup_join
 from macroloom.operators.ranking import number_rows, page_number
-from macroloom.operators.release_tables import element_ancestry, labelled_elements
+from macroloom.operators.release_tables import TREE, element_ancestry, labelled_elements
+from macroloom.operators.rollups import subtree_totals
 from macroloom.operators.tags import having_tags
 from macroloom.operators.vintages import current_rows
 from macroloom.operators.winners import latest_per_key
@@ -94,6 +100,35 @@ def release_table_outlines(
     return table.replace(lines.orderBy("release_id", "top_id", "position")).read()
 
 
+def release_table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up every line of every release table with all lines below it, at any depth.
+
+    A series on several lines counts once. Among the listed ones, ``top_series_id`` is the most
+    popular and ``last_updated`` the latest update, and from ``common_start`` to ``common_end``
+    all their declared spans overlap, so that the section can be printed whole.
+    """
+    landed = Landed(spark, data_dir)
+    labelled = labelled_elements(landed["release_elements"])
+    facts = typed_catalog(landed["series_catalog"]).select(
+        "series_id",
+        popularity_key().alias("top"),
+        F.col("observation_start").alias("common_start"),
+        F.col("observation_end").alias("common_end"),
+        "last_updated",
+    )
+    lines = labelled.select("release_id", "element_id", "series_id").dropna()
+    members = lookup_join(lines, facts, ["series_id"], "element_id", "left")
+    dates = {"common_start": F.max, "common_end": F.min, "last_updated": F.max}
+    return subtree_totals(labelled, members, *TREE, folds={"top": F.min, **dates}).select(
+        "release_id",
+        "element_id",
+        F.col("node_count").alias("line_count"),
+        F.col("subtree_series").alias("series_count"),
+        F.col("top.series_id").alias("top_series_id"),
+        *dates,
+    )
+
+
 def source_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources publish which releases, with the number of series behind each pair."""
     landed = Landed(spark, data_dir)
