@@ -1,10 +1,12 @@
 """The Feistel permutation, and the shards that it deals."""
 
+import math
 import statistics
 import zlib
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import functions as F
 
 from macroloom.llm import jobs
@@ -27,6 +29,31 @@ def there_and_back(indexes):
     return there.withColumn("back", unpermute(F.col("position"), size, key)).collect()
 
 
+def plain_position(number: int, size: int, seed: int) -> int:
+    side = math.isqrt(size - 1) + 1
+    while True:
+        high, low = divmod(number, side)
+        for round_no in range(1, 9):
+            # Spark hashes several columns by making each digest the seed of the next.
+            digest = 42
+            for value, width in ((seed, 4), (round_no, 4), (low, 8)):
+                digest = xxhash.xxh64_intdigest(value.to_bytes(width, "little"), digest)
+            signed = digest - 2**64 if digest >= 2**63 else digest
+            high, low = low, (high + signed) % side
+        number = high * side + low
+        if number < size:
+            return number
+
+
+def test_shards_and_slots_agree_with_a_plain_network(spark):
+    ids = sorted((n * 7919) % 1009 - 500 for n in range(290))
+    docs = frame(spark, [(doc_id, "same") for doc_id in ids], "doc_id bigint, text string")
+    assigned = by_id(assign_shards(docs, 8, seed=5))
+    assert [(row.doc_id, row.slot, row.shard) for row in assigned] == [
+        (doc_id, *divmod(plain_position(n, len(ids), 5), 8)) for n, doc_id in enumerate(ids)
+    ]
+
+
 def test_every_size_is_permuted_and_restored(spark):
     sizes = spark.range(1, 131).toDF("size")
     rows = there_and_back(sizes.withColumn("id", F.explode(F.expr("sequence(0, size - 1)"))))
