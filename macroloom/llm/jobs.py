@@ -215,7 +215,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(written, ",")
 
     docs = read_table(spark, data_dir, "documents")
-    return pii.find_personal_data(docs, pii.default_detector(spark)).select(
+    return pii.find_personal_data(docs, pii.corpus_detector(docs)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in pii.CERTAIN_KINDS),
         F.sha2(listed(pii.CERTAIN_KINDS), 256).alias("base_sha256"),

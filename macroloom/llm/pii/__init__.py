@@ -5,14 +5,17 @@ always personal. For all other kinds, loose patterns propose overlapping candida
 score each by its format and context, and a threshold calibrated for each kind selects among them.
 """
 
+from macroloom.llm.pii.accuracy import accuracy_by_kind
 from macroloom.llm.pii.candidates import CERTAIN_KINDS, KINDS
-from macroloom.llm.pii.detector import Detector, default_detector, train_detector
+from macroloom.llm.pii.detector import Detector, corpus_detector, default_detector, train_detector
 from macroloom.llm.pii.redaction import find_personal_data, redact_personal_data
 
 __all__ = [
     "CERTAIN_KINDS",
     "KINDS",
     "Detector",
+    "accuracy_by_kind",
+    "corpus_detector",
     "default_detector",
     "find_personal_data",
     "redact_personal_data",

@@ -21,7 +21,8 @@ class Generator(NamedTuple):
     """The ``pattern`` that proposes spans of a ``kind``.
 
     ``trigger`` is a cheap pattern that every text with a match has. ``usual`` describes the
-    typical format, and ``cues`` the words that tend to announce it; both only feed the model.
+    typical format, ``cues`` the words that tend to announce it, and ``hints`` words that as often
+    announce something harmless. These three only feed the model.
     """
 
     kind: str
@@ -29,13 +30,20 @@ class Generator(NamedTuple):
     pattern: str
     usual: str = ""
     cues: str = ""
+    hints: str = ""
 
 
 _FIGURES = "[0-9:=]"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}+"
 _STREET = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Way|Court|Square"
+_STREET_ENDING = r"stra(?:ß|ss)e|str\.|weg|platz|gasse|allee"
+_STREET_OPENING = "[Rr]ue|avenue|boulevard|chemin|Calle|Avenida|Plaza|Paseo"
 _CAPITALIZED = r"\p{Lu}\p{Ll}++"
+_STREET_NAME = rf"(?:{_STREET_OPENING})(?: (?:de[ls]?|du|la)\b){{0,2}}+(?: {_CAPITALIZED}){{1,3}}+"
+_TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Madame|Monsieur|Señora?"
+_NAME_PART = rf"(?:O'|Ma?c)?{_CAPITALIZED}(?:-{_CAPITALIZED})?+"
+_PASSWORDS = "password|passphrase|passwd|pwd|passwort|mot de passe|contraseña"
 
 CERTAIN = (
     Generator(
@@ -84,8 +92,10 @@ LIKELY = (
     Generator(
         "street_address",
         _FIGURES,
-        rf"\d(?<![\w.,].)\d{{0,4}}+(?: {_CAPITALIZED}){{2,4}}+",
-        rf".* (?:{_STREET})",
+        rf"\d(?<![\w.,].)\d{{0,4}}+(?:(?: {_CAPITALIZED}){{2,4}}+|,? {_STREET_NAME})"
+        rf"|(?=\p{{Lu}})(?<!\p{{L}})(?:{_STREET_NAME},?|{_CAPITALIZED}\.?+(?<={_STREET_ENDING}))"
+        r" \d{1,3}+[a-z]?+(?!\w)",
+        rf".* (?:{_STREET})|.*(?:{_STREET_ENDING}|{_STREET_OPENING}) .*",
         "address|lives? at|ship to|resides? at|adresse|dirección",
     ),
     Generator(
@@ -98,10 +108,13 @@ LIKELY = (
     Generator(
         "secret",
         _FIGURES,
-        r"""(?<![\w-])(?:(?<=[=:] ?["']?)[^\s"',;=:]{6,}+|(?=[\w-]{16})[A-Za-z_-]*+\d[\w-]*+)""",
+        r"""(?<![\w-])(?:(?<=[=:] ?["']?)(?!//)[^\s"',;=:]{6,}+"""
+        r"|(?=[\w-]{8})[A-Za-z_-]*+\d[\w-]*+(?:[!#$%&*]++[\w-]++){0,8}+)",
         r"(?:AKIA|ASIA)[A-Z0-9]{16}|(?:gh[pousr]_|sk[_-]|xox[abp]-|AIza).{16,}",
-        "password|passwd|pwd|secret|token|key|apikey|bearer|passwort|contraseña",
+        f"{_PASSWORDS}|api[_ -]?key|bearer",
+        "secret|token|key",
     ),
+    Generator("login", "@", r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)", ".*"),
     Generator(
         "spelled_email",
         r"[\[(]at|dot\b",
@@ -113,9 +126,16 @@ LIKELY = (
     Generator(
         "person_name",
         "",
-        rf"(\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++)(?: \p{{Lu}}\.)?+(?: (?!\1\b){_CAPITALIZED}){{1,2}}+",
-        "(?:Mr|Mrs|Ms|Dr|Prof) .*",
-        "mr|mrs|ms|dr|prof|name|signed|patient|regards|sincerely",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{_TITLES}|Dear|Contact|Ask)\b)({_NAME_PART})"
+        rf"(?: \p{{Lu}}\.)?+(?: (?!\1\b|(?:{_TITLES})\b){_NAME_PART}){{1,2}}+",
+        cues=f"{_TITLES}|name(?= is|:)|signed|patient|regards|sincerely",
+        hints="contact|ask|ask for|dear|attn|author|written by",
+    ),
+    Generator(
+        "surname",
+        "",
+        rf"(?=\p{{Lu}})(?<=\b(?:{_TITLES})\.? ){_NAME_PART}",
+        cues=_TITLES,
     ),
 )
 
@@ -204,21 +224,28 @@ def features(candidate: Column) -> Column:
     """The numbers that describe a candidate's kind, format and context to the model."""
     kind, value, before, after = candidate.kind, candidate.value, candidate.before, candidate.after
 
-    def announced_by(cues: str) -> Column:
-        # At most two short words, such as "number is", may stand between cue and candidate.
-        return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})(?:\W++\w{{1,6}}+){{0,2}}\W*+\z")
+    def announced_by(cues: str, between: int = 2) -> Column:
+        # A few short words, such as "number is", may stand between cue and candidate.
+        gap = rf"(?:\W++\w{{1,6}}+){{0,{between}}}\W*+\z"
+        return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{cues}){gap}")
 
-    usual = {g.kind: value.rlike(rf"^(?:{g.usual})\z") for g in LIKELY if g.usual}
+    by_kind = {
+        "usual": {g.kind: value.rlike(rf"^(?:{g.usual})\z") for g in LIKELY if g.usual},
+        "announced": {g.kind: announced_by(g.cues) for g in LIKELY if g.cues},
+        "hinted": {g.kind: announced_by(f"(?:{g.hints})(?: is)?", 0) for g in LIKELY if g.hints},
+    }
     signs = F.struct(
-        F.coalesce(choose(kind, usual), F.lit(False)).alias("usual"),
-        choose(kind, {g.kind: announced_by(g.cues) for g in LIKELY}).alias("announced"),
+        *(F.coalesce(choose(kind, tests), F.lit(False)).alias(n) for n, tests in by_kind.items())
     )
+    is_word = value.rlike(r"^\W*+\p{L}\p{Ll}*+\W*+\z")
 
     def numbers(sign: Column) -> Column:
         facts = [
             sign.usual,
             sign.announced,
-            sign.usual | sign.announced,
+            sign.usual | sign.announced | (sign.hinted & ~is_word),
+            sign.hinted,
+            is_word,
             announced_by(_THINGS),
             after.rlike(rf"(?i)^ ?(?:{_UNITS})(?![\w%])") | before.rlike(r"[$€£]\z"),
             before.rlike(r"\w[./-]\z") | after.rlike(r"^[./-]?\w"),

@@ -1,10 +1,11 @@
 """Training and calibrating the boosted trees that judge candidates."""
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from macroloom.functions.core import let, lookup
 from macroloom.llm.columns import or_empty
 from macroloom.llm.pii.candidates import CERTAIN_KINDS, candidates, features
-from macroloom.llm.pii.examples import made_up_examples
+from macroloom.llm.pii.examples import made_up_examples, planted_examples
 from macroloom.options import OptionError, as_count
-from macroloom.sources.scratch import materialize
+from macroloom.sources.scratch import materialize, new_folder
 
 MAX_EXAMPLES = 100_000
 _DEFAULT_EXAMPLES = 6000
@@ -77,10 +78,7 @@ def train_detector(
     if training.isEmpty():
         raise OptionError("the examples hold no candidates to learn from")
     model = GBTClassifier(weightCol="count", seed=0, **_BOOSTING).fit(training)
-    trees = tuple(
-        _read_tree(iter(tree.toDebugString.splitlines()[1:]), weight)
-        for tree, weight in zip(model.trees, model.treeWeights, strict=True)
-    )
+    trees = _saved_trees(examples.sparkSession, model)
     held_out = cases.where("held_out")
     scored = held_out.withColumn("score", Detector(trees, {}).score(F.col("numbers")))
     return Detector(trees, _thresholds(scored, min_probability))
@@ -92,6 +90,15 @@ def default_detector(spark: SparkSession) -> Detector:
     return train_detector(made_up_examples(spark, _DEFAULT_EXAMPLES))
 
 
+def corpus_detector(docs: DataFrame, examples: int = _DEFAULT_EXAMPLES, seed: int = 0) -> Detector:
+    """A detector that is trained and calibrated on values planted in the documents' own text.
+
+    ``examples`` bounds the labelled passages, whatever the size of the corpus. Null and empty
+    texts give none, and an empty table gives the detector of the stock sentences.
+    """
+    return train_detector(planted_examples(docs, examples, seed), max_examples=examples)
+
+
 def _labelled_candidates(examples: DataFrame) -> DataFrame:
     found = F.col("found")
 
@@ -116,10 +123,12 @@ def _thresholds(scored: DataFrame, min_probability: float) -> dict[str, float]:
     """Per kind, where an isotonic calibration of the scores passes ``min_probability``.
 
     That is where the sum of label minus probability, from the top score down, is greatest. The
-    threshold lies halfway to the next lower score.
+    threshold lies halfway to the next lower score. If none was seen, nothing speaks against lower
+    scores, and it goes down to where the trees' own logistic loss puts that probability.
     """
     downward = Window.partitionBy("kind").orderBy(F.desc("score"))
-    halfway = (F.col("score") + F.coalesce(F.lead("score").over(downward), "score")) / 2
+    by_loss = F.least("score", F.lit(math.log(min_probability / (1 - min_probability)) / 2))
+    halfway = F.coalesce((F.col("score") + F.lead("score").over(downward)) / 2, by_loss)
     best = (
         scored.groupBy("kind", "score")
         .agg(F.sum(F.col("count") * (F.col("label") - min_probability)).alias("gain"))
@@ -131,14 +140,21 @@ def _thresholds(scored: DataFrame, min_probability: float) -> dict[str, float]:
     return dict(sorted(best.collect()))
 
 
-def _read_tree(lines: Iterator[str], weight: float) -> Tree:
-    """A tree from MLlib's description: ``If (feature 3 <= 0.5)``, ``Else`` and ``Predict: 1.0``."""
-    words = next(lines).strip(" )").split()
-    if words[0] == "Predict:":
-        return weight * float(words[1])
-    up_to = _read_tree(lines, weight)
-    next(lines)
-    return int(words[2]), float(words[4]), up_to, _read_tree(lines, weight)
+def _saved_trees(spark: SparkSession, model: GBTClassificationModel) -> tuple[Tree, ...]:
+    """The model's trees with weighted leaves, from the table of nodes that MLlib saves."""
+    path = new_folder(spark)
+    model.save(path)
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
+    nodes = {(node.treeID, node.id): node for node in saved}
+
+    def below(tree: int, node_id: int, weight: float) -> Tree:
+        node = nodes[tree, node_id]
+        if node.leftChild < 0:
+            return weight * node.prediction
+        sides = (below(tree, child, weight) for child in (node.leftChild, node.rightChild))
+        return node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], *sides
+
+    return tuple(below(tree, 0, weight) for tree, weight in enumerate(model.treeWeights))
 
 
 def _leaf(tree: Tree, numbers: Column) -> Column:

@@ -1,12 +1,14 @@
 """Labelled sentences for training where no annotated corpus is at hand. All values are made up."""
 
+from collections.abc import Sequence
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.core import let, lookup
 from macroloom.llm.pii.candidates import passes_luhn
+from macroloom.options import as_count
 
 # In a shape, these stand for any one of their characters, and "!" for a card's check digit.
 _PLACEHOLDERS = {
@@ -31,7 +33,8 @@ _NUMBERS = "#### - ####|####-####|1############|#.######|########|## ### ###|###
 _THINGS = "order |invoice no. |ISBN |serial number |part |tracking id |ticket #|SKU: |ref. |build "
 
 # A kind, or "" for a look-alike; the words that may come just before it; its shapes.
-_CASES = (
+Case = tuple[str, str, str]
+CASES = (
     ("local_phone", "|or |on |call me on |Tel: |phone ", _PHONES),
     ("local_phone", "call |Tel. |phone number is |mobile: |fax |Telefon: ", _BARE_PHONES),
     ("payment_card", "|with |using |card |Amex ", _CARDS),
@@ -43,15 +46,23 @@ _CASES = (
     ("birth_date", "born |born on |date of birth: |DOB |geboren am ", _DATES),
     ("street_address", "|at |to |address: ", "1## ^~~~ Street|2# ^~~~~~ Road|4### ^~~ ^~~~ Ave"),
     ("street_address", "lives at |address: |ship to ", "1# ^~~~~ ^~~~~~|3## ^~~ ^~~~~ ^~~~"),
+    ("street_address", "|in der |Adresse: ", "^~~~~straße 1#|^~~~~~weg #|^~~~~~str. 2#a"),
+    ("street_address", "|au |en ", "1# rue de la ^~~~|#, avenue ^~~~~ ^~~~|Calle ^~~~~ 2#"),
     ("device_address", "|from |MAC |client ", "%%:%%:%%:%%:%%:%%|2001:db8::%%%%|fe80::%%%:%%%%"),
     ("device_address", "|via |IPv6 ", "2001:db8:%%%%:%:%%%%:%%%:%%%%:%%%%"),
     ("secret", "|use |key: |export ID=", _KEYS),
     ("secret", 'password=|token = "|api_key: |secret=\'|Bearer |TOKEN = "', _BARE_KEYS),
     ("secret", "password: |pwd=|Passwort: ", "^~~~~~##|**********|~~~~~~~~"),
+    ("secret", "my password is |the key is |passphrase |secret: ", "~~~~~~#~~~~|^~~~~####"),
+    ("login", "postgres://|https://|ftp://", "~~~~~:~~~~~##~@localhost/~~|~~~~:********@db:5432"),
     ("spelled_email", "|or |email |contact: ", "~~~~ [at] ~~~~~ [dot] com|~~~.~~~(at)~~~~~.org"),
     ("spelled_email", "|or |write to ", "~~~~~ at ~~~~~~ dot net|~~~## at ~~~~ dot ~~~ dot edu"),
     ("person_name", "Mr. |Mrs. |Dr. |my name is |Name: |signed by |patient |Regards,\n", _NAMES),
-    ("person_name", "|with |from ", "Mr ^~~~~~|Mrs ^~~~ ^~~~~~|Dr ^~~~~~~"),
+    ("person_name", "contact |Dear |ask for |Author: |Mrs |Frau ", f"{_NAMES}|^~~~ O'^~~~~"),
+    ("surname", "Mr |Dr. |with Ms. |Herr |Mme ", "^~~~~~|^~~~|^~~~~-^~~~~~|Mc^~~~~"),
+    ("", "the key: |a secret: |token: |the key is ", "~~~~~~~~~|~~~~~~|(~~~~~~~~)|^~~~~~~"),
+    ("", "The name |a name like |contact with the |the author of ", _NAMES),
+    ("", "|the |it is |with ", "~~~~~~#~~~~|^~~~~####|~~~-##-~~~"),
     ("", _THINGS, f"{_PHONES}|{_IDS}"),
     ("", _THINGS, f"{_BARE_PHONES}|{_BARE_IDS}|{_BARE_CARDS}|978-#-###-#####-#"),
     ("", "|of |about |= |$", f"{_NUMBERS}|{_BARE_PHONES}|{_BARE_IDS}"),
@@ -69,12 +80,55 @@ _CASES = (
 _OPENINGS = "|Thanks for asking. |as we said before, |It was noted that\n|see below for more; "
 _CLOSINGS = "|.| and so on.|, as agreed|\nThat is all| (see above)"
 
+# A passage has at most so many code points on each side of the place for a value.
+_PASSAGE = 160
 
-def made_up_examples(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
+
+def made_up_examples(
+    spark: SparkSession, count: int, seed: int = 0, cases: Sequence[Case] = CASES
+) -> DataFrame:
     """``count`` rows of a ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``.
 
     Each text has one value, personal or merely looking so, among words that may announce it.
     """
+    no_passage = dict.fromkeys(("before", "after"), F.lit(None).cast("string"))
+    return _with_values(spark.range(count).withColumns(no_passage), seed, cases)
+
+
+def planted_examples(
+    docs: DataFrame, count: int, seed: int = 0, cases: Sequence[Case] = CASES
+) -> DataFrame:
+    """``made_up_examples`` whose values stand inside passages of the documents.
+
+    Whatever else the generators propose in a passage is a hard negative in the corpus' own words.
+    Passages with digits, ``@``, ``:`` or ``=`` are left out, since they may hold personal data that
+    nobody has labelled. They are chosen by a hash of their text, so copies count once and the
+    partitioning does not matter. Stock sentences stand in if the corpus has too few, or none.
+    """
+    as_count(count, "count")
+    text, passage = F.col("text"), F.col("passage")
+    chance = F.xxhash64(F.lit(seed), text)
+    start = F.pmod(F.xxhash64(chance), F.greatest(F.length(text) - 2 * _PASSAGE, F.lit(1))) + 1
+    # Only a few times as many documents as are needed leave the scan.
+    chosen = (
+        docs.where(F.pmod(chance, F.lit(max(docs.count(), 1))) < 2 * count)
+        .select(F.substring(text, start.cast("int"), 2 * _PASSAGE).alias("passage"))
+        .where(~passage.rlike("[0-9@:=]") & passage.contains(" "))
+        .distinct()
+        .orderBy(F.xxhash64(passage), passage)
+        .limit(count)
+    )
+    halves = rf"(?s)^(.{{0,{_PASSAGE}}} )(.*)"
+    passages = chosen.select(
+        (F.row_number().over(Window.orderBy(F.xxhash64(passage), passage)) - 1).alias("id"),
+        F.regexp_extract(passage, halves, 1).alias("before"),
+        F.regexp_extract(passage, halves, 2).alias("after"),
+    )
+    return _with_values(docs.sparkSession.range(count).join(passages, "id", "left"), seed, cases)
+
+
+def _with_values(places: DataFrame, seed: int, cases: Sequence[Case]) -> DataFrame:
+    """An example for every ``id``, between the text ``before`` and ``after`` if there is any."""
 
     def pick(options: Column, *purpose: Column | str) -> Column:
         chance = F.xxhash64(F.lit(seed), "id", *map(F.lit, purpose))
@@ -95,19 +149,21 @@ def made_up_examples(spark: SparkSession, count: int, seed: int = 0) -> DataFram
     span = F.struct(
         case[0].alias("kind"),
         F.length(lead).alias("start"),
-        (F.length(lead) + F.length(value)).alias("end"),
+        # The host that follows a login is no part of it.
+        (F.length(lead) + F.length(F.substring_index(value, "@", 1))).alias("end"),
     )
+    opening = F.coalesce("before", one_of(F.lit(_OPENINGS), "opening"))
+    closing = F.concat_ws(" ", one_of(F.lit(_CLOSINGS), "closing"), "after")
     return (
-        spark.range(count)
-        .withColumn("case", pick(F.lit([list(one) for one in _CASES]), "case"))
+        places.withColumn("case", pick(F.lit([list(one) for one in cases]), "case"))
         .withColumns(
             {
-                "lead": F.concat(one_of(F.lit(_OPENINGS), "opening"), one_of(case[1], "cue")),
+                "lead": F.concat(opening, one_of(case[1], "cue")),
                 "value": let(F.array_join(F.transform(shape, fill), ""), with_check_digit),
             }
         )
         .select(
-            F.concat(lead, value, one_of(F.lit(_CLOSINGS), "closing")).alias("text"),
+            F.concat(lead, value, closing).alias("text"),
             F.filter(F.array(span), lambda one: one.kind != "").alias("spans"),
         )
     )

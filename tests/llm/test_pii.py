@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macroloom.llm import jobs, pii
-from macroloom.llm.pii.examples import made_up_examples
+from macroloom.llm.pii.examples import made_up_examples, planted_examples
 from macroloom.options import OptionError
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -49,9 +49,33 @@ def plain_report(text: str | None) -> tuple:
     return *map(len, found), hashlib.sha256(",".join(sum(found, [])).encode()).hexdigest()
 
 
+# Wordings and shapes that no training example has.
+UNSEEN_CASES = (
+    ("local_phone", "Cell: |telephone no. |téléphone : ", "### ### ####|(0##) ### ####"),
+    ("payment_card", "Mastercard |tarjeta |card no: ", "5### #### #### ####|6###############"),
+    ("bank_account", "compte |send it to ", "FR## #### #### #### #### #### ###|NL##^^^^##########"),
+    ("national_id", "national id |her passport is ", "###-##-####|^## ## ####"),
+    ("birth_date", "Birthday: |née le |nacido el ", "#/#/19##|2#-0#-19##|# Oct 19##"),
+    ("street_address", "visit |near ", "9# ^~~~~~ Lane|^~~~~gasse 1#|3 chemin du ^~~~~"),
+    ("device_address", "host |seen at ", "fd00:%%%%::%|2a02:%%%:%%%%::%%"),
+    ("secret", "passwd: |mot de passe : |API key is |SECRET_KEY=", "^~~#~~##~~|~~~~_####_~~"),
+    ("login", "mysql://|redis://", "~~~_~~:^~~#!~~@cache|~~:######@host/~~~"),
+    ("spelled_email", "reach |mail ", "~~~~[at]~~~~[dot]de|~~.~~~ (at) ~~~~ (dot) io"),
+    ("person_name", "Attn: |Sincerely, |Prof. |written by ", "^~~~-^~~~~ ^~~~~|^~~~~ Mac^~~~~"),
+    ("surname", "Señora |Prof |Monsieur ", "O'^~~~~~|^~~~~~~~~~~"),
+    ("", "release |model |see |in the year ", "~~~##~~~~|#/#/20##|^~~~-^~~~~ ^~~~~|### ### ####"),
+    ("", "The secret: |the brand name |key: ", "~~~~~~~~~~~|^~~~~~~~ ^~~~"),
+)
+
+
+@pytest.fixture(scope="module")
+def corpus(spark, sample_dir):
+    return jobs.read_table(spark, sample_dir, "documents")
+
+
 @pytest.fixture(scope="module")
-def detector(spark):
-    return pii.default_detector(spark)
+def detector(corpus):
+    return pii.corpus_detector(corpus.where("pmod(hash(text), 2) = 0"))
 
 
 def test_certain_spans_agree_with_plain_patterns(spark, tmp_path):
@@ -87,6 +111,11 @@ def test_context_and_format_decide_what_is_redacted(spark, detector):
         "then password=0123456789abcdef01 and": "then password=[SECRET] and",
         "try jo [at] example [dot] org": "try [SPELLED_EMAIL]",
         "Ask Dr. Ilse Quennell first": "Ask Dr. [PERSON_NAME] first",
+        "They sent for Dr. Smith at once": "They sent for Dr. [SURNAME] at once",
+        "please contact Maria Garcia today": "please contact [PERSON_NAME] today",
+        "my password is hunter2secret": "my password is [SECRET]",
+        "postgres://admin:hunter22x@localhost/db": "postgres://[LOGIN]@localhost/db",
+        "Sie wohnt in der Hauptstraße 12.": "Sie wohnt in der [STREET_ADDRESS].",
         "root@192.0.2.7 and +1 192.0.2.70@a.bc": "[EMAIL] and [PHONE][EMAIL]",
     }
     harmless = [
@@ -96,6 +125,7 @@ def test_context_and_format_decide_what_is_redacted(spark, detector):
         "It sold 4111111111111112 units, or 1 250 000 a day, from 1990-1999.",
         f"Fixed in commit {'0123abcd' * 5}, version 1.2.3.400",
         "Licensed under the Apache License, Version 2.0, in New York.",
+        "That is the key: something important. The name New York is old.",
     ]
     docs = with_extra_columns(documents(spark, [*redactions, *harmless] * 2), "PII_spans", "kind")
     redacted = pii.redact_personal_data(docs, detector)
@@ -113,6 +143,23 @@ def test_held_out_examples_are_told_apart(spark, detector):
     assert sum(alarms) < 0.02 * len(alarms)
 
 
+def test_unseen_shapes_in_held_out_documents(corpus, detector):
+    held_out = corpus.where("pmod(hash(text), 2) = 1")
+    examples = planted_examples(held_out, 700, seed=1, cases=UNSEEN_CASES)
+    kinds = pii.accuracy_by_kind(examples, detector).collect()
+    assert {row.kind for row in kinds} == set(pii.KINDS) - set(pii.CERTAIN_KINDS)
+    assert [row for row in kinds if row.recall < 0.9 or row.precision < 0.9] == []
+
+
+def test_examples_do_not_depend_on_copies_or_partitions(spark):
+    docs = documents(spark, [*ODD_TEXTS, *(prose(seed, 200) for seed in range(20))])
+    again = with_extra_columns(docs.union(docs).repartition(5), "passage", "id")
+    first, second = (sorted(planted_examples(rows, 50).collect()) for rows in (docs, again))
+    assert first == second and sum(len(row.text) > 300 for row in first) == 20
+    stock = made_up_examples(spark, 50)
+    assert sorted(planted_examples(docs.limit(0), 50).collect()) == sorted(stock.collect())
+
+
 def test_long_runs_and_many_spans_take_no_quadratic_time(spark, detector):
     runs = ["7" * 300_000, "a" * 300_000 + " @", "1 " * 50_000, "1." * 50_000, "Ab" * 100_000]
     texts = [*runs, "a@" + "b." * 100_000, "é a@b.c " * 30_000]
