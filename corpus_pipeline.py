@@ -39,12 +39,12 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, in texts of any length.
+    """Replace personal data by tags, in texts of any length, with a detector fitted to them.
 
     Every row stays, repeated or not, and a text without any, or a null one, is unchanged. So are
     all other columns but ``n_chars``, whatever their names; an empty table stays empty.
     """
-    return _unpacked(pii.redact_personal_data(_packed(docs), pii.default_detector(spark)), docs)
+    return _unpacked(pii.redact_personal_data(_packed(docs), pii.corpus_detector(docs)), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
