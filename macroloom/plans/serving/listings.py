@@ -145,8 +145,9 @@ def serve_series_updates(
     """Answer polls for the most recently updated series within a window of the UTC day.
 
     A window is a run of whole minutes, so its newest series are among the newest of each minute
-    and validity. Only those are joined to the windows. A real-time period keeps the series that
-    were valid in it. Refused requests are written to ``quarantine/update_polls``.
+    and validity. Only those are searched, newest first and no further than a window's pages reach.
+    A real-time period keeps the series that were valid in it. Refused requests are written to
+    ``quarantine/update_polls``.
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     accepted = UPDATES_REQUEST.admit(landed["request_log"], output, "update_polls")
@@ -155,18 +156,23 @@ def serve_series_updates(
     updated, newest_first = F.col("last_updated"), [F.desc("last_updated"), "series_id"]
     updates = catalog.typed_catalog(landed["series_catalog"]).where(updated.isNotNull())
     timed = updates.select("series_id", updated, clock_text(updated).alias("minute"), validity())
-    leaders = top_rows(timed, ["minute", "validity"], newest_first, deepest)
+    leaders = top_rows(timed, ["minute", "validity"], newest_first, deepest).drop("position")
+    matches = serving.leading_matches(windows, leaders, newest_first, _in_windows)
+    candidates = matches.select("question", "reach", "series_id", updated)
+    pages = serving.answer_in_pages(requests, candidates, newest_first)
+    return pages.select("request_id", "position", "series_id", "last_updated")
+
+
+def _in_windows(updates: DataFrame, windows: DataFrame) -> DataFrame:
+    """Pair every update with the windows that hold its minute and in whose period it was valid."""
     hours = windows.withColumn(
         "hour", F.explode(F.sequence(_hour("start_time"), _hour("end_time")))
     )
-    candidates = (
-        salted_join(leaders.withColumn("hour", _hour("minute")), hours, ["hour"], "series_id")
-        .where("minute BETWEEN start_time AND end_time AND position <= reach")
+    return (
+        salted_join(updates.withColumn("hour", _hour("minute")), hours, ["hour"], "series_id")
+        .where("minute BETWEEN start_time AND end_time")
         .where(valid_in_period())
-        .select("question", "reach", "series_id", updated)
     )
-    pages = serving.answer_in_pages(requests, candidates, newest_first)
-    return pages.select("request_id", "position", "series_id", "last_updated")
 
 
 def _hour(clock: str) -> Column:
