@@ -3,6 +3,8 @@
 A *trait* is a fact about a series by which requests pick it: a tag, a category, a word of its
 title. The series are numbered, and every trait and tag becomes a bitmap over those numbers. A
 selection is then the AND and OR of a few bitmaps, and a tag's count in it one more AND.
+
+Every selection visits every block that way, so large batches are matched in ``tiles`` instead.
 """
 
 from collections.abc import Sequence
@@ -11,17 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.core import text_array
-from macroloom.operators import bitmaps
+from macroloom.operators import bitmaps, tiles
 from macroloom.operators.joins import FAN_OUT_ROWS, lookup_join, salted_join
 from macroloom.operators.serving import digest
+from macroloom.operators.sizing import shuffle_partitions, tasks_for_rows
+from macroloom.operators.tag_periods import day_numbers
 from macroloom.operators.vintages import PERIOD, valid_in_period, validity
-from macroloom.sources.scratch import materialize, materialize_and_weigh
+from macroloom.sources.scratch import materialize, materialize_and_measure, materialize_and_weigh
 
 # The columns that `with_selection` adds.
 SELECTION = ("selection", "all_of", "none_of", "any_of", *PERIOD)
 
 # The numbers of series in a block from which a tag may count as common there.
 _LEVELS = (1, 4, 16, 64, 256, 1024)
+# Up to this product of selections and tag rows, tags are counted by joining bitmaps.
+_MOST_PAIRS_JOINED = 20_000_000
 
 
 def trait(kind: Column | str, value: Column) -> Column:
@@ -108,17 +114,57 @@ class Matches:
         asking = self._questions.drop(*SELECTION[1:])
         return lookup_join(described, asking, ["selection"], spread_by="series_id")
 
-    def tag_counts(self, series_tags: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    def tag_counts(
+        self, series_tags: DataFrame, on: Sequence[str] = (), needed: DataFrame | None = None
+    ) -> DataFrame:
         """Per ``selection`` and ``tag_name``, the ``series_count`` of its series with that tag.
 
-        Only the tag rows count that equal the selection in the columns ``on``.
+        Only the tag rows count that equal the selection in the columns ``on``. For some selections,
+        ``needed`` may list in a column of that name the only tags whose counts must be given.
+        """
+        tags = series_tags.select("series_id", *on, "tag_name")
+        selections = self._questions.select(*SELECTION, *on).distinct()
+        selection_count = selections.count()
+        tag_rows, names = tags.agg(F.count("*"), F.approx_count_distinct("tag_name")).first()
+        if selection_count * tag_rows <= _MOST_PAIRS_JOINED:
+            return self._joined_counts(tags, on)
+        if needed is None:
+            selections = selections.withColumn("needed", F.lit(None).cast("array<string>"))
+        else:
+            selections = selections.join(needed, "selection", "left")
+        scope = (F.to_json(F.struct(*on)) if on else F.lit("")).alias("tag_scope")
+        carried = F.collect_set(F.struct(scope, "tag_name")).alias("tags")
+        tagged = tags.dropna(subset="tag_name").groupBy("series_id").agg(carried)
+        asking = selections.select("selection", *_as_asked(), scope, "needed")
+        spark = tags.sparkSession
+        tasks = tasks_for_rows(spark, selection_count * names) or shuffle_partitions(spark)
+        return (
+            tiles.count_tags(asking, *self._with_traits(tagged))
+            .repartition(tasks, "selection", "tag_name")
+            .groupBy("selection", "tag_name")
+            .agg(F.sum("series_count").alias("series_count"))
+        )
+
+    def _with_traits(self, facts: DataFrame) -> tuple[DataFrame, int]:
+        """The rows of the series with an asked trait, as tiles take them, and their number."""
+        held = self._traits.groupBy("series_id").agg(F.collect_set("trait").alias("traits"))
+        series, days = facts.join(held, "series_id"), [F.lit(None).cast("bigint")] * 2
+        if self._catalog is not None:
+            own = F.col("validity")
+            series = series.join(self._catalog.select("series_id", validity()), "series_id", "left")
+            days = [F.when(own.isNotNull(), day) for day in day_numbers(own)]
+        dated = series.withColumns(dict(zip(("valid_from", "valid_to"), days))).drop("validity")
+        stored, count = materialize_and_measure(dated, F.count("*"))
+        return stored, count or 0
+
+    def _joined_counts(self, tags: DataFrame, on: Sequence[str]) -> DataFrame:
+        """``tag_counts`` by joins of bitmaps.
 
         In each block, a selection meets the bitmaps of the tags that are common enough to share
         about one series with it, whatever number they really share. The rarer tags would mostly
         miss it, and are looked up from its series instead. Either way a joined row nearly always
         is a row of the result.
         """
-        tags = series_tags.select("series_id", *on, "tag_name")
         both = self._traits.unionByName(tags, allowMissingColumns=True)
         index = _BitmapIndex(both, ["trait", *on, "tag_name"], self._catalog)
         size, level, levels = F.col("size"), F.col("level"), F.lit(list(_LEVELS))
@@ -192,6 +238,13 @@ class Matches:
         return stored.where(F.col("size") > 0)
 
 
+def _as_asked() -> list[Column | str]:
+    """A selection as tiles take it."""
+    has_period = F.coalesce(*PERIOD).isNotNull()
+    first, last = (F.when(has_period, day) for day in day_numbers(F.struct(*PERIOD)))
+    return ["all_of", "none_of", "any_of", first.alias("first_day"), last.alias("last_day")]
+
+
 def _mentioned() -> Column:
     return F.flatten(F.array_compact(F.array("all_of", "none_of", "any_of")))
 

@@ -30,7 +30,7 @@ def tag_counts_in_periods(
     asked = questions.select("selection", F.col("all_of")[0].alias("trait"), *PERIOD).distinct()
     members = lookup_join(scopes, asked.select("trait").distinct(), ["trait"], "series_id")
     steps = materialize(tag_steps(members, series_tags, catalog))
-    first, last = _days(F.struct(*PERIOD))
+    first, last = day_numbers(F.struct(*PERIOD))
     days = F.col("days")
     valid = step_at(days, F.col("started"), last) - step_at(days, F.col("ended"), first)
     count = F.when(F.coalesce(*PERIOD).isNull(), F.col("total")).otherwise(
@@ -52,7 +52,7 @@ def tag_steps(members: DataFrame, series_tags: DataFrame, catalog: DataFrame) ->
     """
     dated = members.distinct().join(catalog.select("series_id", validity()), "series_id", "left")
     tagged = salted_join(tag_pairs(series_tags), dated, ["series_id"], spread_by="tag_name")
-    first, last = _days(F.col("validity"))
+    first, last = day_numbers(F.col("validity"))
     is_unlisted, is_start = F.col("validity").isNull(), F.col("edge") == 0
     is_dated = ~is_unlisted & (first <= last)
     key = ["trait", "tag_name"]
@@ -77,6 +77,7 @@ def tag_steps(members: DataFrame, series_tags: DataFrame, catalog: DataFrame) ->
     )
 
 
-def _days(period: Column) -> tuple[Column, Column]:
+def day_numbers(period: Column) -> tuple[Column, Column]:
+    """The first and last day of a real-time period as numbers; a null bound is open."""
     first, last = (F.unix_date(period[name]) for name in PERIOD)
     return F.coalesce(first, F.lit(_NEVER_BEFORE)), F.coalesce(last, F.lit(_NEVER_AFTER))

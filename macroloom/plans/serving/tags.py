@@ -94,8 +94,9 @@ DRILLDOWN_REQUEST = replace(
 # The trait that every tagged series has.
 _TAGGED = "tagged"
 
-# Gives each `selection` of some questions its rows of `tag_name` and `series_count`.
-TagCounter = Callable[[DataFrame], DataFrame]
+# Gives each `selection` of some questions its rows of `tag_name` and `series_count`. It may leave
+# out the tags that are not among those `needed`, which the second table lists for some selections.
+TagCounter = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def serve_tag_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,13 +273,17 @@ def _title_words(landed: Landed) -> DataFrame:
 def _by_bitmaps(landed: Landed, *series_traits: DataFrame) -> TagCounter:
     """For selections that combine any of the traits."""
     tags, catalog = landed["series_tags"], landed["series_catalog"]
-    return lambda questions: Matches(questions, union_all(series_traits), catalog).tag_counts(tags)
+
+    def count(questions: DataFrame, needed: DataFrame) -> DataFrame:
+        return Matches(questions, union_all(series_traits), catalog).tag_counts(tags, needed=needed)
+
+    return count
 
 
 def _by_periods(landed: Landed, *scopes: DataFrame) -> TagCounter:
     """For selections of a single trait, which differ only in their period."""
     tags, catalog = landed["series_tags"], landed["series_catalog"]
-    return lambda questions: tag_counts_in_periods(questions, union_all(scopes), tags, catalog)
+    return lambda questions, _: tag_counts_in_periods(questions, union_all(scopes), tags, catalog)
 
 
 def _tag_pages(
@@ -294,11 +299,12 @@ def _tag_pages(
         *SELECTION,
         *("names", "terms", "tag_group_id", "order_by", "sort_order"),
     )
-    counts = count_tags(questions)
+    mentioning = materialize(_tags_mentioning_all(questions, tags))
+    counts = count_tags(questions, _needed_tags(questions, mentioning))
     directory = tag_directory(tags).withColumnRenamed("series_count", "overall_count")
     described = materialize(lookup_join(counts, directory, ["tag_name"], spread_by="selection"))
     browsing = questions.where(F.size("terms") == 0)
-    found = _tags_mentioning_all(questions, tags).join(described, ["selection", "tag_name"])
+    found = mentioning.join(described, ["selection", "tag_name"])
     of_one_series = F.exists("all_of", lambda wanted: wanted.startswith("series_id="))
     count = F.when(of_one_series, F.col("overall_count")).otherwise(F.col("series_count"))
     facts = ("series_count", "group_id", "popularity", "created")
@@ -318,6 +324,17 @@ def _tag_pages(
     return pages.select("request_id", "tag_name", "position", *facts)
 
 
+def _needed_tags(questions: DataFrame, mentioning: DataFrame) -> DataFrame:
+    """The tags that are ``needed`` of each selection whose questions all have search terms."""
+    searching = questions.groupBy("selection").agg(F.min(F.size("terms")).alias("fewest"))
+    return (
+        searching.where("fewest > 0")
+        .join(mentioning.select("selection", "tag_name"), "selection", "left")
+        .groupBy("selection")
+        .agg(F.collect_set("tag_name").alias("needed"))
+    )
+
+
 def _tags_mentioning_all(questions: DataFrame, tags: DataFrame) -> DataFrame:
     """Pair each question with every ``tag_name`` whose name or notes contain all its ``terms``.
 

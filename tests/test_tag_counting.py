@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.core import step_at
 from macroloom.functions.periods import OPEN_END, OPEN_START
-from macroloom.operators import bitmaps, selections, tag_periods
+from macroloom.jobs import JOBS
+from macroloom.operators import bitmaps, selections, tag_periods, tiles
 from macroloom.operators.selections import Matches, with_selection
 from macroloom.sources import scratch
+from macroloom.sql import statement_for
+from tests.comparison import assert_matches_sql
 from tests.tables import frame, rows_of
 
 BOUNDS = [None, OPEN_START, date(2020, 1, 1), date(2020, 1, 2), date(2022, 6, 1), OPEN_END]
@@ -136,6 +139,27 @@ def test_tags_are_counted_from_far_fewer_rows_than_they_count(
     assert rare and common and rare + common < sum(row[2] for row in expected) / 5
 
 
+@pytest.fixture
+def in_tiles(monkeypatch) -> None:
+    monkeypatch.setattr(selections, "_MOST_PAIRS_JOINED", 0)
+    monkeypatch.setattr(tiles, "SERIES_PER_SHARD", 4000)
+
+
+def test_tiles_count_the_needed_tags_without_any_join(spark, catalogue, monkeypatch, in_tiles):
+    joins = joins_of_tags(monkeypatch, selections, "lookup_join")
+    questions, few = posed(spark, SELECTIONS), ["t1", "t17", "unknown"]
+    needed = questions.where("question % 2 = 1").select("selection", F.lit(few).alias("needed"))
+    matches = Matches(questions, catalogue.traits, catalogue.listed)
+    expected = [row for row in catalogue.tag_counts(SELECTIONS) if row[0] % 2 == 0 or row[1] in few]
+    assert per_question(matches.tag_counts(catalogue.tags, needed=needed), questions) == expected
+    assert joins == []
+
+
+@pytest.mark.parametrize("name", ["serve_search_tags", "serve_related_tags"])
+def test_jobs_that_count_in_tiles_give_what_their_statement_says(spark, odd_dir, in_tiles, name):
+    assert assert_matches_sql(JOBS[name](spark, odd_dir), statement_for(JOBS[name]), odd_dir)
+
+
 def test_selections_give_their_series(spark, catalogue):
     matches = Matches(posed(spark, SELECTIONS), catalogue.traits, catalogue.listed)
     found = matches.series(catalogue.tags.select("series_id").distinct())
