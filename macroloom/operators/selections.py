@@ -105,8 +105,16 @@ class Matches:
         asked = questions.select(F.explode(_mentioned()).alias("trait")).distinct()
         self._traits = lookup_join(series_traits, asked, ["trait"], spread_by="series_id")
 
-    def series(self, facts: DataFrame) -> DataFrame:
-        """Every question with the row of ``facts`` of each of its series that has one."""
+    def series(self, facts: DataFrame, paged: bool = False) -> DataFrame:
+        """Every question with the row of ``facts`` of each of its series that has one.
+
+        Questions that are ``paged`` have an order and a ``reach``, as ``tiles.leading_series``
+        describes, and series that cannot be on their pages may be left out.
+        """
+        if paged:
+            own = self._questions.drop(*SELECTION).columns
+            asking = self._questions.select(*own, *_as_asked())
+            return tiles.leading_series(asking, *self._with_traits(facts))
         index = _BitmapIndex(self._traits, ["trait"], self._catalog)
         members = bitmaps.to_members(self._selected(index), "selection")
         known = index.numbers.select("series_id", "number").join(facts, "series_id")

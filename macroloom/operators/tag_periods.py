@@ -44,6 +44,38 @@ def tag_counts_in_periods(
     )
 
 
+def with_shared_periods(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Give requests one and the same real-time period if the same series are valid in theirs.
+
+    That is so when no series starts between their ends and none ends between their starts. The
+    days on which any series does are bounded by the calendar, so they are broadcast.
+    """
+    first, last = day_numbers(F.struct(*PERIOD))
+    edges = catalog.agg(
+        F.sort_array(F.collect_set(first)).alias("_starts"),
+        F.sort_array(F.collect_set(last)).alias("_ends"),
+    )
+
+    def count_until(days: str, day: Column) -> Column:
+        return step_at(F.col(days), F.sequence(F.lit(1), F.size(days)), day)
+
+    kind = [count_until("_starts", last), count_until("_ends", first - 1), first <= last]
+    alike = Window.partitionBy("_kind")
+    period = F.struct(*PERIOD)
+    shared = (
+        requests.dropna(how="all", subset=list(PERIOD))
+        .select(*PERIOD)
+        .distinct()
+        .crossJoin(F.broadcast(edges))
+        .select(period.alias("_period"), F.struct(*kind).alias("_kind"))
+        .select("_period", F.min("_period").over(alike).alias("_shared"))
+    )
+    keyed = requests.withColumn("_period", period)
+    met = lookup_join(keyed, shared, ["_period"], spread_by="request_id", how="left")
+    bounds = {name: F.col("_shared")[name] for name in PERIOD}
+    return met.withColumns(bounds).select(requests.columns)
+
+
 def tag_steps(members: DataFrame, series_tags: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per ``trait`` and ``tag_name``, how many series have ``started`` and ``ended`` by ``days``.
 

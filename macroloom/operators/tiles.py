@@ -116,6 +116,38 @@ def _tag_counts(shard: _Shard, batches: Batches) -> Batches:
             yield pa.record_batch(columns, ["selection", "tag_name", "series_count"])
 
 
+def leading_series(questions: DataFrame, series: DataFrame, series_count: int) -> DataFrame:
+    """Per shard, the first ``reach`` series of each question, with the other columns of both.
+
+    ``order_by`` names the column to sort by in ``sort_order``. Nulls come last and ties go by id.
+    """
+    own, facts = questions.drop(*_ASKED), series.drop("traits", "valid_from", "valid_to")
+    answer = partial(_leaders, own.columns, facts.columns)
+    schema = StructType([*own.schema, *facts.schema]).toNullable()
+    return _in_tiles(questions, series, series_count, answer, schema)
+
+
+def _leaders(own: list[str], facts: list[str], shard: _Shard, batches: Batches) -> Batches:
+    @cache
+    def ranks(order_by: str, descending: bool) -> np.ndarray:
+        direction = "descending" if descending else "ascending"
+        terms = [(order_by, direction), ("series_id", "ascending")]
+        return pc.sort_indices(shard.series, terms).to_numpy().argsort()
+
+    def chosen(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        for places, question in zip(shard.members(batch), batch.select(own).to_pylist()):
+            reach, descending = question["reach"], question["sort_order"] == "desc"
+            if len(places) > reach:
+                rank = ranks(question["order_by"], descending)[places]
+                places = places[rank.argpartition(reach)[:reach]]
+            yield (places,)
+
+    for batch in batches:
+        for owners, places in _gathered(chosen(batch)):
+            asking, found = batch.select(own).take(owners), shard.series.select(facts).take(places)
+            yield pa.record_batch([*asking.columns, *found.columns], [*own, *facts])
+
+
 def _in_tiles(
     selections: DataFrame,
     series: DataFrame,

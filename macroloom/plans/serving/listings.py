@@ -18,6 +18,7 @@ from macroloom.operators.endpoints import (
 from macroloom.operators.joins import salted_join
 from macroloom.operators.ranking import top_rows
 from macroloom.operators.selections import SELECTION, Matches, trait, traits_in, with_selection
+from macroloom.operators.tag_periods import with_shared_periods
 from macroloom.operators.unions import union_all
 from macroloom.operators.vintages import PERIOD, valid_in_period, validity
 from macroloom.plans.serving.tags import by_tags
@@ -99,14 +100,15 @@ def serve_ordered_tag_series(
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     accepted = TAGGED_SERIES_REQUEST.admit(landed["request_log"], output, "ordered_tag_series")
-    return _series_pages(landed, period_or_today(accepted))
+    dated = with_shared_periods(period_or_today(accepted), landed["series_catalog"])
+    return _series_pages(landed, dated)
 
 
 def _series_pages(landed: Landed, accepted: DataFrame, **owners: DataFrame) -> DataFrame:
     """Each request's page of listed series. ``owners`` has the members of each id that it names.
 
     Owner, filter and tags make one selection, which starts from whichever of them is rarest and
-    is matched once for all the orders in which it is asked.
+    gives only the series that can reach a page.
     """
     listed = landed["series_catalog"]
     attribute = trait(F.col("filter_variable"), F.col("filter_value"))
@@ -121,7 +123,7 @@ def _series_pages(landed: Landed, accepted: DataFrame, **owners: DataFrame) -> D
     dated = listed if "realtime_start" in accepted.columns else None
     matches = (
         Matches(questions, union_all(series_traits), dated)
-        .series(catalog.typed_catalog(listed).select(*catalog.SERIES_ORDERS))
+        .series(catalog.typed_catalog(listed).select(*catalog.SERIES_ORDERS), paged=True)
         .select("question", "reach", "series_id", *series_sort_columns())
     )
     pages = serving.answer_in_pages(requests, matches, serving.as_requested("series_id"))

@@ -175,3 +175,28 @@ def test_open_null_and_inverted_periods_never_meet_a_series(spark, catalogue, mo
     assert per_question(counts, questions) == expected
     tags_of_scopes = sum(asked[number][3:] == (None, None) for number, _, _ in expected)
     assert [joined.count() for joined in joins] == [len(PERIODS) * tags_of_scopes]
+
+
+def test_paged_selections_give_only_the_leaders_of_each_shard(spark, catalogue, in_tiles):
+    order = {"reach": F.lit(7), "order_by": F.lit("series_id"), "sort_order": F.lit("desc")}
+    questions = posed(spark, SELECTIONS).withColumns(order)
+    matches = Matches(questions, catalogue.traits, catalogue.listed)
+    leaders = matches.series(catalogue.tags.select("series_id").distinct(), paged=True)
+    found, passing = rows_of(leaders, "question", "series_id"), catalogue.passing(SELECTIONS)
+    for number in range(len(SELECTIONS)):
+        own, expected = ([id_ for n, id_ in rows if n == number] for rows in (found, passing))
+        assert own[-7:] == expected[-7:] and set(own) <= set(expected) and len(own) <= 3 * 7
+
+
+def test_periods_with_the_same_valid_series_become_one(spark, catalogue):
+    days = [*BOUNDS, date(2019, 12, 31), *(date(2021, 3, n) for n in range(1, 4))]
+    periods = list(product(days, repeat=2))
+    schema = "request_id int, realtime_start date, realtime_end date"
+    requests = frame(spark, schema, ((n, *period) for n, period in enumerate(periods)))
+    merged = tag_periods.with_shared_periods(requests, catalogue.listed)
+    shared = [row[1:] for row in rows_of(merged)]
+    one_of_each = {period: id_ for id_, period in catalogue.validity.items()}.values()
+    for own, given in zip(periods, shared, strict=True):
+        for id_ in one_of_each:
+            assert catalogue.is_valid(id_, *own) == catalogue.is_valid(id_, *given)
+    assert len({shared[periods.index((day, day))] for day in days[-3:]}) == 1
