@@ -23,7 +23,7 @@ from macroloom.operators.selections import (
     traits_in,
     with_selection,
 )
-from macroloom.operators.tag_periods import tag_counts_in_periods
+from macroloom.operators.tag_periods import tag_counts_in_periods, with_shared_periods
 from macroloom.operators.tags import TAG_ORDERS, tag_directory
 from macroloom.operators.unions import union_all
 from macroloom.sources.output import Output
@@ -157,7 +157,7 @@ def serve_related_tag_search(
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     accepted = RELATED_SEARCH_REQUEST.admit(landed["request_log"], output, "related_tag_search")
-    requests = with_selection(period_or_today(accepted), **by_tags())
+    requests = with_selection(_dated(landed, accepted), **by_tags())
     counter = _by_bitmaps(landed, traits_in(landed["series_tags"], "tag_name"))
     any_name = F.lit(None).cast("array<string>")
     return _tag_pages(landed, requests, counter, any_name, words(F.col("search_text")))
@@ -242,6 +242,11 @@ def serve_tag_drilldowns(
     return _tag_pages(landed, requests, counter, any_name, blank_separated(text))
 
 
+def _dated(landed: Landed, accepted: DataFrame) -> DataFrame:
+    """The requests with their real-time period, shared among those that see the same series."""
+    return with_shared_periods(period_or_today(accepted), landed["series_catalog"])
+
+
 def _owner(endpoint: Endpoint) -> Column:
     """The trait that the parameter required by a request's path names."""
     by_path = {path: trait(name, F.col(name)) for path, name in endpoint.path.items() if name}

@@ -2,8 +2,9 @@
 
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from macroloom.operators.selections import Matches, with_selection
 from macroloom.sources import scratch
 from macroloom.sql import statement_for
 from tests.comparison import assert_matches_sql
-from tests.tables import frame, rows_of
+from tests.tables import call, frame, land, listed, rows_of
 
 BOUNDS = [None, OPEN_START, date(2020, 1, 1), date(2020, 1, 2), date(2022, 6, 1), OPEN_END]
 PERIODS = list(product(BOUNDS, repeat=2))
@@ -200,3 +201,24 @@ def test_periods_with_the_same_valid_series_become_one(spark, catalogue):
         for id_ in one_of_each:
             assert catalogue.is_valid(id_, *own) == catalogue.is_valid(id_, *given)
     assert len({shared[periods.index((day, day))] for day in days[-3:]}) == 1
+
+
+def test_related_tags_are_counted_once_for_days_that_see_the_same_series(
+    spark, tmp_path, monkeypatch
+):
+    facts = {"group_id": "gen", "created": "2020-01-01T00:00:00Z", "popularity": 1}
+    data_dir = land(
+        tmp_path,
+        series_catalog=[listed("A"), listed("B", realtime_end=date(2025, 6, 3))],
+        series_tags=[{"series_id": id_, "tag_name": tag, **facts} for id_ in "AB" for tag in "xy"],
+        request_log=[
+            call(n, "/related_tags", {"tag_names": "x"}, requested_at=datetime(2025, 6, n))
+            for n in range(1, 7)
+        ],
+    )
+    matches = Mock(wraps=Matches)
+    monkeypatch.setattr("macroloom.plans.serving.tags.Matches", matches)
+    pages = JOBS["serve_related_tag_search"](spark, data_dir)
+    expected = [(n, "y", 2 if n <= 3 else 1) for n in range(1, 7)]
+    assert rows_of(pages, "request_id", "tag_name", "series_count") == expected
+    assert matches.call_args.args[0].count() == 2
