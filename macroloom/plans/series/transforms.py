@@ -7,6 +7,7 @@ from macroloom.functions.periods import MONTH_PERIODS, WEEK_CODES, periods_per_y
 from macroloom.functions.units import period_units, year_ago_units
 from macroloom.operators.catalog import of_frequency, with_own_frequency
 from macroloom.operators.cleaning import clean_series
+from macroloom.operators.sizing import spread
 from macroloom.operators.timeseries import by_date, resample, with_date_number, year_ago
 from macroloom.operators.vintages import OBSERVATION, current_rows
 from macroloom.sources.tables import Landed
@@ -48,7 +49,8 @@ def resample_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sum and closing value of daily and weekly series by all weeks and fortnights."""
     landed = Landed(spark, data_dir)
-    rows = of_frequency(current_rows(landed["observations"]), landed["series_catalog"], ["d", "w"])
+    current = spread(current_rows(landed["observations"]), "series_id")
+    rows = of_frequency(current, landed["series_catalog"], ["d", "w"])
     return resample(rows, ["series_id"], WEEK_CODES)
 
 

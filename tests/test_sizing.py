@@ -12,6 +12,7 @@ TASKS = 11
 
 SIZED = [
     "serve_observation_requests",
+    "resample_weeks",
 ]
 
 
