@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.periods import OPEN_END, periods_per_year
 from macroloom.functions.units import period_units, year_ago_units
 from macroloom.operators.catalog import with_own_frequency
+from macroloom.operators.sizing import in_tasks, tasks_for_files
 from macroloom.operators.timeseries import by_date, with_date_number, year_ago
 from macroloom.operators.vintages import OBSERVATION, VERSION, by_vintage, versions
 from macroloom.sources.output import BUCKETS, Output
@@ -32,7 +33,8 @@ def publish_warehouse(
     is_current = is_newest & (F.col("realtime_end") == OPEN_END)
     rows = versions(landed["observations"]).withColumn("is_current", is_current)
     table = BucketedTable(output, VERSIONS_TABLE)
-    return table.replace(rows, key, VERSION, buckets, folder_by=["is_current"]).read()
+    with in_tasks(spark, tasks_for_files(rows)):
+        return table.replace(rows, key, VERSION, buckets, folder_by=["is_current"]).read()
 
 
 def warehouse_latest_units(
