@@ -1,5 +1,7 @@
 """Paging through observations by cursor: the key ``series_id,YYYY-MM-DD`` of a page's first row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,26 +93,49 @@ def locate_cursors(questions: DataFrame, histories: DataFrame) -> DataFrame:
     return materialize(met.select(*kept, first.alias("first_position"), "rows_total"))
 
 
-def page_rows(pages: DataFrame, rows: DataFrame) -> DataFrame:
-    """Up to ``size`` numbered rows from each located ``question`` on, and the cursor after them."""
-    first, position = F.col("first_position"), F.col("position")
+def page_rows(
+    pages: DataFrame, rows: DataFrame, extend: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Up to ``size`` numbered rows from each located ``question`` on, and the cursor after them.
+
+    The rows of one series in one block travel as a single list, which is unpacked last. Until then
+    ``extend`` may join by question or series, at the cost of one row per list.
+    """
+    first, start, points = F.col("first_position"), F.col("start"), F.col("points")
     # The row after the page is fetched with it, to name the next cursor.
     beyond = first + F.col("size")
     last_block = page_number(F.least(beyond, "rows_total"), _ROWS_PER_BLOCK)
     blocks = F.explode(F.sequence(page_number(first, _ROWS_PER_BLOCK), last_block))
     wanted = pages.where(first <= F.col("rows_total")).withColumn("block", blocks)
-    filed = rows.withColumn("block", page_number(position, _ROWS_PER_BLOCK))
+    block = page_number(F.col("position"), _ROWS_PER_BLOCK).alias("block")
+    filed = rows.groupBy(*_SERIES, block).agg(
+        F.min("position").alias("start"),
+        F.sort_array(F.collect_list(F.struct("obs_date", "value"))).alias("points"),
+    )
+    end = start + F.size(points)
+    low, high = F.greatest(first, start), F.least(beyond, end)
+    on_page = F.slice(points, (low - start + 1).cast("int"), (high - low).cast("int"))
+    following = F.get(points, (high - start).cast("int"))["obs_date"]
     fetched = materialize(
         salted_join(wanted, filed, ["release_id", "block"], "question", per_salt=FAN_OUT_ROWS)
-        .where(position.between(first, beyond))
-        .withColumn("is_next", position == beyond)
-        .withColumn("position", position - first + 1)
-        .select("question", *_SERIES, "obs_date", "value", position, "is_next")
+        .where((start <= beyond) & (first < end))
+        .select(
+            "question",
+            *_SERIES,
+            (low - first + 1).alias("position"),
+            on_page.alias("points"),
+            cursor_text(F.col("series_id"), following).alias("next_cursor"),
+        )
+    )
+    cursors = fetched.select("question", "next_cursor").dropna()
+    linked = lookup_join(fetched.drop("next_cursor"), cursors, ["question"], "position", "left")
+    return (
+        (linked if extend is None else extend(linked))
+        .select("*", F.posexplode(points).alias("place", "point"))
+        .select("*", "point.*", F.col("next_cursor").isNotNull().alias("has_more"))
+        .withColumn("position", F.col("position") + F.col("place"))
+        .drop("points", "place", "point")
     )
-    cursor = cursor_text(F.col("series_id"), F.col("obs_date")).alias("next_cursor")
-    cursors = fetched.where("is_next").select("question", cursor)
-    linked = lookup_join(fetched.where("NOT is_next"), cursors, ["question"], "position", "left")
-    return linked.withColumn("has_more", F.col("next_cursor").isNotNull())
 
 
 def following_pages(first_pages: DataFrame, rows: DataFrame) -> DataFrame:

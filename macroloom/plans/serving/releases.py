@@ -14,6 +14,7 @@ from macroloom.operators.joins import lookup_join, salted_join
 from macroloom.operators.release_dates import DATE_FACTS, date_pages, release_scope
 from macroloom.operators.release_tables import elements_below, labelled_elements
 from macroloom.operators.serving import LIST_LIMIT, OBSERVATION_LIMIT
+from macroloom.operators.sizing import in_tasks, tasks_for_files
 from macroloom.operators.vintages import OBSERVATION, PERIOD, current_rows, of_series, validity
 from macroloom.plans.ingest.bulk import build_release_store
 from macroloom.sources.output import Output
@@ -127,15 +128,19 @@ def serve_release_observations(
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     accepted = _admit_from_both_logs(BULK_PAGE_REQUEST, landed, output, "release_observation_pages")
-    requests, pages, rows = _first_pages(landed, accepted, LIST_LIMIT)
     descriptions = landed["series_catalog"].select("series_id", *_DESCRIPTION, "copyright_id")
-    described = paging.page_rows(pages, rows).join(descriptions, "series_id")
-    answers = serving.hand_out(requests, described).select(
-        "request_id.*",
-        *_PAGE_ROW,
-        *descriptions.columns[1:],
-    )
-    stored = output.table("release_observation_pages").replace(answers).read()
+    with in_tasks(spark, tasks_for_files(landed["observations"])):
+        requests, pages, rows = _first_pages(landed, accepted, LIST_LIMIT)
+
+        def described_per_request(lists: DataFrame) -> DataFrame:
+            return serving.hand_out(requests, lists.join(descriptions, "series_id"))
+
+        answers = paging.page_rows(pages, rows, described_per_request).select(
+            "request_id.*",
+            *_PAGE_ROW,
+            *descriptions.columns[1:],
+        )
+        stored = output.table("release_observation_pages").replace(answers).read()
     return stored.drop(*descriptions.columns[1:])
 
 
