@@ -9,7 +9,7 @@ copies of a row thus arrive as a few, and Python handles keys instead of rows.
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # One state entry covers so many days of one series. That bounds it by the calendar, and spreads a
 # series with a long, often revised history over many tasks. Stored state depends on this number.
 _DAYS_PER_ENTRY = 512
-_PARCELS_PER_MERGE = 64
+# An entry that outgrows so many facts is filed day by day from then on.
+_ROWS_PER_ENTRY = 20_000
+# Parcels are opened in portions that end at either of these sizes.
+_PARCELS_PER_PORTION = 256
+_ROWS_PER_PORTION = 100_000
+# Below so many rows a parcel is not worth compressing.
+_ROWS_TO_COMPRESS = 256
 _STATE_KEY = ["series_id", "span"]
+_FILED_BY_DAY = b"by_day"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -68,21 +75,6 @@ class _Facts(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._known = handle.getValueState("known", "parcel binary")
 
-    def absorb(self, known: pa.Table, arrivals: Iterator[pa.Table]) -> tuple[pa.Table, pa.Table]:
-        """The key's new state, and the rows to give if that differs from what was ``known``."""
-        raise NotImplementedError
-
-    def handleInputRows(
-        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
-    ) -> Iterator[Row]:
-        known = _opened(self._known.get() or [], self.result_schema)
-        parcels = (row.parcel for row in rows)
-        groups = iter(lambda: list(islice(parcels, _PARCELS_PER_MERGE)), [])
-        state, result = self.absorb(known, (_opened(group, self.schema) for group in groups))
-        if not state.equals(known):
-            self._known.update((_wrapped(state),))
-            yield Row(parcel=_wrapped(result))
-
     def wrap(self, batches: Batches) -> Batches:
         """One row for every state key of each batch, with its facts reduced and in one parcel."""
         for batch in batches:
@@ -96,8 +88,8 @@ class _Facts(StatefulProcessor):
 
     def unwrap(self, batches: Batches) -> Batches:
         """The rows in the parcels that ``handleInputRows`` gave."""
-        for batch in batches:
-            rows = _opened(batch["parcel"].to_pylist(), self.result_schema)
+        parcels = (parcel.as_py() for batch in batches for parcel in batch["parcel"])
+        for rows in _in_portions(parcels, self.result_schema):
             yield from rows.combine_chunks().to_batches()
 
 
@@ -106,12 +98,49 @@ class _History(_Facts):
         super().__init__(schema, key, order)
         self._day = day
 
-    def absorb(self, known: pa.Table, arrivals: Iterator[pa.Table]) -> tuple[pa.Table, pa.Table]:
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self._by_day = handle.getMapState("by_day", "day bigint", "parcel binary")
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        arrivals = _in_portions((row.parcel for row in rows), self.schema)
+        return (Row(parcel=parcel) for parcel in self._revised(arrivals))
+
+    def _revised(self, arrivals: Iterator[pa.Table]) -> Iterable[bytes]:
+        """Merge a key's arrivals into its state, and give the parcels of the days they touch."""
+        (stored,) = self._known.get() or (None,)
+        if stored == _FILED_BY_DAY:
+            return self._revised_by_day(arrivals)
+        known = state = _opened([stored] if stored else [], self.schema)
         touched = pa.array([], pa.date32())
         for facts in arrivals:
-            known = _latest(pa.concat_tables([known, facts]), self._key, self._order)
+            state = _latest(pa.concat_tables([state, facts]), self._key, self._order)
             touched = pa.chunked_array([touched, *facts[self._day].chunks]).unique()
-        return known, known.filter(pc.is_in(known[self._day], touched))
+            if len(state) > _ROWS_PER_ENTRY:
+                self._known.update((_FILED_BY_DAY,))
+                self._revised_by_day([known])
+                return self._revised_by_day(chain([state], arrivals))
+        if state.equals(known):
+            return []
+        self._known.update((_wrapped(state),))
+        return [_wrapped(state.filter(pc.is_in(state[self._day], touched)))]
+
+    def _revised_by_day(self, arrivals: Iterable[pa.Table]) -> Iterable[bytes]:
+        """The same for a large entry, of which only one day at a time is ever unpacked."""
+        changed = {}
+        for facts in arrivals:
+            in_order = facts.sort_by(self._day)
+            for first, end in pairwise([0, *(_group_ends(in_order, [self._day]) + 1)]):
+                day = (in_order[self._day][first].value,)
+                known = _opened(self._by_day.getValue(day) or [], self.schema)
+                both = pa.concat_tables([known, in_order[first:end]])
+                state = _latest(both, self._key, self._order)
+                if not state.equals(known):
+                    changed[day] = _wrapped(state)
+                    self._by_day.updateValue(day, (changed[day],))
+        return changed.values()
 
 
 class _Newest(_Facts):
@@ -126,9 +155,12 @@ class _Newest(_Facts):
         super().init(handle)
         self._seen = handle.getMapState("seen", "day bigint", "instants binary")
 
-    def absorb(self, known: pa.Table, arrivals: Iterator[pa.Table]) -> tuple[pa.Table, pa.Table]:
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        known = _opened(self._known.get() or [], self.result_schema)
         count, newest = sum(known[self._count].to_pylist()), known.drop_columns(self._count)
-        for facts in arrivals:
+        for facts in _in_portions((row.parcel for row in rows), self.schema):
             both = pa.concat_tables([newest, facts])
             newest = _latest(both, ["series_id"], [self._instant, *self._order])
             instants = np.unique(facts[self._instant].to_numpy())
@@ -136,7 +168,9 @@ class _Newest(_Facts):
             by_day = np.split(instants.astype("<i8"), firsts[1:])
             count += sum(map(self._remember, days.astype(int).tolist(), by_day))
         state = newest.append_column(self._count, [[count]])
-        return state, state
+        if not state.equals(known):
+            self._known.update((_wrapped(state),))
+            yield Row(parcel=_wrapped(state))
 
     def _remember(self, day: int, instants: np.ndarray) -> int:
         """Add instants to those of their day, and tell how many are new."""
@@ -173,7 +207,27 @@ def _group_ends(in_order: pa.Table, key: Sequence[str]) -> np.ndarray:
 
 
 def _wrapped(facts: pa.Table) -> bytes:
-    return facts.combine_chunks().to_batches()[0].serialize().to_pybytes()
+    batch = facts.combine_chunks().to_batches()[0]
+    if len(batch) < _ROWS_TO_COMPRESS:
+        return batch.serialize().to_pybytes()
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    _schema, message = pa.ipc.MessageReader.open_stream(sink.getvalue())
+    return message.serialize().to_pybytes()
+
+
+def _in_portions(parcels: Iterable[bytes], schema: pa.Schema) -> Iterator[pa.Table]:
+    portion, size = [], 0
+    for parcel in parcels:
+        portion.append(_opened([parcel], schema))
+        size += len(portion[-1])
+        if size >= _ROWS_PER_PORTION or len(portion) >= _PARCELS_PER_PORTION:
+            yield pa.concat_tables(portion)
+            portion, size = [], 0
+    if portion:
+        yield pa.concat_tables(portion)
 
 
 def _opened(parcels: Iterable[bytes], schema: pa.Schema) -> pa.Table:
