@@ -18,6 +18,7 @@ from macroloom.operators.endpoints import (
 from macroloom.operators.joins import salted_join
 from macroloom.operators.ranking import top_rows
 from macroloom.operators.selections import SELECTION, Matches, trait, traits_in, with_selection
+from macroloom.operators.sizing import in_tasks, tasks_for_rows
 from macroloom.operators.tag_periods import with_shared_periods
 from macroloom.operators.unions import union_all
 from macroloom.operators.vintages import PERIOD, valid_in_period, validity
@@ -87,7 +88,8 @@ def serve_release_series(
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     accepted = RELEASE_SERIES_REQUEST.admit(landed["request_log"], output, "release_series")
-    return _series_pages(landed, accepted, release_id=landed["series_catalog"])
+    dated = with_shared_periods(accepted, landed["series_catalog"])
+    return _series_pages(landed, dated, release_id=landed["series_catalog"])
 
 
 def serve_ordered_tag_series(
@@ -126,7 +128,9 @@ def _series_pages(landed: Landed, accepted: DataFrame, **owners: DataFrame) -> D
         .series(catalog.typed_catalog(listed).select(*catalog.SERIES_ORDERS), paged=True)
         .select("question", "reach", "series_id", *series_sort_columns())
     )
-    pages = serving.answer_in_pages(requests, matches, serving.as_requested("series_id"))
+    most_rows = questions.agg(F.sum(F.least("reach", F.lit(listed.count())))).first()[0]
+    with in_tasks(landed.spark, tasks_for_rows(landed.spark, most_rows or 0)):
+        pages = serving.answer_in_pages(requests, matches, serving.as_requested("series_id"))
     return pages.select("request_id", "series_id", "position")
 
 
