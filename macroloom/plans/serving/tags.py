@@ -12,7 +12,7 @@ from macroloom.functions.parameters import TAG_LIST, TEXT, WHOLE_NUMBER, one_of
 from macroloom.functions.text import blank_separated, words
 from macroloom.operators import serving
 from macroloom.operators.endpoints import REAL_TIME, SORTED_PAGING, Endpoint, period_or_today
-from macroloom.operators.joins import lookup_join, salted_join
+from macroloom.operators.joins import FAN_OUT_ROWS, lookup_join, salted_join
 from macroloom.operators.ranking import in_direction, number_rows
 from macroloom.operators.search import wildcard_hits
 from macroloom.operators.selections import (
@@ -23,6 +23,7 @@ from macroloom.operators.selections import (
     traits_in,
     with_selection,
 )
+from macroloom.operators.sizing import in_tasks, tasks_for_files, tasks_for_rows
 from macroloom.operators.tag_periods import tag_counts_in_periods, with_shared_periods
 from macroloom.operators.tags import TAG_ORDERS, tag_directory
 from macroloom.operators.unions import union_all
@@ -93,6 +94,8 @@ DRILLDOWN_REQUEST = replace(
 
 # The trait that every tagged series has.
 _TAGGED = "tagged"
+# A tag row is counted in about four scopes, at both ends of its validity.
+_COUNTS_PER_TAG_ROW = 8
 
 # Gives each `selection` of some questions its rows of `tag_name` and `series_count`. It may leave
 # out the tags that are not among those `needed`, which the second table lists for some selections.
@@ -231,7 +234,7 @@ def serve_tag_drilldowns(
     accepted = DRILLDOWN_REQUEST.admit(landed["listing_log"], output, "tag_drilldowns")
     is_search = F.col("endpoint").startswith("/series/search/")
     requests = with_selection(
-        period_or_today(accepted),
+        _dated(landed, accepted),
         any_of=F.when(is_search, _search_words()),
         **by_tags(F.when(~is_search, _owner(DRILLDOWN_REQUEST))),
     )
@@ -304,10 +307,11 @@ def _tag_pages(
         *SELECTION,
         *("names", "terms", "tag_group_id", "order_by", "sort_order"),
     )
-    mentioning = materialize(_tags_mentioning_all(questions, tags))
-    counts = count_tags(questions, _needed_tags(questions, mentioning))
     directory = tag_directory(tags).withColumnRenamed("series_count", "overall_count")
-    described = materialize(lookup_join(counts, directory, ["tag_name"], spread_by="selection"))
+    with in_tasks(landed.spark, tasks_for_files(tags, fan_out=_COUNTS_PER_TAG_ROW)):
+        mentioning = materialize(_tags_mentioning_all(questions, tags))
+        counts = count_tags(questions, _needed_tags(questions, mentioning))
+        described = materialize(lookup_join(counts, directory, ["tag_name"], spread_by="selection"))
     browsing = questions.where(F.size("terms") == 0)
     found = mentioning.join(described, ["selection", "tag_name"])
     of_one_series = F.exists("all_of", lambda wanted: wanted.startswith("series_id="))
@@ -325,7 +329,10 @@ def _tag_pages(
         .withColumn("series_count", count)
         .select("question", "reach", "tag_name", *facts, *serving.sort_columns(texts, numbers))
     )
-    pages = serving.answer_in_pages(requests, matches, serving.as_requested("tag_name"))
+    sizes = described.groupBy("selection").count().join(browsing, "selection")
+    rows_to_sort = (sizes.agg(F.sum("count")).first()[0] or 0) + mentioning.count()
+    with in_tasks(landed.spark, tasks_for_rows(landed.spark, rows_to_sort)):
+        pages = serving.answer_in_pages(requests, matches, serving.as_requested("tag_name"))
     return pages.select("request_id", "tag_name", "position", *facts)
 
 
@@ -358,6 +365,6 @@ def _tags_mentioning_all(questions: DataFrame, tags: DataFrame) -> DataFrame:
     )
     mentions = salted_join(usage, containing, ["word"], spread_by="tag_name")
     once_each = materialize(mentions.select("pattern", "tag_name").distinct())
-    found = salted_join(once_each, probes, ["pattern"], spread_by="tag_name")
+    found = salted_join(probes, once_each, ["pattern"], "question", per_salt=FAN_OUT_ROWS)
     counted = found.groupBy("question", "tag_name").count().join(questions, "question")
     return counted.where(F.col("count") == F.size("terms")).drop("count")
