@@ -216,7 +216,7 @@ def serve_tag_listings(
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
     accepted = TAG_LISTING_REQUEST.admit(landed["listing_log"], output, "tag_listings")
     scope = F.coalesce(_owner(TAG_LISTING_REQUEST), F.lit(_TAGGED))
-    requests = with_selection(period_or_today(accepted), all_of=F.array(scope))
+    requests = with_selection(_dated(landed, accepted), all_of=F.array(scope))
     scopes = [_tagged(landed), _owners(landed), traits_in(landed["series_tags"], "series_id")]
     terms = blank_separated(F.col("search_text"))
     return _tag_pages(landed, requests, _by_periods(landed, *scopes), F.col("tag_names"), terms)
