@@ -18,6 +18,7 @@ SIZED = [
     "serve_tag_drilldowns",
     "serve_tag_listings",
     "resample_calendar",
+    "vintage_matrix",
 ]
 
 
