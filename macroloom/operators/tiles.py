@@ -120,6 +120,7 @@ def leading_series(questions: DataFrame, series: DataFrame, series_count: int) -
     """Per shard, the first ``reach`` series of each question, with the other columns of both.
 
     ``order_by`` names the column to sort by in ``sort_order``. Nulls come last and ties go by id.
+    Where ``by_matches`` is set, the number of ``any_of`` that a series has sorts before that.
     """
     own, facts = questions.drop(*_ASKED), series.drop("traits", "valid_from", "valid_to")
     answer = partial(_leaders, own.columns, facts.columns)
@@ -135,10 +136,14 @@ def _leaders(own: list[str], facts: list[str], shard: _Shard, batches: Batches)
         return pc.sort_indices(shard.series, terms).to_numpy().argsort()
 
     def chosen(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        for places, question in zip(shard.members(batch), batch.select(own).to_pylist()):
+        questions = batch.select([*own, "any_of"]).to_pylist()
+        for places, question in zip(shard.members(batch), questions):
             reach, descending = question["reach"], question["sort_order"] == "desc"
             if len(places) > reach:
                 rank = ranks(question["order_by"], descending)[places]
+                if question.get("by_matches"):
+                    matched = sum(shard.has(trait)[places] for trait in question["any_of"])
+                    rank += (-matched if descending else matched) * len(shard.series)
                 places = places[rank.argpartition(reach)[:reach]]
             yield (places,)
 

@@ -26,6 +26,7 @@ from macroloom.operators.selections import (
     traits_in,
     with_selection,
 )
+from macroloom.operators.sizing import in_tasks, tasks_for_files
 from macroloom.operators.unions import union_all
 from macroloom.operators.vintages import PERIOD
 from macroloom.plans.serving.listings import LISTING_OPTIONS, series_sort_columns
@@ -57,6 +58,9 @@ INDEXED_SEARCH_REQUEST = replace(
     },
 )
 
+# Postings and candidate hits are several times as many as the tag rows and the logged calls.
+_SEARCH_FAN_OUT = 4
+
 
 def _searches(landed: Landed, search_type: str) -> DataFrame:
     accepted = SEARCH_REQUEST.read(landed["request_log"]).accepted
@@ -100,6 +104,12 @@ def serve_indexed_search(
     written to ``quarantine/indexed_search``.
     """
     landed, output = Landed(spark, data_dir), Output(spark, output_dir)
+    tasks = tasks_for_files(landed["series_tags"], landed["request_log"], fan_out=_SEARCH_FAN_OUT)
+    with in_tasks(spark, tasks):
+        return _indexed_pages(landed, output)
+
+
+def _indexed_pages(landed: Landed, output: Output) -> DataFrame:
     index, tags = SearchIndex(output), landed["series_tags"]
     if not index.table.exists():
         responses = landed["api_responses"]
@@ -142,10 +152,14 @@ def _indexed_hits(
         traits_in(facts, *FILTER_VARIABLES),
         traits_in(tags, "tag_name"),
     ]
-    selected = Matches(questions.where(~is_plain), union_all(series_traits), facts).series(facts)
-    matched = F.size(F.array_intersect("held", "words"))
     # Popularity is a 32-bit number, and an unknown one ranks lowest.
-    rank = F.col("matched_words") * 2**33 + F.coalesce("popularity", F.lit(-(2**32)))
+    among_equals = F.coalesce("popularity", F.lit(-(2**32)))
+    others = questions.where(~is_plain).withColumn("by_matches", F.col("order_by") == "search_rank")
+    selected = Matches(others, union_all(series_traits), facts).series(
+        facts.withColumn("search_rank", among_equals), paged=True
+    )
+    matched = F.size(F.array_intersect("held", "words"))
+    rank = F.col("matched_words") * 2**33 + among_equals
     sort_columns = series_sort_columns(search_rank=rank)
     return (
         leading_hits(questions.where(is_plain), popular, "question")
