@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroloom.operators.joins import lookup_join
+from macroloom.operators.sizing import spread
 from macroloom.operators.vintages import OBSERVATION, by_vintage, value_changes, versions
 from macroloom.sources.tables import Landed
 
@@ -26,7 +27,7 @@ def vintage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_vintage_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which each series got new or revised data, and how much came on each."""
     published = (
-        Landed(spark, data_dir)["observations"]
+        spread(Landed(spark, data_dir)["observations"], "series_id", "realtime_start")
         .groupBy("series_id", F.col("realtime_start").alias("vintage_date"))
         .agg(
             F.count_distinct("obs_date").alias("observation_count"),
@@ -35,7 +36,7 @@ def series_vintage_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     in_series = Window.partitionBy("series_id").orderBy("vintage_date")
     previous = F.lag("vintage_date").over(in_series)
-    return published.select(
+    return spread(published, "series_id").select(
         "series_id",
         "vintage_date",
         F.row_number().over(in_series).alias("vintage_no"),
