@@ -7,6 +7,7 @@ from macroloom.jobs import JOBS
 from macroloom.operators import sizing
 from macroloom.sql import statement_for
 from tests.comparison import assert_matches_sql
+from tests.tables import land, version
 
 TASKS = 11
 
@@ -46,3 +47,15 @@ def test_tasks_follow_the_input_and_settings_are_restored(spark, odd_dir, monkey
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert TASKS in stage_sizes(spark, name)
     assert session.conf.getAll == settings
+
+
+def test_a_backfill_among_many_small_files_gets_its_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 50_000)
+    monkeypatch.setattr(sizing, "_MOST_TASKS", TASKS)
+    files = [[version(-n, "DAILY", f"2024-01-{n:02}", n, "2024-02-01")] for n in range(1, 21)]
+    files[1] = [version(n, f"S{n}", "2020-01-01", n, "2020-02-01") for n in range(20_000)]
+    for rows in files:
+        data_dir = land(tmp_path, observations=rows)
+    resampled = JOBS["resample_calendar"](spark, data_dir)
+    assert resampled.rdd.getNumPartitions() == TASKS
+    assert resampled.count() == 4 * 20_001
