@@ -105,16 +105,21 @@ class Matches:
         asked = questions.select(F.explode(_mentioned()).alias("trait")).distinct()
         self._traits = lookup_join(series_traits, asked, ["trait"], spread_by="series_id")
 
-    def series(self, facts: DataFrame, paged: bool = False) -> DataFrame:
+    def series(self, facts: DataFrame, paged: bool = False, owner: str | None = None) -> DataFrame:
         """Every question with the row of ``facts`` of each of its series that has one.
 
         Questions that are ``paged`` have an order and a ``reach``, as ``tiles.leading_series``
-        describes, and series that cannot be on their pages may be left out.
+        describes, and series that cannot be on their pages may be left out. If each requires just
+        one trait of the kind ``owner``, it meets only the series with that trait.
         """
         if paged:
             own = self._questions.drop(*SELECTION).columns
             asking = self._questions.select(*own, *_as_asked())
-            return tiles.leading_series(asking, *self._with_traits(facts))
+            series, count = self._with_traits(facts)
+            if owner is not None:
+                asking = asking.withColumn(tiles.OWNER, F.get(_of_kind(owner, "all_of"), 0))
+                series = _once_per_owner(series, owner)
+            return tiles.leading_series(asking, series, count)
         index = _BitmapIndex(self._traits, ["trait"], self._catalog)
         members = bitmaps.to_members(self._selected(index), "selection")
         known = index.numbers.select("series_id", "number").join(facts, "series_id")
@@ -253,6 +258,20 @@ def _as_asked() -> list[Column | str]:
     return ["all_of", "none_of", "any_of", first.alias("first_day"), last.alias("last_day")]
 
 
+def _of_kind(kind: str, listed: str) -> Column:
+    return F.filter(listed, lambda name: name.startswith(trait(kind, F.lit(""))))
+
+
+def _once_per_owner(series: DataFrame, kind: str) -> DataFrame:
+    """A row for each of a series' traits of one kind, without the others of that kind."""
+    owners = _of_kind(kind, "traits")
+    return (
+        series.withColumns({tiles.OWNER: owners, "traits": F.array_except("traits", owners)})
+        .withColumn(tiles.OWNER, F.explode(tiles.OWNER))
+        .withColumn("traits", F.array_append("traits", F.col(tiles.OWNER)))
+    )
+
+
 def _mentioned() -> Column:
     return F.flatten(F.array_compact(F.array("all_of", "none_of", "any_of")))
 

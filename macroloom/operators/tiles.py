@@ -3,6 +3,9 @@
 Spark deals the series into shards of bounded size and the selections into a few groups. A *tile*,
 one shard with one group, is a task: it holds the shard as arrays, streams the selections past it
 and gives only what each of them needs of that shard. Spark then combines the shards' answers.
+
+Where every selection stays within one *owner*, such as a category, each owner has shards of its
+own. A selection then visits only those, however many series the other owners have.
 """
 
 import math
@@ -15,17 +18,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macroloom.operators.joins import lookup_join
+from macroloom.operators.ranking import running_totals
+from macroloom.sources.scratch import materialize_and_measure
+
 # Task code travels with its job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SERIES_PER_SHARD = 250_000
+# If selections and series have this column, a selection meets only the rows with its own value.
+OWNER = "_owner"
 
 # What a selection asks for. Its days are numbers, and null without a real-time period.
 _ASKED = ["all_of", "none_of", "any_of", "first_day", "last_day"]
+# The number of an owner's first tile, and into how many shards and groups it is cut.
+_LAYOUT = ["_tiles_before", "_shards", "_groups"]
 _KEPT_MASKS = 128
 _ROWS_PER_BATCH = 20_000
 
@@ -122,7 +133,8 @@ def leading_series(questions: DataFrame, series: DataFrame, series_count: int) -
     ``order_by`` names the column to sort by in ``sort_order``. Nulls come last and ties go by id.
     Where ``by_matches`` is set, the number of ``any_of`` that a series has sorts before that.
     """
-    own, facts = questions.drop(*_ASKED), series.drop("traits", "valid_from", "valid_to")
+    own = questions.drop(*_ASKED, OWNER)
+    facts = series.drop("traits", "valid_from", "valid_to", OWNER)
     answer = partial(_leaders, own.columns, facts.columns)
     schema = StructType([*own.schema, *facts.schema]).toNullable()
     return _in_tiles(questions, series, series_count, answer, schema)
@@ -161,23 +173,59 @@ def _in_tiles(
     schema: StructType | str,
 ) -> DataFrame:
     """Shards are copied only as often as it takes to give every core a tile."""
-    shards = max(1, math.ceil(series_count / SERIES_PER_SHARD))
-    groups = math.ceil(series.sparkSession.sparkContext.defaultParallelism / shards)
-    shard = F.pmod(F.hash("series_id"), F.lit(shards))
-    group = F.pmod(F.hash(*_ASKED[:3]), F.lit(groups))
-    of_shard = F.sequence(shard * groups, (shard + 1) * groups - 1)
-    of_group = F.sequence(group, F.lit(shards * groups - 1), F.lit(groups))
-    held = series.withColumn("_side", F.lit(0)).withColumn("_tile", F.explode(of_shard))
-    asking = selections.withColumn("_side", F.lit(1)).withColumn("_tile", F.explode(of_group))
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    if OWNER in selections.columns:
+        layouts, tasks = _layouts_of_owners(selections, series, cores)
+        series = lookup_join(series, layouts, [OWNER], "series_id")
+        spread = selections.withColumn("_spread", F.hash(*_ASKED))
+        selections = lookup_join(spread, layouts, [OWNER], "_spread").drop("_spread")
+        first, shards, groups = map(F.col, _LAYOUT)
+    else:
+        shard_count = max(1, math.ceil(series_count / SERIES_PER_SHARD))
+        group_count = math.ceil(cores / shard_count)
+        tasks = shard_count * group_count
+        first, shards, groups = map(F.lit, (0, shard_count, group_count))
+    shard, group = F.pmod(F.hash("series_id"), shards), F.pmod(F.hash(*_ASKED[:3]), groups)
+    of_shard = F.sequence(first + shard * groups, first + (shard + 1) * groups - 1)
+    of_group = F.sequence(first + group, first + shards * groups - 1, groups)
+
+    def copied(rows: DataFrame, side: int, tiles: Column) -> DataFrame:
+        tiled = rows.withColumn("_side", F.lit(side)).withColumn("_tile", F.explode(tiles))
+        return tiled.drop(OWNER, *_LAYOUT)
+
     return (
-        held.unionByName(asking, allowMissingColumns=True)
-        .repartitionById(shards * groups, "_tile")
+        copied(series, 0, of_shard)
+        .unionByName(copied(selections, 1, of_group), allowMissingColumns=True)
+        .repartitionById(tasks, "_tile")
         .withColumn("_part", 2 * F.col("_tile") + F.col("_side"))
         .sortWithinPartitions("_part", *_ASKED[:3])
         .mapInArrow(partial(_answer_tiles, answer), schema)
     )
 
 
+def _layouts_of_owners(
+    selections: DataFrame, series: DataFrame, cores: int
+) -> tuple[DataFrame, int]:
+    """The ``_LAYOUT`` of every asked owner with series, and the tasks that all their tiles need.
+
+    An owner's shards are copied until it has tiles for its share of the cores, which is its share
+    of all pairs of a selection and a series.
+    """
+    held, asked = F.col("_held"), F.col("_asked")
+    sizes = series.groupBy(OWNER).agg(F.count("*").alias("_held"))
+    demand = selections.groupBy(OWNER).agg(F.count("*").cast("double").alias("_asked"))
+    owners, totals = materialize_and_measure(
+        sizes.hint("merge").join(demand, OWNER), F.struct(F.sum(held), F.sum(held * asked))
+    )
+    rows, pairs = (total or 1 for total in totals or (0, 0))
+    shards = F.ceil(held / SERIES_PER_SHARD)
+    groups = F.ceil(held * asked / pairs * cores / shards)
+    cut = owners.withColumns({"_shards": shards, "_groups": groups, "_tiles": shards * groups})
+    placed = running_totals(cut, [], [OWNER], ["_tiles"])
+    layouts = placed.select(OWNER, *(F.col(name).cast("int") for name in _LAYOUT))
+    return layouts, max(cores, math.ceil(rows / SERIES_PER_SHARD))
+
+
 def _answer_tiles(answer: Callable[[_Shard, Batches], Batches], batches: Batches) -> Batches:
     """A tile's series come first, as an even ``_part``, and its selections as the next odd one."""
     shard, awaited = None, None

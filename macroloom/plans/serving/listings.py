@@ -123,9 +123,10 @@ def _series_pages(landed: Landed, accepted: DataFrame, **owners: DataFrame) -> D
         traits_in(landed["series_tags"], "tag_name"),
     ]
     dated = listed if "realtime_start" in accepted.columns else None
+    facts = catalog.typed_catalog(listed).select(*catalog.SERIES_ORDERS)
     matches = (
         Matches(questions, union_all(series_traits), dated)
-        .series(catalog.typed_catalog(listed).select(*catalog.SERIES_ORDERS), paged=True)
+        .series(facts, paged=True, owner=next(iter(owners), None))
         .select("question", "reach", "series_id", *series_sort_columns())
     )
     most_rows = questions.agg(F.sum(F.least("reach", F.lit(listed.count())))).first()[0]
